@@ -1,0 +1,43 @@
+"""Python values as Spark SQL literals."""
+
+from __future__ import annotations
+
+from collections.abc import Iterable, Mapping
+from datetime import date, datetime
+
+
+def literal(value: object) -> str:
+    """The SQL literal of ``value``. Text is escaped, so it can never end the literal early."""
+    match value:
+        case None:
+            return "NULL"
+        case bool() | int():
+            return str(value)
+        case float():
+            return f"{value!r}D"
+        case datetime():
+            return f"TIMESTAMP_LTZ '{value.isoformat()}'"
+        case date():
+            return f"DATE '{value.isoformat()}'"
+        case str():
+            return "'" + "".join(f"\\u{ord(char):04x}" if char in "\\'$" else char for char in value) + "'"
+        case list() | tuple():
+            return f"array({literals(value)})"
+    raise TypeError(f"No SQL literal for a {type(value).__name__}")
+
+
+def literals(values: Iterable[object]) -> str:
+    """A comma-separated list of literals, as used after ``IN``."""
+    return ", ".join(map(literal, values))
+
+
+def first_that_applies(conditions: Mapping[str, str]) -> str:
+    """The name of the first condition that is true, or null when none is."""
+    branches = " ".join(f"WHEN {condition} THEN {literal(name)}" for name, condition in conditions.items())
+    return f"CASE {branches} END"
+
+
+def looked_up(key: str, values: Mapping[object, object]) -> str:
+    """The value that a small dictionary holds for ``key``, or null."""
+    branches = " ".join(f"WHEN {literal(name)} THEN {literal(value)}" for name, value in values.items())
+    return f"CASE {key} {branches} END"
