@@ -7,7 +7,6 @@ give exactly zero. Ratios are doubles taken from those exact sums.
 from __future__ import annotations
 
 from costloom.functions.literals import literal
-from costloom.functions.text import trimmed
 
 # Fourteen decimals hold cents exactly after two allocations by four-decimal percentages.
 MONEY = "decimal(34,14)"
@@ -16,34 +15,31 @@ PARSED_NUMBER = "decimal(38,18)"
 # Two totals that differ by no more than this count as equal.
 MONEY_TOLERANCE = "0.01"
 
-_NUMBER = literal(r"\A[+-]?([0-9]++\.?[0-9]*+|\.[0-9]++)([eE][+-]?[0-9]++)?\z")
-_PLAIN_NUMBER = literal(r"\A *+-?[0-9]{1,14}+(\.[0-9]*+)? *+\z")
+# Exponent digits beyond the third are matched but not kept: they cannot bring a value back into
+# range, and rescaling by them would never finish.
+_MANTISSA = r"[+-]?(?:[0-9]++\.?[0-9]*+|\.[0-9]++)"
+_NUMBER = literal(rf"(?U)\A\s*+({_MANTISSA}(?:[eE][+-]?0*[0-9]{{1,3}})?+)[0-9]*+\s*+\z")
+_ZERO = literal(r"(?U)\A\s*+[+-]?(0++\.?0*+|\.0++)[eE][+-]?[0-9]++\s*+\z")
 _PLAIN_YEAR = literal(r"\A *+[1-9][0-9]{3} *+\z")
 
 
+def _below(text: str, digits: int) -> str:
+    """Text as a decimal if it is a number with at most ``digits`` digits before the point."""
+    return f"try_cast(regexp_extract({text}, {_NUMBER}) AS decimal({digits + 18},18))"
+
+
 def number(text: str) -> str:
     """Text as a decimal: ASCII digits with optional sign, point and exponent, below 10^15; else null.
 
-    ``NaN``, ``Infinity`` and local formats are not numbers. The first branch is a short cut for
-    everyday amounts; the third keeps absurd negative exponents away from decimal rescaling.
+    Outer white space is ignored. ``NaN``, ``Infinity`` and local formats are not numbers.
     """
-    digits = trimmed(text)
-    value = f"try_cast({digits} AS {PARSED_NUMBER})"
-    return f"""CASE
-        WHEN {text} RLIKE {_PLAIN_NUMBER} THEN try_cast({text} AS {PARSED_NUMBER})
-        WHEN NOT {digits} RLIKE {_NUMBER} THEN NULL
-        WHEN abs(try_cast({digits} AS DOUBLE)) < 1e-19 THEN 0
-        WHEN abs({value}) < 1000000000000000 THEN {value}
-    END"""
+    return f"coalesce({_below(text, 15)}, IF({text} RLIKE {_ZERO}, 0, NULL))"
 
 
 def readable_year(text: str) -> str:
     """Text as a year: a number, truncated, from 1 to 9999; else null."""
-    whole = f"try_cast({number(text)} AS INT)"
-    return f"""CASE
-        WHEN {text} RLIKE {_PLAIN_YEAR} THEN try_cast({text} AS INT)
-        WHEN {whole} BETWEEN 1 AND 9999 THEN {whole}
-    END"""
+    any_number = f"nullif(greatest(CAST({_below(text, 4)} AS INT), 0), 0)"
+    return f"IF({text} RLIKE {_PLAIN_YEAR}, try_cast({text} AS INT), {any_number})"
 
 
 def money(amount: str) -> str:

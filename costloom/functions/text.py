@@ -5,15 +5,19 @@ from __future__ import annotations
 from costloom.functions.literals import literal
 
 # All characters with the Unicode property White_Space.
-WHITE_SPACE = (
-    " \t\n\v\f\r\x85\xa0\u1680\u2000\u2001\u2002\u2003\u2004\u2005\u2006\u2007\u2008\u2009\u200a"
-    "\u2028\u2029\u202f\u205f\u3000"
+ASCII_WHITE_SPACE = " \t\n\v\f\r"
+WHITE_SPACE = ASCII_WHITE_SPACE + (
+    "\x85\xa0\u1680\u2000\u2001\u2002\u2003\u2004\u2005\u2006\u2007\u2008\u2009\u200a\u2028\u2029\u202f\u205f\u3000"
 )
 
 
 def trimmed(text: str) -> str:
-    """Without outer white space. Spark's own ``trim`` would leave tabs and no-break spaces."""
-    return f"btrim({text}, {literal(WHITE_SPACE)})"
+    """Without outer white space. Spark's own ``trim`` would leave tabs and no-break spaces.
+
+    ``btrim`` slows down with the length of its character list, so ASCII text gets the short one.
+    """
+    characters = f"IF(length({text}) = octet_length({text}), {literal(ASCII_WHITE_SPACE)}, {literal(WHITE_SPACE)})"
+    return f"btrim(trim({text}), {characters})"
 
 
 def cleaned(text: str) -> str:
@@ -28,7 +32,7 @@ def cleaned_or(text: str, default: str) -> str:
 
 def is_blank(text: str) -> str:
     """True for null, empty or all-white text."""
-    return f"coalesce({trimmed(text)}, '') = ''"
+    return rf"(({text} RLIKE r'(?U)\S') IS NOT TRUE)"
 
 
 def is_empty(text: str) -> str:

@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from costloom.functions.literals import literal
-from costloom.functions.numbers import fraction, money, portion, total, total_or_null
+from costloom.functions.numbers import fraction, money, percent_or_zero, portion, total, total_or_null
 from costloom.operators.frames import derive, summarise, union_all
 
 ACTIVE = "ACTIVE"
@@ -34,8 +34,8 @@ def phase_rules(rules: DataFrame, rule_set: str, phase: int) -> DataFrame:
     )
 
 
-def _of_type(fact_type: str, amount: str = "amount") -> str:
-    return f"IF(fact_type = '{fact_type}', {amount}, NULL)"
+def _of_type(fact_type: str, value: str = "amount") -> str:
+    return f"IF(fact_type = '{fact_type}', {value}, NULL)"
 
 
 def direct_cost_and_budget(facts: DataFrame, period: str = "period_id") -> DataFrame:
@@ -48,24 +48,31 @@ def direct_cost_and_budget(facts: DataFrame, period: str = "period_id") -> DataF
     )
 
 
-def period_totals(facts: DataFrame, centres: DataFrame) -> DataFrame:
-    """Every measure per centre or service and period, with a centre's ``tier``; null where it has no fact."""
-    by_category = summarise(
-        facts,
-        ["entity_code", "period_id", "fact_type", "IF(fact_type = 'COST', category_code, NULL) AS cost_category"],
-        "sum(amount) AS amount",
-        "sum(IF(category_type = 'DIRECT_COST', amount, NULL)) AS direct_amount",
-    )
+def period_totals(facts: DataFrame, centres: DataFrame, concentration: bool = True) -> DataFrame:
+    """Every measure per centre or service and period, with a centre's ``tier``; null where it has no fact.
+
+    The largest category's share of the cost takes a second aggregation. Without ``concentration`` it is null.
+    """
+    top_share = "CAST(NULL AS DOUBLE)"
+    amounts = derive(facts, direct_amount="IF(category_type = 'DIRECT_COST', amount, NULL)")
+    if concentration:
+        top_share = percent_or_zero(f"max({_of_type('COST')})", f"sum({_of_type('COST')})")
+        amounts = summarise(
+            amounts,
+            ["entity_code", "period_id", "fact_type", _of_type("COST", "category_code")],
+            "sum(amount) AS amount",
+            "sum(direct_amount) AS direct_amount",
+        )
     totals = summarise(
-        by_category,
+        amounts,
         ["entity_code", "period_id"],
         f"{total_or_null(_of_type('COST'))} AS cost",
-        f"max({_of_type('COST')}) AS top_category_cost",
         f"{total_or_null(_of_type('COST', 'direct_amount'))} AS direct_cost",
         f"{total_or_null(_of_type('COST_BUDGET', 'direct_amount'))} AS direct_budget",
         f"{total_or_null(_of_type('REVENUE'))} AS revenue",
         f"{total_or_null(_of_type('REVENUE_BUDGET'))} AS revenue_budget",
         f"{total_or_null(_of_type('VOLUME'))} AS volume",
+        f"{top_share} AS top_cost_category_share",
     )
     return totals.join(centres.selectExpr("centre_code AS entity_code", "tier"), "entity_code", "left")
 
@@ -94,8 +101,7 @@ def operating_costs(totals: DataFrame, shared_allocation: DataFrame) -> DataFram
         f"{total('direct_cost')} AS total_direct_cost",
         f"{total('allocated_indirect_cost')} AS allocated_ssc_cost",
         f"{total('direct_budget')} AS budget_direct",
-        "max(cost) AS booked_cost",
-        "max(top_category_cost) AS top_category_cost",
+        "max(top_cost_category_share) AS top_cost_category_share",
         "count(tier) > 0 AS is_active",
     )
     return derive(costs.where("is_active"), total_occ_cost=money("total_direct_cost + allocated_ssc_cost"))

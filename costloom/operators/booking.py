@@ -19,17 +19,13 @@ NO_ENTITY = {
 
 def with_account(lines: DataFrame, mappings: DataFrame, day: str) -> DataFrame:
     """Add category and nature, and the ``magnitude`` with which costs and revenue alike are booked."""
-    mapped = with_mapping(lines, mappings, ACCOUNT, day)
+    gives = {"category_code": "target_code", "nature": "target_nature", "category_type": "category_type"}
+    mapped = with_mapping(lines, mappings, ACCOUNT, day, **gives, sign_multiplier="sign_multiplier")
     return derive(mapped, magnitude="abs(CAST(amount_source AS DOUBLE) * sign_multiplier)")
 
 
 def book_lines(lines: DataFrame, mappings: DataFrame, rates: RateBook, day: str) -> DataFrame:
     """Add all that makes a line a fact, up to ``entity_code`` and ``amount_base``; null where a lookup fails."""
-    booked = with_account(lines, mappings, day)
-    for kind in (CENTRE, SERVICE):
-        booked = with_mapping(booked, mappings, kind, day)
-    return derive(
-        rates.on_date(booked, "source_currency", day),
-        entity_code="CASE nature WHEN 'COST' THEN centre_code WHEN 'REVENUE' THEN service_code END",
-        amount_base="magnitude * fx_rate",
-    )
+    owners = {CENTRE: "nature = 'COST'", SERVICE: "nature = 'REVENUE'"}
+    owned = with_mapping(with_account(lines, mappings, day), mappings, owners, day, entity_code="target_code")
+    return derive(rates.on_date(owned, "source_currency", day), amount_base="magnitude * fx_rate")

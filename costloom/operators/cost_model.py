@@ -20,14 +20,20 @@ class CostModel:
     rule_set: str = allocation.ACTIVE
 
     @classmethod
-    def of_facts(cls, facts: DataFrame, centres: DataFrame, rules: DataFrame) -> CostModel:
-        """Read the facts now, once. They need a type, entity, period, category, category type and decimal amount."""
-        return cls(checkpointed(allocation.period_totals(facts, centres)), rules)
+    def of_facts(cls, facts: DataFrame, centres: DataFrame, rules: DataFrame, concentration: bool = True) -> CostModel:
+        """Read the facts now, once; see ``allocation.period_totals``."""
+        return cls(checkpointed(allocation.period_totals(facts, centres, concentration)), rules)
 
     def under(self, rule_set: str) -> CostModel:
         """The same totals under other rules."""
         return replace(self, rule_set=rule_set)
 
+    @cached_property
+    def revenue_facts(self) -> DataFrame:
+        """One summed revenue fact per service and period, which spares reports a second pass over the facts."""
+        earned = self.totals.where("revenue IS NOT NULL")
+        return earned.selectExpr("'REVENUE' AS fact_type", "entity_code", "period_id", "revenue AS amount")
+
     @cached_property
     def shared_allocation(self) -> DataFrame:
         return allocation.allocate_shared_costs(self.totals, allocation.phase_rules(self.rules, self.rule_set, 1))

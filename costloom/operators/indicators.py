@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame
 
-from costloom.functions.numbers import money, percent, percent_or_zero, ratio, total
+from costloom.functions.numbers import money, percent, ratio, total
 from costloom.functions.periods import year_of
 from costloom.operators.frames import derive, summarise, union_all
 
@@ -45,7 +45,7 @@ def centre_indicators(centre_costs: DataFrame) -> DataFrame:
         *CENTRE_MEASURES,
         *(f"{formula} AS {name}" for name, formula in CENTRE_RATIOS.items()),
         f"{_year_to_date('total_direct_cost', 'budget_direct', 'centre_code')} AS budget_consumption_ytd",
-        f"{percent_or_zero('top_category_cost', 'booked_cost')} AS top_cost_category_share",
+        "top_cost_category_share",
     )
 
 

@@ -13,7 +13,7 @@ from costloom.functions.text import currency_or, trimmed
 from costloom.operators.booking import NO_ACCOUNT, NO_ENTITY, NO_RATE, book_lines
 from costloom.operators.conversion import RateBook
 from costloom.operators.frames import derive, require_columns, summarise
-from costloom.operators.lineage import broadcast_if_small
+from costloom.operators.skew import without_groups
 from costloom.operators.versions import first_and_last, latest
 from costloom.settings import DEFAULTS, Settings
 
@@ -82,7 +82,18 @@ class LedgerExtract:
 
     def lines(self) -> DataFrame:
         """Every selected entry, repeats included, in the canonical layout."""
-        return self._canonical(self._selected())
+        settings, amount = self.settings, "amount_source"
+        if (settings.ledger_amount_multiplier, settings.ledger_amount_divisor) != (1, 1):
+            amount += f" * {literal(settings.ledger_amount_multiplier)} / {literal(settings.ledger_amount_divisor)}"
+        return derive(
+            self.entries.where(self._is_selected),
+            **{name: f"coalesce({trimmed(name)}, '')" for name in _PLAIN_TEXT},
+            transaction_date=date_from_code("date_code"),
+            amount_source=f"CAST({amount} AS decimal(18,2))",
+            source_currency=currency_or("source_currency", settings.ledger_currency),
+            ledger_type=literal(settings.ledger_type),
+            source_system=literal(settings.ledger_system),
+        )
 
     def batch_checks(self) -> DataFrame:
         """Per delivered batch: rows extracted, rows with each defect, and whether it ``is_valid``."""
@@ -104,29 +115,13 @@ class LedgerExtract:
 
         Pass ``batch_checks`` that are already computed to spare a scan.
         """
-        selected = self._selected()
+        lines = self.lines()
         if checks is None:
-            failed = selected.where(" OR ".join(defects(self.settings).values())).select("batch_no").distinct()
+            failed = lines.where(" OR ".join(defects(self.settings).values())).select("batch_no").distinct()
         else:
-            failed = checks.where("NOT is_valid").select("batch_no")
-        current = latest(selected, ["batch_no", "source_row_id"], "arrival_no")
-        return self._canonical(current.join(broadcast_if_small(failed), "batch_no", "left_anti"))
-
-    def _selected(self) -> DataFrame:
-        return derive(self.entries.where(self._is_selected), transaction_date=date_from_code("date_code"))
-
-    def _canonical(self, selected: DataFrame) -> DataFrame:
-        settings, amount = self.settings, "amount_source"
-        if (settings.ledger_amount_multiplier, settings.ledger_amount_divisor) != (1, 1):
-            amount += f" * {literal(settings.ledger_amount_multiplier)} / {literal(settings.ledger_amount_divisor)}"
-        return derive(
-            selected,
-            **{name: f"coalesce({trimmed(name)}, '')" for name in _PLAIN_TEXT},
-            amount_source=f"CAST({amount} AS decimal(18,2))",
-            source_currency=currency_or("source_currency", settings.ledger_currency),
-            ledger_type=literal(settings.ledger_type),
-            source_system=literal(settings.ledger_system),
-        )
+            failed = checks.where("NOT is_valid")
+        current = latest(lines, ["batch_no", "source_row_id"], "arrival_no")
+        return without_groups(current, failed, "batch_no", spread_by="source_row_id")
 
 
 def conform_lines(lines: DataFrame, mappings: DataFrame, rates: RateBook) -> DataFrame:

@@ -21,7 +21,7 @@ MAPPING_KEY = ("mapping_kind", "source_system", "company_code", *MATCH_FIELDS, "
 
 @dataclass(frozen=True)
 class MappingKind:
-    """How lines match one kind of mapping, and which columns they receive from it.
+    """How lines match one kind of mapping.
 
     ``wildcards`` are listed by weight: an exact match on one outranks exact matches on all later ones.
     """
@@ -29,34 +29,16 @@ class MappingKind:
     name: str
     exact: str
     wildcards: tuple[str, ...]
-    gives: Mapping[str, str]
-
-
-ACCOUNT = MappingKind(
-    "ACCOUNT",
-    exact="object_account",
-    wildcards=("company_code", "subsidiary"),
-    gives={
-        "category_code": "target_code",
-        "nature": "target_nature",
-        "category_type": "category_type",
-        "sign_multiplier": "sign_multiplier",
-    },
-)
-CENTRE = MappingKind(
-    "CENTRE",
-    exact="business_unit",
-    wildcards=("company_code",),
-    gives={"centre_code": "target_code", "centre_mapping_line": "line_no"},
-)
-SERVICE = MappingKind(
-    "SERVICE",
-    exact="object_account",
-    wildcards=("company_code", "business_unit", "subsidiary"),
-    gives={"service_code": "target_code", "service_mapping_line": "line_no"},
-)
+
+
+ACCOUNT = MappingKind("ACCOUNT", exact="object_account", wildcards=("company_code", "subsidiary"))
+CENTRE = MappingKind("CENTRE", exact="business_unit", wildcards=("company_code",))
+SERVICE = MappingKind("SERVICE", exact="object_account", wildcards=("company_code", "business_unit", "subsidiary"))
 KINDS = (ACCOUNT, CENTRE, SERVICE)
 
+# Day numbers that stand for an open start and an open end.
+_ALWAYS, _FOREVER = -(2**31), 2**31 - 1
+
 
 def _match_field(name: str) -> str:
     """A field as its kind matches it: as written, a wildcard when blank, or null when unused."""
@@ -98,34 +80,53 @@ def current_mappings(lines: DataFrame) -> DataFrame:
     return latest(checked_mappings(lines).where("fault IS NULL").drop("fault"), MAPPING_KEY, "line_no")
 
 
-def with_mapping(lines: DataFrame, mappings: DataFrame, kind: MappingKind, day: str) -> DataFrame:
-    """Give each line the columns of the most specific mapping valid on ``day``, or nulls.
+def with_mapping(
+    lines: DataFrame, mappings: DataFrame, kinds: MappingKind | Mapping[MappingKind, str], day: str, **gives: str
+) -> DataFrame:
+    """Give each line columns of the most specific mapping valid on ``day``, or nulls.
+
+    ``gives`` names the new columns and the mapping columns they come from. ``kinds`` is one kind,
+    or several with the condition under which a line uses each.
 
     A line is joined to the mappings that fit it, and a pairing is dropped again if a better
-    mapping fits too. Both steps are hash joins on source system and the exact field, so lines
+    mapping fits too. Both steps are hash joins on source system, kind and exact field, so lines
     are never sorted or regrouped, and the same code serves batches and streams.
     """
-    fields = ("source_system", kind.exact, *kind.wildcards, "valid_from", "valid_to")
-    specificity = ", ".join(f"{name} <> {literal(WILDCARD)}" for name in kind.wildcards)
-    of_kind = mappings.where(f"mapping_kind = '{kind.name}'")
+    kinds = {kinds: "true"} if isinstance(kinds, MappingKind) else kinds
+    wildcards = max((kind.wildcards for kind in kinds), key=len)
+    first_day = f"coalesce(unix_date(valid_from), {_ALWAYS})"
+    specificity = " + ".join(
+        f"IF({name} <> {literal(WILDCARD)}, {2**weight}L, 0)" for weight, name in enumerate(reversed(wildcards), 32)
+    )
 
-    def candidates(role: str, *carried: str) -> DataFrame:
-        renamed = (f"{name} AS {role}_{name}" for name in fields)
-        return of_kind.selectExpr(*renamed, f"struct({specificity}, valid_from) AS {role}_precedence", *carried)
+    def lookup(conditions: Mapping[MappingKind, str]) -> str:
+        keys = (f"WHEN {applies} THEN concat('{kind.name}:', {kind.exact})" for kind, applies in conditions.items())
+        return f"CASE {' '.join(keys)} END"
+
+    def candidates(role: str, **carried: str) -> DataFrame:
+        own_kind = {kind: f"mapping_kind = '{kind.name}'" for kind in kinds}
+        return mappings.where(" OR ".join(own_kind.values())).selectExpr(
+            f"source_system AS {role}_system",
+            f"{lookup(own_kind)} AS {role}_lookup",
+            *(f"nullif({name}, {literal(WILDCARD)}) AS {role}_{name}" for name in wildcards),
+            f"{first_day} AS {role}_from",
+            f"coalesce(unix_date(valid_to), {_FOREVER}) AS {role}_to",
+            f"{specificity} + {first_day} AS {role}_precedence",
+            *(f"{column} AS {name}" for name, column in carried.items()),
+        )
 
     def fits(role: str) -> str:
         return " AND ".join(
             [
-                *(f"{role}_{name} = {name}" for name in ("source_system", kind.exact)),
-                *(f"({role}_{name} = {literal(WILDCARD)} OR {role}_{name} = {name})" for name in kind.wildcards),
-                f"({role}_valid_from IS NULL OR {role}_valid_from <= {day})",
-                f"({role}_valid_to IS NULL OR {role}_valid_to >= {day})",
+                f"{role}_system = source_system AND {role}_lookup = _lookup",
+                f"{role}_from <= unix_date({day}) AND {role}_to >= unix_date({day})",
+                *(f"({role}_{name} IS NULL OR {role}_{name} = {name})" for name in wildcards),
             ]
         )
 
-    chosen = candidates("chosen", *(f"{source} AS {name}" for name, source in kind.gives.items()))
     return (
-        lines.join(chosen, F.expr(fits("chosen")), "left")
-        .join(candidates("rival"), F.expr(f"{fits('rival')} AND rival_precedence > chosen_precedence"), "left_anti")
-        .drop("chosen_precedence", *(f"chosen_{name}" for name in fields))
+        lines.selectExpr("*", f"{lookup(kinds)} AS _lookup")
+        .join(candidates("chosen", **gives), F.expr(fits("chosen")), "left")
+        .join(candidates("rival"), F.expr(f"rival_precedence > chosen_precedence AND {fits('rival')}"), "left_anti")
+        .selectExpr(*lines.columns, *gives)
     )

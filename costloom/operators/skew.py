@@ -1,0 +1,23 @@
+"""Joins that stay balanced when one group holds much of a table."""
+
+from __future__ import annotations
+
+from pyspark.sql import DataFrame
+
+from costloom.operators import lineage
+
+SALTS = 64
+
+
+def without_groups(rows: DataFrame, groups: DataFrame, key: str, spread_by: str) -> DataFrame:
+    """Drop the rows of whole groups, such as failed batches or files. ``groups`` has one row per ``key``.
+
+    The list is measured and broadcast if it fits. Otherwise the join shuffles, and every group is
+    salted by ``spread_by``, a column that differs within it, so that no task receives all of one.
+    """
+    listed, measured = lineage.checkpointed_and_measured(groups.select(key), size=lineage.SIZE_IN_BYTES)
+    if measured["size"] <= lineage.BROADCAST_LIMIT_BYTES:
+        return rows.join(listed.hint("broadcast"), key, "left_anti")
+    salted = rows.selectExpr("*", f"pmod(hash({spread_by}), {SALTS}) AS _salt")
+    every_salt = listed.selectExpr(key, f"explode(sequence(0, {SALTS - 1})) AS _salt")
+    return salted.join(every_salt.hint("merge"), [key, "_salt"], "left_anti").drop("_salt")

@@ -91,6 +91,8 @@ def refresh_indicators(
     arrived = facts.where(f"loaded_at >= {literal(since)}").selectExpr(year_of("period_id")).distinct()
     years = sorted(year for (year,) in arrived.collect())
     if years:
-        model = CostModel.of_facts(facts.where(in_years("period_id", years)), centres, rules)
-        store_results(store, model, settings, [table for table in outputs.RESULT_TABLES if store.has(table)], years)
+        tables = [table for table in outputs.RESULT_TABLES if store.has(table)]
+        affected = facts.where(in_years("period_id", years))
+        model = CostModel.of_facts(affected, centres, rules, concentration=outputs.CENTRE_INDICATORS in tables)
+        store_results(store, model, settings, tables, years)
     return years

@@ -33,10 +33,10 @@ def mappings(tables: Delivery) -> DataFrame:
     return checkpointed(current_mappings(tables["ledger_mappings"]))
 
 
-def cost_model(tables: Delivery, facts: DataFrame | None = None) -> CostModel:
+def cost_model(tables: Delivery, facts: DataFrame | None = None, concentration: bool = False) -> CostModel:
     """The model of all booked facts, or of the periods that ``facts`` are narrowed to."""
     booked = tables["booked_facts"] if facts is None else facts
-    return CostModel.of_facts(booked, tables["cost_centres"], tables["allocation_rules"])
+    return CostModel.of_facts(booked, tables["cost_centres"], tables["allocation_rules"], concentration)
 
 
 def report_year_model(tables: Delivery) -> CostModel:

@@ -48,7 +48,7 @@ def service_cost_allocation(spark: SparkSession, folder: str) -> DataFrame:
 
 def centre_indicators(spark: SparkSession, folder: str) -> DataFrame:
     """Cost, variance, overhead and budget consumption per operating centre and period."""
-    return with_doubles(cost_model(Delivery(spark, folder)).centre_indicators)
+    return with_doubles(cost_model(Delivery(spark, folder), concentration=True).centre_indicators)
 
 
 def service_indicators(spark: SparkSession, folder: str) -> DataFrame:

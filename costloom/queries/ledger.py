@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from costloom.operators.booking import with_account
 from costloom.operators.ledger import LINE_COLUMNS, LedgerExtract, batch_outcomes, conform_lines, rejected_lines
 from costloom.operators.lineage import checkpointed
-from costloom.operators.mappings import CENTRE, MAPPING_KEY, SERVICE, with_mapping
+from costloom.operators.mappings import CENTRE, MAPPING_KEY, SERVICE, MappingKind, with_mapping
 from costloom.plans import ledger
 from costloom.plans.lookups import load_lookups, load_mappings, stored_mappings
 from costloom.queries.common import mappings, rate_book, stored
@@ -28,6 +28,12 @@ def _conformed(tables: Delivery, checks: DataFrame | None = None) -> DataFrame:
     return conform_lines(*staged_with_mappings(tables, checks), rate_book(tables))
 
 
+def _targets(tables: Delivery, kind: MappingKind, name: str) -> DataFrame:
+    gives = {name: "target_code", "mapping_line": "line_no"}
+    mapped = with_mapping(*staged_with_mappings(tables), kind, "transaction_date", **gives)
+    return mapped.selectExpr("batch_no", "source_row_id", *gives)
+
+
 def _store_with_staged_batches(tables: Delivery) -> Store:
     store = Store.scratch(tables.spark)
     side_by_side(
@@ -67,14 +73,12 @@ def ledger_account_lookup(spark: SparkSession, folder: str) -> DataFrame:
 
 def ledger_centre_lookup(spark: SparkSession, folder: str) -> DataFrame:
     """Each staged line's cost centre, and the mapping line that gave it."""
-    mapped = with_mapping(*staged_with_mappings(Delivery(spark, folder)), CENTRE, "transaction_date")
-    return mapped.selectExpr("batch_no", "source_row_id", "centre_code", "centre_mapping_line AS mapping_line")
+    return _targets(Delivery(spark, folder), CENTRE, "centre_code")
 
 
 def ledger_service_lookup(spark: SparkSession, folder: str) -> DataFrame:
     """Each staged line's service, and the mapping line that gave it."""
-    mapped = with_mapping(*staged_with_mappings(Delivery(spark, folder)), SERVICE, "transaction_date")
-    return mapped.selectExpr("batch_no", "source_row_id", "service_code", "service_mapping_line AS mapping_line")
+    return _targets(Delivery(spark, folder), SERVICE, "service_code")
 
 
 def ledger_rejects(spark: SparkSession, folder: str) -> DataFrame:

@@ -4,10 +4,13 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
+from costloom.operators.calendar import periods_of
+from costloom.operators.cost_model import CostModel
 from costloom.operators.frames import with_doubles
+from costloom.operators.indicators import SERVICE_MONEY
 from costloom.queries.common import DISPLAY_CURRENCY, REPORT_YEAR, cost_model, rate_book, report_year_model
 from costloom.reports import allocations, centres, revenue, services, trends
-from costloom.reports.scope import in_scope, up_to
+from costloom.reports.scope import in_display_currency, in_scope, up_to
 from costloom.sources.inputs import Delivery
 
 
@@ -27,16 +30,38 @@ def _centre_rollup(tables: Delivery) -> DataFrame:
     return centres.centre_rollup(report_year_model(tables).centre_indicators, tables["cost_centres"], REPORT_YEAR)
 
 
+def _named_allocation(tables: Delivery, model: CostModel) -> DataFrame:
+    masters = tables["cost_centres"], tables["service_lines"]
+    return allocations.named_service_allocation(model.service_allocation, *masters)
+
+
+def _revenue_summary(tables: Delivery) -> DataFrame:
+    model = cost_model(tables)
+    return revenue.revenue_summary(model.revenue_facts, model.service_indicators, tables["service_lines"])
+
+
 def _series(tables: Delivery, measure: str, period_id: str | None = None, category: str | None = None) -> DataFrame:
     indicators = cost_model(tables, up_to(tables["booked_facts"], REPORT_YEAR, period_id)).service_indicators
     return trends.annual_series(indicators, tables["service_lines"], measure, REPORT_YEAR, period_id, category)
 
 
+def reporting_periods(spark: SparkSession, folder: str) -> DataFrame:
+    """The periods that have facts, with their labels and last days."""
+    return periods_of(Delivery(spark, folder)["booked_facts"])
+
+
 def service_scope_rollup(spark: SparkSession, folder: str) -> DataFrame:
     """Each service's figures for the report year."""
     return with_doubles(_service_rollup(Delivery(spark, folder)).drop("reporting_year"))
 
 
+def service_rollup_in_euros(spark: SparkSession, folder: str) -> DataFrame:
+    """Each service's figures for the report year, with money converted at the rate of 31 December."""
+    tables = Delivery(spark, folder)
+    rollup, amounts = _service_rollup(tables).drop("reporting_year"), (*SERVICE_MONEY, "service_net_position")
+    return with_doubles(in_display_currency(rollup, amounts, rate_book(tables), DISPLAY_CURRENCY, REPORT_YEAR))
+
+
 def executive_summary(spark: SparkSession, folder: str) -> DataFrame:
     """Headline figures of every period and year in the display currency."""
     tables = Delivery(spark, folder)
@@ -130,8 +155,17 @@ def revenue_hierarchy(spark: SparkSession, folder: str) -> DataFrame:
 
 def revenue_summary(spark: SparkSession, folder: str) -> DataFrame:
     """Each category's annual revenue against the cost of the services that earned it."""
-    tables = Delivery(spark, folder)
-    return with_doubles(revenue.revenue_summary(tables["booked_facts"], *_indicators_and_services(tables)))
+    return with_doubles(_revenue_summary(Delivery(spark, folder)))
+
+
+def revenue_headlines(spark: SparkSession, folder: str) -> DataFrame:
+    """Each year's revenue, the cost behind it, and the numbers of categories and services that earned it."""
+    return with_doubles(revenue.revenue_headlines(_revenue_summary(Delivery(spark, folder))))
+
+
+def cost_headlines(spark: SparkSession, folder: str) -> DataFrame:
+    """Each year's cost of all operating centres, and the average per centre."""
+    return with_doubles(centres.cost_headlines(cost_model(Delivery(spark, folder)).centre_indicators))
 
 
 def centre_scope_rollup(spark: SparkSession, folder: str) -> DataFrame:
@@ -161,10 +195,19 @@ def allocation_mix(spark: SparkSession, folder: str) -> DataFrame:
     return with_doubles(allocations.allocation_mix(cost_model(tables).service_allocation, tables["service_lines"]))
 
 
+def service_allocation_mart(spark: SparkSession, folder: str) -> DataFrame:
+    """Every phase-2 allocation row between known centres and services, with their English labels."""
+    tables = Delivery(spark, folder)
+    return with_doubles(_named_allocation(tables, cost_model(tables)))
+
+
+def allocation_matrix(spark: SparkSession, folder: str) -> DataFrame:
+    """The report year's direct and indirect allocated cost per category and service name."""
+    tables = Delivery(spark, folder)
+    return with_doubles(allocations.allocation_matrix(_named_allocation(tables, report_year_model(tables))))
+
+
 def allocation_flow_links(spark: SparkSession, folder: str) -> DataFrame:
     """The report year's allocated cost as flows to centres, categories and services."""
     tables = Delivery(spark, folder)
-    named = allocations.named_service_allocation(
-        report_year_model(tables).service_allocation, tables["cost_centres"], tables["service_lines"]
-    )
-    return with_doubles(allocations.flow_links(named))
+    return with_doubles(allocations.flow_links(_named_allocation(tables, report_year_model(tables))))

@@ -308,3 +308,50 @@ ALLOCATION_LINKS = statement(
         JOIN cost_centres ON centre_code = source_occ WHERE period_id LIKE '2025-%'
     """,
 )
+
+NAMED_ALLOCATION = f"""
+    SELECT source_occ, {_english("centre_name")} AS centre_name, destination_psl,
+        {_english("service_name")} AS service_name, {_english("service_category")} AS service_category,
+        period_id, driver_code, COLUMNS('_pct$|_cost$')::DOUBLE
+    FROM ({EXACT_ALLOCATION}) JOIN service_lines ON service_code = destination_psl
+    JOIN cost_centres ON centre_code = source_occ
+"""
+
+ALLOCATION_MATRIX = f"""
+    SELECT service_category, service_name, sum(direct_allocated_cost) AS direct_cost,
+        sum(indirect_allocated_cost) AS indirect_cost, sum(total_allocated_cost) AS total_cost
+    FROM ({NAMED_ALLOCATION}) WHERE period_id LIKE '2025-%' GROUP BY ALL
+"""
+
+COST_HEADLINES = f"""
+    SELECT {_YEAR}, sum(total_direct_cost)::DOUBLE AS direct_cost, sum(allocated_ssc_cost)::DOUBLE AS indirect_cost,
+        direct_cost + indirect_cost AS total_cost, count(DISTINCT centre_code) AS centre_count,
+        total_cost / centre_count AS average_cost
+    FROM ({EXACT_CENTRES}) GROUP BY 1
+"""
+
+REVENUE_HEADLINES = f"""
+    SELECT reporting_year, sum(COLUMNS('revenue|allocated_cost|net')), count(*) AS category_count,
+        sum(service_count)::BIGINT AS service_count, coalesce(100 * sum(net) / nullif(sum(revenue), 0), 0) AS margin_pct
+    FROM ({REVENUE_AGAINST_COST}) GROUP BY 1
+"""
+
+SERVICE_ROLLUP_IN_EUROS = statement(
+    f"""
+    SELECT service_code, service_name, service_category, COLUMNS('_cost$|_revenue$') / coalesce(fx.rate, 1),
+        activity_volume, service_net_position / coalesce(fx.rate, 1) AS service_net_position,
+        COLUMNS('_pct$|_ratio$|_index$'), if(fx.rate IS NULL, 'GBP', 'EUR') AS display_currency,
+        coalesce(1 / fx.rate, 1) AS display_rate
+    FROM services LEFT JOIN {latest_rate("'EUR'", "DATE '2025-12-31'")} fx ON true
+    """,
+    services=SERVICE_ROLLUP,
+    rates=RATE_TABLE,
+)
+
+PERIODS = f"""
+    SELECT DISTINCT period_id, {_YEAR}, try_cast(period_id[6:] AS INT) AS month,
+        if(month IS NULL, 'YEAR', 'MONTH') AS granularity,
+        last_day(make_date(reporting_year, coalesce(month, 12), 1)) AS period_end,
+        if(month IS NULL, 'Year ' || reporting_year, strftime(period_end, '%b %Y')) AS label, false AS is_closed
+    FROM booked_facts
+"""

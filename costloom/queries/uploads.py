@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from costloom.operators.uploads import BUDGET_COUNTS, checked_budget_lines, file_audit
+from costloom.operators.uploads import BUDGET_COUNTS, checked_activity_lines, checked_budget_lines, file_audit
 from costloom.plans.uploads import load_activity, store_budgets, stored_budgets
 from costloom.queries.common import mappings, rate_book
 from costloom.sources.inputs import Delivery
@@ -28,6 +28,12 @@ def budget_load(spark: SparkSession, folder: str) -> DataFrame:
     return stored_budgets(store).drop("category_type")
 
 
+def activity_file_audit(spark: SparkSession, folder: str) -> DataFrame:
+    """Whether each activity file can load, and if not, its first fault."""
+    tables = Delivery(spark, folder)
+    return file_audit(checked_activity_lines(tables["activity_lines"], tables["service_lines"]), lines_loaded="true")
+
+
 def activity_load(spark: SparkSession, folder: str) -> DataFrame:
     """The activity volumes after loading all files."""
     tables, store = Delivery(spark, folder), Store.scratch(spark)

@@ -72,3 +72,18 @@ VOLUMES = statement(
     """,
     lines=f"SELECT *, {as_number('volume_units')}::DOUBLE AS volume FROM activity_lines WHERE source_row_id <> ''",
 )
+
+ACTIVITY_FILE_OUTCOMES = f"""
+    SELECT file_name, if(count(fault) > 0, 'FAILED', 'LOADED') AS status, count(*) AS lines_read,
+        count(*) FILTER (is_skipped) AS lines_skipped, count(fault) AS lines_faulty,
+        first(fault ORDER BY line_no) FILTER (fault IS NOT NULL) AS first_fault,
+        if(status = 'FAILED', 0, lines_read - lines_skipped) AS lines_loaded
+    FROM (
+        SELECT *, coalesce(source_row_id, '') = '' AS is_skipped, CASE WHEN is_skipped THEN NULL
+            WHEN source_system IS NULL THEN 'MISSING_SYSTEM'
+            WHEN (service_code IN (SELECT service_code FROM service_lines)) IS NOT TRUE THEN 'UNKNOWN_SERVICE'
+            WHEN {_IS_OPEN_MONTH} IS NOT TRUE THEN 'BAD_PERIOD'
+            WHEN ({as_number("volume_units")} >= 0) IS NOT TRUE THEN 'BAD_VOLUME' END AS fault
+        FROM activity_lines)
+    GROUP BY 1
+"""

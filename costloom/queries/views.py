@@ -139,4 +139,4 @@ def view_analytics_run(spark: SparkSession, folder: str) -> DataFrame:
 def family_cost_breakdown(spark: SparkSession, folder: str) -> DataFrame:
     """Each year's centre costs by English family and subfamily."""
     tables = Delivery(spark, folder)
-    return family_breakdown(labels.with_translations(_facts(tables), _labels(tables)))
+    return with_doubles(family_breakdown(labels.with_translations(_facts(tables), _labels(tables))))

@@ -39,7 +39,9 @@ def named_service_allocation(
     """Phase-2 rows between known centres and services, with their labels."""
     sources = centre_labels(centres, language).withColumnRenamed("centre_code", "source_occ")
     destinations = service_labels(services, language).withColumnRenamed("service_code", "destination_psl")
-    return service_allocation.join(destinations, "destination_psl").join(sources, "source_occ")
+    leading = "source_occ, centre_name, destination_psl, service_name, service_category"
+    named = service_allocation.join(destinations, "destination_psl").join(sources, "source_occ")
+    return named.selectExpr(*leading.split(", "), f"* EXCEPT ({leading})")
 
 
 def allocation_mix(service_allocation: DataFrame, services: DataFrame, language: str = FRENCH) -> DataFrame:
@@ -58,6 +60,11 @@ def allocation_mix(service_allocation: DataFrame, services: DataFrame, language:
     )
 
 
+def allocation_matrix(named_allocation: DataFrame) -> DataFrame:
+    """``named_service_allocation`` as direct, indirect and total cost per category and service name."""
+    return summarise(named_allocation, ["service_category", "service_name"], *_COST_SUMS)
+
+
 def flow_links(
     named_allocation: DataFrame, measure: str = "total_allocated_cost", root: str = "Total Allocated Cost"
 ) -> DataFrame:

@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from costloom.functions.literals import literal
-from costloom.functions.numbers import percent, percent_or_zero, ratio, total, total_or_null
+from costloom.functions.numbers import money, percent, percent_or_zero, ratio, total, total_or_null
 from costloom.operators.allocation import direct_cost_and_budget
 from costloom.operators.frames import derive, summarise, summarise_levels
 from costloom.operators.indicators import CENTRE_MEASURES, CENTRE_RATIOS
@@ -41,6 +41,19 @@ def centre_rollup(
     )
 
 
+def cost_headlines(indicators: DataFrame) -> DataFrame:
+    """Each year's direct, indirect and total cost of all centres, their number and the average per centre."""
+    sums = summarise(
+        indicators,
+        [REPORTING_YEAR],
+        f"{total('total_direct_cost')} AS direct_cost",
+        f"{total('allocated_ssc_cost')} AS indirect_cost",
+        f"{total('total_occ_cost')} AS total_cost",
+        "count(DISTINCT centre_code) AS centre_count",
+    )
+    return derive(sums, average_cost=money(ratio("total_cost", "centre_count")))
+
+
 def cost_ranking(indicators: DataFrame) -> DataFrame:
     """Each year's centres from dearest to cheapest, with their shares and the year's total and average."""
     annual = summarise(indicators, [REPORTING_YEAR, "centre_code"], f"{total('total_occ_cost')} AS total_cost")
@@ -57,7 +70,7 @@ def cost_ranking(indicators: DataFrame) -> DataFrame:
         f"{percent_or_zero('total_cost', 'year_total')} AS share_pct",
         "year_total",
         "centre_count",
-        f"{ratio('year_total', 'centre_count')} AS average_cost",
+        f"{money(ratio('year_total', 'centre_count'))} AS average_cost",
     )
 
 
@@ -115,4 +128,4 @@ def family_breakdown(view_facts: DataFrame, language: str = ENGLISH) -> DataFram
     )
     sums = base_totals(labelled, ["reporting_year", "family", "subfamily"], amount="amount_source")
     ranked = numbered_in_ranges(sums, ["reporting_year"], [F.desc("amount"), "family", "subfamily"])
-    return derive(ranked, position="CAST(position AS INT)")
+    return derive(ranked, amount=money("amount"), position="CAST(position AS INT)")

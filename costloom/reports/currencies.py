@@ -26,6 +26,7 @@ def revaluation(facts: DataFrame, rates: RateBook) -> DataFrame:
     """Costs and revenue as booked and at the approved rates. What cannot be converted keeps its booked amount.
 
     Facts of one day and currency share their rate, so they are summed before it is looked up.
+    A fact in the base currency needs no rate, and so no date.
     """
     key = ["fact_type", "period_id", "source_currency"]
     daily = summarise(
@@ -36,7 +37,7 @@ def revaluation(facts: DataFrame, rates: RateBook) -> DataFrame:
         "sum(amount_source) AS original",
     )
     daily = derive(daily, source_currency=f"coalesce({folded('source_currency')}, '')")
-    restated = "CAST(original AS DOUBLE) * fx_rate"
+    restated = f"CAST(original AS DOUBLE) * IF(source_currency = {literal(rates.settings.base_currency)}, 1, fx_rate)"
     return summarise(
         rates.on_date(daily, "source_currency", "transaction_date"),
         key,

@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 
 from costloom.functions.literals import literal
-from costloom.functions.numbers import percent, total
+from costloom.functions.numbers import percent, percent_or_zero, total
 from costloom.operators.frames import derive, summarise, summarise_levels, union_all
 from costloom.operators.lineage import checkpointed
 from costloom.operators.ranking import top_rows
@@ -82,6 +82,18 @@ def revenue_summary(facts: DataFrame, indicators: DataFrame, services: DataFrame
     return summary
 
 
+def revenue_headlines(summary: DataFrame) -> DataFrame:
+    """A ``revenue_summary`` per year: revenue, the cost of the services that earned it, net and margin."""
+    sums = summarise(
+        summary,
+        ["reporting_year"],
+        *(f"{total(name)} AS {name}" for name in ("revenue", "allocated_cost", "net")),
+        "count(*) AS category_count",
+        "sum(service_count) AS service_count",
+    )
+    return derive(sums, margin_pct=percent_or_zero("net", "revenue"))
+
+
 def _branches(leaves: DataFrame, count: int) -> DataFrame:
     """The nodes below the root, each as the labels of its ``parent``, its own label and its sum.
 

@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 
 from costloom.functions.literals import literal
-from costloom.functions.numbers import percent_or_zero, ratio, total
+from costloom.functions.numbers import percent_or_zero, total
 from costloom.operators.frames import derive, summarise
 from costloom.operators.lineage import checkpointed
 from costloom.reports.scope import (
@@ -83,7 +83,7 @@ def trend_summary(indicators: DataFrame, services: DataFrame) -> DataFrame:
         yearly,
         ["measure"],
         "sum(amount) AS total",
-        f"{ratio('sum(amount)', 'count(*)')} AS yearly_mean",
+        "avg(amount) AS yearly_mean",
         "min(reporting_year) AS first_year",
         "max(reporting_year) AS last_year",
         f"{percent_or_zero(f'{last} - {first}', f'abs({first})')} AS variation_pct",

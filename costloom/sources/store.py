@@ -131,6 +131,15 @@ class Store:
             return literal_table(self.spark, table.columns, [])
         return self.spark.read.schema(table.schema).parquet(*paths)
 
+    def retired_folders(self) -> list[str]:
+        """The folders that no table uses any more. They can be removed while no job or reader is running."""
+        retired = []
+        for name, entry in self._tables.items():
+            for write in self._folder.names(f"{name}/*"):
+                years = [f"{name}/{write}/{year}" for year in self._folder.names(f"{name}/{write}/year=*")]
+                retired += sorted(set(years or [f"{name}/{write}"]) - set(entry["folders"]))
+        return retired
+
     def upgrade(self, tables: Iterable[Table]) -> dict[str, list[str]]:
         """Create absent tables and add absent columns, without touching data. Returns what was added."""
         with _PUBLISHING:

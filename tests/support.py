@@ -79,3 +79,15 @@ def assert_matches_sql(frame: DataFrame, sql: str, folder: str) -> None:
     columns, rows = run_sql(sql, folder)
     assert frame.columns == columns
     assert_same_rows(frame.collect(), rows)
+
+
+def evaluate(spark: SparkSession, expression: str, values: Sequence[object], kind: str = "string") -> list:
+    """An SQL expression over the column ``value``, for each of the values in order."""
+    frame = literal_table(spark, {"position": "int", "value": kind}, enumerate(values))
+    return [result for _, result in sorted(frame.selectExpr("position", expression).collect())]
+
+
+def write_text(path: Path, text: str, encoding: str = "utf-8") -> str:
+    path.parent.mkdir(parents=True, exist_ok=True)
+    path.write_bytes(text.encode(encoding))
+    return str(path)
