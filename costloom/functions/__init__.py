@@ -1,5 +1 @@
-"""Scalar building blocks.
-
-Each function takes Spark SQL expressions as text and returns one, so that it composes inside
-``selectExpr``, ``where`` and ``expr``. Values enter an expression only through ``literal``.
-"""
+"""Column functions. Like Spark's own, each takes columns or column names and returns a column."""

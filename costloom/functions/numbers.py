@@ -6,81 +6,85 @@ give exactly zero. Ratios are doubles taken from those exact sums.
 
 from __future__ import annotations
 
-from costloom.functions.literals import literal
+from decimal import Decimal
+
+from pyspark.sql import Column
+from pyspark.sql import functions as F
+
+from costloom.functions.columns import ColumnOrName, as_column
+from costloom.functions.text import null_if_empty
 
 # Fourteen decimals hold cents exactly after two allocations by four-decimal percentages.
 MONEY = "decimal(34,14)"
 PARSED_NUMBER = "decimal(38,18)"
 
 # Two totals that differ by no more than this count as equal.
-MONEY_TOLERANCE = "0.01"
+MONEY_TOLERANCE = Decimal("0.01")
 
 # Exponent digits beyond the third are matched but not kept: they cannot bring a value back into
 # range, and rescaling by them would never finish.
 _MANTISSA = r"[+-]?(?:[0-9]++\.?[0-9]*+|\.[0-9]++)"
-_NUMBER = literal(rf"(?U)\A\s*+({_MANTISSA}(?:[eE][+-]?0*[0-9]{{1,3}})?+)[0-9]*+\s*+\z")
-_ZERO = literal(r"(?U)\A\s*+[+-]?(0++\.?0*+|\.0++)[eE][+-]?[0-9]++\s*+\z")
-_PLAIN_YEAR = literal(r"\A *+[1-9][0-9]{3} *+\z")
-
-
-def _below(text: str, digits: int) -> str:
-    """Text as a decimal if it is a number with at most ``digits`` digits before the point."""
-    return f"try_cast(regexp_extract({text}, {_NUMBER}) AS decimal({digits + 18},18))"
+_NUMBER = rf"(?U)\A\s*+({_MANTISSA}(?:[eE][+-]?0*[0-9]{{1,3}})?+)[0-9]*+\s*+\z"
+_ZERO_WITH_EXPONENT = r"(?U)\A\s*+[+-]?(0++\.?0*+|\.0++)[eE][+-]?[0-9]++\s*+\z"
+_PLAIN_YEAR = r"\A *+[1-9][0-9]{3} *+\z"
 
 
-def number(text: str) -> str:
+def number(text: ColumnOrName) -> Column:
     """Text as a decimal: ASCII digits with optional sign, point and exponent, below 10^15; else null.
 
     Outer white space is ignored. ``NaN``, ``Infinity`` and local formats are not numbers.
     """
-    return f"coalesce({_below(text, 15)}, IF({text} RLIKE {_ZERO}, 0, NULL))"
+    text = as_column(text)
+    within_range = null_if_empty(F.regexp_extract(text, _NUMBER, 1)).try_cast("decimal(33,18)")
+    return F.coalesce(within_range, F.when(text.rlike(_ZERO_WITH_EXPONENT), 0))
 
 
-def readable_year(text: str) -> str:
-    """Text as a year: a number, truncated, from 1 to 9999; else null."""
-    any_number = f"nullif(greatest(CAST({_below(text, 4)} AS INT), 0), 0)"
-    return f"IF({text} RLIKE {_PLAIN_YEAR}, try_cast({text} AS INT), {any_number})"
+def readable_year(text: ColumnOrName) -> Column:
+    """Text as a year: a number, truncated, from 1 to 9999; else null. Four plain digits skip the decimal parser."""
+    text = as_column(text)
+    truncated = F.regexp_extract(text, _NUMBER, 1).try_cast("decimal(22,18)").cast("int")
+    if_positive = F.nullifzero(F.greatest(truncated, F.lit(0)))
+    return F.when(text.rlike(_PLAIN_YEAR), text.try_cast("int")).otherwise(if_positive)
 
 
-def money(amount: str) -> str:
-    return f"CAST({amount} AS {MONEY})"
+def money(amount: ColumnOrName) -> Column:
+    return as_column(amount).cast(MONEY)
 
 
-def total(amount: str) -> str:
-    """The exact sum of money; 0 over nothing."""
-    return money(f"coalesce(sum({amount}), 0)")
+def double(amount: ColumnOrName) -> Column:
+    return as_column(amount).cast("double")
 
 
-def total_or_null(amount: str) -> str:
-    """The exact sum of money; null when every amount is."""
-    return money(f"sum({amount})")
+def total(amount: ColumnOrName) -> Column:
+    """The exact sum of money; 0 over nothing."""
+    return money(F.zeroifnull(F.sum(amount)))
 
 
-def portion(amount: str, share: str) -> str:
-    """The part of ``amount`` that a ``fraction`` stands for."""
-    return money(f"{amount} * {share}")
+def total_or_null(amount: ColumnOrName) -> Column:
+    """The exact sum of money; null when every amount is."""
+    return money(F.sum(amount))
 
 
-def fraction(percentage: str) -> str:
-    """A four-decimal percentage as an exact fraction of one."""
-    return f"CAST({percentage} / 100 AS decimal(7,6))"
+def totals_of(*names: str) -> list[Column]:
+    """The ``total`` of each named column under its own name."""
+    return [total(name).alias(name) for name in names]
 
 
-def agree(left: str, right: str) -> str:
+def agree(left: ColumnOrName, right: ColumnOrName) -> Column:
     """True when two totals differ by at most the tolerance."""
-    return f"abs({left} - {right}) <= {MONEY_TOLERANCE}"
+    return F.abs(as_column(left) - as_column(right)) <= MONEY_TOLERANCE
 
 
-def ratio(dividend: str, divisor: str) -> str:
+def ratio(dividend: ColumnOrName, divisor: ColumnOrName) -> Column:
     """The quotient as a double; null on a zero divisor."""
-    return f"try_divide(CAST({dividend} AS DOUBLE), CAST({divisor} AS DOUBLE))"
+    return F.try_divide(double(dividend), double(divisor))
 
 
-def percent(part: str, whole: str) -> str:
+def percent(part: ColumnOrName, whole: ColumnOrName) -> Column:
     """``part`` as a percentage of ``whole``; null when that is zero."""
-    return ratio(f"100 * ({part})", whole)
+    return ratio(as_column(part) * 100, whole)
 
 
-def percent_or_zero(part: str, whole: str) -> str:
+def percent_or_zero(part: ColumnOrName, whole: ColumnOrName) -> Column:
     """A percentage for headline figures, which show 0 rather than nothing."""
-    return f"coalesce({percent(part, whole)}, 0)"
+    return F.zeroifnull(percent(part, whole))

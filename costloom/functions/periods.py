@@ -4,67 +4,86 @@ from __future__ import annotations
 
 from collections.abc import Iterable
 from datetime import date
+from functools import reduce
+from operator import or_
 
-from costloom.functions.literals import literal
+from pyspark.sql import Column
+from pyspark.sql import functions as F
 
-_MONTH = literal(r"\A[0-9]{4}-(0[1-9]|1[0-2])\z")
+from costloom.functions.columns import ColumnOrName, as_column
 
+_MONTH = r"\A[0-9]{4}-(0[1-9]|1[0-2])\z"
+_SECONDS_PER_DAY = 86_400
 
-def year_of(period: str) -> str:
-    return f"CAST(substr({period}, 1, 4) AS INT)"
 
+def year_of(period: ColumnOrName) -> Column:
+    return F.substring(period, 1, 4).cast("int")
 
-def month_of(period: str) -> str:
+
+def reporting_year() -> Column:
+    """The year of a row's ``period_id``, named as reports name it."""
+    return year_of("period_id").alias("reporting_year")
+
+
+def month_of(period: ColumnOrName) -> Column:
     """The month number; null for an annual period."""
-    return f"try_cast(substr({period}, 6) AS INT)"
+    return F.substring(period, 6, 2).try_cast("int")
 
 
-def in_years(period: str, years: Iterable[int]) -> str:
+def in_years(period: ColumnOrName, years: Iterable[int]) -> Column:
     """True for periods of the given years, in a form that Parquet scans use to skip data."""
-    return "(" + (" OR ".join(f"startswith({period}, '{year:04d}-')" for year in years) or "false") + ")"
+    period = as_column(period)
+    return reduce(or_, (period.startswith(f"{year:04d}-") for year in years), F.lit(False))
 
 
-def month_period(day: str) -> str:
-    return f"substr(CAST({day} AS STRING), 1, 7)"
+def month_period(day: ColumnOrName) -> Column:
+    return F.substring(as_column(day).cast("string"), 1, 7)
 
 
-def annual_period(year: str) -> str:
-    return f"concat(lpad(CAST({year} AS STRING), 4, '0'), '-ANNUAL')"
+def annual_period(year: ColumnOrName) -> Column:
+    return F.concat(F.lpad(as_column(year).cast("string"), 4, "0"), F.lit("-ANNUAL"))
 
 
-def year_end(year: str) -> str:
-    return f"make_date({year}, 12, 31)"
+def year_end(year: ColumnOrName) -> Column:
+    return F.make_date(year, F.lit(12), F.lit(31))
 
 
-def period_end(period: str) -> str:
+def period_end(period: ColumnOrName) -> Column:
     """The last day of the month, or 31 December for an annual period."""
-    return f"last_day(make_date({year_of(period)}, coalesce({month_of(period)}, 12), 1))"
+    return F.last_day(F.make_date(year_of(period), F.coalesce(month_of(period), F.lit(12)), F.lit(1)))
 
 
-def is_month(period: str) -> str:
+def is_month(period: ColumnOrName) -> Column:
     """True for exactly four digits, a dash and 01 to 12."""
-    return f"{period} RLIKE {_MONTH}"
+    return as_column(period).rlike(_MONTH)
 
 
-def open_month_start(period: str, first_year: int, last_year: int) -> str:
+def open_month_start(period: ColumnOrName, first_year: int, last_year: int) -> Column:
     """The first day of a month within the given years; null for any other text."""
-    is_open = f"{period} BETWEEN '{first_year:04d}-01' AND '{last_year:04d}-12'"
-    return f"IF({is_open} AND {is_month(period)}, try_cast(concat({period}, '-01') AS DATE), NULL)"
+    period = as_column(period)
+    is_open = period.between(f"{first_year:04d}-01", f"{last_year:04d}-12")
+    return F.when(is_open & is_month(period), period.try_cast("date"))
 
 
-def months_apart(earlier: str, later: str) -> str:
+def months_apart(earlier: ColumnOrName, later: ColumnOrName) -> Column:
     """The number of calendar months from one date's month to another's."""
-    return f"(12 * (year({later}) - year({earlier})) + month({later}) - month({earlier}))"
+    return (F.year(later) - F.year(earlier)) * 12 + F.month(later) - F.month(earlier)
 
 
-def utc_day(timestamp: str) -> str:
+def utc_day(timestamp: ColumnOrName) -> Column:
     """The UTC date of an instant, whatever the session's time zone."""
-    return f"date_from_unix_date(CAST(floor(unix_seconds({timestamp}) / 86400) AS INT))"
+    return F.date_from_unix_date(F.floor(F.unix_seconds(timestamp) / _SECONDS_PER_DAY).cast("int"))
+
+
+def year_of_code(code: ColumnOrName) -> Column:
+    """The year that a CYYDDD code names."""
+    return (as_column(code) / 1000).cast("int") + 1900
 
 
-def date_from_code(code: str) -> str:
+def date_from_code(code: ColumnOrName) -> Column:
     """The date of a CYYDDD code. Day 0, or a day past the year's end, rolls into another year."""
-    return f"date_add(make_date(1900 + CAST({code} DIV 1000 AS INT), 1, 1), CAST({code} % 1000 AS INT) - 1)"
+    code = as_column(code)
+    return F.date_add(F.make_date(year_of_code(code), F.lit(1), F.lit(1)), (code % 1000).cast("int") - 1)
 
 
 def date_code(day: date) -> int:

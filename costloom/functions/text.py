@@ -2,7 +2,10 @@
 
 from __future__ import annotations
 
-from costloom.functions.literals import literal
+from pyspark.sql import Column
+from pyspark.sql import functions as F
+
+from costloom.functions.columns import ColumnOrName, as_column, holds
 
 # All characters with the Unicode property White_Space.
 ASCII_WHITE_SPACE = " \t\n\v\f\r"
@@ -11,45 +14,45 @@ WHITE_SPACE = ASCII_WHITE_SPACE + (
 )
 
 
-def trimmed(text: str) -> str:
+def trimmed(text: ColumnOrName) -> Column:
     """Without outer white space. Spark's own ``trim`` would leave tabs and no-break spaces.
 
     ``btrim`` slows down with the length of its character list, so ASCII text gets the short one.
     """
-    characters = f"IF(length({text}) = octet_length({text}), {literal(ASCII_WHITE_SPACE)}, {literal(WHITE_SPACE)})"
-    return f"btrim(trim({text}), {characters})"
+    text = as_column(text)
+    is_ascii = F.length(text) == F.octet_length(text)
+    return F.btrim(F.trim(text), F.when(is_ascii, ASCII_WHITE_SPACE).otherwise(WHITE_SPACE))
+
+
+def null_if_empty(text: ColumnOrName) -> Column:
+    return F.nullif(text, F.lit(""))
 
 
-def cleaned(text: str) -> str:
+def cleaned(text: ColumnOrName) -> Column:
     """Trimmed, and null when nothing is left."""
-    return f"nullif({trimmed(text)}, '')"
+    return null_if_empty(trimmed(text))
 
 
-def cleaned_or(text: str, default: str) -> str:
+def cleaned_or(text: ColumnOrName, default: str) -> Column:
     """Trimmed, and the constant ``default`` when blank."""
-    return f"coalesce({cleaned(text)}, {literal(default)})"
+    return F.coalesce(cleaned(text), F.lit(default))
 
 
-def is_blank(text: str) -> str:
+def is_blank(text: ColumnOrName) -> Column:
     """True for null, empty or all-white text."""
-    return rf"(({text} RLIKE r'(?U)\S') IS NOT TRUE)"
+    return ~holds(as_column(text).rlike(r"(?U)\S"))
 
 
-def is_empty(text: str) -> str:
+def is_empty(text: ColumnOrName) -> Column:
     """True for null or empty text; white space counts as content."""
-    return f"coalesce({text}, '') = ''"
+    return ~holds(as_column(text) != "")
 
 
-def folded(text: str) -> str:
+def folded(text: ColumnOrName) -> Column:
     """Trimmed and upper-cased: the form in which currencies and label keys are compared."""
-    return f"upper({trimmed(text)})"
+    return F.upper(trimmed(text))
 
 
-def currency_or(text: str, default: str) -> str:
+def currency_or(text: ColumnOrName, default: str) -> Column:
     """A currency code in upper case, and ``default`` when blank."""
-    return f"upper({cleaned_or(text, default)})"
-
-
-def translated(original: str, translation: str) -> str:
-    """The translation, unless it is null or empty."""
-    return f"coalesce(nullif({translation}, ''), {original})"
+    return F.upper(cleaned_or(text, default))

@@ -9,8 +9,8 @@ from pyspark.ml.classification import NaiveBayes
 from pyspark.ml.feature import HashingTF, StringIndexer
 from pyspark.ml.functions import vector_to_array
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
-from costloom.functions.literals import literal
 from costloom.operators.lineage import written_out
 
 # Words are hashed, so the model has this many weights per category however large the vocabulary grows.
@@ -25,18 +25,18 @@ def suggest_categories(mapped_lines: DataFrame, trained_before: date) -> DataFra
     Without training lines there are no suggestions.
     """
     examples = written_out(
-        mapped_lines.selectExpr(
+        mapped_lines.select(
             "batch_no",
             "source_row_id",
-            "category_code AS mapped_category",
-            f"category_code IS NOT NULL AND transaction_date < {literal(trained_before)} AS is_training",
-            r"regexp_extract_all(upper(description), r'\p{L}+', 0) AS words",
+            F.col("category_code").alias("mapped_category"),
+            (F.isnotnull("category_code") & (F.col("transaction_date") < trained_before)).alias("is_training"),
+            F.regexp_extract_all(F.upper("description"), F.lit(r"\p{L}+"), 0).alias("words"),
         )
     )
     training, asked = examples.where("is_training"), examples.where("NOT is_training")
     identity = ("batch_no", "source_row_id", "mapped_category")
     if training.isEmpty():
-        return asked.selectExpr(*identity, "'' AS suggested_category", "0D AS confidence").limit(0)
+        return asked.select(*identity, F.lit("").alias("suggested_category"), F.lit(0.0).alias("confidence")).limit(0)
 
     stages = [
         StringIndexer(inputCol="mapped_category", outputCol="label"),
@@ -44,9 +44,8 @@ def suggest_categories(mapped_lines: DataFrame, trained_before: date) -> DataFra
         NaiveBayes(smoothing=0.01),
     ]
     categories, hashing, model = Pipeline(stages=stages).fit(training).stages
-    scored = model.transform(hashing.transform(asked)).withColumn("probability", vector_to_array("probability"))
-    return scored.selectExpr(
+    return model.transform(hashing.transform(asked)).select(
         *identity,
-        f"{literal(list(categories.labelsArray[0]))}[CAST(prediction AS INT)] AS suggested_category",
-        "array_max(probability) AS confidence",
+        F.get(F.lit(list(categories.labelsArray[0])), F.col("prediction").cast("int")).alias("suggested_category"),
+        F.array_max(vector_to_array("probability")).alias("confidence"),
     )

@@ -2,11 +2,12 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
 
 from costloom.errors import ConfigurationError
+from costloom.functions.numbers import double
 from costloom.functions.periods import month_of, year_of
-from costloom.operators.frames import summarise
 
 _MONTHS = range(1, 13)
 
@@ -22,33 +23,37 @@ def forecast_revenue(facts: DataFrame, services: DataFrame, first_year: int, yea
     if len(history) < 2:
         raise ConfigurationError("A trend needs at least two years of history")
     middle = sum(history) / len(history)
-    spread = 12 * 12 * sum((past - middle) ** 2 for past in history)
+    squared_distances = len(_MONTHS) * sum((12 * (past - middle)) ** 2 for past in history)
 
-    monthly = summarise(
-        facts.where(f"fact_type = 'REVENUE' AND period_id BETWEEN '{first_year:04d}-01' AND '{year:04d}-12'"),
-        ["entity_code AS service_code", "period_id"],
-        "sum(amount) AS revenue",
-    ).selectExpr("service_code", f"{year_of('period_id')} AS year", f"{month_of('period_id')} AS month", "revenue")
+    monthly = (
+        facts.where("fact_type = 'REVENUE'")
+        .where(F.col("period_id").between(f"{first_year:04d}-01", f"{year:04d}-12"))
+        .groupBy(F.col("entity_code").alias("service_code"), "period_id")
+        .agg(double(F.sum("amount")).alias("revenue"))
+        .withColumns({"year": year_of("period_id"), "month": month_of("period_id")})
+        .where("month IS NOT NULL")
+        .join(services, "service_code")
+    )
+    revenue, is_past, months_from_middle = F.col("revenue"), F.col("year") < year, (F.col("year") - middle) * 12
+    in_month = [F.col("month") == month for month in _MONTHS]
 
-    def by_month(years: str) -> str:
-        sums = (f"sum(IF({years} AND month = {month}, CAST(revenue AS DOUBLE), 0))" for month in _MONTHS)
-        return f"array({', '.join(sums)})"
+    def by_month(in_years: Column) -> Column:
+        return F.array([F.sum(F.when(in_years & this_month, revenue).otherwise(0.0)) for this_month in in_month])
 
-    fitted = summarise(
-        monthly.where("month IS NOT NULL").join(services, "service_code"),
-        ["service_code"],
-        f"sum(IF(year < {year}, (year - {middle}D) * revenue, NULL)) / {spread} AS trend_per_month",
-        f"{by_month(f'year < {year}')} AS past",
-        f"{by_month(f'year = {year}')} AS actuals",
+    fitted = monthly.groupBy("service_code").agg(
+        (F.sum(F.when(is_past, months_from_middle * revenue)) / squared_distances).alias("trend_per_month"),
+        by_month(is_past).alias("past"),
+        by_month(~is_past).alias("actuals"),
     )
+    forecast = F.get("past", "index") / len(history) + F.col("trend_per_month") * 12 * (year - middle)
     return (
         fitted.where("trend_per_month IS NOT NULL")
-        .selectExpr("*", "posexplode(actuals) AS (index, actual)")
-        .selectExpr(
+        .select("*", F.posexplode("actuals").alias("index", "actual"))
+        .select(
             "service_code",
-            f"format_string('{year:04d}-%02d', index + 1) AS period_id",
+            F.format_string(f"{year:04d}-%02d", F.col("index") + 1).alias("period_id"),
             "trend_per_month",
-            f"past[index] / {len(history)} + trend_per_month * {12 * (year - middle)} AS forecast",
+            forecast.alias("forecast"),
             "actual",
         )
     )
@@ -56,22 +61,19 @@ def forecast_revenue(facts: DataFrame, services: DataFrame, first_year: int, yea
 
 def cost_by_volume(indicators: DataFrame, min_observations: int = 3) -> DataFrame:
     """Each service's fixed monthly cost and cost per unit, from its months with activity."""
-    cost_on_volume = "CAST(total_attributed_cost AS DOUBLE), CAST(activity_volume AS DOUBLE)"
-    fitted = summarise(
-        indicators.where(f"activity_volume > 0 AND {month_of('period_id')} IS NOT NULL"),
-        ["service_code"],
-        "count(*) AS observations",
-        f"regr_intercept({cost_on_volume}) AS fixed_cost",
-        f"regr_slope({cost_on_volume}) AS cost_per_unit",
-        f"regr_sxy({cost_on_volume}) AS covariation",
-        f"regr_syy({cost_on_volume}) AS cost_variation",
-        "min(total_attributed_cost) < max(total_attributed_cost) AS cost_varies",
-        "min(activity_volume) < max(activity_volume) AS volume_varies",
-    )
-    return fitted.where(f"observations >= {min_observations:d} AND volume_varies").selectExpr(
-        "service_code",
-        "observations",
-        "fixed_cost",
-        "cost_per_unit",
-        "IF(cost_varies, try_divide(cost_per_unit * covariation, cost_variation), NULL) AS r_squared",
+    cost, volume = double("total_attributed_cost"), double("activity_volume")
+    slope = F.regr_slope(cost, volume)
+    explained = F.try_divide(slope * F.regr_sxy(cost, volume), F.regr_syy(cost, volume))
+    return (
+        indicators.where((volume > 0) & month_of("period_id").isNotNull())
+        .groupBy("service_code")
+        .agg(
+            F.count("*").alias("observations"),
+            F.regr_intercept(cost, volume).alias("fixed_cost"),
+            slope.alias("cost_per_unit"),
+            F.when(F.min(cost) < F.max(cost), explained).alias("r_squared"),
+            (F.min(volume) < F.max(volume)).alias("volume_varies"),
+        )
+        .where((F.col("observations") >= min_observations) & F.col("volume_varies"))
+        .drop("volume_varies")
     )

@@ -2,51 +2,54 @@
 
 from __future__ import annotations
 
-from collections.abc import Mapping, Sequence
+from collections.abc import Callable, Mapping, Sequence
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
 
-from costloom.functions.literals import literal
-from costloom.functions.numbers import percent
-from costloom.operators.frames import literal_table
+from costloom.functions.numbers import double, percent
+from costloom.operators.frames import small_table
 from costloom.settings import STANDARD_THRESHOLDS, Threshold
 
 # A ratio that equals its threshold can come out of floating-point division a few bits off.
 _DIVISION_NOISE = 1e-14
 
-ALERT_COLUMNS = {
-    "entity_type": "string",
-    "entity_code": "string",
-    "period_id": "string",
-    "rule_name": "string",
-    "indicator_value": "double",
-    "threshold_value": "double",
-    "severity": "string",
-    "description": "string",
-}
+ALERT_COLUMNS = """
+    entity_type string, entity_code string, period_id string, rule_name string,
+    indicator_value double, threshold_value double, severity string, description string
+"""
+
+
+def is_above(value: Column, threshold: Threshold) -> Column:
+    return value > threshold.value + abs(threshold.value) * _DIVISION_NOISE
+
+
+def is_below(value: Column, threshold: Threshold) -> Column:
+    return value < threshold.value - abs(threshold.value) * _DIVISION_NOISE
 
 
 @dataclass(frozen=True)
 class AlertRule:
     """When an alert fires, what it means and what to do about it.
 
-    ``fires`` is an SQL condition in which ``{above}`` and ``{below}`` stand for the indicator
-    being strictly above or below the rule's threshold.
+    It fires on the rows that meet the SQL condition ``applies`` and whose ``indicator`` column
+    ``breaches`` the rule's threshold. Without that test, the condition alone decides.
     """
 
     name: str
-    indicator: str
-    fires: str
+    indicator: str | None
+    breaches: Callable[[Column, Threshold], Column] | None
     description: str
     priority_class: str
     action: str
+    applies: str = "true"
 
 
 INCOMPLETE_ROW = AlertRule(
     "data_quality",
-    indicator="NULL",
-    fires="true",
+    indicator=None,
+    breaches=None,
     description="Total cost is missing, so no other rule was tested",
     priority_class="Fix",
     action="Complete the source data or the mappings, then compute the indicators again",
@@ -56,7 +59,8 @@ CENTRE_RULES = (
     AlertRule(
         "cost_overrun",
         indicator="cost_variance_abs",
-        fires="budget_direct <> 0 AND {above}",
+        breaches=is_above,
+        applies="budget_direct <> 0",
         description="Direct cost is over budget",
         priority_class="Monitor",
         action="Ask the centre's manager to explain the overrun and list open commitments",
@@ -64,7 +68,8 @@ CENTRE_RULES = (
     AlertRule(
         "material_variance",
         indicator="cost_variance_pct",
-        fires="budget_direct <> 0 AND {above}",
+        breaches=is_above,
+        applies="budget_direct <> 0",
         description="The overrun is large for the size of the budget",
         priority_class="Investigate",
         action="Trace the overrun to its cost categories and revise the outlook for the year",
@@ -72,7 +77,8 @@ CENTRE_RULES = (
     AlertRule(
         "budget_ahead",
         indicator="budget_consumption_ytd",
-        fires="budget_direct <> 0 AND {above}",
+        breaches=is_above,
+        applies="budget_direct <> 0",
         description="Spending since January runs ahead of the budget",
         priority_class="Monitor",
         action="Work out when the annual budget runs out at this pace",
@@ -80,7 +86,7 @@ CENTRE_RULES = (
     AlertRule(
         "high_overhead",
         indicator="overhead_share_pct",
-        fires="{above}",
+        breaches=is_above,
         description="Shared services make up a large part of the centre's cost",
         priority_class="Review",
         action="Check that the phase-1 percentages still reflect the centre's use of shared services",
@@ -91,7 +97,8 @@ SERVICE_RULES = (
     AlertRule(
         "missing_revenue",
         indicator="actual_revenue",
-        fires="coalesce(actual_revenue, 0) = 0 AND total_attributed_cost > 0",
+        breaches=None,
+        applies="coalesce(actual_revenue, 0) = 0 AND total_attributed_cost > 0",
         description="The service bears cost but shows no revenue",
         priority_class="Fix",
         action="Look for undelivered or unmapped revenue before drawing conclusions",
@@ -99,7 +106,7 @@ SERVICE_RULES = (
     AlertRule(
         "service_deficit",
         indicator="service_net_position",
-        fires="{below}",
+        breaches=is_below,
         description="The service costs more than it earns",
         priority_class="Review",
         action="Decide whether the deficit is intended; if not, look at tariffs and costs",
@@ -107,7 +114,7 @@ SERVICE_RULES = (
     AlertRule(
         "negative_margin",
         indicator="analytical_margin_pct",
-        fires="{below}",
+        breaches=is_below,
         description="The service's margin is below zero",
         priority_class="Investigate",
         action="Find out whether price, volume or cost moved the margin",
@@ -115,7 +122,7 @@ SERVICE_RULES = (
     AlertRule(
         "low_cost_recovery",
         indicator="cost_recovery_ratio",
-        fires="{below}",
+        breaches=is_below,
         description="Revenue covers too little of the service's cost",
         priority_class="Review",
         action="Set the tariff against the unit cost and check the phase-2 percentages",
@@ -123,15 +130,16 @@ SERVICE_RULES = (
     AlertRule(
         "critical_deficit",
         indicator="cost_recovery_ratio",
-        fires="{below}",
+        breaches=is_below,
         description="Revenue falls far short of the service's cost",
         priority_class="Escalate",
         action="Bring options on price, cost and subsidy to senior management",
     ),
     AlertRule(
         "high_indirect_share",
-        indicator=percent("indirect_allocated_cost", "total_attributed_cost"),
-        fires="total_attributed_cost > 0 AND {above}",
+        indicator="indirect_share_pct",
+        breaches=is_above,
+        applies="total_attributed_cost > 0",
         description="Most of the service's cost is indirect",
         priority_class="Review",
         action="Check which centres pass overhead to the service, and why",
@@ -139,7 +147,7 @@ SERVICE_RULES = (
     AlertRule(
         "revenue_shortfall",
         indicator="revenue_variance_pct",
-        fires="{below}",
+        breaches=is_below,
         description="Revenue is clearly under budget",
         priority_class="Monitor",
         action="Compare volumes and prices with the plan and look for late postings",
@@ -149,20 +157,22 @@ SERVICE_RULES = (
 ALERT_RULES = (*CENTRE_RULES, *SERVICE_RULES, INCOMPLETE_ROW)
 
 
-def is_above(value: str, threshold: Threshold) -> str:
-    return f"{value} > {literal(threshold.value + abs(threshold.value) * _DIVISION_NOISE)}"
-
-
-def is_below(value: str, threshold: Threshold) -> str:
-    return f"{value} < {literal(threshold.value - abs(threshold.value) * _DIVISION_NOISE)}"
-
-
-def _outcome(rule: AlertRule, threshold: Threshold, applies: str) -> str:
-    """The values that one rule contributes to ``stack``: whether it fired, then the alert's own columns."""
-    value = f"nanvl(CAST({rule.indicator} AS DOUBLE), NULL)"
-    fires = rule.fires.format(above=is_above(value, threshold), below=is_below(value, threshold))
-    reported = (float(threshold.value), threshold.severity, rule.description)
-    return ", ".join([f"{applies} AND {fires}", literal(rule.name), value, *map(literal, reported)])
+def _alert(rule: AlertRule, threshold: Threshold, is_tested: Column) -> Column:
+    """The alert's own columns as a struct where the rule fires, else null."""
+    nothing = F.lit(None).cast("double")
+    # Spark takes NaN for greater than any number.
+    value = F.nanvl(double(rule.indicator), nothing) if rule.indicator else nothing
+    fires = is_tested & F.expr(rule.applies)
+    if rule.breaches is not None:
+        fires &= rule.breaches(value, threshold)
+    alert = F.struct(
+        F.lit(rule.name).alias("rule_name"),
+        value.alias("indicator_value"),
+        F.lit(float(threshold.value)).alias("threshold_value"),
+        F.lit(threshold.severity).alias("severity"),
+        F.lit(rule.description).alias("description"),
+    )
+    return F.when(fires, alert)
 
 
 def _raise_alerts(
@@ -173,18 +183,15 @@ def _raise_alerts(
     rules: Sequence[AlertRule],
     thresholds: Mapping[str, Threshold],
 ) -> DataFrame:
-    applicable = [(INCOMPLETE_ROW, f"{total_cost} IS NULL"), *((rule, f"{total_cost} IS NOT NULL") for rule in rules)]
-    outcomes = [_outcome(rule, thresholds[rule.name], applies) for rule, applies in applicable if rule.name in thresholds]
-    if not outcomes:
-        return literal_table(indicators.sparkSession, ALERT_COLUMNS, [])
-    tested = indicators.selectExpr(
-        f"{literal(entity_type)} AS entity_type",
-        f"{entity_code} AS entity_code",
-        "period_id",
-        f"stack({len(outcomes)}, {', '.join(outcomes)})"
-        " AS (fired, rule_name, indicator_value, threshold_value, severity, description)",
+    is_complete = F.isnotnull(total_cost)
+    tested = [(INCOMPLETE_ROW, ~is_complete), *((rule, is_complete) for rule in rules)]
+    alerts = [_alert(rule, thresholds[rule.name], is_tested) for rule, is_tested in tested if rule.name in thresholds]
+    if not alerts:
+        return small_table(indicators.sparkSession, ALERT_COLUMNS)
+    raised = indicators.withColumn("alert", F.explode(F.array(alerts))).where("alert IS NOT NULL")
+    return raised.select(
+        F.lit(entity_type).alias("entity_type"), F.col(entity_code).alias("entity_code"), "period_id", "alert.*"
     )
-    return tested.where("fired").drop("fired")
 
 
 def centre_alerts(indicators: DataFrame, thresholds: Mapping[str, Threshold] = STANDARD_THRESHOLDS) -> DataFrame:
@@ -194,7 +201,8 @@ def centre_alerts(indicators: DataFrame, thresholds: Mapping[str, Threshold] = S
 
 def service_alerts(indicators: DataFrame, thresholds: Mapping[str, Threshold] = STANDARD_THRESHOLDS) -> DataFrame:
     """One row per service, period and rule that fires. A rule without a threshold raises nothing."""
-    return _raise_alerts(indicators, "PSL", "service_code", "total_attributed_cost", SERVICE_RULES, thresholds)
+    shares = indicators.withColumn("indirect_share_pct", percent("indirect_allocated_cost", "total_attributed_cost"))
+    return _raise_alerts(shares, "PSL", "service_code", "total_attributed_cost", SERVICE_RULES, thresholds)
 
 
 def all_alerts(

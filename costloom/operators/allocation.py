@@ -6,116 +6,124 @@ however many facts there are and however unevenly they are spread.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from decimal import Decimal
+
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from costloom.functions.literals import literal
-from costloom.functions.numbers import fraction, money, percent_or_zero, portion, total, total_or_null
-from costloom.operators.frames import derive, summarise, union_all
+from costloom.functions.columns import ColumnOrName
+from costloom.functions.numbers import money, percent_or_zero, total, total_or_null
+from costloom.operators.frames import union_all
 
 ACTIVE = "ACTIVE"
 
 # How far, in percentage points, a source's rules may miss 100.
-BALANCE_TOLERANCE = "0.001"
+BALANCE_TOLERANCE = Decimal("0.001")
 
 
 def unbalanced_sources(rules: DataFrame) -> DataFrame:
     """The sources of every rule set and phase whose percentages do not add up to 100."""
-    sums = summarise(
-        rules, ["rule_set", "phase", "source_code"], "count(*) AS rule_count", "sum(allocation_pct) AS total_pct"
+    return (
+        rules.groupBy("rule_set", "phase", "source_code")
+        .agg(F.count("*").alias("rule_count"), F.sum("allocation_pct").alias("total_pct"))
+        .where(F.abs(F.col("total_pct") - 100) > BALANCE_TOLERANCE)
     )
-    return sums.where(f"abs(total_pct - 100) > {BALANCE_TOLERANCE}")
 
 
 def phase_rules(rules: DataFrame, rule_set: str, phase: int) -> DataFrame:
-    """One phase of a rule set, each percentage also as a ``share`` of one."""
-    return rules.where(f"rule_set = {literal(rule_set)} AND phase = {phase:d}").selectExpr(
-        "source_code", "destination_code", "driver_code", "allocation_pct", f"{fraction('allocation_pct')} AS share"
-    )
+    """One phase of a rule set, each percentage also as an exact ``share`` of one."""
+    share = (F.col("allocation_pct") / 100).cast("decimal(7,6)")
+    chosen = rules.where((F.col("rule_set") == rule_set) & (F.col("phase") == phase))
+    return chosen.select("source_code", "destination_code", "driver_code", "allocation_pct", share.alias("share"))
+
+
+def _share_of(amount: str) -> Column:
+    return money(F.col(amount) * F.col("share"))
 
 
-def _of_type(fact_type: str, value: str = "amount") -> str:
-    return f"IF(fact_type = '{fact_type}', {value}, NULL)"
+def _of_type(fact_type: str, value: str = "amount") -> Column:
+    return F.when(F.col("fact_type") == fact_type, F.col(value))
 
 
-def direct_cost_and_budget(facts: DataFrame, period: str = "period_id") -> DataFrame:
+def direct_cost_and_budget(facts: DataFrame, period: ColumnOrName = "period_id") -> DataFrame:
     """The ``actual`` direct cost and its ``budget`` per centre and ``period``, for batches and streams alike."""
-    return summarise(
-        facts.where("category_type = 'DIRECT_COST' AND fact_type IN ('COST', 'COST_BUDGET')"),
-        ["entity_code AS centre_code", period],
-        f"{total(_of_type('COST'))} AS actual",
-        f"{total(_of_type('COST_BUDGET'))} AS budget",
+    return (
+        facts.where("category_type = 'DIRECT_COST' AND fact_type IN ('COST', 'COST_BUDGET')")
+        .groupBy(F.col("entity_code").alias("centre_code"), period)
+        .agg(total(_of_type("COST")).alias("actual"), total(_of_type("COST_BUDGET")).alias("budget"))
     )
 
 
 def period_totals(facts: DataFrame, centres: DataFrame, concentration: bool = True) -> DataFrame:
     """Every measure per centre or service and period, with a centre's ``tier``; null where it has no fact.
 
-    The largest category's share of the cost takes a second aggregation. Without ``concentration`` it is null.
+    Facts are summed by type before the types become columns, so a fact updates two sums and not
+    six. The largest category's share of the cost needs a sum per category too; without
+    ``concentration`` those are spared and the share is null.
     """
-    top_share = "CAST(NULL AS DOUBLE)"
-    amounts = derive(facts, direct_amount="IF(category_type = 'DIRECT_COST', amount, NULL)")
-    if concentration:
-        top_share = percent_or_zero(f"max({_of_type('COST')})", f"sum({_of_type('COST')})")
-        amounts = summarise(
-            amounts,
-            ["entity_code", "period_id", "fact_type", _of_type("COST", "category_code")],
-            "sum(amount) AS amount",
-            "sum(direct_amount) AS direct_amount",
-        )
-    totals = summarise(
-        amounts,
-        ["entity_code", "period_id"],
-        f"{total_or_null(_of_type('COST'))} AS cost",
-        f"{total_or_null(_of_type('COST', 'direct_amount'))} AS direct_cost",
-        f"{total_or_null(_of_type('COST_BUDGET', 'direct_amount'))} AS direct_budget",
-        f"{total_or_null(_of_type('REVENUE'))} AS revenue",
-        f"{total_or_null(_of_type('REVENUE_BUDGET'))} AS revenue_budget",
-        f"{total_or_null(_of_type('VOLUME'))} AS volume",
-        f"{top_share} AS top_cost_category_share",
+    cost = _of_type("COST")
+    category = [_of_type("COST", "category_code")] if concentration else []
+    top_share = percent_or_zero(F.max(cost), F.sum(cost)) if concentration else F.lit(None).cast("double")
+    by_type = facts.groupBy("entity_code", "period_id", "fact_type", *category).agg(
+        F.sum("amount").alias("amount"),
+        F.sum(F.when(F.col("category_type") == "DIRECT_COST", F.col("amount"))).alias("direct_amount"),
+    )
+    totals = by_type.groupBy("entity_code", "period_id").agg(
+        total_or_null(cost).alias("cost"),
+        total_or_null(_of_type("COST", "direct_amount")).alias("direct_cost"),
+        total_or_null(_of_type("COST_BUDGET", "direct_amount")).alias("direct_budget"),
+        total_or_null(_of_type("REVENUE")).alias("revenue"),
+        total_or_null(_of_type("REVENUE_BUDGET")).alias("revenue_budget"),
+        total_or_null(_of_type("VOLUME")).alias("volume"),
+        top_share.alias("top_cost_category_share"),
     )
-    return totals.join(centres.selectExpr("centre_code AS entity_code", "tier"), "entity_code", "left")
+    return totals.join(centres.select(F.col("centre_code").alias("entity_code"), "tier"), "entity_code", "left")
 
 
 def allocate_shared_costs(totals: DataFrame, rules: DataFrame) -> DataFrame:
     """Phase 1: each shared-service centre's whole cost, split by its ``phase_rules``."""
     shared = totals.where("tier = 'SSC' AND cost IS NOT NULL")
-    return shared.join(rules, F.expr("entity_code = source_code")).selectExpr(
-        "source_code AS source_ssc",
-        "destination_code AS destination_occ",
+    return shared.join(rules, F.col("entity_code") == F.col("source_code")).select(
+        F.col("source_code").alias("source_ssc"),
+        F.col("destination_code").alias("destination_occ"),
         "period_id",
         "driver_code",
         "allocation_pct",
-        "cost AS source_ssc_cost",
-        f"{portion('cost', 'share')} AS allocated_indirect_cost",
+        F.col("cost").alias("source_ssc_cost"),
+        _share_of("cost").alias("allocated_indirect_cost"),
     )
 
 
 def operating_costs(totals: DataFrame, shared_allocation: DataFrame) -> DataFrame:
     """Own and received cost per operating centre and period in which it has direct cost or budget."""
     own = totals.where("tier = 'OCC' AND coalesce(direct_cost, direct_budget) IS NOT NULL")
-    received = shared_allocation.selectExpr("destination_occ AS entity_code", "period_id", "allocated_indirect_cost")
-    costs = summarise(
-        union_all([own, received]),
-        ["entity_code AS centre_code", "period_id"],
-        f"{total('direct_cost')} AS total_direct_cost",
-        f"{total('allocated_indirect_cost')} AS allocated_ssc_cost",
-        f"{total('direct_budget')} AS budget_direct",
-        "max(top_cost_category_share) AS top_cost_category_share",
-        "count(tier) > 0 AS is_active",
+    received = shared_allocation.withColumnRenamed("destination_occ", "entity_code")
+    return (
+        union_all([own, received])
+        .groupBy(F.col("entity_code").alias("centre_code"), "period_id")
+        .agg(
+            total("direct_cost").alias("total_direct_cost"),
+            total("allocated_indirect_cost").alias("allocated_ssc_cost"),
+            total("direct_budget").alias("budget_direct"),
+            F.max("top_cost_category_share").alias("top_cost_category_share"),
+            F.count("tier").alias("own_rows"),
+        )
+        .where("own_rows > 0")
+        .withColumn("total_occ_cost", money(F.col("total_direct_cost") + F.col("allocated_ssc_cost")))
+        .drop("own_rows")
     )
-    return derive(costs.where("is_active"), total_occ_cost=money("total_direct_cost + allocated_ssc_cost"))
 
 
 def allocate_to_services(centre_costs: DataFrame, rules: DataFrame) -> DataFrame:
     """Phase 2: each operating centre's direct and received cost, split by its ``phase_rules``."""
-    return centre_costs.join(rules, F.expr("centre_code = source_code")).selectExpr(
-        "source_code AS source_occ",
-        "destination_code AS destination_psl",
+    direct, indirect = _share_of("total_direct_cost"), _share_of("allocated_ssc_cost")
+    return centre_costs.join(rules, F.col("centre_code") == F.col("source_code")).select(
+        F.col("source_code").alias("source_occ"),
+        F.col("destination_code").alias("destination_psl"),
         "period_id",
         "driver_code",
         "allocation_pct",
-        f"{portion('total_direct_cost', 'share')} AS direct_allocated_cost",
-        f"{portion('allocated_ssc_cost', 'share')} AS indirect_allocated_cost",
-        f"{money('direct_allocated_cost + indirect_allocated_cost')} AS total_allocated_cost",
+        direct.alias("direct_allocated_cost"),
+        indirect.alias("indirect_allocated_cost"),
+        money(direct + indirect).alias("total_allocated_cost"),
     )

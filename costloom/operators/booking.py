@@ -2,30 +2,42 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
 
+from costloom.functions.numbers import double
 from costloom.operators.conversion import RateBook
-from costloom.operators.frames import derive
-from costloom.operators.mappings import ACCOUNT, CENTRE, SERVICE, with_mapping
+from costloom.operators.mappings import ACCOUNT, CENTRE, SERVICE, MappingBook
 
-# Why a line of ``book_lines`` cannot be booked.
-NO_ACCOUNT = {"UNMAPPED_ACCOUNT": "nature IS NULL"}
-NO_RATE = {"FX_RATE_MISSING": "fx_rate IS NULL"}
-NO_ENTITY = {
-    "UNMAPPED_COST_CENTRE": "nature = 'COST' AND entity_code IS NULL",
-    "UNMAPPED_SERVICE": "nature = 'REVENUE' AND entity_code IS NULL",
-}
 
-
-def with_account(lines: DataFrame, mappings: DataFrame, day: str) -> DataFrame:
+def with_account(lines: DataFrame, mappings: MappingBook, day: str) -> DataFrame:
     """Add category and nature, and the ``magnitude`` with which costs and revenue alike are booked."""
-    gives = {"category_code": "target_code", "nature": "target_nature", "category_type": "category_type"}
-    mapped = with_mapping(lines, mappings, ACCOUNT, day, **gives, sign_multiplier="sign_multiplier")
-    return derive(mapped, magnitude="abs(CAST(amount_source AS DOUBLE) * sign_multiplier)")
-
-
-def book_lines(lines: DataFrame, mappings: DataFrame, rates: RateBook, day: str) -> DataFrame:
+    mapped = mappings.look_up(
+        lines,
+        ACCOUNT,
+        day,
+        category_code="target_code",
+        nature="target_nature",
+        category_type="category_type",
+        sign_multiplier="sign_multiplier",
+    )
+    return mapped.withColumn("magnitude", F.abs(double("amount_source") * F.col("sign_multiplier")))
+
+
+def book_lines(lines: DataFrame, mappings: MappingBook, rates: RateBook, day: str) -> DataFrame:
     """Add all that makes a line a fact, up to ``entity_code`` and ``amount_base``; null where a lookup fails."""
-    owners = {CENTRE: "nature = 'COST'", SERVICE: "nature = 'REVENUE'"}
-    owned = with_mapping(with_account(lines, mappings, day), mappings, owners, day, entity_code="target_code")
-    return derive(rates.on_date(owned, "source_currency", day), amount_base="magnitude * fx_rate")
+    nature = F.col("nature")
+    owner_kind = F.when(nature == "COST", CENTRE).when(nature == "REVENUE", SERVICE)
+    owned = mappings.look_up(with_account(lines, mappings, day), owner_kind, day, entity_code="target_code")
+    converted = rates.on_date(owned, "source_currency", day)
+    return converted.withColumn("amount_base", F.col("magnitude") * F.col("fx_rate"))
+
+
+def failed_lookups() -> dict[str, Column]:
+    """Why a line of ``book_lines`` cannot be booked, in the order in which the reasons are reported."""
+    return {
+        "UNMAPPED_ACCOUNT": F.isnull("nature"),
+        "FX_RATE_MISSING": F.isnull("fx_rate"),
+        "UNMAPPED_COST_CENTRE": F.expr("nature = 'COST' AND entity_code IS NULL"),
+        "UNMAPPED_SERVICE": F.expr("nature = 'REVENUE' AND entity_code IS NULL"),
+    }

@@ -3,31 +3,34 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from costloom.functions.periods import month_of, period_end, year_of
-from costloom.operators.frames import literal_table
+from costloom.functions.periods import month_of, period_end, reporting_year
+from costloom.operators.frames import small_table
 from costloom.settings import DEFAULTS, Settings
 
 
+def _described(periods: DataFrame) -> DataFrame:
+    month, last_day = month_of("period_id"), period_end("period_id")
+    span = F.when(month.isNull(), "Year").otherwise(F.monthname(last_day))
+    return periods.select(
+        "period_id",
+        reporting_year(),
+        month.alias("month"),
+        F.when(month.isNull(), "YEAR").otherwise("MONTH").alias("granularity"),
+        last_day.alias("period_end"),
+        F.concat_ws(" ", span, F.substring("period_id", 1, 4)).alias("label"),
+        F.lit(False).alias("is_closed"),
+    )
+
+
 def periods_of(rows: DataFrame) -> DataFrame:
     """One open period row per different ``period_id`` of ``rows``."""
-    return (
-        rows.select("period_id")
-        .distinct()
-        .selectExpr(
-            "period_id",
-            f"{year_of('period_id')} AS reporting_year",
-            f"{month_of('period_id')} AS month",
-            "IF(month IS NULL, 'YEAR', 'MONTH') AS granularity",
-            f"{period_end('period_id')} AS period_end",
-            "IF(month IS NULL, concat('Year ', reporting_year), concat(monthname(period_end), ' ', reporting_year)) AS label",
-            "false AS is_closed",
-        )
-    )
+    return _described(rows.select("period_id").distinct())
 
 
 def open_months(spark: SparkSession, settings: Settings = DEFAULTS) -> DataFrame:
     """Period rows for the months that loads accept."""
     years = range(settings.first_year, settings.last_year + 1)
     months = [[f"{year:04d}-{month:02d}"] for year in years for month in range(1, 13)]
-    return periods_of(literal_table(spark, {"period_id": "string"}, months))
+    return _described(small_table(spark, "period_id string", months))

@@ -3,11 +3,12 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from costloom.functions.numbers import total
-from costloom.functions.periods import year_of
-from costloom.operators.frames import summarise
-from costloom.operators.lineage import SIZE_IN_BYTES, broadcast_within_limit, checkpointed_and_measured
+from costloom.functions.periods import reporting_year
+from costloom.operators.joins import broadcast_within_limit, size_in_bytes
+from costloom.operators.lineage import checkpointed_and_measured
 
 
 def ancestry(centres: DataFrame) -> DataFrame:
@@ -16,48 +17,42 @@ def ancestry(centres: DataFrame) -> DataFrame:
     Every pass extends an unfinished chain by the whole chain of its topmost member, so a tree of
     depth d takes about log2(d) passes.
     """
-    known = centres.selectExpr("centre_code AS parent_code", "centre_code AS known_parent")
-    chains = centres.join(known, "parent_code", "left").selectExpr(
-        "centre_code",
-        "nullif(known_parent, centre_code) AS topmost",
-        "IF(topmost IS NULL, array(), array(topmost)) AS ancestors",
+    known = centres.select(F.col("centre_code").alias("known_parent"))
+    parent = F.nullif("known_parent", "centre_code")
+    chains = centres.join(known, F.col("parent_code") == F.col("known_parent"), "left").select(
+        "centre_code", parent.alias("topmost"), F.array_compact(F.array(parent)).alias("ancestors")
     )
+    walked = F.coalesce(F.concat("ancestors", "further"), "ancestors")
+    visited = F.array_except(walked, F.array("centre_code"))
+    next_unless_cycle = F.when(F.size(visited) == F.size(walked), F.col("next_topmost"))
     while True:
-        chains, measured = checkpointed_and_measured(chains, unfinished="count(topmost)", size=SIZE_IN_BYTES)
+        chains, measured = checkpointed_and_measured(chains, unfinished=F.count("topmost"), size=size_in_bytes())
         if not measured["unfinished"]:
             return chains.drop("topmost")
-        above = chains.selectExpr("centre_code AS topmost", "topmost AS next_topmost", "ancestors AS further")
-        chains = (
-            chains.join(broadcast_within_limit(above, measured["size"]), "topmost", "left")
-            .selectExpr(
-                "centre_code",
-                "next_topmost",
-                "coalesce(concat(ancestors, further), ancestors) AS walked",
-                "array_except(walked, array(centre_code)) AS visited",
-            )
-            .selectExpr(
-                "centre_code", "IF(size(visited) = size(walked), next_topmost, NULL) AS topmost", "visited AS ancestors"
-            )
-        )
+        above = broadcast_within_limit(chains.toDF("topmost", "next_topmost", "further"), measured["size"])
+        extended = chains.join(above, "topmost", "left")
+        chains = extended.select("centre_code", next_unless_cycle.alias("topmost"), visited.alias("ancestors"))
 
 
 def subtree_costs(facts: DataFrame, centres: DataFrame) -> DataFrame:
     """Each centre's own annual cost and that of its whole subtree, as booked and before any allocation."""
-    annual = summarise(
-        facts.where("fact_type = 'COST'"),
-        ["entity_code AS member", f"{year_of('period_id')} AS reporting_year"],
-        "sum(amount) AS cost",
+    members = ancestry(centres).select(
+        F.col("centre_code").alias("member"),
+        F.size("ancestors").alias("member_depth"),
+        F.explode(F.concat(F.array("centre_code"), "ancestors")).alias("head"),
     )
-    members = ancestry(centres).selectExpr(
-        "centre_code AS member", "size(ancestors) AS member_depth", "explode(array_append(ancestors, centre_code)) AS head"
+    is_head = F.col("member") == F.col("head")
+    shapes = members.groupBy("head").agg(
+        F.max(F.when(is_head, F.col("member_depth"))).alias("depth"), F.count("*").alias("subtree_centres")
     )
-    shapes = summarise(members, ["head"], "max(IF(member = head, member_depth, NULL)) AS depth", "count(*) AS subtree_centres")
-    costs = summarise(
-        annual.join(members, "member"),
-        ["head", "reporting_year"],
-        f"{total('IF(member = head, cost, NULL)')} AS own_cost",
-        f"{total('cost')} AS subtree_cost",
-    )
-    return costs.join(shapes, "head").selectExpr(
-        "head AS centre_code", "reporting_year", "depth", "subtree_centres", "own_cost", "subtree_cost"
+    return (
+        facts.where("fact_type = 'COST'")
+        .groupBy(F.col("entity_code").alias("member"), reporting_year())
+        .agg(F.sum("amount").alias("cost"))
+        .join(members, "member")
+        .groupBy("head", "reporting_year")
+        .agg(total(F.when(is_head, F.col("cost"))).alias("own_cost"), total("cost").alias("subtree_cost"))
+        .join(shapes, "head")
+        .select("head", "reporting_year", "depth", "subtree_centres", "own_cost", "subtree_cost")
+        .withColumnRenamed("head", "centre_code")
     )

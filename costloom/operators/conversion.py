@@ -1,155 +1,145 @@
 """Finding the exchange rate of every row, on a date or for a year, without shuffling the rows.
 
-All conversions go through the base currency. The rate side of each join stays about as large as
-the rate table, so Spark's own size check decides whether to broadcast it.
+All conversions go through the base currency. The rate side of each join grows with currencies and
+the calendar, never with the rows.
 """
 
 from __future__ import annotations
 
-from collections.abc import Callable
-from functools import cached_property, partial
+from functools import cached_property
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from costloom.errors import ConfigurationError
-from costloom.functions.literals import literal
+from costloom.functions.columns import ColumnOrName, as_column
 from costloom.functions.periods import year_end
-from costloom.operators.frames import derive, literal_table, summarise
+from costloom.operators.frames import small_table
+from costloom.operators.joins import broadcast_if_small
 from costloom.operators.rates import annual_averages
 from costloom.settings import ANNUAL_AVERAGE, DEFAULTS, YEAR_END, Settings
 
 IDENTITY = "IDENTITY"
 
-_QUOTE_COLUMNS = ("_currency", "_rate", "_rate_date", "_provider", "_last_day", "_block", "_year")
 
+def _filed_by_day(rates: DataFrame, day: Column) -> DataFrame:
+    quote = F.struct("rate", "rate_date", "provider")
+    return rates.select(F.col("from_currency").alias("_currency"), day.alias("_day"), quote.alias("_quote"))
 
-def _block(day: str) -> str:
-    """The 32-day stretch of the calendar that a date lies in."""
-    return f"shiftright(unix_date({day}), 5)"
+
+def _with_quote(rows: DataFrame, quotes: DataFrame, currency: Column, day: Column, name: str) -> DataFrame:
+    joined = rows.join(quotes, [F.col("_currency") == currency, F.col("_day") == day], "left")
+    return joined.drop("_currency", "_day").withColumnRenamed("_quote", name)
 
 
 class RateBook:
     """The rate table, ready to be joined to rows.
 
-    Its methods take SQL expressions for currencies, days and years. They add ``fx_rate``,
-    ``fx_rate_date`` and ``fx_provider``, all null where no usable rate exists, and neither drop
-    nor repeat a row.
+    Its lookups add ``fx_rate``, ``fx_rate_date`` and ``fx_provider``, all null where no usable
+    rate exists, and neither drop nor repeat a row.
     """
 
     def __init__(self, rates: DataFrame, settings: Settings = DEFAULTS):
         self.settings = settings
-        self._base = literal(settings.base_currency)
-        self._into_base = rates.where(f"to_currency = {self._base} AND from_currency <> {self._base}")
+        base = settings.base_currency
+        self._into_base = rates.where((F.col("to_currency") == base) & (F.col("from_currency") != base))
+        self._daily: DataFrame | None = None
+
+    def prepared(self) -> RateBook:
+        """Work out the rate of every currency and day now; the first lookup by date would otherwise do it.
+
+        A rate holds until the next one or until it is too old. Listing it under each of those
+        days turns the as-of search into an equi-join with at most one match.
+        """
+        if self._daily is None:
+            by_age = Window.partitionBy("from_currency").orderBy("rate_date", "load_no", "line_no")
+            superseded = F.date_sub(F.lead("rate_date").over(by_age), 1)
+            expired = F.date_add("rate_date", self.settings.max_rate_age_days)
+            spans = self._into_base.withColumn("last_day", F.least(superseded, expired)).where("rate_date <= last_day")
+            self._daily = broadcast_if_small(_filed_by_day(spans, F.explode(F.sequence("rate_date", "last_day"))))
+        return self
+
+    @cached_property
+    def averages(self) -> DataFrame:
+        """The annual averages into the base currency."""
+        return annual_averages(self._into_base)
 
-    def on_date(self, rows: DataFrame, currency: str, day: str, target: str | None = None) -> DataFrame:
+    @cached_property
+    def currencies(self) -> DataFrame:
+        """The base ``currency`` and every one that is quoted into it."""
+        base = small_table(self._into_base.sparkSession, "currency string", [[self.settings.base_currency]])
+        return base.union(self._into_base.select("from_currency").distinct())
+
+    def only(self, *currencies: str) -> RateBook:
+        """A smaller book, for lookups that are known to need no other currencies."""
+        return RateBook(self._into_base.where(F.col("from_currency").isin(*currencies)), self.settings)
+
+    def on_date(
+        self, rows: DataFrame, currency: ColumnOrName, day: ColumnOrName, target: ColumnOrName | None = None
+    ) -> DataFrame:
         """The latest rate on or before ``day`` that is not too old, into ``target`` or the base currency."""
-        return self._through_base(rows, currency, target, day, partial(self._join_as_of, day=day))
+        return self._through_base(rows, self.prepared()._daily, as_column(currency), as_column(day), target)
 
     def for_year(
-        self, rows: DataFrame, currency: str, year: str, target: str | None = None, policy: str | None = None
+        self,
+        rows: DataFrame,
+        currency: ColumnOrName,
+        year: ColumnOrName,
+        target: ColumnOrName | None = None,
+        policy: str | None = None,
     ) -> DataFrame:
         """The rate for a whole year's flows: its average, or the one in force on 31 December."""
         policy = policy or self.settings.annual_rate_policy
         if policy == YEAR_END:
             return self.on_date(rows, currency, year_end(year), target)
         if policy == ANNUAL_AVERAGE:
-            return self._through_base(rows, currency, target, year_end(year), partial(self._join_average, year=year))
+            averages = _filed_by_day(self.averages, F.col("rate_date"))
+            return self._through_base(rows, averages, as_column(currency), year_end(year), target)
         raise ConfigurationError(f"Unknown annual rate policy {policy!r}")
 
-    def with_status(self, converted: DataFrame, currency: str, day: str) -> DataFrame:
+    def with_status(self, converted: DataFrame, currency: ColumnOrName, day: ColumnOrName) -> DataFrame:
         """After ``on_date``, say whether the rate was OK, STALE (too old) or MISSING (not yet quoted)."""
-        first_quotes = summarise(self._into_base, ["from_currency AS _currency"], "min(rate_date) AS _first_quoted")
-        joined = converted.join(first_quotes, F.expr(f"_currency = {currency}"), "left")
-        status = f"CASE WHEN fx_rate IS NOT NULL THEN 'OK' WHEN _first_quoted <= {day} THEN 'STALE' ELSE 'MISSING' END"
-        return derive(joined, status=status).drop("_currency", "_first_quoted")
+        first_quotes = self._into_base.groupBy(F.col("from_currency").alias("_currency")).agg(
+            F.min("rate_date").alias("_first_quoted")
+        )
+        was_quoted = F.col("_first_quoted") <= as_column(day)
+        status = F.when(F.isnotnull("fx_rate"), "OK").when(was_quoted, "STALE").otherwise("MISSING")
+        joined = converted.join(first_quotes, F.col("_currency") == as_column(currency), "left")
+        return joined.withColumn("status", status).drop(*first_quotes.columns)
 
-    def for_display(self, rows: DataFrame, currency: str, day: str) -> DataFrame:
+    def for_display(self, rows: DataFrame, currency: ColumnOrName, day: ColumnOrName) -> DataFrame:
         """Add ``display_currency``, ``display_rate`` from the base currency and ``fell_back``.
 
         Without a usable rate, figures stay in the base currency rather than disappear.
         """
-        return derive(
-            self.on_date(rows, currency, day),
-            display_currency=f"IF(fx_rate IS NULL, {self._base}, {currency})",
-            display_rate="coalesce(1 / fx_rate, 1)",
-            fell_back="fx_rate IS NULL",
-        ).drop("fx_rate", "fx_rate_date", "fx_provider")
-
-    def display_rate(self, currency: str, day: str) -> DataFrame:
-        """``for_display`` as a single row, for one currency code and a constant day."""
-        request = literal_table(self._into_base.sparkSession, {"currency": "string"}, [[currency]])
-        return self.for_display(derive(request, day=day), "currency", "day")
-
-    @cached_property
-    def currencies(self) -> DataFrame:
-        """The base ``currency`` and every one that is quoted into it."""
-        base = literal_table(self._into_base.sparkSession, {"currency": "string"}, [[self.settings.base_currency]])
-        return base.union(self._into_base.select("from_currency").distinct())
-
-    @cached_property
-    def averages(self) -> DataFrame:
-        """The annual averages into the base currency."""
-        return annual_averages(self._into_base)
-
-    @cached_property
-    def _validity(self) -> DataFrame:
-        """Each rate with the last day it holds, listed under every block of days it touches.
-
-        A rate holds until the next one or until it is too old, so validities never overlap. That
-        makes the as-of lookup an equi-join on currency and block, with at most 32 rates to test.
-        """
-        successor = "lead(rate_date) OVER (PARTITION BY from_currency ORDER BY rate_date, load_no, line_no)"
-        spans = self._into_base.selectExpr(
-            "from_currency AS _currency",
-            "rate AS _rate",
-            "rate_date AS _rate_date",
-            "provider AS _provider",
-            f"least({successor} - 1, rate_date + {self.settings.max_rate_age_days:d}) AS _last_day",
-        )
-        blocks = f"sequence({_block('_rate_date')}, {_block('_last_day')})"
-        return spans.where("_rate_date <= _last_day").selectExpr("*", f"explode({blocks}) AS _block")
-
-    def _join_as_of(self, rows: DataFrame, currency: str, day: str) -> DataFrame:
-        holds = f"_currency = {currency} AND _block = {_block(day)} AND {day} >= _rate_date AND {day} <= _last_day"
-        return rows.join(self._validity, F.expr(holds), "left")
-
-    def _join_average(self, rows: DataFrame, currency: str, year: str) -> DataFrame:
-        averages = self.averages.selectExpr(
-            "from_currency AS _currency",
-            "rate_year AS _year",
-            "rate AS _rate",
-            "rate_date AS _rate_date",
-            "provider AS _provider",
-        )
-        return rows.join(averages, F.expr(f"_currency = {currency} AND _year = {year}"), "left")
+        fell_back = F.isnull("fx_rate")
+        shown = {
+            "display_currency": F.when(fell_back, self.settings.base_currency).otherwise(as_column(currency)),
+            "display_rate": F.when(fell_back, 1.0).otherwise(1 / F.col("fx_rate")),
+            "fell_back": fell_back,
+        }
+        return self.on_date(rows, currency, day).withColumns(shown).drop("fx_rate", "fx_rate_date", "fx_provider")
 
     def _through_base(
-        self,
-        rows: DataFrame,
-        currency: str,
-        target: str | None,
-        day: str,
-        join_quote: Callable[[DataFrame, str], DataFrame],
+        self, rows: DataFrame, quotes: DataFrame, currency: Column, day: Column, target: ColumnOrName | None
     ) -> DataFrame:
         """Divide the source's value in the base currency by the target's; the base itself is worth 1."""
-        rated = derive(
-            join_quote(rows, currency),
-            fx_rate=f"IF({currency} = {self._base}, 1, _rate)",
-            fx_rate_date="_rate_date",
-            fx_provider="_provider",
-        ).drop(*_QUOTE_COLUMNS)
-        if target is not None:
-            rated = derive(
-                join_quote(rated, target),
-                fx_rate=f"fx_rate / IF({target} = {self._base}, 1, _rate)",
-                fx_rate_date="least(fx_rate_date, _rate_date)",
-                fx_provider="concat_ws('|', fx_provider, _provider)",
-            ).drop(*_QUOTE_COLUMNS)
-        unchanged = f"{currency} = {target or self._base} AND {day} IS NOT NULL"
-        return derive(
-            rated,
-            fx_rate=f"IF({unchanged}, 1, IF({day} IS NULL, NULL, fx_rate))",
-            fx_rate_date=f"CASE WHEN {unchanged} THEN {day} WHEN fx_rate IS NOT NULL THEN fx_rate_date END",
-            fx_provider=f"CASE WHEN {unchanged} THEN '{IDENTITY}' WHEN fx_rate IS NOT NULL THEN fx_provider END",
-        )
+        base, own, other = self.settings.base_currency, F.col("_own"), F.col("_other")
+        rated = _with_quote(rows, quotes, currency, day, "_own")
+        if target is None:
+            target, rate, rate_date, provider = F.lit(base), own.rate, own.rate_date, own.provider
+        else:
+            target = as_column(target)
+            rated = _with_quote(rated, quotes, target, day, "_other")
+            own_value = F.when((currency == base) & day.isNotNull(), 1.0).otherwise(own.rate)
+            rate = own_value / F.when(target == base, 1.0).otherwise(other.rate)
+            rate_date = F.when(rate.isNotNull(), F.least(own.rate_date, other.rate_date))
+            provider = F.when(rate.isNotNull(), F.concat_ws("|", own.provider, other.provider))
+        unchanged = (currency == target) & day.isNotNull()
+        return rated.withColumns(
+            {
+                "fx_rate": F.when(unchanged, 1.0).otherwise(rate),
+                "fx_rate_date": F.when(unchanged, day).otherwise(rate_date),
+                "fx_provider": F.when(unchanged, IDENTITY).otherwise(provider),
+            }
+        ).drop("_own", "_other")

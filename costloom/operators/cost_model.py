@@ -6,6 +6,7 @@ from dataclasses import dataclass, replace
 from functools import cached_property
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from costloom.operators import allocation, indicators
 from costloom.operators.lineage import checkpointed
@@ -32,7 +33,9 @@ class CostModel:
     def revenue_facts(self) -> DataFrame:
         """One summed revenue fact per service and period, which spares reports a second pass over the facts."""
         earned = self.totals.where("revenue IS NOT NULL")
-        return earned.selectExpr("'REVENUE' AS fact_type", "entity_code", "period_id", "revenue AS amount")
+        return earned.select(
+            F.lit("REVENUE").alias("fact_type"), "entity_code", "period_id", F.col("revenue").alias("amount")
+        )
 
     @cached_property
     def shared_allocation(self) -> DataFrame:

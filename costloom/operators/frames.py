@@ -1,32 +1,17 @@
-"""Short forms of everyday DataFrame steps, taking SQL expressions as text."""
+"""Small steps on whole DataFrames that many jobs need."""
 
 from __future__ import annotations
 
-from collections.abc import Iterable, Mapping, Sequence
+import json
+from collections.abc import Iterable, Sequence
 from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from costloom.errors import SourceError
-from costloom.functions.literals import literals
-
-
-def summarise(frame: DataFrame, keys: Sequence[str], *measures: str) -> DataFrame:
-    """Group by ``keys`` and aggregate; both may be written ``expression AS name``."""
-    return frame.groupBy(*map(F.expr, keys)).agg(*map(F.expr, measures))
-
-
-def summarise_levels(frame: DataFrame, levels: Sequence[Sequence[str]], *measures: str) -> DataFrame:
-    """Aggregate by several sets of key columns in one pass; ``grouping(column)`` tells them apart."""
-    keys = {name: F.expr(name) for level in levels for name in level}
-    sets = [[keys[name] for name in level] for level in levels]
-    return frame.groupingSets(sets, *keys.values()).agg(*map(F.expr, measures))
-
-
-def derive(frame: DataFrame, **columns: str) -> DataFrame:
-    """Add or replace columns."""
-    return frame.withColumns({name: F.expr(expression) for name, expression in columns.items()})
+from costloom.functions.numbers import double
 
 
 def union_all(frames: Iterable[DataFrame]) -> DataFrame:
@@ -34,26 +19,31 @@ def union_all(frames: Iterable[DataFrame]) -> DataFrame:
     return reduce(lambda left, right: left.unionByName(right, allowMissingColumns=True), frames)
 
 
-def literal_table(spark: SparkSession, columns: Mapping[str, str], rows: Iterable[Sequence[object]]) -> DataFrame:
-    """A handful of constant rows as a relation inside the plan."""
-    values = ", ".join(f"({literals(row)})" for row in rows)
-    typed = ", ".join(f"CAST({name} AS {kind}) AS {name}" for name, kind in columns.items())
-    placeholder = f"({literals([None] * len(columns))})"
-    table = spark.sql(f"SELECT {typed} FROM VALUES {values or placeholder} AS given({', '.join(columns)})")
-    return table if values else table.limit(0)
+def small_table(spark: SparkSession, columns: str, rows: Iterable[Sequence[object]] = ()) -> DataFrame:
+    """A handful of constant rows with the DDL ``columns``.
+
+    Unlike ``createDataFrame``, this starts no Python workers, and the planner knows that it is small.
+    """
+    names = StructType.fromDDL(columns).names
+    records = [dict(zip(names, row, strict=True)) for row in rows]
+    listed = F.from_json(F.lit(json.dumps(records, default=str)), f"array<struct<{columns}>>", {"mode": "FAILFAST"})
+    table = spark.range(1, numPartitions=1).select(F.inline(listed))
+    return table if records else table.limit(0)
 
 
 def for_each_period(frame: DataFrame, periods: DataFrame) -> DataFrame:
     """Repeat every row once per different ``period_id`` of ``periods``, of which a year has at most 13."""
-    calendar = periods.select("period_id").distinct().selectExpr("collect_list(period_id)")
+    calendar = periods.select("period_id").distinct().agg(F.collect_list("period_id"))
     return frame.withColumn("period_id", calendar.scalar()).withColumn("period_id", F.explode("period_id"))
 
 
+def decimal_columns(frame: DataFrame) -> list[str]:
+    return [name for name, kind in frame.dtypes if kind.startswith("decimal")]
+
+
 def with_doubles(frame: DataFrame) -> DataFrame:
     """Turn decimal columns into doubles, as the last step before figures are shown."""
-    return frame.selectExpr(
-        *(f"CAST({name} AS DOUBLE) AS {name}" if kind.startswith("decimal") else name for name, kind in frame.dtypes)
-    )
+    return frame.withColumns({name: double(name) for name in decimal_columns(frame)})
 
 
 def require_columns(frame: DataFrame, names: Iterable[str], source: str) -> None:

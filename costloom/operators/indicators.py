@@ -2,19 +2,15 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import functions as F
 
-from costloom.functions.numbers import money, percent, ratio, total
+from costloom.functions.numbers import money, percent, ratio, total, totals_of
 from costloom.functions.periods import year_of
-from costloom.operators.frames import derive, summarise, union_all
+from costloom.operators.frames import union_all
 
 # Measures may be summed over periods. Ratios may not: they are taken anew from the sums.
 CENTRE_MEASURES = ("total_direct_cost", "allocated_ssc_cost", "total_occ_cost", "budget_direct", "cost_variance_abs")
-CENTRE_RATIOS = {
-    "cost_variance_pct": percent("cost_variance_abs", "budget_direct"),
-    "overhead_share_pct": percent("allocated_ssc_cost", "total_occ_cost"),
-}
-
 SERVICE_MONEY = (
     "direct_allocated_cost",
     "indirect_allocated_cost",
@@ -23,28 +19,49 @@ SERVICE_MONEY = (
     "budgeted_revenue",
 )
 SERVICE_MEASURES = (*SERVICE_MONEY, "activity_volume", "service_net_position")
-SERVICE_RATIOS = {
-    "analytical_margin_pct": percent("service_net_position", "actual_revenue"),
-    "cost_recovery_ratio": ratio("actual_revenue", "total_attributed_cost"),
-    "revenue_variance_pct": percent("actual_revenue - budgeted_revenue", "budgeted_revenue"),
-    "cost_efficiency_index": ratio("total_attributed_cost", "activity_volume"),
-}
 
 
-def _year_to_date(actual: str, budget: str, entity: str) -> str:
+def centre_ratios() -> dict[str, Column]:
+    """The ratios that follow from ``CENTRE_MEASURES``; each is null on a zero divisor."""
+    return {
+        "cost_variance_pct": percent("cost_variance_abs", "budget_direct"),
+        "overhead_share_pct": percent("allocated_ssc_cost", "total_occ_cost"),
+    }
+
+
+def profitability_ratios() -> dict[str, Column]:
+    """The ratios that need only a service's cost and revenue; each is null on a zero divisor."""
+    return {
+        "analytical_margin_pct": percent("service_net_position", "actual_revenue"),
+        "cost_recovery_ratio": ratio("actual_revenue", "total_attributed_cost"),
+    }
+
+
+def service_ratios() -> dict[str, Column]:
+    """All ratios that follow from ``SERVICE_MEASURES``."""
+    return {
+        **profitability_ratios(),
+        "revenue_variance_pct": percent(F.col("actual_revenue") - F.col("budgeted_revenue"), "budgeted_revenue"),
+        "cost_efficiency_index": ratio("total_attributed_cost", "activity_volume"),
+    }
+
+
+def _year_to_date(actual: str, budget: str, entity: str) -> Column:
     """Running actual over running budget, starting again each year."""
-    so_far = f"OVER (PARTITION BY {entity}, {year_of('period_id')} ORDER BY period_id ROWS UNBOUNDED PRECEDING)"
-    return ratio(f"sum({actual}) {so_far}", f"sum({budget}) {so_far}")
+    year = Window.partitionBy(entity, year_of("period_id")).orderBy("period_id")
+    so_far = year.rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    return ratio(F.sum(actual).over(so_far), F.sum(budget).over(so_far))
 
 
 def centre_indicators(centre_costs: DataFrame) -> DataFrame:
     """Budget variance, overhead share, budget consumption and cost concentration for ``operating_costs``."""
-    return derive(centre_costs, cost_variance_abs=money("total_direct_cost - budget_direct")).selectExpr(
+    variance = money(F.col("total_direct_cost") - F.col("budget_direct"))
+    return centre_costs.withColumn("cost_variance_abs", variance).select(
         "centre_code",
         "period_id",
         *CENTRE_MEASURES,
-        *(f"{formula} AS {name}" for name, formula in CENTRE_RATIOS.items()),
-        f"{_year_to_date('total_direct_cost', 'budget_direct', 'centre_code')} AS budget_consumption_ytd",
+        *(formula.alias(name) for name, formula in centre_ratios().items()),
+        _year_to_date("total_direct_cost", "budget_direct", "centre_code").alias("budget_consumption_ytd"),
         "top_cost_category_share",
     )
 
@@ -53,25 +70,24 @@ def service_indicators(totals: DataFrame, service_allocation: DataFrame) -> Data
     """Profitability per service and period with allocated cost or revenue; budgets or volumes alone make no row."""
     own = totals.where("coalesce(revenue, revenue_budget, volume) IS NOT NULL")
     attributed = service_allocation.withColumnRenamed("destination_psl", "entity_code")
-    sums = summarise(
-        union_all([own, attributed]),
-        ["entity_code AS service_code", "period_id"],
-        f"{total('direct_allocated_cost')} AS direct_allocated_cost",
-        f"{total('indirect_allocated_cost')} AS indirect_allocated_cost",
-        f"{total('revenue')} AS actual_revenue",
-        f"{total('revenue_budget')} AS budgeted_revenue",
-        f"{total('volume')} AS activity_volume",
-        "count(source_occ) + count(revenue) > 0 AS is_active",
-    )
-    measures = derive(
-        sums.where("is_active"),
-        total_attributed_cost=money("direct_allocated_cost + indirect_allocated_cost"),
-        service_net_position=money("actual_revenue - direct_allocated_cost - indirect_allocated_cost"),
-    )
-    return measures.selectExpr(
-        "service_code",
-        "period_id",
-        *SERVICE_MEASURES,
-        *(f"{formula} AS {name}" for name, formula in SERVICE_RATIOS.items()),
-        f"{_year_to_date('actual_revenue', 'budgeted_revenue', 'service_code')} AS revenue_budget_achievement_ytd",
+    cost = money(F.col("direct_allocated_cost") + F.col("indirect_allocated_cost"))
+    return (
+        union_all([own, attributed])
+        .groupBy(F.col("entity_code").alias("service_code"), "period_id")
+        .agg(
+            *totals_of("direct_allocated_cost", "indirect_allocated_cost"),
+            total("revenue").alias("actual_revenue"),
+            total("revenue_budget").alias("budgeted_revenue"),
+            total("volume").alias("activity_volume"),
+            (F.count("source_occ") + F.count("revenue")).alias("cost_or_revenue_rows"),
+        )
+        .where("cost_or_revenue_rows > 0")
+        .withColumns({"total_attributed_cost": cost, "service_net_position": money(F.col("actual_revenue") - cost)})
+        .select(
+            "service_code",
+            "period_id",
+            *SERVICE_MEASURES,
+            *(formula.alias(name) for name, formula in service_ratios().items()),
+            _year_to_date("actual_revenue", "budgeted_revenue", "service_code").alias("revenue_budget_achievement_ytd"),
+        )
     )

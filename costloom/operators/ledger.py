@@ -4,16 +4,18 @@ from __future__ import annotations
 
 from datetime import date
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
 
 from costloom.errors import ConfigurationError
-from costloom.functions.literals import first_that_applies, literal, looked_up
+from costloom.functions.columns import first_that_applies, looked_up
 from costloom.functions.periods import date_code, date_from_code, month_period
 from costloom.functions.text import currency_or, trimmed
-from costloom.operators.booking import NO_ACCOUNT, NO_ENTITY, NO_RATE, book_lines
+from costloom.operators.booking import book_lines, failed_lookups
 from costloom.operators.conversion import RateBook
-from costloom.operators.frames import derive, require_columns, summarise
-from costloom.operators.skew import without_groups
+from costloom.operators.frames import require_columns
+from costloom.operators.joins import without_groups
+from costloom.operators.mappings import MappingBook
 from costloom.operators.versions import first_and_last, latest
 from costloom.settings import DEFAULTS, Settings
 
@@ -35,27 +37,34 @@ LINE_COLUMNS = (
 )
 REQUIRED_COLUMNS = tuple("date_code" if name == "transaction_date" else name for name in LINE_COLUMNS)
 
-FACT_KEY = ("source_system", "source_row_id", "entity_code", "category_code")
+FACT_KEY = ("source_row_id", "source_system", "entity_code", "category_code")
 FIXED_BY_FIRST_BATCH = ("transaction_date", "period_id", "category_type")
+_SET_BY_LAST_BATCH = ("amount_source", "source_currency", "fx_rate", "fx_rate_date", "amount_base", "description")
+_FACT_COLUMNS = ("nature", *FACT_KEY, *FIXED_BY_FIRST_BATCH, *_SET_BY_LAST_BATCH, "batch_no")
 
 _PLAIN_TEXT = ("company_code", "document_type", "business_unit", "object_account", "subsidiary", "description")
 
-# Per reason for rejection: what was looked for, and by which values.
-_FAILED_LOOKUPS = {
-    "UNMAPPED_ACCOUNT": ("account mapping", "company_code, object_account, subsidiary"),
-    "FX_RATE_MISSING": ("usable exchange rate", "source_currency"),
-    "UNMAPPED_COST_CENTRE": ("centre mapping", "company_code, business_unit"),
-    "UNMAPPED_SERVICE": ("service mapping", "company_code, business_unit, object_account, subsidiary"),
+# Per reason for rejection: the values that were looked up, and what was looked for.
+_LOOKUP_KEYS = {
+    "UNMAPPED_ACCOUNT": ("company_code", "object_account", "subsidiary"),
+    "FX_RATE_MISSING": ("source_currency",),
+    "UNMAPPED_COST_CENTRE": ("company_code", "business_unit"),
+    "UNMAPPED_SERVICE": ("company_code", "business_unit", "object_account", "subsidiary"),
+}
+_LOOKED_FOR = {
+    "UNMAPPED_ACCOUNT": "account mapping",
+    "FX_RATE_MISSING": "usable exchange rate",
+    "UNMAPPED_COST_CENTRE": "centre mapping",
+    "UNMAPPED_SERVICE": "service mapping",
 }
 
 
-def defects(settings: Settings) -> dict[str, str]:
+def defects(settings: Settings) -> dict[str, Column]:
     """The conditions under which an extracted line is invalid, whatever the mappings say."""
-    first_day, last_day = literal(settings.first_day), literal(settings.last_day)
     return {
-        "null_ids": "source_row_id IS NULL",
-        "null_amounts": "amount_source IS NULL",
-        "outside_periods": f"(transaction_date < {first_day} OR transaction_date > {last_day})",
+        "null_ids": F.isnull("source_row_id"),
+        "null_amounts": F.isnull("amount_source"),
+        "outside_periods": ~F.col("transaction_date").between(settings.first_day, settings.last_day),
     }
 
 
@@ -74,41 +83,35 @@ class LedgerExtract:
         self.start, self.end = start or settings.first_day, end or settings.last_day
         if self.start > self.end:
             raise ConfigurationError(f"The start date {self.start} lies after the end date {self.end}")
-        ledger_type = literal(settings.ledger_type)
-        self._is_selected = (
-            f"date_code >= {date_code(self.start)} AND date_code <= {date_code(self.end)}"
-            f" AND (ledger_type = {ledger_type} OR {trimmed('ledger_type')} = {ledger_type})"
-        )
+        # Most entries are not padded and pass the first, cheaper comparison.
+        is_actual = (F.col("ledger_type") == settings.ledger_type) | (trimmed("ledger_type") == settings.ledger_type)
+        self._is_selected = F.col("date_code").between(date_code(self.start), date_code(self.end)) & is_actual
 
     def lines(self) -> DataFrame:
         """Every selected entry, repeats included, in the canonical layout."""
-        settings, amount = self.settings, "amount_source"
-        if (settings.ledger_amount_multiplier, settings.ledger_amount_divisor) != (1, 1):
-            amount += f" * {literal(settings.ledger_amount_multiplier)} / {literal(settings.ledger_amount_divisor)}"
-        return derive(
-            self.entries.where(self._is_selected),
-            **{name: f"coalesce({trimmed(name)}, '')" for name in _PLAIN_TEXT},
-            transaction_date=date_from_code("date_code"),
-            amount_source=f"CAST({amount} AS decimal(18,2))",
-            source_currency=currency_or("source_currency", settings.ledger_currency),
-            ledger_type=literal(settings.ledger_type),
-            source_system=literal(settings.ledger_system),
+        settings, amount = self.settings, F.col("amount_source")
+        if settings.ledger_amount_multiplier != settings.ledger_amount_divisor:
+            amount = amount * settings.ledger_amount_multiplier / settings.ledger_amount_divisor
+        return self.entries.where(self._is_selected).withColumns(
+            {
+                **{name: F.coalesce(trimmed(name), F.lit("")) for name in _PLAIN_TEXT},
+                "transaction_date": date_from_code("date_code"),
+                "amount_source": amount.cast("decimal(18,2)"),
+                "source_currency": currency_or("source_currency", settings.ledger_currency),
+                "ledger_type": F.lit(settings.ledger_type),
+                "source_system": F.lit(settings.ledger_system),
+            }
         )
 
     def batch_checks(self) -> DataFrame:
         """Per delivered batch: rows extracted, rows with each defect, and whether it ``is_valid``."""
-        dated = derive(
-            self.entries,
-            transaction_date=f"IF({self._is_selected}, {date_from_code('date_code')}, NULL)",
+        dated = self.entries.withColumn("transaction_date", F.when(self._is_selected, date_from_code("date_code")))
+        is_extracted, found = F.isnotnull("transaction_date"), defects(self.settings)
+        counts = dated.groupBy("batch_no").agg(
+            F.count("transaction_date").alias("rows_extracted"),
+            *(F.count_if(is_extracted & condition).alias(name) for name, condition in found.items()),
         )
-        found = defects(self.settings)
-        counts = summarise(
-            dated,
-            ["batch_no"],
-            "count(transaction_date) AS rows_extracted",
-            *(f"count(transaction_date) FILTER (WHERE {condition}) AS {name}" for name, condition in found.items()),
-        )
-        return derive(counts, is_valid=f"{' + '.join(found)} = 0")
+        return counts.withColumn("is_valid", F.greatest(*found) == 0)
 
     def staged(self, checks: DataFrame | None = None) -> DataFrame:
         """The last version of every line within its batch. A batch with any defect stages nothing.
@@ -117,63 +120,59 @@ class LedgerExtract:
         """
         lines = self.lines()
         if checks is None:
-            failed = lines.where(" OR ".join(defects(self.settings).values())).select("batch_no").distinct()
+            failed = lines.where(first_that_applies(defects(self.settings)).isNotNull()).select("batch_no").distinct()
         else:
             failed = checks.where("NOT is_valid")
-        current = latest(lines, ["batch_no", "source_row_id"], "arrival_no")
+        current = latest(lines, ["source_row_id", "batch_no"], "arrival_no")
         return without_groups(current, failed, "batch_no", spread_by="source_row_id")
 
 
-def conform_lines(lines: DataFrame, mappings: DataFrame, rates: RateBook) -> DataFrame:
-    """Map and convert canonical lines. Those that cannot load get their first ``issue_type`` and its ``lookup_key``."""
-    keys = " ".join(f"WHEN '{issue}' THEN concat_ws('/', {values})" for issue, (_, values) in _FAILED_LOOKUPS.items())
-    return book_lines(lines, mappings, rates, "transaction_date").selectExpr(
-        "*",
-        f"{month_period('transaction_date')} AS period_id",
-        f"{first_that_applies(NO_ACCOUNT | NO_RATE | NO_ENTITY)} AS issue_type",
-        f"CASE issue_type {keys} END AS lookup_key",
+def conform_lines(lines: DataFrame, mappings: MappingBook, rates: RateBook) -> DataFrame:
+    """Canonical lines with the columns of a fact, and with ``amount_source`` as a magnitude.
+
+    A line that cannot load gets its first ``issue_type`` and the ``lookup_key`` that found nothing.
+    """
+    booked = book_lines(lines, mappings, rates, "transaction_date").withColumns(
+        {
+            "period_id": month_period("transaction_date"),
+            "amount_source": F.col("magnitude"),
+            "issue_type": first_that_applies(failed_lookups()),
+        }
     )
+    issue_type = F.col("issue_type")
+    keys = (F.when(issue_type == issue, F.concat_ws("/", *values)) for issue, values in _LOOKUP_KEYS.items())
+    return booked.select(*_FACT_COLUMNS, "arrival_no", issue_type, F.coalesce(*keys).alias("lookup_key"))
 
 
 def rejected_lines(conformed: DataFrame) -> DataFrame:
     """The conformed lines that cannot load, as quality issues."""
-    lacking = looked_up("issue_type", {issue: wanted for issue, (wanted, _) in _FAILED_LOOKUPS.items()})
-    return conformed.where("issue_type IS NOT NULL").selectExpr(
+    wanted, day = looked_up("issue_type", _LOOKED_FOR), F.col("transaction_date").cast("string")
+    return conformed.where("issue_type IS NOT NULL").select(
         "batch_no",
         "source_row_id",
         "arrival_no",
         "transaction_date",
         "issue_type",
         "lookup_key",
-        "'ERROR' AS severity",
-        f"concat('No ', {lacking}, ' for ', lookup_key, ' on ', transaction_date) AS description",
+        F.lit("ERROR").alias("severity"),
+        F.concat_ws(" ", F.lit("No"), wanted, F.lit("for"), "lookup_key", F.lit("on"), day).alias("description"),
     )
 
 
 def ledger_facts(conformed: DataFrame) -> DataFrame:
     """One fact per line, entity and category. Its first batch dates it and its last one values it."""
-    versions = conformed.where("issue_type IS NULL").selectExpr(
-        "nature",
-        *FACT_KEY,
-        *FIXED_BY_FIRST_BATCH,
-        "magnitude AS amount_source",
-        "source_currency",
-        "fx_rate",
-        "fx_rate_date",
-        "amount_base",
-        "description",
-        "batch_no",
-    )
-    return first_and_last(versions, ["nature", *FACT_KEY], "batch_no", FIXED_BY_FIRST_BATCH)
+    versions = conformed.where("issue_type IS NULL").select(*_FACT_COLUMNS)
+    return first_and_last(versions, [*FACT_KEY, "nature"], "batch_no", FIXED_BY_FIRST_BATCH)
 
 
 def batch_outcomes(checks: DataFrame, conformed: DataFrame) -> DataFrame:
     """Batch checks with each batch's final status and its staged, loaded and rejected line counts."""
-    counts = summarise(conformed, ["batch_no"], "count(*) AS _staged", "count(issue_type) AS _rejected")
-    return derive(
-        checks.join(counts, "batch_no", "left"),
-        status="IF(is_valid, 'COMPLETED', 'FAILED')",
-        rows_staged="coalesce(_staged, 0)",
-        rows_loaded="coalesce(_staged - _rejected, 0)",
-        rows_rejected="coalesce(_rejected, 0)",
-    ).drop("is_valid", "_staged", "_rejected")
+    counts = conformed.groupBy("batch_no").agg(F.count("*").alias("staged"), F.count("issue_type").alias("rejected"))
+    staged, rejected = F.zeroifnull("staged"), F.zeroifnull("rejected")
+    outcome = {
+        "status": F.when(F.col("is_valid"), "COMPLETED").otherwise("FAILED"),
+        "rows_staged": staged,
+        "rows_loaded": staged - rejected,
+        "rows_rejected": rejected,
+    }
+    return checks.join(counts, "batch_no", "left").withColumns(outcome).drop("is_valid", "staged", "rejected")

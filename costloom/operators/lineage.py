@@ -4,16 +4,10 @@ from __future__ import annotations
 
 from typing import Any
 
-from pyspark.sql import DataFrame, Observation
-from pyspark.sql import functions as F
+from pyspark.sql import Column, DataFrame, Observation
 
 from costloom.session import checkpoint_folder, scratch_folder
 
-BROADCAST_LIMIT_BYTES = 64 * 1024 * 1024
-
-# An upper estimate of a relation's size in memory: each row as text, plus its hash table entry.
-SIZE_IN_BYTES = "coalesce(sum(octet_length(CAST(struct(*) AS STRING)) + 48), 0)"
-
 
 def checkpointed(frame: DataFrame) -> DataFrame:
     """Compute ``frame`` now, once. Meant for aggregates that several later steps read."""
@@ -21,11 +15,11 @@ def checkpointed(frame: DataFrame) -> DataFrame:
     return frame.checkpoint()
 
 
-def checkpointed_and_measured(frame: DataFrame, **measures: str) -> tuple[DataFrame, dict[str, Any]]:
+def checkpointed_and_measured(frame: DataFrame, **measures: Column) -> tuple[DataFrame, dict[str, Any]]:
     """Checkpoint ``frame`` and take whole-table aggregates in the same pass."""
     observation = Observation()
-    aggregates = (F.expr(f"{measure} AS {name}") for name, measure in measures.items())
-    return checkpointed(frame.observe(observation, *aggregates)), observation.get
+    observed = frame.observe(observation, *(measure.alias(name) for name, measure in measures.items()))
+    return checkpointed(observed), observation.get
 
 
 def written_out(frame: DataFrame) -> DataFrame:
@@ -34,17 +28,3 @@ def written_out(frame: DataFrame) -> DataFrame:
     path = f"{scratch_folder(spark)}/rows"
     frame.write.parquet(path)
     return spark.read.schema(frame.schema).parquet(path)
-
-
-def broadcast_within_limit(frame: DataFrame, size_in_bytes: int) -> DataFrame:
-    """Mark a frame of known size for broadcast if it is small; otherwise its joins shuffle."""
-    return frame.hint("broadcast") if size_in_bytes <= BROADCAST_LIMIT_BYTES else frame
-
-
-def broadcast_if_small(frame: DataFrame) -> DataFrame:
-    """Measure a side that is derived from a large table, and broadcast it only if it fits.
-
-    Spark estimates such a side from its input and would shuffle the large table to meet it.
-    """
-    kept, measured = checkpointed_and_measured(frame, size=SIZE_IN_BYTES)
-    return broadcast_within_limit(kept, measured["size"])

@@ -2,131 +2,112 @@
 
 from __future__ import annotations
 
-from collections.abc import Mapping
-from dataclasses import dataclass
-
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from costloom.functions.literals import first_that_applies, literal, literals
+from costloom.functions.columns import first_that_applies, holds
 from costloom.functions.text import cleaned_or, is_blank
+from costloom.operators.joins import broadcast_if_small
 from costloom.operators.versions import latest
 
-WILDCARD = "*"
+ACCOUNT, CENTRE, SERVICE = "ACCOUNT", "CENTRE", "SERVICE"
+KINDS = (ACCOUNT, CENTRE, SERVICE)
 NATURES = ("COST", "REVENUE")
+WILDCARD = "*"
 
-MATCH_FIELDS = ("business_unit", "object_account", "subsidiary")
-MAPPING_KEY = ("mapping_kind", "source_system", "company_code", *MATCH_FIELDS, "valid_from")
+MAPPING_KEY = (
+    "mapping_kind",
+    "source_system",
+    "company_code",
+    "business_unit",
+    "object_account",
+    "subsidiary",
+    "valid_from",
+)
 
+# Fields that may hold a wildcard. An exact match on one outranks exact matches on all later ones.
+_WILDCARD_FIELDS = ("company_code", "business_unit", "subsidiary")
+_RESULT_FIELDS = ("line_no", "target_code", "target_nature", "category_type", "sign_multiplier")
 
-@dataclass(frozen=True)
-class MappingKind:
-    """How lines match one kind of mapping.
 
-    ``wildcards`` are listed by weight: an exact match on one outranks exact matches on all later ones.
-    """
+def _exact_code(kind: Column) -> Column:
+    """The one code that a kind of mapping must match exactly."""
+    return F.when(kind == CENTRE, F.col("business_unit")).otherwise(F.col("object_account"))
 
-    name: str
-    exact: str
-    wildcards: tuple[str, ...]
 
+def checked_mappings(lines: DataFrame) -> DataFrame:
+    """Lines of mapping files with their defaults, and the ``fault`` for which one is set aside, if any.
 
-ACCOUNT = MappingKind("ACCOUNT", exact="object_account", wildcards=("company_code", "subsidiary"))
-CENTRE = MappingKind("CENTRE", exact="business_unit", wildcards=("company_code",))
-SERVICE = MappingKind("SERVICE", exact="object_account", wildcards=("company_code", "business_unit", "subsidiary"))
-KINDS = (ACCOUNT, CENTRE, SERVICE)
+    Fields that a kind does not use become null, and its optional ones a wildcard when blank.
+    """
+    kind = F.col("mapping_kind")
+    is_account, is_centre, is_service = kind == ACCOUNT, kind == CENTRE, kind == SERVICE
+    unit = F.when(is_centre, F.col("business_unit")).when(is_service, cleaned_or("business_unit", WILDCARD))
+    defaulted = lines.withColumns(
+        {
+            "business_unit": unit,
+            "object_account": F.when(~is_centre, F.col("object_account")),
+            "subsidiary": F.when(~is_centre, cleaned_or("subsidiary", WILDCARD)),
+            "target_nature": F.when(is_account, F.upper("target_nature")),
+            "category_type": F.when(is_account, F.col("category_type")),
+            "sign_multiplier": F.when(is_account, F.coalesce("sign_multiplier", F.lit(1)).cast("double")),
+        }
+    )
+    faults = {
+        "MISSING_SOURCE": is_blank("source_system") | is_blank("company_code"),
+        "MISSING_MATCH_FIELD": is_blank(_exact_code(kind)),
+        "MISSING_TARGET": is_blank("target_code"),
+        "BAD_NATURE": is_account & ~holds(F.col("target_nature").isin(*NATURES)),
+    }
+    return defaulted.withColumn("fault", first_that_applies(faults))
 
-# Day numbers that stand for an open start and an open end.
-_ALWAYS, _FOREVER = -(2**31), 2**31 - 1
 
+def current_mappings(checked: DataFrame) -> DataFrame:
+    """One mapping per natural key of ``checked_mappings``: its last usable line."""
+    return latest(checked.where("fault IS NULL").drop("fault"), MAPPING_KEY, "line_no")
 
-def _match_field(name: str) -> str:
-    """A field as its kind matches it: as written, a wildcard when blank, or null when unused."""
-    as_written = literals(kind.name for kind in KINDS if name == kind.exact) or "NULL"
-    optional = literals(kind.name for kind in KINDS if name in kind.wildcards) or "NULL"
-    return f"""CASE
-        WHEN mapping_kind IN ({as_written}) THEN coalesce({name}, '')
-        WHEN mapping_kind IN ({optional}) THEN {cleaned_or(name, WILDCARD)}
-    END AS {name}"""
 
+class MappingBook:
+    """The current mappings, ready to be joined to lines.
 
-def checked_mappings(lines: DataFrame) -> DataFrame:
-    """Lines of mapping files with their defaults, and the ``fault`` for which one is set aside, if any."""
-    fault = first_that_applies(
-        {
-            "MISSING_SOURCE": f"{is_blank('source_system')} OR {is_blank('company_code')}",
-            "MISSING_MATCH_FIELD": " OR ".join(f"mapping_kind = '{kind.name}' AND {is_blank(kind.exact)}" for kind in KINDS),
-            "MISSING_TARGET": is_blank("target_code"),
-            "BAD_NATURE": f"mapping_kind = 'ACCOUNT' AND (target_nature IN ({literals(NATURES)})) IS NOT TRUE",
-        }
-    )
-    return lines.selectExpr(
-        "line_no",
-        "mapping_kind",
-        "source_system",
-        "company_code",
-        *map(_match_field, MATCH_FIELDS),
-        "valid_from",
-        "valid_to",
-        "target_code",
-        "IF(mapping_kind = 'ACCOUNT', upper(target_nature), NULL) AS target_nature",
-        "IF(mapping_kind = 'ACCOUNT', category_type, NULL) AS category_type",
-        "IF(mapping_kind = 'ACCOUNT', CAST(coalesce(sign_multiplier, 1) AS DOUBLE), NULL) AS sign_multiplier",
-    ).selectExpr("*", f"{fault} AS fault")
-
-
-def current_mappings(lines: DataFrame) -> DataFrame:
-    """One mapping per natural key: its last usable line."""
-    return latest(checked_mappings(lines).where("fault IS NULL").drop("fault"), MAPPING_KEY, "line_no")
-
-
-def with_mapping(
-    lines: DataFrame, mappings: DataFrame, kinds: MappingKind | Mapping[MappingKind, str], day: str, **gives: str
-) -> DataFrame:
-    """Give each line columns of the most specific mapping valid on ``day``, or nulls.
-
-    ``gives`` names the new columns and the mapping columns they come from. ``kinds`` is one kind,
-    or several with the condition under which a line uses each.
-
-    A line is joined to the mappings that fit it, and a pairing is dropped again if a better
-    mapping fits too. Both steps are hash joins on source system, kind and exact field, so lines
-    are never sorted or regrouped, and the same code serves batches and streams.
+    They are filed by kind, source system and exact code, each entry listing its few candidates
+    from most to least specific. A lookup is then one equi-join that neither repeats nor regroups
+    lines, and the entries are only as many and as long as the hand-kept files make them.
     """
-    kinds = {kinds: "true"} if isinstance(kinds, MappingKind) else kinds
-    wildcards = max((kind.wildcards for kind in kinds), key=len)
-    first_day = f"coalesce(unix_date(valid_from), {_ALWAYS})"
-    specificity = " + ".join(
-        f"IF({name} <> {literal(WILDCARD)}, {2**weight}L, 0)" for weight, name in enumerate(reversed(wildcards), 32)
-    )
-
-    def lookup(conditions: Mapping[MappingKind, str]) -> str:
-        keys = (f"WHEN {applies} THEN concat('{kind.name}:', {kind.exact})" for kind, applies in conditions.items())
-        return f"CASE {' '.join(keys)} END"
-
-    def candidates(role: str, **carried: str) -> DataFrame:
-        own_kind = {kind: f"mapping_kind = '{kind.name}'" for kind in kinds}
-        return mappings.where(" OR ".join(own_kind.values())).selectExpr(
-            f"source_system AS {role}_system",
-            f"{lookup(own_kind)} AS {role}_lookup",
-            *(f"nullif({name}, {literal(WILDCARD)}) AS {role}_{name}" for name in wildcards),
-            f"{first_day} AS {role}_from",
-            f"coalesce(unix_date(valid_to), {_FOREVER}) AS {role}_to",
-            f"{specificity} + {first_day} AS {role}_precedence",
-            *(f"{column} AS {name}" for name, column in carried.items()),
-        )
 
-    def fits(role: str) -> str:
-        return " AND ".join(
-            [
-                f"{role}_system = source_system AND {role}_lookup = _lookup",
-                f"{role}_from <= unix_date({day}) AND {role}_to >= unix_date({day})",
-                *(f"({role}_{name} IS NULL OR {role}_{name} = {name})" for name in wildcards),
-            ]
+    def __init__(self, mappings: DataFrame):
+        precedence = F.struct(*(F.col(name) != WILDCARD for name in _WILDCARD_FIELDS), "valid_from")
+        conditions = [F.nullif(name, F.lit(WILDCARD)).alias(name) for name in _WILDCARD_FIELDS]
+        candidate = F.struct(precedence.alias("precedence"), *conditions, "valid_from", "valid_to", *_RESULT_FIELDS)
+        entries = mappings.groupBy(
+            F.col("mapping_kind").alias("_kind"),
+            F.col("source_system").alias("_system"),
+            _exact_code(F.col("mapping_kind")).alias("_code"),
+        ).agg(F.sort_array(F.collect_list(candidate), asc=False).alias("_candidates"))
+        self._entries = broadcast_if_small(entries)
+
+    def look_up(self, lines: DataFrame, kind: Column | str, day: str, **gives: str) -> DataFrame:
+        """Give each line columns of the most specific mapping that is valid on its ``day``, or nulls.
+
+        ``kind`` is one of ``KINDS``, or a column that says which one each line needs. ``gives``
+        names the new columns and the mapping columns they come from.
+        """
+        kind, on_day = F.lit(kind), F.col(day)
+
+        def fits(candidate: Column) -> Column:
+            condition = ~holds((on_day < candidate.valid_from) | (on_day > candidate.valid_to))
+            for name in _WILDCARD_FIELDS:
+                condition &= candidate[name].isNull() | (candidate[name] == F.col(name))
+            return condition
+
+        same_entry = [
+            F.col("_kind") == kind,
+            F.col("_system") == F.col("source_system"),
+            F.col("_code") == _exact_code(kind),
+        ]
+        return (
+            lines.join(self._entries, same_entry, "left")
+            .withColumn("_best", F.get(F.filter("_candidates", fits), 0))
+            .withColumns({name: F.col(f"_best.{field}") for name, field in gives.items()})
+            .drop(*self._entries.columns, "_best")
         )
-
-    return (
-        lines.selectExpr("*", f"{lookup(kinds)} AS _lookup")
-        .join(candidates("chosen", **gives), F.expr(fits("chosen")), "left")
-        .join(candidates("rival"), F.expr(f"rival_precedence > chosen_precedence AND {fits('rival')}"), "left_anti")
-        .selectExpr(*lines.columns, *gives)
-    )

@@ -4,33 +4,31 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame, Window
+from pyspark.sql import functions as F
 
-from costloom.operators.frames import summarise
-from costloom.operators.lineage import broadcast_if_small, checkpointed
+from costloom.functions.columns import ColumnOrName
+from costloom.operators.joins import broadcast_if_small
+from costloom.operators.lineage import checkpointed
 
+Order = Sequence[ColumnOrName]
 
-def _window(within: Sequence[str], order: str) -> str:
-    return f"({'PARTITION BY ' + ', '.join(within) if within else ''} ORDER BY {order})"
 
-
-def numbered(frame: DataFrame, within: Sequence[str], order: str, name: str = "position") -> DataFrame:
+def numbered(frame: DataFrame, within: Sequence[str], order: Order, name: str = "position") -> DataFrame:
     """Number each group's rows from 1. For groups that master data bounds, such as a year's centres."""
-    return frame.selectExpr("*", f"row_number() OVER {_window(within, order)} AS {name}")
+    return frame.withColumn(name, F.row_number().over(Window.partitionBy(*within).orderBy(*order)))
 
 
-def top_rows(frame: DataFrame, within: Sequence[str], order: str, count: int, name: str = "position") -> DataFrame:
+def top_rows(frame: DataFrame, within: Sequence[str], order: Order, count: int, name: str = "position") -> DataFrame:
     """The first ``count`` rows of each group, numbered.
 
     Spark cuts every input partition down to its own leaders before the shuffle, so a huge group
     never meets in one task.
     """
-    return numbered(frame, within, order, name).where(f"{name} <= {count:d}")
+    return numbered(frame, within, order, name).where(F.col(name) <= count)
 
 
-def numbered_in_ranges(
-    frame: DataFrame, within: Sequence[str], order: Sequence[Column | str], name: str = "position"
-) -> DataFrame:
+def numbered_in_ranges(frame: DataFrame, within: Sequence[str], order: Order, name: str = "position") -> DataFrame:
     """Number each group's rows from 1, however large a group is. Group keys must not be null.
 
     Rows are sorted into ranges that are numbered on their own; a running count over the ranges'
@@ -38,8 +36,12 @@ def numbered_in_ranges(
     sizes and rows agree even if an executor is lost in between.
     """
     ordered = frame.repartitionByRange(*within, *order).sortWithinPartitions(*within, *order)
-    ranged = checkpointed(ordered.selectExpr("*", "spark_partition_id() AS _range", "monotonically_increasing_id() AS _row"))
+    ranged = checkpointed(
+        ordered.withColumns({"_range": F.spark_partition_id(), "_row": F.monotonically_increasing_id()})
+    )
     key = [*within, "_range"]
-    sizes = summarise(ranged, key, "count(*) AS _size", "max(_row) AS _last_row")
-    shifts = sizes.selectExpr(*key, f"sum(_size) OVER {_window(within, '_range')} - _last_row AS _shift")
-    return ranged.join(broadcast_if_small(shifts), key).selectExpr(*frame.columns, f"_row + _shift AS {name}")
+    sizes = ranged.groupBy(key).agg(F.count("*").alias("size"), F.max("_row").alias("last_row"))
+    rows_so_far = F.sum("size").over(Window.partitionBy(*within).orderBy("_range"))
+    shifts = sizes.select(*key, (rows_so_far - F.col("last_row")).alias("_shift"))
+    position = F.col("_row") + F.col("_shift")
+    return ranged.join(broadcast_if_small(shifts), key).select(*frame.columns, position.alias(name))

@@ -2,12 +2,13 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
 
-from costloom.functions.literals import first_that_applies, literal, literals
+from costloom.functions.columns import first_that_applies, holds
+from costloom.functions.numbers import double
 from costloom.functions.periods import year_end
-from costloom.functions.text import folded, is_blank, trimmed
-from costloom.operators.frames import summarise
+from costloom.functions.text import folded, is_blank, null_if_empty, trimmed
 from costloom.operators.versions import latest
 
 RATE_KEY = ("rate_date", "from_currency", "to_currency", "provider")
@@ -16,18 +17,20 @@ DEFAULT_PROVIDER = "MANUAL_CSV"
 # The spellings that mark a rate as an estimate.
 ESTIMATE_FLAGS = ("1", "true", "TRUE")
 
-_FAULT = first_that_applies(
-    {
-        "MISSING_DATE": "rate_date IS NULL",
-        "MISSING_CURRENCY": f"{is_blank('from_currency')} OR {is_blank('to_currency')}",
-        "BAD_RATE": "(rate > 0) IS NOT TRUE",
-    }
-)
+
+def _fault() -> Column:
+    return first_that_applies(
+        {
+            "MISSING_DATE": F.isnull("rate_date"),
+            "MISSING_CURRENCY": is_blank("from_currency") | is_blank("to_currency"),
+            "BAD_RATE": ~holds(F.col("rate") > 0),
+        }
+    )
 
 
 def refused_quotes(quotes: DataFrame) -> DataFrame:
     """The lines that cannot be used, each with its ``fault``."""
-    return quotes.selectExpr("*", f"{_FAULT} AS fault").where("fault IS NOT NULL")
+    return quotes.withColumn("fault", _fault()).where("fault IS NOT NULL")
 
 
 def current_rates(quotes: DataFrame, load_no: int = 0) -> DataFrame:
@@ -36,27 +39,32 @@ def current_rates(quotes: DataFrame, load_no: int = 0) -> DataFrame:
     ``load_no`` and ``line_no`` together give the order of loading, which decides between
     providers that quote the same day.
     """
-    usable = quotes.where(f"{_FAULT} IS NULL").selectExpr(
+    usable = quotes.where(_fault().isNull()).select(
         "rate_date",
-        f"{folded('from_currency')} AS from_currency",
-        f"{folded('to_currency')} AS to_currency",
-        f"coalesce(nullif(provider, ''), {literal(DEFAULT_PROVIDER)}) AS provider",
-        "CAST(rate AS DOUBLE) AS rate",
-        f"({trimmed('is_estimated')} IN ({literals(ESTIMATE_FLAGS)})) IS TRUE AS is_estimated",
+        folded("from_currency").alias("from_currency"),
+        folded("to_currency").alias("to_currency"),
+        F.coalesce(null_if_empty("provider"), F.lit(DEFAULT_PROVIDER)).alias("provider"),
+        double("rate").alias("rate"),
+        holds(trimmed("is_estimated").isin(*ESTIMATE_FLAGS)).alias("is_estimated"),
         "line_no",
     )
-    return latest(usable, RATE_KEY, "line_no").selectExpr("*", f"{load_no:d}L AS load_no")
+    return latest(usable, RATE_KEY, "line_no").withColumn("load_no", F.lit(load_no))
 
 
 def annual_averages(rates: DataFrame) -> DataFrame:
-    """The plain mean of each pair's rates in a year, with the providers it rests on."""
-    providers = "array_join(array_sort(collect_set(provider)), ',')"
-    yearly = summarise(
-        rates.where("from_currency <> to_currency"),
-        ["from_currency", "to_currency", "year(rate_date) AS rate_year"],
-        "CAST(sum(CAST(rate AS decimal(38,22))) AS DOUBLE) / count(*) AS rate",
-        "count(*) AS observations",
-        "bool_or(is_estimated) AS is_estimated",
-        f"concat('ANNUAL_AVERAGE[', {providers}, ']') AS provider",
+    """The plain mean of each pair's rates in a year, with the providers it rests on.
+
+    Rates are summed as decimals, so that the mean is the same in every run.
+    """
+    providers = F.array_join(F.sort_array(F.collect_set("provider")), ",")
+    return (
+        rates.where("from_currency <> to_currency")
+        .groupBy("from_currency", "to_currency", F.year("rate_date").alias("rate_year"))
+        .agg(
+            (double(F.sum(F.col("rate").cast("decimal(38,22)"))) / F.count("*")).alias("rate"),
+            F.count("*").alias("observations"),
+            F.bool_or("is_estimated").alias("is_estimated"),
+            F.format_string("ANNUAL_AVERAGE[%s]", providers).alias("provider"),
+        )
+        .withColumn("rate_date", year_end("rate_year"))
     )
-    return yearly.selectExpr("*", f"{year_end('rate_year')} AS rate_date")

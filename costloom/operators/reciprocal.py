@@ -6,13 +6,17 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
+from costloom.functions.numbers import double
 from costloom.operators.allocation import phase_rules
-from costloom.operators.frames import for_each_period, summarise
+from costloom.operators.frames import for_each_period
 from costloom.operators.lineage import checkpointed
 
 MUTUAL = "MUTUAL"
 
+_SETTLED = "centre_code string, period_id string, tier string, own_cost double, received_cost double"
+
 
 def settle_mutual_costs(
     facts: DataFrame, centres: DataFrame, rules: DataFrame, rule_set: str = MUTUAL, passes: int = 50
@@ -23,25 +27,26 @@ def settle_mutual_costs(
     receive. Periods do not affect each other, and one period is only as large as the centre
     master and its rules, so each settles in memory in a task instead of in one shuffle per pass.
     """
-    tiers = centres.selectExpr("centre_code", "tier")
-    shared = tiers.where("tier = 'SSC'")
-    booked = summarise(
-        facts.where("fact_type = 'COST'"),
-        ["entity_code AS centre_code", "period_id"],
-        "CAST(sum(amount) AS DOUBLE) AS own_cost",
+    tiers = centres.select("centre_code", "tier")
+    shared = tiers.where("tier = 'SSC'").select("centre_code")
+    own = checkpointed(
+        facts.where("fact_type = 'COST'")
+        .groupBy(F.col("entity_code").alias("centre_code"), "period_id")
+        .agg(double(F.sum("amount")).alias("own_cost"))
+        .join(shared, "centre_code")
     )
-    own = checkpointed(booked.join(shared, "centre_code").drop("tier"))
     holdings = for_each_period(tiers, own).join(own, ["centre_code", "period_id"], "left").fillna({"own_cost": 0.0})
     links = (
         phase_rules(rules, rule_set, 1)
-        .join(shared.selectExpr("centre_code AS source_code"), "source_code", "left_semi")
-        .join(tiers.selectExpr("centre_code AS destination_code"), "destination_code", "left_semi")
-        .selectExpr("source_code", "destination_code", "CAST(share AS DOUBLE) AS share")
+        .join(shared.toDF("source_code"), "source_code", "left_semi")
+        .join(tiers.withColumnRenamed("centre_code", "destination_code"), "destination_code", "left_semi")
+        .select("source_code", "destination_code", double("share").alias("share"))
     )
 
     def settle(period: pa.Table, charges: pa.Table) -> pa.Table:
         codes = period["centre_code"].combine_chunks()
-        source, destination = (pc.index_in(charges[end], codes).to_numpy() for end in ("source_code", "destination_code"))
+        source = pc.index_in(charges["source_code"], codes).to_numpy()
+        destination = pc.index_in(charges["destination_code"], codes).to_numpy()
         share, held = charges["share"].to_numpy(), period["own_cost"].to_numpy()
         received = np.zeros(len(codes))
         for _ in range(passes):
@@ -52,6 +57,6 @@ def settle_mutual_costs(
     return (
         holdings.groupBy("period_id")
         .cogroup(for_each_period(links, own).groupBy("period_id"))
-        .applyInArrow(settle, "centre_code string, period_id string, tier string, own_cost double, received_cost double")
-        .selectExpr("*", "own_cost + received_cost AS full_cost")
+        .applyInArrow(settle, _SETTLED)
+        .withColumn("full_cost", F.col("own_cost") + F.col("received_cost"))
     )

@@ -1,4 +1,8 @@
-"""Reducing several versions of a key to one row, and merging new rows into stored ones."""
+"""Reducing several versions of a key to one row, and merging new rows into stored ones.
+
+These steps sort by their key, and Spark sorts fastest when the first key column already tells
+most rows apart. So keys list the id first.
+"""
 
 from __future__ import annotations
 
@@ -7,13 +11,12 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from costloom.operators.frames import summarise
 from costloom.operators.ranking import top_rows
 
 
-def latest(rows: DataFrame, key: Sequence[str], order: str) -> DataFrame:
-    """Per key, the row with the greatest ``order``. Null key parts are equal."""
-    return top_rows(rows, key, f"{order} DESC", 1, "_version").drop("_version")
+def latest(rows: DataFrame, key: Sequence[str], *order: str) -> DataFrame:
+    """Per key, the row that is greatest in the ``order`` columns. Null key parts are equal."""
+    return top_rows(rows, key, [F.desc(name) for name in order], 1, "_version").drop("_version")
 
 
 def first_and_last(rows: DataFrame, key: Sequence[str], order: str, fixed: Sequence[str]) -> DataFrame:
@@ -22,13 +25,11 @@ def first_and_last(rows: DataFrame, key: Sequence[str], order: str, fixed: Seque
     This is what upserting the versions one after another would leave behind.
     """
     revised = [name for name in rows.columns if name not in (*key, *fixed)]
-    ends = summarise(
-        rows,
-        key,
-        f"min_by(struct({', '.join(fixed)}), {order}) AS _first",
-        f"max_by(struct({', '.join(revised)}), {order}) AS _last",
+    ends = rows.groupBy(*key).agg(
+        F.min_by(F.struct(*fixed), order).alias("first"),
+        F.max_by(F.struct(*revised), order).alias("last"),
     )
-    return ends.selectExpr(*key, "_first.*", "_last.*")
+    return ends.select(*key, "first.*", "last.*")
 
 
 def merged(
@@ -41,16 +42,13 @@ def merged(
     """Upsert ``incoming`` into ``stored``; both have the same columns and one row per key.
 
     A stored row keeps its ``fixed`` columns. It takes the others from the incoming row, unless
-    that has a smaller ``version``.
+    that has a smaller ``version``. Null key parts are equal.
     """
-    same_key = " AND ".join(f"old.{name} <=> new.{name}" for name in key)
-    old = stored.selectExpr("*", "true AS _is_stored").alias("old")
-    new = incoming.selectExpr("*", "true AS _is_incoming").alias("new")
-    is_new_key = "_is_stored IS NULL"
-    supersedes = f"{is_new_key} OR new.{version} >= old.{version}" if version else "_is_incoming"
-    return old.join(new, F.expr(same_key), "full").selectExpr(
-        *(
-            f"IF({is_new_key if name in fixed else supersedes}, new.{name}, old.{name}) AS {name}"
-            for name in stored.columns
-        )
-    )
+    row, old, new = F.struct(*stored.columns), F.col("old"), F.col("new")
+    same_key = [old[name].eqNullSafe(new[name]) for name in key]
+    pairs = stored.select(row.alias("old")).join(incoming.select(row.alias("new")), same_key, "full")
+    first, last = F.coalesce(old, new), F.coalesce(new, old)
+    if version is not None:
+        last = F.when(new[version] < old[version], old).otherwise(last)
+    ends = pairs.select(first.alias("first"), last.alias("last"))
+    return ends.select([f"first.{name}" if name in fixed else f"last.{name}" for name in stored.columns])

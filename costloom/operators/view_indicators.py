@@ -8,63 +8,72 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
 
-from costloom.functions.literals import literal
-from costloom.operators.frames import derive, summarise
-from costloom.operators.indicators import SERVICE_RATIOS
+from costloom.functions.numbers import double
+from costloom.operators.indicators import profitability_ratios
 from costloom.operators.view_facts import POOL_CODE
+from costloom.operators.views import (
+    COST_CENTRE_COST,
+    DIRECT_ALLOCATION,
+    INDIRECT_ALLOCATION,
+    SERVICE_REVENUE,
+    View,
+    is_one_of,
+)
 
 PREALLOCATED = "PREALLOCATED_VIEW"
 
-_DIRECT = "IF(measure_type = 'DIRECT_ALLOCATION', amount_source, 0)"
-_INDIRECT = "IF(measure_type = 'INDIRECT_ALLOCATION', amount_source, 0)"
-_IS_REVENUE = "measure_type = 'SERVICE_REVENUE'"
+_ALLOCATIONS = (DIRECT_ALLOCATION, INDIRECT_ALLOCATION)
 
 
-def base_totals(facts: DataFrame, keys: Sequence[str], **amounts: str) -> DataFrame:
+def _amount_in(*views: View) -> Column:
+    return F.when(is_one_of(views), F.col("amount_source")).otherwise(0)
+
+
+def base_totals(facts: DataFrame, keys: Sequence[str], **amounts: Column) -> DataFrame:
     """Sum source amounts exactly per rate, then convert and add up.
 
     Converting each fact first would leave rounding dust where amounts cancel, and dust in a net
     position or a divisor raises false alerts.
     """
-    per_rate = summarise(facts, [*keys, "fx_rate"], *(f"sum({amount}) AS {name}" for name, amount in amounts.items()))
-    return summarise(per_rate, keys, *(f"sum(CAST({name} AS DOUBLE) * fx_rate) AS {name}" for name in amounts))
+    per_rate = facts.groupBy(*keys, "fx_rate").agg(*(F.sum(amount).alias(name) for name, amount in amounts.items()))
+    return per_rate.groupBy(*keys).agg(*(F.sum(double(name) * F.col("fx_rate")).alias(name) for name in amounts))
 
 
 def view_centre_indicators(facts: DataFrame) -> DataFrame:
     """Each centre's cost per year."""
-    costs = facts.where("measure_type = 'COST_CENTRE_COST'")
-    totals = base_totals(costs, ["centre_code", "period_id"], total_direct_cost="amount_source")
-    return derive(totals, allocated_ssc_cost="0D", total_occ_cost="total_direct_cost")
+    costs = facts.where(is_one_of([COST_CENTRE_COST]))
+    totals = base_totals(costs, ["centre_code", "period_id"], total_direct_cost=F.col("amount_source"))
+    return totals.withColumns({"allocated_ssc_cost": F.lit(0.0), "total_occ_cost": F.col("total_direct_cost")})
 
 
 def view_allocations(facts: DataFrame) -> DataFrame:
     """The source's own allocations as centre-to-service rows; indirect ones come from the pool."""
-    flows = derive(
-        facts.where("measure_type IN ('DIRECT_ALLOCATION', 'INDIRECT_ALLOCATION')"),
-        source_occ=f"coalesce(centre_code, {literal(POOL_CODE)})",
-        destination_psl="service_code",
+    flows = facts.where(is_one_of(_ALLOCATIONS)).withColumns(
+        {"source_occ": F.coalesce("centre_code", F.lit(POOL_CODE)), "destination_psl": F.col("service_code")}
     )
     totals = base_totals(
         flows,
         ["source_occ", "destination_psl", "period_id"],
-        direct_allocated_cost=_DIRECT,
-        indirect_allocated_cost=_INDIRECT,
-        total_allocated_cost="amount_source",
+        direct_allocated_cost=_amount_in(DIRECT_ALLOCATION),
+        indirect_allocated_cost=_amount_in(INDIRECT_ALLOCATION),
+        total_allocated_cost=F.col("amount_source"),
     )
-    return derive(totals, driver_code=literal(PREALLOCATED), allocation_pct="100")
+    return totals.withColumns({"driver_code": F.lit(PREALLOCATED), "allocation_pct": F.lit(100)})
 
 
 def view_service_indicators(facts: DataFrame) -> DataFrame:
     """Each service's cost, revenue, margin and cost recovery per year."""
+    amount = F.col("amount_source")
     totals = base_totals(
-        facts.where("measure_type <> 'COST_CENTRE_COST'"),
+        facts.where(is_one_of([*_ALLOCATIONS, SERVICE_REVENUE])),
         ["service_code", "period_id"],
-        direct_allocated_cost=_DIRECT,
-        indirect_allocated_cost=_INDIRECT,
-        total_attributed_cost=f"IF({_IS_REVENUE}, 0, amount_source)",
-        actual_revenue=f"IF({_IS_REVENUE}, amount_source, 0)",
-        service_net_position=f"IF({_IS_REVENUE}, amount_source, -amount_source)",
+        direct_allocated_cost=_amount_in(DIRECT_ALLOCATION),
+        indirect_allocated_cost=_amount_in(INDIRECT_ALLOCATION),
+        total_attributed_cost=_amount_in(*_ALLOCATIONS),
+        actual_revenue=_amount_in(SERVICE_REVENUE),
+        service_net_position=F.when(is_one_of([SERVICE_REVENUE]), amount).otherwise(-amount),
     )
-    return derive(totals, **{name: SERVICE_RATIOS[name] for name in ("analytical_margin_pct", "cost_recovery_ratio")})
+    return totals.withColumns(profitability_ratios())

@@ -4,14 +4,16 @@ from __future__ import annotations
 
 from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
+from functools import reduce
+from operator import or_
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
 
 from costloom.errors import ConfigurationError
-from costloom.functions.literals import literal, literals
 from costloom.functions.numbers import PARSED_NUMBER, number, readable_year
 from costloom.functions.text import cleaned, cleaned_or, currency_or
-from costloom.operators.frames import literal_table, summarise
+from costloom.operators.frames import small_table, union_all
 from costloom.settings import DEFAULTS, Settings
 
 UNCATEGORISED = "Uncategorised"
@@ -67,23 +69,29 @@ def find_view(name: str, among: Sequence[View] = VIEWS) -> View:
     raise ConfigurationError(f"Unknown view {name!r}; use one of {', '.join(view.measure for view in among)}")
 
 
-def is_one_of(views: Sequence[View]) -> str:
-    return f"measure_type IN ({literals(view.measure for view in views)})"
+def is_one_of(views: Sequence[View]) -> Column:
+    return F.col("measure_type").isin([view.measure for view in views])
 
 
-def _has(dimension: str) -> str:
+def _has(dimension: str) -> Column:
     return is_one_of([view for view in VIEWS if dimension in view.dimensions])
 
 
-def _lacks(column: str) -> str:
-    return f"{column} IS NULL AND {_has(column)}" if column in DIMENSIONS else f"{column} IS NULL"
+def _lacks(column: str) -> Column:
+    """True where a column is null although the row's view has it."""
+    return F.isnull(column) & _has(column) if column in DIMENSIONS else F.isnull(column)
 
 
-def _amount(settings: Settings) -> str:
+def _within(year: Column, first_year: int, last_year: int) -> Column:
+    """A filter that moves to the scan reads the year once per comparison; a list takes one where bounds take two."""
+    return year.isin(*range(first_year, last_year + 1))
+
+
+def _amount(settings: Settings) -> Column:
     amount = number("amount_source")
     if settings.view_amount_multiplier == 1:
         return amount
-    return f"CAST({amount} * {literal(settings.view_amount_multiplier)} AS {PARSED_NUMBER})"
+    return (amount * settings.view_amount_multiplier).cast(PARSED_NUMBER)
 
 
 def extract_view(
@@ -102,39 +110,39 @@ def extract_view(
     view, filters = find_view(name), filters or {}
     if unknown := sorted(set(filters) - set(view.dimensions)):
         raise ConfigurationError(f"{view.measure} cannot be filtered by {', '.join(unknown)}")
-    wanted = [is_one_of([view]), *(f"{column} = {literal(value)}" for column, value in filters.items() if value)]
-    extracted = (
-        rows.where(" AND ".join(wanted))
-        .selectExpr(
-            f"{readable_year('reporting_year')} AS reporting_year",
-            *(f"{cleaned(column)} AS {column}" for column in view.dimensions),
-            f"{_amount(settings)} AS amount_source",
-            f"{currency_or('source_currency', settings.view_currency)} AS source_currency",
-        )
-        .where(f"reporting_year BETWEEN {first_year:d} AND {last_year:d}")
+    is_wanted = is_one_of([view])
+    for column, value in filters.items():
+        if value:
+            is_wanted &= F.col(column) == value
+    typed = rows.where(is_wanted).select(
+        readable_year("reporting_year").alias("reporting_year"),
+        *(cleaned(column).alias(column) for column in view.dimensions),
+        _amount(settings).alias("amount_source"),
+        currency_or("source_currency", settings.view_currency).alias("source_currency"),
     )
+    extracted = typed.where(_within(F.col("reporting_year"), first_year, last_year))
     return extracted if limit is None else extracted.limit(limit)
 
 
 def typed_rows(rows: DataFrame, views: Sequence[View] = MEASURES, settings: Settings = DEFAULTS) -> DataFrame:
     """The rows of ``views`` with values read and defaults applied. What cannot be read is null."""
 
-    def dimension(column: str) -> str:
+    def dimension(column: str) -> Column:
         value = cleaned_or(column, UNCATEGORISED) if column == "service_category" else cleaned(column)
-        return f"IF({_has(column)}, {value}, NULL) AS {column}"
+        return F.when(_has(column), value).alias(column)
 
-    return rows.where(is_one_of(views)).selectExpr(
+    return rows.where(is_one_of(views)).select(
         "measure_type",
-        f"{readable_year('reporting_year')} AS reporting_year",
-        f"{currency_or('source_currency', settings.view_currency)} AS source_currency",
+        readable_year("reporting_year").alias("reporting_year"),
+        currency_or("source_currency", settings.view_currency).alias("source_currency"),
         *map(dimension, DIMENSIONS),
-        f"{_amount(settings)} AS amount_source",
+        _amount(settings).alias("amount_source"),
     )
 
 
 def in_year_range(typed: DataFrame, first_year: int, last_year: int) -> DataFrame:
     """Leave out other years. Rows without a readable year stay, because they might belong to the range."""
-    return typed.where(f"coalesce(reporting_year, {first_year:d}) BETWEEN {first_year:d} AND {last_year:d}")
+    return typed.where(_within(F.coalesce("reporting_year", F.lit(first_year)), first_year, last_year))
 
 
 def tally_rows(typed: DataFrame) -> DataFrame:
@@ -143,56 +151,54 @@ def tally_rows(typed: DataFrame) -> DataFrame:
     This is the only pass over the raw rows: facts and audit both follow from it. Costs become
     positive row by row, before they are summed; revenue keeps its sign.
     """
-    is_faulty = " OR ".join(map(_lacks, REQUIRED_VALUES.values()))
-    return summarise(
-        typed,
-        VIEW_FACT_KEY,
-        "sum(IF(measure_type = 'SERVICE_REVENUE', amount_source, abs(amount_source))) AS amount_source",
-        "count(*) AS row_count",
-        "count(amount_source) AS rows_with_amount",
-        f"count_if(NOT ({is_faulty})) AS valid_rows",
+    amount = F.col("amount_source")
+    sums = typed.groupBy(*VIEW_FACT_KEY).agg(
+        F.sum(F.when(is_one_of([SERVICE_REVENUE]), amount).otherwise(F.abs(amount))).alias("amount_source"),
+        F.count("*").alias("row_count"),
+        F.count(amount).alias("rows_with_amount"),
     )
-
-
-def normalised_rows(tallies: DataFrame) -> DataFrame:
-    """The sums of the valid rows."""
-    return tallies.where("valid_rows > 0").selectExpr(*VIEW_FACT_KEY, "amount_source")
+    is_faulty = reduce(or_, map(_lacks, REQUIRED_VALUES.values()))
+    return sums.withColumn("valid_rows", F.when(is_faulty, 0).otherwise(F.col("rows_with_amount")))
 
 
 def normalise(rows: DataFrame, years: tuple[int, int] | None = None, settings: Settings = DEFAULTS) -> DataFrame:
     """Clean, validate and sum the raw rows of the four measures, for all years or a first and last one."""
     typed = typed_rows(rows, MEASURES, settings)
-    return normalised_rows(tally_rows(in_year_range(typed, *years) if years else typed))
+    tallies = tally_rows(in_year_range(typed, *years) if years else typed)
+    return tallies.where("valid_rows > 0").select(*VIEW_FACT_KEY, "amount_source")
 
 
 def measure_audit(tallies: DataFrame, views: Sequence[View], failed: bool) -> DataFrame:
     """Per measure, with or without data: rows read, rows lacking each required value, facts and status."""
+    rows, valid = F.col("row_count"), F.col("valid_rows")
     counts = {
-        "rows_extracted": "sum(row_count)",
-        "missing_year": f"sum(row_count) FILTER (WHERE {_lacks('reporting_year')})",
-        "missing_amount": "sum(row_count - rows_with_amount)",
-        "missing_centre": f"sum(row_count) FILTER (WHERE {_lacks('source_centre')})",
-        "missing_service": f"sum(row_count) FILTER (WHERE {_lacks('source_service')})",
-        "rows_valid": "sum(valid_rows)",
-        "rows_rejected": "sum(row_count - valid_rows)",
-        "facts_loaded": "0L" if failed else "count_if(valid_rows > 0)",
+        "rows_extracted": rows,
+        "missing_year": F.when(_lacks("reporting_year"), rows),
+        "missing_amount": rows - F.col("rows_with_amount"),
+        "missing_centre": F.when(_lacks("source_centre"), rows),
+        "missing_service": F.when(_lacks("source_service"), rows),
+        "rows_valid": valid,
+        "rows_rejected": rows - valid,
+        "facts_loaded": F.when(valid > 0, 0 if failed else 1),
     }
-    expected = literal_table(tallies.sparkSession, {"measure_type": "string"}, [[view.measure] for view in views])
-    audit = summarise(
-        tallies.unionByName(expected, allowMissingColumns=True),
-        ["measure_type"],
-        *(f"coalesce({count}, 0) AS {name}" for name, count in counts.items()),
+    expected = small_table(tallies.sparkSession, "measure_type string", [[view.measure] for view in views])
+    outcome = F.when(F.col("rows_rejected") == 0, "SUCCESS").otherwise("PARTIAL_SUCCESS")
+    return (
+        union_all([tallies, expected])
+        .groupBy("measure_type")
+        .agg(*(F.zeroifnull(F.sum(count)).alias(name) for name, count in counts.items()))
+        .withColumn("status", F.lit("FAILED") if failed else outcome)
     )
-    status = "'FAILED'" if failed else "IF(rows_rejected = 0, 'SUCCESS', 'PARTIAL_SUCCESS')"
-    return audit.selectExpr("*", f"{status} AS status")
 
 
 def control_totals(tallies: DataFrame) -> DataFrame:
     """Valid rows, facts and amount per measure, year and currency, for checking a delivery against its source."""
-    return summarise(
-        tallies.where("valid_rows > 0"),
-        ["measure_type", "reporting_year", "source_currency"],
-        "sum(valid_rows) AS valid_rows",
-        "count(*) AS fact_rows",
-        "sum(amount_source) AS amount_source",
+    return (
+        tallies.where("valid_rows > 0")
+        .groupBy("measure_type", "reporting_year", "source_currency")
+        .agg(
+            F.sum("valid_rows").alias("valid_rows"),
+            F.count("*").alias("fact_rows"),
+            F.sum("amount_source").alias("amount_source"),
+        )
     )

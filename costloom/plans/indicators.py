@@ -6,26 +6,27 @@ from collections.abc import Collection, Sequence
 from datetime import datetime
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from costloom.errors import UnbalancedRulesError
-from costloom.functions.literals import literal
 from costloom.functions.numbers import money
-from costloom.functions.periods import in_years, year_of
+from costloom.functions.periods import in_years, reporting_year
 from costloom.operators.alerts import all_alerts
 from costloom.operators.allocation import ACTIVE, unbalanced_sources
 from costloom.operators.cost_model import CostModel
-from costloom.operators.frames import derive, union_all
+from costloom.operators.frames import union_all
 from costloom.settings import DEFAULTS, Settings
 from costloom.sources import outputs
 from costloom.sources.inputs import ALLOCATION_RULES, COST_CENTRES
-from costloom.sources.store import Replace, Store, Table
+from costloom.sources.store import Replace, Store
+from costloom.sources.table import Table
 
 _SOURCES_NAMED = 50
 
 
 def require_balanced(rules: DataFrame) -> None:
     """Refuse active rules that would create or lose cost, naming their sources."""
-    unbalanced = unbalanced_sources(rules.where(f"rule_set = '{ACTIVE}'")).orderBy("phase", "source_code")
+    unbalanced = unbalanced_sources(rules.where(F.col("rule_set") == ACTIVE)).orderBy("phase", "source_code")
     if found := unbalanced.take(_SOURCES_NAMED):
         named = "; ".join(f"phase {rule.phase} {rule.source_code} gives {rule.total_pct}%" for rule in found)
         raise UnbalancedRulesError(f"Allocation rules do not add up to 100: {named}")
@@ -35,10 +36,13 @@ def stored_facts(store: Store, years: Collection[int] | None = None) -> DataFram
     """Loaded actuals, budgets and volumes as one table with a ``fact_type`` and an exact ``amount``."""
 
     def of_type(fact_type: str, table: Table, amount: str = "amount_base") -> DataFrame:
-        rows = store.read(table, years).withColumnsRenamed({amount: "amount", "service_code": "entity_code"})
-        return derive(
-            rows, fact_type=literal(fact_type), source_row_id="CAST(source_row_id AS STRING)", amount=money("amount")
-        )
+        common = {
+            "fact_type": F.lit(fact_type),
+            "source_row_id": F.col("source_row_id").cast("string"),
+            "amount": money(amount),
+        }
+        rows = store.read(table, years).withColumnRenamed("service_code", "entity_code")
+        return rows.withColumns(common).drop(amount)
 
     return union_all(
         [
@@ -88,7 +92,7 @@ def refresh_indicators(
     A late fact reaches other services through allocation and later periods through running
     totals, but never another year. So whole years are computed anew and all others stay on disk.
     """
-    arrived = facts.where(f"loaded_at >= {literal(since)}").selectExpr(year_of("period_id")).distinct()
+    arrived = facts.where(F.col("loaded_at") >= since).select(reporting_year()).distinct()
     years = sorted(year for (year,) in arrived.collect())
     if years:
         tables = [table for table in outputs.RESULT_TABLES if store.has(table)]

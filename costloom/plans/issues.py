@@ -3,25 +3,29 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
-from costloom.functions.literals import literal
-from costloom.operators.frames import derive
 from costloom.sources.outputs import QUALITY_ISSUES
 from costloom.sources.store import Append
 
 
+def stamped(records: DataFrame, source: str) -> DataFrame:
+    """Audit records with the name of the source they are about, and the time."""
+    return records.withColumns({"source": F.lit(source), "recorded_at": F.current_timestamp()})
+
+
 def record_issues(issues: DataFrame, source: str) -> Append:
     """Add rows with an issue type, severity and description to the quality issues of ``source``."""
-    stamped = derive(issues, source=literal(source), recorded_at="current_timestamp()")
-    return Append(QUALITY_ISSUES, QUALITY_ISSUES.padded(stamped))
+    return Append(QUALITY_ISSUES, QUALITY_ISSUES.padded(stamped(issues, source)))
 
 
 def record_faults(checked: DataFrame, source: str, consequence: str) -> Append:
     """Record an error for every row of ``checked`` that has a ``fault``."""
-    issues = derive(
-        checked.where("fault IS NOT NULL"),
-        issue_type="fault",
-        severity="'ERROR'",
-        description=f"concat({literal(consequence)}, ': ', lower(replace(fault, '_', ' ')))",
+    issues = checked.where("fault IS NOT NULL").withColumns(
+        {
+            "issue_type": F.col("fault"),
+            "severity": F.lit("ERROR"),
+            "description": F.concat(F.lit(f"{consequence}: "), F.lower(F.translate("fault", "_", " "))),
+        }
     )
     return record_issues(issues, source)

@@ -6,11 +6,11 @@ from collections.abc import Callable
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from costloom.errors import ConfigurationError
-from costloom.functions.literals import literal
 from costloom.functions.numbers import money
-from costloom.operators.frames import with_doubles
+from costloom.operators.frames import decimal_columns, with_doubles
 from costloom.plans.indicators import stored_facts
 from costloom.plans.lookups import stored_rates
 from costloom.reports import alerts, allocations, centres, revenue, services, trends
@@ -18,7 +18,8 @@ from costloom.reports.scope import ENGLISH, WHOLE_YEAR, chosen_services, in_disp
 from costloom.settings import DEFAULTS, Settings
 from costloom.sources import outputs
 from costloom.sources.inputs import COST_CENTRES, SERVICE_LINES
-from costloom.sources.store import Store, Table
+from costloom.sources.store import Store
+from costloom.sources.table import Table
 
 # Every other decimal column of a report is money.
 _NOT_MONEY = ("activity_volume", "allocation_pct")
@@ -55,17 +56,17 @@ class Selection:
         """The chosen revenue facts, from the ledger or else from the views, and the chosen services."""
         if self.store.is_empty(outputs.FACT_TABLES["REVENUE"]):
             facts = self.scoped(outputs.VIEW_FACTS).where("measure_type = 'SERVICE_REVENUE'")
-            facts = facts.selectExpr(
-                "'REVENUE' AS fact_type",
-                "service_code AS entity_code",
+            facts = facts.select(
+                F.lit("REVENUE").alias("fact_type"),
+                F.col("service_code").alias("entity_code"),
                 "period_id",
-                f"{label_in('account', self.language)} AS category_code",
-                f"{money('amount_base')} AS amount",
+                label_in("account", self.language).alias("category_code"),
+                money("amount_base").alias("amount"),
             )
         else:
             facts = in_scope(stored_facts(self.store, [self.year]), self.year, self.period_id)
         if (self.category, self.service) != (None, None):
-            facts = facts.join(self.services().selectExpr("service_code AS entity_code"), "entity_code", "left_semi")
+            facts = facts.join(self.services(), F.col("entity_code") == F.col("service_code"), "left_semi")
         return facts, self.services()
 
     def service_rollup(self) -> DataFrame:
@@ -94,7 +95,7 @@ class Selection:
     def executive_summary(self) -> DataFrame:
         rates, currency = stored_rates(self.store, self.settings), self.currency or self.settings.base_currency
         summary = services.executive_summary(self.scoped(outputs.SERVICE_INDICATORS), self.services(), rates, currency)
-        return summary.where(f"period_id = {literal(self.period_id or WHOLE_YEAR)}")
+        return summary.where(F.col("period_id") == (self.period_id or WHOLE_YEAR))
 
 
 REPORTS: dict[str, Callable[[Selection], DataFrame]] = {
@@ -133,7 +134,7 @@ def serve(name: str, chosen: Selection) -> DataFrame:
     if name not in REPORTS:
         raise ConfigurationError(f"Unknown report {name!r}; use one of {', '.join(REPORTS)}")
     report = REPORTS[name](chosen)
-    amounts = [column for column, kind in report.dtypes if kind.startswith("decimal") and column not in _NOT_MONEY]
+    amounts = [column for column in decimal_columns(report) if column not in _NOT_MONEY]
     if chosen.currency and amounts:
         rates = stored_rates(chosen.store, chosen.settings)
         report = in_display_currency(report, amounts, rates, chosen.currency, chosen.year, chosen.period_id)

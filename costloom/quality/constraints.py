@@ -5,17 +5,18 @@ Constraints are plain records, and each check takes the tables it names from a m
 
 from __future__ import annotations
 
+from collections import defaultdict
 from collections.abc import Iterable, Mapping, Sequence
 from dataclasses import dataclass
-from itertools import groupby
-from operator import attrgetter
+from typing import TypeVar
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
 
-from costloom.functions.literals import literal, literals
+from costloom.functions.columns import holds
 from costloom.functions.numbers import number
 from costloom.functions.periods import is_month
-from costloom.operators.frames import summarise, union_all
+from costloom.operators.frames import union_all
 from costloom.operators.mappings import NATURES
 from costloom.settings import DEFAULTS, Settings
 
@@ -24,7 +25,7 @@ MASTER_KEYS = {"cost_centres": "centre_code", "service_lines": "service_code", "
 
 @dataclass(frozen=True)
 class ForeignKey:
-    """In the rows of ``table`` that meet ``where``, ``column`` is null or a code of the ``master`` table."""
+    """In the rows of ``table`` that meet the SQL condition ``where``, ``column`` is null or a code of ``master``."""
 
     table: str
     column: str
@@ -32,31 +33,37 @@ class ForeignKey:
     where: str = "true"
 
 
-@dataclass(frozen=True)
+@dataclass(frozen=True, eq=False)
 class Domain:
-    """The rows of ``table`` that meet ``where`` must meet ``condition``; null does not."""
+    """The rows of ``table`` that meet the SQL condition ``where`` must meet ``condition``; null does not."""
 
     name: str
     table: str
-    condition: str
+    condition: Column
     where: str = "true"
 
 
 @dataclass(frozen=True)
 class DeliveredKey:
-    """A table whose ``source_row_id`` should occur once per ``system``; ``value`` is what a resend may change."""
+    """A table whose ``source_row_id`` should occur once per source system.
+
+    ``value`` is the column that a resend may change. ``system`` names the source of a table
+    without a ``source_system`` column.
+    """
 
     table: str
     value: str
-    system: str = "source_system"
+    system: str | None = None
+
 
+Constraint = TypeVar("Constraint", ForeignKey, Domain)
 
-_IS_COST = "fact_type IN ('COST', 'COST_BUDGET')"
-_HAS_NATURE = f"upper(target_nature) IN ({literals(NATURES)})"
+_OF_CENTRES = "fact_type IN ('COST', 'COST_BUDGET')"
+_OF_SERVICES = "fact_type NOT IN ('COST', 'COST_BUDGET')"
 
 INPUT_FOREIGN_KEYS = (
-    ForeignKey("booked_facts", "entity_code", "cost_centres", _IS_COST),
-    ForeignKey("booked_facts", "entity_code", "service_lines", f"NOT {_IS_COST}"),
+    ForeignKey("booked_facts", "entity_code", "cost_centres", _OF_CENTRES),
+    ForeignKey("booked_facts", "entity_code", "service_lines", _OF_SERVICES),
     ForeignKey("activity_lines", "service_code", "service_lines"),
     ForeignKey("allocation_rules", "source_code", "cost_centres"),
     ForeignKey("allocation_rules", "destination_code", "cost_centres", "phase = 1"),
@@ -66,84 +73,95 @@ INPUT_FOREIGN_KEYS = (
     ForeignKey("cost_centres", "parent_code", "cost_centres"),
 )
 
-INPUT_DOMAINS = (
-    Domain("rate_positive", "fx_quotes", "rate > 0"),
-    Domain("volume_not_negative", "activity_lines", f"{number('volume_units')} >= 0"),
-    Domain("activity_month", "activity_lines", is_month("period_id")),
-    Domain("budget_month", "budget_lines", is_month("period_id")),
-    Domain("budget_amount", "budget_lines", f"{number('amount_source')} IS NOT NULL"),
-    Domain("mapping_nature", "ledger_mappings", _HAS_NATURE, "mapping_kind = 'ACCOUNT'"),
-    Domain("cost_not_negative", "booked_facts", "amount >= 0", "fact_type = 'COST'"),
-    Domain("cost_category_type", "booked_facts", "category_type IN ('DIRECT_COST', 'INDIRECT_COST')", _IS_COST),
-)
+
+def input_domains() -> tuple[Domain, ...]:
+    has_nature = F.upper("target_nature").isin(*NATURES)
+    is_cost_category = F.col("category_type").isin("DIRECT_COST", "INDIRECT_COST")
+    return (
+        Domain("rate_positive", "fx_quotes", F.col("rate") > 0),
+        Domain("volume_not_negative", "activity_lines", number("volume_units") >= 0),
+        Domain("activity_month", "activity_lines", is_month("period_id")),
+        Domain("budget_month", "budget_lines", is_month("period_id")),
+        Domain("budget_amount", "budget_lines", number("amount_source").isNotNull()),
+        Domain("mapping_nature", "ledger_mappings", has_nature, "mapping_kind = 'ACCOUNT'"),
+        Domain("cost_not_negative", "booked_facts", F.col("amount") >= 0, "fact_type = 'COST'"),
+        Domain("cost_category_type", "booked_facts", is_cost_category, _OF_CENTRES),
+    )
 
 
 def input_keys(settings: Settings = DEFAULTS) -> tuple[DeliveredKey, ...]:
     return (
-        DeliveredKey("ledger_entries", "amount_source", literal(settings.ledger_system)),
+        DeliveredKey("ledger_entries", "amount_source", settings.ledger_system),
         DeliveredKey("budget_lines", "amount_source"),
         DeliveredKey("activity_lines", "volume_units"),
     )
 
 
-def _by_table(constraints: Iterable) -> list[tuple[str, list]]:
-    table = attrgetter("table")
-    return [(name, list(group)) for name, group in groupby(sorted(constraints, key=table), table)]
+def _by_table(constraints: Iterable[Constraint]) -> Iterable[tuple[str, list[Constraint]]]:
+    groups = defaultdict(list)
+    for constraint in constraints:
+        groups[constraint.table].append(constraint)
+    return groups.items()
 
 
 def orphans(tables: Mapping[str, DataFrame], foreign_keys: Sequence[ForeignKey]) -> DataFrame:
     """The codes that tables use but their masters lack, with row counts. Each table is read once."""
-    use = ["child_table", "child_column", "parent_table", "missing_code"]
-
-    def codes_used(table: str, keys: Sequence[ForeignKey]) -> DataFrame:
-        uses = (f"{literals([table, key.column, key.master])}, IF({key.where}, {key.column}, NULL)" for key in keys)
-        return tables[table].selectExpr(f"stack({len(keys)}, {', '.join(uses)}) AS ({', '.join(use)})")
 
-    used = union_all(codes_used(table, keys) for table, keys in _by_table(foreign_keys))
-    counted = summarise(used.where("missing_code IS NOT NULL"), use, "count(*) AS row_count")
-    known = union_all(
-        tables[master].selectExpr(
-            f"{literal(master)} AS parent_table", f"{MASTER_KEYS[master]} AS missing_code", "true AS is_known"
+    def use(key: ForeignKey) -> Column:
+        return F.struct(
+            F.lit(key.table).alias("child_table"),
+            F.lit(key.column).alias("child_column"),
+            F.lit(key.master).alias("parent_table"),
+            F.when(F.expr(key.where), F.col(key.column)).alias("missing_code"),
         )
-        for master in sorted({key.master for key in foreign_keys})
+
+    def codes_of(master: str) -> DataFrame:
+        return tables[master].select(F.lit(master).alias("master"), F.col(MASTER_KEYS[master]).alias("known_code"))
+
+    uses = union_all(
+        tables[table].select(F.inline(F.array(*map(use, keys)))) for table, keys in _by_table(foreign_keys)
     )
+    counted = uses.where("missing_code IS NOT NULL").groupBy(uses.columns).agg(F.count("*").alias("row_count"))
+    known = union_all(map(codes_of, sorted({key.master for key in foreign_keys})))
     # An anti join would be moved below the count, where it meets every row instead of every code.
-    matched = counted.join(known, ["parent_table", "missing_code"], "left")
-    return matched.where("is_known IS NULL").selectExpr(*use, "row_count")
+    matched = counted.join(known, F.expr("master = parent_table AND known_code = missing_code"), "left")
+    return matched.where("known_code IS NULL").select(counted.columns)
 
 
 def domain_violations(tables: Mapping[str, DataFrame], domains: Sequence[Domain]) -> DataFrame:
     """Per domain, the number of rows it covers and of those that break it. Each table is read once."""
 
-    def counts(table: str, checks: Sequence[Domain]) -> DataFrame:
-        results = (
-            f"struct({literal(check.name)} AS check_name, count_if({check.where}) AS rows_checked,"
-            f" count_if({check.where} AND ({check.condition}) IS NOT TRUE) AS rows_failed)"
-            for check in checks
+    def counts(domain: Domain) -> Column:
+        is_covered = F.expr(domain.where)
+        return F.struct(
+            F.lit(domain.table).alias("table_name"),
+            F.lit(domain.name).alias("check_name"),
+            F.count_if(is_covered).alias("rows_checked"),
+            F.count_if(is_covered & ~holds(domain.condition)).alias("rows_failed"),
         )
-        return tables[table].selectExpr(f"array({', '.join(results)}) AS results").selectExpr("inline(results)")
 
-    return union_all(counts(table, checks) for table, checks in _by_table(domains))
+    per_table = (
+        tables[table].agg(F.array(*map(counts, checks)).alias("results")) for table, checks in _by_table(domains)
+    )
+    return union_all(per_table).select(F.inline("results"))
 
 
 def repeated_keys(tables: Mapping[str, DataFrame], keys: Sequence[DeliveredKey]) -> DataFrame:
     """The ids that were delivered more than once, with the number of different values they came with."""
-    identity = ["source_system", "source_row_id"]
+    id_as_text = F.col("source_row_id").cast("string")
 
     def repeats(key: DeliveredKey) -> DataFrame:
-        identified = (
-            tables[key.table]
-            .selectExpr(f"{key.system} AS source_system", "source_row_id", f"{key.value} AS value")
-            .where("source_system IS NOT NULL AND CAST(source_row_id AS STRING) <> ''")
-        )
-        per_value = summarise(identified, [*identity, "value"], "count(*) AS row_count")
-        per_key = summarise(per_value, identity, "sum(row_count) AS row_count", "count(*) AS distinct_values")
-        return per_key.where("row_count > 1").selectExpr(
-            f"{literal(key.table)} AS table_name",
-            "source_system",
-            "CAST(source_row_id AS STRING) AS source_row_id",
-            "row_count",
-            "distinct_values",
+        rows = tables[key.table]
+        if key.system is not None:
+            rows = rows.withColumn("source_system", F.lit(key.system))
+        return (
+            rows.where(F.isnotnull("source_system") & (id_as_text != ""))
+            .groupBy("source_row_id", "source_system", key.value)
+            .count()
+            .groupBy("source_row_id", "source_system")
+            .agg(F.sum("count").alias("row_count"), F.count("*").alias("distinct_values"))
+            .where("row_count > 1")
+            .select(F.lit(key.table).alias("table_name"), "source_system", id_as_text, "row_count", "distinct_values")
         )
 
     return union_all(map(repeats, keys))

@@ -3,14 +3,15 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
-from costloom.functions.literals import literal, literals, looked_up
 from costloom.functions.numbers import agree
-from costloom.operators.frames import literal_table, summarise, union_all
+from costloom.operators.frames import small_table, union_all
 from costloom.quality.constraints import Domain, ForeignKey, domain_violations, orphans
 from costloom.settings import SEVERITIES
 from costloom.sources.outputs import ALL_TABLES
-from costloom.sources.store import Store, Table
+from costloom.sources.store import Store
+from costloom.sources.table import Table
 
 _CENTRE_COLUMNS = {
     "cost_centres": ["parent_code"],
@@ -36,26 +37,30 @@ STORE_FOREIGN_KEYS = tuple(
     for column in columns
 )
 
-_BOTH_COSTS = "(direct_allocated_cost + indirect_allocated_cost)"
-STORE_DOMAINS = (
-    Domain("known_tier", "cost_centres", "tier IN ('SSC', 'OCC', 'POOL')"),
-    Domain("known_centre_type", "cost_centres", "centre_type IN ('SUPPORT', 'OPERATIONAL', 'POOL')"),
-    Domain("percentage_in_range", "allocation_rules", "allocation_pct > 0 AND allocation_pct <= 100"),
-    Domain("rate_positive", "fx_rates", "rate > 0"),
-    Domain("month_fits_granularity", "reporting_periods", "IF(granularity = 'YEAR', month IS NULL, month BETWEEN 1 AND 12)"),
-    Domain("cost_not_negative", "cost_facts", "amount_base >= 0"),
-    Domain("volume_not_negative", "activity_volumes", "volume_units >= 0"),
-    Domain("view_cost_not_negative", "view_facts", "amount_base >= 0", "measure_type <> 'SERVICE_REVENUE'"),
-    Domain("allocation_adds_up", "service_allocation", agree("total_allocated_cost", _BOTH_COSTS)),
-    Domain("centre_adds_up", "centre_indicators", agree("total_occ_cost", "(total_direct_cost + allocated_ssc_cost)")),
-    Domain("net_adds_up", "service_indicators", agree("service_net_position", f"(actual_revenue - {_BOTH_COSTS})")),
-    Domain("known_severity", "alerts", f"severity IN ({literals(SEVERITIES)})"),
-)
+
+def store_domains() -> tuple[Domain, ...]:
+    allocated = F.col("direct_allocated_cost") + F.col("indirect_allocated_cost")
+    centre_cost = F.col("total_direct_cost") + F.col("allocated_ssc_cost")
+    month_fits = F.when(F.col("granularity") == "YEAR", F.isnull("month")).otherwise(F.col("month").between(1, 12))
+    return (
+        Domain("known_tier", "cost_centres", F.col("tier").isin("SSC", "OCC", "POOL")),
+        Domain("known_centre_type", "cost_centres", F.col("centre_type").isin("SUPPORT", "OPERATIONAL", "POOL")),
+        Domain("percentage_in_range", "allocation_rules", F.expr("allocation_pct > 0 AND allocation_pct <= 100")),
+        Domain("rate_positive", "fx_rates", F.col("rate") > 0),
+        Domain("month_fits_granularity", "reporting_periods", month_fits),
+        Domain("cost_not_negative", "cost_facts", F.col("amount_base") >= 0),
+        Domain("volume_not_negative", "activity_volumes", F.col("volume_units") >= 0),
+        Domain("view_cost_not_negative", "view_facts", F.col("amount_base") >= 0, "measure_type <> 'SERVICE_REVENUE'"),
+        Domain("allocation_adds_up", "service_allocation", agree("total_allocated_cost", allocated)),
+        Domain("centre_adds_up", "centre_indicators", agree("total_occ_cost", centre_cost)),
+        Domain("net_adds_up", "service_indicators", agree("service_net_position", F.col("actual_revenue") - allocated)),
+        Domain("known_severity", "alerts", F.col("severity").isin(*SEVERITIES)),
+    )
 
 
 def _surplus_rows(table: Table, rows: DataFrame) -> DataFrame:
-    copies = summarise(rows, table.key, "count(*) - 1 AS rows_failed").where("rows_failed > 0")
-    return copies.selectExpr(f"{literal(table.name)} AS table_name", "'unique_key' AS check_name", "rows_failed")
+    copies = rows.groupBy(*table.key).agg((F.count("*") - 1).alias("rows_failed")).where("rows_failed > 0")
+    return copies.select(F.lit(table.name).alias("table_name"), F.lit("unique_key").alias("check_name"), "rows_failed")
 
 
 def check_store(store: Store) -> DataFrame:
@@ -64,19 +69,19 @@ def check_store(store: Store) -> DataFrame:
     frames = {table.name: store.read(table) for table in filled}
     keyed = [table for table in filled if table.key]
     foreign_keys = [key for key in STORE_FOREIGN_KEYS if key.table in frames and key.master in frames]
-    domains = [domain for domain in STORE_DOMAINS if domain.table in frames]
+    domains = [domain for domain in store_domains() if domain.table in frames]
 
-    checks = [(table.name, "unique_key") for table in keyed] + [(key.table, f"known_{key.column}") for key in foreign_keys]
-    columns = {"table_name": "string", "check_name": "string", "rows_failed": "bigint"}
-    findings = [literal_table(store.spark, columns, [(*check, 0) for check in checks])]
+    passed = [(table.name, "unique_key", 0) for table in keyed]
+    passed += [(key.table, f"known_{key.column}", 0) for key in foreign_keys]
+    findings = [small_table(store.spark, "table_name string, check_name string, rows_failed bigint", passed)]
     findings += [_surplus_rows(table, frames[table.name]) for table in keyed]
     if foreign_keys:
-        findings.append(
-            orphans(frames, foreign_keys).selectExpr(
-                "child_table AS table_name", "concat('known_', child_column) AS check_name", "row_count AS rows_failed"
-            )
+        unknown_codes = orphans(frames, foreign_keys).select(
+            F.col("child_table").alias("table_name"),
+            F.concat(F.lit("known_"), "child_column").alias("check_name"),
+            F.col("row_count").alias("rows_failed"),
         )
+        findings.append(unknown_codes)
     if domains:
-        table_of_check = looked_up("check_name", {domain.name: domain.table for domain in domains})
-        findings.append(domain_violations(frames, domains).selectExpr("*", f"{table_of_check} AS table_name"))
-    return summarise(union_all(findings), ["table_name", "check_name"], "sum(rows_failed) AS rows_failed")
+        findings.append(domain_violations(frames, domains))
+    return union_all(findings).groupBy("table_name", "check_name").agg(F.sum("rows_failed").alias("rows_failed"))

@@ -3,12 +3,12 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
-from costloom.functions.literals import literal
-from costloom.functions.numbers import readable_year
-from costloom.functions.periods import year_of
+from costloom.functions.numbers import double, readable_year
+from costloom.functions.periods import reporting_year
 from costloom.functions.text import cleaned
-from costloom.operators.frames import literal_table, summarise, union_all
+from costloom.operators.frames import small_table, union_all
 from costloom.operators.lineage import checkpointed
 from costloom.operators.ranking import top_rows
 from costloom.operators.views import MEASURES, is_one_of
@@ -26,63 +26,51 @@ _QUANTILES = {"p50": 0.5, "p90": 0.9, "p99": 0.99}
 def probe_views(rows: DataFrame, year: int, limit: int = 20) -> DataFrame:
     """Per measure and main column in one year: row counts, and the number and first ``limit`` of its values."""
     key = ["measure_type", "column_name"]
-    pairs = ", ".join(f"{literal(column)}, {cleaned(column)}" for column in PROBED_COLUMNS)
-    cells = rows.where(f"{is_one_of(MEASURES)} AND {readable_year('reporting_year')} = {year:d}").selectExpr(
-        "measure_type", f"stack({len(PROBED_COLUMNS)}, {pairs}) AS (column_name, value)"
+    values = checkpointed(
+        rows.where(is_one_of(MEASURES) & (readable_year("reporting_year") == year))
+        .unpivot("measure_type", list(PROBED_COLUMNS), "column_name", "text")
+        .groupBy(*key, cleaned("text").alias("value"))
+        .count()
     )
-    values = checkpointed(summarise(cells, [*key, "value"], "count(*) AS row_count"))
-    listed = top_rows(values.where("value IS NOT NULL"), key, "value", limit).selectExpr(*key, "value AS listed_value")
-    expected = literal_table(
-        rows.sparkSession,
-        dict.fromkeys(key, "string"),
-        [[view.measure, column] for view in MEASURES for column in PROBED_COLUMNS],
-    )
-    return summarise(
-        union_all([values, listed, expected]),
-        key,
-        "coalesce(sum(row_count), 0) AS row_count",
-        "coalesce(sum(row_count) FILTER (WHERE value IS NULL), 0) AS blank_rows",
-        "count(value) AS distinct_values",
-        "array_sort(collect_list(listed_value)) AS first_values",
+    listed = top_rows(values.where("value IS NOT NULL"), key, ["value"], limit)
+    every_cell = [(view.measure, column) for view in MEASURES for column in PROBED_COLUMNS]
+    expected = small_table(rows.sparkSession, "measure_type string, column_name string", every_cell)
+    return (
+        union_all([values, listed.select(*key, F.col("value").alias("listed_value")), expected])
+        .groupBy(key)
+        .agg(
+            F.zeroifnull(F.sum("count")).alias("row_count"),
+            F.zeroifnull(F.sum(F.when(F.isnull("value"), F.col("count")))).alias("blank_rows"),
+            F.count("value").alias("distinct_values"),
+            F.sort_array(F.collect_list("listed_value")).alias("first_values"),
+        )
     )
 
 
 def ledger_cardinalities(lines: DataFrame) -> DataFrame:
     """Estimated numbers of different lines, documents and account combinations per company and year."""
     counted = {
-        "approx_lines": "source_row_id",
-        "approx_documents": "document_number",
-        "approx_account_keys": "xxhash64(business_unit, object_account, subsidiary)",
+        "approx_lines": F.col("source_row_id"),
+        "approx_documents": F.col("document_number"),
+        "approx_account_keys": F.xxhash64("business_unit", "object_account", "subsidiary"),
     }
-    sketches = summarise(
-        lines,
-        ["company_code", "year(transaction_date) AS reporting_year"],
-        "count(*) AS row_count",
-        *(f"hll_sketch_agg({value}, {_SKETCH_BITS}) AS {name}" for name, value in counted.items()),
+    sketches = lines.groupBy("company_code", F.year("transaction_date").alias("reporting_year")).agg(
+        F.count("*").alias("row_count"),
+        *(F.hll_sketch_agg(value, _SKETCH_BITS).alias(name) for name, value in counted.items()),
     )
     # A sketch that was never merged estimates from the order of its inputs; a union with itself ends that.
-    return sketches.selectExpr(
-        "company_code",
-        "reporting_year",
-        "row_count",
-        *(f"hll_sketch_estimate(hll_union({name}, {name})) AS {name}" for name in counted),
-    )
+    return sketches.withColumns({name: F.hll_sketch_estimate(F.hll_union(name, name)) for name in counted})
 
 
 def cost_quantiles(facts: DataFrame) -> DataFrame:
     """Typical and extreme amounts of cost facts per category and year, from mergeable summaries."""
-    amount = "CAST(amount AS DOUBLE)"
-    summary = summarise(
-        facts.where("fact_type = 'COST'"),
-        ["category_code", f"{year_of('period_id')} AS reporting_year"],
-        "count(*) AS fact_rows",
-        f"percentile_approx({amount}, {literal(list(_QUANTILES.values()))}, {_QUANTILE_ACCURACY}) AS quantiles",
-        f"max({amount}) AS max_amount",
-    )
-    return summary.selectExpr(
-        "category_code",
-        "reporting_year",
-        "fact_rows",
-        *(f"quantiles[{index}] AS {name}" for index, name in enumerate(_QUANTILES)),
-        "max_amount",
+    quantiles = F.percentile_approx(double("amount"), list(_QUANTILES.values()), _QUANTILE_ACCURACY)
+    return (
+        facts.where("fact_type = 'COST'")
+        .groupBy("category_code", reporting_year())
+        .agg(
+            F.count("*").alias("fact_rows"),
+            *(quantiles[index].alias(name) for index, name in enumerate(_QUANTILES)),
+            double(F.max("amount")).alias("max_amount"),
+        )
     )

@@ -6,9 +6,10 @@ import logging
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
-from costloom.functions.numbers import agree, total
-from costloom.operators.frames import derive, summarise, union_all
+from costloom.functions.numbers import agree, totals_of
+from costloom.operators.frames import union_all
 from costloom.operators.views import COST_CENTRE_COST, DISTRIBUTED_COST, is_one_of, typed_rows
 from costloom.settings import DEFAULTS, Settings
 
@@ -19,9 +20,10 @@ _DIFFERENCES_LOGGED = 20
 
 def warn_if_apart(title: str, report: DataFrame, source: DataFrame, amount: str, keys: Sequence[str] = ()) -> bool:
     """Log a warning where a report's ``amount`` does not add up to its source's. Returns whether all agree."""
-    sides = union_all([report.selectExpr(*keys, f"{amount} AS shown"), source.selectExpr(*keys, f"{amount} AS booked")])
-    sums = summarise(sides, keys, f"{total('shown')} AS shown", f"{total('booked')} AS booked")
-    differences = sums.where(f"NOT {agree('shown', 'booked')}").take(_DIFFERENCES_LOGGED)
+    shown, booked = report.withColumnRenamed(amount, "shown"), source.withColumnRenamed(amount, "booked")
+    sides = union_all([shown.select(*keys, "shown"), booked.select(*keys, "booked")])
+    sums = sides.groupBy(*keys).agg(*totals_of("shown", "booked"))
+    differences = sums.where(~agree("shown", "booked")).take(_DIFFERENCES_LOGGED)
     for difference in differences:
         log.warning("%s does not add up: %s", title, difference.asDict())
     return not differences
@@ -30,26 +32,27 @@ def warn_if_apart(title: str, report: DataFrame, source: DataFrame, amount: str,
 def reconcile_cost_views(rows: DataFrame, settings: Settings = DEFAULTS) -> DataFrame:
     """Row counts and signed totals of the two views of centre cost, per year and currency."""
     sides = {"main": is_one_of([COST_CENTRE_COST]), "alternate": is_one_of([DISTRIBUTED_COST])}
-    sums = summarise(
-        typed_rows(rows, [COST_CENTRE_COST, DISTRIBUTED_COST], settings),
-        ["reporting_year", "source_currency"],
-        *(f"count_if({is_side}) AS {side}_rows" for side, is_side in sides.items()),
-        *(f"sum(IF({is_side}, coalesce(amount_source, 0), 0)) AS {side}_total" for side, is_side in sides.items()),
+    amount = F.zeroifnull("amount_source")
+    return (
+        typed_rows(rows, [COST_CENTRE_COST, DISTRIBUTED_COST], settings)
+        .groupBy("reporting_year", "source_currency")
+        .agg(
+            *(F.count_if(is_side).alias(f"{side}_rows") for side, is_side in sides.items()),
+            *(F.sum(F.when(is_side, amount).otherwise(0)).alias(f"{side}_total") for side, is_side in sides.items()),
+        )
+        .withColumn("agrees", (F.col("main_rows") == F.col("alternate_rows")) & agree("main_total", "alternate_total"))
     )
-    return derive(sums, agrees=f"main_rows = alternate_rows AND {agree('main_total', 'alternate_total')}")
 
 
 def shared_fingerprints(view_facts: DataFrame) -> DataFrame:
     """Every fingerprint of the view facts with the number of facts that have it."""
-    return summarise(view_facts, ["source_row_hash", "measure_type", "reporting_year"], "count(*) AS fact_rows")
+    return view_facts.groupBy("source_row_hash", "measure_type", "reporting_year").agg(F.count("*").alias("fact_rows"))
 
 
 def dimension_coverage(view_facts: DataFrame) -> DataFrame:
     """Per measure, year and currency: facts, their amount, and how many carry each of the optional dimensions."""
-    return summarise(
-        view_facts,
-        ["measure_type", "reporting_year", "source_currency"],
-        "count(*) AS fact_rows",
-        "sum(amount_source) AS amount_source",
-        *(f"count({column}) AS with_{column}" for column in ("account", "family", "subfamily")),
+    return view_facts.groupBy("measure_type", "reporting_year", "source_currency").agg(
+        F.count("*").alias("fact_rows"),
+        F.sum("amount_source").alias("amount_source"),
+        *(F.count(column).alias(f"with_{column}") for column in ("account", "family", "subfamily")),
     )

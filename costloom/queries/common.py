@@ -11,8 +11,7 @@ from pyspark.sql import DataFrame
 from costloom.errors import EmptyLoadError, MissingRateError, UnbalancedRulesError
 from costloom.operators.conversion import RateBook
 from costloom.operators.cost_model import CostModel
-from costloom.operators.lineage import checkpointed
-from costloom.operators.mappings import current_mappings
+from costloom.operators.mappings import MappingBook, checked_mappings, current_mappings
 from costloom.operators.rates import current_rates
 from costloom.reports.scope import in_scope
 from costloom.sources.inputs import Delivery
@@ -29,8 +28,8 @@ def rate_book(tables: Delivery) -> RateBook:
     return RateBook(current_rates(tables["fx_quotes"]))
 
 
-def mappings(tables: Delivery) -> DataFrame:
-    return checkpointed(current_mappings(tables["ledger_mappings"]))
+def mapping_book(tables: Delivery) -> MappingBook:
+    return MappingBook(current_mappings(checked_mappings(tables["ledger_mappings"])))
 
 
 def cost_model(tables: Delivery, facts: DataFrame | None = None, concentration: bool = False) -> CostModel:

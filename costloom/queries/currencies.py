@@ -3,7 +3,9 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
+from costloom.functions.numbers import double
 from costloom.operators.frames import with_doubles
 from costloom.operators.ledger import LedgerExtract
 from costloom.operators.rates import annual_averages, current_rates
@@ -12,6 +14,7 @@ from costloom.operators.views import normalise
 from costloom.plans.lookups import load_bulletins, load_rates
 from costloom.queries.common import rate_book
 from costloom.reports import currencies
+from costloom.session import side_by_side
 from costloom.settings import DEFAULTS
 from costloom.sources.inputs import Delivery
 from costloom.sources.outputs import FX_RATES
@@ -29,9 +32,8 @@ def fx_bulletin_load(spark: SparkSession, folder: str) -> DataFrame:
     """The rate table after loading the central bank's bulletins."""
     store = Store.scratch(spark)
     load_bulletins(store, Delivery(spark, folder)["fx_bulletins"])
-    return store.read(FX_RATES).selectExpr(
-        "rate_date", "from_currency", "to_currency", "rate", "provider", "is_estimated", "line_no AS bulletin_no"
-    )
+    rates = store.read(FX_RATES).withColumnRenamed("line_no", "bulletin_no")
+    return rates.select("rate_date", "from_currency", "to_currency", "rate", "provider", "is_estimated", "bulletin_no")
 
 
 def fx_annual_average(spark: SparkSession, folder: str) -> DataFrame:
@@ -42,26 +44,27 @@ def fx_annual_average(spark: SparkSession, folder: str) -> DataFrame:
 def fx_asof_conversion(spark: SparkSession, folder: str) -> DataFrame:
     """Each staged ledger line in the base currency, or why it has no rate."""
     tables = Delivery(spark, folder)
-    rates, lookup = rate_book(tables), ("source_currency", "transaction_date")
-    converted = rates.on_date(LedgerExtract(tables["ledger_entries"]).staged(), *lookup)
-    return rates.with_status(converted, *lookup).selectExpr(
+    lines, rates = side_by_side(spark, LedgerExtract(tables["ledger_entries"]).staged, rate_book(tables).prepared)
+    lookup = ("source_currency", "transaction_date")
+    converted = rates.on_date(lines, *lookup)
+    return rates.with_status(converted, *lookup).select(
         "batch_no",
         "source_row_id",
         "source_currency",
         "status",
         "fx_rate",
         "fx_rate_date",
-        "fx_provider AS provider",
-        "CAST(amount_source AS DOUBLE) * fx_rate AS amount_base",
+        F.col("fx_provider").alias("provider"),
+        (double("amount_source") * F.col("fx_rate")).alias("amount_base"),
     )
 
 
 def fx_cross_conversion(spark: SparkSession, folder: str) -> DataFrame:
     """Each booked transaction in euros."""
     tables = Delivery(spark, folder)
-    return currencies.converted_transactions(tables["booked_facts"], rate_book(tables), "EUR").selectExpr(
-        "fact_id", "fx_rate", "fx_rate_date", "fx_provider AS provider", "amount_target AS amount_eur"
-    )
+    converted = currencies.converted_transactions(tables["booked_facts"], rate_book(tables), "EUR")
+    renamed = converted.withColumnsRenamed({"fx_provider": "provider", "amount_target": "amount_eur"})
+    return renamed.select("fact_id", "fx_rate", "fx_rate_date", "provider", "amount_eur")
 
 
 def fx_fact_revaluation(spark: SparkSession, folder: str) -> DataFrame:

@@ -5,8 +5,8 @@ from __future__ import annotations
 from datetime import UTC, datetime
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from costloom.functions.literals import literal
 from costloom.operators import alerts
 from costloom.operators.allocation import unbalanced_sources
 from costloom.operators.centre_tree import subtree_costs
@@ -112,7 +112,7 @@ def indicator_late_refresh(spark: SparkSession, folder: str) -> DataFrame:
     """Each service period as stored at the mid-year close and after the later facts were taken in."""
     tables, store = Delivery(spark, folder), Store.scratch(spark)
     facts, centres, rules = _facts_centres_rules(tables)
-    at_close = cost_model(tables, facts.where(f"loaded_at < {literal(MID_YEAR_CLOSE)}"))
+    at_close = cost_model(tables, facts.where(F.col("loaded_at") < MID_YEAR_CLOSE))
     store_results(store, at_close, tables=[SERVICE_INDICATORS])
     before = store.read(SERVICE_INDICATORS)
     refresh_indicators(store, facts, centres, rules, since=MID_YEAR_CLOSE)

@@ -3,14 +3,16 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from costloom.operators.booking import with_account
+from costloom.operators.conversion import RateBook
 from costloom.operators.ledger import LINE_COLUMNS, LedgerExtract, batch_outcomes, conform_lines, rejected_lines
 from costloom.operators.lineage import checkpointed
-from costloom.operators.mappings import CENTRE, MAPPING_KEY, SERVICE, MappingKind, with_mapping
+from costloom.operators.mappings import CENTRE, SERVICE, MappingBook
 from costloom.plans import ledger
 from costloom.plans.lookups import load_lookups, load_mappings, stored_mappings
-from costloom.queries.common import mappings, rate_book, stored
+from costloom.queries.common import mapping_book, rate_book, stored
 from costloom.reports import loads
 from costloom.session import side_by_side
 from costloom.sources.inputs import Delivery
@@ -18,23 +20,33 @@ from costloom.sources.outputs import LEDGER_BATCHES, LEDGER_STAGING
 from costloom.sources.store import Replace, Store
 
 
-def staged_with_mappings(tables: Delivery, checks: DataFrame | None = None) -> list[DataFrame]:
-    """The staged ledger lines and the current mappings."""
-    extract = LedgerExtract(tables["ledger_entries"])
-    return side_by_side(tables.spark, lambda: extract.staged(checks), lambda: mappings(tables))
+def staged_with_mappings(tables: Delivery) -> tuple[DataFrame, MappingBook]:
+    """The staged ledger lines and the mappings, made ready at the same time."""
+    return side_by_side(tables.spark, LedgerExtract(tables["ledger_entries"]).staged, lambda: mapping_book(tables))
+
+
+def staged_with_lookups(tables: Delivery, checks: DataFrame | None = None) -> tuple[DataFrame, MappingBook, RateBook]:
+    """The staged ledger lines, the mappings and the rates, made ready at the same time."""
+    return side_by_side(
+        tables.spark,
+        lambda: LedgerExtract(tables["ledger_entries"]).staged(checks),
+        lambda: mapping_book(tables),
+        lambda: rate_book(tables).prepared(),
+    )
 
 
 def _conformed(tables: Delivery, checks: DataFrame | None = None) -> DataFrame:
-    return conform_lines(*staged_with_mappings(tables, checks), rate_book(tables))
+    return conform_lines(*staged_with_lookups(tables, checks))
 
 
-def _targets(tables: Delivery, kind: MappingKind, name: str) -> DataFrame:
+def _targets(tables: Delivery, kind: str, name: str) -> DataFrame:
+    lines, mappings = staged_with_mappings(tables)
     gives = {name: "target_code", "mapping_line": "line_no"}
-    mapped = with_mapping(*staged_with_mappings(tables), kind, "transaction_date", **gives)
-    return mapped.selectExpr("batch_no", "source_row_id", *gives)
+    return mappings.look_up(lines, kind, "transaction_date", **gives).select("batch_no", "source_row_id", *gives)
 
 
 def _store_with_staged_batches(tables: Delivery) -> Store:
+    """The first half of a load. Staging needs no mappings or rates, so these load meanwhile."""
     store = Store.scratch(tables.spark)
     side_by_side(
         tables.spark,
@@ -48,27 +60,24 @@ def mapping_load(spark: SparkSession, folder: str) -> DataFrame:
     """The account, centre and service mappings after loading their lines."""
     store = Store.scratch(spark)
     load_mappings(store, Delivery(spark, folder)["ledger_mappings"])
-    return stored_mappings(store).selectExpr(
-        "line_no", *MAPPING_KEY, "valid_to", "target_code", "target_nature", "category_type", "sign_multiplier"
-    )
+    return stored_mappings(store)
 
 
 def ledger_extract(spark: SparkSession, folder: str) -> DataFrame:
     """The actuals of the open calendar in the canonical layout."""
-    return LedgerExtract(Delivery(spark, folder)["ledger_entries"]).lines().selectExpr(*LINE_COLUMNS)
+    return LedgerExtract(Delivery(spark, folder)["ledger_entries"]).lines().select(*LINE_COLUMNS)
 
 
 def ledger_staging(spark: SparkSession, folder: str) -> DataFrame:
     """The staging table: the last version of each line in every sound batch."""
     extract = LedgerExtract(Delivery(spark, folder).as_found("ledger_entries"))
-    staging = stored(Replace(LEDGER_STAGING, extract.staged()))
-    return staging.selectExpr("batch_no", "source_row_id", "* EXCEPT (batch_no, source_row_id, source_system)")
+    return stored(Replace(LEDGER_STAGING, extract.staged())).drop("source_system")
 
 
 def ledger_account_lookup(spark: SparkSession, folder: str) -> DataFrame:
     """Each staged line's account category, nature and magnitude."""
     mapped = with_account(*staged_with_mappings(Delivery(spark, folder)), "transaction_date")
-    return mapped.selectExpr("batch_no", "source_row_id", "category_code", "nature", "category_type", "magnitude")
+    return mapped.select("batch_no", "source_row_id", "category_code", "nature", "category_type", "magnitude")
 
 
 def ledger_centre_lookup(spark: SparkSession, folder: str) -> DataFrame:
@@ -108,7 +117,7 @@ def ledger_load_restart(spark: SparkSession, folder: str) -> DataFrame:
     """Monthly control totals after a load that posted half of its batches and was then run again."""
     tables = Delivery(spark, folder)
     store = _store_with_staged_batches(tables)
-    (halfway,) = store.read(LEDGER_BATCHES).selectExpr("percentile_approx(batch_no, 0.5) - 1").first()
+    (halfway,) = store.read(LEDGER_BATCHES).agg(F.percentile_approx("batch_no", 0.5) - 1).first()
     ledger.post_batches(store, through_batch=halfway)
 
     reopened = Store(spark, store.root)

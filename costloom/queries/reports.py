@@ -118,7 +118,7 @@ def trend_summary(spark: SparkSession, folder: str) -> DataFrame:
 
 def revenue_fact_mart(spark: SparkSession, folder: str) -> DataFrame:
     """Every revenue fact with its English service labels."""
-    return revenue.revenue_mart(*_facts_and_services(Delivery(spark, folder))).selectExpr(
+    return revenue.revenue_mart(*_facts_and_services(Delivery(spark, folder))).select(
         "fact_id",
         "reporting_year",
         "period_id",

@@ -4,21 +4,23 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from costloom.operators.uploads import BUDGET_COUNTS, checked_activity_lines, checked_budget_lines, file_audit
+from costloom.operators.uploads import budget_audit, checked_activity_lines, checked_budget_lines, file_audit
 from costloom.plans.uploads import load_activity, store_budgets, stored_budgets
-from costloom.queries.common import mappings, rate_book
+from costloom.queries.common import mapping_book, rate_book
+from costloom.session import side_by_side
 from costloom.sources.inputs import Delivery
 from costloom.sources.outputs import ACTIVITY_VOLUMES
 from costloom.sources.store import Store
 
 
 def _checked_budgets(tables: Delivery) -> DataFrame:
-    return checked_budget_lines(tables["budget_lines"], mappings(tables), rate_book(tables))
+    lookups = side_by_side(tables.spark, lambda: mapping_book(tables), lambda: rate_book(tables).prepared())
+    return checked_budget_lines(tables["budget_lines"], *lookups)
 
 
 def budget_file_audit(spark: SparkSession, folder: str) -> DataFrame:
     """Whether each budget file can load, and if not, its first fault."""
-    return file_audit(_checked_budgets(Delivery(spark, folder)), **BUDGET_COUNTS)
+    return budget_audit(_checked_budgets(Delivery(spark, folder))).drop("lines_loaded")
 
 
 def budget_load(spark: SparkSession, folder: str) -> DataFrame:
@@ -31,7 +33,7 @@ def budget_load(spark: SparkSession, folder: str) -> DataFrame:
 def activity_file_audit(spark: SparkSession, folder: str) -> DataFrame:
     """Whether each activity file can load, and if not, its first fault."""
     tables = Delivery(spark, folder)
-    return file_audit(checked_activity_lines(tables["activity_lines"], tables["service_lines"]), lines_loaded="true")
+    return file_audit(checked_activity_lines(tables["activity_lines"], tables["service_lines"]))
 
 
 def activity_load(spark: SparkSession, folder: str) -> DataFrame:

@@ -16,7 +16,8 @@ from costloom.session import side_by_side
 from costloom.settings import DEFAULTS
 from costloom.sources import outputs
 from costloom.sources.inputs import COST_CENTRES, SERVICE_LINES, Delivery
-from costloom.sources.store import Replace, Store, Table
+from costloom.sources.store import Replace, Store
+from costloom.sources.table import Table
 
 _OPEN_YEARS = (DEFAULTS.first_year, DEFAULTS.last_year)
 
@@ -30,7 +31,8 @@ def _labels(tables: Delivery) -> DataFrame:
 
 
 def _facts(tables: Delivery) -> DataFrame:
-    return _batch(tables).facts(_labels(tables))
+    batch, current_labels = side_by_side(tables.spark, lambda: _batch(tables), lambda: _labels(tables))
+    return batch.facts(current_labels)
 
 
 def _stored_result(table: Table, rows: DataFrame) -> DataFrame:
@@ -112,7 +114,7 @@ def view_centre_indicators(spark: SparkSession, folder: str) -> DataFrame:
     """The centre indicator table as the views fill it."""
     indicators = view_indicators.view_centre_indicators(_facts(Delivery(spark, folder)))
     table = _stored_result(outputs.CENTRE_INDICATORS, indicators)
-    return table.selectExpr("centre_code", "period_id", *CENTRE_MEASURES, "overhead_share_pct")
+    return table.select("centre_code", "period_id", *CENTRE_MEASURES, "overhead_share_pct")
 
 
 def view_allocation_detail(spark: SparkSession, folder: str) -> DataFrame:
@@ -124,7 +126,7 @@ def view_allocation_detail(spark: SparkSession, folder: str) -> DataFrame:
 def view_service_indicators(spark: SparkSession, folder: str) -> DataFrame:
     """The service indicator table as the views fill it."""
     indicators = view_indicators.view_service_indicators(_facts(Delivery(spark, folder)))
-    return _stored_result(outputs.SERVICE_INDICATORS, indicators).selectExpr(*indicators.columns)
+    return _stored_result(outputs.SERVICE_INDICATORS, indicators).select(*indicators.columns)
 
 
 def view_analytics_run(spark: SparkSession, folder: str) -> DataFrame:
@@ -139,4 +141,5 @@ def view_analytics_run(spark: SparkSession, folder: str) -> DataFrame:
 def family_cost_breakdown(spark: SparkSession, folder: str) -> DataFrame:
     """Each year's centre costs by English family and subfamily."""
     tables = Delivery(spark, folder)
-    return with_doubles(family_breakdown(labels.with_translations(_facts(tables), _labels(tables))))
+    batch, current_labels = side_by_side(spark, lambda: _batch(tables), lambda: _labels(tables))
+    return with_doubles(family_breakdown(labels.with_translations(batch.valid_rows(), current_labels)))

@@ -5,34 +5,36 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from costloom.functions.literals import looked_up
+from costloom.functions.columns import looked_up
+from costloom.functions.periods import reporting_year
 from costloom.operators.alerts import ALERT_RULES
-from costloom.operators.frames import summarise
 from costloom.operators.ranking import numbered_in_ranges
-from costloom.reports.scope import REPORTING_YEAR, in_scope
+from costloom.reports.scope import in_scope
 from costloom.settings import SEVERITIES
 
 
 def alert_worklist(alerts: DataFrame, year: int, period_id: str | None = None) -> DataFrame:
     """The alerts of a year or period, most urgent first, each with what to do about it."""
-    urgency = F.expr(looked_up("severity", {severity: rank for rank, severity in enumerate(SEVERITIES)}))
-    scoped = in_scope(alerts, year, period_id).selectExpr("* EXCEPT (description)", REPORTING_YEAR)
+    scoped = in_scope(alerts, year, period_id).drop("description")
+    urgency = looked_up("severity", {severity: rank for rank, severity in enumerate(SEVERITIES)})
     order = [urgency.asc_nulls_last(), "period_id", "entity_code", "rule_name"]
-    return numbered_in_ranges(scoped, ["reporting_year"], order).selectExpr(
+    return numbered_in_ranges(scoped.select("*", reporting_year()), ["reporting_year"], order).select(
         "position",
-        "* EXCEPT (position, reporting_year)",
-        f"{looked_up('rule_name', {rule.name: rule.priority_class for rule in ALERT_RULES})} AS priority_class",
-        f"{looked_up('rule_name', {rule.name: rule.action for rule in ALERT_RULES})} AS recommended_action",
+        *scoped.columns,
+        looked_up("rule_name", {rule.name: rule.priority_class for rule in ALERT_RULES}).alias("priority_class"),
+        looked_up("rule_name", {rule.name: rule.action for rule in ALERT_RULES}).alias("recommended_action"),
     )
 
 
 def alert_summary(alerts: DataFrame) -> DataFrame:
     """Per year and severity: the number of alerts and of the centres and services they concern."""
-    per_entity = summarise(alerts, [REPORTING_YEAR, "severity", "entity_type", "entity_code"], "count(*) AS alerts")
-    return summarise(
-        per_entity,
-        ["reporting_year", "severity"],
-        "sum(alerts) AS alert_count",
-        "count_if(entity_type = 'OCC') AS centre_count",
-        "count_if(entity_type = 'PSL') AS service_count",
+    return (
+        alerts.groupBy(reporting_year(), "severity", "entity_type", "entity_code")
+        .count()
+        .groupBy("reporting_year", "severity")
+        .agg(
+            F.sum("count").alias("alert_count"),
+            F.count_if(F.col("entity_type") == "OCC").alias("centre_count"),
+            F.count_if(F.col("entity_type") == "PSL").alias("service_count"),
+        )
     )

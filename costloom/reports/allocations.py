@@ -2,15 +2,20 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
 
-from costloom.functions.literals import literal
-from costloom.functions.numbers import agree, percent, ratio, total
+from costloom.functions.numbers import agree, percent, ratio, total, totals_of
+from costloom.functions.periods import reporting_year
 from costloom.operators.cost_model import CostModel
-from costloom.operators.frames import derive, summarise, summarise_levels, union_all
-from costloom.reports.scope import ENGLISH, FRENCH, REPORTING_YEAR, centre_labels, service_labels
+from costloom.operators.frames import union_all
+from costloom.reports.scope import ENGLISH, FRENCH, centre_labels, service_labels
 
-_COST_SUMS = [f"{total(f'{kind}_allocated_cost')} AS {kind}_cost" for kind in ("direct", "indirect", "total")]
+_ALLOCATED = ("direct_allocated_cost", "indirect_allocated_cost", "total_allocated_cost")
+
+
+def _cost_sums() -> list[Column]:
+    return [total(name).alias(name.replace("_allocated", "")) for name in _ALLOCATED]
 
 
 def named_shared_allocation(shared_allocation: DataFrame, centres: DataFrame, language: str = FRENCH) -> DataFrame:
@@ -19,7 +24,7 @@ def named_shared_allocation(shared_allocation: DataFrame, centres: DataFrame, la
     return (
         shared_allocation.join(names.toDF("source_ssc", "source_name"), "source_ssc", "left")
         .join(names.toDF("destination_occ", "destination_name"), "destination_occ", "left")
-        .selectExpr(
+        .select(
             "source_ssc",
             "destination_occ",
             "period_id",
@@ -39,98 +44,94 @@ def named_service_allocation(
     """Phase-2 rows between known centres and services, with their labels."""
     sources = centre_labels(centres, language).withColumnRenamed("centre_code", "source_occ")
     destinations = service_labels(services, language).withColumnRenamed("service_code", "destination_psl")
-    leading = "source_occ, centre_name, destination_psl, service_name, service_category"
     named = service_allocation.join(destinations, "destination_psl").join(sources, "source_occ")
-    return named.selectExpr(*leading.split(", "), f"* EXCEPT ({leading})")
+    labels = (*sources.columns, *destinations.columns)
+    return named.select(*labels, "period_id", "driver_code", "allocation_pct", *_ALLOCATED)
 
 
 def allocation_mix(service_allocation: DataFrame, services: DataFrame, language: str = FRENCH) -> DataFrame:
     """How much of each service's annual cost is direct and how much indirect."""
-    annual = summarise(service_allocation, [REPORTING_YEAR, "destination_psl AS service_code"], *_COST_SUMS)
-    return annual.join(service_labels(services, language), "service_code").selectExpr(
-        "reporting_year",
-        "service_code",
-        "service_category",
-        "service_name",
-        "direct_cost",
-        "indirect_cost",
-        "total_cost",
-        f"{percent('direct_cost', 'total_cost')} AS direct_pct",
-        f"{percent('indirect_cost', 'total_cost')} AS indirect_pct",
+    return (
+        service_allocation.groupBy(reporting_year(), F.col("destination_psl").alias("service_code"))
+        .agg(*_cost_sums())
+        .join(service_labels(services, language), "service_code")
+        .select(
+            "reporting_year",
+            "service_code",
+            "service_category",
+            "service_name",
+            "direct_cost",
+            "indirect_cost",
+            "total_cost",
+            percent("direct_cost", "total_cost").alias("direct_pct"),
+            percent("indirect_cost", "total_cost").alias("indirect_pct"),
+        )
     )
 
 
 def allocation_matrix(named_allocation: DataFrame) -> DataFrame:
     """``named_service_allocation`` as direct, indirect and total cost per category and service name."""
-    return summarise(named_allocation, ["service_category", "service_name"], *_COST_SUMS)
+    return named_allocation.groupBy("service_category", "service_name").agg(*_cost_sums())
 
 
 def flow_links(
     named_allocation: DataFrame, measure: str = "total_allocated_cost", root: str = "Total Allocated Cost"
 ) -> DataFrame:
     """``named_service_allocation`` as flows from the total to centres, on to categories and on to services."""
-    sums = summarise_levels(
-        named_allocation,
-        [["centre_name"], ["centre_name", "service_category"], ["service_category", "service_name"]],
-        "3 - grouping(service_category) - grouping(service_name) AS level",
-        f"{total(measure)} AS value",
+    centre, category, service = stops = "centre_name", "service_category", "service_name"
+    sums = named_allocation.groupingSets([[centre], [centre, category], [category, service]], *stops).agg(
+        (3 - F.grouping(category) - F.grouping(service)).alias("level"), total(measure).alias("value")
     )
-    stops = f"{literal(root)}, centre_name, service_category, service_name"
-    return sums.selectExpr("level", f"elt(level, {stops}) AS source", f"elt(level + 1, {stops}) AS target", "value")
+    path, level = F.array(F.lit(root), *stops), F.col("level")
+    return sums.select(level, path[level - 1].alias("source"), path[level].alias("target"), "value")
 
 
 def conservation(model: CostModel) -> DataFrame:
     """Per period, the cost at each stage of allocation, and whether each stage passed all of it on."""
-    stages = union_all(
-        [
-            model.totals.selectExpr(
-                "period_id",
-                "cost AS booked_cost",
-                "IF(tier = 'SSC', cost, 0) AS ssc_cost",
-                "IF(tier = 'OCC', coalesce(direct_cost, 0), 0) AS direct_cost",
-            ),
-            model.shared_allocation.selectExpr("period_id", "allocated_indirect_cost AS phase1_sent"),
-            model.centre_costs.selectExpr(
-                "period_id", "allocated_ssc_cost AS phase1_received", "total_occ_cost AS centre_total"
-            ),
-            model.service_allocation.selectExpr("period_id", "total_allocated_cost AS service_total"),
-        ]
-    )
-    sums = summarise(
-        stages,
-        ["period_id"],
-        *(f"{total(name)} AS {name}" for name in ("booked_cost", "ssc_cost", "direct_cost")),
-        f"{total('booked_cost - ssc_cost - direct_cost')} AS excluded_cost",
-        *(f"{total(name)} AS {name}" for name in ("phase1_sent", "phase1_received", "centre_total", "service_total")),
-        "count(booked_cost) > 0 AS has_cost",
+    tier, booked = F.col("tier"), F.col("cost")
+    shared = F.when(tier == "SSC", booked).otherwise(0)
+    direct = F.when(tier == "OCC", F.zeroifnull("direct_cost")).otherwise(0)
+    stages = union_all([model.totals, model.shared_allocation, model.centre_costs, model.service_allocation])
+    sums = stages.groupBy("period_id").agg(
+        F.sum(booked).alias("booked_cost"),
+        total(shared).alias("ssc_cost"),
+        total(direct).alias("direct_cost"),
+        total(booked - shared - direct).alias("excluded_cost"),
+        total("allocated_indirect_cost").alias("phase1_sent"),
+        total("allocated_ssc_cost").alias("phase1_received"),
+        total("total_occ_cost").alias("centre_total"),
+        total("total_allocated_cost").alias("service_total"),
     )
-    return derive(
-        sums.where("has_cost").drop("has_cost"),
-        all_sent=agree("ssc_cost", "phase1_sent"),
-        all_received=agree("phase1_sent", "phase1_received"),
-        all_attributed=agree("centre_total", "service_total"),
+    return sums.where("booked_cost IS NOT NULL").withColumns(
+        {
+            "all_sent": agree("ssc_cost", "phase1_sent"),
+            "all_received": agree("phase1_sent", "phase1_received"),
+            "all_attributed": agree("centre_total", "service_total"),
+        }
     )
 
 
 def what_if(model: CostModel, proposed_set: str) -> DataFrame:
     """Each service's annual cost and recovery under the model's rules and under ``proposed_set``."""
-    revenue = model.totals.where("revenue IS NOT NULL").selectExpr(
-        "entity_code AS service_code", "period_id", "revenue AS actual_revenue"
-    )
-    costs = (
-        each.service_allocation.selectExpr(
-            "destination_psl AS service_code", "period_id", f"total_allocated_cost AS {name}"
+
+    def cost_as(name: str, allocation: DataFrame) -> DataFrame:
+        return allocation.withColumnsRenamed({"destination_psl": "service_code", "total_allocated_cost": name})
+
+    revenue, active, proposed = F.col("actual_revenue"), F.col("cost_active"), F.col("cost_proposed")
+    amounts = [
+        model.revenue_facts.withColumnsRenamed({"entity_code": "service_code", "amount": "actual_revenue"}),
+        cost_as("cost_active", model.service_allocation),
+        cost_as("cost_proposed", model.under(proposed_set).service_allocation),
+    ]
+    return (
+        union_all(amounts)
+        .groupBy("service_code", reporting_year())
+        .agg(*totals_of("actual_revenue", "cost_active", "cost_proposed"))
+        .withColumns(
+            {
+                "recovery_active": ratio(revenue, active),
+                "recovery_proposed": ratio(revenue, proposed),
+                "turns_to_deficit": (revenue >= active) & (revenue < proposed),
+            }
         )
-        for name, each in (("cost_active", model), ("cost_proposed", model.under(proposed_set)))
-    )
-    annual = summarise(
-        union_all([revenue, *costs]),
-        ["service_code", REPORTING_YEAR],
-        *(f"{total(name)} AS {name}" for name in ("actual_revenue", "cost_active", "cost_proposed")),
-    )
-    return derive(
-        annual,
-        recovery_active=ratio("actual_revenue", "cost_active"),
-        recovery_proposed=ratio("actual_revenue", "cost_proposed"),
-        turns_to_deficit="actual_revenue >= cost_active AND actual_revenue < cost_proposed",
     )

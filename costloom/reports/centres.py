@@ -4,90 +4,81 @@ from __future__ import annotations
 
 import logging
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from costloom.functions.literals import literal
-from costloom.functions.numbers import money, percent, percent_or_zero, ratio, total, total_or_null
+from costloom.functions.numbers import money, percent, percent_or_zero, ratio, total, total_or_null, totals_of
+from costloom.functions.periods import reporting_year
 from costloom.operators.allocation import direct_cost_and_budget
-from costloom.operators.frames import derive, summarise, summarise_levels
-from costloom.operators.indicators import CENTRE_MEASURES, CENTRE_RATIOS
+from costloom.operators.indicators import CENTRE_MEASURES, centre_ratios
 from costloom.operators.ranking import numbered, numbered_in_ranges
 from costloom.operators.view_indicators import base_totals
-from costloom.reports.scope import ENGLISH, REPORTING_YEAR, centre_labels, in_scope, label_in
+from costloom.reports.scope import ENGLISH, centre_labels, in_scope, label_in
 
 log = logging.getLogger(__name__)
 
 UNNAMED_SUBFAMILY = "Sub-family"
 
-_LEVEL = "IF(grouping(centre_code) = 1, 'TOTAL', 'CENTRE') AS level"
+
+def _per_centre_and_in_total(rows: DataFrame, key: str, *sums: Column) -> DataFrame:
+    """Sums per ``key`` at ``level`` CENTRE, and at level TOTAL with an empty centre code."""
+    level = F.when(F.grouping("centre_code") == 1, "TOTAL").otherwise("CENTRE")
+    both_levels = rows.groupingSets([[key, "centre_code"], [key]], key, "centre_code")
+    return both_levels.agg(level.alias("level"), *sums).fillna({"centre_code": ""})
 
 
 def centre_rollup(
     indicators: DataFrame, centres: DataFrame, year: int, period_id: str | None = None, language: str = ENGLISH
 ) -> DataFrame:
     """One row per centre for a year or period. A measure that is null throughout stays null."""
-    sums = summarise(
-        in_scope(indicators, year, period_id),
-        ["centre_code"],
-        *(f"{total_or_null(name)} AS {name}" for name in CENTRE_MEASURES),
-    )
-    return sums.join(centre_labels(centres, language), "centre_code").selectExpr(
-        "centre_code",
-        "centre_name",
-        *CENTRE_MEASURES,
-        *(f"{formula} AS {name}" for name, formula in CENTRE_RATIOS.items()),
-        f"{ratio('total_direct_cost', 'budget_direct')} AS budget_consumption",
+    return (
+        in_scope(indicators, year, period_id)
+        .groupBy("centre_code")
+        .agg(*(total_or_null(name).alias(name) for name in CENTRE_MEASURES))
+        .join(centre_labels(centres, language), "centre_code")
+        .select("centre_code", "centre_name", *CENTRE_MEASURES)
+        .withColumns({**centre_ratios(), "budget_consumption": ratio("total_direct_cost", "budget_direct")})
     )
 
 
 def cost_headlines(indicators: DataFrame) -> DataFrame:
     """Each year's direct, indirect and total cost of all centres, their number and the average per centre."""
-    sums = summarise(
-        indicators,
-        [REPORTING_YEAR],
-        f"{total('total_direct_cost')} AS direct_cost",
-        f"{total('allocated_ssc_cost')} AS indirect_cost",
-        f"{total('total_occ_cost')} AS total_cost",
-        "count(DISTINCT centre_code) AS centre_count",
+    sums = indicators.groupBy(reporting_year()).agg(
+        total("total_direct_cost").alias("direct_cost"),
+        total("allocated_ssc_cost").alias("indirect_cost"),
+        total("total_occ_cost").alias("total_cost"),
+        F.count_distinct("centre_code").alias("centre_count"),
     )
-    return derive(sums, average_cost=money(ratio("total_cost", "centre_count")))
+    return sums.withColumn("average_cost", money(ratio("total_cost", "centre_count")))
 
 
 def cost_ranking(indicators: DataFrame) -> DataFrame:
     """Each year's centres from dearest to cheapest, with their shares and the year's total and average."""
-    annual = summarise(indicators, [REPORTING_YEAR, "centre_code"], f"{total('total_occ_cost')} AS total_cost")
-    ranked = derive(
-        numbered(annual, ["reporting_year"], "total_cost DESC, centre_code"),
-        year_total="sum(total_cost) OVER (PARTITION BY reporting_year)",
-        centre_count="count(*) OVER (PARTITION BY reporting_year)",
+    annual = indicators.groupBy(reporting_year(), "centre_code").agg(total("total_occ_cost").alias("total_cost"))
+    year = Window.partitionBy("reporting_year")
+    ranked = numbered(annual, ["reporting_year"], [F.desc("total_cost"), "centre_code"]).withColumns(
+        {"year_total": F.sum("total_cost").over(year), "centre_count": F.count("*").over(year)}
     )
-    return ranked.selectExpr(
+    return ranked.select(
         "reporting_year",
         "centre_code",
         "position",
         "total_cost",
-        f"{percent_or_zero('total_cost', 'year_total')} AS share_pct",
+        percent_or_zero("total_cost", "year_total").alias("share_pct"),
         "year_total",
         "centre_count",
-        f"{money(ratio('year_total', 'centre_count'))} AS average_cost",
+        money(ratio("year_total", "centre_count")).alias("average_cost"),
     )
 
 
 def cost_type_split(rollup: DataFrame) -> DataFrame:
     """A ``centre_rollup`` as direct and indirect rows per centre, and the positive totals with their shares."""
-    long_form = rollup.selectExpr(
-        "centre_code", "stack(2, 'DIRECT', total_direct_cost, 'INDIRECT', allocated_ssc_cost) AS (cost_type, amount)"
-    )
-    levels = [["cost_type", "centre_code"], ["cost_type"]]
-    sums = summarise_levels(long_form, levels, _LEVEL, f"{total('amount')} AS amount")
-    return sums.where("level = 'CENTRE' OR amount > 0").selectExpr(
-        "level",
-        "coalesce(centre_code, '') AS centre_code",
-        "cost_type",
-        "amount",
-        f"IF(level = 'TOTAL', {percent('amount', 'sum(amount) OVER (PARTITION BY level)')}, NULL) AS share_pct",
-    )
+    cost_types = [F.col("total_direct_cost").alias("DIRECT"), F.col("allocated_ssc_cost").alias("INDIRECT")]
+    long_form = rollup.unpivot("centre_code", cost_types, "cost_type", "amount")
+    sums = _per_centre_and_in_total(long_form, "cost_type", *totals_of("amount"))
+    share = F.when(F.col("level") == "TOTAL", percent("amount", F.sum("amount").over(Window.partitionBy("level"))))
+    shown = sums.where("level = 'CENTRE' OR amount > 0")
+    return shown.select("level", "centre_code", "cost_type", "amount", share.alias("share_pct"))
 
 
 def budget_vs_actual(facts: DataFrame, centres: DataFrame, year: int, period_id: str | None = None) -> DataFrame:
@@ -97,22 +88,19 @@ def budget_vs_actual(facts: DataFrame, centres: DataFrame, year: int, period_id:
     """
     if facts.where("fact_type = 'COST_BUDGET'").isEmpty():
         log.warning("The source has no cost budgets at all; variances equal the actual cost")
-    per_centre = direct_cost_and_budget(in_scope(facts, year, period_id), REPORTING_YEAR)
-    sums = summarise_levels(
-        per_centre.join(centres.where("tier = 'OCC'"), "centre_code"),
-        [["reporting_year", "centre_code"], ["reporting_year"]],
-        _LEVEL,
-        *(f"{total(name)} AS {name}" for name in ("actual", "budget")),
-    )
-    consumption = ratio("actual", "budget")
-    return numbered(sums, ["reporting_year"], "level = 'CENTRE', actual - budget DESC, centre_code").selectExpr(
+    per_centre = direct_cost_and_budget(in_scope(facts, year, period_id), reporting_year())
+    operating = per_centre.join(centres.where("tier = 'OCC'"), "centre_code")
+    sums = _per_centre_and_in_total(operating, "reporting_year", *totals_of("actual", "budget"))
+
+    is_total, variance = F.col("level") == "TOTAL", F.col("actual") - F.col("budget")
+    return numbered(sums, ["reporting_year"], [is_total.desc(), variance.desc(), "centre_code"]).select(
         "level",
-        "coalesce(centre_code, '') AS centre_code",
-        "position - 1 AS position",
+        "centre_code",
+        (F.col("position") - 1).alias("position"),
         "actual",
         "budget",
-        "actual - budget AS variance",
-        f"IF(level = 'TOTAL', coalesce({consumption}, 0), {consumption}) AS consumption",
+        variance.alias("variance"),
+        F.coalesce(ratio("actual", "budget"), F.when(is_total, 0.0)).alias("consumption"),
     )
 
 
@@ -121,11 +109,12 @@ def family_breakdown(view_facts: DataFrame, language: str = ENGLISH) -> DataFram
 
     Labels are translated before grouping, so spellings with one translation merge.
     """
-    labelled = derive(
-        view_facts.where("measure_type = 'COST_CENTRE_COST' AND family IS NOT NULL"),
-        family=label_in("family", language),
-        subfamily=f"coalesce({label_in('subfamily', language)}, {literal(UNNAMED_SUBFAMILY)})",
+    labelled = view_facts.where("measure_type = 'COST_CENTRE_COST' AND family IS NOT NULL").withColumns(
+        {
+            "family": label_in("family", language),
+            "subfamily": F.coalesce(label_in("subfamily", language), F.lit(UNNAMED_SUBFAMILY)),
+        }
     )
-    sums = base_totals(labelled, ["reporting_year", "family", "subfamily"], amount="amount_source")
+    sums = base_totals(labelled, ["reporting_year", "family", "subfamily"], amount=F.col("amount_source"))
     ranked = numbered_in_ranges(sums, ["reporting_year"], [F.desc("amount"), "family", "subfamily"])
-    return derive(ranked, amount=money("amount"), position="CAST(position AS INT)")
+    return ranked.withColumns({"amount": money("amount"), "position": F.col("position").cast("int")})

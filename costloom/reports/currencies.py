@@ -3,12 +3,13 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
-from costloom.functions.literals import literal
+from costloom.functions.numbers import double
 from costloom.functions.periods import period_end
 from costloom.functions.text import folded
 from costloom.operators.conversion import RateBook
-from costloom.operators.frames import derive, for_each_period, summarise, union_all
+from costloom.operators.frames import for_each_period, union_all
 from costloom.operators.lineage import checkpointed
 from costloom.settings import RATE_POLICIES
 
@@ -17,9 +18,9 @@ _IS_TRANSACTION = "fact_type IN ('COST', 'REVENUE')"
 
 def converted_transactions(facts: DataFrame, rates: RateBook, target: str) -> DataFrame:
     """Cost and revenue facts with their original amounts converted into ``target`` as ``amount_target``."""
-    transactions = derive(facts.where(_IS_TRANSACTION), source_currency=folded("source_currency"))
-    rated = rates.on_date(transactions, "source_currency", "transaction_date", literal(target))
-    return derive(rated, amount_target="CAST(amount_source AS DOUBLE) * fx_rate")
+    transactions = facts.where(_IS_TRANSACTION).withColumn("source_currency", folded("source_currency"))
+    rated = rates.on_date(transactions, "source_currency", "transaction_date", F.lit(target))
+    return rated.withColumn("amount_target", double("amount_source") * F.col("fx_rate"))
 
 
 def revaluation(facts: DataFrame, rates: RateBook) -> DataFrame:
@@ -29,38 +30,39 @@ def revaluation(facts: DataFrame, rates: RateBook) -> DataFrame:
     A fact in the base currency needs no rate, and so no date.
     """
     key = ["fact_type", "period_id", "source_currency"]
-    daily = summarise(
-        facts.where(_IS_TRANSACTION),
-        [*key, "transaction_date", "amount_source IS NULL AS lacks_amount"],
-        "count(*) AS fact_rows",
-        "sum(amount) AS booked",
-        "sum(amount_source) AS original",
+    daily = (
+        facts.where(_IS_TRANSACTION)
+        .groupBy(*key, "transaction_date", F.isnull("amount_source").alias("lacks_amount"))
+        .agg(F.count("*").alias("fact_rows"), F.sum("amount").alias("booked"), F.sum("amount_source").alias("original"))
+        .withColumn("source_currency", F.coalesce(folded("source_currency"), F.lit("")))
     )
-    daily = derive(daily, source_currency=f"coalesce({folded('source_currency')}, '')")
-    restated = f"CAST(original AS DOUBLE) * IF(source_currency = {literal(rates.settings.base_currency)}, 1, fx_rate)"
-    return summarise(
-        rates.on_date(daily, "source_currency", "transaction_date"),
-        key,
-        "sum(fact_rows) AS fact_rows",
-        f"sum(IF({restated} IS NULL, fact_rows, 0)) AS unconverted_rows",
-        "sum(booked) AS booked_amount",
-        f"sum(coalesce({restated}, booked)) AS restated_amount",
+    rate = F.when(F.col("source_currency") == rates.settings.base_currency, 1.0).otherwise(F.col("fx_rate"))
+    restated = double("original") * rate
+    return (
+        rates.on_date(daily, "source_currency", "transaction_date")
+        .groupBy(key)
+        .agg(
+            F.sum("fact_rows").alias("fact_rows"),
+            F.sum(F.when(restated.isNull(), F.col("fact_rows")).otherwise(0)).alias("unconverted_rows"),
+            F.sum("booked").alias("booked_amount"),
+            F.sum(F.coalesce(restated, double("booked"))).alias("restated_amount"),
+        )
     )
 
 
 def annual_totals_in_display_currencies(normalised: DataFrame, rates: RateBook) -> DataFrame:
     """View totals per measure, year and currency, in each display currency under each annual rate policy."""
     key = ["measure_type", "reporting_year", "source_currency"]
-    totals = checkpointed(summarise(normalised, key, "CAST(sum(amount_source) AS DOUBLE) AS amount_source"))
-    wanted = totals.selectExpr("*", f"explode({literal(rates.settings.display_currencies)}) AS target_currency")
+    totals = checkpointed(normalised.groupBy(key).agg(double(F.sum("amount_source")).alias("amount_source")))
+    wanted = totals.withColumn("target_currency", F.explode(F.lit(list(rates.settings.display_currencies))))
     return union_all(
-        rates.for_year(wanted, "source_currency", "reporting_year", "target_currency", policy).selectExpr(
+        rates.for_year(wanted, "source_currency", "reporting_year", "target_currency", policy).select(
             *key,
             "target_currency",
-            f"{literal(policy)} AS policy",
+            F.lit(policy).alias("policy"),
             "amount_source",
             "fx_rate",
-            "amount_source * fx_rate AS amount_target",
+            (F.col("amount_source") * F.col("fx_rate")).alias("amount_target"),
         )
         for policy in RATE_POLICIES
     )
@@ -68,7 +70,7 @@ def annual_totals_in_display_currencies(normalised: DataFrame, rates: RateBook)
 
 def display_rates(periods: DataFrame, rates: RateBook) -> DataFrame:
     """For every period and quoted currency, the rate at which base figures are shown in that currency."""
-    requests = for_each_period(rates.currencies.toDF("requested_currency"), periods).selectExpr(
-        "period_id", "requested_currency", f"{period_end('period_id')} AS period_end"
+    requests = for_each_period(rates.currencies.toDF("requested_currency"), periods).select(
+        "period_id", "requested_currency", period_end("period_id").alias("period_end")
     )
     return rates.for_display(requests, "requested_currency", "period_end")

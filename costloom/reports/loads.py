@@ -6,41 +6,42 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from costloom.functions.periods import month_period
-from costloom.operators.frames import summarise, union_all
+from costloom.operators.frames import union_all
 from costloom.operators.lineage import written_out
 from costloom.operators.ranking import numbered, numbered_in_ranges
 
 
-def recent_activity(
-    batches: DataFrame, rejects: DataFrame, batch_count: int = 20, issue_count: int = 100
-) -> DataFrame:
+def recent_activity(batches: DataFrame, rejects: DataFrame, batch_count: int = 20, issue_count: int = 100) -> DataFrame:
     """The newest batches and the newest rejected lines, as two numbered lists."""
-    newest_batches = batches.selectExpr("'BATCH' AS kind", "batch_no", "status AS detail", "rows_rejected")
-    newest_issues = rejects.selectExpr(
-        "'ISSUE' AS kind", "batch_no", "arrival_no", "source_row_id", "issue_type AS detail", "1L AS rows_rejected"
+    newest_first = [F.desc("batch_no"), F.desc("arrival_no")]
+    newest_batches = (
+        batches.orderBy(F.desc("batch_no"))
+        .limit(batch_count)
+        .withColumns({"kind": F.lit("BATCH"), "detail": F.col("status")})
     )
-    lists = union_all(
-        [
-            newest_batches.orderBy("batch_no", ascending=False).limit(batch_count),
-            newest_issues.orderBy("batch_no", "arrival_no", ascending=False).limit(issue_count),
-        ]
-    )
-    return numbered(lists, ["kind"], "batch_no DESC, arrival_no DESC").selectExpr(
-        "kind", "position", "batch_no", "source_row_id", "detail", "rows_rejected"
+    newest_issues = (
+        rejects.orderBy(newest_first)
+        .limit(issue_count)
+        .withColumns({"kind": F.lit("ISSUE"), "detail": F.col("issue_type"), "rows_rejected": F.lit(1)})
     )
+    lists = numbered(union_all([newest_batches, newest_issues]), ["kind"], newest_first)
+    return lists.select("kind", "position", "batch_no", "source_row_id", "detail", "rows_rejected")
 
 
 def ledger_control_totals(facts: DataFrame, rejects: DataFrame) -> DataFrame:
     """Facts, amounts and issues per month: a load that lost or doubled lines shows here."""
-    issues = rejects.selectExpr(f"{month_period('transaction_date')} AS period_id", "issue_type")
-    return summarise(
-        union_all([facts, issues]),
-        ["period_id"],
-        "count_if(nature = 'COST') AS cost_rows",
-        "count_if(nature = 'REVENUE') AS revenue_rows",
-        "sum(IF(nature = 'COST', amount_base, 0)) AS cost_base",
-        "sum(IF(nature = 'REVENUE', amount_base, 0)) AS revenue_base",
-        "count(issue_type) AS issue_rows",
+    issues = rejects.select(month_period("transaction_date").alias("period_id"), "issue_type")
+    is_cost, is_revenue, amount = F.col("nature") == "COST", F.col("nature") == "REVENUE", F.col("amount_base")
+    return (
+        union_all([facts, issues])
+        .groupBy("period_id")
+        .agg(
+            F.count_if(is_cost).alias("cost_rows"),
+            F.count_if(is_revenue).alias("revenue_rows"),
+            F.sum(F.when(is_cost, amount).otherwise(0)).alias("cost_base"),
+            F.sum(F.when(is_revenue, amount).otherwise(0)).alias("revenue_base"),
+            F.count("issue_type").alias("issue_rows"),
+        )
     )
 
 
@@ -50,22 +51,26 @@ def unmapped_keys(conformed: DataFrame) -> DataFrame:
     ``never_loaded_lines`` leaves out lines of which another version did load, so it counts what
     the books really lack.
     """
-    outcomes = written_out(conformed.selectExpr("source_row_id", "issue_type", "lookup_key", "transaction_date"))
-    blocked = summarise(
-        outcomes.where("issue_type IS NOT NULL"),
-        ["issue_type", "lookup_key", "source_row_id"],
-        "count(*) AS rejected_rows",
-        "min(transaction_date) AS first_date",
-        "max(transaction_date) AS last_date",
+    outcomes = written_out(conformed.select("source_row_id", "issue_type", "lookup_key", "transaction_date"))
+    loaded = outcomes.where("issue_type IS NULL").select("source_row_id", F.lit(True).alias("has_loaded")).distinct()
+    blocked_lines = (
+        outcomes.where("issue_type IS NOT NULL")
+        .groupBy("issue_type", "lookup_key", "source_row_id")
+        .agg(
+            F.count("*").alias("rejected_rows"),
+            F.min("transaction_date").alias("first_date"),
+            F.max("transaction_date").alias("last_date"),
+        )
     )
-    loaded = outcomes.where("issue_type IS NULL").selectExpr("source_row_id", "true AS has_loaded").distinct()
-    keys = summarise(
-        blocked.join(loaded, "source_row_id", "left"),
-        ["issue_type", "lookup_key"],
-        "sum(rejected_rows) AS rejected_rows",
-        "count(*) AS blocked_lines",
-        "count_if(has_loaded IS NULL) AS never_loaded_lines",
-        "min(first_date) AS first_date",
-        "max(last_date) AS last_date",
+    keys = (
+        blocked_lines.join(loaded, "source_row_id", "left")
+        .groupBy("issue_type", "lookup_key")
+        .agg(
+            F.sum("rejected_rows").alias("rejected_rows"),
+            F.count("*").alias("blocked_lines"),
+            F.count_if(F.isnull("has_loaded")).alias("never_loaded_lines"),
+            F.min("first_date").alias("first_date"),
+            F.max("last_date").alias("last_date"),
+        )
     )
     return numbered_in_ranges(keys, ["issue_type"], [F.desc("blocked_lines"), "lookup_key"])

@@ -2,18 +2,18 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
+from pyspark.sql import functions as F
 
-from costloom.functions.literals import literal
-from costloom.functions.numbers import percent, percent_or_zero, total
-from costloom.operators.frames import derive, summarise, summarise_levels, union_all
+from costloom.functions.columns import ColumnOrName
+from costloom.functions.numbers import percent, percent_or_zero, total, totals_of
+from costloom.functions.periods import reporting_year
 from costloom.operators.lineage import checkpointed
 from costloom.operators.ranking import top_rows
 from costloom.quality.reconciliation import warn_if_apart
-from costloom.reports.scope import ENGLISH, FRENCH, OTHERS, REPORTING_YEAR, of_known_services, service_labels, tidy
+from costloom.reports.scope import ENGLISH, FRENCH, OTHERS, of_known_services, service_labels, tidy
 
 _TREE_LEVELS = ("service_category", "service_name", "account")
-_REVENUE = f"{total('revenue')} AS revenue"
 
 
 def _revenue_facts(facts: DataFrame) -> DataFrame:
@@ -21,43 +21,48 @@ def _revenue_facts(facts: DataFrame) -> DataFrame:
     return facts.where("fact_type = 'REVENUE'").withColumnsRenamed(names)
 
 
-def _revenue_by(facts: DataFrame, key: str) -> DataFrame:
-    return summarise(_revenue_facts(facts), [key, "service_code"], f"{total('amount_base')} AS revenue")
+def _revenue_by(facts: DataFrame, key: ColumnOrName) -> DataFrame:
+    return _revenue_facts(facts).groupBy(key, "service_code").agg(total("amount_base").alias("revenue"))
 
 
 def _with_tidy_labels(totals: DataFrame, services: DataFrame, language: str) -> DataFrame:
     labelled = totals.join(service_labels(services, language), "service_code", "left")
-    return derive(labelled, service_category=tidy("service_category"), service_name=tidy("service_name"))
+    return labelled.withColumns({name: tidy(name) for name in ("service_category", "service_name")})
 
 
 def revenue_mart(facts: DataFrame, services: DataFrame, language: str = ENGLISH) -> DataFrame:
     """Every revenue fact exactly once, with its service's labels; null for an unknown service."""
     labelled = _revenue_facts(facts).join(service_labels(services, language), "service_code", "left")
-    return labelled.selectExpr("* EXCEPT (fact_type)", REPORTING_YEAR)
+    return labelled.withColumn("reporting_year", reporting_year()).drop("fact_type")
 
 
 def top_services(facts: DataFrame, services: DataFrame, count: int = 10, language: str = ENGLISH) -> DataFrame:
     """Each year's known services with the most revenue."""
-    annual = _revenue_by(facts, REPORTING_YEAR).join(service_labels(services, language), "service_code")
-    leaders = top_rows(annual, ["reporting_year"], "revenue DESC, service_code", count)
-    return leaders.selectExpr("reporting_year", "position", "service_code", "service_name", "revenue")
+    annual = _revenue_by(facts, reporting_year()).join(service_labels(services, language), "service_code")
+    leaders = top_rows(annual, ["reporting_year"], [F.desc("revenue"), "service_code"], count)
+    return leaders.select("reporting_year", "position", "service_code", "service_name", "revenue")
 
 
 def category_shares(facts: DataFrame, services: DataFrame, language: str = FRENCH) -> DataFrame:
     """Each category's share of a year's revenue, among the categories that earned any."""
-    annual = _with_tidy_labels(_revenue_by(facts, REPORTING_YEAR), services, language)
-    earning = summarise(annual, ["reporting_year", "service_category"], _REVENUE).where("revenue > 0")
-    return derive(earning, share_pct=percent("revenue", "sum(revenue) OVER (PARTITION BY reporting_year)"))
+    return (
+        _with_tidy_labels(_revenue_by(facts, reporting_year()), services, language)
+        .groupBy("reporting_year", "service_category")
+        .agg(*totals_of("revenue"))
+        .where("revenue > 0")
+        .withColumn("share_pct", percent("revenue", F.sum("revenue").over(Window.partitionBy("reporting_year"))))
+    )
 
 
 def product_mix(facts: DataFrame, services: DataFrame, language: str = FRENCH) -> DataFrame:
     """Each product's share of its category's revenue in a year."""
-    annual = _with_tidy_labels(_revenue_by(facts, REPORTING_YEAR), services, language)
-    products = derive(
-        summarise(annual, ["reporting_year", "service_category", "service_name"], _REVENUE),
-        category_revenue="sum(revenue) OVER (PARTITION BY reporting_year, service_category)",
+    return (
+        _with_tidy_labels(_revenue_by(facts, reporting_year()), services, language)
+        .groupBy("reporting_year", "service_category", "service_name")
+        .agg(*totals_of("revenue"))
+        .withColumn("category_revenue", F.sum("revenue").over(Window.partitionBy("reporting_year", "service_category")))
+        .withColumn("share_pct", percent("revenue", "category_revenue"))
     )
-    return derive(products, share_pct=percent("revenue", "category_revenue"))
 
 
 def revenue_summary(facts: DataFrame, indicators: DataFrame, services: DataFrame, language: str = FRENCH) -> DataFrame:
@@ -65,17 +70,20 @@ def revenue_summary(facts: DataFrame, indicators: DataFrame, services: DataFrame
 
     Logs a warning if a year's categories do not add up to its booked revenue.
     """
-    annual = checkpointed(_revenue_by(facts, REPORTING_YEAR))
-    known = of_known_services(indicators, services)
-    costs = summarise(known, [REPORTING_YEAR, "service_code"], "sum(total_attributed_cost) AS cost")
+    annual = checkpointed(_revenue_by(facts, reporting_year()))
+    costs = (
+        of_known_services(indicators, services)
+        .groupBy(reporting_year(), "service_code")
+        .agg(F.sum("total_attributed_cost").alias("allocated_cost"))
+    )
     summary = checkpointed(
-        summarise(
-            _with_tidy_labels(annual, services, language).join(costs, ["reporting_year", "service_code"], "left"),
-            ["reporting_year", "service_category"],
-            _REVENUE,
-            f"{total('cost')} AS allocated_cost",
-            f"{total('revenue')} - {total('cost')} AS net",
-            "count(*) AS service_count",
+        _with_tidy_labels(annual, services, language)
+        .join(costs, ["reporting_year", "service_code"], "left")
+        .groupBy("reporting_year", "service_category")
+        .agg(
+            *totals_of("revenue", "allocated_cost"),
+            (total("revenue") - total("allocated_cost")).alias("net"),
+            F.count("*").alias("service_count"),
         )
     )
     warn_if_apart("Revenue by category", summary, annual, "revenue", ["reporting_year"])
@@ -84,41 +92,43 @@ def revenue_summary(facts: DataFrame, indicators: DataFrame, services: DataFrame
 
 def revenue_headlines(summary: DataFrame) -> DataFrame:
     """A ``revenue_summary`` per year: revenue, the cost of the services that earned it, net and margin."""
-    sums = summarise(
-        summary,
-        ["reporting_year"],
-        *(f"{total(name)} AS {name}" for name in ("revenue", "allocated_cost", "net")),
-        "count(*) AS category_count",
-        "sum(service_count) AS service_count",
+    sums = summary.groupBy("reporting_year").agg(
+        *totals_of("revenue", "allocated_cost", "net"),
+        F.count("*").alias("category_count"),
+        F.sum("service_count").alias("service_count"),
     )
-    return derive(sums, margin_pct=percent_or_zero("net", "revenue"))
+    return sums.withColumn("margin_pct", percent_or_zero("net", "revenue"))
 
 
 def _branches(leaves: DataFrame, count: int) -> DataFrame:
     """The nodes below the root, each as the labels of its ``parent``, its own label and its sum.
 
     A node's rank among its siblings does not depend on its parent's rank, so all levels are
-    summed and ranked at once. Nodes below one that merges into a remainder are then dropped.
+    summed and ranked at once. A node is shown if all nodes above it lead among their siblings,
+    and merges into the remainder unless it leads too.
     """
-    depths = range(1, len(_TREE_LEVELS) + 1)
+    path = F.col("path")
     nodes = checkpointed(
-        summarise_levels(leaves, [_TREE_LEVELS[:depth] for depth in depths], _REVENUE).selectExpr(
-            f"array_compact(array({', '.join(_TREE_LEVELS)})) AS path",
-            "slice(path, 1, size(path) - 1) AS parent",
-            "element_at(path, -1) AS label",
-            "revenue",
-        )
+        leaves.rollup(*_TREE_LEVELS)
+        .agg(*totals_of("revenue"))
+        .select(F.array_compact(F.array(*_TREE_LEVELS)).alias("path"), "revenue")
+        .where(F.size(path) > 0)
+        .withColumns({"parent": F.slice(path, 1, F.size(path) - 1), "label": F.element_at(path, -1)})
     )
-    leaders = top_rows(nodes, ["parent"], "revenue DESC, label", count).selectExpr("path AS step", "true AS leads")
-    steps = nodes.selectExpr("*", "explode(transform(path, (_, index) -> slice(path, 1, index + 1))) AS step")
-    judged = summarise(
-        steps.join(leaders, "step", "left"),
-        ["parent", "label", "revenue"],
-        "count_if(leads IS NULL AND step <> path) = 0 AS is_shown",
-        "count_if(leads IS NULL) > 0 AS is_other",
+    leaders = top_rows(nodes, ["parent"], [F.desc("revenue"), "label"], count).select(path.alias("step"), "position")
+    steps_from_root = F.transform(path, lambda _, index: F.slice(path, 1, index + 1))
+    trails = F.isnull("position")
+    judged = (
+        nodes.withColumn("step", F.explode(steps_from_root))
+        .join(leaders, "step", "left")
+        .groupBy("parent", "label", "revenue")
+        .agg(F.bool_or(trails & (F.col("step") != path)).alias("is_hidden"), F.bool_or(trails).alias("is_other"))
     )
-    return summarise(
-        judged.where("is_shown"), ["parent", f"IF(is_other, {literal(OTHERS)}, label) AS label", "is_other"], _REVENUE
+    return (
+        judged.where("NOT is_hidden")
+        .withColumn("label", F.when(F.col("is_other"), OTHERS).otherwise(F.col("label")))
+        .groupBy("parent", "label", "is_other")
+        .agg(*totals_of("revenue"))
     )
 
 
@@ -129,26 +139,26 @@ def revenue_tree(
 
     Logs a warning if the root, summed from its children, differs from the booked revenue.
     """
-    booked = checkpointed(_revenue_by(facts, "account"))
-    leaves = derive(_with_tidy_labels(booked, services, language), account=tidy("account"))
-    branches = checkpointed(_branches(leaves, count)).selectExpr(
-        f"concat_ws(' / ', {literal(root)}, parent, label) AS node_id",
-        f"concat_ws(' / ', {literal(root)}, parent) AS parent_id",
-        "coalesce(get(parent, 0), label) AS branch",
+    booked, root_label = checkpointed(_revenue_by(facts, "account")), F.lit(root)
+    leaves = _with_tidy_labels(booked, services, language).withColumn("account", tidy("account"))
+    branches = checkpointed(_branches(leaves, count)).select(
+        F.concat_ws(" / ", root_label, "parent", "label").alias("node_id"),
+        F.concat_ws(" / ", root_label, "parent").alias("parent_id"),
+        F.coalesce(F.get("parent", 0), "label").alias("branch"),
         "label",
-        "size(parent) + 1 AS depth",
+        (F.size("parent") + 1).alias("depth"),
         "is_other",
         "revenue",
     )
-    top = branches.where("depth = 1").selectExpr(
-        f"{literal(root)} AS node_id",
-        "'' AS parent_id",
-        "'' AS branch",
-        f"{literal(root)} AS label",
-        "0 AS depth",
-        "false AS is_other",
-        _REVENUE,
+    top = branches.where("depth = 1").agg(
+        root_label.alias("node_id"),
+        F.lit("").alias("parent_id"),
+        F.lit("").alias("branch"),
+        root_label.alias("label"),
+        F.lit(0).alias("depth"),
+        F.lit(False).alias("is_other"),
+        *totals_of("revenue"),
     )
     warn_if_apart("The revenue tree", top, booked, "revenue")
-    nodes = union_all([top, branches])
-    return nodes.selectExpr("* EXCEPT (revenue)", "greatest(revenue, 0) AS value", "revenue AS signed_value")
+    values = {"value": F.greatest("revenue", F.lit(0)), "signed_value": F.col("revenue")}
+    return top.unionByName(branches).withColumns(values).drop("revenue")

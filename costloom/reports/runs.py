@@ -3,9 +3,10 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
-from costloom.functions.numbers import total
-from costloom.operators.frames import summarise, union_all
+from costloom.functions.numbers import totals_of
+from costloom.operators.frames import union_all
 
 
 def result_control_totals(
@@ -15,40 +16,37 @@ def result_control_totals(
     services: DataFrame,
     alerts: DataFrame,
 ) -> DataFrame:
-    """Per period: the rows of the five result tables, and cost and revenue as the indicators show them."""
-    tables = {
-        "phase1_rows": shared_allocation.selectExpr("period_id"),
-        "phase2_rows": service_allocation.selectExpr("period_id"),
-        "centre_rows": centres.selectExpr("period_id", "total_occ_cost"),
-        "service_rows": services.selectExpr("period_id", "total_attributed_cost", "actual_revenue"),
-        "alert_rows": alerts.selectExpr("period_id"),
-    }
-    return summarise(
-        union_all(rows.selectExpr("*", f"'{name}' AS counted_as") for name, rows in tables.items()),
-        ["period_id"],
-        *(f"count_if(counted_as = '{name}') AS {name}" for name in tables),
-        *(f"{total(name)} AS {name}" for name in ("total_occ_cost", "total_attributed_cost", "actual_revenue")),
+    """Per period: the rows of the five result tables, and cost and revenue as the indicators show them.
+
+    Each table's rows are counted by a key column that only it has.
+    """
+    return (
+        union_all([shared_allocation, service_allocation, centres, services, alerts])
+        .groupBy("period_id")
+        .agg(
+            F.count("source_ssc").alias("phase1_rows"),
+            F.count("source_occ").alias("phase2_rows"),
+            F.count("centre_code").alias("centre_rows"),
+            F.count("service_code").alias("service_rows"),
+            F.count("rule_name").alias("alert_rows"),
+            *totals_of("total_occ_cost", "total_attributed_cost", "actual_revenue"),
+        )
     )
 
 
 def restatements(before: DataFrame, after: DataFrame) -> DataFrame:
     """Net position and budget achievement of every service period in ``after``, beside the earlier values."""
     key = ["service_code", "period_id"]
-
-    def figures(indicators: DataFrame, when: str) -> DataFrame:
-        return indicators.selectExpr(
+    earlier = before.withColumn("was_stored", F.lit(True))
+    return (
+        after.alias("after")
+        .join(earlier.alias("before"), key, "left")
+        .select(
             *key,
-            f"true AS stored_{when}",
-            f"service_net_position AS net_{when}",
-            f"revenue_budget_achievement_ytd AS achievement_ytd_{when}",
+            F.isnull("was_stored").alias("is_new"),
+            F.col("before.service_net_position").alias("net_before"),
+            F.col("after.service_net_position").alias("net_after"),
+            F.col("before.revenue_budget_achievement_ytd").alias("achievement_ytd_before"),
+            F.col("after.revenue_budget_achievement_ytd").alias("achievement_ytd_after"),
         )
-
-    compared = figures(after, "after").join(figures(before, "before"), key, "left")
-    return compared.selectExpr(
-        *key,
-        "stored_before IS NULL AS is_new",
-        "net_before",
-        "net_after",
-        "achievement_ytd_before",
-        "achievement_ytd_after",
     )

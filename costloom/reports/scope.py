@@ -4,14 +4,15 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
 
 from costloom.errors import ConfigurationError
-from costloom.functions.literals import literal
-from costloom.functions.periods import in_years, period_end, year_of
-from costloom.functions.text import cleaned_or, translated
+from costloom.functions.numbers import double
+from costloom.functions.periods import in_years, period_end
+from costloom.functions.text import cleaned_or, null_if_empty
 from costloom.operators.conversion import RateBook
-from costloom.operators.frames import derive
+from costloom.operators.frames import small_table
 
 FRENCH, ENGLISH = "fr", "en"
 
@@ -19,42 +20,40 @@ WHOLE_YEAR = "ALL"
 NOT_SPECIFIED = "Not specified"
 OTHERS = "Others"
 
-REPORTING_YEAR = f"{year_of('period_id')} AS reporting_year"
-
 
 def in_scope(rows: DataFrame, year: int, period_id: str | None = None) -> DataFrame:
     """The rows of one year, or of one period in it."""
     of_year = rows.where(in_years("period_id", [year]))
-    return of_year if period_id in (None, WHOLE_YEAR) else of_year.where(f"period_id = {literal(period_id)}")
+    return of_year if period_id in (None, WHOLE_YEAR) else of_year.where(F.col("period_id") == period_id)
 
 
 def up_to(rows: DataFrame, year: int, period_id: str | None = None) -> DataFrame:
     """The rows of all years through ``year``; with a period, only those of the same month in each year."""
-    so_far = rows.where(f"period_id <= '{year:04d}-ANNUAL'")
+    so_far = rows.where(F.col("period_id") <= f"{year:04d}-ANNUAL")
     if period_id in (None, WHOLE_YEAR):
         return so_far
-    return so_far.where(f"endswith(period_id, {literal(period_id[4:])})")
+    return so_far.where(F.col("period_id").endswith(period_id[4:]))
 
 
-def label_in(column: str, language: str) -> str:
-    """A French column, or in English its ``_en`` twin where that has a value."""
+def label_in(column: str, language: str) -> Column:
+    """A French column, or in English its ``_en`` twin where that is neither null nor empty."""
     if language not in (FRENCH, ENGLISH):
         raise ConfigurationError(f"Unknown language {language!r}; use {FRENCH} or {ENGLISH}")
-    return translated(column, f"{column}_en") if language == ENGLISH else column
+    return F.coalesce(null_if_empty(f"{column}_en"), column) if language == ENGLISH else F.col(column)
 
 
-def tidy(label: str) -> str:
+def tidy(label: str) -> Column:
     """A label fit for grouping: trimmed, and named when blank."""
     return cleaned_or(label, NOT_SPECIFIED)
 
 
 def service_labels(services: DataFrame, language: str) -> DataFrame:
-    labels = (f"{label_in(column, language)} AS {column}" for column in ("service_name", "service_category"))
-    return services.selectExpr("service_code", *labels)
+    labels = (label_in(column, language).alias(column) for column in ("service_name", "service_category"))
+    return services.select("service_code", *labels)
 
 
 def centre_labels(centres: DataFrame, language: str) -> DataFrame:
-    return centres.selectExpr("centre_code", f"{label_in('centre_name', language)} AS centre_name")
+    return centres.select("centre_code", label_in("centre_name", language).alias("centre_name"))
 
 
 def chosen_services(
@@ -63,7 +62,7 @@ def chosen_services(
     """The service master narrowed to a category and a name as shown in ``language``, to scope any report by."""
     for column, value in (("service_category", category), ("service_name", service)):
         if value is not None:
-            services = services.where(f"{label_in(column, language)} = {literal(value)}")
+            services = services.where(label_in(column, language) == value)
     return services
 
 
@@ -74,11 +73,16 @@ def of_known_services(rows: DataFrame, services: DataFrame) -> DataFrame:
 def in_display_currency(
     report: DataFrame, amounts: Sequence[str], rates: RateBook, currency: str, year: int, period_id: str | None = None
 ) -> DataFrame:
-    """A finished report with its ``amounts`` converted at the rate on the scope's last day."""
+    """A finished report with its ``amounts`` converted at the one rate that holds on the scope's last day."""
     if currency not in rates.settings.display_currencies:
         raise ConfigurationError(f"{currency} is not among the display currencies {rates.settings.display_currencies}")
     last_period = f"{year:04d}-12" if period_id in (None, WHOLE_YEAR) else period_id
-    rate = rates.display_rate(currency, period_end(literal(last_period)))
-    rated = report.withColumn("_display", rate.selectExpr("struct(display_currency, display_rate)").scalar())
-    converted = derive(rated, **{name: f"CAST({name} AS DOUBLE) * _display.display_rate" for name in amounts})
-    return converted.selectExpr("* EXCEPT (_display)", "_display.*")
+    request = small_table(report.sparkSession, "currency string, period_id string", [(currency, last_period)])
+    shown = rates.only(currency).for_display(request, "currency", period_end("period_id")).first()
+    return report.withColumns(
+        {
+            **{name: double(name) * shown.display_rate for name in amounts},
+            "display_currency": F.lit(shown.display_currency),
+            "display_rate": F.lit(shown.display_rate),
+        }
+    )

@@ -5,24 +5,15 @@ Services that the master lacks have no labels and are left out.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
 
-from costloom.functions.literals import literal
-from costloom.functions.numbers import percent, percent_or_zero, total, total_or_null
-from costloom.functions.periods import period_end, year_end
+from costloom.functions.numbers import double, percent, percent_or_zero, total, total_or_null, totals_of
+from costloom.functions.periods import period_end, reporting_year, year_end
 from costloom.operators.conversion import RateBook
-from costloom.operators.frames import summarise, summarise_levels
-from costloom.operators.indicators import SERVICE_MEASURES, SERVICE_RATIOS
+from costloom.operators.indicators import SERVICE_MEASURES, service_ratios
 from costloom.operators.ranking import numbered, top_rows
-from costloom.reports.scope import (
-    ENGLISH,
-    FRENCH,
-    REPORTING_YEAR,
-    WHOLE_YEAR,
-    in_scope,
-    of_known_services,
-    service_labels,
-)
+from costloom.reports.scope import ENGLISH, FRENCH, WHOLE_YEAR, in_scope, of_known_services, service_labels
 
 # The headline figures, with the indicator each one sums.
 HEADLINES = {
@@ -32,52 +23,50 @@ HEADLINES = {
     "total_cost": "total_attributed_cost",
     "net": "service_net_position",
 }
-_HEADLINE_SUMS = [f"{total(indicator)} AS {name}" for name, indicator in HEADLINES.items()]
+
+
+def _headline_sums() -> list[Column]:
+    return [total(indicator).alias(name) for name, indicator in HEADLINES.items()]
 
 
 def service_rollup(
     indicators: DataFrame, services: DataFrame, year: int, period_id: str | None = None, language: str = ENGLISH
 ) -> DataFrame:
     """One row per service for a year or period. A measure that is null throughout stays null."""
-    sums = summarise(
-        in_scope(indicators, year, period_id),
-        [REPORTING_YEAR, "service_code"],
-        *(f"{total_or_null(name)} AS {name}" for name in SERVICE_MEASURES),
-    )
-    return sums.join(service_labels(services, language), "service_code").selectExpr(
-        "reporting_year",
-        "service_code",
-        "service_name",
-        "service_category",
-        *SERVICE_MEASURES,
-        *(f"{formula} AS {name}" for name, formula in SERVICE_RATIOS.items()),
+    return (
+        in_scope(indicators, year, period_id)
+        .groupBy(reporting_year(), "service_code")
+        .agg(*(total_or_null(name).alias(name) for name in SERVICE_MEASURES))
+        .join(service_labels(services, language), "service_code")
+        .select("reporting_year", "service_code", "service_name", "service_category", *SERVICE_MEASURES)
+        .withColumns(service_ratios())
     )
 
 
 def executive_summary(indicators: DataFrame, services: DataFrame, rates: RateBook, currency: str) -> DataFrame:
     """Headline figures of every period and every whole year, at the display rate of its last day."""
-    scoped = of_known_services(indicators, services).selectExpr(
-        REPORTING_YEAR,
-        f"explode(array(period_id, {literal(WHOLE_YEAR)})) AS scope",
-        "service_code",
-        *HEADLINES.values(),
-    )
-    per_service = summarise(scoped, ["reporting_year", "scope", "service_code"], *_HEADLINE_SUMS)
-    per_scope = summarise(
-        per_service,
-        ["reporting_year", "scope"],
-        *(f"{total(name)} AS {name}" for name in HEADLINES),
-        "count(*) AS service_count",
-        "bool_or(least(direct_cost, indirect_cost, total_cost) < 0) AS has_negative_cost",
+    per_scope = (
+        of_known_services(indicators, services)
+        .withColumn("scope", F.explode(F.array("period_id", F.lit(WHOLE_YEAR))))
+        .groupBy(reporting_year(), "scope", "service_code")
+        .agg(*_headline_sums())
+        .groupBy("reporting_year", "scope")
+        .agg(
+            *totals_of(*HEADLINES),
+            F.count("*").alias("service_count"),
+            F.bool_or(F.least("direct_cost", "indirect_cost", "total_cost") < 0).alias("has_negative_cost"),
+        )
     )
-    last_day = f"IF(scope = {literal(WHOLE_YEAR)}, {year_end('reporting_year')}, {period_end('scope')})"
-    return rates.for_display(per_scope, literal(currency), last_day).selectExpr(
+    scope = F.col("scope")
+    last_day = F.when(scope == WHOLE_YEAR, year_end("reporting_year")).otherwise(period_end(scope))
+    rated = rates.only(currency).for_display(per_scope.withColumn("last_day", last_day), F.lit(currency), "last_day")
+    return rated.select(
         "reporting_year",
-        "scope AS period_id",
+        scope.alias("period_id"),
         "display_currency",
         "display_rate",
-        *(f"CAST({name} AS DOUBLE) * display_rate AS {name}" for name in HEADLINES),
-        f"{percent_or_zero('net', 'revenue')} AS margin_pct",
+        *((double(name) * F.col("display_rate")).alias(name) for name in HEADLINES),
+        percent_or_zero("net", "revenue").alias("margin_pct"),
         "service_count",
         "has_negative_cost",
     )
@@ -85,56 +74,64 @@ def executive_summary(indicators: DataFrame, services: DataFrame, rates: RateBoo
 
 def trailing_periods(indicators: DataFrame, services: DataFrame, count: int = 12, language: str = FRENCH) -> DataFrame:
     """Headline figures of the last ``count`` periods with data, overall and per category, oldest first."""
-    sums = summarise_levels(
-        indicators.join(service_labels(services, language), "service_code"),
-        [["period_id", "service_category"], ["period_id"]],
-        "IF(grouping(service_category) = 1, 'ALL', 'CATEGORY') AS scope",
-        *_HEADLINE_SUMS,
-    )
-    scope = ["scope", "service_category"]
-    return numbered(top_rows(sums, scope, "period_id DESC", count, "age"), scope, "period_id").selectExpr(
-        "scope",
-        "coalesce(service_category, '') AS service_category",
-        "period_id",
-        "position",
-        *HEADLINES,
-        f"{percent_or_zero('net', 'revenue')} AS margin_pct",
+    scope = F.when(F.grouping("service_category") == 1, "ALL").otherwise("CATEGORY")
+    sums = (
+        indicators.join(service_labels(services, language), "service_code")
+        .groupingSets([["period_id", "service_category"], ["period_id"]], "period_id", "service_category")
+        .agg(scope.alias("scope"), *_headline_sums())
+        .fillna({"service_category": ""})
     )
+    series = ["scope", "service_category"]
+    newest = top_rows(sums, series, [F.desc("period_id")], count, "age")
+    margin = percent_or_zero("net", "revenue").alias("margin_pct")
+    return numbered(newest, series, ["period_id"]).select(*series, "period_id", "position", *HEADLINES, margin)
 
 
 def result_matrix(rollup: DataFrame) -> DataFrame:
     """A ``service_rollup`` as category subtotals, each followed by its services from best to worst, and a total."""
-    service = ["reporting_year", "service_category", "service_code", "service_name"]
-    sums = summarise_levels(
-        rollup,
-        [service, service[:2], service[:1]],
-        "CASE WHEN grouping(service_category) = 1 THEN 'TOTAL'"
-        " WHEN grouping(service_code) = 1 THEN 'CATEGORY' ELSE 'SERVICE' END AS level",
-        *_HEADLINE_SUMS,
+    year = ["reporting_year"]
+    category = [*year, "service_category"]
+    service = [*category, "service_code", "service_name"]
+    level = (
+        F.when(F.grouping("service_category") == 1, "TOTAL")
+        .when(F.grouping("service_code") == 1, "CATEGORY")
+        .otherwise("SERVICE")
     )
-    order = "level = 'TOTAL', service_category, level = 'SERVICE', net DESC, service_code"
-    return numbered(sums, ["reporting_year"], order).selectExpr(
+    sums = rollup.groupingSets([service, category, year], *service).agg(level.alias("level"), *_headline_sums())
+
+    is_total, is_service = F.col("level") == "TOTAL", F.col("level") == "SERVICE"
+    return numbered(sums, year, [is_total, "service_category", is_service, F.desc("net"), "service_code"]).select(
         "position",
         "level",
-        *service[1:],
+        "service_category",
+        "service_code",
+        "service_name",
         "revenue",
         "direct_cost",
         "indirect_cost",
         "net",
-        f"IF(level = 'SERVICE', {percent('net', 'revenue')}, {percent_or_zero('net', 'revenue')}) AS margin_pct",
+        F.coalesce(percent("net", "revenue"), F.when(~is_service, 0.0)).alias("margin_pct"),
     )
 
 
 def result_waterfall(indicators: DataFrame, services: DataFrame) -> DataFrame:
     """Each year's way from revenue through direct and indirect cost to its net result."""
-    return summarise(of_known_services(indicators, services), [REPORTING_YEAR], *_HEADLINE_SUMS).selectExpr(
-        "reporting_year",
-        """stack(4,
-            1, 'REVENUE', 'relative', revenue,
-            2, 'DIRECT', 'relative', -direct_cost,
-            3, 'INDIRECT', 'relative', -indirect_cost,
-            4, 'NET', 'total', net
-        ) AS (position, step, measure, amount)""",
+
+    def step(name: str, amount: Column, measure: str = "relative") -> Column:
+        return F.struct(F.lit(name).alias("step"), F.lit(measure).alias("measure"), amount.alias("amount"))
+
+    steps = F.array(
+        step("REVENUE", F.col("revenue")),
+        step("DIRECT", -F.col("direct_cost")),
+        step("INDIRECT", -F.col("indirect_cost")),
+        step("NET", F.col("net"), "total"),
+    )
+    return (
+        of_known_services(indicators, services)
+        .groupBy(reporting_year())
+        .agg(*_headline_sums())
+        .select("reporting_year", F.posexplode(steps).alias("index", "bar"))
+        .select("reporting_year", (F.col("index") + 1).alias("position"), "bar.*")
     )
 
 
@@ -145,28 +142,26 @@ def decomposition_links(
 
     A flow chart cannot draw a negative width, so ``value`` is floored at 0 beside the signed sum.
     """
-    sums = summarise_levels(
-        rollup,
-        [["service_category", "service_name"], ["service_category"]],
-        "2 - grouping(service_name) AS level",
-        f"{total(measure)} AS signed_value",
+    stops = ["service_category", "service_name"]
+    sums = rollup.groupingSets([stops, ["service_category"]], *stops).agg(
+        (2 - F.grouping("service_name")).alias("level"), total(measure).alias("signed_value")
     )
-    return sums.selectExpr(
-        "level",
-        f"IF(level = 1, {literal(root)}, service_category) AS source",
-        "IF(level = 1, service_category, service_name) AS target",
-        "greatest(signed_value, 0) AS value",
+    path, level = F.array(F.lit(root), *stops), F.col("level")
+    return sums.select(
+        level,
+        path[level - 1].alias("source"),
+        path[level].alias("target"),
+        F.greatest("signed_value", F.lit(0)).alias("value"),
         "signed_value",
     )
 
 
 def filter_options(indicators: DataFrame, services: DataFrame, language: str = ENGLISH) -> DataFrame:
     """The categories that have data in each year, each with the names of its services from the master."""
-    options = summarise(
-        indicators.join(service_labels(services, language), "service_code"),
-        [REPORTING_YEAR, "service_category"],
-        "array_sort(collect_set(service_name)) AS service_names",
-    )
-    return numbered(options, ["reporting_year"], "service_category").selectExpr(
-        "reporting_year", "service_category", "position", "service_names"
+    options = (
+        indicators.join(service_labels(services, language), "service_code")
+        .groupBy(reporting_year(), "service_category")
+        .agg(F.sort_array(F.collect_set("service_name")).alias("service_names"))
     )
+    in_order = numbered(options, ["reporting_year"], ["service_category"])
+    return in_order.select("reporting_year", "service_category", "position", "service_names")

@@ -3,21 +3,12 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
-from costloom.functions.literals import literal
-from costloom.functions.numbers import percent_or_zero, total
-from costloom.operators.frames import derive, summarise
+from costloom.functions.numbers import percent_or_zero, total, totals_of
+from costloom.functions.periods import reporting_year
 from costloom.operators.lineage import checkpointed
-from costloom.reports.scope import (
-    FRENCH,
-    OTHERS,
-    REPORTING_YEAR,
-    chosen_services,
-    of_known_services,
-    service_labels,
-    tidy,
-    up_to,
-)
+from costloom.reports.scope import FRENCH, OTHERS, chosen_services, of_known_services, service_labels, tidy, up_to
 
 LEADING_SERIES = 6
 
@@ -37,56 +28,56 @@ def annual_series(
     The series are categories, or the services of the category once one is chosen.
     """
     labels = service_labels(chosen_services(services, language, category, service), language)
-    series = derive(labels, series=tidy("service_category" if category is None else "service_name"))
+    series = labels.withColumn("series", tidy("service_category" if category is None else "service_name"))
     window = up_to(indicators, year, period_id).join(series, "service_code")
-    return summarise(window, [REPORTING_YEAR, "series"], f"{total(measure)} AS amount")
+    return window.groupBy(reporting_year(), "series").agg(total(measure).alias("amount"))
 
 
 def _with_leaders(series: DataFrame, count: int) -> DataFrame:
     """Add ``series_names``, the leaders in rank order, and each row's ``rank`` among them; 0 for the rest."""
     series = checkpointed(series)
-    ranked = summarise(series, ["series"], "sum(amount) AS amount").orderBy("amount", "series", ascending=[False, True])
-    names = f"CAST({literal([leader.series for leader in ranked.take(count)])} AS array<string>)"
-    return derive(series, series_names=names, rank=f"array_position({names}, series)")
+    leaders = series.groupBy("series").agg(*totals_of("amount")).orderBy(F.desc("amount"), "series").take(count)
+    names = F.lit([leader.series for leader in leaders]).cast("array<string>")
+    return series.withColumns({"series_names": names, "rank": F.array_position(names, F.col("series"))})
 
 
 def leaders_and_others(series: DataFrame, count: int = LEADING_SERIES) -> DataFrame:
     """``annual_series`` with all but the leaders merged. ``is_other`` tells the rest from a namesake."""
-    return summarise(
-        _with_leaders(series, count),
-        ["reporting_year", f"IF(rank = 0, {literal(OTHERS)}, series) AS series", "rank = 0 AS is_other"],
-        f"{total('amount')} AS amount",
+    is_other = F.col("rank") == 0
+    return (
+        _with_leaders(series, count)
+        .withColumns({"series": F.when(is_other, OTHERS).otherwise(F.col("series")), "is_other": is_other})
+        .groupBy("reporting_year", "series", "is_other")
+        .agg(*totals_of("amount"))
     )
 
 
 def trend_matrix(series: DataFrame, name: str, count: int = LEADING_SERIES) -> DataFrame:
     """``annual_series`` in wide form: one row per year, one column per leader, then the rest and a total."""
-    columns = {f"{name}_{rank}": rank for rank in range(1, count + 1)} | {f"other_{name}": 0}
-    return summarise(
-        _with_leaders(series, count),
-        ["reporting_year", "series_names"],
-        *(f"{total(f'IF(rank = {rank}, amount, NULL)')} AS {column}" for column, rank in columns.items()),
-        f"{total('amount')} AS total_{name}",
-    )
+    ranks = {f"{name}_{rank}": rank for rank in range(1, count + 1)} | {f"other_{name}": 0}
+    sums = [total(F.when(F.col("rank") == rank, F.col("amount"))).alias(column) for column, rank in ranks.items()]
+    years = _with_leaders(series, count).groupBy("reporting_year", "series_names")
+    return years.agg(*sums, total("amount").alias(f"total_{name}"))
 
 
 def trend_summary(indicators: DataFrame, services: DataFrame) -> DataFrame:
     """Total, mean, change, best and worst year of net result and of cost, over all years."""
-    yearly = summarise(
-        of_known_services(indicators, services),
-        [REPORTING_YEAR],
-        f"{total('service_net_position')} AS net",
-        f"{total('total_attributed_cost')} AS cost",
-    ).selectExpr("reporting_year", "stack(2, 'RESULT', net, net, 'CHARGES', cost, -cost) AS (measure, amount, merit)")
-    first, last = "min_by(amount, reporting_year)", "max_by(amount, reporting_year)"
-    return summarise(
-        yearly,
-        ["measure"],
-        "sum(amount) AS total",
-        "avg(amount) AS yearly_mean",
-        "min(reporting_year) AS first_year",
-        "max(reporting_year) AS last_year",
-        f"{percent_or_zero(f'{last} - {first}', f'abs({first})')} AS variation_pct",
-        "min_by(reporting_year, (-merit, reporting_year)) AS best_year",
-        "min_by(reporting_year, (merit, reporting_year)) AS worst_year",
+    amount, year = F.col("amount"), F.col("reporting_year")
+    merit = F.when(F.col("measure") == "RESULT", amount).otherwise(-amount)
+    first, last = F.min_by(amount, year), F.max_by(amount, year)
+    return (
+        of_known_services(indicators, services)
+        .groupBy(reporting_year())
+        .agg(total("service_net_position").alias("RESULT"), total("total_attributed_cost").alias("CHARGES"))
+        .unpivot("reporting_year", ["RESULT", "CHARGES"], "measure", "amount")
+        .groupBy("measure")
+        .agg(
+            F.sum(amount).alias("total"),
+            F.avg(amount).alias("yearly_mean"),
+            F.min(year).alias("first_year"),
+            F.max(year).alias("last_year"),
+            percent_or_zero(last - first, F.abs(first)).alias("variation_pct"),
+            F.min_by(year, F.struct(-merit, year)).alias("best_year"),
+            F.min_by(year, F.struct(merit, year)).alias("worst_year"),
+        )
     )

@@ -6,7 +6,7 @@ import tempfile
 import uuid
 from collections.abc import Callable, Mapping
 from concurrent.futures import ThreadPoolExecutor
-from typing import TypeVar
+from typing import Any
 
 from pyspark import inheritable_thread_target
 from pyspark.sql import SparkSession
@@ -14,8 +14,6 @@ from pyspark.sql import SparkSession
 from costloom.errors import ConfigurationError
 from costloom.sources.folder import Folder
 
-T = TypeVar("T")
-
 # Results never depend on these; they keep skewed joins, sketches and checkpoints cheap.
 TUNING = {
     "spark.ui.enabled": "false",
@@ -55,10 +53,10 @@ def scratch_folder(spark: SparkSession) -> str:
     return folder.path
 
 
-def side_by_side(spark: SparkSession, *actions: Callable[[], T]) -> list[T]:
+def side_by_side(spark: SparkSession, *actions: Callable[[], Any]) -> tuple[Any, ...]:
     """Run independent Spark actions at the same time, wait for all, and return their results in order."""
     if len(actions) < 2:
-        return [action() for action in actions]
+        return tuple(action() for action in actions)
     with ThreadPoolExecutor(len(actions)) as pool:
         running = [pool.submit(inheritable_thread_target(spark)(action)) for action in actions]
-    return [future.result() for future in running]
+    return tuple(future.result() for future in running)

@@ -8,11 +8,11 @@ from __future__ import annotations
 
 from collections.abc import Mapping, Sequence
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from costloom.functions.literals import literal
-from costloom.operators.frames import summarise
-from costloom.operators.lineage import SIZE_IN_BYTES, broadcast_within_limit, checkpointed_and_measured
+from costloom.operators.joins import broadcast_within_limit, size_in_bytes
+from costloom.operators.lineage import checkpointed_and_measured
 from costloom.operators.ranking import numbered_in_ranges
 
 Paths = str | list[str]
@@ -20,16 +20,27 @@ Paths = str | list[str]
 # Quoting as in RFC 4180: quotes are doubled, and quoted values may hold line breaks.
 _DIALECT = {"quote": '"', "escape": '"', "multiLine": True}
 
-_UNQUOTED_COMMA = literal(r',(?=(?:[^"]*"[^"]*")*[^"]*$)')
-_AROUND_A_NAME = literal(' "\N{BYTE ORDER MARK}')
+# Unlike the text reader, the CSV reader decodes any encoding. These options make it return whole lines.
+_WHOLE_LINES = {"schema": "line string", "sep": "\x1f", "quote": "", "multiLine": True}
+
+_UNQUOTED_COMMA = r',(?=(?:[^"]*"[^"]*")*[^"]*$)'
+_AROUND_A_NAME = ' "\N{BYTE ORDER MARK}'
+
+
+def _located(records: DataFrame) -> DataFrame:
+    return records.withColumns({"file_name": F.col("_metadata.file_path"), "row_id": F.monotonically_increasing_id()})
 
 
 def _headers(spark: SparkSession, paths: Paths, encoding: str) -> DataFrame:
-    """Each file's ``path`` and ``header``: the lower-case names on its first line."""
-    lines = spark.read.csv(paths, schema="line string", sep="\x1f", quote="", multiLine=True, encoding=encoding)
-    numbered = lines.selectExpr("_metadata.file_path AS path", "monotonically_increasing_id() AS line_id", "line")
-    names = f"split(lower(min_by(line, line_id)), {_UNQUOTED_COMMA})"
-    return summarise(numbered, ["path"], f"transform({names}, name -> btrim(name, {_AROUND_A_NAME})) AS header")
+    """Each file's ``header``: the lower-case names on its first line."""
+    names = F.split(F.lower(F.min_by("line", "row_id")), _UNQUOTED_COMMA)
+    header = F.transform(names, lambda name: F.btrim(name, F.lit(_AROUND_A_NAME)))
+    lines = _located(spark.read.csv(paths, encoding=encoding, **_WHOLE_LINES))
+    return lines.groupBy("file_name").agg(header.alias("header"))
+
+
+def _position_in_header(names: Sequence[str]) -> Column:
+    return F.coalesce(*(F.nullifzero(F.array_position("header", name.lower())) for name in names)).cast("int")
 
 
 def read_csv(
@@ -40,24 +51,19 @@ def read_csv(
     ``columns`` gives, for each column wanted, the other names a header may use for it. Names
     compare ignoring case, and a byte-order mark is ignored. A column that a file lacks is null.
     """
-
-    def position(column: str) -> str:
-        names = (literal(name.lower()) for name in (column, *columns[column]))
-        found = ", ".join(f"nullif(array_position(header, {name}), 0)" for name in names)
-        return f"CAST(coalesce({found}) AS INT) AS {column}_at"
-
+    positions = F.struct([_position_in_header([column, *others]).alias(column) for column, others in columns.items()])
     layouts, measured = checkpointed_and_measured(
-        _headers(spark, paths, encoding).selectExpr("path", "size(header) AS width", *map(position, columns)),
-        width="coalesce(max(width), 1)",
-        size=SIZE_IN_BYTES,
+        _headers(spark, paths, encoding).select("file_name", F.size("header").alias("width"), positions.alias("at")),
+        width=F.max("width"),
+        size=size_in_bytes(),
     )
-    cells = [f"cell_{index}" for index in range(measured["width"])]
+    cells = [f"cell_{index}" for index in range(measured["width"] or 1)]
     schema = ", ".join(f"{cell} string" for cell in cells)
-    records = spark.read.csv(paths, schema, header=True, encoding=encoding, **_DIALECT).selectExpr(
-        "_metadata.file_path AS path", "monotonically_increasing_id() AS row_id", f"array({', '.join(cells)}) AS cells"
-    )
-    return records.join(broadcast_within_limit(layouts, measured["size"]), "path").selectExpr(
-        "path AS file_name", "row_id", *(f"element_at(cells, {column}_at) AS {column}" for column in columns)
+    return (
+        _located(spark.read.csv(paths, schema, header=True, encoding=encoding, **_DIALECT))
+        .withColumn("cells", F.array(cells))
+        .join(broadcast_within_limit(layouts, measured["size"]), "file_name")
+        .select("file_name", "row_id", *(F.element_at("cells", F.col(f"at.{name}")).alias(name) for name in columns))
     )
 
 

@@ -6,138 +6,112 @@ from collections.abc import Iterator, Mapping
 
 from pyspark.sql import DataFrame, SparkSession
 
-from costloom.sources.store import Table
-
-
-def texts(*names: str) -> dict[str, str]:
-    """String columns of the given names."""
-    return dict.fromkeys(names, "string")
-
+from costloom.sources.table import Table
 
 LEDGER_ENTRIES = Table(
     "ledger_entries",
-    {
-        "arrival_no": "bigint",
-        "batch_no": "bigint",
-        "source_row_id": "bigint",
-        "company_code": "string",
-        "document_number": "bigint",
-        **texts("document_type", "business_unit", "object_account", "subsidiary"),
-        "date_code": "int",
-        "amount_source": "decimal(18,2)",
-        **texts("source_currency", "ledger_type", "description"),
-        "posted_at": "timestamp",
-    },
+    """
+    arrival_no bigint, batch_no bigint, source_row_id bigint, company_code string,
+    document_number bigint, document_type string, business_unit string, object_account string, subsidiary string,
+    date_code int, amount_source decimal(18,2), source_currency string,
+    ledger_type string, description string, posted_at timestamp
+    """,
 )
 
 BOOKED_FACTS = Table(
     "booked_facts",
-    {
-        "fact_id": "bigint",
-        **texts("fact_type", "entity_code", "period_id"),
-        "amount": "decimal(18,2)",
-        **texts("category_code", "category_type"),
-        "transaction_date": "date",
-        "amount_source": "decimal(18,2)",
-        "source_currency": "string",
-        "loaded_at": "timestamp",
-    },
+    """
+    fact_id bigint, fact_type string, entity_code string, period_id string, amount decimal(18,2),
+    category_code string, category_type string, transaction_date date,
+    amount_source decimal(18,2), source_currency string, loaded_at timestamp
+    """,
 )
 
 VIEW_ROWS = Table(
     "view_rows",
-    {
-        **texts("measure_type", "reporting_year", "source_centre", "source_centre_name", "service_category"),
-        **texts("source_service", "account", "family", "subfamily", "amount_source", "source_currency"),
-    },
+    """
+    measure_type string, reporting_year string, source_centre string, source_centre_name string,
+    service_category string, source_service string, account string, family string, subfamily string,
+    amount_source string, source_currency string
+    """,
 )
 
 BUDGET_LINES = Table(
     "budget_lines",
-    {
-        "line_no": "bigint",
-        **texts("file_name", "source_system", "source_row_id", "company_code", "business_unit"),
-        **texts("object_account", "subsidiary", "period_id", "amount_source", "source_currency"),
-    },
+    """
+    line_no bigint, file_name string, source_system string, source_row_id string,
+    company_code string, business_unit string, object_account string, subsidiary string,
+    period_id string, amount_source string, source_currency string
+    """,
 )
 
 ACTIVITY_LINES = Table(
     "activity_lines",
-    {
-        "line_no": "bigint",
-        **texts("file_name", "source_system", "source_row_id", "service_code", "period_id"),
-        **texts("volume_units", "unit_name"),
-    },
+    """
+    line_no bigint, file_name string, source_system string, source_row_id string,
+    service_code string, period_id string, volume_units string, unit_name string
+    """,
 )
 
 FX_QUOTES = Table(
     "fx_quotes",
-    {
-        "line_no": "bigint",
-        "rate_date": "date",
-        **texts("from_currency", "to_currency", "provider", "is_estimated"),
-        "rate": "decimal(18,10)",
-    },
+    """
+    line_no bigint, rate_date date, from_currency string, to_currency string,
+    provider string, is_estimated string, rate decimal(18,10)
+    """,
 )
 
-FX_BULLETINS = Table("fx_bulletins", {"bulletin_no": "bigint", "fetched_at": "timestamp", "body": "string"})
+FX_BULLETINS = Table("fx_bulletins", "bulletin_no bigint, fetched_at timestamp, body string")
 
 LEDGER_MAPPINGS = Table(
     "ledger_mappings",
-    {
-        "line_no": "bigint",
-        **texts("mapping_kind", "source_system", "company_code", "business_unit", "object_account", "subsidiary"),
-        **texts("target_code", "target_nature", "category_type"),
-        "valid_from": "date",
-        "valid_to": "date",
-        "sign_multiplier": "decimal(9,4)",
-    },
+    """
+    line_no bigint, mapping_kind string, source_system string,
+    company_code string, business_unit string, object_account string, subsidiary string,
+    target_code string, target_nature string, category_type string,
+    valid_from date, valid_to date, sign_multiplier decimal(9,4)
+    """,
 )
 
 LABEL_MAPPINGS = Table(
     "label_mappings",
-    {
-        "line_no": "bigint",
-        **texts("label_kind", "source_category", "source_value", "target_code"),
-        **texts("label_fr", "label_en", "category_fr", "category_en"),
-    },
+    """
+    line_no bigint, label_kind string, source_category string, source_value string, target_code string,
+    label_fr string, label_en string, category_fr string, category_en string
+    """,
 )
 
 COST_CENTRES = Table(
     "cost_centres",
-    texts("centre_code", "centre_name", "centre_name_en", "tier", "centre_type", "parent_code"),
+    """
+    centre_code string, centre_name string, centre_name_en string,
+    tier string, centre_type string, parent_code string
+    """,
     key=("centre_code",),
 )
 
 SERVICE_LINES = Table(
     "service_lines",
-    {
-        **texts("service_code", "service_name", "service_name_en", "service_category", "service_category_en"),
-        **texts("revenue_type", "primary_driver"),
-    },
+    """
+    service_code string, service_name string, service_name_en string,
+    service_category string, service_category_en string, revenue_type string, primary_driver string
+    """,
     key=("service_code",),
 )
 
 ALLOCATION_RULES = Table(
     "allocation_rules",
-    {
-        "rule_id": "bigint",
-        "rule_set": "string",
-        "phase": "int",
-        **texts("source_code", "destination_code", "driver_code"),
-        "allocation_pct": "decimal(9,4)",
-    },
+    """
+    rule_id bigint, rule_set string, phase int, source_code string, destination_code string,
+    driver_code string, allocation_pct decimal(9,4)
+    """,
     key=("rule_set", "phase", "source_code", "destination_code"),
 )
 
+RECORDS = (LEDGER_ENTRIES, BOOKED_FACTS, VIEW_ROWS, BUDGET_LINES, ACTIVITY_LINES)
+LOOKUPS = (FX_QUOTES, FX_BULLETINS, LEDGER_MAPPINGS, LABEL_MAPPINGS)
 MASTERS = (COST_CENTRES, SERVICE_LINES, ALLOCATION_RULES)
-INPUT_TABLES = {
-    table.name: table
-    for table in (
-        *(LEDGER_ENTRIES, BOOKED_FACTS, VIEW_ROWS, BUDGET_LINES, ACTIVITY_LINES),
-        *(FX_QUOTES, FX_BULLETINS, LEDGER_MAPPINGS, LABEL_MAPPINGS, *MASTERS),
-    )
-}
+INPUT_TABLES = {table.name: table for table in (*RECORDS, *LOOKUPS, *MASTERS)}
 
 
 class Delivery(Mapping[str, DataFrame]):
@@ -148,7 +122,7 @@ class Delivery(Mapping[str, DataFrame]):
 
     def __getitem__(self, name: str) -> DataFrame:
         """A table under its declared layout."""
-        return self.spark.read.schema(INPUT_TABLES[name].schema).parquet(self.path(name))
+        return self.spark.read.schema(INPUT_TABLES[name].ddl).parquet(self.path(name))
 
     def __iter__(self) -> Iterator[str]:
         return iter(INPUT_TABLES)

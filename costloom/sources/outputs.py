@@ -3,165 +3,152 @@
 from __future__ import annotations
 
 from costloom.functions.numbers import MONEY, PARSED_NUMBER
-from costloom.functions.periods import year_of
 from costloom.operators.alerts import ALERT_COLUMNS
-from costloom.operators.indicators import CENTRE_MEASURES, CENTRE_RATIOS, SERVICE_MEASURES, SERVICE_RATIOS
-from costloom.operators.ledger import FACT_KEY, LINE_COLUMNS
+from costloom.operators.ledger import FACT_KEY
 from costloom.operators.mappings import KINDS, MAPPING_KEY
 from costloom.operators.rates import RATE_KEY
 from costloom.operators.uploads import UPLOAD_KEY
-from costloom.operators.views import DIMENSIONS, REQUIRED_VALUES, VIEW_FACT_KEY
-from costloom.sources.inputs import LEDGER_ENTRIES, LEDGER_MAPPINGS, MASTERS, texts
-from costloom.sources.store import Table
-
-_PERIOD_YEAR = year_of("period_id")
-
-
-def _all(kind: str, *names: str) -> dict[str, str]:
-    return dict.fromkeys(names, kind)
-
+from costloom.operators.views import VIEW_FACT_KEY
+from costloom.sources.inputs import MASTERS
+from costloom.sources.table import Table
 
 # Lookups
 
 FX_RATES = Table(
     "fx_rates",
-    {
-        "rate_date": "date",
-        **texts("from_currency", "to_currency", "provider"),
-        "rate": "double",
-        "is_estimated": "boolean",
-        **_all("bigint", "line_no", "load_no"),
-    },
+    """
+    rate_date date, from_currency string, to_currency string, provider string,
+    rate double, is_estimated boolean, line_no bigint, load_no bigint
+    """,
     key=RATE_KEY,
 )
 
-_MAPPING = {**LEDGER_MAPPINGS.columns, "sign_multiplier": "double"}
-MAPPING_TABLES = {kind.name: Table(f"{kind.name.lower()}_mappings", _MAPPING, MAPPING_KEY) for kind in KINDS}
+_MAPPING = """
+    line_no bigint, mapping_kind string, source_system string,
+    company_code string, business_unit string, object_account string, subsidiary string,
+    valid_from date, valid_to date,
+    target_code string, target_nature string, category_type string, sign_multiplier double
+"""
+MAPPING_TABLES = {kind: Table(f"{kind.lower()}_mappings", _MAPPING, MAPPING_KEY) for kind in KINDS}
 
 REPORTING_PERIODS = Table(
     "reporting_periods",
-    {
-        "period_id": "string",
-        **_all("int", "reporting_year", "month"),
-        "granularity": "string",
-        "period_end": "date",
-        "label": "string",
-        "is_closed": "boolean",
-    },
+    """
+    period_id string, reporting_year int, month int, granularity string,
+    period_end date, label string, is_closed boolean
+    """,
     key=("period_id",),
 )
 
-# Facts
-
-_ENTRY_TYPES = {**LEDGER_ENTRIES.columns, "transaction_date": "date"}
-LEDGER_STAGING = Table(
-    "ledger_staging",
-    {**{name: _ENTRY_TYPES[name] for name in LINE_COLUMNS}, "source_system": "string"},
-    key=("batch_no", "source_row_id"),
-)
+LOOKUP_TABLES = (*MASTERS, FX_RATES, *MAPPING_TABLES.values(), REPORTING_PERIODS)
 
-_CONVERTED_AMOUNT = {
-    "amount_source": "double",
-    "source_currency": "string",
-    "fx_rate": "double",
-    "fx_rate_date": "date",
-    "amount_base": "double",
-}
-_LEDGER_FACT = {
-    "source_system": "string",
-    "source_row_id": "bigint",
-    **texts("entity_code", "category_code", "category_type", "period_id"),
-    "transaction_date": "date",
-    **_CONVERTED_AMOUNT,
-    "description": "string",
-    "batch_no": "bigint",
-}
-_BUDGET = {**texts(*UPLOAD_KEY, "entity_code", "category_code", "category_type", "period_id"), **_CONVERTED_AMOUNT}
+# Facts
 
+_LEDGER_LINE = """
+    batch_no bigint, source_row_id bigint, arrival_no bigint, company_code string,
+    document_number bigint, document_type string, business_unit string, object_account string, subsidiary string,
+    transaction_date date, amount_source decimal(18,2), source_currency string,
+    ledger_type string, description string, source_system string
+"""
+LEDGER_STAGING = Table("ledger_staging", _LEDGER_LINE, key=("source_row_id", "batch_no"))
+
+_LEDGER_FACT = """
+    source_system string, source_row_id bigint, entity_code string, category_code string, category_type string,
+    period_id string, transaction_date date,
+    amount_source double, source_currency string, fx_rate double, fx_rate_date date, amount_base double,
+    description string, batch_no bigint
+"""
 FACT_TABLES = {
-    "COST": Table("cost_facts", _LEDGER_FACT, FACT_KEY, _PERIOD_YEAR),
-    "REVENUE": Table("revenue_facts", _LEDGER_FACT, FACT_KEY, _PERIOD_YEAR),
+    "COST": Table("cost_facts", _LEDGER_FACT, FACT_KEY, year_from="period_id"),
+    "REVENUE": Table("revenue_facts", _LEDGER_FACT, FACT_KEY, year_from="period_id"),
 }
 
+_BUDGET = """
+    source_system string, source_row_id string, entity_code string, category_code string, category_type string,
+    period_id string,
+    amount_source double, source_currency string, fx_rate double, fx_rate_date date, amount_base double
+"""
 BUDGET_TABLES = {
-    "COST": Table("cost_budgets", _BUDGET, UPLOAD_KEY, _PERIOD_YEAR),
-    "REVENUE": Table("revenue_budgets", _BUDGET, UPLOAD_KEY, _PERIOD_YEAR),
+    "COST": Table("cost_budgets", _BUDGET, UPLOAD_KEY, year_from="period_id"),
+    "REVENUE": Table("revenue_budgets", _BUDGET, UPLOAD_KEY, year_from="period_id"),
 }
 
 ACTIVITY_VOLUMES = Table(
     "activity_volumes",
-    {**texts(*UPLOAD_KEY, "service_code", "period_id"), "volume_units": "double", "unit_name": "string"},
+    """
+    source_system string, source_row_id string, service_code string, period_id string,
+    volume_units double, unit_name string
+    """,
     key=UPLOAD_KEY,
-    year=_PERIOD_YEAR,
+    year_from="period_id",
 )
 
 LOADED_TABLES = (*FACT_TABLES.values(), *BUDGET_TABLES.values(), ACTIVITY_VOLUMES)
 
 VIEW_FACTS = Table(
     "view_facts",
-    {
-        "measure_type": "string",
-        "reporting_year": "int",
-        **texts("source_currency", *DIMENSIONS, "period_id", "centre_code", "service_code", "category_name"),
-        "amount_source": PARSED_NUMBER,
-        "fx_rate": "double",
-        "fx_rate_date": "date",
-        "fx_provider": "string",
-        "amount_base": "double",
-        **texts("category_name_en", "account_en", "family_en", "subfamily_en", "source_row_hash"),
-        "batch_no": "bigint",
-    },
+    f"""
+    measure_type string, reporting_year int, source_currency string, source_centre string, source_centre_name string,
+    service_category string, source_service string, account string, family string, subfamily string,
+    period_id string, centre_code string, service_code string, category_name string,
+    amount_source {PARSED_NUMBER}, fx_rate double, fx_rate_date date, fx_provider string, amount_base double,
+    category_name_en string, account_en string, family_en string, subfamily_en string,
+    source_row_hash string, batch_no bigint
+    """,
     key=VIEW_FACT_KEY,
-    year="reporting_year",
+    year_from="reporting_year",
 )
 
 # Results
 
 SHARED_ALLOCATION = Table(
     "shared_allocation",
-    {
-        **texts("source_ssc", "destination_occ", "period_id", "driver_code"),
-        "allocation_pct": "decimal(9,4)",
-        **_all(MONEY, "source_ssc_cost", "allocated_indirect_cost"),
-    },
+    f"""
+    source_ssc string, destination_occ string, period_id string, driver_code string, allocation_pct decimal(9,4),
+    source_ssc_cost {MONEY}, allocated_indirect_cost {MONEY}
+    """,
     key=("source_ssc", "destination_occ", "period_id"),
-    year=_PERIOD_YEAR,
+    year_from="period_id",
 )
 
 SERVICE_ALLOCATION = Table(
     "service_allocation",
-    {
-        **texts("source_occ", "destination_psl", "period_id", "driver_code"),
-        "allocation_pct": "decimal(9,4)",
-        **_all(MONEY, "direct_allocated_cost", "indirect_allocated_cost", "total_allocated_cost"),
-    },
+    f"""
+    source_occ string, destination_psl string, period_id string, driver_code string, allocation_pct decimal(9,4),
+    direct_allocated_cost {MONEY}, indirect_allocated_cost {MONEY}, total_allocated_cost {MONEY}
+    """,
     key=("source_occ", "destination_psl", "period_id"),
-    year=_PERIOD_YEAR,
+    year_from="period_id",
 )
 
 CENTRE_INDICATORS = Table(
     "centre_indicators",
-    {
-        **texts("centre_code", "period_id"),
-        **_all(MONEY, *CENTRE_MEASURES),
-        **_all("double", *CENTRE_RATIOS, "budget_consumption_ytd", "top_cost_category_share"),
-    },
+    f"""
+    centre_code string, period_id string,
+    total_direct_cost {MONEY}, allocated_ssc_cost {MONEY}, total_occ_cost {MONEY},
+    budget_direct {MONEY}, cost_variance_abs {MONEY},
+    cost_variance_pct double, overhead_share_pct double, budget_consumption_ytd double, top_cost_category_share double
+    """,
     key=("centre_code", "period_id"),
-    year=_PERIOD_YEAR,
+    year_from="period_id",
 )
 
 SERVICE_INDICATORS = Table(
     "service_indicators",
-    {
-        **texts("service_code", "period_id"),
-        **_all(MONEY, *SERVICE_MEASURES),
-        **_all("double", *SERVICE_RATIOS, "revenue_budget_achievement_ytd"),
-    },
+    f"""
+    service_code string, period_id string,
+    direct_allocated_cost {MONEY}, indirect_allocated_cost {MONEY}, total_attributed_cost {MONEY},
+    actual_revenue {MONEY}, budgeted_revenue {MONEY}, activity_volume {MONEY}, service_net_position {MONEY},
+    analytical_margin_pct double, cost_recovery_ratio double, revenue_variance_pct double,
+    cost_efficiency_index double, revenue_budget_achievement_ytd double
+    """,
     key=("service_code", "period_id"),
-    year=_PERIOD_YEAR,
+    year_from="period_id",
 )
 
-ALERTS = Table("alerts", ALERT_COLUMNS, ("entity_type", "entity_code", "period_id", "rule_name"), _PERIOD_YEAR)
+ALERTS = Table(
+    "alerts", ALERT_COLUMNS, key=("entity_type", "entity_code", "period_id", "rule_name"), year_from="period_id"
+)
 
 RESULT_TABLES = (SHARED_ALLOCATION, SERVICE_ALLOCATION, CENTRE_INDICATORS, SERVICE_INDICATORS, ALERTS)
 
@@ -169,101 +156,78 @@ RESULT_TABLES = (SHARED_ALLOCATION, SERVICE_ALLOCATION, CENTRE_INDICATORS, SERVI
 
 LEDGER_BATCHES = Table(
     "ledger_batches",
-    {
-        "batch_no": "bigint",
-        "status": "string",
-        **_all("bigint", "rows_extracted", "null_ids", "null_amounts", "outside_periods"),
-        **_all("bigint", "rows_staged", "rows_loaded", "rows_rejected"),
-        "source_system": "string",
-        **_all("date", "date_from", "date_to"),
-        "error": "string",
-        **_all("timestamp", "started_at", "finished_at"),
-    },
-    key=("source_system", "batch_no", "date_from", "date_to"),
+    """
+    batch_no bigint, status string, rows_extracted bigint, null_ids bigint, null_amounts bigint, outside_periods bigint,
+    rows_staged bigint, rows_loaded bigint, rows_rejected bigint,
+    source_system string, date_from date, date_to date, error string, started_at timestamp, finished_at timestamp
+    """,
+    key=("batch_no", "source_system", "date_from", "date_to"),
 )
 
 UPLOADED_FILES = Table(
     "uploaded_files",
-    {
-        **texts("source", "file_name", "status"),
-        **_all("bigint", "lines_read", "lines_skipped", "lines_faulty", "lines_loaded"),
-        "first_fault": "string",
-        "recorded_at": "timestamp",
-    },
+    """
+    source string, file_name string, status string,
+    lines_read bigint, lines_skipped bigint, lines_faulty bigint, lines_loaded bigint,
+    first_fault string, recorded_at timestamp
+    """,
 )
 
 VIEW_BATCHES = Table(
     "view_batches",
-    {
-        "batch_no": "bigint",
-        **texts("status", "filters", "error"),
-        **_all("bigint", "rows_extracted", "rows_rejected", "facts_loaded"),
-        **_all("timestamp", "started_at", "finished_at"),
-    },
+    """
+    batch_no bigint, status string, filters string, error string,
+    rows_extracted bigint, rows_rejected bigint, facts_loaded bigint, started_at timestamp, finished_at timestamp
+    """,
     key=("batch_no",),
 )
 
 VIEW_LOAD_RUNS = Table(
     "view_load_runs",
-    {
-        "measure_type": "string",
-        **_all("bigint", "rows_extracted", *REQUIRED_VALUES, "rows_valid", "rows_rejected", "facts_loaded"),
-        "status": "string",
-        "batch_no": "bigint",
-        "filters": "string",
-    },
+    """
+    measure_type string, rows_extracted bigint,
+    missing_year bigint, missing_amount bigint, missing_centre bigint, missing_service bigint,
+    rows_valid bigint, rows_rejected bigint, facts_loaded bigint, status string, batch_no bigint, filters string
+    """,
     key=("batch_no", "measure_type"),
 )
 
 QUALITY_ISSUES = Table(
     "quality_issues",
-    {
-        "source": "string",
-        "batch_no": "bigint",
-        "file_name": "string",
-        "line_no": "bigint",
-        "source_row_id": "string",
-        "transaction_date": "date",
-        **texts("issue_type", "lookup_key", "severity", "description"),
-        "recorded_at": "timestamp",
-    },
+    """
+    source string, batch_no bigint, file_name string, line_no bigint, source_row_id string, transaction_date date,
+    issue_type string, lookup_key string, severity string, description string, recorded_at timestamp
+    """,
 )
 
+AUDIT_TABLES = (LEDGER_BATCHES, UPLOADED_FILES, VIEW_BATCHES, VIEW_LOAD_RUNS, QUALITY_ISSUES)
+
 # Kept current by streams
 
 CURRENT_LINES = Table(
     "current_lines",
-    {
-        **_all("bigint", "source_row_id", "arrival_no"),
-        **texts("period_id", "outcome", "nature", "entity_code", "category_code"),
-        "amount_base": "double",
-    },
+    """
+    source_row_id bigint, arrival_no bigint, period_id string, outcome string,
+    nature string, entity_code string, category_code string, amount_base double
+    """,
     key=("source_row_id",),
-    year=_PERIOD_YEAR,
+    year_from="period_id",
 )
 
-QUARANTINED_LINES = Table("quarantined_lines", {**LEDGER_STAGING.columns, "defect": "string"}, key=("arrival_no",))
+QUARANTINED_LINES = Table("quarantined_lines", f"{_LEDGER_LINE}, defect string", key=("arrival_no",))
 
 OPEN_BUDGET_ALERTS = Table(
     "open_budget_alerts",
-    {
-        **texts("centre_code", "period_id"),
-        **_all(MONEY, "actual", "budget"),
-        "variance_pct": "double",
-        "severity": "string",
-    },
+    f"centre_code string, period_id string, actual {MONEY}, budget {MONEY}, variance_pct double, severity string",
     key=("centre_code", "period_id"),
 )
 
 POSTING_DAYS = Table(
-    "posting_days",
-    {"posting_day": "date", **_all("bigint", "line_count", "late_count"), "max_lag_days": "int"},
-    key=("posting_day",),
+    "posting_days", "posting_day date, line_count bigint, late_count bigint, max_lag_days int", key=("posting_day",)
 )
 
-ALL_TABLES = (
-    *(*MASTERS, FX_RATES, *MAPPING_TABLES.values(), REPORTING_PERIODS),
-    *(LEDGER_STAGING, *LOADED_TABLES, VIEW_FACTS, *RESULT_TABLES),
-    *(LEDGER_BATCHES, UPLOADED_FILES, VIEW_BATCHES, VIEW_LOAD_RUNS, QUALITY_ISSUES),
-    *(CURRENT_LINES, QUARANTINED_LINES, OPEN_BUDGET_ALERTS, POSTING_DAYS),
-)
+COUNTED_ARRIVALS = Table("counted_arrivals", "arrival_no bigint", key=("arrival_no",))
+
+STREAM_TABLES = (CURRENT_LINES, QUARANTINED_LINES, OPEN_BUDGET_ALERTS, POSTING_DAYS, COUNTED_ARRIVALS)
+
+ALL_TABLES = (*LOOKUP_TABLES, LEDGER_STAGING, *LOADED_TABLES, VIEW_FACTS, *RESULT_TABLES, *AUDIT_TABLES, *STREAM_TABLES)

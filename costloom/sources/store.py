@@ -18,38 +18,16 @@ from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from costloom.errors import StoreError
-from costloom.operators.frames import literal_table
+from costloom.operators.frames import small_table
+from costloom.operators.lineage import checkpointed
 from costloom.operators.versions import merged
 from costloom.session import scratch_folder, side_by_side
 from costloom.sources.folder import Folder
+from costloom.sources.table import Table
 
 _PUBLISHING = threading.Lock()
 
 
-@dataclass(frozen=True, eq=False)
-class Table:
-    """A table's columns and natural key. With ``year``, an SQL expression, its rows are filed by year."""
-
-    name: str
-    columns: Mapping[str, str]
-    key: Sequence[str] = ()
-    year: str | None = None
-
-    @property
-    def schema(self) -> str:
-        return ", ".join(f"{name} {kind}" for name, kind in self.columns.items())
-
-    def typed(self, rows: DataFrame) -> DataFrame:
-        """Exactly the table's columns, in its order and types."""
-        return rows.selectExpr(*(f"CAST({name} AS {kind}) AS {name}" for name, kind in self.columns.items()))
-
-    def padded(self, rows: DataFrame) -> DataFrame:
-        """``rows`` with nulls for the table's columns that they lack."""
-        present = {name.lower() for name in rows.columns}
-        absent = (f"CAST(NULL AS {kind}) AS {name}" for name, kind in self.columns.items() if name not in present)
-        return rows.selectExpr("*", *absent)
-
-
 @dataclass(frozen=True)
 class Append:
     """Add rows."""
@@ -120,7 +98,7 @@ class Store:
         folders = self._tables.get(table.name, {}).get("folders", [])
         if years is None:
             return folders
-        if table.year is None:
+        if table.year_from is None:
             raise StoreError(f"{table.name} is not filed by year")
         return [folder for folder in folders if folder.endswith(tuple(f"/year={year}" for year in years))]
 
@@ -128,8 +106,8 @@ class Store:
         """The table, or some years of it. Columns that older files lack are null."""
         paths = [f"{self.root}/{folder}" for folder in self.folders(table, years)]
         if not paths:
-            return literal_table(self.spark, table.columns, [])
-        return self.spark.read.schema(table.schema).parquet(*paths)
+            return small_table(self.spark, table.ddl)
+        return self.spark.read.schema(table.ddl).parquet(*paths)
 
     def retired_folders(self) -> list[str]:
         """The folders that no table uses any more. They can be removed while no job or reader is running."""
@@ -191,23 +169,24 @@ class Store:
             return _Written([], retired, 0)
 
         target, counted = f"{table.name}/{uuid.uuid4().hex}", Observation()
-        rows = table.typed(change.rows).observe(counted, F.expr("count(*) AS row_count"))
-        if table.year is None:
+        rows = table.typed(change.rows).observe(counted, F.count("*").alias("row_count"))
+        if table.year_from is None:
             rows.write.parquet(f"{self.root}/{target}")
             added = [target] if counted.get["row_count"] else []
         else:
-            rows.selectExpr("*", f"{table.year} AS year").write.partitionBy("year").parquet(f"{self.root}/{target}")
+            rows.withColumn("year", table.year()).write.partitionBy("year").parquet(f"{self.root}/{target}")
             added = [f"{target}/{name}" for name in self._folder.names(f"{target}/year=*")]
         return _Written(added, retired, counted.get["row_count"])
 
     def _as_replacement(self, upsert: Upsert) -> Replace:
         """An upsert rewrites only the years that hold one of its keys."""
-        table, rows, years = upsert.table, upsert.rows, None
-        if table.year and self.folders(table):
+        table, rows, years = upsert.table, upsert.table.typed(upsert.rows), None
+        if table.year_from and self.folders(table):
+            rows = checkpointed(rows)
             revised = self.read(table).join(rows, list(table.key), "left_semi")
-            years = [year for (year,) in revised.selectExpr(table.year).distinct().collect()]
+            years = [year for (year,) in revised.select(table.year()).distinct().collect()]
         if self.folders(table, years):
-            rows = merged(self.read(table, years), table.typed(rows), table.key, upsert.fixed, upsert.version)
+            rows = merged(self.read(table, years), rows, table.key, upsert.fixed, upsert.version)
         return Replace(table, rows, years)
 
     def _publish(self, folders: Mapping[Table, Sequence[str]]) -> None:

@@ -2,14 +2,13 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from costloom.functions.literals import literal
 from costloom.functions.numbers import percent
 from costloom.operators.alerts import is_above
 from costloom.operators.allocation import direct_cost_and_budget
-from costloom.operators.frames import derive
 from costloom.settings import DEFAULTS, Settings
 from costloom.sources.inputs import BOOKED_FACTS
 from costloom.sources.outputs import OPEN_BUDGET_ALERTS
@@ -17,21 +16,23 @@ from costloom.sources.store import Replace, Store
 from costloom.streaming.feed import Feed, keep_current
 
 
-def _severity(rule: str, value: str, settings: Settings) -> str:
+def _severity(rule: str, value: Column, settings: Settings) -> Column:
     """The rule's severity where ``value`` is above its threshold; null otherwise, and for a rule without one."""
     threshold = settings.thresholds.get(rule)
-    return f"IF({is_above(value, threshold)}, {literal(threshold.severity)}, NULL)" if threshold else "NULL"
+    return F.when(is_above(value, threshold), threshold.severity) if threshold else F.lit(None)
 
 
 def overruns(totals: DataFrame, centres: DataFrame, settings: Settings = DEFAULTS) -> DataFrame:
     """The operating centres and periods whose ``actual`` is over their ``budget``, material ones more urgent."""
-    variances = derive(
-        totals.where("budget <> 0").join(centres.where("tier = 'OCC'"), "centre_code", "left_semi"),
-        variance_pct=percent("actual - budget", "budget"),
-        severity=_severity("cost_overrun", "actual - budget", settings),
+    variance = F.col("actual") - F.col("budget")
+    variance_pct = percent(variance, "budget")
+    overrun = _severity("cost_overrun", variance, settings)
+    material = _severity("material_variance", variance_pct, settings)
+    return (
+        totals.where((F.col("budget") != 0) & overrun.isNotNull())
+        .join(centres.where("tier = 'OCC'"), "centre_code", "left_semi")
+        .withColumns({"variance_pct": variance_pct, "severity": F.coalesce(material, overrun)})
     )
-    material = _severity("material_variance", "variance_pct", settings)
-    return derive(variances.where("severity IS NOT NULL"), severity=f"coalesce({material}, severity)")
 
 
 def follow_budget_alerts(store: Store, feed: Feed, centres: DataFrame, settings: Settings = DEFAULTS) -> StreamingQuery:

@@ -2,14 +2,14 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable, Iterator, Mapping
-from contextlib import contextmanager
+from collections.abc import Callable
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
-from costloom.sources.store import Store, Table
+from costloom.sources.store import Store
+from costloom.sources.table import Table
 
 
 @dataclass(frozen=True)
@@ -24,25 +24,12 @@ class Feed:
     interval: str | None = None
 
     def read(self, spark: SparkSession, layout: Table) -> DataFrame:
-        reader = spark.readStream.schema(layout.schema)
+        reader = spark.readStream.schema(layout.ddl)
         if self.files_per_batch is not None:
             reader = reader.option("maxFilesPerTrigger", self.files_per_batch)
         return reader.parquet(self.path)
 
 
-@contextmanager
-def _session_options(spark: SparkSession, options: Mapping[str, str]) -> Iterator[None]:
-    """Set options that the session leaves open, for as long as a stream takes to copy them at its start."""
-    unset = [name for name in options if spark.conf.get(name, None) is None]
-    for name in unset:
-        spark.conf.set(name, options[name])
-    try:
-        yield
-    finally:
-        for name in unset:
-            spark.conf.unset(name)
-
-
 def keep_current(
     store: Store,
     table: Table,
@@ -50,7 +37,6 @@ def keep_current(
     stream: DataFrame,
     commit: Callable[[Store, DataFrame], None],
     mode: str = "append",
-    options: Mapping[str, str] | None = None,
 ) -> StreamingQuery:
     """Start a stream that hands each micro-batch to ``commit``, with the store as it then is.
 
@@ -63,5 +49,4 @@ def keep_current(
         .foreachBatch(lambda batch, _: commit(Store(batch.sparkSession, store.root), batch))
     )
     paced = writer.trigger(processingTime=feed.interval) if feed.interval else writer.trigger(availableNow=True)
-    with _session_options(store.spark, options or {}):
-        return paced.start()
+    return paced.start()

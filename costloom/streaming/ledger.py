@@ -3,31 +3,31 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from costloom.functions.literals import first_that_applies
+from costloom.functions.columns import first_that_applies
 from costloom.functions.periods import months_apart, utc_day
-from costloom.operators.frames import derive, summarise
 from costloom.operators.ledger import LedgerExtract, conform_lines, defects
-from costloom.operators.lineage import checkpointed
+from costloom.operators.lineage import checkpointed_and_measured
 from costloom.operators.versions import latest
-from costloom.plans.lookups import stored_mappings, stored_rates
+from costloom.plans.lookups import stored_lookups
 from costloom.settings import DEFAULTS, Settings
 from costloom.sources.inputs import LEDGER_ENTRIES
-from costloom.sources.outputs import CURRENT_LINES, POSTING_DAYS, QUARANTINED_LINES
-from costloom.sources.store import Replace, Store, Upsert
+from costloom.sources.outputs import COUNTED_ARRIVALS, CURRENT_LINES, POSTING_DAYS, QUARANTINED_LINES
+from costloom.sources.store import Append, Replace, Store, Upsert
 from costloom.streaming.feed import Feed, keep_current
 
 LATE_AFTER_MONTHS = 2
 
 _BOOKING = ("nature", "entity_code", "category_code", "amount_base")
 
-_STATE_ON_DISK = {
-    "spark.sql.streaming.stateStore.providerClass": (
-        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
-    ),
-    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
-}
+
+def _with_outcome(conformed: DataFrame) -> DataFrame:
+    """Say for each line whether it loaded or why not. One that did not load keeps no part of a booking."""
+    has_loaded = F.isnull("issue_type")
+    booking = {name: F.when(has_loaded, F.col(name)) for name in _BOOKING}
+    return conformed.withColumns({"outcome": F.coalesce("issue_type", F.lit("LOADED")), **booking})
 
 
 def follow_ledger(store: Store, feed: Feed, settings: Settings = DEFAULTS) -> StreamingQuery:
@@ -39,42 +39,57 @@ def follow_ledger(store: Store, feed: Feed, settings: Settings = DEFAULTS) -> St
     """
 
     def commit(current: Store, entries: DataFrame) -> None:
-        lines = derive(LedgerExtract(entries, settings).lines(), defect=first_that_applies(defects(settings)))
+        lines = LedgerExtract(entries, settings).lines().withColumn("defect", first_that_applies(defects(settings)))
         newest = latest(lines.where("defect IS NULL"), ["source_row_id"], "arrival_no")
-        outcomes = conform_lines(newest, stored_mappings(current), stored_rates(current, settings)).selectExpr(
-            "source_row_id",
-            "arrival_no",
-            "period_id",
-            "coalesce(issue_type, 'LOADED') AS outcome",
-            *(f"IF(issue_type IS NULL, {name}, NULL) AS {name}" for name in _BOOKING),
-        )
+        outcomes = _with_outcome(conform_lines(newest, *stored_lookups(current, settings)))
         current.commit(
-            Upsert(CURRENT_LINES, checkpointed(outcomes), version="arrival_no"),
+            Upsert(CURRENT_LINES, outcomes, version="arrival_no"),
             Upsert(QUARANTINED_LINES, lines.where("defect IS NOT NULL").distinct()),
         )
 
     return keep_current(store, CURRENT_LINES, feed, feed.read(store.spark, LEDGER_ENTRIES), commit)
 
 
+def _added_to_days(days: DataFrame, postings: DataFrame) -> DataFrame:
+    """Rows of ``posting_days`` with further postings counted in."""
+    is_late = months_apart("transaction_date", "posting_day") >= LATE_AFTER_MONTHS
+    single_lines = postings.select(
+        "posting_day",
+        F.lit(1).alias("line_count"),
+        is_late.cast("int").alias("late_count"),
+        F.datediff("posting_day", "transaction_date").alias("max_lag_days"),
+    )
+    return (
+        days.unionByName(single_lines)
+        .groupBy("posting_day")
+        .agg(
+            F.sum("line_count").alias("line_count"),
+            F.sum("late_count").alias("late_count"),
+            F.max("max_lag_days").alias("max_lag_days"),
+        )
+    )
+
+
 def follow_posting_days(store: Store, feed: Feed, settings: Settings = DEFAULTS) -> StreamingQuery:
     """Keep counts of posted lines, and of those for long-past periods, per UTC day in ``posting_days``.
 
-    A repeat may come at any time and must not count, so arrival numbers are remembered without a
-    watermark. That state is spread over all executors and kept on disk.
+    A repeat may come at any time and must not count, so no watermark could ever clear streaming
+    state. Counted arrival numbers go to a table instead, in the same commit as the counts. They
+    mostly ascend, so Parquet statistics narrow the search for repeats to the newest files.
     """
-    lines = LedgerExtract(feed.read(store.spark, LEDGER_ENTRIES), settings).lines()
-    postings = lines.where("posted_at IS NOT NULL").selectExpr(
-        "arrival_no", "transaction_date", f"{utc_day('posted_at')} AS posting_day"
-    )
-    days = summarise(
-        postings.dropDuplicates(["arrival_no"]),
-        ["posting_day"],
-        "count(*) AS line_count",
-        f"count_if({months_apart('transaction_date', 'posting_day')} >= {LATE_AFTER_MONTHS}) AS late_count",
-        "max(datediff(posting_day, transaction_date)) AS max_lag_days",
-    )
 
-    def commit(current: Store, counts: DataFrame) -> None:
-        current.commit(Replace(POSTING_DAYS, counts))
+    def commit(current: Store, postings: DataFrame) -> None:
+        arrived, span = checkpointed_and_measured(
+            postings.distinct(), first=F.min("arrival_no"), last=F.max("arrival_no")
+        )
+        counted = current.read(COUNTED_ARRIVALS).where(F.col("arrival_no").between(span["first"], span["last"]))
+        new = arrived.join(counted, "arrival_no", "left_anti")
+        current.commit(
+            Append(COUNTED_ARRIVALS, new), Replace(POSTING_DAYS, _added_to_days(current.read(POSTING_DAYS), new))
+        )
 
-    return keep_current(store, POSTING_DAYS, feed, days, commit, "complete", _STATE_ON_DISK)
+    lines = LedgerExtract(feed.read(store.spark, LEDGER_ENTRIES), settings).lines()
+    postings = lines.where("posted_at IS NOT NULL").select(
+        "arrival_no", "transaction_date", utc_day("posted_at").alias("posting_day")
+    )
+    return keep_current(store, POSTING_DAYS, feed, postings, commit)

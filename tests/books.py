@@ -13,7 +13,8 @@ from costloom.plans.lookups import load_mappings, load_rates
 from costloom.session import side_by_side
 from costloom.settings import DEFAULTS, Settings
 from costloom.sources import inputs
-from costloom.sources.store import Store, Table
+from costloom.sources.store import Store
+from costloom.sources.table import Table
 from tests.support import table_of
 
 

@@ -9,11 +9,11 @@ from functools import cache
 from pathlib import Path
 
 import duckdb
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 
-from costloom.operators.frames import literal_table
+from costloom.operators.frames import small_table
 from costloom.sources.inputs import INPUT_TABLES
-from costloom.sources.store import Table
+from costloom.sources.table import Table
 
 
 def data_folder(name: str) -> str:
@@ -30,7 +30,8 @@ def table_of(spark: SparkSession, table: Table, rows: Iterable[Mapping[str, obje
     filled = [{**({first: number} if numbered else {}), **shared, **row} for number, row in enumerate(rows, 1)]
     assert all(row.keys() <= table.columns.keys() for row in filled)
     as_text = [[None if row.get(name) is None else str(row[name]) for name in table.columns] for row in filled]
-    return literal_table(spark, table.columns, as_text)
+    texts = small_table(spark, ", ".join(f"{name} string" for name in table.columns), as_text)
+    return texts.selectExpr(*(f"CAST({name} AS {kind}) AS {name}" for name, kind in table.columns.items()))
 
 
 def rows_of(frame: DataFrame, *columns: str) -> list[tuple]:
@@ -81,10 +82,10 @@ def assert_matches_sql(frame: DataFrame, sql: str, folder: str) -> None:
     assert_same_rows(frame.collect(), rows)
 
 
-def evaluate(spark: SparkSession, expression: str, values: Sequence[object], kind: str = "string") -> list:
-    """An SQL expression over the column ``value``, for each of the values in order."""
-    frame = literal_table(spark, {"position": "int", "value": kind}, enumerate(values))
-    return [result for _, result in sorted(frame.selectExpr("position", expression).collect())]
+def evaluate(spark: SparkSession, expression: Column, values: Sequence[object], kind: str = "string") -> list:
+    """An expression over the column ``value``, for each of the values in order."""
+    frame = small_table(spark, f"position int, value {kind}", enumerate(values))
+    return [result for _, result in sorted(frame.select("position", expression).collect())]
 
 
 def write_text(path: Path, text: str, encoding: str = "utf-8") -> str:

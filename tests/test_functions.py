@@ -8,10 +8,9 @@ import pytest
 
 from costloom.errors import ConfigurationError
 from costloom.functions import codes, numbers, periods, text
-from costloom.functions.literals import literal
-from costloom.operators.frames import literal_table
+from costloom.operators.frames import small_table
 from costloom.settings import Settings, Threshold
-from tests.support import evaluate, rows_of, write_text
+from tests.support import evaluate, write_text
 
 NUMBERS = {
     "-100758179": "-100758179",
@@ -47,9 +46,9 @@ def test_trimming_covers_all_unicode_white_space_and_only_the_ends(spark):
     assert evaluate(spark, text.is_blank("value"), [None, "", text.WHITE_SPACE, " a", "​"]) == [True] * 3 + [False] * 2
 
 
-def test_any_text_survives_as_a_literal(spark):
+def test_any_text_survives_in_a_small_table(spark):
     awkward = ["it's", "back\\slash\\", "' OR 1=1 --", "${spark.app.name}", "line\nbreak", "倉庫", r"A", "100%"]
-    assert list(spark.sql(f"SELECT {literal(awkward)}").first()[0]) == awkward
+    assert small_table(spark, "texts array<string>", [[awkward]]).first().texts == awkward
 
 
 def test_date_codes_survive_the_way_there_and_back(spark):
@@ -84,8 +83,7 @@ def test_slugs_fold_to_ascii_and_shorten_long_texts(spark):
         "a" * 26: "A" * 26,
         long: f"PF-ACCES-DEPOT-PORT-{hashlib.sha1(long.encode()).hexdigest()[:6].upper()}",
     }
-    texts = literal_table(spark, {"value": "string"}, zip(expected)).withColumn("parts", codes.decomposed("value"))
-    assert dict(rows_of(texts, "value", codes.slug("value", codes.ascii_words("parts")))) == expected
+    assert evaluate(spark, codes.slug("value", codes.ascii_words("value")), list(expected)) == list(expected.values())
 
 
 def test_fingerprinted_amounts_have_eight_plain_decimals(spark):

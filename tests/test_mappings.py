@@ -7,14 +7,21 @@ from itertools import product
 import pytest
 
 from costloom.errors import SPARK_ERRORS
-from costloom.operators.frames import literal_table
-from costloom.operators.mappings import KINDS, SERVICE, checked_mappings, current_mappings, with_mapping
+from costloom.operators.frames import small_table
+from costloom.operators.mappings import SERVICE, MappingBook, checked_mappings, current_mappings
 from costloom.plans.lookups import load_mapping_files, stored_mappings
-from costloom.sources.inputs import LEDGER_MAPPINGS, texts
+from costloom.sources.inputs import LEDGER_MAPPINGS
 from tests.support import rows_of, table_of, write_text
 
 CODES = ("source_system", "company_code", "business_unit", "object_account", "subsidiary")
-LINE = {"id": "int", **texts(*CODES), "day": "date"}
+LINE = f"id int, {' string, '.join(CODES)} string, day date"
+
+# Per kind of mapping: the field that must match exactly, and the wildcard fields by weight.
+MATCHING = {
+    "ACCOUNT": ("object_account", ["company_code", "subsidiary"]),
+    "CENTRE": ("business_unit", ["company_code"]),
+    "SERVICE": ("object_account", ["company_code", "business_unit", "subsidiary"]),
+}
 
 
 def test_lines_get_their_defaults_or_are_set_aside(spark):
@@ -41,14 +48,15 @@ def test_an_exact_company_beats_exact_unit_and_subsidiary_but_only_while_valid(s
     ]
     mappings = table_of(spark, LEDGER_MAPPINGS, lines, mapping_kind="SERVICE", source_system="ERP", object_account="7")
     days = [date(2024, 6, 30), date(2024, 7, 1)]
-    asked = literal_table(spark, LINE, [(index, "ERP", "001", "U1", "7", "A", day) for index, day in enumerate(days)])
-    mapped = with_mapping(asked, current_mappings(mappings), SERVICE, "day", target="target_code")
+    asked = small_table(spark, LINE, [(index, "ERP", "001", "U1", "7", "A", day) for index, day in enumerate(days)])
+    book = MappingBook(current_mappings(checked_mappings(mappings)))
+    mapped = book.look_up(asked, SERVICE, "day", target="target_code")
     assert rows_of(mapped, "id", "target") == [(0, "BY_COMPANY"), (1, "BY_UNIT")]
 
 
-@pytest.mark.parametrize("kind", KINDS, ids=lambda kind: kind.name)
+@pytest.mark.parametrize("kind", MATCHING)
 def test_lookups_agree_with_trying_every_mapping(spark, kind):
-    chance = random.Random(7)
+    chance, (exact, wildcards) = random.Random(7), MATCHING[kind]
     bounds = [None, date(1960, 1, 1), date(2023, 1, 1), date(2024, 1, 1), date(2025, 1, 1)]
     lines = [
         {
@@ -58,26 +66,26 @@ def test_lookups_agree_with_trying_every_mapping(spark, kind):
         }
         for _ in range(200)
     ]
-    shared = {"mapping_kind": kind.name, "target_code": "T", "target_nature": "COST"}
-    mappings = current_mappings(table_of(spark, LEDGER_MAPPINGS, lines, **shared))
+    shared = {"mapping_kind": kind, "target_code": "T", "target_nature": "COST"}
+    mappings = current_mappings(checked_mappings(table_of(spark, LEDGER_MAPPINGS, lines, **shared)))
     days = [date(2023, 12, 31), date(2024, 1, 1), date(2026, 1, 1)]
     combinations = product(["a", "b"], *[["a", "b", "*", None]] * 4, days)
-    asked = [dict(zip(LINE, (index, *values))) for index, values in enumerate(combinations)]
+    asked = [dict(zip(("id", *CODES, "day"), (index, *values))) for index, values in enumerate(combinations)]
     candidates = mappings.collect()
 
     def best(line: dict) -> int | None:
         fitting = [
-            ([mapping[name] != "*" for name in kind.wildcards], mapping.valid_from or date.min, mapping.line_no)
+            ([mapping[name] != "*" for name in wildcards], mapping.valid_from or date.min, mapping.line_no)
             for mapping in candidates
-            if all(mapping[name] == line[name] for name in ("source_system", kind.exact))
-            and all(mapping[name] in ("*", line[name]) for name in kind.wildcards)
+            if all(mapping[name] == line[name] for name in ("source_system", exact))
+            and all(mapping[name] in ("*", line[name]) for name in wildcards)
             and (mapping.valid_from or date.min) <= line["day"] <= (mapping.valid_to or date.max)
         ]
         return max(fitting)[-1] if fitting else None
 
-    frame = literal_table(spark, LINE, [list(line.values()) for line in asked])
+    frame = small_table(spark, LINE, [list(line.values()) for line in asked])
     expected = [(line["id"], best(line)) for line in asked]
-    assert rows_of(with_mapping(frame, mappings, kind, "day", chosen="line_no"), "id", "chosen") == expected
+    assert rows_of(MappingBook(mappings).look_up(frame, kind, "day", chosen="line_no"), "id", "chosen") == expected
     assert len({chosen for _, chosen in expected}) > 5
 
 

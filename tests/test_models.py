@@ -4,11 +4,12 @@ from datetime import date
 
 import numpy as np
 import pytest
+from pyspark.sql import functions as F
 
 from costloom.models.anomalies import score_postings
 from costloom.models.categories import suggest_categories
 from costloom.models.planning import cost_by_volume, forecast_revenue
-from costloom.operators.frames import derive, literal_table
+from costloom.operators.frames import small_table
 from costloom.queries import ledger_sql, models
 from costloom.sources.outputs import SERVICE_INDICATORS
 from tests import books
@@ -63,9 +64,9 @@ def test_suggestions_beat_the_commonest_category_on_held_out_lines(spark, folder
 def test_suggestions_ignore_case_and_exist_for_any_text_but_not_without_training(spark):
     taught = [("diesel fuel", "FUEL"), ("fuel 2024", "FUEL"), ("Maß überprüft", "REPAIR")]
     asked = [("MASS", None), ("maß", None), ("", None), ("unheard of", None)]
-    columns = {"source_row_id": "int", "description": "string", "category_code": "string"}
-    lines = literal_table(spark, columns, [(number, *row) for number, row in enumerate(asked + taught)])
-    lines = derive(lines, batch_no="1", transaction_date="DATE '2024-01-01'")
+    columns = "source_row_id int, description string, category_code string"
+    lines = small_table(spark, columns, [(number, *row) for number, row in enumerate(asked + taught)])
+    lines = lines.withColumns({"batch_no": F.lit(1), "transaction_date": F.lit(date(2024, 1, 1))})
     suggested = rows_of(suggest_categories(lines, date(2025, 1, 1)), "source_row_id", "suggested_category")
     assert [category for _, category in suggested][:3] == ["REPAIR", "REPAIR", "FUEL"]
     assert suggested[3][1] in ("FUEL", "REPAIR")

@@ -4,9 +4,10 @@ import random
 from datetime import date, timedelta
 
 import pytest
+from pyspark.sql import functions as F
 
 from costloom.errors import ConfigurationError
-from costloom.operators.frames import literal_table
+from costloom.operators.frames import small_table
 from costloom.operators.rates import annual_averages, current_rates
 from costloom.plans.lookups import load_rate_files, load_rates, stored_rates
 from costloom.reports.currencies import revaluation
@@ -16,7 +17,7 @@ from costloom.sources.outputs import FX_RATES, QUALITY_ISSUES
 from tests import books
 from tests.support import assert_same_rows, rows_of, table_of, write_text
 
-ASKED = {"currency": "string", "day": "date"}
+ASKED = "currency string, day date"
 
 
 def test_rate_files_load_in_order_and_report_what_they_set_aside(store, tmp_path):
@@ -39,7 +40,7 @@ def test_rate_files_load_in_order_and_report_what_they_set_aside(store, tmp_path
 def test_between_providers_of_one_day_the_later_load_wins(spark, store):
     load_rates(store, books.quotes(spark, ("2023-01-01", "EUR", 0.7), ("2024-01-01", "EUR", 0.8, "EARLY")))
     load_rates(store, books.quotes(spark, ("2024-01-01", "EUR", 0.9, "LATE")))
-    rated = stored_rates(store).on_date(literal_table(spark, ASKED, [("EUR", "2024-01-05")]), "currency", "day")
+    rated = stored_rates(store).on_date(small_table(spark, ASKED, [("EUR", "2024-01-05")]), "currency", "day")
     assert rows_of(rated, "fx_provider", "fx_rate") == [("LATE", 0.9)]
 
 
@@ -58,7 +59,7 @@ def test_as_of_rates_agree_with_searching_all_quotes(spark, max_age):
         return ("OK", quoted, float(line)) if (day - quoted).days <= max_age else ("STALE", None, None)
 
     rates = books.rate_book(spark, *quotes, settings=Settings(max_rate_age_days=max_age))
-    rated = rates.with_status(rates.on_date(literal_table(spark, ASKED, asked), "currency", "day"), "currency", "day")
+    rated = rates.with_status(rates.on_date(small_table(spark, ASKED, asked), "currency", "day"), "currency", "day")
     found = rows_of(rated, "currency", "day", "status", "fx_rate_date", "fx_rate")
     assert_same_rows(found, [(*question, *searched(*question)) for question in asked])
 
@@ -67,7 +68,7 @@ def test_cross_rates_go_through_the_base_currency(spark):
     quotes = [("2024-03-01", "EUR", 0.8, "E"), ("2024-02-01", "USD", 0.6, "U"), ("2024-01-01", "GBP", 2, "WRONG")]
     rates = books.rate_book(spark, *quotes, ("2024-01-01", "CHF", 1.1, "DIRECT", "EUR"))
     asked = [(currency, "2024-03-10") for currency in ("EUR", "GBP", "USD", "CHF", None)] + [("EUR", None)]
-    rated = rates.on_date(literal_table(spark, ASKED, asked), "currency", "day", "'EUR'")
+    rated = rates.on_date(small_table(spark, ASKED, asked), "currency", "day", F.lit("EUR"))
     assert_same_rows(
         rows_of(rated, "currency", "fx_rate_date", "fx_provider", "fx_rate"),
         [
@@ -84,16 +85,16 @@ def test_annual_rates_follow_the_policy(spark):
     averages = annual_averages(current_rates(books.quotes(spark, *quotes)))
     assert rows_of(averages, "observations", "is_estimated", "provider") == [(2, True, "ANNUAL_AVERAGE[A,B]")]
 
-    rates, years = books.rate_book(spark, *quotes), literal_table(spark, {"year": "int"}, [[2024], [2025], [2026]])
+    rates, years = books.rate_book(spark, *quotes), small_table(spark, "year int", [[2024], [2025], [2026]])
     for policy, expected in {"ANNUAL_AVERAGE": [0.8, None, None], "YEAR_END": [0.9, 0.9, None]}.items():
-        rated = rates.for_year(years, "'EUR'", "year", policy=policy)
+        rated = rates.for_year(years, F.lit("EUR"), "year", policy=policy)
         assert [rate for _, rate in rows_of(rated, "year", "fx_rate")] == expected
     with pytest.raises(ConfigurationError):
-        rates.for_year(years, "'EUR'", "year", policy="MEDIAN")
+        rates.for_year(years, F.lit("EUR"), "year", policy="MEDIAN")
 
 
 def test_display_falls_back_to_the_base_currency(spark):
-    asked = literal_table(spark, ASKED, [("EUR", "2024-12-31"), ("EUR", "2026-12-31"), ("GBP", "2026-12-31")])
+    asked = small_table(spark, ASKED, [("EUR", "2024-12-31"), ("EUR", "2026-12-31"), ("GBP", "2026-12-31")])
     shown = books.rate_book(spark, ("2024-01-01", "EUR", 0.8)).for_display(asked, "currency", "day")
     assert [row[2:] for row in rows_of(shown)] == [("EUR", 1.25, False), ("GBP", 1.0, True), ("GBP", 1.0, False)]
 

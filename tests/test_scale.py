@@ -10,14 +10,14 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from costloom.errors import ConfigurationError
-from costloom.operators import lineage
+from costloom.operators import joins
+from costloom.operators.joins import without_groups
 from costloom.operators.ledger import LedgerExtract, conform_lines
 from costloom.operators.ranking import numbered_in_ranges
-from costloom.operators.skew import without_groups
 from costloom.operators.uploads import checked_budget_lines
 from costloom.operators.views import normalise
 from costloom.queries import currencies, indicators, ledger, ledger_sql, uploads, uploads_sql
-from costloom.queries.common import mappings, rate_book
+from costloom.queries.common import mapping_book, rate_book
 from costloom.session import checkpoint_folder
 from tests.support import assert_matches_sql, rows_of
 
@@ -42,9 +42,9 @@ def test_the_date_range_and_the_choice_of_columns_reach_the_scan(tables, plan_of
 
 
 def test_ledger_lines_are_reduced_before_their_only_shuffle(tables, plan_of):
-    plan = plan_of(conform_lines(LedgerExtract(tables["ledger_entries"]).staged(), mappings(tables), rate_book(tables)))
-    assert len(re.findall(r"Exchange hashpartitioning\(batch_no", plan)) == 1
-    assert re.search(r"WindowGroupLimit \[batch_no.*Partial", plan)
+    plan = plan_of(conform_lines(LedgerExtract(tables["ledger_entries"]).staged(), mapping_book(tables), rate_book(tables)))
+    assert len(re.findall(r"Exchange hashpartitioning\(source_row_id", plan)) == 1
+    assert re.search(r"WindowGroupLimit \[source_row_id.*Partial", plan)
     assert "SortMergeJoin" not in plan
 
 
@@ -59,7 +59,7 @@ def test_grids_and_range_lookups_need_no_cross_join(spark, folder, plan_of, quer
 
 def test_the_code_that_runs_per_line_is_small_enough_to_be_compiled(tables, plan_of, set_option):
     set_option("spark.sql.adaptive.enabled", "false")
-    lookups = mappings(tables), rate_book(tables)
+    lookups = mapping_book(tables), rate_book(tables)
     for frame in (
         conform_lines(LedgerExtract(tables["ledger_entries"]).staged(), *lookups),
         checked_budget_lines(tables["budget_lines"], *lookups),
@@ -70,14 +70,14 @@ def test_the_code_that_runs_per_line_is_small_enough_to_be_compiled(tables, plan
 
 def test_results_are_the_same_when_nothing_is_small_enough_to_broadcast(spark, folder, set_option, monkeypatch):
     set_option("spark.sql.autoBroadcastJoinThreshold", "-1")
-    monkeypatch.setattr(lineage, "BROADCAST_LIMIT_BYTES", -1)
+    monkeypatch.setattr(joins, "BROADCAST_LIMIT_BYTES", -1)
     assert_matches_sql(ledger.unmapped_key_worklist(spark, folder), ledger_sql.UNMAPPED_KEYS, folder)
     assert_matches_sql(uploads.budget_load(spark, folder), uploads_sql.BUDGETS, folder)
 
 
 def test_a_huge_group_is_spread_over_tasks_when_the_exclusion_list_must_shuffle(spark, set_option, monkeypatch):
     set_option("spark.sql.adaptive.enabled", "false")
-    monkeypatch.setattr(lineage, "BROADCAST_LIMIT_BYTES", -1)
+    monkeypatch.setattr(joins, "BROADCAST_LIMIT_BYTES", -1)
     rows = spark.range(30_000).selectExpr("id", "IF(id < 20000, 0, id) AS batch_no")
     kept = without_groups(rows, spark.range(20_000, 30_000).toDF("batch_no"), "batch_no", spread_by="id")
     per_task = [count for _, count in kept.groupBy(F.spark_partition_id()).count().collect()]

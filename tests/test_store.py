@@ -4,18 +4,20 @@ from dataclasses import replace
 from pathlib import Path
 
 import pytest
+from pyspark.sql import functions as F
 
 from costloom.errors import SPARK_ERRORS, StoreError
-from costloom.operators.frames import derive, literal_table
-from costloom.sources.store import Append, Replace, Store, Table, Upsert
+from costloom.operators.frames import small_table
+from costloom.sources.store import Append, Replace, Store, Upsert
+from costloom.sources.table import Table
 from tests.support import rows_of
 
-NOTES = Table("notes", {"id": "int", "text": "string"}, key=("id",))
-SALES = Table("sales", {"id": "int", "sold_in": "int", "amount": "int", "version": "int"}, key=("id",), year="sold_in")
+NOTES = Table("notes", "id int, text string", key=("id",))
+SALES = Table("sales", "id int, sold_in int, amount int, version int", key=("id",), year_from="sold_in")
 
 
 def rows(store: Store, table: Table, *values: tuple):
-    return literal_table(store.spark, table.columns, values)
+    return small_table(store.spark, table.ddl, values)
 
 
 def test_an_unwritten_table_is_empty_and_typed(store):
@@ -47,7 +49,7 @@ def test_a_row_that_moves_to_another_year_leaves_the_old_one(store):
 
 def test_a_commit_that_fails_midway_changes_nothing(store):
     store.commit(Replace(NOTES, rows(store, NOTES, (1, "before"))))
-    broken = derive(rows(store, SALES, (1, 2024, 1, 1)), amount="raise_error('lost')")
+    broken = rows(store, SALES, (1, 2024, 1, 1)).withColumn("amount", F.raise_error("lost"))
     with pytest.raises(SPARK_ERRORS):
         store.commit(Replace(NOTES, rows(store, NOTES, (1, "after"))), Replace(SALES, broken))
     assert rows_of(Store(store.spark, store.root).read(NOTES)) == [(1, "before")]
@@ -71,7 +73,7 @@ def test_appends_of_two_jobs_add_up_but_a_stale_upsert_is_refused(store):
 
 
 def test_an_upgrade_adds_columns_once_and_rewrites_no_file(store):
-    wider = replace(NOTES, columns={**NOTES.columns, "author": "string"})
+    wider = replace(NOTES, ddl=f"{NOTES.ddl}, author string")
     store.commit(Append(NOTES, rows(store, NOTES, (1, "old"), (1, "old"))))
     files = sorted(Path(store.root, "notes").rglob("*.parquet"))
     with pytest.raises(StoreError, match="upgrade"):
