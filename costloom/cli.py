@@ -20,10 +20,11 @@ from costloom.quality.integrity import check_store
 from costloom.quality.profiles import probe_views
 from costloom.queries.catalogue import QUERIES
 from costloom.queries.quality import source_schema_report
-from costloom.reports.loads import recent_activity
+from costloom.reports.loads import outdated_facts, recent_activity
 from costloom.session import build_session
 from costloom.settings import DEFAULTS, Settings
 from costloom.sources.database import Database
+from costloom.sources.folder import Folder
 from costloom.sources.inputs import COST_CENTRES, Delivery
 from costloom.sources.outputs import ALL_TABLES, LEDGER_BATCHES
 from costloom.sources.store import Store
@@ -63,6 +64,13 @@ class Call:
     def booked(self) -> list[DataFrame]:
         return [self.delivery[name] for name in ("booked_facts", "cost_centres", "allocation_rules")]
 
+    def label_lines(self) -> DataFrame:
+        """The label files of ``--labels``, else the delivered label table, else no labels."""
+        if not self.args.labels and Folder(self.spark, self.delivery.path("label_mappings")).exists():
+            return self.delivery["label_mappings"]
+        files = {kind: f"{self.args.labels}/{kind.lower()}.csv" for kind in LABEL_HEADERS if self.args.labels}
+        return read_label_files(self.spark, files)
+
     def database(self, **layout: object) -> Database:
         credentials = {option: os.environ[name] for option, name in _CREDENTIALS.items() if name in os.environ}
         args = self.args
@@ -169,9 +177,8 @@ def run_views(call: Call) -> dict:
         rows = read_view_exports(call.spark, args.folder, encoding=args.encoding, settings=call.settings)
     else:
         rows = call.delivery["view_rows"]
-    files = {kind: f"{args.labels}/{kind.lower()}.csv" for kind in LABEL_HEADERS if args.labels}
     scope = (args.first_year, args.last_year, args.measure)
-    return views.run_view_analytics(call.store, rows, read_label_files(call.spark, files), *scope, call.settings)
+    return views.run_view_analytics(call.store, rows, call.label_lines(), *scope, call.settings)
 
 
 @_command(
@@ -245,6 +252,12 @@ def recent_loads(call: Call) -> DataFrame:
     return recent_activity(call.store.read(LEDGER_BATCHES), ledger.stored_rejects(call.store))
 
 
+@_command()
+def recoded_lines(call: Call) -> DataFrame:
+    """List the stored facts that count twice because a later batch booked their line elsewhere."""
+    return outdated_facts(ledger.stored_ledger_facts(call.store))
+
+
 @_command()
 def retired_folders(call: Call) -> dict:
     """List the store's folders that no table uses any more, for a retention job to remove."""

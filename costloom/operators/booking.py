@@ -24,11 +24,15 @@ def with_account(lines: DataFrame, mappings: MappingBook, day: str) -> DataFrame
     return mapped.withColumn("magnitude", F.abs(double("amount_source") * F.col("sign_multiplier")))
 
 
+def owner_kind() -> Column:
+    """The kind of mapping that names a line's owner: a cost belongs to a centre, and revenue to a service."""
+    nature = F.col("nature")
+    return F.when(nature == "COST", CENTRE).when(nature == "REVENUE", SERVICE)
+
+
 def book_lines(lines: DataFrame, mappings: MappingBook, rates: RateBook, day: str) -> DataFrame:
     """Add all that makes a line a fact, up to ``entity_code`` and ``amount_base``; null where a lookup fails."""
-    nature = F.col("nature")
-    owner_kind = F.when(nature == "COST", CENTRE).when(nature == "REVENUE", SERVICE)
-    owned = mappings.look_up(with_account(lines, mappings, day), owner_kind, day, entity_code="target_code")
+    owned = mappings.look_up(with_account(lines, mappings, day), owner_kind(), day, entity_code="target_code")
     converted = rates.on_date(owned, "source_currency", day)
     return converted.withColumn("amount_base", F.col("magnitude") * F.col("fx_rate"))
 

@@ -14,7 +14,16 @@ from costloom.operators.frames import decimal_columns, with_doubles
 from costloom.plans.indicators import stored_facts
 from costloom.plans.lookups import stored_rates
 from costloom.reports import alerts, allocations, centres, revenue, services, trends
-from costloom.reports.scope import ENGLISH, WHOLE_YEAR, chosen_services, in_display_currency, in_scope, label_in
+from costloom.reports.scope import (
+    ENGLISH,
+    WHOLE_YEAR,
+    chosen_services,
+    in_display_currency,
+    in_scope,
+    label_in,
+    of_known_services,
+    up_to,
+)
 from costloom.settings import DEFAULTS, Settings
 from costloom.sources import outputs
 from costloom.sources.inputs import COST_CENTRES, SERVICE_LINES
@@ -92,6 +101,27 @@ class Selection:
     def budget_vs_actual(self) -> DataFrame:
         return centres.budget_vs_actual(stored_facts(self.store), self.centres(), self.year, self.period_id)
 
+    def budget_outlook(self) -> DataFrame:
+        outlook = centres.budget_outlook(stored_facts(self.store, [self.year]), self.centres())
+        return in_scope(outlook, self.year, self.period_id)
+
+    def price_volume_bridge(self) -> DataFrame:
+        facts = up_to(stored_facts(self.store, [self.year - 1, self.year]), self.year, self.period_id)
+        return of_known_services(revenue.price_volume_bridge(facts), self.services())
+
+    def centre_mart(self) -> DataFrame:
+        return centres.centre_mart(self.scoped(outputs.CENTRE_INDICATORS), self.centres(), self.language)
+
+    def service_mart(self) -> DataFrame:
+        return services.service_mart(self.scoped(outputs.SERVICE_INDICATORS), self.services(), self.language)
+
+    def shared_allocation(self) -> DataFrame:
+        rows = self.scoped(outputs.SHARED_ALLOCATION)
+        return allocations.named_shared_allocation(rows, self.centres(), self.language)
+
+    def allocation_mix(self) -> DataFrame:
+        return allocations.allocation_mix(self.scoped(outputs.SERVICE_ALLOCATION), self.services(), self.language)
+
     def executive_summary(self) -> DataFrame:
         rates, currency = stored_rates(self.store, self.settings), self.currency or self.settings.base_currency
         summary = services.executive_summary(self.scoped(outputs.SERVICE_INDICATORS), self.services(), rates, currency)
@@ -103,6 +133,7 @@ REPORTS: dict[str, Callable[[Selection], DataFrame]] = {
     "trailing-periods": lambda chosen: services.trailing_periods(*chosen.history(), language=chosen.language),
     "filter-options": lambda chosen: services.filter_options(*chosen.history(), chosen.language),
     "services": Selection.service_rollup,
+    "service-periods": Selection.service_mart,
     "result-matrix": lambda chosen: services.result_matrix(chosen.service_rollup()),
     "result-links": lambda chosen: services.decomposition_links(chosen.service_rollup()),
     "waterfall": lambda chosen: services.result_waterfall(chosen.scoped(outputs.SERVICE_INDICATORS), chosen.services()),
@@ -115,17 +146,23 @@ REPORTS: dict[str, Callable[[Selection], DataFrame]] = {
     "top-services": lambda chosen: revenue.top_services(*chosen.revenue(), language=chosen.language),
     "category-shares": lambda chosen: revenue.category_shares(*chosen.revenue(), chosen.language),
     "product-mix": lambda chosen: revenue.product_mix(*chosen.revenue(), chosen.language),
+    "price-volume": Selection.price_volume_bridge,
     "centres": Selection.centre_rollup,
+    "centre-periods": Selection.centre_mart,
     "cost-headlines": lambda chosen: centres.cost_headlines(chosen.scoped(outputs.CENTRE_INDICATORS)),
     "cost-ranking": lambda chosen: centres.cost_ranking(chosen.scoped(outputs.CENTRE_INDICATORS)),
     "cost-types": lambda chosen: centres.cost_type_split(chosen.centre_rollup()),
     "cost-families": lambda chosen: centres.family_breakdown(chosen.scoped(outputs.VIEW_FACTS), chosen.language),
     "budget-vs-actual": Selection.budget_vs_actual,
+    "budget-outlook": Selection.budget_outlook,
+    "shared-allocation": Selection.shared_allocation,
     "allocation-detail": Selection.allocation,
+    "allocation-mix": Selection.allocation_mix,
     "allocation-matrix": lambda chosen: allocations.allocation_matrix(chosen.allocation()),
     "allocation-links": lambda chosen: allocations.flow_links(chosen.allocation()),
     "alerts": lambda chosen: alerts.alert_worklist(chosen.scoped(outputs.ALERTS), chosen.year),
     "alert-summary": lambda chosen: alerts.alert_summary(chosen.scoped(outputs.ALERTS)),
+    "alert-rules": lambda chosen: alerts.rules_in_force(chosen.store.spark, chosen.settings),
 }
 
 

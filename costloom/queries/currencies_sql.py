@@ -45,7 +45,8 @@ REVALUATION = statement(
 
 DISPLAY_RATES = statement(
     f"""
-    SELECT period_id, requested_currency, period_end, if(fx.rate IS NULL, 'GBP', requested_currency) AS display_currency,
+    SELECT period_id, requested_currency, period_end,
+        if(fx.rate IS NULL, 'GBP', requested_currency) AS display_currency,
         coalesce(1 / fx.rate, 1) AS display_rate, fx.rate IS NULL AND requested_currency <> 'GBP' AS fell_back
     FROM (
         SELECT period_id, last_day((replace(period_id, 'ANNUAL', '12') || '-01')::DATE) AS period_end,

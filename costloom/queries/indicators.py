@@ -89,6 +89,11 @@ def allocation_rule_what_if(spark: SparkSession, folder: str) -> DataFrame:
     return with_doubles(allocations.what_if(cost_model(Delivery(spark, folder)), "PROPOSED"))
 
 
+def service_cost_origins(spark: SparkSession, folder: str) -> DataFrame:
+    """How much of each service's annual indirect cost comes from each shared-service centre."""
+    return with_doubles(allocations.cost_origins(cost_model(Delivery(spark, folder))))
+
+
 def reciprocal_allocation(spark: SparkSession, folder: str) -> DataFrame:
     """Every centre's full cost when shared-service centres also charge each other."""
     return settle_mutual_costs(*_facts_centres_rules(Delivery(spark, folder)))

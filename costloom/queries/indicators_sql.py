@@ -168,7 +168,8 @@ _ALL_ALERTS = f"SELECT * FROM ({CENTRE_ALERTS}) UNION ALL SELECT * FROM ({SERVIC
 
 ALERT_WORKLIST = statement(
     """
-    SELECT row_number() OVER (ORDER BY list_position(['CRITICAL', 'PRIORITY_REVIEW', 'WARNING', 'DATA_QUALITY'], severity),
+    SELECT row_number() OVER (
+        ORDER BY list_position(['CRITICAL', 'PRIORITY_REVIEW', 'WARNING', 'DATA_QUALITY'], severity),
             period_id, entity_code, rule_name) AS position,
         alerts.* EXCLUDE (description),
         CASE WHEN rule_name = 'critical_deficit' THEN 'Escalate' WHEN rule_name = 'missing_revenue' THEN 'Fix'
@@ -224,7 +225,8 @@ RESULT_CONTROL_TOTALS = statement(
         {_of_period("sum(total_occ_cost)", "centres")}::DOUBLE AS total_occ_cost,
         {_of_period("sum(total_attributed_cost)", "services")}::DOUBLE AS total_attributed_cost,
         {_of_period("sum(actual_revenue)", "services")}::DOUBLE AS actual_revenue
-    FROM (SELECT period_id FROM phase_one UNION SELECT period_id FROM centres UNION SELECT period_id FROM services) period
+    FROM (SELECT period_id FROM phase_one UNION SELECT period_id FROM centres
+        UNION SELECT period_id FROM services) period
     WHERE {_RULES_BALANCE}
     """,
     phase_one=_phase_one(),
@@ -307,3 +309,17 @@ SETTLED_COSTS = """
     FROM (SELECT centre_code, tier, unnest((SELECT list(DISTINCT period_id) FROM held)) AS period_id FROM cost_centres)
     LEFT JOIN held USING (centre_code, period_id) GROUP BY 1, 2, 3
 """
+
+COST_ORIGINS = statement(
+    """
+    SELECT *, 100 * indirect_cost / nullif(sum(indirect_cost) OVER (PARTITION BY reporting_year, service_code), 0)
+        AS share_pct
+    FROM (
+        SELECT period_id[:4]::INT AS reporting_year, onward.destination_code AS service_code, source_ssc,
+            sum(allocated_indirect_cost * onward.allocation_pct * 0.01)::DOUBLE AS indirect_cost
+        FROM sent JOIN allocation_rules onward ON rule_set = 'ACTIVE' AND phase = 2 AND source_code = destination_occ
+        WHERE (destination_occ, period_id) IN (SELECT (centre_code, period_id) FROM centres) GROUP BY ALL)
+    """,
+    sent=_phase_one(),
+    centres=EXACT_CENTRES,
+)

@@ -7,9 +7,16 @@ from pyspark.sql import functions as F
 
 from costloom.operators.booking import with_account
 from costloom.operators.conversion import RateBook
-from costloom.operators.ledger import LINE_COLUMNS, LedgerExtract, batch_outcomes, conform_lines, rejected_lines
-from costloom.operators.lineage import checkpointed
-from costloom.operators.mappings import CENTRE, SERVICE, MappingBook
+from costloom.operators.ledger import (
+    LINE_COLUMNS,
+    LedgerExtract,
+    batch_outcomes,
+    conform_lines,
+    ledger_facts,
+    rejected_lines,
+)
+from costloom.operators.lineage import checkpointed, written_out
+from costloom.operators.mappings import CENTRE, SERVICE, MappingBook, checked_mappings, current_mappings
 from costloom.plans import ledger
 from costloom.plans.lookups import load_lookups, load_mappings, stored_mappings
 from costloom.queries.common import mapping_book, rate_book, stored
@@ -136,3 +143,25 @@ def recent_load_activity(spark: SparkSession, folder: str) -> DataFrame:
 def unmapped_key_worklist(spark: SparkSession, folder: str) -> DataFrame:
     """Missing mappings and rates by the number of lines they block."""
     return loads.unmapped_keys(_conformed(Delivery(spark, folder)))
+
+
+def ledger_row_reconciliation(spark: SparkSession, folder: str) -> DataFrame:
+    """Per month, how many extracted rows failed with their batch, were superseded or rejected, or became facts."""
+    tables = Delivery(spark, folder)
+    extract = LedgerExtract(tables["ledger_entries"])
+    checks = checkpointed(extract.batch_checks())
+    return loads.row_reconciliation(extract.lines(), checks, _conformed(tables, checks))
+
+
+def recoded_line_check(spark: SparkSession, folder: str) -> DataFrame:
+    """The facts that count twice because a later batch booked their line elsewhere."""
+    facts = ledger_facts(_conformed(Delivery(spark, folder)))
+    return loads.outdated_facts(written_out(facts.drop("description")))
+
+
+def mapping_usage(spark: SparkSession, folder: str) -> DataFrame:
+    """How many staged lines each of the ledger's mappings decides."""
+    tables = Delivery(spark, folder)
+    extract = LedgerExtract(tables["ledger_entries"])
+    of_ledger = tables["ledger_mappings"].where(F.col("source_system") == extract.settings.ledger_system)
+    return loads.mapping_usage(extract.staged(), current_mappings(checked_mappings(of_ledger)))

@@ -44,7 +44,7 @@ def looked_up(lines: str) -> str:
         FROM (
             SELECT line.*, account.target_code AS category_code, account.target_nature AS nature,
                 account.category_type, abs(line.amount_source * account.sign_multiplier) AS magnitude,
-                centre.target_code AS centre_code, centre.line_no AS centre_line,
+                account.line_no AS account_line, centre.target_code AS centre_code, centre.line_no AS centre_line,
                 service.target_code AS service_code, service.line_no AS service_line,
                 line.source_currency = 'GBP' AS is_base,
                 CASE WHEN is_base THEN 'OK' WHEN fx.rate IS NULL THEN 'MISSING'
@@ -172,3 +172,51 @@ UNMAPPED_KEYS = statement(
     rejects=REJECTED_LINES,
     facts=TYPED_FACTS,
 )
+
+ROW_OUTCOMES = statement(
+    f"""
+    SELECT period_id, rows_extracted, in_failed_batches,
+        rows_extracted - in_failed_batches - count(outcome) AS superseded,
+        count(*) FILTER (outcome = 'REJECTED') AS rejected, count(*) FILTER (outcome = 'REVISION') AS revisions,
+        count(*) FILTER (outcome = 'FACT') AS facts
+    FROM (SELECT strftime(transaction_date, '%Y-%m') AS period_id, count(*) AS rows_extracted,
+            count(*) FILTER (batch_no IN (SELECT batch_no FROM extracted WHERE {IS_INVALID})) AS in_failed_batches
+        FROM extracted GROUP BY 1)
+    LEFT JOIN (SELECT period_id, CASE WHEN issue_type IS NOT NULL THEN 'REJECTED'
+            WHEN batch_no > min(batch_no) OVER versions THEN 'REVISION' ELSE 'FACT' END AS outcome
+        FROM staged WINDOW versions AS (PARTITION BY issue_type, nature, source_row_id, entity_code, category_code))
+        USING (period_id)
+    GROUP BY 1, 2, 3
+    """,
+    extracted=EXTRACTED_LINES,
+    staged=_STAGED,
+)
+
+OUTDATED_FACTS = statement(
+    """
+    SELECT *, first(batch_no) OVER newest_first AS current_batch_no,
+        first(entity_code) OVER newest_first AS current_entity_code,
+        first(category_code) OVER newest_first AS current_category_code
+    FROM (SELECT source_row_id, max(batch_no) AS batch_no, nature, entity_code, category_code,
+            arg_min(period_id, batch_no) AS period_id, arg_max(magnitude * fx_rate, batch_no) AS amount_base
+        FROM staged WHERE issue_type IS NULL GROUP BY ALL)
+    WINDOW newest_first AS (PARTITION BY source_row_id ORDER BY batch_no DESC)
+    QUALIFY batch_no < current_batch_no
+    """,
+    staged=_STAGED,
+)
+
+MAPPING_USES = statement(
+    """
+    SELECT line_no, mapping_kind, source_system, company_code, business_unit, object_account, subsidiary, valid_from,
+        target_code, count(transaction_date) AS lines_decided,
+        min(transaction_date) AS first_date, max(transaction_date) AS last_date
+    FROM current_mappings LEFT JOIN (
+        SELECT account_line AS line_no, transaction_date FROM staged
+        UNION ALL SELECT centre_line, transaction_date FROM staged WHERE nature = 'COST'
+        UNION ALL SELECT service_line, transaction_date FROM staged WHERE nature = 'REVENUE') USING (line_no)
+    WHERE source_system = 'ERP' GROUP BY ALL
+    """,
+    current_mappings=MAPPING_TABLE,
+    staged=_STAGED,
+)

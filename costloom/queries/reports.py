@@ -50,6 +50,18 @@ def reporting_periods(spark: SparkSession, folder: str) -> DataFrame:
     return periods_of(Delivery(spark, folder)["booked_facts"])
 
 
+def service_indicator_mart(spark: SparkSession, folder: str) -> DataFrame:
+    """The indicators of every known service and period with English labels."""
+    return with_doubles(services.service_mart(*_indicators_and_services(Delivery(spark, folder))))
+
+
+def centre_indicator_mart(spark: SparkSession, folder: str) -> DataFrame:
+    """The indicators of every operating centre and period with its English name."""
+    tables = Delivery(spark, folder)
+    indicators = cost_model(tables, concentration=True).centre_indicators
+    return with_doubles(centres.centre_mart(indicators, tables["cost_centres"]))
+
+
 def service_scope_rollup(spark: SparkSession, folder: str) -> DataFrame:
     """Each service's figures for the report year."""
     return with_doubles(_service_rollup(Delivery(spark, folder)).drop("reporting_year"))
@@ -163,6 +175,11 @@ def revenue_headlines(spark: SparkSession, folder: str) -> DataFrame:
     return with_doubles(revenue.revenue_headlines(_revenue_summary(Delivery(spark, folder))))
 
 
+def revenue_price_volume_bridge(spark: SparkSession, folder: str) -> DataFrame:
+    """How much of each service's yearly change in revenue comes from volume, and how much from price."""
+    return with_doubles(revenue.price_volume_bridge(Delivery(spark, folder)["booked_facts"]))
+
+
 def cost_headlines(spark: SparkSession, folder: str) -> DataFrame:
     """Each year's cost of all operating centres, and the average per centre."""
     return with_doubles(centres.cost_headlines(cost_model(Delivery(spark, folder)).centre_indicators))
@@ -189,6 +206,12 @@ def budget_vs_actual(spark: SparkSession, folder: str) -> DataFrame:
     return with_doubles(centres.budget_vs_actual(tables["booked_facts"], tables["cost_centres"], REPORT_YEAR, june))
 
 
+def budget_outlook(spark: SparkSession, folder: str) -> DataFrame:
+    """Each operating centre's expected annual direct cost, as seen from every period."""
+    tables = Delivery(spark, folder)
+    return with_doubles(centres.budget_outlook(tables["booked_facts"], tables["cost_centres"]))
+
+
 def allocation_mix(spark: SparkSession, folder: str) -> DataFrame:
     """The direct and indirect part of each service's annual cost."""
     tables = Delivery(spark, folder)

@@ -3,7 +3,13 @@
 from __future__ import annotations
 
 from costloom.queries.common_sql import RATE_TABLE, latest_rate, or_null, statement
-from costloom.queries.indicators_sql import EXACT_ALLOCATION, EXACT_CENTRES, EXACT_SERVICES
+from costloom.queries.indicators_sql import (
+    CENTRE_INDICATORS,
+    EXACT_ALLOCATION,
+    EXACT_CENTRES,
+    EXACT_SERVICES,
+    SERVICE_INDICATORS,
+)
 
 _YEAR = "period_id[:4]::INT AS reporting_year"
 
@@ -49,7 +55,8 @@ HEADLINE_FIGURES = statement(
         FROM per_service GROUP BY 1, 2
     )
     SELECT reporting_year, scope AS period_id, if(fx.rate IS NULL, 'GBP', 'EUR') AS display_currency,
-        coalesce(1 / fx.rate, 1) AS display_rate, earned * display_rate AS revenue, direct * display_rate AS direct_cost,
+        coalesce(1 / fx.rate, 1) AS display_rate, earned * display_rate AS revenue,
+        direct * display_rate AS direct_cost,
         indirect * display_rate AS indirect_cost, (direct + indirect) * display_rate AS total_cost,
         revenue - total_cost AS net, coalesce(100 * net / nullif(revenue, 0), 0) AS margin_pct,
         service_count, has_negative_cost
@@ -355,3 +362,49 @@ PERIODS = f"""
         if(month IS NULL, 'Year ' || reporting_year, strftime(period_end, '%b %Y')) AS label, false AS is_closed
     FROM booked_facts
 """
+
+LABELLED_SERVICE_INDICATORS = f"""
+    SELECT indicators.*, {_english("service_name")} AS service_name, {_english("service_category")} AS service_category,
+        revenue_type, primary_driver
+    FROM ({SERVICE_INDICATORS}) indicators JOIN service_lines USING (service_code)
+"""
+
+LABELLED_CENTRE_INDICATORS = f"""
+    SELECT indicators.*, {_english("centre_name")} AS centre_name, tier, centre_type
+    FROM ({CENTRE_INDICATORS}) indicators JOIN cost_centres USING (centre_code)
+"""
+
+PRICE_AND_VOLUME_EFFECTS = statement(
+    """
+    SELECT service_code, this.reporting_year, prior.revenue AS previous_revenue,
+        if(this.volume > 0 AND prior.volume > 0, (this.volume - prior.volume) * prior.price, NULL) AS volume_effect,
+        if(this.volume > 0 AND prior.volume > 0, (this.price - prior.price) * this.volume, NULL) AS price_effect,
+        this.revenue
+    FROM annual this JOIN annual prior USING (service_code) WHERE prior.reporting_year = this.reporting_year - 1
+    """,
+    annual=f"""
+        SELECT *, revenue / nullif(volume, 0) AS price FROM (
+            SELECT entity_code AS service_code, {_YEAR},
+                coalesce(sum(amount) FILTER (fact_type = 'REVENUE'), 0)::DOUBLE AS revenue,
+                coalesce(sum(amount) FILTER (fact_type = 'VOLUME'), 0)::DOUBLE AS volume
+            FROM booked_facts WHERE fact_type IN ('REVENUE', 'VOLUME') GROUP BY ALL)
+    """,
+)
+
+BUDGET_OUTLOOK = statement(
+    """
+    SELECT centre_code, seen.period_id,
+        sum(if(other.period_id <= seen.period_id, other.actual, 0))::DOUBLE AS actual_to_date,
+        sum(other.budget)::DOUBLE AS annual_budget,
+        sum(if(other.period_id <= seen.period_id, other.actual, other.budget))::DOUBLE AS outlook,
+        100 * (outlook - annual_budget) / nullif(annual_budget, 0) AS outlook_variance_pct,
+        annual_budget > 0 AND actual_to_date > annual_budget AS is_exhausted
+    FROM periods seen JOIN periods other USING (centre_code, reporting_year) GROUP BY 1, 2
+    """,
+    periods=f"""
+        SELECT centre_code, period_id, {_YEAR}, sum(if(fact_type = 'COST', amount, 0)) AS actual,
+            sum(if(fact_type = 'COST', 0, amount)) AS budget
+        FROM booked_facts JOIN cost_centres ON centre_code = entity_code AND tier = 'OCC'
+        WHERE fact_type IN ('COST', 'COST_BUDGET') AND category_type = 'DIRECT_COST' GROUP BY ALL
+    """,
+)

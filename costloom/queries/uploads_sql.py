@@ -2,7 +2,15 @@
 
 from __future__ import annotations
 
-from costloom.queries.common_sql import MAPPING_TABLE, RATE_TABLE, as_number, latest_rate, mapping_joins, statement, strip
+from costloom.queries.common_sql import (
+    MAPPING_TABLE,
+    RATE_TABLE,
+    as_number,
+    latest_rate,
+    mapping_joins,
+    statement,
+    strip,
+)
 
 _IS_OPEN_MONTH = "regexp_full_match(period_id, '202[0-6]-(0[1-9]|1[0-2])')"
 

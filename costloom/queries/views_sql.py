@@ -127,7 +127,8 @@ ASSIGNED_CODES = statement(
         SELECT item.*, label.line_no AS label_line, {or_null("label.target_code")} AS mapped,
             if(kind = 'CENTRE', '', item.source_category || '-') || item.source_value AS spelling,
             translate(spelling, '{"".join(_PLAIN_FORMS)}', '{"".join(_PLAIN_FORMS.values())}') AS plain,
-            trim(regexp_replace(upper(regexp_replace(plain, '[^\x00-\x7f]', '', 'g')), '[^A-Z0-9]+', '-', 'g'), '-') AS slug
+            trim(regexp_replace(upper(regexp_replace(plain, '[^\x00-\x7f]', '', 'g')), '[^A-Z0-9]+', '-', 'g'), '-')
+                AS slug
         FROM (
             SELECT 'CENTRE' AS kind, '' AS source_category, source_centre AS source_value FROM open_rows
             UNION SELECT 'SERVICE', service_category, source_service FROM open_rows) item
@@ -163,7 +164,8 @@ _FACTS = statement(
     FROM open_rows o
     LEFT JOIN codes centre ON centre.kind = 'CENTRE' AND centre.source_value = source_centre
     LEFT JOIN codes service
-        ON service.kind = 'SERVICE' AND service.source_category = service_category AND service.source_value = source_service
+        ON service.kind = 'SERVICE' AND service.source_category = service_category
+        AND service.source_value = source_service
     LEFT JOIN label_mappings label ON label.line_no = service.label_line
     LEFT JOIN averages a ON a.from_currency = source_currency AND a.to_currency = 'GBP' AND a.rate_year = reporting_year
     WHERE NOT {_IS_BLOCKED}

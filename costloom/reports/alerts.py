@@ -1,16 +1,32 @@
-"""Alerts as a worklist and as counts."""
+"""Alerts as a worklist and as counts, and the rules behind them."""
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from costloom.functions.columns import looked_up
 from costloom.functions.periods import reporting_year
 from costloom.operators.alerts import ALERT_RULES
+from costloom.operators.frames import small_table
 from costloom.operators.ranking import numbered_in_ranges
 from costloom.reports.scope import in_scope
-from costloom.settings import SEVERITIES
+from costloom.settings import DEFAULTS, SEVERITIES, Settings
+
+_RULE_COLUMNS = """
+    rule_name string, threshold_value double, severity string,
+    description string, priority_class string, recommended_action string
+"""
+
+
+def rules_in_force(spark: SparkSession, settings: Settings = DEFAULTS) -> DataFrame:
+    """The alert rules that have a threshold, with what they mean and what to do about them."""
+    rows = [
+        (rule.name, threshold.value, threshold.severity, rule.description, rule.priority_class, rule.action)
+        for rule in ALERT_RULES
+        if (threshold := settings.thresholds.get(rule.name))
+    ]
+    return small_table(spark, _RULE_COLUMNS, rows)
 
 
 def alert_worklist(alerts: DataFrame, year: int, period_id: str | None = None) -> DataFrame:

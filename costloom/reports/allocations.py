@@ -2,11 +2,12 @@
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from costloom.functions.numbers import agree, percent, ratio, total, totals_of
+from costloom.functions.numbers import agree, money, percent, ratio, total, totals_of
 from costloom.functions.periods import reporting_year
+from costloom.operators.allocation import phase_rules
 from costloom.operators.cost_model import CostModel
 from costloom.operators.frames import union_all
 from costloom.reports.scope import ENGLISH, FRENCH, centre_labels, service_labels
@@ -86,6 +87,25 @@ def flow_links(
     return sums.select(level, path[level - 1].alias("source"), path[level].alias("target"), "value")
 
 
+def cost_origins(model: CostModel) -> DataFrame:
+    """Each service's annual indirect cost, traced back through both phases to the shared-service centres.
+
+    What a centre received is summed per year before it meets the phase-2 rules, so the paths are
+    as many as the rules allow and not as many as there are facts or months.
+    """
+    receivers = model.centre_costs.select(F.col("centre_code").alias("destination_occ"), "period_id")
+    of_service = F.sum("indirect_cost").over(Window.partitionBy("reporting_year", "service_code"))
+    return (
+        model.shared_allocation.join(receivers, receivers.columns, "left_semi")
+        .groupBy(reporting_year(), "source_ssc", F.col("destination_occ").alias("source_code"))
+        .agg(total("allocated_indirect_cost").alias("received"))
+        .join(phase_rules(model.rules, model.rule_set, 2), "source_code")
+        .groupBy("reporting_year", F.col("destination_code").alias("service_code"), "source_ssc")
+        .agg(total(money(F.col("received") * F.col("share"))).alias("indirect_cost"))
+        .withColumn("share_pct", percent("indirect_cost", of_service))
+    )
+
+
 def conservation(model: CostModel) -> DataFrame:
     """Per period, the cost at each stage of allocation, and whether each stage passed all of it on."""
     tier, booked = F.col("tier"), F.col("cost")

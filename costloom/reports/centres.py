@@ -8,7 +8,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from costloom.functions.numbers import money, percent, percent_or_zero, ratio, total, total_or_null, totals_of
-from costloom.functions.periods import reporting_year
+from costloom.functions.periods import reporting_year, year_of
 from costloom.operators.allocation import direct_cost_and_budget
 from costloom.operators.indicators import CENTRE_MEASURES, centre_ratios
 from costloom.operators.ranking import numbered, numbered_in_ranges
@@ -27,6 +27,12 @@ def _per_centre_and_in_total(rows: DataFrame, key: str, *sums: Column) -> DataFr
     return both_levels.agg(level.alias("level"), *sums).fillna({"centre_code": ""})
 
 
+def centre_mart(indicators: DataFrame, centres: DataFrame, language: str = ENGLISH) -> DataFrame:
+    """Every indicator row of a known centre with its name and type, for reporting tools to read."""
+    name = label_in("centre_name", language).alias("centre_name")
+    return indicators.join(centres.select("centre_code", name, "tier", "centre_type"), "centre_code")
+
+
 def centre_rollup(
     indicators: DataFrame, centres: DataFrame, year: int, period_id: str | None = None, language: str = ENGLISH
 ) -> DataFrame:
@@ -104,6 +110,24 @@ def budget_vs_actual(facts: DataFrame, centres: DataFrame, year: int, period_id:
     )
 
 
+def budget_outlook(facts: DataFrame, centres: DataFrame) -> DataFrame:
+    """Per operating centre and period: where the year's direct cost ends if the rest of it goes as budgeted."""
+    year = Window.partitionBy("centre_code", year_of("period_id"))
+    to_date = year.orderBy("period_id").rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    spent, annual_budget = F.sum("actual").over(to_date), F.sum("budget").over(year)
+    overrun = money(spent) - money(F.sum("budget").over(to_date))
+    operating = direct_cost_and_budget(facts).join(centres.where("tier = 'OCC'"), "centre_code")
+    return operating.select(
+        "centre_code",
+        "period_id",
+        spent.alias("actual_to_date"),
+        annual_budget.alias("annual_budget"),
+        (money(annual_budget) + overrun).alias("outlook"),
+        percent(overrun, annual_budget).alias("outlook_variance_pct"),
+        ((annual_budget > 0) & (spent > annual_budget)).alias("is_exhausted"),
+    )
+
+
 def family_breakdown(view_facts: DataFrame, language: str = ENGLISH) -> DataFrame:
     """Each year's centre costs from the views by family and subfamily, largest first.
 

@@ -6,9 +6,12 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from costloom.functions.periods import month_period
+from costloom.operators.booking import owner_kind
 from costloom.operators.frames import union_all
+from costloom.operators.ledger import FACT_KEY
 from costloom.operators.lineage import written_out
-from costloom.operators.ranking import numbered, numbered_in_ranges
+from costloom.operators.mappings import ACCOUNT, MAPPING_KEY, MappingBook
+from costloom.operators.ranking import numbered, numbered_in_ranges, top_rows
 
 
 def recent_activity(batches: DataFrame, rejects: DataFrame, batch_count: int = 20, issue_count: int = 100) -> DataFrame:
@@ -74,3 +77,76 @@ def unmapped_keys(conformed: DataFrame) -> DataFrame:
         )
     )
     return numbered_in_ranges(keys, ["issue_type"], [F.desc("blocked_lines"), "lookup_key"])
+
+
+def row_reconciliation(extracted: DataFrame, checks: DataFrame, conformed: DataFrame) -> DataFrame:
+    """Per month, what became of the ``extracted`` ledger rows; the five outcomes add up to their number.
+
+    A row is lost with its failed batch, superseded within its batch, rejected, revises the fact of
+    an earlier batch, or becomes a fact. Each row counts in the month of its own date.
+    """
+    per_batch = extracted.groupBy("batch_no", month_period("transaction_date").alias("period_id")).count()
+    delivered = per_batch.join(checks.select("batch_no", "is_valid"), "batch_no")
+    fact_key = [*FACT_KEY, "nature"]
+    staged = written_out(conformed.select(*fact_key, "batch_no", "period_id", "issue_type"))
+    facts = top_rows(staged.where("issue_type IS NULL"), fact_key, ["batch_no"], 1, "fact").select("period_id", "fact")
+
+    in_sound_batches = F.sum(F.when(F.col("is_valid"), F.col("count")).otherwise(0))
+    staged_rows, rejected_rows, fact_rows = F.count("source_row_id"), F.count("issue_type"), F.count("fact")
+    return (
+        union_all([delivered, staged, facts])
+        .groupBy("period_id")
+        .agg(
+            F.sum("count").alias("rows_extracted"),
+            (F.sum("count") - in_sound_batches).alias("in_failed_batches"),
+            (in_sound_batches - staged_rows).alias("superseded"),
+            rejected_rows.alias("rejected"),
+            (staged_rows - rejected_rows - fact_rows).alias("revisions"),
+            fact_rows.alias("facts"),
+        )
+    )
+
+
+def outdated_facts(facts: DataFrame) -> DataFrame:
+    """The facts whose ledger line a later batch booked to another entity or category, with where it went.
+
+    A load keeps both bookings, so these amounts count twice until someone reverses them.
+    """
+    line = ["source_row_id", "source_system"]
+    booking = F.struct("batch_no", "entity_code", "category_code")
+    recoded = facts.groupBy(line).agg(F.count("*").alias("bookings"), F.max(booking).alias("newest"))
+    outdated = facts.join(recoded.where("bookings > 1"), line).where("batch_no < newest.batch_no")
+    return outdated.select(
+        "source_row_id",
+        "batch_no",
+        "nature",
+        "entity_code",
+        "category_code",
+        "period_id",
+        "amount_base",
+        F.col("newest.batch_no").alias("current_batch_no"),
+        F.col("newest.entity_code").alias("current_entity_code"),
+        F.col("newest.category_code").alias("current_category_code"),
+    )
+
+
+def mapping_usage(lines: DataFrame, mappings: DataFrame) -> DataFrame:
+    """Every mapping with the number and dates of the ledger lines it decides; one without any may be dead or shadowed.
+
+    ``mappings`` are the current ones of a single load, in which kind and line number identify each.
+    """
+    book = MappingBook(mappings)
+    mapped = book.look_up(lines, ACCOUNT, "transaction_date", account_line="line_no", nature="target_nature")
+    mapped = book.look_up(mapped, owner_kind(), "transaction_date", owner_line="line_no")
+    both_lookups = F.stack(F.lit(2), F.lit(ACCOUNT), "account_line", owner_kind(), "owner_line")
+    uses = (
+        mapped.select(both_lookups.alias("mapping_kind", "line_no"), "transaction_date")
+        .groupBy("mapping_kind", "line_no")
+        .agg(
+            F.count("*").alias("lines_decided"),
+            F.min("transaction_date").alias("first_date"),
+            F.max("transaction_date").alias("last_date"),
+        )
+    )
+    counted = mappings.join(uses, ["mapping_kind", "line_no"], "left").fillna({"lines_decided": 0})
+    return counted.select("line_no", *MAPPING_KEY, "target_code", "lines_decided", "first_date", "last_date")

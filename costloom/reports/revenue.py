@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from costloom.functions.columns import ColumnOrName
-from costloom.functions.numbers import percent, percent_or_zero, total, totals_of
+from costloom.functions.numbers import double, money, percent, percent_or_zero, ratio, total, totals_of
 from costloom.functions.periods import reporting_year
 from costloom.operators.lineage import checkpointed
 from costloom.operators.ranking import top_rows
@@ -100,6 +100,36 @@ def revenue_headlines(summary: DataFrame) -> DataFrame:
     return sums.withColumn("margin_pct", percent_or_zero("net", "revenue"))
 
 
+def price_volume_bridge(facts: DataFrame) -> DataFrame:
+    """Each service's change in revenue from the year before, split into a volume and a price effect.
+
+    The volume effect values the change in activity at last year's revenue per unit, and the price
+    effect is the rest. Both are null unless there was activity in both years.
+    """
+    kind, amount = F.col("fact_type"), F.col("amount")
+    annual = (
+        facts.where(kind.isin("REVENUE", "VOLUME"))
+        .groupBy(F.col("entity_code").alias("service_code"), reporting_year())
+        .agg(
+            total(F.when(kind == "REVENUE", amount)).alias("revenue"),
+            total(F.when(kind == "VOLUME", amount)).alias("volume"),
+        )
+    )
+    before = F.lag(F.struct("*")).over(Window.partitionBy("service_code").orderBy("reporting_year"))
+    paired = annual.withColumn("before", before).where("before.reporting_year = reporting_year - 1")
+
+    growth = ratio(F.col("volume") - F.col("before.volume"), "before.volume")
+    volume_effect = money(F.when(F.least("volume", "before.volume") > 0, double("before.revenue") * growth))
+    return paired.select(
+        "service_code",
+        "reporting_year",
+        F.col("before.revenue").alias("previous_revenue"),
+        volume_effect.alias("volume_effect"),
+        (F.col("revenue") - F.col("before.revenue") - volume_effect).alias("price_effect"),
+        "revenue",
+    )
+
+
 def _branches(leaves: DataFrame, count: int) -> DataFrame:
     """The nodes below the root, each as the labels of its ``parent``, its own label and its sum.
 

@@ -13,7 +13,7 @@ from costloom.functions.periods import period_end, reporting_year, year_end
 from costloom.operators.conversion import RateBook
 from costloom.operators.indicators import SERVICE_MEASURES, service_ratios
 from costloom.operators.ranking import numbered, top_rows
-from costloom.reports.scope import ENGLISH, FRENCH, WHOLE_YEAR, in_scope, of_known_services, service_labels
+from costloom.reports.scope import ENGLISH, FRENCH, WHOLE_YEAR, in_scope, label_in, of_known_services, service_labels
 
 # The headline figures, with the indicator each one sums.
 HEADLINES = {
@@ -29,6 +29,12 @@ def _headline_sums() -> list[Column]:
     return [total(indicator).alias(name) for name, indicator in HEADLINES.items()]
 
 
+def service_mart(indicators: DataFrame, services: DataFrame, language: str = ENGLISH) -> DataFrame:
+    """Every indicator row with its service's labels, revenue type and unit of activity, for reporting tools to read."""
+    labels = (label_in(column, language).alias(column) for column in ("service_name", "service_category"))
+    return indicators.join(services.select("service_code", *labels, "revenue_type", "primary_driver"), "service_code")
+
+
 def service_rollup(
     indicators: DataFrame, services: DataFrame, year: int, period_id: str | None = None, language: str = ENGLISH
 ) -> DataFrame:

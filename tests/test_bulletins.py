@@ -20,7 +20,8 @@ def day(time: str, *quotes: tuple[str, object]) -> str:
 
 
 def bulletin(*days: str) -> str:
-    return f'<?xml version="1.0"?><m:Envelope xmlns:m="urn:m" xmlns:r="urn:r"><r:Cube>{"".join(days)}</r:Cube></m:Envelope>'
+    cubes = f"<r:Cube>{''.join(days)}</r:Cube>"
+    return f'<?xml version="1.0"?><m:Envelope xmlns:m="urn:m" xmlns:r="urn:r">{cubes}</m:Envelope>'
 
 
 def documents(spark, *bodies: str | None):
@@ -60,7 +61,8 @@ def test_files_load_beside_other_providers_and_refusals_are_recorded(spark, stor
     load_bulletin_files(store, str(tmp_path / "xml"))
     stored = rows_of(store.read(FX_RATES), "provider", "from_currency", "rate")
     assert stored == [("DESK", "EUR", 0.9), ("ECB", "EUR", 0.8), ("ECB", "GBP", 1.0)]
-    assert rows_of(store.read(QUALITY_ISSUES), "issue_type", "endswith(file_name, 'cut.xml')") == [("MALFORMED_XML", True)]
+    expected = [("MALFORMED_XML", True)]
+    assert rows_of(store.read(QUALITY_ISSUES), "issue_type", "endswith(file_name, 'cut.xml')") == expected
 
 
 def test_the_load_agrees_with_reading_the_documents_one_by_one(spark, tables):

@@ -34,7 +34,8 @@ def test_a_report_is_narrowed_converted_and_exported(spark, root, tmp_path):
         JOIN service_lines USING (service_code) WHERE period_id = '2025-03' AND service_category = 'Froid'""",
         data_folder("sf0.001"),
     )
-    assert rows_of(total, "display_currency", "display_rate <> 1", "net / display_rate") == [("USD", True, pytest.approx(net))]
+    expected = [("USD", True, pytest.approx(net))]
+    assert rows_of(total, "display_currency", "display_rate <> 1", "net / display_rate") == expected
 
 
 def test_settings_change_the_alerts_and_counts_are_printed(root, tmp_path, capsys):

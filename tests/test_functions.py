@@ -23,14 +23,16 @@ NUMBERS = {
     "1e-999999999": "0",
     "0e999": "0",
 }
-NOT_NUMBERS = [None, "", " ", "-", ".", "NaN", "Infinity", "(300)", "1 250,75", "1e", "1d", "0x10", "1_0", "１２", "1e15", "1e1000"]
+NOT_NUMBERS = [None, "", " ", "-", ".", "NaN", "Infinity", "(300)", "1 250,75", "1e", "1d", "0x10", "1_0", "１２"]
+TOO_LARGE = ["1e15", "1e1000"]
 
 
 @pytest.mark.parametrize("ansi", ["true", "false"])
 def test_numbers_are_read_exactly_and_all_else_is_null(spark, set_option, ansi):
     set_option("spark.sql.ansi.enabled", ansi)
     assert evaluate(spark, numbers.number("value"), list(NUMBERS)) == list(map(Decimal, NUMBERS.values()))
-    assert evaluate(spark, numbers.number("value"), NOT_NUMBERS) == [None] * len(NOT_NUMBERS)
+    refused = NOT_NUMBERS + TOO_LARGE
+    assert evaluate(spark, numbers.number("value"), refused) == [None] * len(refused)
 
 
 def test_years_are_truncated_numbers_within_four_digits(spark):
@@ -63,8 +65,10 @@ def test_impossible_days_roll_into_another_year(spark):
 
 
 def test_periods_end_with_their_month_or_year_and_only_exact_months_are_open(spark):
-    assert evaluate(spark, periods.period_end("value"), ["2024-02", "2019-ANNUAL"]) == [date(2024, 2, 29), date(2019, 12, 31)]
-    starts = evaluate(spark, periods.open_month_start("value", 2020, 2026), ["2026-12", "2027-01", "2024-13", "2024-1", "2024-01\n"])
+    ends = [date(2024, 2, 29), date(2019, 12, 31)]
+    assert evaluate(spark, periods.period_end("value"), ["2024-02", "2019-ANNUAL"]) == ends
+    texts = ["2026-12", "2027-01", "2024-13", "2024-1", "2024-01\n"]
+    starts = evaluate(spark, periods.open_month_start("value", 2020, 2026), texts)
     assert starts == [date(2026, 12, 1), None, None, None, None]
 
 
@@ -87,7 +91,12 @@ def test_slugs_fold_to_ascii_and_shorten_long_texts(spark):
 
 
 def test_fingerprinted_amounts_have_eight_plain_decimals(spark):
-    expected = {"0": "0.00000000", "-0.000000004": "0.00000000", "0.000000025": "0.00000002", "-1234567.5": "-1234567.50000000"}
+    expected = {
+        "0": "0.00000000",
+        "-0.000000004": "0.00000000",
+        "0.000000025": "0.00000002",
+        "-1234567.5": "-1234567.50000000",
+    }
     assert evaluate(spark, codes.eight_decimals("value"), list(expected), "decimal(38,18)") == list(expected.values())
 
 

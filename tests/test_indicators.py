@@ -126,7 +126,8 @@ def test_a_refresh_equals_a_full_run_and_leaves_other_years_on_disk(spark, store
 def test_ancestors_agree_with_walking_up_a_forest_with_cycles_and_a_long_chain(spark):
     chance = random.Random(3)
     parents = {f"N{index}": chance.choice([None, "GONE", *(f"N{other}" for other in range(40))]) for index in range(40)}
-    parents |= {f"L{index}": f"L{index + 1}" for index in range(150)} | {"SELF": "SELF", "A": "B", "B": "A", "L150": "A"}
+    parents |= {f"L{index}": f"L{index + 1}" for index in range(150)}
+    parents |= {"SELF": "SELF", "A": "B", "B": "A", "L150": "A"}
 
     def walk(code: str) -> list[str]:
         seen = [code]
@@ -140,7 +141,9 @@ def test_ancestors_agree_with_walking_up_a_forest_with_cycles_and_a_long_chain(s
 
 def test_subtrees_count_centres_without_cost_and_ignore_unknown_ones(spark):
     centres = books.centres(spark, ("ROOT", "POOL"), ("A", "OCC", "ROOT"), ("B", "OCC", "A"), ("IDLE", "OCC", "A"))
-    facts = books.facts(spark, ("COST", "A", "2024-01", 1), ("COST", "B", "2024-ANNUAL", 2), ("COST", "X", "2024-01", 4))
+    facts = books.facts(
+        spark, ("COST", "A", "2024-01", 1), ("COST", "B", "2024-ANNUAL", 2), ("COST", "X", "2024-01", 4)
+    )
     expected = [("A", 2024, 1, 3, 1, 3), ("B", 2024, 2, 1, 2, 2), ("ROOT", 2024, 0, 4, 0, 3)]
     assert rows_of(subtree_costs(facts, centres)) == expected
 

@@ -79,7 +79,8 @@ def test_only_extracted_defects_fail_a_batch_but_superseded_ones_do(spark):
     repeated = entry(1, 1, 20, arrival_no=50)
     delivered = entries(
         spark,
-        *(repeated, repeated, entry(1, 1, 10), entry(1, None, None, ledger_type="BA"), entry(1, 2, 1, date_code=2**31 - 1)),
+        *(repeated, repeated, entry(1, 1, 10)),
+        *(entry(1, None, None, ledger_type="BA"), entry(1, 2, 1, date_code=2**31 - 1)),
         *(entry(2, 1, None), entry(2, 1, 30)),
         *(entry(3, 1, 40), entry(3, 2, 1, date_code=125999)),
     )

@@ -34,10 +34,20 @@ def test_lines_get_their_defaults_or_are_set_aside(spark):
         {"mapping_kind": "SERVICE", "target_code": ""},
         {"mapping_kind": "SERVICE", "company_code": None},
     ]
-    shared = {"source_system": "ERP", "company_code": "*", "business_unit": "U", "object_account": "6", "target_code": "T"}
+    shared = {
+        "source_system": "ERP",
+        "company_code": "*",
+        "business_unit": "U",
+        "object_account": "6",
+        "target_code": "T",
+    }
     checked = checked_mappings(table_of(spark, LEDGER_MAPPINGS, lines, **shared))
     found = rows_of(checked, "line_no", "fault", "business_unit", "object_account", "subsidiary", "sign_multiplier")
-    assert found[:3] == [(1, None, None, "6", "*", 1.0), (2, None, "*", "6", "A1", None), (3, None, " U1", None, None, None)]
+    assert found[:3] == [
+        (1, None, None, "6", "*", 1.0),
+        (2, None, "*", "6", "A1", None),
+        (3, None, " U1", None, None, None),
+    ]
     assert [row[1] for row in found[3:]] == ["MISSING_MATCH_FIELD", "BAD_NATURE", "MISSING_TARGET", "MISSING_SOURCE"]
 
 
@@ -94,7 +104,9 @@ def test_mapping_files_load_in_their_three_layouts_and_again_without_doubling(st
         "source_system,company_code,object_account,subsidiary,target_category,target_nature,sign_multiplier,"
         "valid_from,valid_to\nERP,001,600,,OLD,cost,,,\nERP,001,600,*,WAGES,COST,-1,,\nERP,001,601,*,X,ASSET,1,,\n"
     )
-    centres = "source_system,company_code,source_business_unit,target_code,valid_from,valid_to\r\nERP,*,U1,C1,2020-01-01,\r\n"
+    centres = (
+        "source_system,company_code,source_business_unit,target_code,valid_from,valid_to\r\nERP,*,U1,C1,2020-01-01,\r\n"
+    )
     services = "target_service_code,source_system,company_code,object_account\nP1,ERP,*,700\n"
     files = {
         "ACCOUNT": write_text(tmp_path / "accounts.csv", accounts, "utf-8-sig"),

@@ -18,7 +18,8 @@ from tests.support import assert_same_rows, rows_of, run_sql, table_of
 
 def test_the_forecast_equals_a_general_least_squares_fit(spark):
     revenue = np.random.default_rng(1).integers(-50, 500, 36) * (np.arange(36) % 5 > 0)
-    history = [("REVENUE", "P1", f"{2021 + step // 12}-{step % 12 + 1:02d}", amount) for step, amount in enumerate(revenue) if amount]
+    months = [f"{year}-{month:02d}" for year in range(2021, 2024) for month in range(1, 13)]
+    history = [("REVENUE", "P1", month, amount) for month, amount in zip(months, revenue) if amount]
     others = [("REVENUE", "P1", "2022-ANNUAL", 999), ("REVENUE", "P1", "2024-02", 77), ("REVENUE", "P2", "2024-01", 1)]
     design = np.column_stack([np.tile(np.eye(12), (4, 1)), np.arange(48)])
     weights = np.linalg.lstsq(design[:36], revenue)[0]

@@ -41,7 +41,9 @@ def test_a_damaged_dataset_does_not_hide_the_others(spark, tmp_path):
 
 def test_the_probe_reports_every_measure_even_without_rows(spark):
     rows = [{"source_service": name} for name in (" b", "b", "É", "a", "\t")]
-    probe = probe_views(table_of(spark, VIEW_ROWS, rows, measure_type="SERVICE_REVENUE", reporting_year="2025.0"), 2025, 2)
+    probe = probe_views(
+        table_of(spark, VIEW_ROWS, rows, measure_type="SERVICE_REVENUE", reporting_year="2025.0"), 2025, 2
+    )
     found = {row[:2]: row[2:] for row in probe.collect()}
     assert len(found) == 16
     assert found["SERVICE_REVENUE", "source_service"] == (5, 1, 3, ["a", "b"])
@@ -75,7 +77,8 @@ def test_estimated_cardinalities_are_near_the_exact_ones(spark, folder):
         FROM ({ledger_sql.EXTRACTED_LINES}) GROUP BY 1, 2""",
         folder,
     )
-    for estimated, true in zip(sorted(quality.ledger_distinct_profile(spark, folder).collect()), sorted(exact), strict=True):
+    estimates = quality.ledger_distinct_profile(spark, folder).collect()
+    for estimated, true in zip(sorted(estimates), sorted(exact), strict=True):
         assert estimated[:3] == true[:3]
         assert estimated[3:] == pytest.approx(true[3:], rel=0.05, abs=3)
 

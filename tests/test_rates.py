@@ -81,7 +81,11 @@ def test_cross_rates_go_through_the_base_currency(spark):
 
 
 def test_annual_rates_follow_the_policy(spark):
-    quotes = [("2024-01-31", "EUR", 0.5, "B"), ("2024-01-31", "EUR", 0.7, "B"), ("2024-11-30", "EUR", 0.9, "A", "GBP", "1")]
+    quotes = [
+        ("2024-01-31", "EUR", 0.5, "B"),
+        ("2024-01-31", "EUR", 0.7, "B"),
+        ("2024-11-30", "EUR", 0.9, "A", "GBP", "1"),
+    ]
     averages = annual_averages(current_rates(books.quotes(spark, *quotes)))
     assert rows_of(averages, "observations", "is_estimated", "provider") == [(2, True, "ANNUAL_AVERAGE[A,B]")]
 

@@ -17,7 +17,9 @@ def indicators(spark, *rows: tuple):
 
 def test_a_rollup_takes_ratios_from_sums_and_labels_from_the_language(spark):
     master = books.services(spark, ("P1", "Pilotage ", "Nautique", "", "Marine"))
-    rows = indicators(spark, ("P1", "2024-01", 10, 10), ("P1", "2024-02", 0, 90), ("P1", "2023-01", 5, 5), ("X", "2024-01", 1, 1))
+    rows = indicators(
+        spark, ("P1", "2024-01", 10, 10), ("P1", "2024-02", 0, 90), ("P1", "2023-01", 5, 5), ("X", "2024-01", 1, 1)
+    )
     columns = ("service_name", "service_category", "budgeted_revenue", "analytical_margin_pct")
     assert rows_of(services.service_rollup(rows, master, 2024), *columns) == [("Pilotage ", "Marine", None, 10.0)]
     january = services.service_rollup(rows, master, 2024, "2024-01", "fr")
@@ -41,7 +43,8 @@ def test_leaders_are_chosen_once_and_a_real_category_named_others_stays_apart(sp
         (2024, "Others", True, 15),
     ]
     names = ["Others", "Not specified"]
-    assert rows_of(trends.trend_matrix(series, "net", 2)) == [(2023, names, 100, 30, 0, 130), (2024, names, 0, 0, 15, 15)]
+    expected = [(2023, names, 100, 30, 0, 130), (2024, names, 0, 0, 15, 15)]
+    assert rows_of(trends.trend_matrix(series, "net", 2)) == expected
 
 
 def test_trend_change_is_measured_against_the_size_of_the_first_year_and_ties_go_to_the_earliest(spark):
@@ -69,7 +72,9 @@ def test_the_revenue_tree_keeps_an_exact_childless_remainder(spark, caplog):
 
 
 def test_totals_that_differ_by_more_than_a_cent_warn_without_failing(spark, caplog):
-    booked, near, off = (books.facts(spark, ("REVENUE", "P1", "2024-01", amount)) for amount in ("1.00", "1.01", "1.02"))
+    booked, near, off = (
+        books.facts(spark, ("REVENUE", "P1", "2024-01", amount)) for amount in ("1.00", "1.01", "1.02")
+    )
     assert warn_if_apart("The report", near, booked, "amount")
     assert not warn_if_apart("The report", off, booked, "amount", ["period_id"])
     assert len(caplog.records) == 1 and "2024-01" in caplog.text

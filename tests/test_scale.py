@@ -42,7 +42,8 @@ def test_the_date_range_and_the_choice_of_columns_reach_the_scan(tables, plan_of
 
 
 def test_ledger_lines_are_reduced_before_their_only_shuffle(tables, plan_of):
-    plan = plan_of(conform_lines(LedgerExtract(tables["ledger_entries"]).staged(), mapping_book(tables), rate_book(tables)))
+    staged = LedgerExtract(tables["ledger_entries"]).staged()
+    plan = plan_of(conform_lines(staged, mapping_book(tables), rate_book(tables)))
     assert len(re.findall(r"Exchange hashpartitioning\(source_row_id", plan)) == 1
     assert re.search(r"WindowGroupLimit \[source_row_id.*Partial", plan)
     assert "SortMergeJoin" not in plan
@@ -52,7 +53,9 @@ def test_indicators_do_not_go_back_to_the_facts(spark, folder, plan_of):
     assert "booked_facts" not in plan_of(indicators.alert_summary(spark, folder), "formatted")
 
 
-@pytest.mark.parametrize("query", [currencies.fx_display_rates, currencies.fx_cross_conversion, indicators.reciprocal_allocation])
+@pytest.mark.parametrize(
+    "query", [currencies.fx_display_rates, currencies.fx_cross_conversion, indicators.reciprocal_allocation]
+)
 def test_grids_and_range_lookups_need_no_cross_join(spark, folder, plan_of, query):
     assert not re.search("Cartesian|NestedLoop", plan_of(query(spark, folder)))
 

@@ -28,7 +28,8 @@ def test_csv_values_survive_whatever_they_hold(spark, tmp_path):
         csv.writer(file, lineterminator="\n").writerows([["un,used", " Note "], *(["-", value] for value in values)])
     write_text(tmp_path / "empty.csv", "")
     lines = read_lines(spark, str(tmp_path), {"note": (), "absent": ()})
-    assert rows_of(lines, "line_no", "note", "absent") == [(number, value, None) for number, value in enumerate(values, 1)]
+    expected = [(number, value, None) for number, value in enumerate(values, 1)]
+    assert rows_of(lines, "line_no", "note", "absent") == expected
 
 
 def test_budget_files_load_whole_or_not_at_all_and_revisions_change_only_the_base_amount(store, tmp_path):
@@ -36,16 +37,19 @@ def test_budget_files_load_whole_or_not_at_all_and_revisions_change_only_the_bas
     folder = tmp_path / "budgets"
     original = ("ERP,B1,001,U1,600,,2024-01, -100 ,eur", "ERP,B2,,,700,,2024-02,70,GBP", "ERP,,001,U1,999,,never,tbd,")
     upload(folder / "1.csv", BUDGET_HEADER, *original, encoding="utf-8-sig")
-    upload(folder / "2.csv", BUDGET_HEADER, "ERP,B2,,,700,,2024-02,1,GBP", "ERP,B3,,U1,999,,2024-01,tbd,", "ERP,B4,,,,,2027-01,,")
-    assert load_budget_files(store, str(folder)) == {"files_failed": 1, "lines_loaded": 2, "cost_lines": 1, "revenue_lines": 1}
+    refused = ("ERP,B2,,,700,,2024-02,1,GBP", "ERP,B3,,U1,999,,2024-01,tbd,", "ERP,B4,,,,,2027-01,,")
+    upload(folder / "2.csv", BUDGET_HEADER, *refused)
+    counts = {"files_failed": 1, "lines_loaded": 2, "cost_lines": 1, "revenue_lines": 1}
+    assert load_budget_files(store, str(folder)) == counts
     assert rows_of(store.read(UPLOADED_FILES), "status", "lines_skipped", "lines_faulty", "first_fault") == [
         ("FAILED", 0, 2, "UNMAPPED_ACCOUNT"),
         ("LOADED", 1, 0, None),
     ]
-    assert rows_of(store.read(QUALITY_ISSUES), "source_row_id", "issue_type") == [("B3", "UNMAPPED_ACCOUNT"), ("B4", "BAD_PERIOD")]
+    faults = [("B3", "UNMAPPED_ACCOUNT"), ("B4", "BAD_PERIOD")]
+    assert rows_of(store.read(QUALITY_ISSUES), "source_row_id", "issue_type") == faults
 
     load_budget_files(store, upload(tmp_path / "revision.csv", BUDGET_HEADER, "ERP,B1,001,U2,600,,2025-01,200,EUR"))
-    columns = ("source_row_id", "entity_code", "category_code", "period_id", "fx_rate_date", "amount_source", "amount_base")
+    columns = "source_row_id entity_code category_code period_id fx_rate_date amount_source amount_base".split()
     assert_same_rows(
         rows_of(stored_budgets(store), *columns),
         [

@@ -56,7 +56,9 @@ def test_costs_turn_positive_row_by_row_and_revenue_keeps_its_sign(spark):
 
 
 def test_an_extract_filters_on_stored_values_of_its_own_columns(spark):
-    rows = view_rows(spark, {**COST, "family": "Eau"}, {**COST, "family": "Eau "}, {**COST, "reporting_year": "2019"}, REVENUE)
+    rows = view_rows(
+        spark, {**COST, "family": "Eau"}, {**COST, "family": "Eau "}, {**COST, "reporting_year": "2019"}, REVENUE
+    )
     assert extract_view(rows, "cout_par_fcc", 2024, 2024, {"family": "Eau", "subfamily": ""}).count() == 1
     assert extract_view(rows, "COST_CENTRE_COST", 2019, 2024, limit=2).count() == 2
     with pytest.raises(ConfigurationError, match="account"):
@@ -68,7 +70,9 @@ def test_an_extract_filters_on_stored_values_of_its_own_columns(spark):
 def test_exports_are_read_by_their_own_headers_in_any_encoding(spark, tmp_path):
     plural = 'ANNEE,CODE_CC,DESC_CC,FAMILLES,SOUS_FAMILLES,MONTANT\n2024,007,"Quai ""A"",\nnord",Équipages,,-1\n'
     write_text(tmp_path / "charges_reparties.csv", plural, "latin-1")
-    write_text(tmp_path / "SERVICE_REVENUE" / "a.csv", "DEVISE,MONTANT,ANNEE,PRODUIT_FINI\neur,2,2024,Péage\n", "latin-1")
+    write_text(
+        tmp_path / "SERVICE_REVENUE" / "a.csv", "DEVISE,MONTANT,ANNEE,PRODUIT_FINI\neur,2,2024,Péage\n", "latin-1"
+    )
     write_text(tmp_path / "SERVICE_REVENUE" / "b.csv", "ANNEE,PRODUIT_FINI,MONTANT\n2024,Péage,3\n", "latin-1")
     rows = read_view_exports(spark, str(tmp_path), encoding="ISO-8859-1")
     assert rows_of(rows, "amount_source", "measure_type", "source_currency", "coalesce(family, source_service)") == [
@@ -88,13 +92,19 @@ def test_label_files_are_optional_and_their_last_line_wins(spark, tmp_path):
     }
     normalised = normalise(view_rows(spark, {**COST, "family": "Eau"}, {**COST, "family": "Énergie"}))
     coverage = labels.label_coverage(normalised, labels.current_labels(read_label_files(spark, files)))
-    assert [row[1:] for row in rows_of(coverage)] == [("Eau", 1, True, "EAU", "Water"), ("Énergie", 1, False, "Énergie", "Énergie")]
+    expected = [("Eau", 1, True, "EAU", "Water"), ("Énergie", 1, False, "Énergie", "Énergie")]
+    assert [row[1:] for row in rows_of(coverage)] == expected
 
 
 def test_a_load_fills_facts_masters_and_records_and_a_rerun_changes_no_master(spark, store):
     store.commit(Replace(SERVICE_LINES, books.services(spark)))
     rows = view_rows(spark, DIRECT, {**COST, "source_centre_name": "Quai nord"}, {**COST, "amount_source": "#REF"})
-    mapped = {"label_kind": "SERVICE", "source_category": "uncategorised", "source_value": " PILOTAGE", "target_code": "P1 "}
+    mapped = {
+        "label_kind": "SERVICE",
+        "source_category": "uncategorised",
+        "source_value": " PILOTAGE",
+        "target_code": "P1 ",
+    }
     for _ in range(2):
         load_views(store, rows, label_lines(spark, {**mapped, "label_en": "Piloting", "category_fr": "Mer"}))
         assert rows_of(store.read(COST_CENTRES), "centre_code", "centre_name_en", "tier") == [
@@ -107,7 +117,8 @@ def test_a_load_fills_facts_masters_and_records_and_a_rerun_changes_no_master(sp
     facts = store.read(outputs.VIEW_FACTS)
     assert_same_rows(rows_of(facts, f"source_row_hash = '{hashed}'", "amount_base"), [(False, 0.0135), (True, 0.0135)])
     assert rows_of(store.read(outputs.REPORTING_PERIODS), "period_id", "granularity") == [("2024-ANNUAL", "YEAR")]
-    assert rows_of(store.read(outputs.VIEW_BATCHES), "status", "rows_rejected", "facts_loaded") == [("COMPLETED", 1, 2)] * 2
+    both_runs = [("COMPLETED", 1, 2)] * 2
+    assert rows_of(store.read(outputs.VIEW_BATCHES), "status", "rows_rejected", "facts_loaded") == both_runs
     assert rows_of(store.read(outputs.QUALITY_ISSUES), "lookup_key") == [("COST_CENTRE_COST/amount_source",)] * 2
     assert store.read(outputs.FX_RATES).count() == 2
 
@@ -130,12 +141,15 @@ def test_a_service_that_breaks_even_exactly_raises_no_alert(spark, store):
         {**REVENUE, "amount_source": "0.3", "account": "Droits"},
         {**REVENUE, "amount_source": "0.7"},
     )
-    counts = run_view_analytics(store, rows, label_lines(spark, {"label_kind": "ACCOUNT", "source_value": "droits", "label_en": "Dues"}))
+    translations = label_lines(spark, {"label_kind": "ACCOUNT", "source_value": "droits", "label_en": "Dues"})
+    counts = run_view_analytics(store, rows, translations)
     assert (counts["view_facts"], counts["service_allocation"], counts["alerts"]) == (5, 3, 0)
     indicators = store.read(outputs.SERVICE_INDICATORS)
-    assert rows_of(indicators, "service_net_position", "budgeted_revenue", "cost_recovery_ratio") == [(Decimal(0), None, 1.0)]
+    even = [(Decimal(0), None, 1.0)]
+    assert rows_of(indicators, "service_net_position", "budgeted_revenue", "cost_recovery_ratio") == even
     assert rows_of(serve("services", Selection(store, 2024)), "budgeted_revenue", "activity_volume") == [(None, None)]
-    assert rows_of(serve("revenue-tree", Selection(store, 2024)).where("depth = 3"), "label") == [("Dues",), ("Not specified",)]
+    accounts = [("Dues",), ("Not specified",)]
+    assert rows_of(serve("revenue-tree", Selection(store, 2024)).where("depth = 3"), "label") == accounts
 
 
 def test_a_run_can_be_narrowed_to_one_measure_and_says_when_it_loaded_nothing(spark, store):
