@@ -18,13 +18,13 @@ from costloom.errors import ConfigurationError, CostloomError
 from costloom.plans import extraction, full_run, indicators, ledger, lookups, serving, uploads, views
 from costloom.quality.integrity import check_store
 from costloom.quality.profiles import probe_views
+from costloom.quality.schemas import publish_findings
 from costloom.queries.catalogue import QUERIES
 from costloom.queries.quality import source_schema_report
 from costloom.reports.loads import outdated_facts, recent_activity
 from costloom.session import build_session
 from costloom.settings import DEFAULTS, Settings
 from costloom.sources.database import Database
-from costloom.sources.folder import Folder
 from costloom.sources.inputs import COST_CENTRES, Delivery
 from costloom.sources.outputs import ALL_TABLES, LEDGER_BATCHES
 from costloom.sources.store import Store
@@ -39,7 +39,15 @@ _CREDENTIALS = {"user": "COSTLOOM_DB_USER", "password": "COSTLOOM_DB_PASSWORD"}
 _FOLDER = {"folder": {"help": "folder of input tables in Parquet"}}
 _FILES = {"files": {"nargs": "+", "help": "files, folders or globs"}}
 _DATES = {"--start": {"type": date.fromisoformat}, "--end": {"type": date.fromisoformat}}
-_DATABASE = {"url": {"help": "JDBC URL"}, "schema": {}, "--probe-query": {"default": Database.probe_query}}
+_DATABASE = {
+    "url": {"help": "JDBC URL"},
+    "schema": {},
+    "--probe-query": {"default": Database.probe_query},
+    "--ledger-table": {"default": Database.ledger_table},
+    "--ledger-columns": {"type": json.loads, "default": {}, "help": "JSON object of the ledger's own column names"},
+    "--view-tables": {"type": json.loads, "default": {}, "help": "JSON object of the views' own names by measure"},
+    "--view-columns": {"type": json.loads, "default": {}, "help": "JSON object of the views' own column names"},
+}
 
 
 @dataclass
@@ -66,15 +74,24 @@ class Call:
 
     def label_lines(self) -> DataFrame:
         """The label files of ``--labels``, else the delivered label table, else no labels."""
-        if not self.args.labels and Folder(self.spark, self.delivery.path("label_mappings")).exists():
+        if not self.args.labels and self.delivery.has("label_mappings"):
             return self.delivery["label_mappings"]
         files = {kind: f"{self.args.labels}/{kind.lower()}.csv" for kind in LABEL_HEADERS if self.args.labels}
         return read_label_files(self.spark, files)
 
-    def database(self, **layout: object) -> Database:
-        credentials = {option: os.environ[name] for option, name in _CREDENTIALS.items() if name in os.environ}
+    def database(self) -> Database:
         args = self.args
-        return Database(self.spark, args.url, args.schema, credentials, probe_query=args.probe_query, **layout)
+        return Database(
+            self.spark,
+            args.url,
+            args.schema,
+            options={option: os.environ[name] for option, name in _CREDENTIALS.items() if name in os.environ},
+            ledger_table=args.ledger_table,
+            ledger_columns=args.ledger_columns,
+            view_tables=args.view_tables,
+            renamed_in_views=args.view_columns,
+            probe_query=args.probe_query,
+        )
 
 
 _COMMANDS: dict[Callable[[Call], object], dict[str, dict]] = {}
@@ -123,9 +140,9 @@ def load_mappings(call: Call) -> dict:
 
 @_command({**_FOLDER, **_DATES, "--reload": {"action": "store_true", "help": "load completed batches again"}})
 def load_ledger(call: Call) -> dict:
-    """Load delivered ledger batches, or finish a load that stopped."""
-    entries, args = call.delivery.as_found("ledger_entries"), call.args
-    return ledger.load_ledger(call.store, entries, args.start, args.end, call.settings, args.reload)
+    """Load delivered ledger batches after any mappings and rates beside them, or finish a load that stopped."""
+    args = call.args
+    return ledger.load_delivered_ledger(call.store, call.delivery, args.start, args.end, call.settings, args.reload)
 
 
 @_command(_FILES)
@@ -209,13 +226,17 @@ def check_connection(call: Call) -> dict:
     return {"connected": True}
 
 
+@_command({**_DATABASE, "report_path": {"help": "new JSON file"}})
+def inspect_database(call: Call) -> DataFrame:
+    """Compare the ledger table and the views in the database with the columns that the extracts need."""
+    return publish_findings(call.spark, call.database().inspect(), call.args.report_path)
+
+
 @_command(
     {
         **_DATABASE,
         "folder": {"help": "new folder for the extract"},
         **_DATES,
-        "--ledger-table": {"default": Database.ledger_table},
-        "--ledger-columns": {"type": json.loads, "default": {}, "help": "JSON object of the table's own column names"},
         "--connections": {"type": int, "default": 8},
         "--batch-no": {"type": int, "help": "for a ledger table without batch and arrival numbers"},
     }
@@ -223,9 +244,8 @@ def check_connection(call: Call) -> dict:
 def extract_database(call: Call) -> DataFrame:
     """Pull the ledger and the views into a folder of input tables, and show their control totals."""
     args = call.args
-    database = call.database(ledger_table=args.ledger_table, ledger_columns=args.ledger_columns)
     scope = (args.start, args.end, args.connections, args.batch_no)
-    return extraction.delivery_totals(extraction.extract_database(database, args.folder, *scope, call.settings))
+    return extraction.delivery_totals(extraction.extract_database(call.database(), args.folder, *scope, call.settings))
 
 
 @_command({**_FOLDER, "report_path": {"help": "new JSON file"}})

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -13,14 +15,18 @@ SALTS = 64
 _HASH_ENTRY_BYTES = 48
 
 
-def size_in_bytes() -> Column:
+def size_in_bytes(columns: Sequence[str] = ("*",)) -> Column:
     """An aggregate that estimates a relation's size in memory: each row as text, plus its hash table entry."""
-    return F.zeroifnull(F.sum(F.octet_length(F.struct("*").cast("string")) + _HASH_ENTRY_BYTES))
+    return F.zeroifnull(F.sum(F.octet_length(F.struct(*columns).cast("string")) + _HASH_ENTRY_BYTES))
+
+
+def fits_broadcast(size: int) -> bool:
+    return size <= BROADCAST_LIMIT_BYTES
 
 
 def broadcast_within_limit(frame: DataFrame, size: int) -> DataFrame:
     """Mark a frame of known ``size_in_bytes`` for broadcast if it is small; otherwise its joins shuffle."""
-    return F.broadcast(frame) if size <= BROADCAST_LIMIT_BYTES else frame.hint("merge")
+    return F.broadcast(frame) if fits_broadcast(size) else frame.hint("merge")
 
 
 def broadcast_if_small(frame: DataFrame) -> DataFrame:
@@ -39,7 +45,7 @@ def without_groups(rows: DataFrame, groups: DataFrame, key: str, spread_by: str)
     salted by ``spread_by``, a column that differs within it, so that no task receives all of one.
     """
     listed, measured = checkpointed_and_measured(groups.select(key), size=size_in_bytes())
-    if measured["size"] <= BROADCAST_LIMIT_BYTES:
+    if fits_broadcast(measured["size"]):
         return rows.join(F.broadcast(listed), key, "left_anti")
     salted = rows.withColumn("_salt", F.pmod(F.hash(spread_by), SALTS))
     every_salt = listed.withColumn("_salt", F.explode(F.sequence(F.lit(0), F.lit(SALTS - 1))))

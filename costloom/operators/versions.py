@@ -32,6 +32,13 @@ def first_and_last(rows: DataFrame, key: Sequence[str], order: str, fixed: Seque
     return ends.select(*key, "first.*", "last.*")
 
 
+def split_by_keys(rows: DataFrame, keys: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """The rows that agree with some row of ``keys`` in all its columns, and the others. Null key parts are equal."""
+    same_key = [F.col(f"own.{name}").eqNullSafe(F.col(f"listed.{name}")) for name in keys.columns]
+    own, listed = rows.alias("own"), keys.alias("listed")
+    return own.join(listed, same_key, "left_semi"), own.join(listed, same_key, "left_anti")
+
+
 def merged(
     stored: DataFrame,
     incoming: DataFrame,

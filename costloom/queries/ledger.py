@@ -52,17 +52,6 @@ def _targets(tables: Delivery, kind: str, name: str) -> DataFrame:
     return mappings.look_up(lines, kind, "transaction_date", **gives).select("batch_no", "source_row_id", *gives)
 
 
-def _store_with_staged_batches(tables: Delivery) -> Store:
-    """The first half of a load. Staging needs no mappings or rates, so these load meanwhile."""
-    store = Store.scratch(tables.spark)
-    side_by_side(
-        tables.spark,
-        lambda: load_lookups(store, tables),
-        lambda: ledger.stage_batches(store, LedgerExtract(tables.as_found("ledger_entries"))),
-    )
-    return store
-
-
 def mapping_load(spark: SparkSession, folder: str) -> DataFrame:
     """The account, centre and service mappings after loading their lines."""
     store = Store.scratch(spark)
@@ -115,15 +104,16 @@ def ledger_batch_audit(spark: SparkSession, folder: str) -> DataFrame:
 
 def ledger_load(spark: SparkSession, folder: str) -> DataFrame:
     """The cost and revenue facts after loading all batches."""
-    store = _store_with_staged_batches(Delivery(spark, folder))
-    ledger.post_batches(store)
+    store = Store.scratch(spark)
+    ledger.load_delivered_ledger(store, Delivery(spark, folder))
     return ledger.stored_ledger_facts(store).drop("source_system", "category_type", "batch_no")
 
 
 def ledger_load_restart(spark: SparkSession, folder: str) -> DataFrame:
     """Monthly control totals after a load that posted half of its batches and was then run again."""
-    tables = Delivery(spark, folder)
-    store = _store_with_staged_batches(tables)
+    tables, store = Delivery(spark, folder), Store.scratch(spark)
+    extract = LedgerExtract(tables["ledger_entries"])
+    side_by_side(spark, lambda: load_lookups(store, tables), lambda: ledger.stage_batches(store, extract))
     (halfway,) = store.read(LEDGER_BATCHES).agg(F.percentile_approx("batch_no", 0.5) - 1).first()
     ledger.post_batches(store, through_batch=halfway)
 
@@ -136,7 +126,8 @@ def recent_load_activity(spark: SparkSession, folder: str) -> DataFrame:
     """The 20 newest batches and the 100 newest rejected lines."""
     tables = Delivery(spark, folder)
     checks = checkpointed(LedgerExtract(tables["ledger_entries"]).batch_checks())
-    rejects = checkpointed(rejected_lines(_conformed(tables, checks)))
+    rejects = rejected_lines(_conformed(tables, checks))
+    rejects = written_out(rejects.select("batch_no", "arrival_no", "source_row_id", "issue_type"))
     return loads.recent_activity(batch_outcomes(checks, rejects), rejects)
 
 

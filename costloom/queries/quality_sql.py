@@ -39,6 +39,8 @@ ORPHANS = statement(
 )
 
 _IS_MONTH = "regexp_full_match(period_id, '[0-9]{4}-(0[1-9]|1[0-2])')"
+_HAS_NATURE = "upper(target_nature) IN ('COST', 'REVENUE')"
+_IS_COST_CATEGORY = "category_type IN ('DIRECT_COST', 'INDIRECT_COST')"
 
 DOMAIN_VIOLATIONS = " UNION ALL ".join(
     f"""SELECT '{name}' AS check_name, count(*) AS rows_checked, count(*) - count(*) FILTER ({holds}) AS rows_failed
@@ -49,9 +51,9 @@ DOMAIN_VIOLATIONS = " UNION ALL ".join(
         ("activity_month", "activity_lines", _IS_MONTH),
         ("budget_month", "budget_lines", _IS_MONTH),
         ("budget_amount", "budget_lines", f"{as_number('amount_source')} IS NOT NULL"),
-        ("mapping_nature", "ledger_mappings WHERE mapping_kind = 'ACCOUNT'", "upper(target_nature) ~ 'COST|REVENUE'"),
+        ("mapping_nature", "ledger_mappings WHERE mapping_kind = 'ACCOUNT'", _HAS_NATURE),
         ("cost_not_negative", "booked_facts WHERE fact_type = 'COST'", "amount >= 0"),
-        ("cost_category_type", "booked_facts WHERE fact_type LIKE 'COST%'", "category_type ~ '(IN)?DIRECT_COST'"),
+        ("cost_category_type", "booked_facts WHERE fact_type LIKE 'COST%'", _IS_COST_CATEGORY),
     )
 )
 

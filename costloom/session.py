@@ -14,13 +14,19 @@ from pyspark.sql import SparkSession
 from costloom.errors import ConfigurationError
 from costloom.sources.folder import Folder
 
-# Results never depend on these; they keep skewed joins, sketches and checkpoints cheap.
+# Results never depend on these options.
 TUNING = {
     "spark.ui.enabled": "false",
     "spark.sql.session.timeZone": "UTC",
+    # Split a skewed join even where that costs a further shuffle.
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
+    # Keep a sketch per account or category in memory instead of sorting the rows.
     "spark.sql.objectHashAggregate.sortBased.fallbackThreshold": "1024",
+    # Let long-running streams free the checkpoints of earlier micro-batches.
     "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
+    # Jobs run many short stages that recur. They add no jars, so generated code can be shared and kept.
+    "spark.sql.artifact.isolation.enabled": "false",
+    "spark.sql.codegen.cache.maxEntries": "1000",
     "spark.python.sql.dataFrameDebugging.enabled": "false",
 }
 

@@ -6,6 +6,7 @@ from collections.abc import Iterator, Mapping
 
 from pyspark.sql import DataFrame, SparkSession
 
+from costloom.sources.folder import Folder
 from costloom.sources.table import Table
 
 LEDGER_ENTRIES = Table(
@@ -130,6 +131,10 @@ class Delivery(Mapping[str, DataFrame]):
     def __len__(self) -> int:
         return len(INPUT_TABLES)
 
+    def has(self, name: str) -> bool:
+        """Whether the folder holds this table; a delivery may leave out those that did not change."""
+        return Folder(self.spark, self.path(name)).exists()
+
     def as_found(self, name: str) -> DataFrame:
         """A dataset with the columns its files really have, for jobs that check them."""
         return self.spark.read.parquet(self.path(name))

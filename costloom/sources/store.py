@@ -19,8 +19,9 @@ from pyspark.sql import functions as F
 
 from costloom.errors import StoreError
 from costloom.operators.frames import small_table
-from costloom.operators.lineage import checkpointed
-from costloom.operators.versions import merged
+from costloom.operators.joins import broadcast_within_limit, fits_broadcast, size_in_bytes
+from costloom.operators.lineage import checkpointed_and_measured
+from costloom.operators.versions import merged, split_by_keys
 from costloom.session import scratch_folder, side_by_side
 from costloom.sources.folder import Folder
 from costloom.sources.table import Table
@@ -54,6 +55,9 @@ class Upsert:
     fixed: Sequence[str] = ()
     version: str | None = None
 
+    def applied_to(self, stored: DataFrame, incoming: DataFrame) -> DataFrame:
+        return merged(stored, incoming, self.table.key, self.fixed, self.version)
+
 
 Change = Append | Replace | Upsert
 
@@ -179,15 +183,26 @@ class Store:
         return _Written(added, retired, counted.get["row_count"])
 
     def _as_replacement(self, upsert: Upsert) -> Replace:
-        """An upsert rewrites only the years that hold one of its keys."""
-        table, rows, years = upsert.table, upsert.table.typed(upsert.rows), None
-        if table.year_from and self.folders(table):
-            rows = checkpointed(rows)
-            revised = self.read(table).join(rows, list(table.key), "left_semi")
-            years = [year for (year,) in revised.select(table.year()).distinct().collect()]
-        if self.folders(table, years):
-            rows = merged(self.read(table, years), rows, table.key, upsert.fixed, upsert.version)
-        return Replace(table, rows, years)
+        """In a table that is filed by year, an upsert rewrites only the years that hold one of its keys.
+
+        If the keys are few enough to broadcast, the other rows of those years are copied without a shuffle.
+        """
+        table, rows = upsert.table, upsert.table.typed(upsert.rows)
+        if self.is_empty(table):
+            return Replace(table, rows)
+        if table.year_from is None:
+            return Replace(table, upsert.applied_to(self.read(table), rows))
+
+        rows, measured = checkpointed_and_measured(rows, key_size=size_in_bytes(table.key))
+        keys = broadcast_within_limit(rows.select(*table.key), measured["key_size"])
+        revised, _ = split_by_keys(self.read(table), keys)
+        years = [year for (year,) in revised.select(table.year()).distinct().collect()]
+        if not years:
+            return Replace(table, rows, years)
+        if not fits_broadcast(measured["key_size"]):
+            return Replace(table, upsert.applied_to(self.read(table, years), rows), years)
+        revised, untouched = split_by_keys(self.read(table, years), keys)
+        return Replace(table, untouched.unionByName(upsert.applied_to(revised, rows)), years)
 
     def _publish(self, folders: Mapping[Table, Sequence[str]]) -> None:
         changed = {table.name: {"columns": dict(table.columns), "folders": held} for table, held in folders.items()}

@@ -51,6 +51,7 @@ def test_settings_change_the_alerts_and_counts_are_printed(root, tmp_path, capsy
     [
         (["init"], "{}"),
         (["recent-loads"], "COMPLETED"),
+        (["recoded-lines"], "current_entity_code"),
         (["retired-folders"], "ledger_staging/"),
         (["table", "reporting_periods", "--rows", "100"], "Feb 2024"),
     ],

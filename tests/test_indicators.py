@@ -13,7 +13,7 @@ from costloom.operators.centre_tree import ancestry, subtree_costs
 from costloom.operators.cost_model import CostModel
 from costloom.operators.reciprocal import settle_mutual_costs
 from costloom.plans.indicators import refresh_indicators, run_indicators
-from costloom.reports.allocations import conservation
+from costloom.reports.allocations import conservation, cost_origins
 from costloom.settings import Threshold
 from costloom.sources.outputs import ALERTS, CENTRE_INDICATORS, RESULT_TABLES, SERVICE_INDICATORS
 from costloom.sources.store import Store
@@ -50,6 +50,12 @@ def test_cost_flows_through_both_phases_and_conservation_shows_where_it_drops_ou
     assert rows_of(conservation(model)) == [("2024-01", 232, 107, 30, 95, 100, 60, 90, 90, False, False, True)]
 
 
+def test_indirect_cost_is_traced_only_through_centres_that_took_it_in(spark):
+    shared_costs = [("COST", "S1", period, 100) for period in ("2024-01", "2024-02")]
+    model = model_of(spark, *shared_costs, ("COST", "C1", "2024-01", 1))
+    assert rows_of(cost_origins(model)) == [(2024, "P1", "S1", 60, 100.0)]
+
+
 def test_running_totals_restart_each_year_and_skip_periods_without_a_row(spark):
     booked = [("2023-12", 50, 100), ("2024-01", 120, 100), ("2024-03", 60, 100)]
     model = model_of(

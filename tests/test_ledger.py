@@ -6,8 +6,10 @@ from decimal import Decimal
 import pytest
 
 from costloom.errors import ConfigurationError, SourceError
-from costloom.operators.ledger import LedgerExtract
+from costloom.operators.ledger import LedgerExtract, conform_lines, ledger_facts
 from costloom.plans import ledger
+from costloom.plans.lookups import stored_lookups, stored_mappings
+from costloom.reports import loads
 from costloom.settings import Settings
 from costloom.sources.outputs import LEDGER_BATCHES, LEDGER_STAGING
 from costloom.sources.store import Store
@@ -139,3 +141,18 @@ def test_a_load_that_stops_after_writing_its_facts_is_finished_by_the_next(spark
     assert rows_of(reopened.read(LEDGER_BATCHES).where("status = 'STARTED'"), "batch_no") == [(2,)]
     ledger.load_ledger(reopened, delivered)
     assert_fully_loaded(reopened)
+
+
+def test_every_extracted_row_is_accounted_for_and_a_recoded_line_is_listed(spark, store):
+    extract = LedgerExtract(entries(spark, entry(1, 10, 1), *DELIVERED))
+    conformed = conform_lines(extract.staged(), *stored_lookups(store))
+    outcomes = loads.row_reconciliation(extract.lines(), extract.batch_checks(), conformed)
+    assert rows_of(outcomes) == [("2024-03", 8, 2, 1, 1, 0, 4), ("2025-01", 1, 0, 0, 0, 1, 0)]
+    outdated = loads.outdated_facts(ledger_facts(conformed))
+    assert rows_of(outdated, "source_row_id", "entity_code", "current_entity_code") == [(12, "C1", "C2")]
+
+
+def test_a_mapping_counts_only_the_lines_it_decides(spark, store):
+    staged = LedgerExtract(entries(spark, *DELIVERED)).staged()
+    usage = loads.mapping_usage(staged, stored_mappings(store))
+    assert rows_of(usage, "line_no", "lines_decided") == [(1, 4), (2, 1), (3, 0), (4, 3), (5, 1), (6, 1)]

@@ -84,3 +84,22 @@ def test_budget_control_says_when_there_are_no_budgets(spark, caplog):
     report = centres.budget_vs_actual(books.facts(spark, ("COST", "C1", "2024-01", 5)), books.centres(spark), 2024)
     assert rows_of(report, "position", "level", "consumption") == [(0, "TOTAL", 0.0), (1, "CENTRE", None)]
     assert "no cost budgets" in caplog.text
+
+
+def test_the_outlook_adds_the_remaining_budget_to_what_was_spent(spark):
+    budgets = [("COST_BUDGET", "C1", period, 50) for period in ("2024-01", "2024-02")]
+    costs = [("COST", "C1", "2024-01", 60), ("COST", "C1", "2024-02", 45), ("COST", "C1", "2025-01", 7)]
+    outlook = centres.budget_outlook(books.facts(spark, *budgets, *costs), books.centres(spark))
+    assert rows_of(outlook, "period_id", "outlook", "is_exhausted", "outlook_variance_pct") == [
+        ("2024-01", 110, False, 10.0),
+        ("2024-02", 105, True, 5.0),
+        ("2025-01", 7, False, None),
+    ]
+
+
+def test_the_revenue_bridge_needs_adjacent_years_and_activity_in_both(spark):
+    years = {2020: (100, 10), 2021: (180, 15), 2022: (90, 0), 2024: (50, 5)}
+    earned = [("REVENUE", "P1", f"{year}-01", amount) for year, (amount, _) in years.items()]
+    handled = [("VOLUME", "P1", f"{year}-02", units) for year, (_, units) in years.items()]
+    bridge = revenue.price_volume_bridge(books.facts(spark, *earned, *handled))
+    assert rows_of(bridge) == [("P1", 2021, 100, 50, 30, 180), ("P1", 2022, 180, None, None, 90)]

@@ -7,6 +7,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from costloom.errors import SPARK_ERRORS, StoreError
+from costloom.operators import joins
 from costloom.operators.frames import small_table
 from costloom.sources.store import Append, Replace, Store, Upsert
 from costloom.sources.table import Table
@@ -32,7 +33,11 @@ def test_upserts_treat_null_keys_as_equal_and_null_values_as_values(store):
     assert rows_of(Store(store.spark, store.root).read(NOTES)) == [(None, "new"), (1, None), (2, "kept"), (3, "added")]
 
 
-def test_an_upsert_honours_fixed_columns_and_versions_and_rewrites_only_touched_years(store):
+@pytest.mark.parametrize("broadcast_limit", [joins.BROADCAST_LIMIT_BYTES, -1], ids=["few keys", "many keys"])
+def test_an_upsert_honours_fixed_columns_and_versions_and_rewrites_only_touched_years(
+    store, monkeypatch, broadcast_limit
+):
+    monkeypatch.setattr(joins, "BROADCAST_LIMIT_BYTES", broadcast_limit)
     store.commit(Upsert(SALES, rows(store, SALES, (1, 2023, 10, 5), (2, 2024, 20, 5), (3, 2024, 30, 5))))
     untouched = store.folders(SALES, [2023])
     revisions = rows(store, SALES, (2, 2025, 21, 6), (3, 2024, 31, 4), (4, 2023, 40, 1))
@@ -41,6 +46,14 @@ def test_an_upsert_honours_fixed_columns_and_versions_and_rewrites_only_touched_
     assert set(untouched) < set(store.folders(SALES, [2023]))
 
 
+def test_new_keys_are_added_without_rewriting_a_stored_file(store):
+    store.commit(Upsert(SALES, rows(store, SALES, (None, 2024, 10, 1))))
+    store.commit(Upsert(SALES, rows(store, SALES, (2, 2024, 20, 1))))
+    assert store.retired_folders() == []
+    store.commit(Upsert(SALES, rows(store, SALES, (None, 2024, 11, 2))))
+    assert rows_of(store.read(SALES), "id", "amount") == [(None, 11), (2, 20)]
+
+
 def test_a_row_that_moves_to_another_year_leaves_the_old_one(store):
     store.commit(Upsert(SALES, rows(store, SALES, (1, 2023, 10, 1))))
     store.commit(Upsert(SALES, rows(store, SALES, (1, 2024, 10, 2))))
