@@ -10,14 +10,17 @@ from pyspark.sql import functions as F
 from costloom.operators.lineage import checkpointed_and_measured
 
 BROADCAST_LIMIT_BYTES = 64 * 1024 * 1024
-SALTS = 64
+
+# A group with more rows than this is never shuffled by its own key.
+LARGE_GROUP_ROWS = 2_000_000
 
 _HASH_ENTRY_BYTES = 48
 
 
-def size_in_bytes(columns: Sequence[str] = ("*",)) -> Column:
+def size_in_bytes(columns: Sequence[str] = ("*",), where: Column | None = None) -> Column:
     """An aggregate that estimates a relation's size in memory: each row as text, plus its hash table entry."""
-    return F.zeroifnull(F.sum(F.octet_length(F.struct(*columns).cast("string")) + _HASH_ENTRY_BYTES))
+    row_size = F.octet_length(F.struct(*columns).cast("string")) + _HASH_ENTRY_BYTES
+    return F.zeroifnull(F.sum(row_size if where is None else F.when(where, row_size)))
 
 
 def fits_broadcast(size: int) -> bool:
@@ -38,15 +41,31 @@ def broadcast_if_small(frame: DataFrame) -> DataFrame:
     return broadcast_within_limit(kept, measured["size"])
 
 
-def without_groups(rows: DataFrame, groups: DataFrame, key: str, spread_by: str) -> DataFrame:
-    """Drop the rows of whole groups, such as failed batches or files. ``groups`` has one row per ``key``.
+def in_kept_groups(rows: DataFrame, groups: DataFrame, key: str, row_count: str, keep: Column) -> list[DataFrame]:
+    """The rows of the groups that meet ``keep``, such as sound batches or files, in parts that share no group.
 
-    The list is measured and broadcast if it fits. Otherwise the join shuffles, and every group is
-    salted by ``spread_by``, a column that differs within it, so that no task receives all of one.
+    ``groups`` has one row for every ``key`` of ``rows``, with its ``row_count``. The shorter list,
+    of kept or of dropped groups, is broadcast if it fits. Otherwise ordinary groups are shuffled by
+    ``key``, which a following step per group can reuse, and the few large ones come as a second
+    part that stays spread as it was read.
     """
-    listed, measured = checkpointed_and_measured(groups.select(key), size=size_in_bytes())
-    if fits_broadcast(measured["size"]):
-        return rows.join(F.broadcast(listed), key, "left_anti")
-    salted = rows.withColumn("_salt", F.pmod(F.hash(spread_by), SALTS))
-    every_salt = listed.withColumn("_salt", F.explode(F.sequence(F.lit(0), F.lit(SALTS - 1))))
-    return salted.join(every_salt.hint("merge"), [key, "_salt"], "left_anti").drop("_salt")
+    is_kept, is_large = F.col("is_kept"), F.col(row_count) > LARGE_GROUP_ROWS
+    verdicts, sizes = checkpointed_and_measured(
+        groups.select(key, row_count, keep.alias("is_kept")),
+        kept=size_in_bytes([key], is_kept),
+        dropped=size_in_bytes([key], ~is_kept),
+        large=size_in_bytes([key], is_large),
+    )
+
+    def listed(condition: Column, size: int) -> DataFrame:
+        return broadcast_within_limit(verdicts.where(condition).select(key), size)
+
+    def kept_of(candidates: DataFrame) -> DataFrame:
+        if sizes["kept"] < sizes["dropped"]:
+            return candidates.join(listed(is_kept, sizes["kept"]), key, "left_semi")
+        return candidates.join(listed(~is_kept, sizes["dropped"]), key, "left_anti")
+
+    if fits_broadcast(min(sizes["kept"], sizes["dropped"])) or not sizes["large"]:
+        return [kept_of(rows)]
+    ordinary = rows.join(listed(is_large, sizes["large"]), key, "left_anti")
+    return [kept_of(ordinary), rows.join(listed(is_large & is_kept, sizes["large"]), key, "left_semi")]

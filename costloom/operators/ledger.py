@@ -13,8 +13,8 @@ from costloom.functions.periods import date_code, date_from_code, month_period
 from costloom.functions.text import currency_or, trimmed
 from costloom.operators.booking import book_lines, failed_lookups
 from costloom.operators.conversion import RateBook
-from costloom.operators.frames import require_columns
-from costloom.operators.joins import without_groups
+from costloom.operators.frames import require_columns, union_all
+from costloom.operators.joins import in_kept_groups
 from costloom.operators.mappings import MappingBook
 from costloom.operators.versions import first_and_last, latest
 from costloom.settings import DEFAULTS, Settings
@@ -113,18 +113,16 @@ class LedgerExtract:
         )
         return counts.withColumn("is_valid", F.greatest(*found) == 0)
 
-    def staged(self, checks: DataFrame | None = None) -> DataFrame:
+    def staged(self, checks: DataFrame | None = None, wanted: Column | None = None) -> DataFrame:
         """The last version of every line within its batch. A batch with any defect stages nothing.
 
-        Pass ``batch_checks`` that are already computed to spare a scan.
+        Pass ``batch_checks`` that are already computed to spare a scan, and ``wanted``, a condition
+        on them, to stage only some batches.
         """
-        lines = self.lines()
-        if checks is None:
-            failed = lines.where(first_that_applies(defects(self.settings)).isNotNull()).select("batch_no").distinct()
-        else:
-            failed = checks.where("NOT is_valid")
-        current = latest(lines, ["source_row_id", "batch_no"], "arrival_no")
-        return without_groups(current, failed, "batch_no", spread_by="source_row_id")
+        checks = self.batch_checks() if checks is None else checks
+        keep = F.col("is_valid") if wanted is None else F.col("is_valid") & wanted
+        parts = in_kept_groups(self.lines(), checks, "batch_no", "rows_extracted", keep)
+        return union_all(latest(part, ["source_row_id", "batch_no"], "arrival_no") for part in parts)
 
 
 def conform_lines(lines: DataFrame, mappings: MappingBook, rates: RateBook) -> DataFrame:

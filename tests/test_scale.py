@@ -11,7 +11,8 @@ from pyspark.sql import functions as F
 
 from costloom.errors import ConfigurationError
 from costloom.operators import joins
-from costloom.operators.joins import without_groups
+from costloom.operators.frames import union_all
+from costloom.operators.joins import in_kept_groups
 from costloom.operators.ledger import LedgerExtract, conform_lines
 from costloom.operators.ranking import numbered_in_ranges
 from costloom.operators.uploads import checked_budget_lines
@@ -19,6 +20,7 @@ from costloom.operators.views import normalise
 from costloom.queries import currencies, indicators, ledger, ledger_sql, uploads, uploads_sql
 from costloom.queries.common import mapping_book, rate_book
 from costloom.session import checkpoint_folder
+from costloom.sources.inputs import LEDGER_ENTRIES
 from tests.support import assert_matches_sql, rows_of
 
 # The JVM only interprets methods with more bytecode than this, which is some ten times slower.
@@ -78,13 +80,40 @@ def test_results_are_the_same_when_nothing_is_small_enough_to_broadcast(spark, f
     assert_matches_sql(uploads.budget_load(spark, folder), uploads_sql.BUDGETS, folder)
 
 
-def test_a_huge_group_is_spread_over_tasks_when_the_exclusion_list_must_shuffle(spark, set_option, monkeypatch):
+def rows_per_task(frame: DataFrame) -> list[int]:
+    return [count for _, count in frame.groupBy(F.spark_partition_id()).count().collect()]
+
+
+@pytest.fixture
+def only_a_few_groups_fit_a_broadcast(set_option, monkeypatch):
     set_option("spark.sql.adaptive.enabled", "false")
-    monkeypatch.setattr(joins, "BROADCAST_LIMIT_BYTES", -1)
-    rows = spark.range(30_000).selectExpr("id", "IF(id < 20000, 0, id) AS batch_no")
-    kept = without_groups(rows, spark.range(20_000, 30_000).toDF("batch_no"), "batch_no", spread_by="id")
-    per_task = [count for _, count in kept.groupBy(F.spark_partition_id()).count().collect()]
-    assert sum(per_task) == 20_000 and max(per_task) < 6000
+    monkeypatch.setattr(joins, "BROADCAST_LIMIT_BYTES", 500)
+    monkeypatch.setattr(joins, "LARGE_GROUP_ROWS", 1000)
+
+
+@pytest.mark.usefixtures("only_a_few_groups_fit_a_broadcast")
+@pytest.mark.parametrize("keep", ["batch_no = 0", "batch_no > 0", "batch_no % 3 = 0", "batch_no % 3 > 0"])
+def test_a_huge_group_stays_spread_over_tasks_whichever_groups_are_kept(spark, keep):
+    rows = spark.range(30_000, numPartitions=8).selectExpr("id", "IF(id < 20000, 0, id) AS batch_no")
+    kept = union_all(in_kept_groups(rows, rows.groupBy("batch_no").count(), "batch_no", "count", F.expr(keep)))
+    assert rows_of(kept, "id") == rows_of(rows.where(keep), "id")
+    assert max(rows_per_task(kept)) < 6000
+
+
+@pytest.mark.usefixtures("only_a_few_groups_fit_a_broadcast")
+def test_staging_shuffles_each_line_once_even_with_too_many_failed_batches_to_broadcast(spark, plan_of):
+    # A third of the rows are copies of one line, a third the rest of its batch, and a third small batches.
+    delivered = spark.range(30_000, numPartitions=8).selectExpr(
+        "greatest(id, 10000) AS arrival_no",
+        "IF(id < 20000, 0, id DIV 10) AS batch_no",
+        "greatest(id, 10000) AS source_row_id",
+        "IF(id >= 20000 AND id % 20 = 0, NULL, 1) AS amount_source",
+        "124060 AS date_code",
+        "'AA' AS ledger_type",
+    )
+    staged = LedgerExtract(LEDGER_ENTRIES.padded(delivered)).staged()
+    assert re.findall(r"Exchange hashpartitioning\((\w+)", plan_of(staged)) == ["batch_no", "source_row_id"]
+    assert sum(rows_per_task(staged)) == 15_000 and max(rows_per_task(staged)) < 2500
 
 
 def test_numbering_across_ranges_equals_one_sorted_list(spark, set_option):
