@@ -12,9 +12,10 @@ from dataclasses import dataclass
 from datetime import date, datetime
 from functools import cached_property
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 
-from costloom.errors import ConfigurationError, CostloomError
+from costloom.errors import ConfigurationError, CostloomError, reason_of
 from costloom.plans import extraction, full_run, indicators, ledger, lookups, serving, uploads, views
 from costloom.quality.integrity import check_store
 from costloom.quality.profiles import probe_views
@@ -332,14 +333,14 @@ def _parser() -> argparse.ArgumentParser:
 
 
 def main(argv: Sequence[str] | None = None) -> int:
-    """Run one subcommand. Counts are printed as JSON; a refusal gives exit status 1."""
+    """Run one subcommand. Counts are printed as JSON; a refusal or a missing input gives exit status 1."""
     args = _parser().parse_args(argv)
     logging.basicConfig(level=logging.WARNING, format="%(levelname)s %(name)s: %(message)s")
     try:
         settings = Settings.from_toml(args.settings) if args.settings else DEFAULTS
         result = args.run(Call(SparkSession.getActiveSession() or build_session(), args, settings))
-    except CostloomError as refusal:
-        print(f"costloom: {refusal}", file=sys.stderr)
+    except (CostloomError, AnalysisException) as refusal:
+        print(f"costloom: {reason_of(refusal)}", file=sys.stderr)
         return 1
     if not isinstance(result, DataFrame):
         print(json.dumps(result))

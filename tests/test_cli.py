@@ -66,3 +66,8 @@ def test_a_refusal_is_a_message_and_an_exit_status(spark, capsys):
     assert "needs --store" in capsys.readouterr().err
     assert main(["query", "allocation_rule_check", data_folder("sf0.001")]) == 0
     assert "DRAFT" in capsys.readouterr().out
+
+
+def test_a_missing_input_is_a_message_too(root, tmp_path, capsys):
+    assert main(["load-budgets", str(tmp_path / "absent.csv"), "--store", root]) == 1
+    assert "absent.csv" in capsys.readouterr().err

@@ -1,8 +1,9 @@
 from __future__ import annotations
 
 import hashlib
+import random
 from datetime import date, timedelta
-from decimal import Decimal
+from decimal import ROUND_HALF_UP, Context, Decimal, InvalidOperation
 
 import pytest
 
@@ -35,6 +36,21 @@ def test_numbers_are_read_exactly_and_all_else_is_null(spark, set_option, ansi):
     assert evaluate(spark, numbers.number("value"), refused) == [None] * len(refused)
 
 
+def test_random_texts_are_numbers_exactly_when_python_reads_them_as_such(spark):
+    def read(candidate: str) -> Decimal | None:
+        try:
+            value = Decimal(candidate)
+        except InvalidOperation:
+            return None
+        return value.quantize(Decimal("1e-18"), ROUND_HALF_UP, Context(38)) if value.copy_abs() < 10**15 else None
+
+    chance = random.Random(11)
+    texts = ["".join(chance.choices("0011259..eE+- \t,", k=chance.randrange(9))) for _ in range(5000)]
+    found = evaluate(spark, numbers.number("value"), texts)
+    assert found == list(map(read, texts))
+    assert sum(value is not None for value in found) > 500
+
+
 def test_years_are_truncated_numbers_within_four_digits(spark):
     readable = {"2026": 2026, " 2026.0\t": 2026, "2024.7": 2024, "2.025e3": 2025, "1": 1, "9999.9": 9999}
     unreadable = dict.fromkeys([None, "", "FY24", "2022/23", "NaN", "0.9", "0000", "-2024", "10000", "1e14"])
@@ -49,6 +65,7 @@ def test_trimming_covers_all_unicode_white_space_and_only_the_ends(spark):
 
 
 def test_any_text_survives_in_a_small_table(spark):
+    # The hostile-looking texts are made up for this test.
     awkward = ["it's", "back\\slash\\", "' OR 1=1 --", "${spark.app.name}", "line\nbreak", "倉庫", r"A", "100%"]
     assert small_table(spark, "texts array<string>", [[awkward]]).first().texts == awkward
 
