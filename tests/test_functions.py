@@ -2,6 +2,7 @@ from __future__ import annotations
 
 import hashlib
 import random
+import unicodedata
 from datetime import date, timedelta
 from decimal import ROUND_HALF_UP, Context, Decimal, InvalidOperation
 
@@ -94,6 +95,13 @@ def test_the_utc_day_ignores_the_session_time_zone(spark, set_option):
     assert evaluate(spark, periods.utc_day("value"), ["2024-03-01 23:30:00Z"], "timestamp") == [date(2024, 3, 1)]
 
 
+def test_every_character_folds_to_ascii_as_unicode_decomposes_it(spark):
+    characters = [chr(code) for code in range(0x110000) if unicodedata.category(chr(code)) not in ("Cs", "Cn", "Co")]
+    texts = ["".join(characters[start : start + 100]) for start in range(0, len(characters), 100)]
+    expected = [unicodedata.normalize("NFKD", each).encode("ascii", "ignore").decode() for each in texts]
+    assert evaluate(spark, codes.to_ascii("value"), [None, "", *texts]) == [None, "", *expected]
+
+
 def test_slugs_fold_to_ascii_and_shorten_long_texts(spark):
     long = "PF-Accès & Dépôt Portuaire Nord"
     expected = {
