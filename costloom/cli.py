@@ -16,7 +16,7 @@ from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 
 from costloom.errors import ConfigurationError, CostloomError, reason_of
-from costloom.plans import extraction, full_run, indicators, ledger, lookups, serving, uploads, views
+from costloom.plans import extraction, full_run, indicators, ledger, lookups, maintenance, serving, uploads, views
 from costloom.quality.integrity import check_store
 from costloom.quality.profiles import probe_views
 from costloom.quality.schemas import publish_findings
@@ -38,6 +38,7 @@ _TABLES = {table.name: table for table in ALL_TABLES}
 _CREDENTIALS = {"user": "COSTLOOM_DB_USER", "password": "COSTLOOM_DB_PASSWORD"}
 
 _FOLDER = {"folder": {"help": "folder of input tables in Parquet"}}
+_TABLE = {"name": {"choices": _TABLES, "metavar": "name", "help": ", ".join(_TABLES)}}
 _FILES = {"files": {"nargs": "+", "help": "files, folders or globs"}}
 _DATES = {"--start": {"type": date.fromisoformat}, "--end": {"type": date.fromisoformat}}
 _DATABASE = {
@@ -53,12 +54,15 @@ _DATABASE = {
 
 @dataclass
 class Call:
-    """One invocation: its session, arguments and settings."""
+    """One invocation: its arguments and settings, and the session and inputs that follow from them."""
 
-    spark: SparkSession
     args: argparse.Namespace
     settings: Settings
 
+    @cached_property
+    def spark(self) -> SparkSession:
+        return SparkSession.getActiveSession() or build_session()
+
     @cached_property
     def store(self) -> Store:
         if not self.args.store:
@@ -111,7 +115,7 @@ def _command(arguments: dict[str, dict] | None = None) -> Callable:
 @_command()
 def init(call: Call) -> dict:
     """Create the store's tables, or add the columns that an older store lacks."""
-    return {table: len(columns) for table, columns in lookups.prepare_store(call.store, call.settings).items()}
+    return {table: len(columns) for table, columns in maintenance.prepare_store(call.store, call.settings).items()}
 
 
 @_command(_FOLDER)
@@ -285,7 +289,13 @@ def retired_folders(call: Call) -> dict:
     return {"folders": call.store.retired_folders()}
 
 
-@_command({"name": {"choices": _TABLES, "metavar": "name"}})
+@_command({**_TABLE, "--year": {"type": int}})
+def compact(call: Call) -> dict:
+    """Rewrite a table of the store, or one year of it, as few large files."""
+    return maintenance.compact(call.store, _TABLES[call.args.name], call.args.year)
+
+
+@_command(_TABLE)
 def table(call: Call) -> DataFrame:
     """Show or export a table of the store."""
     return call.store.read(_TABLES[call.args.name])
@@ -293,7 +303,7 @@ def table(call: Call) -> DataFrame:
 
 @_command(
     {
-        "name": {"choices": serving.REPORTS, "metavar": "name"},
+        "name": {"choices": serving.REPORTS, "metavar": "name", "help": ", ".join(serving.REPORTS)},
         "year": {"type": int},
         "--period": {},
         "--language": {"choices": ["en", "fr"], "default": "en"},
@@ -309,6 +319,12 @@ def report(call: Call) -> DataFrame:
     return serving.serve(args.name, serving.Selection(call.store, *choices, call.settings))
 
 
+@_command()
+def list_queries(_: Call) -> dict:
+    """Name the ready-made queries and what each returns."""
+    return {name: function.__doc__ for name, function in QUERIES.items()}
+
+
 @_command({"name": {"choices": QUERIES, "metavar": "name"}, **_FOLDER})
 def query(call: Call) -> DataFrame:
     """Run a ready-made query, which uses the standard settings, straight on input tables."""
@@ -338,12 +354,12 @@ def main(argv: Sequence[str] | None = None) -> int:
     logging.basicConfig(level=logging.WARNING, format="%(levelname)s %(name)s: %(message)s")
     try:
         settings = Settings.from_toml(args.settings) if args.settings else DEFAULTS
-        result = args.run(Call(SparkSession.getActiveSession() or build_session(), args, settings))
+        result = args.run(Call(args, settings))
     except (CostloomError, AnalysisException) as refusal:
         print(f"costloom: {reason_of(refusal)}", file=sys.stderr)
         return 1
     if not isinstance(result, DataFrame):
-        print(json.dumps(result))
+        print(json.dumps(result, indent=2))
     elif args.output:
         result.write.parquet(args.output)
     else:

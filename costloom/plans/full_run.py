@@ -4,7 +4,8 @@ from __future__ import annotations
 
 from costloom.plans.indicators import run_stored_indicators
 from costloom.plans.ledger import load_ledger
-from costloom.plans.lookups import load_lookups, load_masters, prepare_store
+from costloom.plans.lookups import load_lookups, load_masters
+from costloom.plans.maintenance import prepare_store
 from costloom.plans.uploads import load_activity, load_budgets
 from costloom.session import side_by_side
 from costloom.settings import DEFAULTS, Settings

@@ -127,3 +127,10 @@ def test_a_cluster_gets_no_machine_local_checkpoint_folder():
     context = SimpleNamespace(master="yarn", getCheckpointDir=lambda: None)
     with pytest.raises(ConfigurationError, match="spark.checkpoint.dir"):
         checkpoint_folder(SimpleNamespace(sparkContext=context, conf={}))
+
+
+def test_a_cluster_checkpoints_into_the_folder_that_it_names():
+    chosen = [None]
+    context = SimpleNamespace(master="yarn", getCheckpointDir=lambda: chosen[-1], setCheckpointDir=chosen.append)
+    session = SimpleNamespace(sparkContext=context, conf={"spark.checkpoint.dir": "hdfs:///scratch"})
+    assert checkpoint_folder(session) == "hdfs:///scratch"

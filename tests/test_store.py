@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 from costloom.errors import SPARK_ERRORS, StoreError
 from costloom.operators import joins
 from costloom.operators.frames import small_table
+from costloom.plans.maintenance import compact
 from costloom.sources.store import Append, Replace, Store, Upsert
 from costloom.sources.table import Table
 from tests.support import rows_of
@@ -76,6 +77,16 @@ def test_replaced_files_stay_readable_and_are_listed_for_retention(store):
     assert store.retired_folders() == replaced
 
 
+@pytest.mark.parametrize("table", [SALES, replace(SALES, key=())], ids=["with a key", "without"])
+def test_compaction_keeps_the_rows_and_leaves_one_folder_for_its_year(store, table):
+    for number in range(3):
+        store.commit(Append(table, rows(store, table, (number, 2024, 1, 1), (number + 10, 2025, 1, 1))))
+    before = rows_of(store.read(table))
+    assert compact(store, table, 2024) == {"sales": 3}
+    assert [len(store.folders(table, [year])) for year in (2024, 2025)] == [1, 3]
+    assert rows_of(store.read(table)) == before
+
+
 def test_appends_of_two_jobs_add_up_but_a_stale_upsert_is_refused(store):
     other = Store(store.spark, store.root)
     store.commit(Append(NOTES, rows(store, NOTES, (1, "first"))))
