@@ -310,13 +310,15 @@ def table(call: Call) -> DataFrame:
         "--category": {},
         "--service": {},
         "--currency": {},
+        "--folder": {"help": "the folder of booked facts, if run-indicators was given one"},
     }
 )
 def report(call: Call) -> DataFrame:
     """Show or export a management report from the store."""
     args = call.args
     choices = (args.year, args.period, args.language, args.category, args.service, args.currency)
-    return serving.serve(args.name, serving.Selection(call.store, *choices, call.settings))
+    booked_facts = call.delivery["booked_facts"] if args.folder else None
+    return serving.serve(args.name, serving.Selection(call.store, *choices, call.settings, booked_facts))
 
 
 @_command()

@@ -9,8 +9,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from costloom.errors import ConfigurationError
-from costloom.functions.numbers import money
-from costloom.operators.frames import decimal_columns, with_doubles
+from costloom.functions.periods import in_years
+from costloom.operators.frames import decimal_columns, union_all, with_doubles
 from costloom.plans.indicators import stored_facts
 from costloom.plans.lookups import stored_rates
 from costloom.reports import alerts, allocations, centres, revenue, services, trends
@@ -20,7 +20,6 @@ from costloom.reports.scope import (
     chosen_services,
     in_display_currency,
     in_scope,
-    label_in,
     of_known_services,
     up_to,
 )
@@ -36,7 +35,10 @@ _NOT_MONEY = ("activity_volume", "allocation_pct")
 
 @dataclass(frozen=True)
 class Selection:
-    """What a reader chose to look at. ``category`` and ``service`` are labels as shown in ``language``."""
+    """What a reader chose to look at. ``category`` and ``service`` are labels as shown in ``language``.
+
+    Give ``booked_facts`` if the stored results were computed from facts outside the store.
+    """
 
     store: Store
     year: int
@@ -46,6 +48,7 @@ class Selection:
     service: str | None = None
     currency: str | None = None
     settings: Settings = DEFAULTS
+    booked_facts: DataFrame | None = None
 
     def scoped(self, table: Table) -> DataFrame:
         """The chosen periods of a table; other years' folders are not even listed."""
@@ -61,19 +64,18 @@ class Selection:
         """The service indicators of all years, and the chosen services."""
         return self.store.read(outputs.SERVICE_INDICATORS), self.services()
 
+    def facts(self, *years: int) -> DataFrame:
+        """The facts of some years. A store holds those of the ledger or those of the views."""
+        if self.booked_facts is not None:
+            return self.booked_facts.where(in_years("period_id", years))
+        loaded = stored_facts(self.store, years)
+        if not self.store.is_empty(outputs.FACT_TABLES["REVENUE"]):
+            return loaded
+        return union_all([loaded, revenue.view_revenue(self.store.read(outputs.VIEW_FACTS, years), self.language)])
+
     def revenue(self) -> tuple[DataFrame, DataFrame]:
-        """The chosen revenue facts, from the ledger or else from the views, and the chosen services."""
-        if self.store.is_empty(outputs.FACT_TABLES["REVENUE"]):
-            facts = self.scoped(outputs.VIEW_FACTS).where("measure_type = 'SERVICE_REVENUE'")
-            facts = facts.select(
-                F.lit("REVENUE").alias("fact_type"),
-                F.col("service_code").alias("entity_code"),
-                "period_id",
-                label_in("account", self.language).alias("category_code"),
-                money("amount_base").alias("amount"),
-            )
-        else:
-            facts = in_scope(stored_facts(self.store, [self.year]), self.year, self.period_id)
+        """The facts of the chosen periods and services, and those services."""
+        facts = in_scope(self.facts(self.year), self.year, self.period_id)
         if (self.category, self.service) != (None, None):
             facts = facts.join(self.services(), F.col("entity_code") == F.col("service_code"), "left_semi")
         return facts, self.services()
@@ -99,14 +101,14 @@ class Selection:
         return revenue.revenue_summary(facts, self.scoped(outputs.SERVICE_INDICATORS), chosen, self.language)
 
     def budget_vs_actual(self) -> DataFrame:
-        return centres.budget_vs_actual(stored_facts(self.store), self.centres(), self.year, self.period_id)
+        return centres.budget_vs_actual(self.facts(self.year), self.centres(), self.year, self.period_id)
 
     def budget_outlook(self) -> DataFrame:
-        outlook = centres.budget_outlook(stored_facts(self.store, [self.year]), self.centres())
+        outlook = centres.budget_outlook(self.facts(self.year), self.centres())
         return in_scope(outlook, self.year, self.period_id)
 
     def price_volume_bridge(self) -> DataFrame:
-        facts = up_to(stored_facts(self.store, [self.year - 1, self.year]), self.year, self.period_id)
+        facts = up_to(self.facts(self.year - 1, self.year), self.year, self.period_id)
         return of_known_services(revenue.price_volume_bridge(facts), self.services())
 
     def centre_mart(self) -> DataFrame:

@@ -102,3 +102,23 @@ MAPPING_TABLE = f"""
     QUALIFY line_no = max(line_no) OVER (
         PARTITION BY mapping_kind, source_system, company_code, business_unit, object_account, subsidiary, valid_from)
 """
+
+# The nodes of a revenue tree over ``leaves``, each a path of four labels with an amount.
+TREE_NODES = """
+    WITH RECURSIVE nodes AS (
+        SELECT ['Revenue'] AS path, false AS is_other, coalesce(sum(amount), 0) AS amount FROM leaves
+        UNION ALL
+        SELECT list_append(parent, if(place > 5, 'Others', child)), place > 5, sum(amount)
+        FROM (
+            SELECT nodes.path AS parent, leaves.path[len(nodes.path) + 1] AS child, sum(leaves.amount) AS amount,
+                row_number() OVER (PARTITION BY nodes.path ORDER BY sum(leaves.amount) DESC, child) AS place
+            FROM nodes JOIN leaves ON leaves.path[:len(nodes.path)] = nodes.path
+            WHERE NOT is_other AND len(nodes.path) < 4 GROUP BY 1, 2)
+        GROUP BY 1, 2
+    )
+    SELECT array_to_string(path, ' / ') AS node_id,
+        coalesce(array_to_string(path[:len(path) - 1], ' / '), '') AS parent_id, coalesce(path[2], '') AS branch,
+        path[-1] AS label, (len(path) - 1)::INT AS depth, is_other, greatest(amount, 0)::DOUBLE AS value,
+        amount::DOUBLE AS signed_value
+    FROM nodes
+"""

@@ -7,11 +7,14 @@ from pyspark.sql import DataFrame, SparkSession
 from costloom.operators import labels, view_indicators
 from costloom.operators.frames import with_doubles
 from costloom.operators.indicators import CENTRE_MEASURES
+from costloom.operators.view_facts import services_of
 from costloom.operators.views import extract_view, normalise
 from costloom.plans import views
 from costloom.quality.reconciliation import reconcile_cost_views, shared_fingerprints
-from costloom.queries.common import logging_refusals, rate_book, stored
+from costloom.queries.common import REPORT_YEAR, logging_refusals, rate_book, stored
 from costloom.reports.centres import family_breakdown
+from costloom.reports.revenue import revenue_tree, view_revenue
+from costloom.reports.scope import ENGLISH, in_scope
 from costloom.session import side_by_side
 from costloom.settings import DEFAULTS
 from costloom.sources import outputs
@@ -30,8 +33,12 @@ def _labels(tables: Delivery) -> DataFrame:
     return labels.current_labels(tables["label_mappings"])
 
 
+def _batch_and_labels(tables: Delivery) -> tuple[views.ViewBatch, DataFrame]:
+    return side_by_side(tables.spark, lambda: _batch(tables), lambda: _labels(tables))
+
+
 def _facts(tables: Delivery) -> DataFrame:
-    batch, current_labels = side_by_side(tables.spark, lambda: _batch(tables), lambda: _labels(tables))
+    batch, current_labels = _batch_and_labels(tables)
     return batch.facts(current_labels)
 
 
@@ -140,6 +147,13 @@ def view_analytics_run(spark: SparkSession, folder: str) -> DataFrame:
 
 def family_cost_breakdown(spark: SparkSession, folder: str) -> DataFrame:
     """Each year's centre costs by English family and subfamily."""
-    tables = Delivery(spark, folder)
-    batch, current_labels = side_by_side(spark, lambda: _batch(tables), lambda: _labels(tables))
+    batch, current_labels = _batch_and_labels(Delivery(spark, folder))
     return with_doubles(family_breakdown(labels.with_translations(batch.valid_rows(), current_labels)))
+
+
+def view_revenue_hierarchy(spark: SparkSession, folder: str) -> DataFrame:
+    """The report year's revenue in the views as a tree of English categories, products and accounts."""
+    batch, current_labels = _batch_and_labels(Delivery(spark, folder))
+    facts = batch.facts(current_labels)
+    earned = view_revenue(labels.with_translations(in_scope(facts, REPORT_YEAR), current_labels))
+    return with_doubles(revenue_tree(earned, services_of(facts), language=ENGLISH))

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import unicodedata
 
-from costloom.queries.common_sql import ANNUAL_AVERAGES, as_number, as_year, or_null, statement, strip
+from costloom.queries.common_sql import ANNUAL_AVERAGES, TREE_NODES, as_number, as_year, or_null, statement, strip
 from costloom.queries.indicators_sql import service_alerts_of
 
 _CURRENCY = f"coalesce(upper({or_null('source_currency')}), 'XOF')"
@@ -288,3 +288,17 @@ FAMILY_COSTS = statement(
 ALERTS = statement(
     "SELECT * EXCLUDE (description) FROM alerts", alerts=service_alerts_of(SERVICE_INDICATORS, shortfall="NULL")
 )
+
+REVENUE_TREE = statement(
+    TREE_NODES,
+    revenue=f"SELECT * FROM ({_FACTS}) WHERE measure_type = 'SERVICE_REVENUE' AND reporting_year = 2025",
+    products=SERVICE_MASTER,
+    translations=TRANSLATED_LABELS,
+    leaves="""
+        SELECT ['Revenue', products.service_category_en, products.service_name_en,
+                coalesce(translations.label_en, 'Not specified')] AS path,
+            amount_base AS amount
+        FROM revenue JOIN products USING (service_code)
+        LEFT JOIN translations ON translations.label_kind = 'ACCOUNT' AND translations.source_value = account
+    """,
+)

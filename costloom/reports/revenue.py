@@ -11,7 +11,7 @@ from costloom.functions.periods import reporting_year
 from costloom.operators.lineage import checkpointed
 from costloom.operators.ranking import top_rows
 from costloom.quality.reconciliation import warn_if_apart
-from costloom.reports.scope import ENGLISH, FRENCH, OTHERS, of_known_services, service_labels, tidy
+from costloom.reports.scope import ENGLISH, FRENCH, OTHERS, label_in, of_known_services, service_labels, tidy
 
 _TREE_LEVELS = ("service_category", "service_name", "account")
 
@@ -30,6 +30,17 @@ def _with_tidy_labels(totals: DataFrame, services: DataFrame, language: str) ->
     return labelled.withColumns({name: tidy(name) for name in ("service_category", "service_name")})
 
 
+def view_revenue(view_facts: DataFrame, language: str = ENGLISH) -> DataFrame:
+    """The revenue among view facts in the layout of booked facts, so that every report here can read it."""
+    return view_facts.where("measure_type = 'SERVICE_REVENUE'").select(
+        F.lit("REVENUE").alias("fact_type"),
+        F.col("service_code").alias("entity_code"),
+        "period_id",
+        label_in("account", language).alias("category_code"),
+        money("amount_base").alias("amount"),
+    )
+
+
 def revenue_mart(facts: DataFrame, services: DataFrame, language: str = ENGLISH) -> DataFrame:
     """Every revenue fact exactly once, with its service's labels; null for an unknown service."""
     labelled = _revenue_facts(facts).join(service_labels(services, language), "service_code", "left")

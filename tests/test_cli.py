@@ -8,9 +8,9 @@ import pytest
 
 from costloom.cli import main
 from costloom.plans.serving import REPORTS, Selection, serve
-from costloom.queries import indicators_sql
+from costloom.queries import indicators_sql, reports_sql
 from costloom.sources.store import Store
-from tests.support import data_folder, rows_of, run_sql, write_text
+from tests.support import assert_matches_sql, data_folder, rows_of, run_sql, write_text
 
 
 @pytest.fixture(scope="module")
@@ -38,6 +38,13 @@ def test_a_report_is_narrowed_converted_and_exported(spark, root, tmp_path):
     assert rows_of(total, "display_currency", "display_rate <> 1", "net / display_rate") == expected
 
 
+def test_a_report_can_rest_on_facts_booked_outside_the_store(spark, root, tmp_path):
+    folder, output = data_folder("sf0.001"), str(tmp_path / "out")
+    choice = ["--period", "2025-06", "--folder", folder]
+    assert main(["report", "budget-vs-actual", "2025", *choice, "--store", root, "--output", output]) == 0
+    assert_matches_sql(spark.read.parquet(output), reports_sql.BUDGET_VARIANCES, folder)
+
+
 def test_settings_change_the_alerts_and_counts_are_printed(root, tmp_path, capsys):
     settings = write_text(tmp_path / "quiet.toml", "[thresholds]\n")
     arguments = ["--folder", data_folder("sf0.001"), "--store", str(tmp_path / "store"), "--settings", settings]

@@ -73,6 +73,10 @@ def test_suggestions_ignore_case_and_exist_for_any_text_but_not_without_training
     assert suggested[3][1] in ("FUEL", "REPAIR")
     assert suggest_categories(lines, date(2020, 1, 1)).count() == 0
 
+    one_category = lines.where("category_code IS DISTINCT FROM 'REPAIR'")
+    certain = rows_of(suggest_categories(one_category, date(2025, 1, 1)), "suggested_category", "confidence")
+    assert certain == [("FUEL", 1.0)] * len(asked)
+
 
 def test_planted_errors_and_no_other_lines_are_suspect(spark):
     lines = spark.range(40_000).selectExpr(
