@@ -1,4 +1,4 @@
-"""Listings and small text files on whichever file system Spark is set up for."""
+"""Listings and small files on whichever file system Spark is set up for."""
 
 from __future__ import annotations
 
@@ -38,11 +38,14 @@ class Folder:
             stream.close()
 
     def publish_text(self, name: str, text: str) -> None:
+        self.publish_bytes(name, text.encode("utf-8"))
+
+    def publish_bytes(self, name: str, content: bytes) -> None:
         """Write a new file that appears whole or not at all. An existing file is never replaced."""
         draft, target = self._at(f"_draft-{uuid.uuid4().hex}"), self._at(name)
         stream = self._files.create(draft, False)
         try:
-            stream.write(text.encode("utf-8"))
+            stream.write(content)
         finally:
             stream.close()
         if self._files.exists(target) or not self._files.rename(draft, target):
