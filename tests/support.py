@@ -12,7 +12,6 @@ import duckdb
 from pyspark.sql import Column, DataFrame, SparkSession
 
 from costloom.operators.frames import small_table
-from costloom.sources.inputs import INPUT_TABLES
 from costloom.sources.table import Table
 
 
@@ -64,9 +63,8 @@ def assert_same_rows(actual: Iterable[Sequence], expected: Iterable[Sequence]) -
 @cache
 def _tables_in(folder: str) -> duckdb.DuckDBPyConnection:
     connection = duckdb.connect()
-    for name in INPUT_TABLES:
-        path = Path(folder) / f"{name}.parquet"
-        connection.execute(f"CREATE VIEW {name} AS FROM '{path / '*.parquet' if path.is_dir() else path}'")
+    for path in Path(folder).glob("*.parquet"):
+        connection.execute(f"CREATE VIEW {path.stem} AS FROM '{path / '*.parquet' if path.is_dir() else path}'")
     return connection
 
 
