@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 
 from costloom.errors import ConfigurationError
 from costloom.llm.hot_keys import salted, with_group_totals
-from costloom.llm.runtime import stored_and_measured
+from costloom.llm.runtime import stored, stored_and_measured
 from costloom.llm.shingles import TOKEN_BYTES, TOKENS
 from costloom.operators.frames import union_all
 
@@ -42,9 +42,9 @@ class JoinSettings:
     threshold: float = 0.8
     # The chance of finding a pair that is exactly at the threshold. More similar pairs fare better.
     recall: float = 0.9999
-    # A bucket with at most this many sets is compared by brute force instead of being split.
+    # A bucket with at most this many sets has its sketches compared by brute force instead of being split.
     bucket_sets: int = 1024
-    # Brute force compares two blocks of a bucket at a time, each of about these sizes at most.
+    # Shingles are compared for two blocks of sets at a time, each of about these sizes at most.
     block_sets: int = 256
     block_shingles: int = 1 << 20
 
@@ -78,9 +78,9 @@ class JoinSettings:
 
 
 def leaf_buckets(sets: DataFrame, settings: JoinSettings) -> DataFrame:
-    """The ``(node, leaf, blocks)`` of all leaves with two or more sets, over as many runs as the recall needs.
+    """The ``(node, leaf, sets)`` of all leaves with two or more sets, over as many runs as the recall needs.
 
-    ``sets`` has ``node``, ``size``, ``tokens`` and ``signs``. Leaves with the same members have the
+    ``sets`` has ``node``, ``tokens`` and ``signs``. Leaves with the same members have the
     same id, whichever runs made them.
     """
     leaves: list[DataFrame] = []
@@ -106,23 +106,27 @@ def _descend(sets: DataFrame, runs: range, settings: JoinSettings) -> tuple[list
             "path",
             having=F.col("sets") > 1,
             sets=F.count("*"),
-            shingles=F.sum("size"),
             leaf=F.bit_xor(F.xxhash64("node")),
             # The first level holds every set many times over, and is kept narrow.
             similarity=_mean_similarity() if depth > 1 else F.lit(0.0),
         )
         worth_splitting = F.col("similarity") < _DENSE_SHARE * settings.threshold
         goes_on = (F.col("sets") > settings.bucket_sets) & worth_splitting & F.lit(depth < _DEEPEST)
-        blocks = F.ceil(F.greatest(F.col("sets") / settings.block_sets, F.col("shingles") / settings.block_shingles))
         level, measured = stored_and_measured(
-            members.select("node", "run", "path", "position", "leaf", blocks.alias("blocks"), goes_on.alias("goes_on")),
+            members.select("node", "run", "path", "position", "leaf", "sets", goes_on.alias("goes_on")),
             open_runs=F.collect_set(F.when(F.col("goes_on"), F.col("run"))),
         )
-        leaves.append(level.where(~F.col("goes_on")).select("node", "leaf", "blocks"))
+        leaves.append(level.where(~F.col("goes_on")).select("node", "leaf", "sets"))
         if not measured["open_runs"]:
             break
         depths.update(dict.fromkeys(measured["open_runs"], depth + 1))
-        crowded = level.where("goes_on").select("node", "run", "path", "position").join(sets, "node")
+        paths = F.collect_list(F.struct("run", "path", "position")).alias("paths")
+        going_on = sets.join(level.where("goes_on").groupBy("node").agg(paths), "node")
+        if depth == 1:
+            # Most sets end at the first level. Deeper levels then read the tokens of the others only.
+            going_on = stored(going_on)
+            sets = going_on.drop("paths")
+        crowded = going_on.select(*sets.columns, F.inline("paths"))
     return leaves, list(depths.values())
 
 
@@ -138,7 +142,7 @@ def _children(members: DataFrame, threshold: float) -> DataFrame:
     moved = members.withColumn("child", F.explode(F.sequence(F.lit(0), last_child)))
     moved = moved.withColumn("position", (F.col("position") + step + F.col("child")) % TOKENS)
     token = F.substring("tokens", F.col("position") * TOKEN_BYTES + 1, TOKEN_BYTES)
-    return moved.select("node", "size", "signs", "run", "position", F.xxhash64("path", "position", token).alias("path"))
+    return moved.select("node", "signs", "run", "position", F.xxhash64("path", "position", token).alias("path"))
 
 
 def _mean_similarity() -> Column:

@@ -1,12 +1,12 @@
 """Near-duplicate documents: a self-join on the Jaccard similarity of word shingles.
 
 Documents with the same shingles are merged first, so a group of copies is one set. The chosen-path
-recursion puts the sets into buckets. A bucket is compared by brute force, in tiles of two blocks
-each, so that even a huge one is spread over many tasks: first on short sketches, and then exactly
-on the shingles of the few sets that have a likely partner.
+recursion puts the sets into buckets, and brute force on short sketches finds each set's likely
+partners there. Only the sets that have one are compared exactly, on their shingles.
 
-A pair may meet in many buckets, and only the first of them counts it. So a tile can sum up its
-links on the spot, as a count and a spanning edge per set, and pairs never become rows.
+A pair may meet in many buckets but is compared once: every set belongs to one block, and goes to
+one tile for each block that holds a likely partner. A tile sums up its links on the spot, as a
+count and a spanning edge per set, so pairs never become rows and a huge group is spread over many tasks.
 """
 
 from __future__ import annotations
@@ -17,14 +17,14 @@ from itertools import pairwise
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from costloom.llm import arrays, shingles
 from costloom.llm.chosen_path import JoinSettings, leaf_buckets
 from costloom.llm.components import connected_components, least_connected
 from costloom.llm.documents import KEY, doc_id, key_columns, keyed_rows, whole_text
-from costloom.llm.hot_keys import per_salt, salted, salts_seen
+from costloom.llm.hot_keys import per_salt, salted, salts_seen, with_group_totals
 from costloom.llm.runtime import Batches, map_batches, stored, stored_and_measured
 
 _SKETCH_COLUMNS = ("size", "tokens", "sketch", "signs")
@@ -74,8 +74,8 @@ def _classified(docs: DataFrame, settings: JoinSettings) -> DataFrame:
     )
     sets = stored(sets.withColumn("node", F.monotonically_increasing_id()))
 
-    leaves = leaf_buckets(sets.select("node", "size", "tokens", "signs"), settings)
-    links = _exact_links(docs, sets, _likely_members(leaves, sets, settings), settings)
+    leaves = leaf_buckets(sets.select("node", "tokens", "signs"), settings)
+    links = _exact_links(docs, sets, _likely_partners(leaves, sets, settings), settings)
     edges = links.where(F.col("first_id") != F.col("parent")).select(F.col("first_id").alias("node"), "parent")
     classes = connected_components(edges).withColumnRenamed("node", "first_id")
     partners = links.groupBy("node").agg(F.sum("partners").alias("partners"))
@@ -93,43 +93,48 @@ def _classified(docs: DataFrame, settings: JoinSettings) -> DataFrame:
     )
 
 
-def _likely_members(leaves: DataFrame, sets: DataFrame, settings: JoinSettings) -> DataFrame:
-    """The members of each tile whose sketch is close to that of a partner there.
+def _likely_partners(leaves: DataFrame, sets: DataFrame, settings: JoinSettings) -> DataFrame:
+    """Each set whose sketch is close to another's in some leaf, with its ``block`` and the ``others`` that hold those.
 
-    ``side`` is 1 or -1 for the two blocks of a tile, and 0 where a block is compared with itself.
-    ``earlier`` lists the member's leaves that come before the tile's.
+    Blocks are cut from the sets that have the same largest leaf, so similar sets fill few of them.
     """
-    places = leaves.groupBy("node").agg(F.sort_array(F.collect_set(F.struct("leaf", "blocks"))).alias("places"))
-    members = places.join(sets.select("node", "sketch"), "node").select("*", F.posexplode("places").alias("n", "place"))
-    members = members.select(
-        "node",
-        "sketch",
-        "place.leaf",
-        F.slice("places.leaf", 1, F.col("n")).alias("earlier"),
-        F.pmod(F.xxhash64("node"), "place.blocks").alias("block"),
-        F.explode(F.sequence(F.lit(0), F.col("place.blocks") - 1)).alias("other"),
+    places = leaves.groupBy("node").agg(F.collect_set(F.struct("sets", "leaf")).alias("places"))
+    members = places.join(sets.select("node", "size", "sketch"), "node").withColumn("home", F.array_max("places")["leaf"])
+    fill = F.greatest(F.count("*") / settings.block_sets, F.sum("size") / settings.block_shingles)
+    members = with_group_totals(salted(stored(members), "node"), "home", having=F.lit(True), blocks=F.ceil(fill))
+    block = F.xxhash64("home", F.pmod(F.xxhash64("node"), "blocks"))
+    members = members.select("node", "sketch", block.alias("block"), F.inline("places"))
+
+    # A leaf that was too dense to split is compared two parts at a time.
+    parts = F.ceil(F.col("sets") / settings.bucket_sets)
+    members = members.withColumn("other", F.explode(F.sequence(F.lit(0), parts - 1)))
+    own, other = F.xxhash64("leaf", F.pmod(F.xxhash64("node"), parts)), F.xxhash64("leaf", "other")
+    found = map_batches(
+        _in_tiles(members, own, other, "node", "block", "sketch"),
+        partial(_screen, least_agreement=settings.least_agreement),
+        "node long, block long, others array<long>",
     )
-    tile = F.xxhash64("leaf", F.least("block", "other"), F.greatest("block", "other"))
-    side = F.signum(F.col("other") - F.col("block")).cast("int")
-    tiled = _by_tile(members.select(tile.alias("tile"), "node", side.alias("side"), "earlier", "sketch"))
-    screen = partial(_screen, least_agreement=settings.least_agreement)
-    return stored(map_batches(tiled, screen, "tile long, node long, side int, earlier array<long>"))
+    return stored(found.groupBy("node", "block").agg(F.array_distinct(F.flatten(F.collect_set("others"))).alias("others")))
 
 
-def _exact_links(docs: DataFrame, sets: DataFrame, members: DataFrame, settings: JoinSettings) -> DataFrame:
+def _exact_links(docs: DataFrame, sets: DataFrame, likely: DataFrame, settings: JoinSettings) -> DataFrame:
     """Per tile and linked set: how many documents it is linked to, and the least id that it is connected with."""
-    needed = sets.select("node", "first_id", "fingerprint", "copies").join(members.select("node").distinct(), "node")
+    needed = sets.select("node", "first_id", "fingerprint", "copies").join(likely, "node", "left_semi")
     texts = docs.select(doc_id().alias("first_id"), whole_text()).join(needed, "first_id")
     contents = map_batches(
         texts, partial(_shingle, words=settings.shingle_words), "node long, first_id long, copies long, shingles binary"
     )
-    tiled = _by_tile(members.join(contents.dropDuplicates(["node"]), "node"))
+    members = likely.join(contents.dropDuplicates(["node"]), "node").withColumn("other", F.explode("others"))
+    tiled = _in_tiles(members, F.col("block"), F.col("other"), *contents.columns)
     verify = partial(_verify, threshold=settings.threshold)
     return stored(map_batches(tiled, verify, "node long, first_id long, partners long, parent long"))
 
 
-def _by_tile(members: DataFrame) -> DataFrame:
-    return members.repartition("tile").sortWithinPartitions("tile")
+def _in_tiles(members: DataFrame, own: Column, other: Column, *columns: str) -> DataFrame:
+    """Bring the rows of two groups together. ``side`` is 1 or -1 for the two, and 0 where a group meets itself."""
+    tile = F.xxhash64(F.least(own, other), F.greatest(own, other))
+    side = (own < other).cast("int") - (own > other).cast("int")
+    return members.select(tile.alias("tile"), side.alias("side"), *columns).repartition("tile").sortWithinPartitions("tile")
 
 
 def _sketch(batches: Batches, words: int) -> Batches:
@@ -161,28 +166,29 @@ def _shingle(batches: Batches, words: int) -> Batches:
         yield batch.select(["node", "first_id", "copies"]).append_column("shingles", content).filter(meant)
 
 
-def _tiles(batch: pa.RecordBatch) -> Iterator[tuple[slice, np.ndarray, np.ndarray, np.ndarray]]:
+def _tiles(batch: pa.RecordBatch) -> Iterator[tuple[slice, np.ndarray, np.ndarray, np.ndarray | bool]]:
     """Each tile's rows, its left and right members among them, and which of their pairs it has to judge."""
     sides = batch["side"].to_numpy()
-    earlier, offsets = arrays.values_of(batch["earlier"])
     for first, last in pairwise(arrays.run_offsets(batch["tile"].to_numpy()).tolist()):
         left, right = np.flatnonzero(sides[first:last] >= 0), np.flatnonzero(sides[first:last] <= 0)
-        own = shingles.overlaps(earlier[offsets[first] : offsets[last]], offsets[first : last + 1], left, right) == 0
-        if not sides[first]:
-            own &= left[:, None] < right
-        if own.any():
-            yield slice(first, last), left, right, own
+        yield slice(first, last), left, right, True if sides[first] else left[:, None] < right
 
 
 def _screen(batches: Batches, least_agreement: int) -> Batches:
     for batch in arrays.in_whole_groups(batches, "tile"):
         sketches = arrays.bytes_of(batch["sketch"])[0].view(np.uint64).reshape(len(batch), -1)
-        likely = np.zeros(len(batch), bool)
+        blocks, block = np.unique(batch["block"].to_numpy(), return_inverse=True)
+        _, first_rows, node = np.unique(batch["node"].to_numpy(), return_index=True, return_inverse=True)
+        visits = []
         for rows, left, right, own in _tiles(batch):
             close = own & (shingles.agreeing_tokens(sketches[rows][left], sketches[rows][right]) >= least_agreement)
-            likely[rows][left[close.any(axis=1)]] = True
-            likely[rows][right[close.any(axis=0)]] = True
-        yield batch.drop_columns("sketch").filter(likely)
+            from_left, to_right = np.nonzero(close)
+            ends = rows.start + np.array([left[from_left], right[to_right]])
+            visits.append(np.unique(node[ends] * len(blocks) + block[ends[::-1]]))
+        visitor, visited = np.divmod(np.unique(np.concatenate(visits)), len(blocks))
+        offsets = arrays.run_offsets(visitor)
+        visitors = batch.select(["node", "block"]).take(first_rows[visitor[offsets[:-1]]])
+        yield visitors.append_column("others", arrays.list_column(blocks[visited], offsets))
 
 
 def _verify(batches: Batches, threshold: float) -> Batches:

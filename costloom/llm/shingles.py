@@ -21,6 +21,7 @@ _SKETCH_BITS = 4
 
 _PERMUTATIONS = odd_multipliers(TOKENS)[:, None]
 _SHINGLES_AT_ONCE = 512
+_ROWS_AT_ONCE = 16
 _COLUMNS_AT_ONCE = 1 << 13
 
 
@@ -53,9 +54,14 @@ def short_sketches(tokens: np.ndarray) -> np.ndarray:
 
 def agreeing_tokens(left: np.ndarray, right: np.ndarray) -> np.ndarray:
     """For every left and right short sketch, the number of tokens that they do not tell apart."""
-    left, right = (side.reshape(len(side), _SKETCH_BITS, TOKENS // 64).transpose(1, 2, 0).copy() for side in (left, right))
-    differing = np.bitwise_or.reduce(left[:, :, :, None] ^ right[:, :, None, :])
-    return TOKENS - np.bitwise_count(differing).sum(axis=0, dtype=np.int32)
+    shape = -1, _SKETCH_BITS, TOKENS // 64
+    left, right = (np.ascontiguousarray(side.reshape(shape).transpose(1, 2, 0)) for side in (left, right))
+    agreeing = np.empty((left.shape[-1], right.shape[-1]), np.int16)
+    for first in range(0, len(agreeing), _ROWS_AT_ONCE):
+        rows = slice(first, first + _ROWS_AT_ONCE)
+        differing = np.bitwise_or.reduce(left[:, :, rows, None] ^ right[:, :, None, :])
+        agreeing[rows] = TOKENS - np.bitwise_count(differing).sum(axis=0, dtype=np.int16)
+    return agreeing
 
 
 def overlaps(values: np.ndarray, offsets: np.ndarray, left: np.ndarray, right: np.ndarray) -> np.ndarray:
