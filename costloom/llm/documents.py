@@ -1,15 +1,15 @@
-"""Telling rows of documents apart, attaching findings to them, and cutting spans out of their texts."""
+"""Reading and sampling documents, telling their rows apart, and attaching findings to them."""
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 # Never null, and equal only for rows with the same id and text. Ids alone may be null or repeated.
 KEY = ["doc", "version"]
 
-SPANS = "array<struct<start:bigint,end:bigint>>"
-
 
 def read_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
     return spark.read.parquet(f"{folder}/{name}.parquet")
@@ -55,35 +55,6 @@ def bounded_sample(frame: DataFrame, most_rows: int, *identity: str) -> DataFram
     return frame.where(draw <= int(share * draws)).orderBy(draw).limit(most_rows)
 
 
-def span_bytes(spans: Column) -> Column:
-    return F.aggregate(spans, F.lit(0).cast("long"), lambda total, span: total + span["end"] - span["start"])
-
-
-def _character_border(data: Column, offset: Column, step: int) -> Column:
-    """Move a byte offset by ``step`` until it no longer points into the middle of a UTF-8 character."""
-
-    def at_border(moved: Column) -> Column:
-        return ~F.substring(data, (moved + 1).cast("int"), 1).between(F.lit(b"\x80"), F.lit(b"\xbf"))
-
-    tried = [offset + step * distance for distance in range(4)]
-    return F.coalesce(*(F.when(at_border(moved), moved) for moved in tried), offset)
-
-
-def without_spans(text: Column, spans: Column, whole_characters: bool = False) -> Column:
-    """The bytes of a text outside its ascending, disjoint byte ``spans``, as a string.
-
-    With ``whole_characters``, a character that a span covers only in part goes too.
-    """
-
-    def remainder(data: Column) -> Column:
-        def gap(number: Column) -> Column:
-            start = F.coalesce(F.get(spans, number - 1)["end"], F.lit(0))
-            end = F.coalesce(F.get(spans, number)["start"], F.octet_length(data))
-            if whole_characters:
-                start, end = _character_border(data, start, 1), _character_border(data, end, -1)
-            return F.substring(data, (start + 1).cast("int"), (end - start).cast("int")).cast("string")
-
-        return F.concat_ws("", F.transform(F.sequence(F.lit(0), F.size(spans)), gap))
-
-    # As the only element of an array, the text is converted once instead of once per gap.
-    return F.when(F.size(spans) > 0, F.transform(F.array(text.cast("binary")), remainder)[0]).otherwise(text)
+def once(value: Column, use: Callable[[Column], Column]) -> Column:
+    """Evaluate ``value`` once per row, however often ``use`` refers to it, even inside loops over arrays."""
+    return F.transform(F.array(value), use)[0]

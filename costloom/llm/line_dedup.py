@@ -1,4 +1,8 @@
-"""Removing lines or paragraphs that a corpus holds more than once, all but their earliest occurrence."""
+"""Removing lines or paragraphs that a corpus holds more than once, all but their earliest occurrence.
+
+A passage that was pasted into the middle of a line leaves no two lines equal. So the sentences of
+a unit are hashed and grouped along with it, and long runs of repeated ones go too.
+"""
 
 from __future__ import annotations
 
@@ -8,6 +12,7 @@ import string
 import unicodedata
 from collections.abc import Iterator
 from functools import partial
+from itertools import pairwise
 
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame
@@ -15,31 +20,33 @@ from pyspark.sql import functions as F
 
 from costloom.errors import ConfigurationError
 from costloom.llm.arrays import in_slices
-from costloom.llm.documents import KEY, key_columns, with_findings, without_spans
+from costloom.llm.documents import KEY, key_columns, with_findings
 from costloom.llm.hot_keys import salted, with_group_totals
 from costloom.llm.runtime import Batches, map_batches, stored
+from costloom.llm.spans import merged_spans, no_spans, without_spans
 
 # What ends a unit: a line feed, or one or more blank lines.
-_SEPARATORS = {"line": re.compile(rb"\n"), "paragraph": re.compile(rb"\n(?:[ \t\r]*\n)+")}
+_SEPARATORS = {"line": re.compile(rb"\n|\Z"), "paragraph": re.compile(rb"\n(?:[ \t\r]*\n)+|\Z")}
+
+# A sentence of under 20 bytes counts as part of the one before it.
+_SENTENCE_END = re.compile(rb"[.!?]\s++(?=[^.!?]{20})")
 
 _PUNCTUATION = string.punctuation.encode()
-_REMOVED_UNITS = "array<struct<start:bigint,end:bigint,first_doc_id:bigint,first_start:bigint>>"
 
 
-def remove_repeated_units(
-    docs: DataFrame, unit: str = "line", least_bytes: int = 20, rank: Column | None = None
+def later_occurrences(
+    docs: DataFrame, unit: str = "line", least_bytes: int = 20, sentences: bool = True, rank: Column | None = None
 ) -> DataFrame:
-    """Cut every later occurrence of a line or paragraph out of ``text``, with the line breaks that follow it.
+    """Every line or paragraph, and with ``sentences`` every sentence in one, that has an earlier equal.
 
     Units are equal if they agree after NFKC, case folding, dropping ASCII punctuation and joining
-    white space. Those left with fewer than ``least_bytes`` are equal by chance too often, and stay.
+    white space. Those left with fewer than ``least_bytes`` are equal by chance too often to count.
 
-    The occurrence that stays has the lowest numeric ``rank`` (null last), then the lowest
-    ``doc_id`` (null last), then the lowest offset; a hash of the text decides between texts that
-    share an id. Rows with the same id and text are one document and get the same result.
+    The earliest has the lowest numeric ``rank`` (null last), then the lowest ``doc_id`` (null last),
+    then the lowest offset; a hash of the text decides between texts that share an id.
 
-    Adds ``removed_units``: each removed unit's ``start`` and ``end`` as UTF-8 byte offsets in the
-    original text, and the ``first_doc_id`` and ``first_start`` of the occurrence that stays.
+    Returns the document's ``KEY``, ``start`` and ``end`` as UTF-8 byte offsets in its text, whether
+    that ``is_whole`` unit, and the ``first_doc_id`` and ``first_start`` of the earliest occurrence.
     """
     if unit not in _SEPARATORS:
         raise ConfigurationError(f"The unit must be one of: {', '.join(_SEPARATORS)}")
@@ -51,51 +58,63 @@ def remove_repeated_units(
     )
     units = map_batches(
         ranked,
-        partial(_digest_units, separator=_SEPARATORS[unit], least_bytes=max(least_bytes, 1)),
-        "rank double, unnamed boolean, doc long, version long, start long, end long, digest binary",
+        partial(_digest_units, separator=_SEPARATORS[unit], least_bytes=max(least_bytes, 1), sentences=sentences),
+        "rank double, unnamed boolean, doc long, version long, start long, end long, is_whole boolean, digest binary",
     )
-    place = F.struct("rank", "unnamed", *KEY, "start")
+    # Most digests occur once. Counting them is a narrow hash aggregate; ranking would be a wide sort.
     repeated = with_group_totals(
-        salted(stored(units), *KEY, "start"),
-        "digest",
-        having=F.col("occurrences") > 1,
-        occurrences=F.count("*"),
-        first=F.min(place),
-    )
-    first_doc_id = F.when(~F.col("first.unnamed"), F.col("first.doc"))
-    removal = F.struct("start", "end", first_doc_id.alias("first_doc_id"), F.col("first.start").alias("first_start"))
-    later = repeated.where(place != F.col("first"))
-    removals = later.groupBy(KEY).agg(F.sort_array(F.collect_set(removal)).alias("removed_units"))
-    return with_findings(docs, stored(removals)).withColumns(
-        {
-            "text": without_spans(F.col("text"), F.col("removed_units")),
-            "removed_units": F.coalesce("removed_units", F.array().cast(_REMOVED_UNITS)),
-        }
+        salted(stored(units), *KEY, "start"), "digest", having=F.col("occurrences") > 1, occurrences=F.count("*")
     )
+    place = F.struct("rank", "unnamed", *KEY, "start")
+    ordered = with_group_totals(salted(stored(repeated), *KEY, "start"), "digest", having=F.lit(True), first=F.min(place))
+    first_doc_id = F.when(~F.col("first.unnamed"), F.col("first.doc")).alias("first_doc_id")
+    later = ordered.where(place != F.col("first"))
+    return later.select(*KEY, "start", "end", "is_whole", first_doc_id, F.col("first.start").alias("first_start"))
+
+
+def remove_repeated_units(
+    docs: DataFrame, unit: str = "line", least_bytes: int = 20, passage_bytes: int | None = 50, rank: Column | None = None
+) -> DataFrame:
+    """Cut the ``later_occurrences`` out of ``text``, and add their offsets in the original as ``removed_spans``.
+
+    A line or paragraph goes with the line breaks that follow it. Repeated sentences inside one go
+    where they run on for ``passage_bytes``; with ``None`` only whole units go. Rows with the same id
+    and text are one document and get the same result. A null text stays null.
+    """
+    span, is_whole = F.struct("start", "end"), F.col("is_whole")
+    runs = merged_spans(F.collect_set(F.when(~is_whole, span)))
+    passages = F.filter(runs, lambda run: run["end"] - run["start"] >= F.lit(passage_bytes))
+    spans = merged_spans(F.concat(F.collect_set(F.when(is_whole, span)), passages))
+    later = later_occurrences(docs, unit, least_bytes, passage_bytes is not None, rank)
+    found, removed = with_findings(docs, stored(later.groupBy(KEY).agg(spans.alias("removed_spans")))), F.col("removed_spans")
+    return found.withColumns({"text": without_spans(F.col("text"), removed), "removed_spans": F.coalesce(removed, no_spans())})
 
 
 def normalised(unit: bytes) -> bytes:
-    folded = unicodedata.normalize("NFKC", unit.decode(errors="replace")).casefold()
-    return b" ".join(folded.encode().translate(None, _PUNCTUATION).split())
+    if not unit.isascii():
+        unit = unicodedata.normalize("NFKC", unit.decode(errors="replace")).casefold().encode()
+    return b" ".join(unit.lower().translate(None, _PUNCTUATION).split())
 
 
-def _unit_spans(text: bytes, separator: re.Pattern[bytes]) -> Iterator[tuple[int, int]]:
+def _unit_spans(text: bytes, separator: re.Pattern[bytes], sentences: bool) -> Iterator[tuple[int, int, bool]]:
     start = 0
-    for match in separator.finditer(text):
-        yield start, match.end()
-        start = match.end()
-    yield start, len(text)
+    for ending in separator.finditer(text):
+        yield start, ending.end(), True
+        if sentences and (cuts := [match.end() for match in _SENTENCE_END.finditer(text, start, ending.start())]):
+            for first, last in pairwise([start, *cuts, ending.start()]):
+                yield first, last, False
+        start = ending.end()
 
 
-def _digest_units(batches: Batches, separator: re.Pattern[bytes], least_bytes: int) -> Batches:
+def _digest_units(batches: Batches, separator: re.Pattern[bytes], least_bytes: int, sentences: bool) -> Batches:
     for batch in in_slices(batches, "text"):
         units = [
-            (row, start, end, hashlib.blake2b(content, digest_size=16).digest())
+            (row, start, end, is_whole, hashlib.blake2b(content, digest_size=16).digest())
             for row, text in enumerate(batch["text"].fill_null(b"").to_pylist())
-            for start, end in _unit_spans(text, separator)
+            for start, end, is_whole in _unit_spans(text, separator, sentences)
             if len(content := normalised(text[start:end])) >= least_bytes
         ]
         if units:
-            rows, starts, ends, digests = map(pa.array, zip(*units))
+            rows, starts, ends, are_whole, digests = map(pa.array, zip(*units))
             owner = {name: batch[name].take(rows) for name in ("rank", "unnamed", *KEY)}
-            yield pa.record_batch({**owner, "start": starts, "end": ends, "digest": digests})
+            yield pa.record_batch({**owner, "start": starts, "end": ends, "is_whole": are_whole, "digest": digests})

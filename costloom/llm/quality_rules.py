@@ -14,6 +14,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from costloom.errors import ConfigurationError
+from costloom.llm.documents import once
 
 # The commonest function words of English, German, French and Spanish.
 STOP_WORDS = frozenset(
@@ -103,17 +104,12 @@ def with_rule_verdicts(
         failed = F.array(*(F.when(rule.is_broken(counts), rule.name) for rule in rules)).cast("array<string>")
         return F.struct(*(counts[name].alias(name) for name in COUNTS), F.array_compact(failed).alias("failed_rules"))
 
-    counts = _once(F.coalesce("text", F.lit("")), lambda text: _counts(text, stop_words))
+    counts = once(F.coalesce("text", F.lit("")), lambda text: _counts(text, stop_words))
     # As a generator of one row, the verdict is computed once, however many columns and filters use it.
     judged = docs.drop(*COUNTS, "failed_rules").select("*", F.inline_outer(F.transform(F.array(counts), verdict)))
     return judged.withColumn("kept", F.size("failed_rules") == 0)
 
 
-def _once(value: Column, use: Callable[[Column], Column]) -> Column:
-    """Evaluate ``value`` once per row, however often ``use`` refers to it, even inside loops over arrays."""
-    return F.transform(F.array(value), use)[0]
-
-
 def _counts(text: Column, stop_words: Collection[str]) -> Column:
     spellings = sorted({spelling for word in stop_words for spelling in (word, word.capitalize())})
 
@@ -140,7 +136,7 @@ def _counts(text: Column, stop_words: Collection[str]) -> Column:
 
     all_words = F.regexp_extract_all(text, F.lit(_WORD), 0)
     all_lines = F.filter(F.split(text, "\n"), lambda line: line.rlike(_WORD))
-    return _once(all_words, lambda words: _once(all_lines, lambda lines: measured(words, lines)))
+    return once(all_words, lambda words: once(all_lines, lambda lines: measured(words, lines)))
 
 
 def _repeated_words(words: Column) -> Column:
@@ -159,7 +155,7 @@ def _repeated_words(words: Column) -> Column:
         def repeated(ordered: Column) -> Column:
             return F.filter(ordered, lambda value, place: value == F.get(ordered, place + 1))
 
-        return _once(_once(F.sort_array(hashes), repeated), among)
+        return once(once(F.sort_array(hashes), repeated), among)
 
     def covered(ordered: Column) -> Column:
         def has_twin(entry: Column, place: Column) -> Column:
@@ -171,5 +167,5 @@ def _repeated_words(words: Column) -> Column:
     def spelled_out(start: Column) -> Column:
         return F.struct(F.concat_ws(" ", *window(start)).alias("words"), start.alias("start"))
 
-    suspect_starts = _once(F.transform(starts, lambda start: F.xxhash64(*window(start))), suspects)
-    return _once(F.sort_array(F.transform(suspect_starts, spelled_out)), covered)
+    suspect_starts = once(F.transform(starts, lambda start: F.xxhash64(*window(start))), suspects)
+    return once(F.sort_array(F.transform(suspect_starts, spelled_out)), covered)

@@ -6,7 +6,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from costloom.llm.decontamination import with_benchmark_matches
-from costloom.llm.documents import on_all_cores, read_table, span_bytes, without_spans
+from costloom.llm.documents import on_all_cores, read_table
 from costloom.llm.encoding import tokenizer_file
 from costloom.llm.html_extraction import fit_extractor, with_main_text
 from costloom.llm.jaccard_join import jaccard_join
@@ -14,6 +14,7 @@ from costloom.llm.line_dedup import remove_repeated_units
 from costloom.llm.packing import pack_by_powers_of_two
 from costloom.llm.quality_classifier import QualityModel, fit_quality_model, with_quality_scores
 from costloom.llm.quality_rules import BASE_RULES, with_rule_verdicts
+from costloom.llm.spans import span_bytes, without_spans
 from costloom.llm.suffix_dedup import with_repeated_spans
 from costloom.llm.token_counts import UnigramModel, with_token_counts
 from costloom.llm.token_files import read_token_files, write_token_files
@@ -107,12 +108,12 @@ def repeated_window_removal(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def repeated_line_removal(spark: SparkSession, folder: str) -> DataFrame:
-    """Each document without the lines that came earlier in the corpus, and where those stood."""
-    removed = F.col("removed_units")
+    """Each document without the lines and passages that came earlier in the corpus, and where those stood."""
+    removed = F.col("removed_spans")
     return remove_repeated_units(_documents(spark, folder)).select(
         "doc_id",
-        F.size(removed).cast("long").alias("n_removed_lines"),
-        span_bytes(removed).alias("n_removed_bytes"),
+        F.size(removed).cast("long").alias("n_spans"),
+        span_bytes(removed).alias("n_removed"),
         removed,
         F.coalesce("text", F.lit("")).alias("text"),
     )

@@ -23,9 +23,10 @@ from pyspark.sql import functions as F
 
 from costloom.errors import ConfigurationError
 from costloom.llm import arrays
-from costloom.llm.documents import KEY, SPANS, key_columns, keyed_rows, with_findings, without_spans
+from costloom.llm.documents import KEY, key_columns, keyed_rows, with_findings
 from costloom.llm.hot_keys import salted, with_group_totals
 from costloom.llm.runtime import Batches, map_batches, stored, stored_and_measured
+from costloom.llm.spans import merged_spans, no_spans, without_spans
 from costloom.llm.suffix_sort import anchored_segments, first_equal_suffixes
 from costloom.operators.frames import union_all
 
@@ -47,7 +48,7 @@ def with_repeated_spans(docs: DataFrame, window: int = WINDOW_BYTES, part_window
     whether its id is null or the whole row is repeated. A text shorter than a window has no spans.
     """
     findings = with_findings(docs, _merged(_repeated_stretches(docs, window, part_windows)))
-    return findings.withColumn("repeated_spans", F.coalesce("repeated_spans", F.array().cast(SPANS)))
+    return findings.withColumn("repeated_spans", F.coalesce("repeated_spans", no_spans()))
 
 
 def remove_repeated_spans(docs: DataFrame, window: int = WINDOW_BYTES, part_windows: int = PART_WINDOWS) -> DataFrame:
@@ -189,14 +190,4 @@ def _sort_segments(segments: pa.RecordBatch, window: int) -> Batches:
 
 
 def _merged(stretches: DataFrame) -> DataFrame:
-    """Join each document's stretches that overlap or touch.
-
-    With starts and ends each sorted on their own, a gap lies wherever a start is beyond the end before it.
-    """
-    listed = stretches.groupBy(KEY).agg(F.collect_set(F.struct("start", "end")).alias("stretches"))
-    bounds = listed.select(
-        *KEY, F.sort_array("stretches.start").alias("starts"), F.sort_array("stretches.end").alias("ends")
-    )
-    opening = F.filter("starts", lambda start, place: F.coalesce(start > F.get("ends", place - 1), F.lit(True)))
-    closing = F.filter("ends", lambda end, place: F.coalesce(end < F.get("starts", place + 1), F.lit(True)))
-    return bounds.select(*KEY, F.arrays_zip(opening, closing).cast(SPANS).alias("repeated_spans"))
+    return stretches.groupBy(KEY).agg(merged_spans(F.collect_set(F.struct("start", "end"))).alias("repeated_spans"))

@@ -1,25 +1,36 @@
 from __future__ import annotations
 
 import random
+import re
+from itertools import groupby
 
 import pytest
 from pyspark.sql import functions as F
 
-from costloom.llm.line_dedup import normalised, remove_repeated_units
+from costloom.llm.line_dedup import later_occurrences, normalised, remove_repeated_units
 from tests.llm.support import documents, in_order, odd_rows, prose
 
 
 def brute_force(rows):
     """``(doc_id, text)`` after reading the documents in the order of their different ids."""
     seen = set()
+
+    def is_later(unit):
+        content = normalised(unit)
+        known = content in seen and len(content) >= 20
+        seen.add(content)
+        return known
+
+    def remainder(line):
+        sentences = re.sub(rb"[.!?]\s++(?=[^.!?]{20})", rb"\g<0>\0", line.rstrip(b"\n")).split(b"\0")
+        goes = is_later(line)
+        if len(sentences) > 1:
+            runs = [(later, b"".join(run)) for later, run in groupby(sentences, is_later)]
+            line = b"".join(run for later, run in runs if not later or len(run) < 50) + line[len(line.rstrip(b"\n")) :]
+        return b"" if goes else line
+
     for doc_id, text in sorted(rows):
-        kept = []
-        for line in (text or "").replace("\n", "\n\0").split("\0"):
-            content = normalised(line.encode())
-            if len(content) < 20 or content not in seen:
-                kept.append(line)
-            seen.add(content)
-        yield doc_id, "".join(kept)
+        yield doc_id, b"".join(map(remainder, re.findall(rb"[^\n]*\n?", (text or "").encode()))).decode()
 
 
 @pytest.mark.usefixtures("scattered")
@@ -35,8 +46,17 @@ def test_variants_of_a_line_go_and_their_original_offsets_are_told(spark):
     rows = [(2, f"é\n{variant}\nYes.\n{line}"), (1, f"Yes.\n{line}\n"), (None, line)]
     found = {row.doc_id: row for row in remove_repeated_units(documents(spark, rows)).collect()}
     assert [found[doc_id].text for doc_id in (1, 2, None)] == [rows[1][1], "é\nYes.\n", ""]
-    removed = [(rows[0][1].encode()[start:end].decode(), *first) for start, end, *first in found[2].removed_units]
-    assert removed == [(f"{variant}\n", 1, 5), (line, 1, 5)]
+    assert [rows[0][1].encode()[start:end].decode() for start, end in found[2].removed_spans] == [f"{variant}\n", line]
+    assert in_order(later_occurrences(documents(spark, rows)).select("first_doc_id", "first_start").collect()) == [(1, 5)] * 3
+
+
+def test_a_passage_inside_a_line_goes_from_its_first_whole_sentence_on_but_a_stock_phrase_stays(spark):
+    first, rest, phrase = f"{prose(1, 8)}. ", f"{prose(2, 7)}! So. {prose(3, 7)}? ", "Thank you for reading this. "
+    rows = [(n, f"{prose(10 + n, 5)} {first}{rest}{prose(20 + n, 9)}. {phrase}{prose(30 + n, 9)}\nEnd") for n in range(2)]
+    found = remove_repeated_units(documents(spark, rows)).select("doc_id", "text")
+    assert in_order(found.collect()) == [rows[0], (1, rows[1][1].replace(rest, ""))]
+    whole_lines_only = remove_repeated_units(documents(spark, rows), passage_bytes=None)
+    assert in_order(whole_lines_only.select("doc_id", "text").collect()) == rows
 
 
 def test_paragraphs_stay_in_the_document_with_the_best_rank(spark):
@@ -50,5 +70,5 @@ def test_paragraphs_stay_in_the_document_with_the_best_rank(spark):
 @pytest.mark.parametrize("rows", [odd_rows(), []], ids=["odd", "empty"])
 def test_rows_without_repeated_lines_come_back_as_they_are(spark, rows):
     docs = documents(spark, rows)
-    found = remove_repeated_units(docs).where("size(removed_units) = 0").drop("removed_units")
+    found = remove_repeated_units(docs).where("size(removed_spans) = 0").drop("removed_spans")
     assert in_order(found.collect()) == in_order(docs.collect())
