@@ -53,7 +53,7 @@ def true_runs(flags: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.nd
 
 
 def eight_bytes_at(data: np.ndarray, kind: str) -> np.ndarray:
-    """For every byte position, the 64-bit integer of the NumPy type ``kind`` that starts there; zeros follow the end."""
+    """The 64-bit integer of the NumPy type ``kind`` that starts at each byte; zeros follow the end."""
     return np.ndarray(len(data), kind, np.concatenate([data, np.zeros(8, np.uint8)]), strides=(1,))
 
 

@@ -41,7 +41,9 @@ def connected_components(edges: DataFrame) -> DataFrame:
         roles = forest.select("node", F.col("parent").alias("above")).unionByName(
             children.select(F.col("parent").alias("node"), "salt"), allowMissingColumns=True
         )
-        nodes = roles.groupBy("node").agg(F.min("above").alias("above"), F.count("above").alias("parents"), salts_seen())
+        nodes = roles.groupBy("node").agg(
+            F.min("above").alias("above"), F.count("above").alias("parents"), salts_seen()
+        )
         unsettled = (F.col("parents") > 1) | ((F.col("parents") == 1) & F.isnotnull("salts"))
         nodes, measured = stored_and_measured(nodes.where(unsettled), count=F.count("*"))
         if not measured["count"]:

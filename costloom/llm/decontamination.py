@@ -61,7 +61,9 @@ class MatchSettings:
         return MATCH * min(self.enough_words, max(self.least_share * item_words, min(self.least_words, item_words)))
 
 
-def with_benchmark_matches(docs: DataFrame, benchmark: DataFrame, settings: MatchSettings = MatchSettings()) -> DataFrame:
+def with_benchmark_matches(
+    docs: DataFrame, benchmark: DataFrame, settings: MatchSettings = MatchSettings()
+) -> DataFrame:
     """Add ``contaminated``, the number ``n_items`` of copied items, and the best match.
 
     ``benchmark`` has an integer ``item_id`` and a ``text``. Words are runs of letters and digits,

@@ -55,7 +55,7 @@ class FactorisationMachine:
         return (1 + np.tanh(self.log_odds(rows) / 2)) / 2
 
     def gradients(self, rows: SparseRows, labels: np.ndarray) -> tuple[float, np.ndarray, np.ndarray]:
-        """The mean log loss's slope for the bias, the features in use, and for those a row of weight and factor slopes."""
+        """The mean log loss's slope for the bias, the features in use, and their weight and factor slopes."""
         errors = (self.probabilities(rows) - labels) / len(labels)
         used, slot = np.unique(rows.features, return_inverse=True)
         owner = owners_of(rows.offsets)

@@ -99,7 +99,8 @@ def _likely_partners(leaves: DataFrame, sets: DataFrame, settings: JoinSettings)
     Blocks are cut from the sets that have the same largest leaf, so similar sets fill few of them.
     """
     places = leaves.groupBy("node").agg(F.collect_set(F.struct("sets", "leaf")).alias("places"))
-    members = places.join(sets.select("node", "size", "sketch"), "node").withColumn("home", F.array_max("places")["leaf"])
+    members = places.join(sets.select("node", "size", "sketch"), "node")
+    members = members.withColumn("home", F.array_max("places")["leaf"])
     fill = F.greatest(F.count("*") / settings.block_sets, F.sum("size") / settings.block_shingles)
     members = with_group_totals(salted(stored(members), "node"), "home", having=F.lit(True), blocks=F.ceil(fill))
     block = F.xxhash64("home", F.pmod(F.xxhash64("node"), "blocks"))
@@ -114,7 +115,8 @@ def _likely_partners(leaves: DataFrame, sets: DataFrame, settings: JoinSettings)
         partial(_screen, least_agreement=settings.least_agreement),
         "node long, block long, others array<long>",
     )
-    return stored(found.groupBy("node", "block").agg(F.array_distinct(F.flatten(F.collect_set("others"))).alias("others")))
+    others = F.array_distinct(F.flatten(F.collect_set("others")))
+    return stored(found.groupBy("node", "block").agg(others.alias("others")))
 
 
 def _exact_links(docs: DataFrame, sets: DataFrame, likely: DataFrame, settings: JoinSettings) -> DataFrame:
@@ -134,7 +136,8 @@ def _in_tiles(members: DataFrame, own: Column, other: Column, *columns: str) ->
     """Bring the rows of two groups together. ``side`` is 1 or -1 for the two, and 0 where a group meets itself."""
     tile = F.xxhash64(F.least(own, other), F.greatest(own, other))
     side = (own < other).cast("int") - (own > other).cast("int")
-    return members.select(tile.alias("tile"), side.alias("side"), *columns).repartition("tile").sortWithinPartitions("tile")
+    tiled = members.select(tile.alias("tile"), side.alias("side"), *columns)
+    return tiled.repartition("tile").sortWithinPartitions("tile")
 
 
 def _sketch(batches: Batches, words: int) -> Batches:

@@ -66,7 +66,9 @@ def later_occurrences(
         salted(stored(units), *KEY, "start"), "digest", having=F.col("occurrences") > 1, occurrences=F.count("*")
     )
     place = F.struct("rank", "unnamed", *KEY, "start")
-    ordered = with_group_totals(salted(stored(repeated), *KEY, "start"), "digest", having=F.lit(True), first=F.min(place))
+    ordered = with_group_totals(
+        salted(stored(repeated), *KEY, "start"), "digest", having=F.lit(True), first=F.min(place)
+    )
     first_doc_id = F.when(~F.col("first.unnamed"), F.col("first.doc")).alias("first_doc_id")
     later = ordered.where(place != F.col("first"))
     return later.select(*KEY, "start", "end", "is_whole", first_doc_id, F.col("first.start").alias("first_start"))
@@ -86,8 +88,9 @@ def remove_repeated_units(
     passages = F.filter(runs, lambda run: run["end"] - run["start"] >= F.lit(passage_bytes))
     spans = merged_spans(F.concat(F.collect_set(F.when(is_whole, span)), passages))
     later = later_occurrences(docs, unit, least_bytes, passage_bytes is not None, rank)
-    found, removed = with_findings(docs, stored(later.groupBy(KEY).agg(spans.alias("removed_spans")))), F.col("removed_spans")
-    return found.withColumns({"text": without_spans(F.col("text"), removed), "removed_spans": F.coalesce(removed, no_spans())})
+    found = with_findings(docs, stored(later.groupBy(KEY).agg(spans.alias("removed_spans"))))
+    remainder = without_spans(F.col("text"), F.col("removed_spans"))
+    return found.withColumns({"text": remainder, "removed_spans": F.coalesce("removed_spans", no_spans())})
 
 
 def normalised(unit: bytes) -> bytes:

@@ -133,7 +133,9 @@ def _features(texts: pa.Array, slots: pa.Array) -> SparseRows:
     words, word_offsets = word_hashes(texts)
     buckets, uses, offsets = _tallies(words, word_offsets, _WORD_BITS)
     grams, gram_offsets = gram_hashes(words, word_offsets, 3)
-    n_bytes, n_words, n_grams = (np.maximum(np.diff(bounds), 1) for bounds in (byte_offsets, word_offsets, gram_offsets))
+    n_bytes, n_words, n_grams = (
+        np.maximum(np.diff(bounds), 1) for bounds in (byte_offsets, word_offsets, gram_offsets)
+    )
     shares = uses / np.repeat(n_words, np.diff(offsets))
     repeated_grams = np.diff(gram_offsets) - np.diff(_tallies(grams, gram_offsets, 40)[2])
     statistics = np.column_stack(
@@ -177,7 +179,9 @@ def _describe(batches: Batches) -> Batches:
         rows = _features(batch["text"], batch["slots"])
         features = arrays.list_column(rows.features.astype(np.int32), rows.offsets)
         values = arrays.list_column(rows.values, rows.offsets)
-        yield pa.record_batch({"doc_id": batch["doc_id"], "label": batch["label"], "features": features, "values": values})
+        yield pa.record_batch(
+            {"doc_id": batch["doc_id"], "label": batch["label"], "features": features, "values": values}
+        )
 
 
 def _score(batches: Batches, model: Broadcast[QualityModel]) -> Iterator[pa.Array]:

@@ -73,7 +73,9 @@ def _repeated_stretches(docs: DataFrame, window: int, part_windows: int) -> Data
     """Byte ranges, possibly overlapping, that together cover all repeated windows."""
     if window < 1 or part_windows < 8:
         raise ConfigurationError("The window needs at least 1 byte, and a part at least 8 windows")
-    pieces = docs.select(*key_columns(), F.lit(0).cast("long").alias("start"), F.col("text").cast("binary").alias("data"))
+    pieces = docs.select(
+        *key_columns(), F.lit(0).cast("long").alias("start"), F.col("text").cast("binary").alias("data")
+    )
     found, anchor_bytes = [], max(1, window // 4)
     while True:
         pieces = pieces.where(F.length("data") >= window).withColumn("piece", F.xxhash64("version", "start", "data"))
@@ -128,7 +130,9 @@ def _list_segments(batches: Batches, window: int, anchor_bytes: int) -> Batches:
 
 def _substrings(data: np.ndarray, starts: np.ndarray, lengths: np.ndarray) -> pa.Array:
     content = data.tobytes()
-    return pa.array([content[start:end] for start, end in zip(starts.tolist(), (starts + lengths).tolist())], pa.binary())
+    return pa.array(
+        [content[start:end] for start, end in zip(starts.tolist(), (starts + lengths).tolist())], pa.binary()
+    )
 
 
 def _without_third_copies(batch: pa.RecordBatch) -> pa.RecordBatch:

@@ -83,12 +83,16 @@ def _shard_files(spark: SparkSession, path: str) -> DataFrame:
 def _index_of(files: DataFrame) -> DataFrame:
     """Place the files in the stream. Only one total per writing task enters the running sum."""
     header = F.substring("content", len(MAGIC) + 1, HEADER_BYTES - len(MAGIC)).cast("string")
-    headers = files.select(F.substring_index("path", "/", -1).alias("file"), F.from_json(header, _HEADER).alias("header"))
+    headers = files.select(
+        F.substring_index("path", "/", -1).alias("file"), F.from_json(header, _HEADER).alias("header")
+    )
     headers = stored(headers.select("file", "header.*").withColumn("n_tokens", F.col("levels")[0]))
     totals = headers.groupBy("part").agg(F.sum("n_tokens").alias("total"))
     parts = totals.select("part", (F.sum("total").over(Window.orderBy("part")) - F.col("total")).alias("part_start"))
     start = F.col("part_start") + F.col("before")
-    return headers.join(parts, "part").select("file", "part", start.alias("start"), "n_tokens", "documents", "last_doc_id")
+    return headers.join(parts, "part").select(
+        "file", "part", start.alias("start"), "n_tokens", "documents", "last_doc_id"
+    )
 
 
 def _shard_contents(encoded: Batches, limit: int) -> Iterator[pa.RecordBatch]:
@@ -110,7 +114,9 @@ def _shard_contents(encoded: Batches, limit: int) -> Iterator[pa.RecordBatch]:
 def _encode_shards(batches: Batches, tokenizer: Broadcast[str], end_id: int, limit: int) -> Batches:
     encoder, part, before = worker_encoder(tokenizer.value), TaskContext.get().partitionId(), 0
     encoded = (
-        pa.record_batch({"doc_id": batch["doc_id"], "ids": arrays.binary_column(*encoder.encode(batch["text"], end_id))})
+        pa.record_batch(
+            {"doc_id": batch["doc_id"], "ids": arrays.binary_column(*encoder.encode(batch["text"], end_id))}
+        )
         for batch in arrays.in_slices(batches, "text", ENCODED_AT_ONCE)
     )
     for documents in _shard_contents(encoded, limit):

@@ -112,7 +112,9 @@ class TokenShard:
         self._levels = []
         for size in header["levels"][:-1]:
             blocks = size // _BLOCK_BITS + 1
-            self._levels.append(_Level(section("u1", size), section("<u8", blocks * _BLOCK_WORDS), section("<u4", blocks)))
+            self._levels.append(
+                _Level(section("u1", size), section("<u8", blocks * _BLOCK_WORDS), section("<u4", blocks))
+            )
         self._levels.append(_Level(section("u1", header["levels"][-1])))
 
     def __len__(self) -> int:

@@ -26,7 +26,9 @@ def made_up_words(seed: int, count: int) -> list[str]:
     """Invented words, a quarter of them English function words."""
     draw = random.Random(seed)
     return [
-        draw.choice(_FUNCTION_WORDS) if draw.random() < 0.25 else "".join(draw.choices(_SYLLABLES, k=draw.randint(2, 4)))
+        draw.choice(_FUNCTION_WORDS) if draw.random() < 0.25 else "".join(
+            draw.choices(_SYLLABLES, k=draw.randint(2, 4))
+        )
         for _ in range(count)
     ]
 

@@ -50,12 +50,18 @@ def test_exact_and_edited_copies_are_found_and_chance_overlaps_are_not(spark, mo
         " ".join(reversed(words)),
         "it is the",
     ]
-    rows = [(number, f"{prose(100 + number, 70)} {text} {prose(200 + number, 30)}") for number, text in enumerate(passages)]
+    rows = [
+        (number, f"{prose(100 + number, 70)} {text} {prose(200 + number, 30)}") for number, text in enumerate(passages)
+    ]
     odd_items = [(None, prose(5, 20)), (1, ITEMS[1]), (7, None), (8, ""), (9, "the of")]
     docs = documents(spark, [*rows, (20, ITEMS[2]), (21, prose(5, 20)), (None, ITEMS[3]), *odd_rows()])
     found = with_benchmark_matches(docs, benchmark(spark, [*ITEMS.items(), *odd_items])).collect()
     assert len(found) == docs.count()
-    matches = {row.doc_id: (row.n_items, row.item_id, row.similarity, row.start_word, row.end_word) for row in found if row.contaminated}
+    matches = {
+        row.doc_id: (row.n_items, row.item_id, row.similarity, row.start_word, row.end_word)
+        for row in found
+        if row.contaminated
+    }
     assert matches == {
         0: (1, 1, 1.0, 70, 110),
         1: (1, 1, 1.0, 70, 110),
@@ -71,7 +77,9 @@ def test_exact_and_edited_copies_are_found_and_chance_overlaps_are_not(spark, mo
 
 def test_an_item_that_leaked_into_a_third_of_the_corpus_is_still_dropped(spark):
     leak = edited(ITEMS[4], [8, 16])
-    rows = [(number, f"{prose(300 + number, 20)} {leak if number % 3 == 0 else 'it is the'} end") for number in range(150)]
+    rows = [
+        (number, f"{prose(300 + number, 20)} {leak if number % 3 == 0 else 'it is the'} end") for number in range(150)
+    ]
     docs = documents(spark, rows)
     kept = drop_contaminated(docs, benchmark(spark))
     assert in_order(kept.collect()) == in_order(docs.where("doc_id % 3 > 0").collect())

@@ -40,7 +40,9 @@ def test_a_lookup_that_is_too_large_to_broadcast_is_joined_by_salt(spark, set_op
     set_option("spark.sql.adaptive.enabled", "false")
     set_option("spark.sql.autoBroadcastJoinThreshold", "-1")
     monkeypatch.setattr(joins, "BROADCAST_LIMIT_BYTES", 0)
-    joined = with_lookup(skewed(spark), small_table(spark, "key bigint, name string", [(0, "hot"), (700, "cold")]), "key")
+    joined = with_lookup(
+        skewed(spark), small_table(spark, "key bigint, name string", [(0, "hot"), (700, "cold")]), "key"
+    )
     assert rows_of(joined.groupBy("name").count()) == [("cold", 2), ("hot", 1000)]
     assert largest_partition(joined) < 300
 
@@ -48,7 +50,15 @@ def test_a_lookup_that_is_too_large_to_broadcast_is_joined_by_salt(spark, set_op
 @pytest.mark.usefixtures("scattered")
 def test_components_of_a_long_chain_a_hub_and_a_cycle(spark):
     chain = random.Random(1).sample(range(100, 300), 200)
-    edges = [*zip(chain, chain[1:]), *((999, leaf) for leaf in range(400, 500)), (1, 2), (2, -3), (-3, 1), (1, 2), (7, 7)]
+    edges = [
+        *zip(chain, chain[1:]),
+        *((999, leaf) for leaf in range(400, 500)),
+        (1, 2),
+        (2, -3),
+        (-3, 1),
+        (1, 2),
+        (7, 7),
+    ]
     found = connected_components(small_table(spark, "node bigint, parent bigint", edges).repartition(5))
     expected = [(1, -3), (2, -3), *((node, 100) for node in range(101, 300))]
     assert rows_of(found) == [*expected, *((leaf, 400) for leaf in range(401, 500)), (999, 400)]

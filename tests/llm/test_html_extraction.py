@@ -63,7 +63,9 @@ def test_blocks_are_decoded_trimmed_and_free_of_markup():
 
 
 @settings(deadline=None, database=None)
-@given(st.lists(st.sampled_from([*"<>/&#;!-[ '\"=x9", "<p>", "</p>", "<li>", "<a", " class", " role", "<script>", "<!"])))
+@given(
+    st.lists(st.sampled_from([*"<>/&#;!-[ '\"=x9", "<p>", "</p>", "<li>", "<a", " class", " role", "<script>", "<!"]))
+)
 def test_broken_markup_never_fails(fragments):
     assert all(block.text == block.text.strip() != "" for block in leaf_blocks("".join(fragments)))
 

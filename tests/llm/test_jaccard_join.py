@@ -77,7 +77,15 @@ def test_runs_are_added_while_deep_buckets_keep_the_recall_too_low(monkeypatch):
 
 def test_one_row_of_each_class_stays_with_all_its_columns(spark):
     text = prose(5, 200)
-    rows = [(7, text), (3, edited(text, [50])), (3, edited(text, [50])), (8, text), (8, prose(6, 9)), (None, text), (9, None)]
+    rows = [
+        (7, text),
+        (3, edited(text, [50])),
+        (3, edited(text, [50])),
+        (8, text),
+        (8, prose(6, 9)),
+        (None, text),
+        (9, None),
+    ]
     docs = documents(spark, rows)
     kept = drop_near_duplicates(docs)
     assert kept.columns == docs.columns

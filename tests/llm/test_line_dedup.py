@@ -36,7 +36,9 @@ def brute_force(rows):
 @pytest.mark.usefixtures("scattered")
 def test_only_the_earliest_occurrence_stays_even_of_a_line_in_every_document(spark):
     draw, pool = random.Random(1), [prose(seed, seed % 9) for seed in range(60)]
-    rows = [(doc_id, "\n".join([*draw.choices(pool, k=4), prose(99, 8), *draw.choices(pool, k=2)])) for doc_id in range(80)]
+    rows = [
+        (doc_id, "\n".join([*draw.choices(pool, k=4), prose(99, 8), *draw.choices(pool, k=2)])) for doc_id in range(80)
+    ]
     found = remove_repeated_units(documents(spark, rows)).select("doc_id", "text")
     assert in_order(found.collect()) == in_order(brute_force(rows))
 
@@ -47,12 +49,16 @@ def test_variants_of_a_line_go_and_their_original_offsets_are_told(spark):
     found = {row.doc_id: row for row in remove_repeated_units(documents(spark, rows)).collect()}
     assert [found[doc_id].text for doc_id in (1, 2, None)] == [rows[1][1], "é\nYes.\n", ""]
     assert [rows[0][1].encode()[start:end].decode() for start, end in found[2].removed_spans] == [f"{variant}\n", line]
-    assert in_order(later_occurrences(documents(spark, rows)).select("first_doc_id", "first_start").collect()) == [(1, 5)] * 3
+    assert in_order(
+        later_occurrences(documents(spark, rows)).select("first_doc_id", "first_start").collect()
+    ) == [(1, 5)] * 3
 
 
 def test_a_passage_inside_a_line_goes_from_its_first_whole_sentence_on_but_a_stock_phrase_stays(spark):
     first, rest, phrase = f"{prose(1, 8)}. ", f"{prose(2, 7)}! So. {prose(3, 7)}? ", "Thank you for reading this. "
-    rows = [(n, f"{prose(10 + n, 5)} {first}{rest}{prose(20 + n, 9)}. {phrase}{prose(30 + n, 9)}\nEnd") for n in range(2)]
+    rows = [
+        (n, f"{prose(10 + n, 5)} {first}{rest}{prose(20 + n, 9)}. {phrase}{prose(30 + n, 9)}\nEnd") for n in range(2)
+    ]
     found = remove_repeated_units(documents(spark, rows)).select("doc_id", "text")
     assert in_order(found.collect()) == [rows[0], (1, rows[1][1].replace(rest, ""))]
     whole_lines_only = remove_repeated_units(documents(spark, rows), passage_bytes=None)

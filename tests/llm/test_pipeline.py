@@ -15,7 +15,9 @@ ITEM, PASSAGE = prose(500, 20), prose(501, 60)
 
 
 def write_folder(spark, path, rows, labels, items) -> str:
-    documents(spark, rows).withColumn("n_chars", F.length("text").cast("long")).write.parquet(f"{path}/documents.parquet")
+    documents(spark, rows).withColumn("n_chars", F.length("text").cast("long")).write.parquet(
+        f"{path}/documents.parquet"
+    )
     small_table(spark, "doc_id bigint, quality int", labels).write.parquet(f"{path}/labels.parquet")
     small_table(spark, "item_id bigint, text string", items).write.parquet(f"{path}/benchmark.parquet")
     return str(path)
@@ -44,7 +46,9 @@ def test_every_stage_takes_out_its_cases_and_leaves_clean_documents_alone(spark,
         docs = written_out(stage(spark, docs, planted))
         after = {row.doc_id: row for row in docs.collect()}
         assert docs.dtypes == columns
-        changes.append({key: after[key].text if key in after else None for key in before if after.get(key) != before[key]})
+        changes.append(
+            {key: after[key].text if key in after else None for key in before if after.get(key) != before[key]}
+        )
     assert changes == [
         dict.fromkeys(range(0, 120, 4)),
         {201: None, 202: None},

@@ -56,7 +56,9 @@ def test_gradients_equal_finite_differences():
 
 def test_the_factors_learn_what_no_single_feature_tells():
     bits = np.random.default_rng(1).integers(0, 2, (400, 2))
-    rows, labels = SparseRows((bits + [0, 2]).ravel(), np.ones(800, np.float32), np.arange(401) * 2), bits.sum(axis=1) % 2
+    rows, labels = SparseRows(
+        (bits + [0, 2]).ravel(), np.ones(800, np.float32), np.arange(401) * 2
+    ), bits.sum(axis=1) % 2
     assert np.array_equal(fit_machine(rows, labels, 4, rank=4).probabilities(rows) > 0.5, labels)
     assert ((fit_machine(rows, labels, 4, rank=0).probabilities(rows) > 0.5) == labels).mean() < 0.8
 
@@ -73,7 +75,9 @@ def test_held_out_documents_are_told_apart_by_a_bounded_sample(spark, monkeypatc
     model = fit_quality_model(docs, labels_of(spark, [(n, int(n % 4 > 0)) for n in range(200)]), training_rows=120)
     assert fitted_on == [120]
     held_out = docs.where("doc_id >= 200")
-    assert in_order(keep_good_documents(held_out, model).collect()) == in_order(held_out.where("doc_id % 4 > 0").collect())
+    assert in_order(keep_good_documents(held_out, model).collect()) == in_order(
+        held_out.where("doc_id % 4 > 0").collect()
+    )
 
 
 def test_metadata_counts_where_the_texts_are_alike(spark):
@@ -95,5 +99,7 @@ def test_odd_rows_get_scores_that_depend_on_their_text_alone(spark):
 
 def test_without_labels_every_score_is_a_half(spark):
     model = fit_quality_model(documents(spark, []), labels_of(spark, []))
-    assert [row.score for row in with_quality_scores(documents(spark, [(1, "a b"), (2, None)]), model).collect()] == [0.5] * 2
+    assert [
+        row.score for row in with_quality_scores(documents(spark, [(1, "a b"), (2, None)]), model).collect()
+    ] == [0.5] * 2
     assert with_quality_scores(documents(spark, []), model).collect() == []

@@ -40,7 +40,9 @@ def test_each_standard_rule_catches_its_kind_of_text(spark):
         ("odd_word_length",): f"{text} {'x' * 1000}",
         ("many_symbols",): text + "#" * 11,
         ("shouting",): f"{text} {'X' * 300}",
-        ("few_stop_words",): " ".join(word for word in text.split() if len(word) > 4) + " " + prose(2, 200).replace(" ", "x "),
+        ("few_stop_words",): " ".join(
+            word for word in text.split() if len(word) > 4
+        ) + " " + prose(2, 200).replace(" ", "x "),
         ("duplicate_lines",): "\nMore\n".join(lines),
         ("bullet_list",): "\n".join(f" - {line}" for line in lines),
         ("cut_off_lines",): "... \n".join(lines),

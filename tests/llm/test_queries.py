@@ -75,9 +75,13 @@ def test_benchmark_contamination(spark, small, docs):
 def test_page_main_texts(spark, folder):
     def article(page):
         blocks = re.split("<p>|</h1>", re.search("<article>(.*)</article>", page, re.DOTALL)[1])
-        return "\n".join(filter(None, (" ".join(html.unescape(re.sub("<.*?>", "", block)).split()) for block in blocks)))
+        return "\n".join(
+            filter(None, (" ".join(html.unescape(re.sub("<.*?>", "", block)).split()) for block in blocks))
+        )
 
-    expected = [(*key, text := article(page), len(text)) for *key, page in table(folder, "pages", "page_id", "url", "html")]
+    expected = [
+        (*key, text := article(page), len(text)) for *key, page in table(folder, "pages", "page_id", "url", "html")
+    ]
     assert in_order(queries.page_main_texts(spark, folder).collect()) == in_order(expected)
 
 
