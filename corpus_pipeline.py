@@ -7,7 +7,6 @@ tables. All stages but the last return the columns that they were given.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from costloom.llm.decontamination import drop_contaminated
 from costloom.llm.documents import on_all_cores, read_table
