@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+from collections.abc import Callable
 from typing import Any
 
 from pyspark.sql import Column, DataFrame, Observation
@@ -15,11 +16,17 @@ def checkpointed(frame: DataFrame) -> DataFrame:
     return frame.checkpoint()
 
 
-def checkpointed_and_measured(frame: DataFrame, **measures: Column) -> tuple[DataFrame, dict[str, Any]]:
-    """Checkpoint ``frame`` and take whole-table aggregates in the same pass."""
+def _measuring(
+    keep: Callable[[DataFrame], DataFrame], frame: DataFrame, measures: dict[str, Column]
+) -> tuple[DataFrame, dict[str, Any]]:
     observation = Observation()
     observed = frame.observe(observation, *(measure.alias(name) for name, measure in measures.items()))
-    return checkpointed(observed), observation.get
+    return keep(observed), observation.get
+
+
+def checkpointed_and_measured(frame: DataFrame, **measures: Column) -> tuple[DataFrame, dict[str, Any]]:
+    """Checkpoint ``frame`` and take whole-table aggregates in the same pass."""
+    return _measuring(checkpointed, frame, measures)
 
 
 def written_out(frame: DataFrame) -> DataFrame:
@@ -28,3 +35,8 @@ def written_out(frame: DataFrame) -> DataFrame:
     path = f"{scratch_folder(spark)}/rows"
     frame.write.parquet(path)
     return spark.read.schema(frame.schema).parquet(path)
+
+
+def written_and_measured(frame: DataFrame, **measures: Column) -> tuple[DataFrame, dict[str, Any]]:
+    """Write ``frame`` out and take whole-table aggregates in the same pass."""
+    return _measuring(written_out, frame, measures)

@@ -8,7 +8,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from costloom.operators.ranking import top_rows
@@ -59,3 +59,22 @@ def merged(
         last = F.when(new[version] < old[version], old).otherwise(last)
     ends = pairs.select(first.alias("first"), last.alias("last"))
     return ends.select([f"first.{name}" if name in fixed else f"last.{name}" for name in stored.columns])
+
+
+def collapsed(
+    versions: DataFrame, key: Sequence[str], fixed: Sequence[str] = (), version: str | None = None
+) -> DataFrame:
+    """What ``merged`` would leave after one ``_load`` of rows after the other.
+
+    A load has one row per key, and perhaps one that is ``_withdrawn`` and ends all earlier versions.
+    """
+    of_key = Window.partitionBy(*key)
+    last_withdrawal = F.zeroifnull(F.max(F.when(F.col("_withdrawn"), F.col("_load"))).over(of_key))
+    is_alive = F.isnull("_withdrawn") & (F.col("_load") >= last_withdrawal)
+    alive = versions.withColumn("_alive", is_alive).where("_alive")
+    columns = [name for name in versions.columns if name not in ("_load", "_withdrawn")]
+    ends = alive.groupBy(*key).agg(
+        F.min_by(F.struct(*fixed), "_load").alias("first"),
+        F.max_by(F.struct(*columns), F.struct(version, "_load") if version else "_load").alias("last"),
+    )
+    return ends.select([f"first.{name}" if name in fixed else f"last.{name}" for name in columns])

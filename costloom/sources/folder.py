@@ -18,18 +18,14 @@ class Folder:
     def _at(self, name: str):
         return self._hadoop_path(f"{self.path}/{name}")
 
-    def exists(self) -> bool:
-        return self._files.exists(self._at(""))
+    def exists(self, name: str = "") -> bool:
+        """Whether the folder, or an entry below it, is there."""
+        return self._files.exists(self._at(name))
 
     def names(self, pattern: str = "*") -> list[str]:
         """Names of the entries that match a glob below the folder, sorted; none if the folder is absent."""
         return sorted(status.getPath().getName() for status in self._files.globStatus(self._at(pattern)) or ())
 
-    def last_name(self, pattern: str) -> str | None:
-        """The greatest of ``names(pattern)``, without fetching the others."""
-        found = self._files.globStatus(self._at(pattern))
-        return found[len(found) - 1].getPath().getName() if found else None
-
     def read_text(self, name: str) -> str:
         stream = self._files.open(self._at(name))
         try:

@@ -3,6 +3,9 @@
 Spark writes every change into new folders. One small manifest file then says which folders make
 up each table. A job that stops before its manifest appears has changed nothing, and frames read
 earlier stay valid, because no file is ever overwritten or removed.
+
+An upsert into a table that grows neither reads nor rewrites it. Its rows are kept as a revision,
+which readers apply and compaction folds in.
 """
 
 from __future__ import annotations
@@ -11,17 +14,16 @@ import json
 import threading
 import uuid
 from collections.abc import Collection, Iterable, Mapping, Sequence
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 from functools import partial
 
 from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from costloom.errors import StoreError
-from costloom.operators.frames import small_table
-from costloom.operators.joins import broadcast_within_limit, fits_broadcast, size_in_bytes
-from costloom.operators.lineage import checkpointed_and_measured
-from costloom.operators.versions import merged, split_by_keys
+from costloom.operators.frames import small_table, union_all
+from costloom.operators.joins import broadcast_within_limit, size_in_bytes
+from costloom.operators.versions import collapsed, merged, split_by_keys
 from costloom.session import scratch_folder, side_by_side
 from costloom.sources.folder import Folder
 from costloom.sources.table import Table
@@ -48,25 +50,41 @@ class Replace:
 
 @dataclass(frozen=True)
 class Upsert:
-    """Merge in rows that are unique in the table's key; see ``operators.versions.merged``."""
+    """Merge in rows that are unique in the table's key; see ``operators.versions.merged``.
+
+    Stored rows with the keys in ``withdrawn`` are removed first.
+    """
 
     table: Table
     rows: DataFrame
     fixed: Sequence[str] = ()
     version: str | None = None
+    withdrawn: DataFrame | None = None
+
+    @property
+    def rule(self) -> dict:
+        return {"fixed": list(self.fixed), "version": self.version}
+
 
-    def applied_to(self, stored: DataFrame, incoming: DataFrame) -> DataFrame:
-        return merged(stored, incoming, self.table.key, self.fixed, self.version)
+@dataclass(frozen=True)
+class Fold:
+    """Apply a table's revisions for good. Only the years that they touch are rewritten."""
+
+    table: Table
 
 
-Change = Append | Replace | Upsert
+Change = Append | Replace | Upsert | Fold
 
 
 @dataclass(frozen=True)
-class _Written:
-    added: Sequence[str]
-    retired: Sequence[str]
-    row_count: int
+class Written:
+    """A change whose files are in place, but which no reader sees until it is committed."""
+
+    change: Change
+    added: Sequence[str] = ()
+    retired: Sequence[str] = ()
+    row_count: int = 0
+    key_bytes: int = 0
 
 
 class Store:
@@ -85,11 +103,15 @@ class Store:
         return cls(spark, scratch_folder(spark))
 
     def refresh(self) -> None:
-        """See what other jobs have committed since."""
-        name = self._folder.last_name("_manifests/[0-9]*.json")
-        version = int(name.removesuffix(".json")) if name else 0
+        """See what other jobs have committed since. Versions have no gaps, so few of them need to be probed."""
+        version, step = self.version, 1
+        while step:
+            if self._folder.exists(_manifest(version + step)):
+                version, step = version + step, 2 * step
+            else:
+                step //= 2
         if version > self.version:
-            self._tables, self.version = json.loads(self._folder.read_text(f"_manifests/{name}")), version
+            self._tables, self.version = json.loads(self._folder.read_text(_manifest(version))), version
 
     def has(self, table: Table) -> bool:
         return table.name in self._tables
@@ -106,20 +128,34 @@ class Store:
             raise StoreError(f"{table.name} is not filed by year")
         return [folder for folder in folders if folder.endswith(tuple(f"/year={year}" for year in years))]
 
+    def revisions(self, table: Table) -> list[dict]:
+        """The table's upserts that are not folded in yet, oldest first."""
+        return self._tables.get(table.name, {}).get("revisions", [])
+
     def read(self, table: Table, years: Collection[int] | None = None) -> DataFrame:
-        """The table, or some years of it. Columns that older files lack are null."""
-        paths = [f"{self.root}/{folder}" for folder in self.folders(table, years)]
-        if not paths:
-            return small_table(self.spark, table.ddl)
-        return self.spark.read.schema(table.ddl).parquet(*paths)
+        """The table, or some years of it. Columns that older files lack are null.
+
+        While the revised keys are few enough to broadcast, no other row is shuffled.
+        """
+        rows = self._scan(table.ddl, self.folders(table, years))
+        if not (revisions := self.revisions(table)):
+            return rows
+        _, untouched = split_by_keys(rows, self._revised_keys(table, revisions))
+        current = collapsed(self._versions(table, revisions), table.key, **revisions[-1]["rule"])
+        return untouched.unionByName(current if years is None else current.where(table.year().isin(list(years))))
+
+    def rows_of(self, written: Written) -> DataFrame:
+        """The rows of a change that is written but not yet committed."""
+        return self._scan(written.change.table.ddl, written.added)
 
     def retired_folders(self) -> list[str]:
         """The folders that no table uses any more. They can be removed while no job or reader is running."""
         retired = []
         for name, entry in self._tables.items():
+            used = {*entry["folders"], *_folders_of(entry.get("revisions", []))}
             for write in self._folder.names(f"{name}/*"):
-                years = [f"{name}/{write}/{year}" for year in self._folder.names(f"{name}/{write}/year=*")]
-                retired += sorted(set(years or [f"{name}/{write}"]) - set(entry["folders"]))
+                parts = [f"{name}/{write}/{part}" for part in self._folder.names(f"{name}/{write}/*=*")]
+                retired += sorted(set(parts or [f"{name}/{write}"]) - used)
         return retired
 
     def upgrade(self, tables: Iterable[Table]) -> dict[str, list[str]]:
@@ -132,80 +168,124 @@ class Store:
                 if not recorded.items() <= table.columns.items():
                     raise StoreError(f"{table.name}: an upgrade can add columns, but not drop or retype any")
                 if absent := [name for name in table.columns if name not in recorded]:
-                    entries[table], added[table.name] = self.folders(table), absent
+                    entries[table], added[table.name] = self._contents(table), absent
             if entries:
                 self._publish(entries)
             return added
 
-    def commit(self, *changes: Change) -> dict[str, int]:
+    def commit(self, *changes: Change | Written) -> dict[str, int]:
         """Apply changes to different tables as one step. Returns the number of rows written per table."""
-        if len({change.table.name for change in changes}) < len(changes):
+        ready = [change for change in changes if isinstance(change, Written)]
+        due = [change for change in changes if not isinstance(change, Written)]
+        tables = [change.table for change in (*due, *(written.change for written in ready))]
+        if len({table.name for table in tables}) < len(tables):
             raise StoreError("A commit takes one change per table")
-        for table in (change.table for change in changes):
+        for table in tables:
             if self.has(table) and self._tables[table.name]["columns"] != table.columns:
                 raise StoreError(f"{table.name} is stored in another layout; upgrade the store first")
 
-        seen = {change.table: self.folders(change.table) for change in changes if not isinstance(change, Append)}
-        writes = side_by_side(self.spark, *(partial(self._write, change) for change in changes))
-        written = {change.table: write for change, write in zip(changes, writes)}
+        seen = {change.table: self._contents(change.table) for change in due if _depends_on_stored_rows(change)}
+        writes = [*ready, *side_by_side(self.spark, *(partial(self.write, change) for change in due))]
         with _PUBLISHING:
             self.refresh()
-            if overtaken := [table.name for table, folders in seen.items() if folders != self.folders(table)]:
+            if overtaken := [table.name for table, contents in seen.items() if contents != self._contents(table)]:
                 raise StoreError(f"Another job changed {', '.join(overtaken)} meanwhile; run this one again")
-            self._publish(
-                {
-                    table: sorted({*self.folders(table), *write.added} - set(write.retired))
-                    for table, write in written.items()
-                }
-            )
-        return {table.name: write.row_count for table, write in written.items()}
-
-    def _write(self, change: Change) -> _Written:
+            self._publish({written.change.table: self._contents_after(written) for written in writes})
+        return {written.change.table.name: written.row_count for written in writes}
+
+    def write(self, change: Change) -> Written:
+        """Write a change's files ahead of its commit, so that the commit's other changes can read them."""
         table = change.table
         match change:
-            case Upsert():
-                return self._write(self._as_replacement(change))
-            case Replace():
-                retired = self.folders(table, change.years)
             case Append():
-                retired = []
-        if change.rows is None:
-            return _Written([], retired, 0)
-
-        target, counted = f"{table.name}/{uuid.uuid4().hex}", Observation()
-        rows = table.typed(change.rows).observe(counted, F.count("*").alias("row_count"))
-        if table.year_from is None:
-            rows.write.parquet(f"{self.root}/{target}")
-            added = [target] if counted.get["row_count"] else []
+                return self._written(change, table.typed(change.rows))
+            case Replace():
+                written = Written(change) if change.rows is None else self._written(change, table.typed(change.rows))
+                return replace(written, retired=self.folders(table, change.years))
+            case Fold():
+                years = None if table.year_from is None else self._revised_years(table)
+                return replace(self.write(Replace(table, self.read(table, years), years)), change=change)
+            case Upsert() if table.grows:
+                rows = table.typed(change.rows)
+                if change.withdrawn is not None and not self.is_empty(table):
+                    rows = union_all([rows, change.withdrawn.select(*table.key, F.lit(True).alias("_withdrawn"))])
+                return self._written(change, rows, filed=self.is_empty(table) or table.year_from is None)
+            case Upsert():
+                rows = table.typed(change.rows)
+                if not self.is_empty(table):
+                    stored = self.read(table)
+                    if change.withdrawn is not None:
+                        _, stored = split_by_keys(stored, change.withdrawn.select(*table.key))
+                    rows = merged(stored, rows, table.key, **change.rule)
+                return self.write(Replace(table, rows))
+
+    def _written(self, change: Change, rows: DataFrame, filed: bool = True) -> Written:
+        table, measured = change.table, Observation()
+        target = f"{table.name}/{uuid.uuid4().hex}"
+        key_bytes = size_in_bytes(table.key) if isinstance(change, Upsert) else F.lit(0)
+        rows = rows.observe(measured, F.count("*").alias("row_count"), key_bytes.alias("key_bytes"))
+        if filed and (filing := table.filing()):
+            rows.withColumns(filing).write.partitionBy(*filing).parquet(f"{self.root}/{target}")
+            added = [f"{target}/{name}" for name in self._folder.names(f"{target}/*=*")]
         else:
-            rows.withColumn("year", table.year()).write.partitionBy("year").parquet(f"{self.root}/{target}")
-            added = [f"{target}/{name}" for name in self._folder.names(f"{target}/year=*")]
-        return _Written(added, retired, counted.get["row_count"])
-
-    def _as_replacement(self, upsert: Upsert) -> Replace:
-        """In a table that is filed by year, an upsert rewrites only the years that hold one of its keys.
-
-        If the keys are few enough to broadcast, the other rows of those years are copied without a shuffle.
-        """
-        table, rows = upsert.table, upsert.table.typed(upsert.rows)
-        if self.is_empty(table):
-            return Replace(table, rows)
-        if table.year_from is None:
-            return Replace(table, upsert.applied_to(self.read(table), rows))
-
-        rows, measured = checkpointed_and_measured(rows, key_size=size_in_bytes(table.key))
-        keys = broadcast_within_limit(rows.select(*table.key), measured["key_size"])
-        revised, _ = split_by_keys(self.read(table), keys)
-        years = [year for (year,) in revised.select(table.year()).distinct().collect()]
-        if not years:
-            return Replace(table, rows, years)
-        if not fits_broadcast(measured["key_size"]):
-            return Replace(table, upsert.applied_to(self.read(table, years), rows), years)
-        revised, untouched = split_by_keys(self.read(table, years), keys)
-        return Replace(table, untouched.unionByName(upsert.applied_to(revised, rows)), years)
-
-    def _publish(self, folders: Mapping[Table, Sequence[str]]) -> None:
-        changed = {table.name: {"columns": dict(table.columns), "folders": held} for table, held in folders.items()}
+            rows.write.parquet(f"{self.root}/{target}")
+            added = [target] if measured.get["row_count"] else []
+        return Written(change, added, **measured.get)
+
+    def _scan(self, columns: str, folders: Sequence[str]) -> DataFrame:
+        if not folders:
+            return small_table(self.spark, columns)
+        return self.spark.read.schema(columns).parquet(*(f"{self.root}/{folder}" for folder in folders))
+
+    def _revised_keys(self, table: Table, revisions: list[dict]) -> DataFrame:
+        keys = self._scan(table.ddl, _folders_of(revisions)).select(*table.key)
+        return broadcast_within_limit(keys, sum(revision["key_bytes"] for revision in revisions))
+
+    def _versions(self, table: Table, revisions: list[dict]) -> DataFrame:
+        """Every version of the revised keys, with the number of the ``_load`` that brought it."""
+        numbers = [(revision["folders"][0].split("/")[1], number) for number, revision in enumerate(revisions, 1)]
+        write = F.regexp_extract("_metadata.file_path", r"([0-9a-f]{32})(/\w+=[^/]*)?/[^/]+$", 1)
+        later = self._scan(f"{table.ddl}, _withdrawn boolean", _folders_of(revisions)).withColumn("_write", write)
+        later = later.join(F.broadcast(small_table(self.spark, "_write string, _load int", numbers)), "_write")
+        first, _ = split_by_keys(self._scan(table.ddl, self.folders(table)), self._revised_keys(table, revisions))
+        return union_all([first.withColumn("_load", F.lit(0)), later.drop("_write")])
+
+    def _revised_years(self, table: Table) -> list[int]:
+        if not (revisions := self.revisions(table)):
+            return []
+        return [year for (year,) in self._versions(table, revisions).select(table.year()).dropna().distinct().collect()]
+
+    def _contents(self, table: Table) -> dict:
+        return {"folders": self.folders(table), "revisions": self.revisions(table)}
+
+    def _contents_after(self, written: Written) -> dict:
+        change = written.change
+        folders, revisions = self.folders(change.table), self.revisions(change.table)
+        if isinstance(change, Upsert) and folders:
+            if revisions and revisions[-1]["rule"] != change.rule:
+                raise StoreError(f"{change.table.name} has revisions under another rule; compact it first")
+            revision = {"folders": written.added, "key_bytes": written.key_bytes, "rule": change.rule}
+            return {"folders": folders, "revisions": [*revisions, revision] if written.added else revisions}
+        if isinstance(change, Replace) and change.years is not None and revisions:
+            raise StoreError(f"{change.table.name} has revisions that may cross years; compact it first")
+        folders = sorted({*folders, *written.added} - set(written.retired))
+        return {"folders": folders, "revisions": revisions if isinstance(change, Append) else []}
+
+    def _publish(self, contents: Mapping[Table, dict]) -> None:
+        changed = {table.name: {"columns": dict(table.columns), **held} for table, held in contents.items()}
         tables = {**self._tables, **changed}
-        self._folder.publish_text(f"_manifests/{self.version + 1:010d}.json", json.dumps(tables, indent=1))
+        self._folder.publish_text(_manifest(self.version + 1), json.dumps(tables, indent=1))
         self._tables, self.version = tables, self.version + 1
+
+
+def _manifest(version: int) -> str:
+    return f"_manifests/{version:010d}.json"
+
+
+def _folders_of(revisions: list[dict]) -> list[str]:
+    return [folder for revision in revisions for folder in revision["folders"]]
+
+
+def _depends_on_stored_rows(change: Change) -> bool:
+    is_blind_upsert = isinstance(change, Upsert) and change.table.grows and change.withdrawn is None
+    return not (isinstance(change, Append) or is_blind_upsert)

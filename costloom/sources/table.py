@@ -19,12 +19,16 @@ class Table:
     """A table with the columns of ``ddl``.
 
     With ``year_from``, a column whose values begin with a year, the store files its rows by year.
+    With ``split_by`` it keeps that column's few values in separate files, so that a scan for one
+    skips the others. A table that ``grows`` with the books is never rewritten by an upsert.
     """
 
     name: str
     ddl: str
     key: Sequence[str] = ()
     year_from: str | None = None
+    split_by: str | None = None
+    grows: bool = False
 
     @cached_property
     def schema(self) -> StructType:
@@ -38,6 +42,12 @@ class Table:
     def year(self) -> Column:
         return year_of(F.col(self.year_from).cast("string"))
 
+    def filing(self) -> dict[str, Column]:
+        """What the subfolders of a write are named by, if anything."""
+        if self.year_from:
+            return {"year": self.year()}
+        return {"part": F.col(self.split_by)} if self.split_by else {}
+
     def typed(self, rows: DataFrame) -> DataFrame:
         """Exactly the table's columns, in its order and types; ``rows`` must have them all."""
         require_columns(rows, self.columns, f"The input for {self.name}")

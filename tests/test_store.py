@@ -1,5 +1,6 @@
 from __future__ import annotations
 
+import random
 from dataclasses import replace
 from pathlib import Path
 
@@ -10,12 +11,12 @@ from costloom.errors import SPARK_ERRORS, StoreError
 from costloom.operators import joins
 from costloom.operators.frames import small_table
 from costloom.plans.maintenance import compact
-from costloom.sources.store import Append, Replace, Store, Upsert
+from costloom.sources.store import Append, Fold, Replace, Store, Upsert
 from costloom.sources.table import Table
 from tests.support import rows_of
 
 NOTES = Table("notes", "id int, text string", key=("id",))
-SALES = Table("sales", "id int, sold_in int, amount int, version int", key=("id",), year_from="sold_in")
+SALES = Table("sales", "id int, sold_in int, amount int, version int", key=("id",), year_from="sold_in", grows=True)
 
 
 def rows(store: Store, table: Table, *values: tuple):
@@ -35,16 +36,54 @@ def test_upserts_treat_null_keys_as_equal_and_null_values_as_values(store):
 
 
 @pytest.mark.parametrize("broadcast_limit", [joins.BROADCAST_LIMIT_BYTES, -1], ids=["few keys", "many keys"])
-def test_an_upsert_honours_fixed_columns_and_versions_and_rewrites_only_touched_years(
-    store, monkeypatch, broadcast_limit
-):
+def test_an_upsert_honours_fixed_columns_and_versions_and_rewrites_nothing(store, monkeypatch, broadcast_limit):
     monkeypatch.setattr(joins, "BROADCAST_LIMIT_BYTES", broadcast_limit)
     store.commit(Upsert(SALES, rows(store, SALES, (1, 2023, 10, 5), (2, 2024, 20, 5), (3, 2024, 30, 5))))
-    untouched = store.folders(SALES, [2023])
+    untouched = store.folders(SALES)
     revisions = rows(store, SALES, (2, 2025, 21, 6), (3, 2024, 31, 4), (4, 2023, 40, 1))
     store.commit(Upsert(SALES, revisions, fixed=["sold_in"], version="version"))
     assert rows_of(store.read(SALES)) == [(1, 2023, 10, 5), (2, 2024, 21, 6), (3, 2024, 30, 5), (4, 2023, 40, 1)]
-    assert set(untouched) < set(store.folders(SALES, [2023]))
+    assert rows_of(store.read(SALES, [2024]), "id") == [(2,), (3,)]
+    assert store.folders(SALES) == untouched
+
+
+def test_an_upsert_writes_what_arrives_and_a_fold_only_the_years_it_touched(spark, store):
+    def sales(count: int, amount: int):
+        return spark.range(count).selectExpr(
+            "int(id)", "int(2020 + id DIV 3000) AS sold_in", f"{amount} AS amount", "1 AS version"
+        )
+
+    def stored_rows() -> int:
+        return spark.read.option("recursiveFileLookup", True).parquet(f"{store.root}/sales").count()
+
+    store.commit(Upsert(SALES, sales(12_000, 1)))
+    for amount in (2, 3, 4):
+        assert store.commit(Upsert(SALES, sales(200, amount))) == {"sales": 200}
+    assert stored_rows() == 12_600
+    expected = [(1, 11_800), (4, 200)]
+    assert rows_of(Store(spark, store.root).read(SALES).groupBy("amount").count()) == expected
+    with pytest.raises(StoreError, match="compact"):
+        store.commit(Replace(SALES, years=[2021]))
+    assert store.commit(Fold(SALES)) == {"sales": 3000} and store.revisions(SALES) == []
+    assert rows_of(store.read(SALES).groupBy("amount").count()) == expected
+
+
+@pytest.mark.parametrize("table", [SALES, replace(SALES, grows=False)], ids=["as revisions", "rewritten"])
+def test_any_series_of_upserts_and_withdrawals_equals_a_dictionary(store, table):
+    draw, expected = random.Random(5), {}
+    for step in range(5):
+        incoming = [(key, draw.randint(2023, 2025), step, draw.randint(1, 3)) for key in draw.sample(range(30), 12)]
+        withdrawn = draw.sample(range(30), 5)
+        for key in withdrawn:
+            expected.pop(key, None)
+        for key, year, amount, version in incoming:
+            old = expected.get(key, (key, year, amount, version))
+            expected[key] = old if version < old[3] else (key, old[1], amount, version)
+        keys = small_table(store.spark, "id int", [[key] for key in withdrawn])
+        store.commit(Upsert(table, rows(store, table, *incoming), ["sold_in"], "version", keys))
+    assert rows_of(store.read(table)) == sorted(expected.values())
+    compact(store, table, 2024)
+    assert rows_of(store.read(table)) == sorted(expected.values()) and not store.revisions(table)
 
 
 def test_new_keys_are_added_without_rewriting_a_stored_file(store):
