@@ -6,7 +6,7 @@ import json
 from collections.abc import Iterable, Sequence
 from functools import reduce
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
@@ -51,3 +51,8 @@ def require_columns(frame: DataFrame, names: Iterable[str], source: str) -> None
     missing = sorted({name.lower() for name in names} - {name.lower() for name in frame.columns})
     if missing:
         raise SourceError(f"{source} lacks required columns: {', '.join(missing)}")
+
+
+def layout_faults(lines: DataFrame) -> dict[str, Column]:
+    """The fault of a CSV line with more cells than its header, whose values may all be in the wrong columns."""
+    return {"SURPLUS_CELLS": F.col("has_surplus_cells")} if "has_surplus_cells" in lines.columns else {}

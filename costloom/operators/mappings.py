@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from costloom.functions.columns import first_that_applies, holds
 from costloom.functions.text import cleaned_or, is_blank
+from costloom.operators.frames import layout_faults
 from costloom.operators.joins import broadcast_if_small
 from costloom.operators.versions import latest
 
@@ -54,6 +55,7 @@ def checked_mappings(lines: DataFrame) -> DataFrame:
         }
     )
     faults = {
+        **layout_faults(lines),
         "MISSING_SOURCE": is_blank("source_system") | is_blank("company_code"),
         "MISSING_MATCH_FIELD": is_blank(_exact_code(kind)),
         "MISSING_TARGET": is_blank("target_code"),

@@ -9,6 +9,7 @@ from costloom.functions.columns import first_that_applies, holds
 from costloom.functions.numbers import double
 from costloom.functions.periods import year_end
 from costloom.functions.text import folded, is_blank, null_if_empty, trimmed
+from costloom.operators.frames import layout_faults
 from costloom.operators.versions import latest
 
 RATE_KEY = ("rate_date", "from_currency", "to_currency", "provider")
@@ -18,9 +19,10 @@ DEFAULT_PROVIDER = "MANUAL_CSV"
 ESTIMATE_FLAGS = ("1", "true", "TRUE")
 
 
-def _fault() -> Column:
+def _fault(quotes: DataFrame) -> Column:
     return first_that_applies(
         {
+            **layout_faults(quotes),
             "MISSING_DATE": F.isnull("rate_date"),
             "MISSING_CURRENCY": is_blank("from_currency") | is_blank("to_currency"),
             "BAD_RATE": ~holds(F.col("rate") > 0),
@@ -30,7 +32,7 @@ def _fault() -> Column:
 
 def refused_quotes(quotes: DataFrame) -> DataFrame:
     """The lines that cannot be used, each with its ``fault``."""
-    return quotes.withColumn("fault", _fault()).where("fault IS NOT NULL")
+    return quotes.withColumn("fault", _fault(quotes)).where("fault IS NOT NULL")
 
 
 def current_rates(quotes: DataFrame, load_no: int = 0) -> DataFrame:
@@ -39,7 +41,7 @@ def current_rates(quotes: DataFrame, load_no: int = 0) -> DataFrame:
     ``load_no`` and ``line_no`` together give the order of loading, which decides between
     providers that quote the same day.
     """
-    usable = quotes.where(_fault().isNull()).select(
+    usable = quotes.where(_fault(quotes).isNull()).select(
         "rate_date",
         folded("from_currency").alias("from_currency"),
         folded("to_currency").alias("to_currency"),

@@ -6,67 +6,127 @@ any order and with optional ones left out, so here each file's header is looked
 
 from __future__ import annotations
 
-from collections.abc import Mapping, Sequence
+import re
+from collections.abc import Collection, Mapping, Sequence
+from concurrent.futures import ThreadPoolExecutor
+from urllib.parse import unquote
 
+from pyspark import inheritable_thread_target
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from costloom.errors import SourceError
+from costloom.functions.columns import holds
+from costloom.operators.frames import small_table
 from costloom.operators.joins import broadcast_within_limit, size_in_bytes
 from costloom.operators.lineage import checkpointed_and_measured
 from costloom.operators.ranking import numbered_in_ranges
 
 Paths = str | list[str]
 
-# Quoting as in RFC 4180: quotes are doubled, and quoted values may hold line breaks.
-_DIALECT = {"quote": '"', "escape": '"', "multiLine": True}
+# A file above this size has its header read on its own. Smaller ones are cheaper to read whole, in one job.
+LARGE_FILE_BYTES = 8 * 1024 * 1024
+
+_HEADERS_AT_ONCE = 32
+
+# Quoting as in RFC 4180: quotes are doubled.
+_DIALECT = {"quote": '"', "escape": '"', "columnNameOfCorruptRecord": "uneven_record"}
 
 # Unlike the text reader, the CSV reader decodes any encoding. These options make it return whole lines.
 _WHOLE_LINES = {"schema": "line string", "sep": "\x1f", "quote": "", "multiLine": True}
 
 _UNQUOTED_COMMA = r',(?=(?:[^"]*"[^"]*")*[^"]*$)'
 _AROUND_A_NAME = ' "\N{BYTE ORDER MARK}'
+_GLOB_CHARACTER = re.compile(r"[*?\[\]{}\\]")
 
 
 def _located(records: DataFrame) -> DataFrame:
     return records.withColumns({"file_name": F.col("_metadata.file_path"), "row_id": F.monotonically_increasing_id()})
 
 
-def _headers(spark: SparkSession, paths: Paths, encoding: str) -> DataFrame:
-    """Each file's ``header``: the lower-case names on its first line."""
-    names = F.split(F.lower(F.min_by("line", "row_id")), _UNQUOTED_COMMA)
-    header = F.transform(names, lambda name: F.btrim(name, F.lit(_AROUND_A_NAME)))
-    lines = _located(spark.read.csv(paths, encoding=encoding, **_WHOLE_LINES))
-    return lines.groupBy("file_name").agg(header.alias("header"))
+def _first_lines(spark: SparkSession, paths: Paths, encoding: str) -> DataFrame:
+    """The first ``line`` of every file that has one. Of a large file nothing more is read."""
+
+    def first_line(file_name: str) -> tuple[str, str | None]:
+        path = _GLOB_CHARACTER.sub(r"\\\g<0>", unquote(file_name))
+        row = spark.read.csv(path, encoding=encoding, **_WHOLE_LINES).first()
+        return file_name, row and row.line
+
+    is_large = F.col("_metadata.file_size") > LARGE_FILE_BYTES
+    lines = _located(spark.read.csv(paths, encoding=encoding, **_WHOLE_LINES).where(~is_large))
+    large_files = spark.read.format("binaryFile").load(paths).where(is_large).select("_metadata.file_path").collect()
+    with ThreadPoolExecutor(_HEADERS_AT_ONCE) as pool:
+        of_large = list(pool.map(inheritable_thread_target(spark)(first_line), (name for (name,) in large_files)))
+    of_small = lines.groupBy("file_name").agg(F.min_by("line", "row_id").alias("line"))
+    return of_small.unionByName(small_table(spark, "file_name string, line string", of_large).dropna())
 
 
 def _position_in_header(names: Sequence[str]) -> Column:
     return F.coalesce(*(F.nullifzero(F.array_position("header", name.lower())) for name in names)).cast("int")
 
 
+def _has_surplus_cells() -> Column:
+    """True where a value stands beyond the header's last column, as after an unquoted ``1,250.75``."""
+    unquoted = F.regexp_replace("uneven_record", '"[^"]*"', "x")
+    filled_cells = F.regexp_count(F.regexp_replace(unquoted, r"[,\s]+\z", ""), F.lit(",")) + 1
+    beyond = F.slice("cells", F.col("width") + 1, F.size("cells"))
+    return holds(filled_cells > F.col("width")) | (F.size(F.array_compact(beyond)) > 0)
+
+
 def read_csv(
-    spark: SparkSession, paths: Paths, columns: Mapping[str, Sequence[str]], encoding: str = "UTF-8"
+    spark: SparkSession,
+    paths: Paths,
+    columns: Mapping[str, Sequence[str]],
+    required: Collection[str] = (),
+    encoding: str = "UTF-8",
+    line_breaks: bool = True,
 ) -> DataFrame:
-    """The rows of CSV files, with their ``file_name`` and a ``row_id`` that ascends within each file.
+    """The rows of CSV files, with their ``file_name``, a ``row_id`` and whether a row ``has_surplus_cells``.
 
     ``columns`` gives, for each column wanted, the other names a header may use for it. Names
-    compare ignoring case, and a byte-order mark is ignored. A column that a file lacks is null.
+    compare ignoring case, and a byte-order mark is ignored. A column that a file lacks is null,
+    unless it is ``required``: then ``SourceError`` is raised before any row is read.
+
+    While quoted values may hold ``line_breaks``, one task reads each file and ``row_id`` ascends
+    within it. Without them, large files are split between tasks.
     """
+    header = F.transform(F.split(F.lower("line"), _UNQUOTED_COMMA), lambda name: F.btrim(name, F.lit(_AROUND_A_NAME)))
     positions = F.struct([_position_in_header([column, *others]).alias(column) for column, others in columns.items()])
+    headers = _first_lines(spark, paths, encoding).withColumn("header", header)
+    lacking = {name: F.when(F.isnull(f"at.{name}"), F.col("file_name")) for name in required}
     layouts, measured = checkpointed_and_measured(
-        _headers(spark, paths, encoding).select("file_name", F.size("header").alias("width"), positions.alias("at")),
+        headers.select("file_name", F.size("header").alias("width"), positions.alias("at")),
         width=F.max("width"),
         size=size_in_bytes(),
+        **{f"files_without_{name}": F.count(files) for name, files in lacking.items()},
+        **{f"first_without_{name}": F.min(files) for name, files in lacking.items()},
     )
+    complaints = [
+        f"{count} without {' or '.join([*columns[name], name])}, first {measured[f'first_without_{name}']}"
+        for name in required
+        if (count := measured[f"files_without_{name}"])
+    ]
+    if complaints:
+        raise SourceError(f"Files lack required comma-separated headers: {'; '.join(complaints)}")
+
     cells = [f"cell_{index}" for index in range(measured["width"] or 1)]
-    schema = ", ".join(f"{cell} string" for cell in cells)
+    schema = ", ".join(f"{cell} string" for cell in [*cells, "uneven_record"])
     return (
-        _located(spark.read.csv(paths, schema, header=True, encoding=encoding, **_DIALECT))
+        _located(spark.read.csv(paths, schema, header=True, encoding=encoding, multiLine=line_breaks, **_DIALECT))
         .withColumn("cells", F.array(cells))
         .join(broadcast_within_limit(layouts, measured["size"]), "file_name")
-        .select("file_name", "row_id", *(F.element_at("cells", F.col(f"at.{name}")).alias(name) for name in columns))
+        .select(
+            "file_name",
+            "row_id",
+            _has_surplus_cells().alias("has_surplus_cells"),
+            *(F.element_at("cells", F.col(f"at.{name}")).alias(name) for name in columns),
+        )
     )
 
 
-def read_lines(spark: SparkSession, paths: Paths, columns: Mapping[str, Sequence[str]]) -> DataFrame:
+def read_lines(
+    spark: SparkSession, paths: Paths, columns: Mapping[str, Sequence[str]], required: Collection[str] = ()
+) -> DataFrame:
     """Like ``read_csv`` for UTF-8, with a ``line_no`` that counts through the files in the order of their paths."""
-    return numbered_in_ranges(read_csv(spark, paths, columns), [], ["file_name", "row_id"], "line_no").drop("row_id")
+    rows = read_csv(spark, paths, columns, required)
+    return numbered_in_ranges(rows, [], ["file_name", "row_id"], "line_no").drop("row_id")
