@@ -359,11 +359,16 @@ LABELLED_CENTRE_INDICATORS = f"""
 
 PRICE_AND_VOLUME_EFFECTS = statement(
     """
-    SELECT service_code, this.reporting_year, prior.revenue AS previous_revenue,
-        if(this.volume > 0 AND prior.volume > 0, (this.volume - prior.volume) * prior.price, NULL) AS volume_effect,
-        if(this.volume > 0 AND prior.volume > 0, (this.price - prior.price) * this.volume, NULL) AS price_effect,
-        this.revenue
-    FROM annual this JOIN annual prior USING (service_code) WHERE prior.reporting_year = this.reporting_year - 1
+    SELECT s.service_code, y::INT AS reporting_year, coalesce(prior.revenue, 0) AS previous_revenue,
+        if(this.volume > 0 AND prior.volume > 0, (this.volume - prior.volume) * prior.price, 0) AS volume_effect,
+        if(this.volume > 0 AND prior.volume > 0, (this.price - prior.price) * this.volume, 0) AS price_effect,
+        if(this.volume > 0 AND prior.volume > 0, 0, coalesce(this.revenue, 0) - previous_revenue) AS unexplained_effect,
+        coalesce(this.revenue, 0) AS revenue
+    FROM (SELECT DISTINCT service_code FROM annual) s
+    CROSS JOIN (SELECT unnest(generate_series(min(reporting_year) + 1, max(reporting_year))) AS y FROM annual)
+    LEFT JOIN annual this ON this.service_code = s.service_code AND this.reporting_year = y
+    LEFT JOIN annual prior ON prior.service_code = s.service_code AND prior.reporting_year = y - 1
+    WHERE coalesce(this.revenue, prior.revenue) IS NOT NULL
     """,
     annual=f"""
         SELECT *, revenue / nullif(volume, 0) AS price FROM (

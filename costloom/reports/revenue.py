@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from costloom.functions.columns import ColumnOrName
 from costloom.functions.numbers import double, money, percent, percent_or_zero, ratio, total, totals_of
 from costloom.functions.periods import reporting_year
+from costloom.operators.frames import union_all
 from costloom.operators.lineage import checkpointed
 from costloom.operators.ranking import top_rows
 from costloom.quality.reconciliation import warn_if_apart
@@ -112,13 +113,15 @@ def revenue_headlines(summary: DataFrame) -> DataFrame:
 
 
 def price_volume_bridge(facts: DataFrame) -> DataFrame:
-    """Each service's change in revenue from the year before, split into a volume and a price effect.
+    """Each service's change in revenue from the year before, split into three effects that add up to it.
 
     The volume effect values the change in activity at last year's revenue per unit, and the price
-    effect is the rest. Both are null unless there was activity in both years.
+    effect is the rest. Without activity in both years the whole change is unexplained. A year in
+    which a service has no facts counts as 0, so services that start, pause or stop have their rows.
+    Only the first year of all facts has none, having nothing to be compared with.
     """
-    kind, amount = F.col("fact_type"), F.col("amount")
-    annual = (
+    kind, amount, year = F.col("fact_type"), F.col("amount"), F.col("reporting_year")
+    annual = checkpointed(
         facts.where(kind.isin("REVENUE", "VOLUME"))
         .groupBy(F.col("entity_code").alias("service_code"), reporting_year())
         .agg(
@@ -126,17 +129,25 @@ def price_volume_bridge(facts: DataFrame) -> DataFrame:
             total(F.when(kind == "VOLUME", amount)).alias("volume"),
         )
     )
-    before = F.lag(F.struct("*")).over(Window.partitionBy("service_code").orderBy("reporting_year"))
-    paired = annual.withColumn("before", before).where("before.reporting_year = reporting_year - 1")
+    carried = annual.withColumnsRenamed({"revenue": "previous_revenue", "volume": "previous_volume"})
+    first_year, last_year = (annual.agg(bound(year)).scalar() for bound in (F.min, F.max))
+    paired = (
+        union_all([annual, carried.withColumn("reporting_year", year + 1)])
+        .where((year > first_year) & (year <= last_year))
+        .groupBy("service_code", "reporting_year")
+        .agg(*totals_of("revenue", "volume", "previous_revenue", "previous_volume"))
+    )
 
-    growth = ratio(F.col("volume") - F.col("before.volume"), "before.volume")
-    volume_effect = money(F.when(F.least("volume", "before.volume") > 0, double("before.revenue") * growth))
+    change, is_explained = F.col("revenue") - F.col("previous_revenue"), F.least("volume", "previous_volume") > 0
+    growth = ratio(F.col("volume") - F.col("previous_volume"), "previous_volume")
+    volume_effect = money(F.when(is_explained, double("previous_revenue") * growth).otherwise(0))
     return paired.select(
         "service_code",
         "reporting_year",
-        F.col("before.revenue").alias("previous_revenue"),
+        "previous_revenue",
         volume_effect.alias("volume_effect"),
-        (F.col("revenue") - F.col("before.revenue") - volume_effect).alias("price_effect"),
+        F.when(is_explained, change - volume_effect).otherwise(0).alias("price_effect"),
+        F.when(is_explained, 0).otherwise(change).alias("unexplained_effect"),
         "revenue",
     )
 

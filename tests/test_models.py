@@ -94,6 +94,27 @@ def test_planted_errors_and_no_other_lines_are_suspect(spark):
     reasons = dict(rows_of(scores.where("is_suspect"), "source_row_id", "main_reason"))
     assert reasons.pop(2) in ("ACCOUNT", "UNIT") and reasons == {0: "AMOUNT", 1: "TIMING"}
     assert scores.where("anomaly_score >= 0").count() == 40_000
+    assert rows_of(scores.where("source_row_id = 3"), "amount_score", "timing_score") == [(None, None)]
+
+
+def test_a_lone_line_on_a_new_account_is_judged_by_its_category_and_the_whole_ledger(spark):
+    lines = spark.range(2000).selectExpr(
+        "1 AS batch_no",
+        "id AS source_row_id",
+        "DATE '2020-01-01' AS transaction_date",
+        "concat('U', IF(id < 2, -1 - id, id % 50)) AS business_unit",
+        "concat('A', IF(id < 2, -1 - id, id % 50)) AS object_account",
+        "IF(id = 0, NULL, 'WAGES') AS category_code",
+        "IF(id = 0, 9e9, 100 + id % 97) AS amount_source",
+        "1D AS fx_rate",
+        "CAST(transaction_date + IF(id = 0, 2334, 1) AS TIMESTAMP) AS posted_at",
+    )
+    scores = score_postings(lines)
+    assert rows_of(scores.where("is_suspect"), "source_row_id", "main_reason", "timing_score > 3") == [
+        (0, "AMOUNT", True)
+    ]
+    assert rows_of(scores.where("least(account_score, unit_score) > 1"), "source_row_id") == [(0,), (1,)]
+    assert rows_of(score_postings(lines.limit(1)), "anomaly_score", "main_reason") == [(0.0, None)]
 
 
 def test_every_staged_line_is_scored_and_few_are_suspect(spark, folder):

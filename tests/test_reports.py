@@ -97,9 +97,16 @@ def test_the_outlook_adds_the_remaining_budget_to_what_was_spent(spark):
     ]
 
 
-def test_the_revenue_bridge_needs_adjacent_years_and_activity_in_both(spark):
+def test_the_revenue_bridge_adds_up_also_for_services_that_start_pause_or_stop(spark):
     years = {2020: (100, 10), 2021: (180, 15), 2022: (90, 0), 2024: (50, 5)}
     earned = [("REVENUE", "P1", f"{year}-01", amount) for year, (amount, _) in years.items()]
     handled = [("VOLUME", "P1", f"{year}-02", units) for year, (_, units) in years.items()]
-    bridge = revenue.price_volume_bridge(books.facts(spark, *earned, *handled))
-    assert rows_of(bridge) == [("P1", 2021, 100, 50, 30, 180), ("P1", 2022, 180, None, None, 90)]
+    bridge = revenue.price_volume_bridge(books.facts(spark, *earned, *handled, ("REVENUE", "P2", "2021-ANNUAL", 7)))
+    assert rows_of(bridge) == [
+        ("P1", 2021, 100, 50, 30, 0, 180),
+        ("P1", 2022, 180, 0, 0, -90, 90),
+        ("P1", 2023, 90, 0, 0, -90, 0),
+        ("P1", 2024, 0, 0, 0, 50, 50),
+        ("P2", 2021, 0, 0, 0, 7, 7),
+        ("P2", 2022, 7, 0, 0, -7, 0),
+    ]
