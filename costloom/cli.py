@@ -16,18 +16,31 @@ from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 
 from costloom.errors import ConfigurationError, CostloomError, reason_of
-from costloom.plans import extraction, full_run, indicators, ledger, lookups, maintenance, serving, uploads, views
+from costloom.operators.views import extract_view, with_distributed_costs
+from costloom.plans import (
+    audit,
+    corrections,
+    extraction,
+    full_run,
+    indicators,
+    ledger,
+    lookups,
+    maintenance,
+    serving,
+    uploads,
+    views,
+)
 from costloom.quality.integrity import check_store
 from costloom.quality.profiles import probe_views
 from costloom.quality.schemas import publish_findings
 from costloom.queries.catalogue import QUERIES
 from costloom.queries.quality import source_schema_report
-from costloom.reports.loads import outdated_facts, recent_activity
+from costloom.reports.loads import outdated_facts
 from costloom.session import build_session
 from costloom.settings import DEFAULTS, Settings
 from costloom.sources.database import Database
 from costloom.sources.inputs import COST_CENTRES, Delivery
-from costloom.sources.outputs import ALL_TABLES, LEDGER_BATCHES
+from costloom.sources.outputs import ALL_TABLES
 from costloom.sources.store import Store
 from costloom.sources.uploads import LABEL_HEADERS, read_label_files, read_view_exports
 from costloom.streaming.budget_alerts import follow_budget_alerts
@@ -41,9 +54,22 @@ _FOLDER = {"folder": {"help": "folder of input tables in Parquet"}}
 _TABLE = {"name": {"choices": _TABLES, "metavar": "name", "help": ", ".join(_TABLES)}}
 _FILES = {"files": {"nargs": "+", "help": "files, folders or globs"}}
 _DATES = {"--start": {"type": date.fromisoformat}, "--end": {"type": date.fromisoformat}}
+_MAPPING_FILES = {"--accounts": {}, "--centres": {}, "--services": {}, "--categories": {"help": "the category master"}}
+_VIEW_SOURCE = {
+    "folder": {"help": "folder of input tables, or of CSV exports with --encoding"},
+    "--encoding": {"help": "read CSV exports in this encoding"},
+    "--single-line": {"action": "store_true", "help": "no value holds a line break, so large exports can be split"},
+}
+_VIEW_LOAD = {
+    "--labels": {"help": "folder with any of centre.csv, service.csv, family.csv, subfamily.csv, account.csv"},
+    "--measure": {},
+}
+_YEARS = {"first_year": {"type": int}, "last_year": {"type": int}}
+_BOOKED = {"--folder": {"help": "take booked facts, centres and rules from here instead of the store"}}
 _DATABASE = {
     "url": {"help": "JDBC URL"},
     "schema": {},
+    "--query-timeout": {"default": "120", "help": "seconds; 0 for none"},
     "--probe-query": {"default": Database.probe_query},
     "--ledger-table": {"default": Database.ledger_table},
     "--ledger-columns": {"type": json.loads, "default": {}, "help": "JSON object of the ledger's own column names"},
@@ -77,6 +103,12 @@ class Call:
     def booked(self) -> list[DataFrame]:
         return [self.delivery[name] for name in ("booked_facts", "cost_centres", "allocation_rules")]
 
+    def view_rows(self) -> DataFrame:
+        args = self.args
+        if not args.encoding:
+            return self.delivery["view_rows"]
+        return read_view_exports(self.spark, args.folder, None, args.encoding, self.settings, not args.single_line)
+
     def label_lines(self) -> DataFrame:
         """The label files of ``--labels``, else the delivered label table, else no labels."""
         if not self.args.labels and self.delivery.has("label_mappings"):
@@ -86,11 +118,12 @@ class Call:
 
     def database(self) -> Database:
         args = self.args
+        credentials = {option: os.environ[name] for option, name in _CREDENTIALS.items() if name in os.environ}
         return Database(
             self.spark,
             args.url,
             args.schema,
-            options={option: os.environ[name] for option, name in _CREDENTIALS.items() if name in os.environ},
+            options={**credentials, "queryTimeout": args.query_timeout},
             ledger_table=args.ledger_table,
             ledger_columns=args.ledger_columns,
             view_tables=args.view_tables,
@@ -136,11 +169,36 @@ def load_bulletins(call: Call) -> dict:
     return lookups.load_bulletin_files(call.store, call.args.files, call.settings)
 
 
-@_command({"--accounts": {}, "--centres": {}, "--services": {}})
+@_command(_FILES)
+def load_categories(call: Call) -> dict:
+    """Upsert the account-category master from CSV files, and type the account mappings from it."""
+    return lookups.load_category_files(call.store, call.args.files)
+
+
+@_command(_MAPPING_FILES)
 def load_mappings(call: Call) -> dict:
-    """Upsert mappings from CSV files."""
-    files = {"ACCOUNT": call.args.accounts, "CENTRE": call.args.centres, "SERVICE": call.args.services}
-    return lookups.load_mapping_files(call.store, {kind: path for kind, path in files.items() if path})
+    """Upsert mappings from CSV files, after the category master if one is given."""
+    args = call.args
+    counts = lookups.load_category_files(call.store, args.categories) if args.categories else {}
+    kinds = {"ACCOUNT": args.accounts, "CENTRE": args.centres, "SERVICE": args.services}
+    files = {kind: path for kind, path in kinds.items() if path}
+    return counts | (lookups.load_mapping_files(call.store, files) if files else {})
+
+
+@_command({**_MAPPING_FILES, "--rates": {"nargs": "+"}})
+def replay_rejects(call: Call) -> dict:
+    """Load later mapping and rate files, then book the rejected ledger lines that now pass."""
+    load_mappings(call)
+    if call.args.rates:
+        lookups.load_rate_files(call.store, call.args.rates)
+    return corrections.replay_rejects(call.store, call.settings)
+
+
+@_command(_MAPPING_FILES)
+def remap_journal(call: Call) -> dict:
+    """Load later mapping files, then write the journal that moves the affected facts."""
+    load_mappings(call)
+    return corrections.write_remap_journal(call.store)
 
 
 @_command({**_FOLDER, **_DATES, "--reload": {"action": "store_true", "help": "load completed batches again"}})
@@ -162,7 +220,7 @@ def load_activity(call: Call) -> dict:
     return uploads.load_activity_files(call.store, call.args.files, call.settings)
 
 
-@_command({"--folder": {"help": "take booked facts, centres and rules from here instead of the store"}})
+@_command(_BOOKED)
 def run_indicators(call: Call) -> dict:
     """Allocate, compute indicators and raise alerts."""
     if call.args.folder:
@@ -170,9 +228,12 @@ def run_indicators(call: Call) -> dict:
     return indicators.run_stored_indicators(call.store, call.settings)
 
 
-@_command({**_FOLDER, "since": {"type": datetime.fromisoformat, "help": "instant of the last run, with its offset"}})
+@_command({"since": {"type": datetime.fromisoformat, "help": "instant of the last run, with its offset"}, **_BOOKED})
 def refresh_indicators(call: Call) -> dict:
-    """Replace the results of the years that late booked facts affect."""
+    """Check the rules, then replace the results of the years whose facts have changed."""
+    if not call.args.folder:
+        return {"years": indicators.refresh_stored_indicators(call.store, call.args.since, call.settings)}
+    indicators.require_balanced(call.delivery["allocation_rules"])
     return {"years": indicators.refresh_indicators(call.store, *call.booked, call.args.since, call.settings)}
 
 
@@ -182,25 +243,42 @@ def run_all(call: Call) -> dict:
     return full_run.run_from_sources(call.store, call.delivery, call.settings)
 
 
+@_command({**_VIEW_SOURCE, **_VIEW_LOAD, "--first-year": {"type": int}, "--last-year": {"type": int}})
+def run_views(call: Call) -> dict:
+    """Load pre-allocated views in place of all stored facts, then compute indicators and alerts."""
+    scope = (call.args.first_year, call.args.last_year, call.args.measure)
+    return views.run_view_analytics(call.store, call.view_rows(), call.label_lines(), *scope, call.settings)
+
+
 @_command(
     {
-        "folder": {"help": "folder of input tables, or of CSV exports with --encoding"},
-        "--encoding": {"help": "read CSV exports in this encoding"},
-        "--labels": {"help": "folder with any of centre.csv, service.csv, family.csv, subfamily.csv, account.csv"},
-        "--first-year": {"type": int},
-        "--last-year": {"type": int},
-        "--measure": {},
+        **_VIEW_SOURCE,
+        **_YEARS,
+        **_VIEW_LOAD,
+        "--distributed-costs": {"action": "store_true", "help": "take centre costs from their second source"},
     }
 )
-def run_views(call: Call) -> dict:
-    """Load pre-allocated views in place of the ledger's facts, then compute indicators and alerts."""
+def reload_views(call: Call) -> dict:
+    """Replace the view facts of some years, or of one measure in them, and their results. All others stay."""
+    rows = with_distributed_costs(call.view_rows()) if call.args.distributed_costs else call.view_rows()
+    scope = (call.args.first_year, call.args.last_year, call.args.measure)
+    return views.reload_views(call.store, rows, call.label_lines(), *scope, call.settings)
+
+
+@_command(
+    {
+        **_VIEW_SOURCE,
+        "view": {"help": "measure or source name"},
+        **_YEARS,
+        "--filters": {"type": json.loads, "help": "JSON object of dimensions and the values that they must have"},
+        "--limit": {"type": int},
+    }
+)
+def show_view(call: Call) -> DataFrame:
+    """Show or export the rows of one source view for a range of years."""
     args = call.args
-    if args.encoding:
-        rows = read_view_exports(call.spark, args.folder, encoding=args.encoding, settings=call.settings)
-    else:
-        rows = call.delivery["view_rows"]
-    scope = (args.first_year, args.last_year, args.measure)
-    return views.run_view_analytics(call.store, rows, call.label_lines(), *scope, call.settings)
+    scope = (args.view, args.first_year, args.last_year, args.filters, args.limit)
+    return extract_view(call.view_rows(), *scope, call.settings)
 
 
 @_command(
@@ -244,13 +322,14 @@ def inspect_database(call: Call) -> DataFrame:
         **_DATES,
         "--connections": {"type": int, "default": 8},
         "--batch-no": {"type": int, "help": "for a ledger table without batch and arrival numbers"},
+        "--all-ledger-types": {"action": "store_true", "help": "pull budgets and other ledger types too"},
     }
 )
 def extract_database(call: Call) -> DataFrame:
     """Pull the ledger and the views into a folder of input tables, and show their control totals."""
     args = call.args
-    scope = (args.start, args.end, args.connections, args.batch_no)
-    return extraction.delivery_totals(extraction.extract_database(call.database(), args.folder, *scope, call.settings))
+    scope = (args.start, args.end, args.connections, args.batch_no, call.settings, not args.all_ledger_types)
+    return extraction.delivery_totals(extraction.extract_database(call.database(), args.folder, *scope))
 
 
 @_command({**_FOLDER, "report_path": {"help": "new JSON file"}})
@@ -273,8 +352,20 @@ def check_integrity(call: Call) -> DataFrame:
 
 @_command()
 def recent_loads(call: Call) -> DataFrame:
-    """Show the newest ledger batches and rejected lines."""
-    return recent_activity(call.store.read(LEDGER_BATCHES), ledger.stored_rejects(call.store))
+    """Show the 20 newest batches and files and the 100 newest open issues of all sources."""
+    return audit.recent_loads(call.store)
+
+
+@_command()
+def list_issues(call: Call) -> DataFrame:
+    """Show or export the open issues of all sources."""
+    return audit.issue_log(call.store)
+
+
+@_command(_FOLDER)
+def audit_delivery(call: Call) -> dict:
+    """Load a delivery's rates and mappings and record all its issues, without loading a fact."""
+    return audit.audit_delivery(call.store, call.delivery, call.settings)
 
 
 @_command()
@@ -338,7 +429,7 @@ def _parser() -> argparse.ArgumentParser:
     shared.add_argument("--store", help="root folder of the analytical store")
     shared.add_argument("--settings", help="TOML file with settings")
     shared.add_argument("--output", help="write a resulting table to this new Parquet folder instead of showing it")
-    shared.add_argument("--rows", type=int, default=50, help="number of rows to show")
+    shared.add_argument("--rows", type=int, default=120, help="number of rows to show")
     parser = argparse.ArgumentParser(prog="costloom", description="Cost and revenue analytics on Spark.")
     subcommands = parser.add_subparsers(dest="command", required=True, metavar="command")
     for function, arguments in _COMMANDS.items():

@@ -30,6 +30,16 @@ def month_of(period: ColumnOrName) -> Column:
     return F.substring(period, 6, 2).try_cast("int")
 
 
+def month_number(period: ColumnOrName) -> Column:
+    """Months since the year 0, so that consecutive months differ by one; null for an annual period."""
+    return year_of(period) * 12 + month_of(period) - 1
+
+
+def numbered_month(number: Column) -> Column:
+    """The period of a ``month_number``."""
+    return F.when(number.isNotNull(), F.format_string("%04d-%02d", F.floor(number / 12), number % 12 + 1))
+
+
 def in_years(period: ColumnOrName, years: Iterable[int]) -> Column:
     """True for periods of the given years, in a form that Parquet scans use to skip data."""
     period = as_column(period)

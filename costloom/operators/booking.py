@@ -30,10 +30,14 @@ def owner_kind() -> Column:
     return F.when(nature == "COST", CENTRE).when(nature == "REVENUE", SERVICE)
 
 
+def with_owner(lines: DataFrame, mappings: MappingBook, day: str) -> DataFrame:
+    """``with_account``, and the centre or service as ``entity_code``."""
+    return mappings.look_up(with_account(lines, mappings, day), owner_kind(), day, entity_code="target_code")
+
+
 def book_lines(lines: DataFrame, mappings: MappingBook, rates: RateBook, day: str) -> DataFrame:
     """Add all that makes a line a fact, up to ``entity_code`` and ``amount_base``; null where a lookup fails."""
-    owned = mappings.look_up(with_account(lines, mappings, day), owner_kind(), day, entity_code="target_code")
-    converted = rates.on_date(owned, "source_currency", day)
+    converted = rates.on_date(with_owner(lines, mappings, day), "source_currency", day)
     return converted.withColumn("amount_base", F.col("magnitude") * F.col("fx_rate"))
 
 

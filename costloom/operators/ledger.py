@@ -42,6 +42,12 @@ FIXED_BY_FIRST_BATCH = ("transaction_date", "period_id", "category_type")
 _SET_BY_LAST_BATCH = ("amount_source", "source_currency", "fx_rate", "fx_rate_date", "amount_base", "description")
 _FACT_COLUMNS = ("nature", *FACT_KEY, *FIXED_BY_FIRST_BATCH, *_SET_BY_LAST_BATCH, "batch_no")
 
+# With its identity, date and currency, all that is needed to book a line again.
+_LOOKUP_COLUMNS = ("company_code", "business_unit", "object_account", "subsidiary", "signed_amount")
+
+# An arrival number stands for a row's whole content. The others tell apart the extracts of a live ledger.
+_CHECKSUM_COLUMNS = ("arrival_no", "source_row_id", "date_code", "amount_source")
+
 _PLAIN_TEXT = ("company_code", "document_type", "business_unit", "object_account", "subsidiary", "description")
 
 # Per reason for rejection: the values that were looked up, and what was looked for.
@@ -68,6 +74,17 @@ def defects(settings: Settings) -> dict[str, Column]:
     }
 
 
+def _scaled_amount(settings: Settings) -> Column:
+    """The amount in whole units. A divisor that would leave fractions of a cent fails the job instead of rounding."""
+    amount = F.col("amount_source")
+    if settings.ledger_amount_multiplier == settings.ledger_amount_divisor:
+        return amount.cast("decimal(18,2)")
+    exact = amount * settings.ledger_amount_multiplier / settings.ledger_amount_divisor
+    in_cents = exact.cast("decimal(18,2)")
+    complaint = F.format_string("ledger_amount_divisor leaves a fraction of a cent of %s", amount.cast("string"))
+    return F.when(in_cents != exact, F.raise_error(complaint)).otherwise(in_cents)
+
+
 class LedgerExtract:
     """The actuals of a date range, by default the whole open calendar, among delivered entries.
 
@@ -89,14 +106,12 @@ class LedgerExtract:
 
     def lines(self) -> DataFrame:
         """Every selected entry, repeats included, in the canonical layout."""
-        settings, amount = self.settings, F.col("amount_source")
-        if settings.ledger_amount_multiplier != settings.ledger_amount_divisor:
-            amount = amount * settings.ledger_amount_multiplier / settings.ledger_amount_divisor
+        settings = self.settings
         return self.entries.where(self._is_selected).withColumns(
             {
                 **{name: F.coalesce(trimmed(name), F.lit("")) for name in _PLAIN_TEXT},
                 "transaction_date": date_from_code("date_code"),
-                "amount_source": amount.cast("decimal(18,2)"),
+                "amount_source": _scaled_amount(settings),
                 "source_currency": currency_or("source_currency", settings.ledger_currency),
                 "ledger_type": F.lit(settings.ledger_type),
                 "source_system": F.lit(settings.ledger_system),
@@ -104,12 +119,13 @@ class LedgerExtract:
         )
 
     def batch_checks(self) -> DataFrame:
-        """Per delivered batch: rows extracted, rows with each defect, and whether it ``is_valid``."""
+        """Per delivered batch: rows extracted, rows with each defect, their checksum, and whether it ``is_valid``."""
         dated = self.entries.withColumn("transaction_date", F.when(self._is_selected, date_from_code("date_code")))
         is_extracted, found = F.isnotnull("transaction_date"), defects(self.settings)
         counts = dated.groupBy("batch_no").agg(
             F.count("transaction_date").alias("rows_extracted"),
             *(F.count_if(is_extracted & condition).alias(name) for name, condition in found.items()),
+            F.sum(F.when(is_extracted, F.hash(*_CHECKSUM_COLUMNS))).alias("checksum"),
         )
         return counts.withColumn("is_valid", F.greatest(*found) == 0)
 
@@ -119,27 +135,43 @@ class LedgerExtract:
         Pass ``batch_checks`` that are already computed to spare a scan, and ``wanted``, a condition
         on them, to stage only some batches.
         """
+        parts = self._sound_lines(checks, wanted)
+        return union_all(latest(part, ["source_row_id", "batch_no"], "arrival_no") for part in parts)
+
+    def newest(self) -> DataFrame:
+        """Every line once, as its last sound batch staged it."""
+        return latest(union_all(self._sound_lines()), ["source_row_id"], "batch_no", "arrival_no")
+
+    def _sound_lines(self, checks: DataFrame | None = None, wanted: Column | None = None) -> list[DataFrame]:
         checks = self.batch_checks() if checks is None else checks
         keep = F.col("is_valid") if wanted is None else F.col("is_valid") & wanted
-        parts = in_kept_groups(self.lines(), checks, "batch_no", "rows_extracted", keep)
-        return union_all(latest(part, ["source_row_id", "batch_no"], "arrival_no") for part in parts)
+        return in_kept_groups(self.lines(), checks, "batch_no", "rows_extracted", keep)
 
 
 def conform_lines(lines: DataFrame, mappings: MappingBook, rates: RateBook) -> DataFrame:
     """Canonical lines with the columns of a fact, and with ``amount_source`` as a magnitude.
 
     A line that cannot load gets its first ``issue_type`` and the ``lookup_key`` that found nothing.
+    Its ``outcome`` is REJECTED, and that of any other line is its nature.
     """
     booked = book_lines(lines, mappings, rates, "transaction_date").withColumns(
         {
             "period_id": month_period("transaction_date"),
+            "signed_amount": F.col("amount_source"),
             "amount_source": F.col("magnitude"),
             "issue_type": first_that_applies(failed_lookups()),
         }
     )
     issue_type = F.col("issue_type")
     keys = (F.when(issue_type == issue, F.concat_ws("/", *values)) for issue, values in _LOOKUP_KEYS.items())
-    return booked.select(*_FACT_COLUMNS, "arrival_no", issue_type, F.coalesce(*keys).alias("lookup_key"))
+    outcome = F.when(issue_type.isNull(), F.col("nature")).otherwise("REJECTED")
+    verdict = issue_type, F.coalesce(*keys).alias("lookup_key"), outcome.alias("outcome")
+    return booked.select(*_FACT_COLUMNS, *_LOOKUP_COLUMNS, "arrival_no", *verdict)
+
+
+def as_staged(conformed: DataFrame) -> DataFrame:
+    """Conformed lines with their signed amounts back, ready to be looked up again."""
+    return conformed.withColumn("amount_source", F.col("signed_amount"))
 
 
 def rejected_lines(conformed: DataFrame) -> DataFrame:

@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from costloom.errors import ConfigurationError
 from costloom.functions.numbers import PARSED_NUMBER, number, readable_year
-from costloom.functions.text import cleaned, cleaned_or, currency_or
+from costloom.functions.text import cleaned, currency_or, is_blank
 from costloom.operators.frames import small_table, union_all
 from costloom.settings import DEFAULTS, Settings
 
@@ -94,6 +94,16 @@ def _amount(settings: Settings) -> Column:
     return (amount * settings.view_amount_multiplier).cast(PARSED_NUMBER)
 
 
+def _text(column: str, settings: Settings) -> Column:
+    return cleaned(column) if settings.trim_view_texts else F.when(~is_blank(column), F.col(column))
+
+
+def with_distributed_costs(rows: DataFrame) -> DataFrame:
+    """View rows in which the second source of centre costs stands in for the first."""
+    renamed = F.when(is_one_of([DISTRIBUTED_COST]), COST_CENTRE_COST.measure).otherwise(F.col("measure_type"))
+    return rows.where(~is_one_of([COST_CENTRE_COST])).withColumn("measure_type", renamed)
+
+
 def extract_view(
     rows: DataFrame,
     name: str,
@@ -116,7 +126,7 @@ def extract_view(
             is_wanted &= F.col(column) == value
     typed = rows.where(is_wanted).select(
         readable_year("reporting_year").alias("reporting_year"),
-        *(cleaned(column).alias(column) for column in view.dimensions),
+        *(_text(column, settings).alias(column) for column in view.dimensions),
         _amount(settings).alias("amount_source"),
         currency_or("source_currency", settings.view_currency).alias("source_currency"),
     )
@@ -128,7 +138,7 @@ def typed_rows(rows: DataFrame, views: Sequence[View] = MEASURES, settings: Sett
     """The rows of ``views`` with values read and defaults applied. What cannot be read is null."""
 
     def dimension(column: str) -> Column:
-        value = cleaned_or(column, UNCATEGORISED) if column == "service_category" else cleaned(column)
+        value = F.coalesce(_text(column, settings), F.lit(UNCATEGORISED if column == "service_category" else None))
         return F.when(_has(column), value).alias(column)
 
     return rows.where(is_one_of(views)).select(

@@ -21,13 +21,11 @@ from costloom.sources.inputs import ALLOCATION_RULES, COST_CENTRES
 from costloom.sources.store import Replace, Store
 from costloom.sources.table import Table
 
-_SOURCES_NAMED = 50
-
 
 def require_balanced(rules: DataFrame) -> None:
-    """Refuse active rules that would create or lose cost, naming their sources."""
+    """Refuse active rules that would create or lose cost, naming all their sources; the centre master bounds those."""
     unbalanced = unbalanced_sources(rules.where(F.col("rule_set") == ACTIVE)).orderBy("phase", "source_code")
-    if found := unbalanced.take(_SOURCES_NAMED):
+    if found := unbalanced.collect():
         named = "; ".join(f"phase {rule.phase} {rule.source_code} gives {rule.total_pct}%" for rule in found)
         raise UnbalancedRulesError(f"Allocation rules do not add up to 100: {named}")
 
@@ -85,18 +83,33 @@ def run_stored_indicators(store: Store, settings: Settings = DEFAULTS) -> dict[s
 
 
 def refresh_indicators(
-    store: Store, facts: DataFrame, centres: DataFrame, rules: DataFrame, since: datetime, settings: Settings = DEFAULTS
+    store: Store,
+    facts: DataFrame,
+    centres: DataFrame,
+    rules: DataFrame,
+    since: datetime,
+    settings: Settings = DEFAULTS,
+    changes: DataFrame | None = None,
 ) -> list[int]:
     """Update the stored result tables for facts with ``loaded_at`` from ``since`` on. Returns the years replaced.
 
     A late fact reaches other services through allocation and later periods through running
     totals, but never another year. So whole years are computed anew and all others stay on disk.
+    Where facts can also go, ``changes`` lists every changed ``period_id`` with its ``loaded_at``.
     """
-    arrived = facts.where(F.col("loaded_at") >= since).select(reporting_year()).distinct()
-    years = sorted(year for (year,) in arrived.collect())
+    arrived = (facts if changes is None else changes).where(F.col("loaded_at") >= since)
+    years = sorted(year for (year,) in arrived.select(reporting_year()).distinct().collect())
     if years:
         tables = [table for table in outputs.RESULT_TABLES if store.has(table)]
         affected = facts.where(in_years("period_id", years))
         model = CostModel.of_facts(affected, centres, rules, concentration=outputs.CENTRE_INDICATORS in tables)
         store_results(store, model, settings, tables, years)
     return years
+
+
+def refresh_stored_indicators(store: Store, since: datetime, settings: Settings = DEFAULTS) -> list[int]:
+    """Check the store's rules, then ``refresh_indicators`` for what loads and replays have changed in its own facts."""
+    facts, rules = stored_facts(store), store.read(ALLOCATION_RULES)
+    require_balanced(rules)
+    changes = union_all([facts, store.read(outputs.REBOOKED_PERIODS)])
+    return refresh_indicators(store, facts, store.read(COST_CENTRES), rules, since, settings, changes)

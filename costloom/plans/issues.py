@@ -1,12 +1,22 @@
-"""Recording what a load set aside."""
+"""The one log of what loads set aside.
+
+An issue is known by its ``source``, the ``scope`` of the load that found it (a source system or a
+range of years), its ``load_unit`` (a batch, file or measure) and its ``item`` there. Finding it
+again replaces it, and a load that no longer finds it closes it.
+"""
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from costloom.functions.columns import ColumnOrName, as_column
+from costloom.operators.versions import merged
 from costloom.sources.outputs import QUALITY_ISSUES
-from costloom.sources.store import Append
+from costloom.sources.store import Store, Upsert
+
+LEDGER, BUDGET, ACTIVITY, VIEWS = "LEDGER", "BUDGET", "ACTIVITY", "VIEWS"
+RATES, BULLETINS, MAPPINGS, CATEGORIES = "RATES", "BULLETINS", "MAPPINGS", "CATEGORIES"
 
 
 def stamped(records: DataFrame, source: str) -> DataFrame:
@@ -14,18 +24,44 @@ def stamped(records: DataFrame, source: str) -> DataFrame:
     return records.withColumns({"source": F.lit(source), "recorded_at": F.current_timestamp()})
 
 
-def record_issues(issues: DataFrame, source: str) -> Append:
-    """Add rows with an issue type, severity and description to the quality issues of ``source``."""
-    return Append(QUALITY_ISSUES, QUALITY_ISSUES.padded(stamped(issues, source)))
+def as_issues(
+    findings: DataFrame, source: str, load_unit: ColumnOrName, item: ColumnOrName, scope: ColumnOrName | None = None
+) -> DataFrame:
+    """Rows with an issue type, severity and description as open issues. Each occurs once unless it says otherwise."""
+
+    def text(value: ColumnOrName | None) -> Column:
+        return F.lit("") if value is None else F.coalesce(as_column(value).cast("string"), F.lit(""))
+
+    identified = findings.withColumns({"scope": text(scope), "load_unit": text(load_unit), "item": text(item)})
+    opened = {
+        "occurrences": F.coalesce("occurrences", F.lit(1)),
+        "status": F.lit("OPEN"),
+        "first_issue_type": F.col("issue_type"),
+    }
+    return QUALITY_ISSUES.padded(stamped(identified, source)).withColumns(opened)
 
 
-def record_faults(checked: DataFrame, source: str, consequence: str) -> Append:
-    """Record an error for every row of ``checked`` that has a ``fault``."""
-    issues = checked.where("fault IS NOT NULL").withColumns(
+def fault_issues(checked: DataFrame, source: str, consequence: str) -> DataFrame:
+    """An error for every line of ``checked`` that has a ``fault``, under its file if it came in one."""
+    findings = checked.where("fault IS NOT NULL").withColumns(
         {
             "issue_type": F.col("fault"),
             "severity": F.lit("ERROR"),
             "description": F.concat(F.lit(f"{consequence}: "), F.lower(F.translate("fault", "_", " "))),
         }
     )
-    return record_issues(issues, source)
+    return as_issues(findings, source, "file_name" if "file_name" in checked.columns else F.lit(""), "line_no")
+
+
+def open_issues(store: Store, source: str | None = None) -> DataFrame:
+    """The stored issues that are still open, of one source or of all."""
+    issues = store.read(QUALITY_ISSUES).where("status = 'OPEN'")
+    return issues if source is None else issues.where(F.col("source") == source)
+
+
+def record_issues(found: DataFrame, rechecked: DataFrame | None = None) -> Upsert:
+    """Store the issues ``found``, and close those of the ``rechecked`` stored ones that were not found again."""
+    if rechecked is not None:
+        closed = rechecked.withColumns({"status": F.lit("CLOSED"), "recorded_at": F.current_timestamp()})
+        found = merged(QUALITY_ISSUES.typed(closed), QUALITY_ISSUES.typed(found), QUALITY_ISSUES.key)
+    return Upsert(QUALITY_ISSUES, found, fixed=["first_issue_type"])

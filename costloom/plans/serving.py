@@ -13,7 +13,7 @@ from costloom.functions.periods import in_years
 from costloom.operators.frames import decimal_columns, union_all, with_doubles
 from costloom.plans.indicators import stored_facts
 from costloom.plans.lookups import stored_rates
-from costloom.reports import alerts, allocations, centres, revenue, services, trends
+from costloom.reports import alerts, allocations, centres, closing, revenue, services, trends
 from costloom.reports.scope import (
     ENGLISH,
     WHOLE_YEAR,
@@ -92,6 +92,32 @@ class Selection:
         rows = self.scoped(outputs.SERVICE_ALLOCATION)
         return allocations.named_service_allocation(rows, self.centres(), self.services(), self.language)
 
+    def so_far(self, table: Table) -> DataFrame:
+        """All periods of a table up to the chosen year or period."""
+        rows = up_to(self.store.read(table), self.year)
+        return rows if self.period_id in (None, WHOLE_YEAR) else rows.where(F.col("period_id") <= self.period_id)
+
+    def trailing_periods(self) -> DataFrame:
+        return services.trailing_periods(
+            self.so_far(outputs.SERVICE_INDICATORS), self.services(), language=self.language
+        )
+
+    def alert_worklist(self) -> DataFrame:
+        return alerts.with_escalation(alerts.alert_worklist(self.scoped(outputs.ALERTS), self.year), self.settings)
+
+    def alert_cases(self) -> DataFrame:
+        periods = union_all(map(self.so_far, (outputs.CENTRE_INDICATORS, outputs.SERVICE_INDICATORS)))
+        return alerts.alert_cases(self.so_far(outputs.ALERTS), periods, self.settings)
+
+    def variance_drivers(self) -> DataFrame:
+        facts = in_scope(self.facts(self.year), self.year, self.period_id).withColumnRenamed("source_row_id", "fact_id")
+        return closing.variance_drivers(facts, self.centres(), self.settings)
+
+    def close_check(self) -> DataFrame:
+        return in_scope(
+            closing.close_check(self.facts(self.year - 1, self.year), self.settings), self.year, self.period_id
+        )
+
     def trend(self, measure: str) -> DataFrame:
         choices = (self.year, self.period_id, self.category, self.service, self.language)
         return trends.leaders_and_others(trends.annual_series(*self.history(), measure, *choices))
@@ -132,7 +158,7 @@ class Selection:
 
 REPORTS: dict[str, Callable[[Selection], DataFrame]] = {
     "executive-summary": Selection.executive_summary,
-    "trailing-periods": lambda chosen: services.trailing_periods(*chosen.history(), language=chosen.language),
+    "trailing-periods": Selection.trailing_periods,
     "filter-options": lambda chosen: services.filter_options(*chosen.history(), chosen.language),
     "services": Selection.service_rollup,
     "service-periods": Selection.service_mart,
@@ -156,13 +182,16 @@ REPORTS: dict[str, Callable[[Selection], DataFrame]] = {
     "cost-types": lambda chosen: centres.cost_type_split(chosen.centre_rollup()),
     "cost-families": lambda chosen: centres.family_breakdown(chosen.scoped(outputs.VIEW_FACTS), chosen.language),
     "budget-vs-actual": Selection.budget_vs_actual,
+    "variance-drivers": Selection.variance_drivers,
+    "close-check": Selection.close_check,
     "budget-outlook": Selection.budget_outlook,
     "shared-allocation": Selection.shared_allocation,
     "allocation-detail": Selection.allocation,
     "allocation-mix": Selection.allocation_mix,
     "allocation-matrix": lambda chosen: allocations.allocation_matrix(chosen.allocation()),
     "allocation-links": lambda chosen: allocations.flow_links(chosen.allocation()),
-    "alerts": lambda chosen: alerts.alert_worklist(chosen.scoped(outputs.ALERTS), chosen.year),
+    "alerts": Selection.alert_worklist,
+    "alert-cases": Selection.alert_cases,
     "alert-summary": lambda chosen: alerts.alert_summary(chosen.scoped(outputs.ALERTS)),
     "alert-rules": lambda chosen: alerts.rules_in_force(chosen.store.spark, chosen.settings),
 }

@@ -9,7 +9,7 @@ from costloom.functions.numbers import agree
 from costloom.operators.frames import small_table, union_all
 from costloom.quality.constraints import Domain, ForeignKey, domain_violations, orphans
 from costloom.settings import SEVERITIES
-from costloom.sources.outputs import ALL_TABLES
+from costloom.sources.outputs import ALL_TABLES, LOADED_TABLES, RESULT_TABLES, VIEW_FACTS
 from costloom.sources.store import Store
 from costloom.sources.table import Table
 
@@ -30,9 +30,15 @@ _SERVICE_COLUMNS = {
     "service_allocation": ["destination_psl"],
     "service_indicators": ["service_code"],
 }
+_PERIOD_COLUMNS = {table.name: ["period_id"] for table in (*LOADED_TABLES, VIEW_FACTS, *RESULT_TABLES)}
+_REFERRING_COLUMNS = {
+    "cost_centres": _CENTRE_COLUMNS,
+    "service_lines": _SERVICE_COLUMNS,
+    "reporting_periods": _PERIOD_COLUMNS,
+}
 STORE_FOREIGN_KEYS = tuple(
     ForeignKey(table, column, master)
-    for master, tables in (("cost_centres", _CENTRE_COLUMNS), ("service_lines", _SERVICE_COLUMNS))
+    for master, tables in _REFERRING_COLUMNS.items()
     for table, columns in tables.items()
     for column in columns
 )
@@ -64,11 +70,14 @@ def _surplus_rows(table: Table, rows: DataFrame) -> DataFrame:
 
 
 def check_store(store: Store) -> DataFrame:
-    """One row per check of every table that holds data, with the number of rows that fail it."""
+    """One row per check of every table that holds data, with the number of rows that fail it.
+
+    An empty master knows no code, so all rows that refer to it fail.
+    """
     filled = [table for table in ALL_TABLES if not store.is_empty(table)]
     frames = {table.name: store.read(table) for table in filled}
     keyed = [table for table in filled if table.key]
-    foreign_keys = [key for key in STORE_FOREIGN_KEYS if key.table in frames and key.master in frames]
+    foreign_keys = [key for key in STORE_FOREIGN_KEYS if key.table in frames]
     domains = [domain for domain in store_domains() if domain.table in frames]
 
     passed = [(table.name, "unique_key", 0) for table in keyed]
@@ -76,7 +85,8 @@ def check_store(store: Store) -> DataFrame:
     findings = [small_table(store.spark, "table_name string, check_name string, rows_failed bigint", passed)]
     findings += [_surplus_rows(table, frames[table.name]) for table in keyed]
     if foreign_keys:
-        unknown_codes = orphans(frames, foreign_keys).select(
+        masters = {table.name: store.read(table) for table in ALL_TABLES if table.name in _REFERRING_COLUMNS}
+        unknown_codes = orphans(frames | masters, foreign_keys).select(
             F.col("child_table").alias("table_name"),
             F.concat(F.lit("known_"), "child_column").alias("check_name"),
             F.col("row_count").alias("rows_failed"),

@@ -15,15 +15,16 @@ from costloom.settings import DEFAULTS, Settings
 
 log = logging.getLogger(__name__)
 
-_DIFFERENCES_LOGGED = 20
-
 
 def warn_if_apart(title: str, report: DataFrame, source: DataFrame, amount: str, keys: Sequence[str] = ()) -> bool:
-    """Log a warning where a report's ``amount`` does not add up to its source's. Returns whether all agree."""
+    """Log a warning where a report's ``amount`` does not add up to its source's. Returns whether all agree.
+
+    ``keys`` must have few values, as years or periods do.
+    """
     shown, booked = report.withColumnRenamed(amount, "shown"), source.withColumnRenamed(amount, "booked")
     sides = union_all([shown.select(*keys, "shown"), booked.select(*keys, "booked")])
     sums = sides.groupBy(*keys).agg(*totals_of("shown", "booked"))
-    differences = sums.where(~agree("shown", "booked")).take(_DIFFERENCES_LOGGED)
+    differences = sums.where(~agree("shown", "booked")).collect()
     for difference in differences:
         log.warning("%s does not add up: %s", title, difference.asDict())
     return not differences

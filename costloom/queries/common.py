@@ -7,6 +7,7 @@ from collections.abc import Iterator
 from contextlib import contextmanager
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from costloom.errors import EmptyLoadError, MissingRateError, UnbalancedRulesError
 from costloom.operators.conversion import RateBook
@@ -32,12 +33,23 @@ def mapping_book(tables: Delivery) -> MappingBook:
     return MappingBook(current_mappings(checked_mappings(tables["ledger_mappings"])))
 
 
+def late_lines(tables: Delivery, name: str) -> DataFrame:
+    """A table of the second delivery as a file of its own, so that its line numbers are not taken for the first's."""
+    return tables[name].withColumn("file_name", F.lit(name))
+
+
 def cost_model(tables: Delivery, facts: DataFrame | None = None, concentration: bool = False) -> CostModel:
     """The model of all booked facts, or of the periods that ``facts`` are narrowed to."""
     booked = tables["booked_facts"] if facts is None else facts
     return CostModel.of_facts(booked, tables["cost_centres"], tables["allocation_rules"], concentration)
 
 
+def centre_model(tables: Delivery, year: int | None = None, concentration: bool = False) -> CostModel:
+    """The model for questions about centres and allocation, which read no revenue or volume, nor any other ``year``."""
+    costs = tables["booked_facts"].where("fact_type IN ('COST', 'COST_BUDGET')")
+    return cost_model(tables, costs if year is None else in_scope(costs, year), concentration)
+
+
 def report_year_model(tables: Delivery) -> CostModel:
     """No indicator looks beyond its year, so a report on one year reads only that year's facts."""
     return cost_model(tables, in_scope(tables["booked_facts"], REPORT_YEAR))

@@ -62,16 +62,27 @@ def latest_rate(currency: str, day: str, max_age: int | None = 400) -> str:
         ORDER BY r.rate_date DESC, r.line_no DESC LIMIT 1)"""
 
 
-RATE_TABLE = f"""
+def _after(first: str, second: str) -> str:
+    """The lines of two deliveries, those of the second numbered after all of the first."""
+    shift = f"(SELECT coalesce(max(line_no), 0) FROM {first}) + row_number() OVER (ORDER BY line_no)"
+    return f"(FROM {first} UNION ALL BY NAME SELECT * REPLACE ({shift} AS line_no) FROM {second})"
+
+
+def _rates(quotes: str) -> str:
+    return f"""
     SELECT * FROM (
         SELECT rate_date, upper({or_null("from_currency")}) AS from_currency,
             upper({or_null("to_currency")}) AS to_currency, coalesce(nullif(provider, ''), 'MANUAL_CSV') AS provider,
             rate::DOUBLE AS rate, coalesce({strip("is_estimated")} IN ('1', 'true', 'TRUE'), false) AS is_estimated,
             line_no
-        FROM fx_quotes)
+        FROM {quotes})
     WHERE rate_date IS NOT NULL AND from_currency IS NOT NULL AND to_currency IS NOT NULL AND rate > 0
     QUALIFY line_no = max(line_no) OVER (PARTITION BY rate_date, from_currency, to_currency, provider)
-"""
+    """
+
+
+RATE_TABLE = _rates("fx_quotes")
+LATER_RATE_TABLE = _rates(_after("fx_quotes", "late_fx_quotes"))
 
 ANNUAL_AVERAGES = statement(
     """
@@ -84,7 +95,9 @@ ANNUAL_AVERAGES = statement(
     rates=RATE_TABLE,
 )
 
-MAPPING_TABLE = f"""
+
+def _mappings(lines: str) -> str:
+    return f"""
     SELECT * FROM (
         SELECT line_no, mapping_kind, source_system, company_code,
             CASE mapping_kind WHEN 'CENTRE' THEN business_unit
@@ -95,13 +108,17 @@ MAPPING_TABLE = f"""
             CASE WHEN mapping_kind = 'ACCOUNT' THEN upper(target_nature) END AS target_nature,
             CASE WHEN mapping_kind = 'ACCOUNT' THEN category_type END AS category_type,
             CASE WHEN mapping_kind = 'ACCOUNT' THEN coalesce(sign_multiplier, 1)::DOUBLE END AS sign_multiplier
-        FROM ledger_mappings)
+        FROM {lines})
     WHERE {strip("source_system")} <> '' AND {strip("company_code")} <> '' AND {strip("target_code")} <> ''
         AND {strip("if(mapping_kind = 'CENTRE', business_unit, object_account)")} <> ''
         AND (mapping_kind <> 'ACCOUNT' OR target_nature IN ('COST', 'REVENUE'))
     QUALIFY line_no = max(line_no) OVER (
         PARTITION BY mapping_kind, source_system, company_code, business_unit, object_account, subsidiary, valid_from)
-"""
+    """
+
+
+MAPPING_TABLE = _mappings("ledger_mappings")
+LATER_MAPPING_TABLE = _mappings(_after("ledger_mappings", "late_mappings"))
 
 # The nodes of a revenue tree over ``leaves``, each a path of four labels with an amount.
 TREE_NODES = """

@@ -14,9 +14,9 @@ from costloom.operators.frames import with_doubles
 from costloom.operators.reciprocal import settle_mutual_costs
 from costloom.plans.full_run import run_from_sources
 from costloom.plans.indicators import refresh_indicators, run_indicators, store_results
-from costloom.queries.common import REPORT_YEAR, cost_model, logging_refusals, report_year_model
+from costloom.queries.common import REPORT_YEAR, centre_model, cost_model, logging_refusals, report_year_model
 from costloom.reports import alerts as alert_reports
-from costloom.reports import allocations, runs
+from costloom.reports import allocations, closing, runs
 from costloom.sources.inputs import Delivery
 from costloom.sources.outputs import RESULT_TABLES, SERVICE_INDICATORS
 from costloom.sources.store import Store
@@ -37,18 +37,18 @@ def allocation_rule_check(spark: SparkSession, folder: str) -> DataFrame:
 def shared_cost_allocation(spark: SparkSession, folder: str) -> DataFrame:
     """Phase 1: what each shared-service centre passes to each operating centre."""
     tables = Delivery(spark, folder)
-    shared = cost_model(tables).shared_allocation
+    shared = centre_model(tables).shared_allocation
     return with_doubles(allocations.named_shared_allocation(shared, tables["cost_centres"]))
 
 
 def service_cost_allocation(spark: SparkSession, folder: str) -> DataFrame:
     """Phase 2: what each operating centre passes to each service."""
-    return with_doubles(cost_model(Delivery(spark, folder)).service_allocation)
+    return with_doubles(centre_model(Delivery(spark, folder)).service_allocation)
 
 
 def centre_indicators(spark: SparkSession, folder: str) -> DataFrame:
     """Cost, variance, overhead and budget consumption per operating centre and period."""
-    return with_doubles(cost_model(Delivery(spark, folder), concentration=True).centre_indicators)
+    return with_doubles(centre_model(Delivery(spark, folder), concentration=True).centre_indicators)
 
 
 def service_indicators(spark: SparkSession, folder: str) -> DataFrame:
@@ -58,7 +58,7 @@ def service_indicators(spark: SparkSession, folder: str) -> DataFrame:
 
 def centre_alerts(spark: SparkSession, folder: str) -> DataFrame:
     """Alerts on overspending and overhead."""
-    return alerts.centre_alerts(cost_model(Delivery(spark, folder)).centre_indicators)
+    return alerts.centre_alerts(centre_model(Delivery(spark, folder)).centre_indicators)
 
 
 def service_alerts(spark: SparkSession, folder: str) -> DataFrame:
@@ -79,6 +79,18 @@ def alert_summary(spark: SparkSession, folder: str) -> DataFrame:
     return alert_reports.alert_summary(alerts.all_alerts(model.centre_indicators, model.service_indicators))
 
 
+def alert_escalation_cases(spark: SparkSession, folder: str) -> DataFrame:
+    """Alerts that recur month after month as cases, with who takes them up, how soon, and whether they are open."""
+    model = cost_model(Delivery(spark, folder))
+    return alert_reports.alert_cases(alerts.all_alerts(model.centre_indicators, model.service_indicators), model.totals)
+
+
+def variance_drivers(spark: SparkSession, folder: str) -> DataFrame:
+    """The categories behind every material budget overrun, and the largest posting in each."""
+    tables = Delivery(spark, folder)
+    return with_doubles(closing.variance_drivers(tables["booked_facts"], tables["cost_centres"]))
+
+
 def allocation_conservation(spark: SparkSession, folder: str) -> DataFrame:
     """Per period, where booked cost drops out of the allocation."""
     return with_doubles(allocations.conservation(cost_model(Delivery(spark, folder))))
@@ -91,7 +103,7 @@ def allocation_rule_what_if(spark: SparkSession, folder: str) -> DataFrame:
 
 def service_cost_origins(spark: SparkSession, folder: str) -> DataFrame:
     """How much of each service's annual indirect cost comes from each shared-service centre."""
-    return with_doubles(allocations.cost_origins(cost_model(Delivery(spark, folder))))
+    return with_doubles(allocations.cost_origins(centre_model(Delivery(spark, folder))))
 
 
 def reciprocal_allocation(spark: SparkSession, folder: str) -> DataFrame:

@@ -323,3 +323,51 @@ COST_ORIGINS = statement(
     sent=_phase_one(),
     centres=EXACT_CENTRES,
 )
+
+ALERT_CASES = statement(
+    """
+    SELECT s.entity_type, s.entity_code, s.rule_name, s.period_id AS first_period, min(e.period_id) AS last_period,
+        coalesce(date_diff('month', s.month, min(e.month)), 0) + 1 AS alert_count, s.severity,
+        last_period = (SELECT max(period_id) FROM booked_facts) AS is_open,
+        CASE WHEN s.rule_name IN ('cost_overrun', 'budget_ahead', 'high_indirect_share') THEN 'Finance Controller'
+            WHEN s.rule_name IN ('low_cost_recovery', 'high_overhead', 'service_deficit') THEN 'Finance Director'
+            WHEN s.rule_name = 'revenue_shortfall' THEN 'Commercial Manager'
+            WHEN s.rule_name = 'material_variance' THEN 'Finance Director and Operational Manager'
+            WHEN s.rule_name = 'critical_deficit' THEN 'Port Director and Finance Director'
+            WHEN s.rule_name = 'negative_margin' THEN 'Finance and Service Manager'
+            WHEN s.rule_name = 'missing_revenue' THEN 'Revenue Owner and Finance Controller' END AS escalation_path,
+        CASE s.rule_name WHEN 'critical_deficit' THEN 'Same day' WHEN 'high_overhead' THEN 'Quarterly review'
+            WHEN 'missing_revenue' THEN '2 working days' WHEN 'material_variance' THEN '3 working days'
+            WHEN 'low_cost_recovery' THEN '10 working days' WHEN 'high_indirect_share' THEN '10 working days'
+            ELSE '5 working days' END AS response_timeframe
+    FROM marked s JOIN marked e USING (entity_type, entity_code, rule_name)
+    WHERE s.starts AND e.ends AND (e.month >= s.month OR e.period_id = s.period_id)
+    GROUP BY s.entity_type, s.entity_code, s.rule_name, s.period_id, s.month, s.severity
+    """,
+    marked=f"""
+        SELECT *, (lag(month) OVER run = month - INTERVAL 1 MONTH) IS NOT TRUE AS starts,
+            (lead(month) OVER run = month + INTERVAL 1 MONTH) IS NOT TRUE AS ends
+        FROM (SELECT *, try_cast(period_id || '-01' AS DATE) AS month FROM ({_ALL_ALERTS}))
+        WINDOW run AS (PARTITION BY entity_type, entity_code, rule_name ORDER BY month)
+    """,
+)
+
+OVERRUN_CATEGORIES = statement(
+    """
+    SELECT centre_code, period_id, category_code,
+        row_number() OVER (centre ORDER BY actual - budget DESC, category_code NULLS LAST)::INT AS position,
+        actual::DOUBLE AS actual, budget::DOUBLE AS budget, (actual - budget)::DOUBLE AS variance,
+        100 * (actual - budget) / sum(actual - budget) OVER centre AS share_pct, largest_fact_id
+    FROM sums SEMI JOIN (
+        SELECT centre_code, period_id FROM sums GROUP BY ALL
+        HAVING 10 * sum(actual - budget) * sign(sum(budget)) > abs(sum(budget))) USING (centre_code, period_id)
+    WINDOW centre AS (PARTITION BY centre_code, period_id)
+    """,
+    sums="""
+        SELECT centre_code, period_id, category_code, sum(if(fact_type = 'COST', amount, 0)) AS actual,
+            sum(if(fact_type = 'COST', 0, amount)) AS budget,
+            first(fact_id ORDER BY amount DESC, fact_id) FILTER (fact_type = 'COST') AS largest_fact_id
+        FROM booked_facts JOIN cost_centres ON centre_code = entity_code AND tier = 'OCC'
+        WHERE category_type = 'DIRECT_COST' AND fact_type IN ('COST', 'COST_BUDGET') GROUP BY ALL
+    """,
+)

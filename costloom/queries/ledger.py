@@ -17,13 +17,14 @@ from costloom.operators.ledger import (
 )
 from costloom.operators.lineage import checkpointed, written_out
 from costloom.operators.mappings import CENTRE, SERVICE, MappingBook, checked_mappings, current_mappings
-from costloom.plans import ledger
-from costloom.plans.lookups import load_lookups, load_mappings, stored_mappings
-from costloom.queries.common import mapping_book, rate_book, stored
-from costloom.reports import loads
+from costloom.plans import corrections, ledger
+from costloom.plans.issues import record_issues
+from costloom.plans.lookups import load_categories, load_lookups, load_mappings, load_rates, stored_mappings
+from costloom.queries.common import late_lines, mapping_book, rate_book, stored
+from costloom.reports import closing, loads
 from costloom.session import side_by_side
 from costloom.sources.inputs import Delivery
-from costloom.sources.outputs import LEDGER_BATCHES, LEDGER_STAGING
+from costloom.sources.outputs import LEDGER_BATCHES, LEDGER_STAGING, REMAP_JOURNAL
 from costloom.sources.store import Replace, Store
 
 
@@ -89,7 +90,7 @@ def ledger_service_lookup(spark: SparkSession, folder: str) -> DataFrame:
 def ledger_rejects(spark: SparkSession, folder: str) -> DataFrame:
     """The quality issues recorded for staged lines that cannot load."""
     store = Store.scratch(spark)
-    store.commit(ledger.record_rejects(_conformed(Delivery(spark, folder))))
+    store.commit(record_issues(ledger.reject_issues(_conformed(Delivery(spark, folder)))))
     return ledger.stored_rejects(store)
 
 
@@ -99,7 +100,7 @@ def ledger_batch_audit(spark: SparkSession, folder: str) -> DataFrame:
     extract = LedgerExtract(tables["ledger_entries"])
     checks = checkpointed(extract.batch_checks())
     records = stored(ledger.record_batches(batch_outcomes(checks, _conformed(tables, checks)), extract))
-    return records.drop("source_system", "date_from", "date_to", "error", "started_at", "finished_at")
+    return records.select(records.columns[: records.columns.index("source_system")])
 
 
 def ledger_load(spark: SparkSession, folder: str) -> DataFrame:
@@ -122,6 +123,34 @@ def ledger_load_restart(spark: SparkSession, folder: str) -> DataFrame:
     return loads.ledger_control_totals(ledger.stored_ledger_facts(reopened), ledger.stored_rejects(reopened))
 
 
+def ledger_reject_replay(spark: SparkSession, folder: str) -> DataFrame:
+    """What became of every rejected line once the late mappings and rates had arrived."""
+    tables, store = Delivery(spark, folder), Store.scratch(spark)
+    ledger.load_delivered_ledger(store, tables)
+
+    def load_late_mappings() -> None:
+        load_categories(store, tables["account_categories"])
+        load_mappings(store, late_lines(tables, "late_mappings"))
+
+    side_by_side(spark, load_late_mappings, lambda: load_rates(store, late_lines(tables, "late_fx_quotes")))
+    corrections.replay_rejects(store)
+    return corrections.reject_outcomes(store).drop("source_system")
+
+
+def ledger_remap_journal(spark: SparkSession, folder: str) -> DataFrame:
+    """The reversals and rebookings that the late mappings call for."""
+    tables, store = Delivery(spark, folder), Store.scratch(spark)
+    ledger.load_delivered_ledger(store, tables)
+    load_mappings(store, late_lines(tables, "late_mappings"))
+    corrections.write_remap_journal(store)
+    return store.read(REMAP_JOURNAL).drop("source_system")
+
+
+def ledger_trial_balance(spark: SparkSession, folder: str) -> DataFrame:
+    """Monthly debits, credits and balances per company, account and currency, with every line at its newest version."""
+    return closing.trial_balance(LedgerExtract(Delivery(spark, folder)["ledger_entries"]).newest())
+
+
 def recent_load_activity(spark: SparkSession, folder: str) -> DataFrame:
     """The 20 newest batches and the 100 newest rejected lines."""
     tables = Delivery(spark, folder)

@@ -2,7 +2,17 @@
 
 from __future__ import annotations
 
-from costloom.queries.common_sql import MAPPING_TABLE, RATE_TABLE, latest_rate, mapping_joins, or_null, statement, strip
+from costloom.queries.common_sql import (
+    LATER_MAPPING_TABLE,
+    LATER_RATE_TABLE,
+    MAPPING_TABLE,
+    RATE_TABLE,
+    latest_rate,
+    mapping_joins,
+    or_null,
+    statement,
+    strip,
+)
 
 
 def _text(column: str) -> str:
@@ -32,7 +42,7 @@ STAGED_LINES = statement(
 )
 
 
-def looked_up(lines: str) -> str:
+def looked_up(lines: str, mappings: str = MAPPING_TABLE, rates: str = RATE_TABLE) -> str:
     """The lines of a statement with the results of all four lookups and the issue that follows from them."""
     return statement(
         f"""
@@ -56,8 +66,8 @@ def looked_up(lines: str) -> str:
             LEFT JOIN LATERAL {latest_rate("line.source_currency", "line.transaction_date", None)} fx ON true)
         """,
         lines=lines,
-        mappings=MAPPING_TABLE,
-        rates=RATE_TABLE,
+        mappings=mappings,
+        rates=rates,
     )
 
 
@@ -220,3 +230,70 @@ MAPPING_USES = statement(
     current_mappings=MAPPING_TABLE,
     staged=_STAGED,
 )
+
+_STAGED_LATER = looked_up(STAGED_LINES, LATER_MAPPING_TABLE, LATER_RATE_TABLE)
+
+REPLAYED_REJECTS = statement(
+    """
+    WITH replayed AS (
+        SELECT later.*, staged.issue_type AS first_issue
+        FROM staged JOIN later USING (batch_no, source_row_id) WHERE staged.issue_type IS NOT NULL
+    ), facts AS (
+        SELECT source_row_id, nature, entity_code, category_code, arg_min(period_id, batch_no) AS period_id,
+            arg_max(magnitude * fx_rate, batch_no) AS amount_base, max(batch_no) AS fact_batch_no
+        FROM (FROM staged UNION ALL BY NAME FROM replayed) WHERE issue_type IS NULL GROUP BY ALL
+    )
+    SELECT r.batch_no, r.source_row_id, first_issue, if(r.issue_type IS NULL, 'CLOSED', 'OPEN') AS status,
+        r.issue_type AS open_issue, f.nature, f.entity_code, f.category_code, c.category_type, f.period_id,
+        f.amount_base, f.fact_batch_no
+    FROM replayed r
+    LEFT JOIN facts f ON r.issue_type IS NULL AND f.source_row_id = r.source_row_id AND f.nature = r.nature
+        AND f.entity_code = r.entity_code AND f.category_code = r.category_code
+    LEFT JOIN account_categories c ON c.category_code = f.category_code
+    """,
+    staged=_STAGED,
+    later=_STAGED_LATER,
+)
+
+REMAP_ENTRIES = statement(
+    """
+    WITH facts AS (
+        SELECT *, first(period_id) OVER (versions ORDER BY batch_no) AS first_period
+        FROM staged WHERE issue_type IS NULL
+        WINDOW versions AS (PARTITION BY source_row_id, nature, entity_code, category_code)
+        QUALIFY batch_no = max(batch_no) OVER versions
+    ), affected AS (
+        SELECT batch_no, source_row_id, first_period AS period_id, facts AS was, later AS now
+        FROM facts JOIN later USING (batch_no, source_row_id)
+        WHERE (facts.nature, facts.entity_code, facts.category_code, facts.magnitude)
+            IS DISTINCT FROM (later.nature, later.entity_code, later.category_code, later.magnitude)
+    )
+    SELECT batch_no, source_row_id, 'REVERSAL' AS entry, period_id, was.nature, was.entity_code, was.category_code,
+        -was.magnitude * was.fx_rate AS amount_base
+    FROM affected
+    UNION ALL
+    SELECT batch_no, source_row_id, 'REBOOKING', period_id, now.nature, now.entity_code, now.category_code,
+        now.magnitude * was.fx_rate
+    FROM affected WHERE now.nature IS NOT NULL AND now.entity_code IS NOT NULL
+    UNION ALL
+    SELECT batch_no, source_row_id, 'SUSPENSE', period_id, NULL, NULL, NULL, was.magnitude * was.fx_rate
+    FROM affected WHERE now.nature IS NULL OR now.entity_code IS NULL
+    """,
+    staged=_STAGED,
+    later=_STAGED_LATER,
+)
+
+TRIAL_BALANCE = statement(
+    """
+    SELECT company_code, object_account, source_currency, printf('%04d-%02d', year(transaction_date), m) AS period_id,
+        count(*) FILTER (month(transaction_date) = m) AS line_count,
+        sum(if(month(transaction_date) < m, amount_source, 0)) AS opening_balance,
+        sum(if(month(transaction_date) = m, greatest(amount_source, 0), 0)) AS debit,
+        sum(if(month(transaction_date) = m, greatest(-amount_source, 0), 0)) AS credit,
+        sum(amount_source) AS closing_balance
+    FROM (FROM staged QUALIFY batch_no = max(batch_no) OVER (PARTITION BY source_row_id))
+    JOIN generate_series(1, 12) months(m) ON m >= month(transaction_date)
+    GROUP BY 1, 2, 3, 4
+    """,
+    staged=STAGED_LINES,
+)

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from costloom.queries.common_sql import as_number, as_year, or_null, statement
+from costloom.queries.common_sql import LATER_MAPPING_TABLE, as_number, as_year, or_null, statement
 
 VIEW_PROBE = " UNION ALL ".join(
     f"""
@@ -66,3 +66,54 @@ REPEATED_KEYS = """
         UNION ALL SELECT 'activity_lines', source_system, source_row_id, volume_units FROM activity_lines)
     WHERE source_system IS NOT NULL AND source_row_id <> '' GROUP BY ALL HAVING count(*) > 1
 """
+
+CATEGORY_USAGE = statement(
+    """
+    SELECT code.category_code, c.category_name, c.category_type,
+        CASE WHEN c.category_code IS NULL THEN 'UNKNOWN' WHEN mapping_rows + fact_rows = 0 THEN 'UNUSED'
+            ELSE 'USED' END AS status,
+        mapping_rows, fact_rows, nature_conflicts, retyped_facts, direct_cost_booked, direct_cost_master
+    FROM (SELECT category_code FROM account_categories UNION SELECT category_code FROM facts
+        UNION SELECT target_code FROM accounts) code
+    LEFT JOIN account_categories c ON c.category_code = code.category_code,
+        LATERAL (SELECT count(*) AS mapping_rows,
+                count(*) FILTER ((target_nature = 'REVENUE') <> (c.category_type = 'REVENUE')) AS nature_conflicts
+            FROM accounts WHERE target_code = code.category_code),
+        LATERAL (SELECT count(*) AS fact_rows,
+                count(*) FILTER (f.category_type IS DISTINCT FROM c.category_type) AS retyped_facts,
+                coalesce(sum(if(f.category_type = 'DIRECT_COST', cost, 0)), 0)::DOUBLE AS direct_cost_booked,
+                coalesce(sum(if(c.category_type = 'DIRECT_COST', cost, 0)), 0)::DOUBLE AS direct_cost_master
+            FROM facts f WHERE f.category_code IS NOT DISTINCT FROM code.category_code)
+    """,
+    accounts=f"FROM ({LATER_MAPPING_TABLE}) WHERE mapping_kind = 'ACCOUNT'",
+    facts="""
+        SELECT category_code, category_type, if(fact_type = 'COST' AND tier = 'OCC', amount, 0) AS cost
+        FROM booked_facts LEFT JOIN cost_centres ON centre_code = entity_code
+        WHERE fact_type IN ('COST', 'COST_BUDGET', 'REVENUE')
+    """,
+)
+
+CLOSE_READINESS = statement(
+    """
+    SELECT p.period_id, t.fact_type, fact_rows, entity_count, misdated_rows, silent_entities,
+        CASE WHEN p.period_id NOT IN (FROM configured) THEN 'UNKNOWN_PERIOD' WHEN fact_rows = 0 THEN 'EMPTY'
+            WHEN misdated_rows > 0 THEN 'MISDATED' WHEN silent_entities > 0 THEN 'GAPS' ELSE 'READY' END AS status
+    FROM (FROM configured UNION SELECT period_id FROM booked_facts) p,
+        (VALUES ('COST'), ('COST_BUDGET'), ('REVENUE'), ('REVENUE_BUDGET'), ('VOLUME')) t(fact_type),
+        LATERAL (SELECT count(*) AS fact_rows, count(DISTINCT entity_code) AS entity_count,
+                count(*) FILTER (NOT starts_with(transaction_date::VARCHAR, replace(f.period_id, 'ANNUAL', '')))
+                    AS misdated_rows
+            FROM booked_facts f WHERE f.period_id = p.period_id AND f.fact_type = t.fact_type),
+        LATERAL (SELECT count(*) AS silent_entities FROM silent s
+            WHERE s.period_id = p.period_id AND s.fact_type = t.fact_type)
+    """,
+    configured="""
+        SELECT strftime(day, '%Y-%m') AS period_id
+        FROM generate_series(DATE '2020-01-01', DATE '2026-12-01', INTERVAL 1 MONTH) days(day)
+    """,
+    silent="""
+        SELECT fact_type, entity_code,
+            strftime(try_cast(period_id || '-01' AS DATE) + INTERVAL 1 MONTH, '%Y-%m') AS period_id
+        FROM booked_facts EXCEPT SELECT fact_type, entity_code, period_id FROM booked_facts
+    """,
+)

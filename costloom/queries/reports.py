@@ -8,7 +8,14 @@ from costloom.operators.calendar import periods_of
 from costloom.operators.cost_model import CostModel
 from costloom.operators.frames import with_doubles
 from costloom.operators.indicators import SERVICE_MONEY
-from costloom.queries.common import DISPLAY_CURRENCY, REPORT_YEAR, cost_model, rate_book, report_year_model
+from costloom.queries.common import (
+    DISPLAY_CURRENCY,
+    REPORT_YEAR,
+    centre_model,
+    cost_model,
+    rate_book,
+    report_year_model,
+)
 from costloom.reports import allocations, centres, revenue, services, trends
 from costloom.reports.scope import in_display_currency, in_scope, up_to
 from costloom.sources.inputs import Delivery
@@ -27,7 +34,9 @@ def _service_rollup(tables: Delivery) -> DataFrame:
 
 
 def _centre_rollup(tables: Delivery) -> DataFrame:
-    return centres.centre_rollup(report_year_model(tables).centre_indicators, tables["cost_centres"], REPORT_YEAR)
+    return centres.centre_rollup(
+        centre_model(tables, REPORT_YEAR).centre_indicators, tables["cost_centres"], REPORT_YEAR
+    )
 
 
 def _named_allocation(tables: Delivery, model: CostModel) -> DataFrame:
@@ -58,7 +67,7 @@ def service_indicator_mart(spark: SparkSession, folder: str) -> DataFrame:
 def centre_indicator_mart(spark: SparkSession, folder: str) -> DataFrame:
     """The indicators of every operating centre and period with its English name."""
     tables = Delivery(spark, folder)
-    indicators = cost_model(tables, concentration=True).centre_indicators
+    indicators = centre_model(tables, concentration=True).centre_indicators
     return with_doubles(centres.centre_mart(indicators, tables["cost_centres"]))
 
 
@@ -182,7 +191,7 @@ def revenue_price_volume_bridge(spark: SparkSession, folder: str) -> DataFrame:
 
 def cost_headlines(spark: SparkSession, folder: str) -> DataFrame:
     """Each year's cost of all operating centres, and the average per centre."""
-    return with_doubles(centres.cost_headlines(cost_model(Delivery(spark, folder)).centre_indicators))
+    return with_doubles(centres.cost_headlines(centre_model(Delivery(spark, folder)).centre_indicators))
 
 
 def centre_scope_rollup(spark: SparkSession, folder: str) -> DataFrame:
@@ -192,7 +201,7 @@ def centre_scope_rollup(spark: SparkSession, folder: str) -> DataFrame:
 
 def centre_cost_ranking(spark: SparkSession, folder: str) -> DataFrame:
     """Each year's operating centres by total cost."""
-    return with_doubles(centres.cost_ranking(cost_model(Delivery(spark, folder)).centre_indicators))
+    return with_doubles(centres.cost_ranking(centre_model(Delivery(spark, folder)).centre_indicators))
 
 
 def cost_type_split(spark: SparkSession, folder: str) -> DataFrame:
@@ -215,22 +224,22 @@ def budget_outlook(spark: SparkSession, folder: str) -> DataFrame:
 def allocation_mix(spark: SparkSession, folder: str) -> DataFrame:
     """The direct and indirect part of each service's annual cost."""
     tables = Delivery(spark, folder)
-    return with_doubles(allocations.allocation_mix(cost_model(tables).service_allocation, tables["service_lines"]))
+    return with_doubles(allocations.allocation_mix(centre_model(tables).service_allocation, tables["service_lines"]))
 
 
 def service_allocation_mart(spark: SparkSession, folder: str) -> DataFrame:
     """Every phase-2 allocation row between known centres and services, with their English labels."""
     tables = Delivery(spark, folder)
-    return with_doubles(_named_allocation(tables, cost_model(tables)))
+    return with_doubles(_named_allocation(tables, centre_model(tables)))
 
 
 def allocation_matrix(spark: SparkSession, folder: str) -> DataFrame:
     """The report year's direct and indirect allocated cost per category and service name."""
     tables = Delivery(spark, folder)
-    return with_doubles(allocations.allocation_matrix(_named_allocation(tables, report_year_model(tables))))
+    return with_doubles(allocations.allocation_matrix(_named_allocation(tables, centre_model(tables, REPORT_YEAR))))
 
 
 def allocation_flow_links(spark: SparkSession, folder: str) -> DataFrame:
     """The report year's allocated cost as flows to centres, categories and services."""
     tables = Delivery(spark, folder)
-    return with_doubles(allocations.flow_links(_named_allocation(tables, report_year_model(tables))))
+    return with_doubles(allocations.flow_links(_named_allocation(tables, centre_model(tables, REPORT_YEAR))))

@@ -40,4 +40,4 @@ def activity_load(spark: SparkSession, folder: str) -> DataFrame:
     """The activity volumes after loading all files."""
     tables, store = Delivery(spark, folder), Store.scratch(spark)
     load_activity(store, tables["activity_lines"], tables["service_lines"])
-    return store.read(ACTIVITY_VOLUMES)
+    return store.read(ACTIVITY_VOLUMES).drop("loaded_at")

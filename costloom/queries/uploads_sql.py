@@ -14,7 +14,7 @@ from costloom.queries.common_sql import (
 
 _IS_OPEN_MONTH = "regexp_full_match(period_id, '202[0-6]-(0[1-9]|1[0-2])')"
 
-_CHECKED_BUDGET_LINES = statement(
+CHECKED_BUDGET_LINES = statement(
     f"""
     SELECT line.*, account.target_nature AS nature, account.target_code AS category_code, account.category_type,
         if(nature = 'COST', centre.target_code, service.target_code) AS entity_code,
@@ -46,7 +46,7 @@ BUDGET_FILE_OUTCOMES = statement(
         if(status = 'FAILED', 0, count(*) FILTER (nature = 'REVENUE' AND NOT is_skipped)) AS revenue_lines
     FROM checked GROUP BY 1
     """,
-    checked=_CHECKED_BUDGET_LINES,
+    checked=CHECKED_BUDGET_LINES,
 )
 
 TYPED_BUDGETS = statement(
@@ -61,7 +61,7 @@ TYPED_BUDGETS = statement(
     WHERE NOT is_skipped AND file_name NOT IN (SELECT file_name FROM checked WHERE fault IS NOT NULL)
     GROUP BY 1, 2, 3
     """,
-    checked=_CHECKED_BUDGET_LINES,
+    checked=CHECKED_BUDGET_LINES,
 )
 
 BUDGETS = statement("SELECT * EXCLUDE (category_type) FROM budgets", budgets=TYPED_BUDGETS)
@@ -81,17 +81,20 @@ VOLUMES = statement(
     lines=f"SELECT *, {as_number('volume_units')}::DOUBLE AS volume FROM activity_lines WHERE source_row_id <> ''",
 )
 
+CHECKED_ACTIVITY_LINES = f"""
+    SELECT *, coalesce(source_row_id, '') = '' AS is_skipped, CASE WHEN is_skipped THEN NULL
+        WHEN source_system IS NULL THEN 'MISSING_SYSTEM'
+        WHEN (service_code IN (SELECT service_code FROM service_lines)) IS NOT TRUE THEN 'UNKNOWN_SERVICE'
+        WHEN {_IS_OPEN_MONTH} IS NOT TRUE THEN 'BAD_PERIOD'
+        WHEN ({as_number("volume_units")} >= 0) IS NOT TRUE THEN 'BAD_VOLUME' END AS fault
+    FROM activity_lines
+"""
+
 ACTIVITY_FILE_OUTCOMES = f"""
     SELECT file_name, if(count(fault) > 0, 'FAILED', 'LOADED') AS status, count(*) AS lines_read,
         count(*) FILTER (is_skipped) AS lines_skipped, count(fault) AS lines_faulty,
         first(fault ORDER BY line_no) FILTER (fault IS NOT NULL) AS first_fault,
         if(status = 'FAILED', 0, lines_read - lines_skipped) AS lines_loaded
-    FROM (
-        SELECT *, coalesce(source_row_id, '') = '' AS is_skipped, CASE WHEN is_skipped THEN NULL
-            WHEN source_system IS NULL THEN 'MISSING_SYSTEM'
-            WHEN (service_code IN (SELECT service_code FROM service_lines)) IS NOT TRUE THEN 'UNKNOWN_SERVICE'
-            WHEN {_IS_OPEN_MONTH} IS NOT TRUE THEN 'BAD_PERIOD'
-            WHEN ({as_number("volume_units")} >= 0) IS NOT TRUE THEN 'BAD_VOLUME' END AS fault
-        FROM activity_lines)
+    FROM ({CHECKED_ACTIVITY_LINES})
     GROUP BY 1
 """

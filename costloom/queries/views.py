@@ -8,8 +8,9 @@ from costloom.operators import labels, view_indicators
 from costloom.operators.frames import with_doubles
 from costloom.operators.indicators import CENTRE_MEASURES
 from costloom.operators.view_facts import services_of
-from costloom.operators.views import extract_view, normalise
+from costloom.operators.views import COST_CENTRE_COST, VIEW_FACT_KEY, extract_view, normalise, with_distributed_costs
 from costloom.plans import views
+from costloom.plans.lookups import load_rates
 from costloom.quality.reconciliation import reconcile_cost_views, shared_fingerprints
 from costloom.queries.common import REPORT_YEAR, logging_refusals, rate_book, stored
 from costloom.reports.centres import family_breakdown
@@ -83,7 +84,7 @@ def view_label_translation(spark: SparkSession, folder: str) -> DataFrame:
 def view_load_audit(spark: SparkSession, folder: str) -> DataFrame:
     """The load run recorded for each measure."""
     store = Store.scratch(spark)
-    store.commit(*_batch(Delivery(spark, folder)).records(batch_no=1))
+    store.commit(*_batch(Delivery(spark, folder)).records(store, batch_no=1))
     return store.read(outputs.VIEW_LOAD_RUNS).drop("batch_no", "filters")
 
 
@@ -96,6 +97,21 @@ def view_fact_load(spark: SparkSession, folder: str) -> DataFrame:
     return with_doubles(store.read(outputs.VIEW_FACTS).drop(*translations, "source_row_hash", "batch_no"))
 
 
+def view_partial_reload(spark: SparkSession, folder: str) -> DataFrame:
+    """The view facts after three loads that each replace only their own scope, and the load that wrote each."""
+    tables, store = Delivery(spark, folder), Store.scratch(spark)
+    load_rates(store, tables["fx_quotes"])
+    history = with_distributed_costs(tables["view_rows"]), (2020, 2025)
+    new_year = tables["view_rows"], (2026, 2026)
+    corrected_centre_costs = tables["view_rows"], (2023, 2025, COST_CENTRE_COST.measure)
+    for rows, scope in (history, new_year, corrected_centre_costs):
+        with logging_refusals():
+            views.reload_views(store, rows, tables["label_mappings"], *scope)
+    facts = store.read(outputs.VIEW_FACTS).withColumnRenamed("batch_no", "load_no")
+    values = "centre_code", "service_code", "amount_source", "amount_base", "load_no"
+    return with_doubles(facts.select(*VIEW_FACT_KEY, *values))
+
+
 def view_fact_fingerprints(spark: SparkSession, folder: str) -> DataFrame:
     """The fingerprints of the view facts, and how many facts share each."""
     return shared_fingerprints(_facts(Delivery(spark, folder)))

@@ -117,8 +117,7 @@ _LAST_LABEL = f"""(
         AND (item.kind <> 'SERVICE' OR upper({strip("l.source_category")}) = upper(item.source_category))
     ORDER BY l.line_no DESC LIMIT 1)"""
 
-ASSIGNED_CODES = statement(
-    rf"""
+_CODES_OF_OPEN_ROWS = rf"""
     SELECT kind, source_category, source_value,
         coalesce(mapped, if(kind = 'CENTRE', 'OCC-', 'PSL-') || CASE WHEN slug = '' THEN 'UNMAPPED'
             WHEN length(slug) > 26 THEN slug[:19] || '-' || upper(sha1(spelling)[:6]) ELSE slug END) AS code,
@@ -134,9 +133,9 @@ ASSIGNED_CODES = statement(
             UNION SELECT 'SERVICE', service_category, source_service FROM open_rows) item
         LEFT JOIN LATERAL {_LAST_LABEL} label ON true
         WHERE item.source_value IS NOT NULL)
-    """,
-    open_rows=_OPEN_ROWS,
-)
+"""
+
+ASSIGNED_CODES = statement(_CODES_OF_OPEN_ROWS, open_rows=_OPEN_ROWS)
 
 TRANSLATED_LABELS = statement(
     f"""
@@ -302,3 +301,37 @@ REVENUE_TREE = statement(
         LEFT JOIN translations ON translations.label_kind = 'ACCOUNT' AND translations.source_value = account
     """,
 )
+
+_RELOADED_ROWS = statement(
+    """
+    SELECT loads.*, if(source_currency = 'GBP', 1, a.rate) AS fx_rate
+    FROM (
+        SELECT * REPLACE (replace(measure_type, 'DISTRIBUTED', 'COST_CENTRE') AS measure_type), 1 AS load_no
+        FROM summed WHERE reporting_year BETWEEN 2020 AND 2025 AND summed.measure_type <> 'COST_CENTRE_COST'
+        UNION ALL SELECT *, 2 FROM summed WHERE reporting_year = 2026 AND measure_type <> 'DISTRIBUTED_COST'
+        UNION ALL SELECT *, 3 FROM summed
+        WHERE reporting_year BETWEEN 2023 AND 2025 AND measure_type = 'COST_CENTRE_COST') loads
+    LEFT JOIN averages a ON a.from_currency = source_currency AND a.to_currency = 'GBP' AND a.rate_year = reporting_year
+    """,
+    summed=SUMMED_ROWS,
+    averages=ANNUAL_AVERAGES,
+)
+
+RELOADED_FACTS = statement(
+    """
+    SELECT o.* EXCLUDE (amount_source, valid_rows, load_no, fx_rate), centre.code AS centre_code,
+        service.code AS service_code, o.amount_source::DOUBLE AS amount_source,
+        o.amount_source * fx_rate AS amount_base, load_no
+    FROM open_rows o
+    LEFT JOIN codes centre ON centre.kind = 'CENTRE' AND centre.source_value = source_centre
+    LEFT JOIN codes service
+        ON service.kind = 'SERVICE' AND service.source_category = service_category
+        AND service.source_value = source_service
+    WHERE load_no NOT IN (FROM failed)
+        AND NOT (load_no = 1 AND measure_type = 'COST_CENTRE_COST' AND reporting_year >= 2023
+            AND 3 NOT IN (FROM failed))
+    """,
+    open_rows=_RELOADED_ROWS,
+    codes=_CODES_OF_OPEN_ROWS,
+    failed="SELECT load_no FROM open_rows WHERE fx_rate IS NULL",
+)

@@ -1,12 +1,12 @@
-"""Alerts as a worklist and as counts, and the rules behind them."""
+"""Alerts as a worklist, as cases and as counts, and the rules behind them."""
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from costloom.functions.columns import looked_up
-from costloom.functions.periods import reporting_year
+from costloom.functions.periods import month_number, reporting_year
 from costloom.operators.alerts import ALERT_RULES
 from costloom.operators.frames import small_table
 from costloom.operators.ranking import numbered_in_ranges
@@ -42,6 +42,36 @@ def alert_worklist(alerts: DataFrame, year: int, period_id: str | None = None) -
     )
 
 
+def with_escalation(alerts: DataFrame, settings: Settings = DEFAULTS) -> DataFrame:
+    """Add who takes up each alert and how soon; null for a rule that the settings do not escalate."""
+    paths = {rule: escalation.path for rule, escalation in settings.escalations.items()}
+    times = {rule: escalation.response_time for rule, escalation in settings.escalations.items()}
+    texts = {"escalation_path": paths, "response_timeframe": times}
+    nobody = F.lit(None).cast("string")
+    return alerts.withColumns(
+        {name: looked_up("rule_name", values) if values else nobody for name, values in texts.items()}
+    )
+
+
+def alert_cases(alerts: DataFrame, periods: DataFrame, settings: Settings = DEFAULTS) -> DataFrame:
+    """Merge the alerts of one rule and entity in consecutive months into cases. An annual alert stands alone.
+
+    A case is open if it reaches the greatest ``period_id`` of ``periods``.
+    """
+    subject, month = ["entity_type", "entity_code", "rule_name"], month_number("period_id")
+    # Within a run of consecutive months, month and row number rise together.
+    run = (month - F.row_number().over(Window.partitionBy(subject).orderBy(month))).cast("string")
+    cases = alerts.withColumn("run", F.coalesce(run, "period_id")).groupBy(*subject, "run")
+    cases = cases.agg(
+        F.min("period_id").alias("first_period"),
+        F.max("period_id").alias("last_period"),
+        F.count("*").alias("alert_count"),
+        F.max("severity").alias("severity"),
+    )
+    is_open = F.col("last_period") == periods.agg(F.max("period_id")).scalar()
+    return with_escalation(cases.drop("run").withColumn("is_open", is_open), settings)
+
+
 def alert_summary(alerts: DataFrame) -> DataFrame:
     """Per year and severity: the number of alerts and of the centres and services they concern."""
     return (

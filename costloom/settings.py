@@ -1,4 +1,4 @@
-"""Accounting policy: currencies, the open calendar, source defaults and alert thresholds."""
+"""Accounting policy: currencies, the open calendar, source defaults, alert thresholds and escalation."""
 
 from __future__ import annotations
 
@@ -47,6 +47,30 @@ STANDARD_THRESHOLDS = {
 }
 
 
+@dataclass(frozen=True)
+class Escalation:
+    """Who takes up an alert, and how soon."""
+
+    path: str
+    response_time: str
+
+
+# Standard escalation of the alert rules.
+STANDARD_ESCALATIONS = {
+    "cost_overrun": Escalation("Finance Controller", "5 working days"),
+    "material_variance": Escalation("Finance Director and Operational Manager", "3 working days"),
+    "budget_ahead": Escalation("Finance Controller", "5 working days"),
+    "high_overhead": Escalation("Finance Director", "Quarterly review"),
+    "missing_revenue": Escalation("Revenue Owner and Finance Controller", "2 working days"),
+    "service_deficit": Escalation("Finance Director", "5 working days"),
+    "negative_margin": Escalation("Finance and Service Manager", "5 working days"),
+    "low_cost_recovery": Escalation("Finance Director", "10 working days"),
+    "critical_deficit": Escalation("Port Director and Finance Director", "Same day"),
+    "high_indirect_share": Escalation("Finance Controller", "10 working days"),
+    "revenue_shortfall": Escalation("Commercial Manager", "5 working days"),
+}
+
+
 @dataclass(frozen=True)
 class Settings:
     """Everything about a run that finance decides rather than the data."""
@@ -67,8 +91,11 @@ class Settings:
 
     view_currency: str = "XOF"
     view_amount_multiplier: int = 1
+    # Without trimming, texts that differ only in padding are different centres, products and so on.
+    trim_view_texts: bool = True
 
     thresholds: Mapping[str, Threshold] = field(default_factory=STANDARD_THRESHOLDS.copy)
+    escalations: Mapping[str, Escalation] = field(default_factory=STANDARD_ESCALATIONS.copy)
 
     def __post_init__(self) -> None:
         if self.annual_rate_policy not in RATE_POLICIES:
@@ -88,11 +115,12 @@ class Settings:
 
     @classmethod
     def from_toml(cls, path: str | Path) -> Settings:
-        """Read settings from a TOML file. A ``thresholds`` table replaces the standard ones as a whole."""
+        """Read settings from a TOML file. A ``thresholds`` or ``escalations`` table replaces the standard one."""
         values = tomllib.loads(Path(path).read_text(encoding="utf-8"))
         try:
-            if "thresholds" in values:
-                values["thresholds"] = {rule: Threshold(**entry) for rule, entry in values["thresholds"].items()}
+            for name, record in (("thresholds", Threshold), ("escalations", Escalation)):
+                if name in values:
+                    values[name] = {rule: record(**entry) for rule, entry in values[name].items()}
             if "display_currencies" in values:
                 values["display_currencies"] = tuple(values["display_currencies"])
             return cls(**values)

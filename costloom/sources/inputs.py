@@ -109,8 +109,16 @@ ALLOCATION_RULES = Table(
     key=("rule_set", "phase", "source_code", "destination_code"),
 )
 
+ACCOUNT_CATEGORIES = Table(
+    "account_categories", "category_code string, category_name string, category_type string", key=("category_code",)
+)
+
+# A second delivery of mappings and rates, made after the ledger was loaded.
+LATE_MAPPINGS = Table("late_mappings", LEDGER_MAPPINGS.ddl)
+LATE_FX_QUOTES = Table("late_fx_quotes", FX_QUOTES.ddl)
+
 RECORDS = (LEDGER_ENTRIES, BOOKED_FACTS, VIEW_ROWS, BUDGET_LINES, ACTIVITY_LINES)
-LOOKUPS = (FX_QUOTES, FX_BULLETINS, LEDGER_MAPPINGS, LABEL_MAPPINGS)
+LOOKUPS = (FX_QUOTES, FX_BULLETINS, LEDGER_MAPPINGS, LABEL_MAPPINGS, ACCOUNT_CATEGORIES, LATE_MAPPINGS, LATE_FX_QUOTES)
 MASTERS = (COST_CENTRES, SERVICE_LINES, ALLOCATION_RULES)
 INPUT_TABLES = {table.name: table for table in (*RECORDS, *LOOKUPS, *MASTERS)}
 

@@ -9,7 +9,7 @@ from costloom.operators.mappings import KINDS, MAPPING_KEY
 from costloom.operators.rates import RATE_KEY
 from costloom.operators.uploads import UPLOAD_KEY
 from costloom.operators.views import VIEW_FACT_KEY
-from costloom.sources.inputs import MASTERS
+from costloom.sources.inputs import ACCOUNT_CATEGORIES, MASTERS
 from costloom.sources.table import Table
 
 # Lookups
@@ -40,7 +40,7 @@ REPORTING_PERIODS = Table(
     key=("period_id",),
 )
 
-LOOKUP_TABLES = (*MASTERS, FX_RATES, *MAPPING_TABLES.values(), REPORTING_PERIODS)
+LOOKUP_TABLES = (*MASTERS, ACCOUNT_CATEGORIES, FX_RATES, *MAPPING_TABLES.values(), REPORTING_PERIODS)
 
 # Facts
 
@@ -52,39 +52,70 @@ _LEDGER_LINE = """
 """
 LEDGER_STAGING = Table("ledger_staging", _LEDGER_LINE, key=("source_row_id", "batch_no"))
 
+# Every posted line with the codes that it was looked up by, and its booking or its reason for rejection.
+LEDGER_LINES = Table(
+    "ledger_lines",
+    """
+    source_row_id bigint, batch_no bigint, source_system string, arrival_no bigint,
+    company_code string, business_unit string, object_account string, subsidiary string,
+    transaction_date date, signed_amount decimal(18,2), source_currency string, description string,
+    outcome string, issue_type string, lookup_key string,
+    nature string, entity_code string, category_code string, category_type string, period_id string,
+    amount_source double, fx_rate double, fx_rate_date date, amount_base double
+    """,
+    key=("source_row_id", "batch_no", "source_system"),
+    split_by="outcome",
+    grows=True,
+)
+
 _LEDGER_FACT = """
     source_system string, source_row_id bigint, entity_code string, category_code string, category_type string,
     period_id string, transaction_date date,
     amount_source double, source_currency string, fx_rate double, fx_rate_date date, amount_base double,
-    description string, batch_no bigint
+    description string, batch_no bigint, loaded_at timestamp
 """
 FACT_TABLES = {
-    "COST": Table("cost_facts", _LEDGER_FACT, FACT_KEY, year_from="period_id"),
-    "REVENUE": Table("revenue_facts", _LEDGER_FACT, FACT_KEY, year_from="period_id"),
+    "COST": Table("cost_facts", _LEDGER_FACT, FACT_KEY, year_from="period_id", grows=True),
+    "REVENUE": Table("revenue_facts", _LEDGER_FACT, FACT_KEY, year_from="period_id", grows=True),
 }
 
 _BUDGET = """
     source_system string, source_row_id string, entity_code string, category_code string, category_type string,
-    period_id string,
-    amount_source double, source_currency string, fx_rate double, fx_rate_date date, amount_base double
+    period_id string, amount_source double, source_currency string,
+    fx_rate double, fx_rate_date date, amount_base double, loaded_at timestamp
 """
 BUDGET_TABLES = {
-    "COST": Table("cost_budgets", _BUDGET, UPLOAD_KEY, year_from="period_id"),
-    "REVENUE": Table("revenue_budgets", _BUDGET, UPLOAD_KEY, year_from="period_id"),
+    "COST": Table("cost_budgets", _BUDGET, UPLOAD_KEY, year_from="period_id", grows=True),
+    "REVENUE": Table("revenue_budgets", _BUDGET, UPLOAD_KEY, year_from="period_id", grows=True),
 }
 
 ACTIVITY_VOLUMES = Table(
     "activity_volumes",
     """
     source_system string, source_row_id string, service_code string, period_id string,
-    volume_units double, unit_name string
+    volume_units double, unit_name string, loaded_at timestamp
     """,
     key=UPLOAD_KEY,
     year_from="period_id",
+    grows=True,
 )
 
 LOADED_TABLES = (*FACT_TABLES.values(), *BUDGET_TABLES.values(), ACTIVITY_VOLUMES)
 
+# Periods from which facts may have been taken away, and when. No remaining fact would show that.
+REBOOKED_PERIODS = Table("rebooked_periods", "period_id string, loaded_at timestamp")
+
+REMAP_JOURNAL = Table(
+    "remap_journal",
+    """
+    batch_no bigint, source_row_id bigint, source_system string, entry string, period_id string,
+    nature string, entity_code string, category_code string, amount_base double
+    """,
+    key=("source_row_id", "batch_no", "source_system", "entry"),
+)
+
+LEDGER_TABLES = (LEDGER_STAGING, LEDGER_LINES, REBOOKED_PERIODS, REMAP_JOURNAL)
+
 VIEW_FACTS = Table(
     "view_facts",
     f"""
@@ -159,9 +190,11 @@ LEDGER_BATCHES = Table(
     """
     batch_no bigint, status string, rows_extracted bigint, null_ids bigint, null_amounts bigint, outside_periods bigint,
     rows_staged bigint, rows_loaded bigint, rows_rejected bigint,
-    source_system string, date_from date, date_to date, error string, started_at timestamp, finished_at timestamp
+    source_system string, date_from date, date_to date, error string, started_at timestamp, finished_at timestamp,
+    checksum bigint, is_resent boolean
     """,
     key=("batch_no", "source_system", "date_from", "date_to"),
+    grows=True,
 )
 
 UPLOADED_FILES = Table(
@@ -196,8 +229,11 @@ QUALITY_ISSUES = Table(
     "quality_issues",
     """
     source string, batch_no bigint, file_name string, line_no bigint, source_row_id string, transaction_date date,
-    issue_type string, lookup_key string, severity string, description string, recorded_at timestamp
+    issue_type string, lookup_key string, severity string, description string, recorded_at timestamp,
+    scope string, load_unit string, item string, occurrences bigint, status string, first_issue_type string
     """,
+    key=("item", "load_unit", "scope", "source"),
+    grows=True,
 )
 
 AUDIT_TABLES = (LEDGER_BATCHES, UPLOADED_FILES, VIEW_BATCHES, VIEW_LOAD_RUNS, QUALITY_ISSUES)
@@ -212,9 +248,10 @@ CURRENT_LINES = Table(
     """,
     key=("source_row_id",),
     year_from="period_id",
+    grows=True,
 )
 
-QUARANTINED_LINES = Table("quarantined_lines", f"{_LEDGER_LINE}, defect string", key=("arrival_no",))
+QUARANTINED_LINES = Table("quarantined_lines", f"{_LEDGER_LINE}, defect string", key=("arrival_no",), grows=True)
 
 OPEN_BUDGET_ALERTS = Table(
     "open_budget_alerts",
@@ -230,4 +267,4 @@ COUNTED_ARRIVALS = Table("counted_arrivals", "arrival_no bigint", key=("arrival_
 
 STREAM_TABLES = (CURRENT_LINES, QUARANTINED_LINES, OPEN_BUDGET_ALERTS, POSTING_DAYS, COUNTED_ARRIVALS)
 
-ALL_TABLES = (*LOOKUP_TABLES, LEDGER_STAGING, *LOADED_TABLES, VIEW_FACTS, *RESULT_TABLES, *AUDIT_TABLES, *STREAM_TABLES)
+ALL_TABLES = (*LOOKUP_TABLES, *LEDGER_TABLES, *LOADED_TABLES, VIEW_FACTS, *RESULT_TABLES, *AUDIT_TABLES, *STREAM_TABLES)

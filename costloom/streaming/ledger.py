@@ -2,14 +2,17 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from functools import reduce
+from operator import or_
+
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from costloom.functions.columns import first_that_applies
 from costloom.functions.periods import months_apart, utc_day
 from costloom.operators.ledger import LedgerExtract, conform_lines, defects
-from costloom.operators.lineage import checkpointed_and_measured
+from costloom.operators.lineage import checkpointed, checkpointed_and_measured
 from costloom.operators.versions import latest
 from costloom.plans.lookups import stored_lookups
 from costloom.settings import DEFAULTS, Settings
@@ -20,6 +23,8 @@ from costloom.streaming.feed import Feed, keep_current
 
 LATE_AFTER_MONTHS = 2
 
+_PROBED_RANGES = 64
+
 _BOOKING = ("nature", "entity_code", "category_code", "amount_base")
 
 
@@ -70,22 +75,38 @@ def _added_to_days(days: DataFrame, postings: DataFrame) -> DataFrame:
     )
 
 
+def arrival_ranges(arrived: DataFrame, first: int, last: int) -> list[tuple[int, int]]:
+    """At most ``_PROBED_RANGES`` tight ranges that hold all arrival numbers. An old repeat is one of its own."""
+    stretch = F.floor((F.col("arrival_no").cast("double") - first) / ((last - first + 1) / (_PROBED_RANGES - 1)))
+    bounds = arrived.groupBy(stretch).agg(F.min("arrival_no"), F.max("arrival_no"))
+    return sorted((low, high) for _, low, high in bounds.collect())
+
+
+def _within_ranges(ranges: list[tuple[int, int]]) -> Column:
+    return reduce(or_, (F.col("arrival_no").between(low, high) for low, high in ranges))
+
+
 def follow_posting_days(store: Store, feed: Feed, settings: Settings = DEFAULTS) -> StreamingQuery:
     """Keep counts of posted lines, and of those for long-past periods, per UTC day in ``posting_days``.
 
     A repeat may come at any time and must not count, so no watermark could ever clear streaming
-    state. Counted arrival numbers go to a table instead, in the same commit as the counts. They
-    mostly ascend, so Parquet statistics narrow the search for repeats to the newest files.
+    state. Counted arrival numbers go to a table instead, in the same commit as the counts. Only
+    the ranges that a micro-batch has are searched there, so Parquet statistics skip all other files.
     """
 
     def commit(current: Store, postings: DataFrame) -> None:
         arrived, span = checkpointed_and_measured(
             postings.distinct(), first=F.min("arrival_no"), last=F.max("arrival_no")
         )
-        counted = current.read(COUNTED_ARRIVALS).where(F.col("arrival_no").between(span["first"], span["last"]))
-        new = arrived.join(counted, "arrival_no", "left_anti")
+        if span["first"] is None:
+            return
+        new = arrived
+        if not current.is_empty(COUNTED_ARRIVALS):
+            counted = current.read(COUNTED_ARRIVALS).where(_within_ranges(arrival_ranges(arrived, **span)))
+            new = checkpointed(arrived.join(counted, "arrival_no", "left_anti"))
         current.commit(
-            Append(COUNTED_ARRIVALS, new), Replace(POSTING_DAYS, _added_to_days(current.read(POSTING_DAYS), new))
+            Append(COUNTED_ARRIVALS, new.sortWithinPartitions("arrival_no")),
+            Replace(POSTING_DAYS, _added_to_days(current.read(POSTING_DAYS), new)),
         )
 
     lines = LedgerExtract(feed.read(store.spark, LEDGER_ENTRIES), settings).lines()

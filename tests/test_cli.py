@@ -45,6 +45,20 @@ def test_a_report_can_rest_on_facts_booked_outside_the_store(spark, root, tmp_pa
     assert_matches_sql(spark.read.parquet(output), reports_sql.BUDGET_VARIANCES, folder)
 
 
+def test_the_trailing_periods_end_at_the_chosen_one_and_alerts_name_their_escalation(spark, root):
+    store = Store(spark, root)
+    periods = rows_of(serve("trailing-periods", Selection(store, 2022, "2022-03")).where("scope = 'ALL'"), "period_id")
+    assert (periods[0], periods[-1]) == (("2021-04",), ("2022-03",))
+    critical = serve("alerts", Selection(store, 2022)).where("rule_name = 'critical_deficit'")
+    assert set(rows_of(critical, "response_timeframe")) == {("Same day",)}
+
+
+def test_a_view_is_shown_with_the_given_filters_and_limit(spark, tmp_path):
+    choice = ["--filters", '{"family": "Équipages"}', "--limit", "2", "--output", str(tmp_path / "out")]
+    assert main(["show-view", data_folder("sf0.01"), "cout_par_fcc", "2024", "2024", *choice]) == 0
+    assert rows_of(spark.read.parquet(str(tmp_path / "out")), "reporting_year", "family") == [(2024, "Équipages")] * 2
+
+
 def test_settings_change_the_alerts_and_counts_are_printed(root, tmp_path, capsys):
     settings = write_text(tmp_path / "quiet.toml", "[thresholds]\n")
     arguments = ["--folder", data_folder("sf0.001"), "--store", str(tmp_path / "store"), "--settings", settings]
@@ -58,6 +72,8 @@ def test_settings_change_the_alerts_and_counts_are_printed(root, tmp_path, capsy
     [
         (["init"], "{}"),
         (["recent-loads"], "COMPLETED"),
+        (["list-issues", "--rows", "100000"], "ACTIVITY"),
+        (["refresh-indicators", "2999-01-01T00:00:00+00:00"], "[]"),
         (["recoded-lines"], "current_entity_code"),
         (["retired-folders"], "ledger_staging/"),
         (["table", "reporting_periods", "--rows", "100"], "Feb 2024"),

@@ -5,9 +5,10 @@ from decimal import Decimal
 
 import pytest
 
-from costloom.errors import ConfigurationError, SourceError
+from costloom.errors import SPARK_ERRORS, ConfigurationError, SourceError
 from costloom.operators.ledger import LedgerExtract, conform_lines, ledger_facts
 from costloom.plans import ledger
+from costloom.plans.issues import open_issues
 from costloom.plans.lookups import stored_lookups, stored_mappings
 from costloom.reports import loads
 from costloom.settings import Settings
@@ -123,6 +124,28 @@ def test_loading_as_batches_arrive_and_loading_again_give_the_same_facts(spark,
     assert ledger.load_ledger(store, delivered)["ledger_staging"] == 0
     ledger.load_ledger(store, delivered.where("batch_no = 1"), reload=True)
     assert rows_of(ledger.stored_ledger_facts(store)) == before
+    ledger.load_ledger(store, delivered.where("batch_no > 1"), reload=True)
+    assert_fully_loaded(store)
+
+
+@pytest.mark.parametrize("second_part", ["true", "arrival_no > 4"], ids=["with the first", "alone"])
+def test_batches_that_arrive_in_two_parts_equal_one_load(spark, store, second_part):
+    superseded = entry(1, 11, 1, "2021-01-01", business_unit="U2"), entry(
+        1, 12, 1, object_account="999"
+    ), entry(2, 11, 7)
+    delivered = entries(spark, *superseded, *DELIVERED)
+    ledger.load_ledger(store, delivered.where("arrival_no <= 4"))
+    ledger.load_ledger(store, delivered.where(second_part))
+    assert_same_rows(rows_of(ledger.stored_ledger_facts(store), *FACT_COLUMNS), FACTS)
+    assert rows_of(open_issues(store), "load_unit", "item") == [("2", "11"), ("3", "")]
+    counts = rows_of(store.read(LEDGER_BATCHES), "batch_no", "rows_loaded", "rows_rejected")
+    assert counts == [(batch[0], *batch[3:5]) for batch in BATCHES]
+
+
+def test_a_divisor_that_leaves_fractions_of_a_cent_is_refused(spark):
+    extract = LedgerExtract(entries(spark, entry(1, 1, 12.5)), Settings(ledger_amount_divisor=100))
+    with pytest.raises(SPARK_ERRORS, match="fraction of a cent"):
+        extract.lines().collect()
 
 
 def test_a_load_that_stops_after_writing_its_facts_is_finished_by_the_next(spark, store, monkeypatch):

@@ -9,7 +9,8 @@ import pytest
 from costloom.errors import SPARK_ERRORS
 from costloom.operators.frames import small_table
 from costloom.operators.mappings import SERVICE, MappingBook, checked_mappings, current_mappings
-from costloom.plans.lookups import load_mapping_files, stored_mappings
+from costloom.plans.issues import open_issues
+from costloom.plans.lookups import load_category_files, load_mapping_files, stored_mappings
 from costloom.sources.inputs import LEDGER_MAPPINGS
 from tests.support import rows_of, table_of, write_text
 
@@ -115,7 +116,8 @@ def test_mapping_files_load_in_their_three_layouts_and_again_without_doubling(st
     }
     for _ in range(2):
         counts = load_mapping_files(store, files)
-        assert counts == {"account_mappings": 1, "centre_mappings": 1, "service_mappings": 1, "quality_issues": 1}
+        assert counts == {"account_mappings": 1, "centre_mappings": 1, "service_mappings": 1, "quality_issues": 2}
+        assert rows_of(open_issues(store), "issue_type") == [("BAD_NATURE",), ("UNKNOWN_CATEGORY",)]
         assert rows_of(stored_mappings(store), "target_code", "company_code", "business_unit", "valid_from") == [
             ("C1", "*", "U1", date(2020, 1, 1)),
             ("P1", "*", "*", None),
@@ -128,3 +130,21 @@ def test_an_unreadable_validity_date_is_not_taken_for_an_open_one(store, tmp_pat
     with pytest.raises(SPARK_ERRORS, match="Unreadable valid_to"):
         load_mapping_files(store, {"CENTRE": write_text(tmp_path / "centres.csv", content)})
     assert store.version == 0
+
+
+def test_mappings_take_their_types_from_the_master_whichever_comes_first(store, tmp_path):
+    def load_accounts(name: str, *lines: str) -> None:
+        header = "source_system,company_code,object_account,target_category,target_nature,category_type"
+        load_mapping_files(store, {"ACCOUNT": write_text(tmp_path / name, "\n".join([header, *lines]))})
+
+    load_accounts("first.csv", "ERP,*,600,WAGES,COST,", "ERP,*,601,WAGES,COST,INDIRECT_COST", "ERP,*,602,wages,COST,")
+    master = "category_code,category_type\nWAGES,REVENUE\nWAGES,DIRECT_COST\nRENT,INDIRECT_COST\nFUEL,ASSET\n"
+    load_category_files(store, write_text(tmp_path / "categories.csv", master))
+    assert rows_of(open_issues(store), "issue_type", "lookup_key") == [
+        ("BAD_CATEGORY_TYPE", None),
+        ("UNKNOWN_CATEGORY", "wages"),
+    ]
+    load_accounts("second.csv", "ERP,*,602,RENT,COST,", "ERP,*,603,FUEL,COST,DIRECT_COST")
+    types = [("600", "DIRECT_COST"), ("601", "INDIRECT_COST"), ("602", "INDIRECT_COST"), ("603", "DIRECT_COST")]
+    assert rows_of(stored_mappings(store), "object_account", "category_type") == types
+    assert rows_of(open_issues(store), "lookup_key") == [(None,), ("FUEL",)]

@@ -56,17 +56,23 @@ def test_the_store_check_finds_doubled_keys_unknown_codes_and_bad_values(spark,
     volumes = table_of(spark, ACTIVITY_VOLUMES, rows, source_system="GATE", source_row_id="V1", period_id="2024-01")
     store.commit(Replace(SERVICE_LINES, books.services(spark)), Append(ACTIVITY_VOLUMES, volumes))
     assert rows_of(check_store(store)) == [
+        ("activity_volumes", "known_period_id", 2),
         ("activity_volumes", "known_service_code", 1),
         ("activity_volumes", "unique_key", 1),
         ("activity_volumes", "volume_not_negative", 1),
         ("service_lines", "unique_key", 0),
     ]
+    store.commit(Replace(SERVICE_LINES))
+    assert ("activity_volumes", "known_service_code", 2) in rows_of(check_store(store))
 
 
-def test_stored_results_break_no_constraint_but_for_revenue_of_retired_services(spark, folder):
+def test_stored_results_break_no_constraint_but_for_retired_services_and_years_before_the_calendar(spark, folder):
     retired = f"SELECT count(*) FROM ({indicators_sql.SERVICE_INDICATORS}) ANTI JOIN service_lines USING (service_code)"
     failures = {row[:2]: row[2] for row in quality.result_integrity_check(spark, folder).collect()}
     assert [(failures.pop(("service_indicators", "known_service_code")),)] == run_sql(retired, folder)[1]
+    early = f"SELECT count(*) FROM ({indicators_sql.SERVICE_INDICATORS}) WHERE period_id < '2020'"
+    assert [(failures["service_indicators", "known_period_id"],)] == run_sql(early, folder)[1]
+    failures = {check: count for check, count in failures.items() if check[1] != "known_period_id"}
     assert len(failures) > 15 and not any(failures.values())
 
 

@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from costloom.errors import ConfigurationError
-from costloom.operators import joins
+from costloom.operators import cost_model, joins, labels
 from costloom.operators.frames import union_all
 from costloom.operators.joins import in_kept_groups
 from costloom.operators.ledger import LedgerExtract, conform_lines
@@ -18,7 +18,7 @@ from costloom.operators.ranking import numbered_in_ranges
 from costloom.operators.uploads import checked_budget_lines
 from costloom.operators.views import normalise
 from costloom.queries import currencies, indicators, ledger, ledger_sql, uploads, uploads_sql
-from costloom.queries.common import mapping_book, rate_book
+from costloom.queries.common import centre_model, mapping_book, rate_book
 from costloom.session import checkpoint_folder
 from costloom.sources.inputs import LEDGER_ENTRIES
 from tests.support import assert_matches_sql, rows_of
@@ -55,6 +55,19 @@ def test_indicators_do_not_go_back_to_the_facts(spark, folder, plan_of):
     assert "booked_facts" not in plan_of(indicators.alert_summary(spark, folder), "formatted")
 
 
+def test_questions_about_centres_push_the_fact_type_to_the_scan(tables, plan_of, monkeypatch):
+    monkeypatch.setattr(cost_model, "checkpointed", lambda frame: frame)
+    assert "In(fact_type, [COST,COST_BUDGET])" in plan_of(centre_model(tables).totals, "formatted")
+
+
+def test_codes_are_derived_once_per_different_text_and_not_per_fact(tables, plan_of, monkeypatch):
+    rows, current = tables["view_rows"], labels.current_labels(tables["label_mappings"])
+    assert "translate(" not in plan_of(labels.with_codes(rows, current))
+    monkeypatch.setattr(labels, "broadcast_if_small", lambda frame: frame)
+    plan = plan_of(labels.with_codes(rows, current))
+    assert plan.index("translate(") < plan.index("HashAggregate")
+
+
 @pytest.mark.parametrize(
     "query", [currencies.fx_display_rates, currencies.fx_cross_conversion, indicators.reciprocal_allocation]
 )

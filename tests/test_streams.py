@@ -7,6 +7,7 @@ from collections.abc import Callable
 import pytest
 from pyspark.errors import StreamingQueryException
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from costloom.operators.frames import with_doubles
@@ -15,7 +16,7 @@ from costloom.sources.outputs import CURRENT_LINES, OPEN_BUDGET_ALERTS, POSTING_
 from costloom.sources.store import Store
 from costloom.streaming.budget_alerts import follow_budget_alerts
 from costloom.streaming.feed import Feed
-from costloom.streaming.ledger import follow_ledger, follow_posting_days
+from costloom.streaming.ledger import arrival_ranges, follow_ledger, follow_posting_days
 from tests import books
 from tests.books import entries, entry
 from tests.support import assert_matches_sql, rows_of
@@ -76,3 +77,26 @@ def test_posting_counts_ignore_order_cuts_and_repeats(tables, store, deliver):
     deliver(delivered.where("pmod(hash(arrival_no), 3) > 0"), follow_posting_days, die=True)
     deliver(delivered.where("pmod(hash(arrival_no), 3) < 2"), follow_posting_days)
     assert_matches_sql(with_doubles(store.read(POSTING_DAYS)), streams_sql.POSTING_DAYS, tables.folder)
+
+
+def test_one_old_repeat_does_not_widen_the_search_to_all_arrivals_since(spark):
+    arrived = spark.range(201).selectExpr("IF(id = 0, 17, 5000000 + id) AS arrival_no")
+    assert arrival_ranges(arrived, 17, 5_000_200) == [(17, 17), (5_000_001, 5_000_200)]
+
+
+def test_a_small_micro_batch_writes_only_its_own_lines(spark, store, deliver):
+    books.load_small_lookups(store)
+    template = entries(spark, entry(1, 1, 1))
+
+    def lines(count: int, amount: int) -> DataFrame:
+        numbered = template.withColumn("source_row_id", F.explode(F.sequence(F.lit(1), F.lit(count).cast("long"))))
+        values = {
+            "arrival_no": F.col("source_row_id") + amount * 100_000,
+            "amount_source": F.lit(amount).cast("decimal(18,2)"),
+        }
+        return numbered.withColumns(values)
+
+    deliver(lines(12_000, 1), follow_ledger)
+    deliver(lines(200, 2), follow_ledger)
+    assert spark.read.option("recursiveFileLookup", True).parquet(f"{store.root}/current_lines").count() == 12_200
+    assert rows_of(store.read(CURRENT_LINES).groupBy("amount_base").count()) == [(1.0, 11_800), (2.0, 200)]

@@ -3,8 +3,13 @@ from __future__ import annotations
 import csv
 from datetime import date
 
+import pytest
+
+from costloom.errors import SourceError
+from costloom.plans.issues import open_issues
 from costloom.plans.uploads import load_activity_files, load_budget_files, stored_budgets
-from costloom.sources.csv_files import read_lines
+from costloom.sources import csv_files
+from costloom.sources.csv_files import read_csv, read_lines
 from costloom.sources.inputs import SERVICE_LINES
 from costloom.sources.outputs import ACTIVITY_VOLUMES, QUALITY_ISSUES, UPLOADED_FILES
 from costloom.sources.store import Replace
@@ -68,7 +73,55 @@ def test_activity_files_are_checked_against_the_master_and_load_again_unchanged(
         upload(folder / f"{number}.csv", ACTIVITY_HEADER, "GATE,V1,P1,2024-01,99,calls", faulty)
     for _ in range(2):
         assert load_activity_files(store, str(folder)) == {"files_failed": 3, "lines_loaded": 3}
-        assert rows_of(store.read(ACTIVITY_VOLUMES)) == [
+        assert rows_of(store.read(ACTIVITY_VOLUMES).drop("loaded_at")) == [
             ("GATE", "V1", "P1", "2024-01", 7.5, None),
             ("METERS", "V1", "P2", "2024-01", 0.0, "kWh"),
         ]
+        assert open_issues(store).count() == 3
+
+
+@pytest.mark.parametrize("line_breaks", [True, False])
+def test_values_beyond_the_header_are_noticed_in_wide_and_narrow_files(spark, tmp_path, line_breaks):
+    upload(
+        tmp_path / "wide.csv",
+        "id,note,amount",
+        "1,a,1,250.75",
+        '2,"b,c","1,250"',
+        "3,,4,,",
+        "4,,4,,x",
+        "5",
+        '6,"a,b,c,d"',
+    )
+    upload(tmp_path / "narrow.csv", "id,amount", "7,1,250.75", "8,1", "9,1,2,3")
+    rows = read_csv(spark, str(tmp_path), {"id": ()}, line_breaks=line_breaks)
+    assert rows_of(rows.where("has_surplus_cells"), "id") == [("1",), ("4",), ("7",), ("9",)]
+    assert len(rows_of(rows, "id")) == 9
+
+
+def test_a_line_with_surplus_cells_fails_its_file_until_it_is_mended(spark, store, tmp_path):
+    store.commit(Replace(SERVICE_LINES, books.services(spark)))
+    header = "source_system,source_row_id,service_code,period_id,volume_units"
+    assert load_activity_files(store, upload(tmp_path / "a.csv", header, "GATE,V1,P1,2024-01,1,250.75"))[
+        "files_failed"
+    ] == 1
+    assert rows_of(open_issues(store), "issue_type") == [("SURPLUS_CELLS",)]
+    load_activity_files(store, upload(tmp_path / "a.csv", header, "GATE,V1,P1,2024-01,1250.75"))
+    assert rows_of(store.read(ACTIVITY_VOLUMES), "volume_units") == [(1250.75,)]
+    assert rows_of(store.read(QUALITY_ISSUES), "status") == [("CLOSED",)]
+
+
+def test_a_file_without_its_required_headers_is_refused_before_any_commit(store, tmp_path):
+    path = upload(tmp_path / "semicolons.csv", BUDGET_HEADER.replace(",", ";"), "ERP;B1;001;U1;600;;2024-01;5;GBP")
+    with pytest.raises(SourceError, match="1 without source_row_id, first .*semicolons.csv"):
+        load_budget_files(store, path)
+    assert store.version == 0
+
+
+def test_a_large_file_has_its_own_header_and_can_be_split(spark, tmp_path, monkeypatch, set_option):
+    monkeypatch.setattr(csv_files, "LARGE_FILE_BYTES", 1000)
+    set_option("spark.sql.files.maxPartitionBytes", "4000")
+    upload(tmp_path / "large [1] é.csv", "note,id", *(f"é,{number}" for number in range(2000)), encoding="latin-1")
+    upload(tmp_path / "small.csv", "id,note", "2000,é", encoding="latin-1")
+    rows = read_csv(spark, str(tmp_path), {"id": (), "note": ()}, ["id"], "ISO-8859-1", line_breaks=False)
+    assert rows_of(rows, "int(id)", "note") == [(number, "é") for number in range(2001)]
+    assert rows.rdd.getNumPartitions() > 2

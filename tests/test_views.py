@@ -5,15 +5,16 @@ from decimal import Decimal
 
 import pytest
 
-from costloom.errors import ConfigurationError, EmptyLoadError, MissingRateError
+from costloom.errors import ConfigurationError, EmptyLoadError, MissingRateError, SourceError
 from costloom.operators import labels
 from costloom.operators.views import extract_view, normalise
 from costloom.plans.lookups import load_rates
 from costloom.plans.serving import Selection, serve
-from costloom.plans.views import load_views, run_view_analytics
+from costloom.plans.views import load_views, reload_views, run_view_analytics
+from costloom.settings import Settings
 from costloom.sources import outputs
 from costloom.sources.inputs import COST_CENTRES, LABEL_MAPPINGS, SERVICE_LINES, VIEW_ROWS
-from costloom.sources.store import Replace
+from costloom.sources.store import Replace, Store
 from costloom.sources.uploads import read_label_files, read_view_exports
 from tests import books
 from tests.support import assert_same_rows, rows_of, table_of, write_text
@@ -119,7 +120,7 @@ def test_a_load_fills_facts_masters_and_records_and_a_rerun_changes_no_master(sp
     assert rows_of(store.read(outputs.REPORTING_PERIODS), "period_id", "granularity") == [("2024-ANNUAL", "YEAR")]
     both_runs = [("COMPLETED", 1, 2)] * 2
     assert rows_of(store.read(outputs.VIEW_BATCHES), "status", "rows_rejected", "facts_loaded") == both_runs
-    assert rows_of(store.read(outputs.QUALITY_ISSUES), "lookup_key") == [("COST_CENTRE_COST/amount_source",)] * 2
+    assert rows_of(store.read(outputs.QUALITY_ISSUES), "lookup_key") == [("COST_CENTRE_COST/amount_source",)]
     assert store.read(outputs.FX_RATES).count() == 2
 
 
@@ -161,3 +162,54 @@ def test_a_run_can_be_narrowed_to_one_measure_and_says_when_it_loaded_nothing(sp
     with pytest.raises(EmptyLoadError):
         run_view_analytics(store, rows, no_labels, 2020, 2021)
     assert store.is_empty(outputs.CENTRE_INDICATORS)
+
+
+def test_every_missing_rate_is_an_issue_of_its_own(spark, store):
+    rows = view_rows(spark, *({**COST, "source_currency": f"C{number:02d}"} for number in range(60)))
+    with pytest.raises(MissingRateError, match=": 60, the first for C00 2024"):
+        load_views(store, rows, label_lines(spark))
+    assert rows_of(store.read(outputs.QUALITY_ISSUES), "load_unit", "item") == [
+        ("2024", f"C{n:02d}") for n in range(60)
+    ]
+
+
+def test_an_export_with_other_separators_is_refused_and_a_split_amount_is_no_amount(spark, tmp_path):
+    write_text(tmp_path / "wrong" / "recette_pf.csv", "ANNEE;PRODUIT_FINI;MONTANT\n2024;Péage;3\n")
+    with pytest.raises(SourceError, match="without ANNEE"):
+        read_view_exports(spark, str(tmp_path / "wrong"))
+    write_text(tmp_path / "split" / "recette_pf.csv", "ANNEE,PRODUIT_FINI,MONTANT\n2024,Péage,1,250.75\n2024,Péage,3\n")
+    assert rows_of(read_view_exports(spark, str(tmp_path / "split")), "amount_source") == [(None,), ("3",)]
+
+
+def test_without_trimming_padded_texts_stay_apart(spark):
+    rows = view_rows(spark, COST, {**COST, "source_centre": "Q1 "}, {**COST, "source_centre": " "})
+    assert rows_of(normalise(rows, settings=Settings(trim_view_texts=False)), "source_centre") == [("Q1",), ("Q1 ",)]
+
+
+def test_loading_year_by_year_equals_one_load_and_touches_no_other_year(spark, store, tmp_path):
+    def in_pounds(*rows: dict):
+        return view_rows(
+            spark, *({**row, "source_currency": "GBP", "reporting_year": year} for row in rows for year in (2025, 2026))
+        )
+
+    rows, no_labels, compared = in_pounds(DIRECT, COST, REVENUE), label_lines(spark), (
+        outputs.VIEW_FACTS, *outputs.RESULT_TABLES
+    )
+    at_once = Store(spark, str(tmp_path / "at_once"))
+    run_view_analytics(at_once, rows, no_labels)
+    reload_views(store, rows, no_labels, 2020, 2025)
+    earlier_files = [store.folders(table, [2025]) for table in compared]
+    reload_views(store, rows, no_labels, 2026, 2026)
+    for table in compared:
+        assert rows_of(store.read(table).drop("batch_no")) == rows_of(at_once.read(table).drop("batch_no"))
+
+    with pytest.raises(MissingRateError):
+        reload_views(store, view_rows(spark, {**COST, "reporting_year": "2026"}), no_labels, 2026, 2026)
+    reload_views(store, in_pounds(REVENUE), no_labels, 2026, 2026, "COST_CENTRE_COST")
+    left = [("DIRECT_ALLOCATION", 2), ("SERVICE_REVENUE", 2)]
+    assert rows_of(store.read(outputs.VIEW_FACTS, [2026]), "measure_type", "batch_no") == left
+    assert rows_of(store.read(outputs.CENTRE_INDICATORS), "period_id") == [("2025-ANNUAL",)]
+    assert [store.folders(table, [2025]) for table in compared] == earlier_files
+    assert [
+        status for _, status in rows_of(store.read(outputs.VIEW_BATCHES), "batch_no", "status")
+    ].index("FAILED") == 2
