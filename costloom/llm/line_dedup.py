@@ -75,7 +75,11 @@ def later_occurrences(
 
 
 def remove_repeated_units(
-    docs: DataFrame, unit: str = "line", least_bytes: int = 20, passage_bytes: int | None = 50, rank: Column | None = None
+    docs: DataFrame,
+    unit: str = "line",
+    least_bytes: int = 20,
+    passage_bytes: int | None = 50,
+    rank: Column | None = None,
 ) -> DataFrame:
     """Cut the ``later_occurrences`` out of ``text``, and add their offsets in the original as ``removed_spans``.
 

@@ -83,7 +83,8 @@ def test_a_model_from_self_labelled_pages_reads_layouts_that_it_never_saw(spark,
 def test_labelled_pages_teach_a_site_whose_markup_misleads(spark):
     def page(number):
         cells = [prose(10 * number + cell, 5) for cell in range(3)]
-        return number, f"<p>{prose(number, 30)}.</p><table><td>{'<td>'.join(cells)}</table><p>{prose(1, 25)}.", "\n".join(cells)
+        html = f"<p>{prose(number, 30)}.</p><table><td>{'<td>'.join(cells)}</table><p>{prose(1, 25)}."
+        return number, html, "\n".join(cells)
 
     model = fit_extractor(pages_of(spark, [*map(page, range(20)), (20, "<p>x", None)]), "truth")
     held_out = pages_of(spark, map(page, range(30, 40)))
