@@ -2,9 +2,12 @@
 
 from __future__ import annotations
 
+import math
 import re
 from bisect import bisect_left
 from collections import Counter
+from collections.abc import Iterator
+from dataclasses import dataclass
 from functools import lru_cache
 from html.parser import HTMLParser
 from typing import NamedTuple
@@ -22,6 +25,7 @@ ROLE_FEATURES = (
     "in_article_header",
 )
 TAG_FEATURES = ("in_paragraph", "in_heading", "in_title", "in_list", "in_table", "in_quote", "in_figure", "bare")
+# "outside_densest" marks the blocks outside the container with the most prose, unless they are declared content.
 TEXT_FEATURES = (
     "always",
     "up_to_3_words",
@@ -34,6 +38,7 @@ TEXT_FEATURES = (
     "ends_sentence",
     "has_copyright",
     "repeats_page_title",
+    "outside_densest",
     "first_block",
     "last_block",
 )
@@ -55,6 +60,7 @@ _BLOCK_TAGS = frozenset(
     footer form h1 h2 h3 h4 h5 h6 header hgroup hr html legend li main menu nav ol p pre search section summary
     table tbody td tfoot th thead tr ul""".split()
 )
+_CONTAINER_TAGS = frozenset("article center div main section td".split())
 _VOID_TAGS = frozenset("area base br col embed hr img input link meta param source track wbr".split())
 _TEXTLESS_TAGS = frozenset(
     "audio button canvas iframe noscript object script select style svg template textarea title video".split()
@@ -104,7 +110,8 @@ _WORD_LIMITS = (3, 8, 20, 50)
 # States of an open element that are no features.
 _IN_LINK, _HIDDEN, _HEADER, _IN_PAGE_TITLE = (1 << len(FEATURES) + number for number in range(4))
 _ALL_FEATURES, _ANY_TAG = bits(*FEATURES), bits(*TAG_FEATURES)
-_CONTAINERS = bits("in_article", "in_main", "in_named_content")
+_IN_TEXT_ELEMENT = bits("in_paragraph", "in_heading", "in_list", "in_quote")
+_DECLARED_CONTENT = bits("in_article", "in_main", "in_named_content")
 
 
 class Block(NamedTuple):
@@ -112,6 +119,15 @@ class Block(NamedTuple):
     features: int
 
 
+@dataclass(slots=True)
+class _Container:
+    """An element that groups blocks: the range of their numbers, and the prose that it is credited with."""
+
+    first: int
+    end: float = math.inf
+    prose: float = 0.0
+
+
 @lru_cache(maxsize=1024)
 def _element_state(tag: str) -> int:
     state = bits(*(feature for feature, tags in _ELEMENTS_BY_FEATURE.items() if tag in tags.split()))
@@ -153,6 +169,8 @@ class _BlockReader(HTMLParser):
     def __init__(self) -> None:
         super().__init__()
         self.blocks: list[Block] = []
+        self.containers = [_Container(0)]
+        self._open_containers = self.containers.copy()
         self._tags, self._states = [""], [0]
         self._open: Counter[str] = Counter()
         self._page_title = ""
@@ -178,10 +196,13 @@ class _BlockReader(HTMLParser):
             # Some sites wrap the whole page in one form.
             inherited &= ~BIT["in_form"]
         if own & _HEADER:
-            own |= BIT["in_article_header" if inherited & _CONTAINERS else "in_furniture"]
+            own |= BIT["in_article_header" if inherited & _DECLARED_CONTENT else "in_furniture"]
         self._tags.append(tag)
         self._states.append(inherited | own)
         self._open[tag] += 1
+        if tag in _CONTAINER_TAGS:
+            self.containers.append(_Container(len(self.blocks)))
+            self._open_containers.append(self.containers[-1])
 
     def handle_endtag(self, tag: str) -> None:
         if tag in _BLOCK_TAGS:
@@ -208,6 +229,8 @@ class _BlockReader(HTMLParser):
             closed = self._tags.pop()
             self._states.pop()
             self._open[closed] -= 1
+            if closed in _CONTAINER_TAGS:
+                self._open_containers.pop().end = len(self.blocks)
 
     def _close_sibling(self, siblings: set[str], parents: set[str]) -> None:
         if any(map(self._open.get, siblings)):
@@ -221,8 +244,16 @@ class _BlockReader(HTMLParser):
         if words := "".join(self._parts).split():
             text = " ".join(words)
             self.blocks.append(Block(text, self._ancestor_features() | self._text_features(text, len(words))))
+            self._credit_containers(len(text) - self._link_chars)
         self._parts, self._link_chars, self._block_state = [], 0, -1
 
+    def _credit_containers(self, prose: int) -> None:
+        """A block counts for its container, and half for the next. A container with bare text is itself a paragraph."""
+        if not self._block_state & FURNITURE:
+            shares = (1, 0.5) if self._block_state & _IN_TEXT_ELEMENT else (1, 0.75)
+            for container, share in zip(reversed(self._open_containers), shares):
+                container.prose += share * max(prose, 0)
+
     def _ancestor_features(self) -> int:
         features = self._block_state & _ALL_FEATURES
         if features & BIT["in_heading"]:
@@ -254,14 +285,22 @@ def leaf_blocks(html: str) -> list[Block]:
     reader.feed(html.replace("<![", "<! ["))
     reader.close()
     reader.end_block()
-    blocks = reader.blocks
+    return list(_in_context(reader.blocks, max(reader.containers, key=lambda container: container.prose)))
+
+
+def _in_context(blocks: list[Block], densest: _Container) -> Iterator[Block]:
+    """Add the features that depend on the rest of the page."""
     declared = 0
     for block in blocks:
         if not block.features & FURNITURE:
-            declared |= block.features & _CONTAINERS
+            declared |= block.features & _DECLARED_CONTENT
     narrowest = declared & -declared
-    extra = [BIT["outside_content"] if narrowest and not block.features & narrowest else 0 for block in blocks]
-    if blocks:
-        extra[0] |= BIT["first_block"]
-        extra[-1] |= BIT["last_block"]
-    return [Block(text, features | more) for (text, features), more in zip(blocks, extra)]
+    for number, (text, features) in enumerate(blocks):
+        if not features & narrowest:
+            features |= BIT["outside_content"] if narrowest else 0
+            features |= 0 if densest.first <= number < densest.end else BIT["outside_densest"]
+        if number == 0:
+            features |= BIT["first_block"]
+        if number == len(blocks) - 1:
+            features |= BIT["last_block"]
+        yield Block(text, features)

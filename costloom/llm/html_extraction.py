@@ -31,12 +31,15 @@ _PRIOR_WEIGHTS = {
     "in_article_header": -28,
     "in_paragraph": 1,
     "in_heading": 1,
+    "always": 2,
     "up_to_3_words": -1,
     "up_to_50_words": 1,
     "over_50_words": 2,
-    "mostly_links": -4,
+    "mostly_links": -7,
     "ends_sentence": 1,
-    "has_copyright": -3,
+    "has_copyright": -5,
+    "repeats_page_title": 4,
+    "outside_densest": -9,
 }
 PRIOR = ChainModel(np.array([_PRIOR_WEIGHTS.get(name, 0) for name in FEATURES], float), np.eye(2))
 

@@ -27,6 +27,11 @@ LAYOUTS = [
     <p hidden>{x}</p><p style="display: none">{x}</p><p>{3}</div><div role=contentinfo>{x}</div></form>""",
     """<title>{0}</title><ul><li><a href=/a>News</a><li><a href=/b>Sport</a><li><a href=/c>About us</a></ul>
     <h1>{0}</h1><p>{1}</p><p>{2}</p><p>{3}</p><div>&copy; Example Press</div>""",
+    """<div class=k1><div><a href=/>Home</a> <a href=/a>News</a></div><div class=k2>{x}</div></div><div class=k3>
+    <div class=k4><div>{0}</div><div>{1}</div><div>{2}</div><div>{3}</div></div>
+    <div class=k5><div><b>Ann</b><p>{x}</p></div><div><b>Bo</b><p>{x}</p></div></div></div><div>Imprint</div>""",
+    """<table><tr><td><a href=/>Home</a><br><a href=/a>News</a><td><h1>{0}</h1><p>{1}<p>{2}<p>{3}
+    <td><h3>Elsewhere</h3><p>{x}</table>""",
 ]
 
 
