@@ -6,6 +6,8 @@ tables. All stages but the last return the columns that they were given.
 
 from __future__ import annotations
 
+import argparse
+
 from pyspark.sql import DataFrame, SparkSession
 
 from costloom.llm.decontamination import drop_contaminated
@@ -15,6 +17,7 @@ from costloom.llm.quality_classifier import keep_good_documents
 from costloom.llm.queries import standard_quality_model, standard_sequences
 from costloom.llm.runtime import stored
 from costloom.llm.suffix_dedup import remove_repeated_spans
+from costloom.session import build_session
 
 
 def filter_by_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -60,3 +63,15 @@ def run(spark: SparkSession, sf_dir: str) -> DataFrame:
     for _, stage in STAGES:
         docs = stored(stage(spark, docs, sf_dir))
     return docs
+
+
+def main() -> None:
+    parser = argparse.ArgumentParser(description="Turn a folder of documents into training sequences.")
+    parser.add_argument("folder", help="folder with documents, labels and benchmark in Parquet")
+    parser.add_argument("output", help="new Parquet folder for the sequences")
+    args = parser.parse_args()
+    run(build_session(), args.folder).write.parquet(args.output)
+
+
+if __name__ == "__main__":
+    main()
