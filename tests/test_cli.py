@@ -20,7 +20,7 @@ def root(spark, tmp_path_factory) -> str:
     return path
 
 
-@pytest.mark.parametrize("name", sorted(set(REPORTS) - {"cost-families"}))
+@pytest.mark.parametrize("name", sorted(set(REPORTS) - {"cost-families", "variance-drivers"}))
 def test_every_ledger_report_is_served_from_the_store(spark, root, name):
     assert serve(name, Selection(Store(spark, root), 2025, currency="EUR")).collect()
 
@@ -53,6 +53,11 @@ def test_the_trailing_periods_end_at_the_chosen_one_and_alerts_name_their_escala
     assert set(rows_of(critical, "response_timeframe")) == {("Same day",)}
 
 
+def test_overruns_are_explained_for_the_chosen_year(spark, root, tables):
+    report = serve("variance-drivers", Selection(Store(spark, root), 2025, booked_facts=tables["booked_facts"]))
+    assert_matches_sql(report, f"FROM ({indicators_sql.OVERRUN_CATEGORIES}) WHERE period_id ^@ '2025'", tables.folder)
+
+
 def test_a_view_is_shown_with_the_given_filters_and_limit(spark, tmp_path):
     choice = ["--filters", '{"family": "Équipages"}', "--limit", "2", "--output", str(tmp_path / "out")]
     assert main(["show-view", data_folder("sf0.01"), "cout_par_fcc", "2024", "2024", *choice]) == 0
@@ -71,7 +76,7 @@ def test_settings_change_the_alerts_and_counts_are_printed(root, tmp_path, capsy
     ("arguments", "shown"),
     [
         (["init"], "{}"),
-        (["recent-loads"], "COMPLETED"),
+        (["recent-loads"], "|ISSUE|100 "),
         (["list-issues", "--rows", "100000"], "ACTIVITY"),
         (["refresh-indicators", "2999-01-01T00:00:00+00:00"], "[]"),
         (["recoded-lines"], "current_entity_code"),

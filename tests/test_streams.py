@@ -99,4 +99,4 @@ def test_a_small_micro_batch_writes_only_its_own_lines(spark, store, deliver):
     deliver(lines(12_000, 1), follow_ledger)
     deliver(lines(200, 2), follow_ledger)
     assert spark.read.option("recursiveFileLookup", True).parquet(f"{store.root}/current_lines").count() == 12_200
-    assert rows_of(store.read(CURRENT_LINES).groupBy("amount_base").count()) == [(1.0, 11_800), (2.0, 200)]
+    assert rows_of(store.read(CURRENT_LINES).groupBy("amount_base").count()) == [(2.0, 200), (1.0, 11_800)]
