@@ -42,7 +42,7 @@ class JoinSettings:
     threshold: float = 0.8
     # The chance of finding a pair that is exactly at the threshold. More similar pairs fare better.
     recall: float = 0.9999
-    # A bucket with at most this many sets has its sketches compared by brute force instead of being split.
+    # A bucket has its sketches compared by brute force unless a split would spare each set more comparisons than this.
     bucket_sets: int = 1024
     # Shingles are compared for two blocks of sets at a time, each of about these sizes at most.
     block_sets: int = 256
@@ -110,8 +110,9 @@ def _descend(sets: DataFrame, runs: range, settings: JoinSettings) -> tuple[list
             # The first level holds every set many times over, and is kept narrow.
             similarity=_mean_similarity() if depth > 1 else F.lit(0.0),
         )
-        worth_splitting = F.col("similarity") < _DENSE_SHARE * settings.threshold
-        goes_on = (F.col("sets") > settings.bucket_sets) & worth_splitting & F.lit(depth < _DEEPEST)
+        # A split parts a set from the members that are unlike it, and pays only if those are many.
+        parted = F.col("sets") * (1 - F.col("similarity") / (_DENSE_SHARE * settings.threshold))
+        goes_on = (parted > settings.bucket_sets) & F.lit(depth < _DEEPEST)
         level, measured = stored_and_measured(
             members.select("node", "run", "path", "position", "leaf", "sets", goes_on.alias("goes_on")),
             open_runs=F.collect_set(F.when(F.col("goes_on"), F.col("run"))),
