@@ -364,7 +364,7 @@ def list_issues(call: Call) -> DataFrame:
 
 @_command(_FOLDER)
 def audit_delivery(call: Call) -> dict:
-    """Load a delivery's rates and mappings and record all its issues, without loading a fact."""
+    """Record all issues of a delivery in a store of its own, without loading a fact."""
     return audit.audit_delivery(call.store, call.delivery, call.settings)
 
 

@@ -55,7 +55,7 @@ def fault_issues(checked: DataFrame, source: str, consequence: str) -> DataFrame
 
 def open_issues(store: Store, source: str | None = None) -> DataFrame:
     """The stored issues that are still open, of one source or of all."""
-    issues = store.read(QUALITY_ISSUES).where("status = 'OPEN'")
+    issues = store.read(QUALITY_ISSUES).where("status IS DISTINCT FROM 'CLOSED'")
     return issues if source is None else issues.where(F.col("source") == source)
 
 

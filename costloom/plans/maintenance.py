@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame
 from costloom.operators.calendar import open_months
 from costloom.settings import DEFAULTS, Settings
 from costloom.sources.outputs import ALL_TABLES, REPORTING_PERIODS
-from costloom.sources.store import Fold, Replace, Store, Upsert
+from costloom.sources.store import Compact, Store, Upsert
 from costloom.sources.table import Table
 
 
@@ -26,14 +26,6 @@ def prepare_store(store: Store, settings: Settings = DEFAULTS) -> dict[str, list
 def compact(store: Store, table: Table, year: int | None = None) -> dict[str, int]:
     """Rewrite a table, or one year of it, from the many small files that loads and streams leave into few.
 
-    Revisions are folded in, whichever years they touch. Rows are laid out in the order of the table's
-    key, so that scans for a range of keys skip most files.
+    Its revisions are folded in, whichever years they touch. A stream may go on writing meanwhile.
     """
-    if year is not None and store.revisions(table):
-        store.commit(Fold(table))
-    years = None if year is None else [year]
-    rows = store.read(table, years)
-    if not table.key:
-        return store.commit(Replace(table, rows.hint("rebalance"), years))
-    order = [table.year(), *table.key] if table.year_from else table.key
-    return store.commit(Replace(table, rows.repartitionByRange(*order).sortWithinPartitions(*order), years))
+    return store.commit(Compact(table, None if year is None else [year]))

@@ -11,6 +11,8 @@ from costloom.functions.numbers import money, percent, percent_or_zero, ratio, t
 from costloom.functions.periods import reporting_year, year_of
 from costloom.operators.allocation import direct_cost_and_budget
 from costloom.operators.indicators import CENTRE_MEASURES, centre_ratios
+from costloom.operators.joins import broadcast_if_small
+from costloom.operators.lineage import checkpointed
 from costloom.operators.ranking import numbered, numbered_in_ranges
 from costloom.operators.view_indicators import base_totals
 from costloom.reports.scope import ENGLISH, centre_labels, in_scope, label_in
@@ -61,14 +63,14 @@ def cost_headlines(indicators: DataFrame) -> DataFrame:
 def cost_ranking(indicators: DataFrame) -> DataFrame:
     """Each year's centres from dearest to cheapest, with their shares and the year's total and average."""
     annual = indicators.groupBy(reporting_year(), "centre_code").agg(total("total_occ_cost").alias("total_cost"))
-    year = Window.partitionBy("reporting_year")
-    ranked = numbered(annual, ["reporting_year"], [F.desc("total_cost"), "centre_code"]).withColumns(
-        {"year_total": F.sum("total_cost").over(year), "centre_count": F.count("*").over(year)}
+    ranked = numbered_in_ranges(checkpointed(annual), ["reporting_year"], [F.desc("total_cost"), "centre_code"])
+    years = ranked.groupBy("reporting_year").agg(
+        F.sum("total_cost").alias("year_total"), F.count("*").alias("centre_count")
     )
-    return ranked.select(
+    return ranked.join(broadcast_if_small(years), "reporting_year").select(
         "reporting_year",
         "centre_code",
-        "position",
+        F.col("position").cast("int"),
         "total_cost",
         percent_or_zero("total_cost", "year_total").alias("share_pct"),
         "year_total",
@@ -82,7 +84,8 @@ def cost_type_split(rollup: DataFrame) -> DataFrame:
     cost_types = [F.col("total_direct_cost").alias("DIRECT"), F.col("allocated_ssc_cost").alias("INDIRECT")]
     long_form = rollup.unpivot("centre_code", cost_types, "cost_type", "amount")
     sums = _per_centre_and_in_total(long_form, "cost_type", *totals_of("amount"))
-    share = F.when(F.col("level") == "TOTAL", percent("amount", F.sum("amount").over(Window.partitionBy("level"))))
+    both_types = F.sum("amount").over(Window.partitionBy("level", "centre_code"))
+    share = F.when(F.col("level") == "TOTAL", percent("amount", both_types))
     shown = sums.where("level = 'CENTRE' OR amount > 0")
     return shown.select("level", "centre_code", "cost_type", "amount", share.alias("share_pct"))
 

@@ -46,9 +46,12 @@ def checkpoint_folder(spark: SparkSession) -> str:
     context = spark.sparkContext
     if context.getCheckpointDir() is None:
         shared = spark.conf.get("spark.checkpoint.dir", None)
-        if shared is None and not context.master.startswith("local"):
-            raise ConfigurationError("Set spark.checkpoint.dir to a folder that all executors share")
-        context.setCheckpointDir(shared or tempfile.mkdtemp(prefix="costloom-"))
+        if shared is None:
+            if not context.master.startswith("local"):
+                raise ConfigurationError("Set spark.checkpoint.dir to a folder that all executors share")
+            shared = f"{tempfile.gettempdir()}/costloom-{uuid.uuid4().hex}"
+            Folder(spark, shared).create_for_this_run()
+        context.setCheckpointDir(shared)
     return context.getCheckpointDir()
 
 

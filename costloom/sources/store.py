@@ -14,6 +14,7 @@ import json
 import threading
 import uuid
 from collections.abc import Collection, Iterable, Mapping, Sequence
+from copy import copy
 from dataclasses import dataclass, replace
 from functools import partial
 
@@ -67,13 +68,18 @@ class Upsert:
 
 
 @dataclass(frozen=True)
-class Fold:
-    """Apply a table's revisions for good. Only the years that they touch are rewritten."""
+class Compact:
+    """Rewrite a table, or some ``years`` and all that its revisions touch, with those revisions folded in.
+
+    Rows are laid out in the order of the table's key, so that scans for a range of keys skip most
+    files. Appends and upserts that other jobs commit meanwhile are kept.
+    """
 
     table: Table
+    years: Collection[int] | None = None
 
 
-Change = Append | Replace | Upsert | Fold
+Change = Append | Replace | Upsert | Compact
 
 
 @dataclass(frozen=True)
@@ -85,6 +91,7 @@ class Written:
     retired: Sequence[str] = ()
     row_count: int = 0
     key_bytes: int = 0
+    folded: Sequence[dict] = ()
 
 
 class Store:
@@ -117,7 +124,7 @@ class Store:
         return table.name in self._tables
 
     def is_empty(self, table: Table) -> bool:
-        return not self.folders(table)
+        return not (self.folders(table) or self.revisions(table))
 
     def folders(self, table: Table, years: Collection[int] | None = None) -> list[str]:
         """The folders, relative to the root, that hold the table or some years of it."""
@@ -202,9 +209,8 @@ class Store:
             case Replace():
                 written = Written(change) if change.rows is None else self._written(change, table.typed(change.rows))
                 return replace(written, retired=self.folders(table, change.years))
-            case Fold():
-                years = None if table.year_from is None else self._revised_years(table)
-                return replace(self.write(Replace(table, self.read(table, years), years)), change=change)
+            case Compact():
+                return self._compacted(change)
             case Upsert() if table.grows:
                 rows = table.typed(change.rows)
                 if change.withdrawn is not None and not self.is_empty(table):
@@ -219,6 +225,14 @@ class Store:
                     rows = merged(stored, rows, table.key, **change.rule)
                 return self.write(Replace(table, rows))
 
+    def _compacted(self, change: Compact) -> Written:
+        table, snapshot = change.table, copy(self)
+        years = None if change.years is None else {*change.years, *snapshot._revised_years(table)}
+        rows, order = snapshot.read(table, years), [*table.filing().values(), *table.key]
+        rows = rows.repartitionByRange(*order).sortWithinPartitions(*order) if table.key else rows.hint("rebalance")
+        written = self._written(change, table.typed(rows))
+        return replace(written, retired=snapshot.folders(table, years), folded=snapshot.revisions(table))
+
     def _written(self, change: Change, rows: DataFrame, filed: bool = True) -> Written:
         table, measured = change.table, Observation()
         target = f"{table.name}/{uuid.uuid4().hex}"
@@ -261,15 +275,20 @@ class Store:
     def _contents_after(self, written: Written) -> dict:
         change = written.change
         folders, revisions = self.folders(change.table), self.revisions(change.table)
-        if isinstance(change, Upsert) and folders:
+        if isinstance(change, Upsert) and not self.is_empty(change.table):
             if revisions and revisions[-1]["rule"] != change.rule:
                 raise StoreError(f"{change.table.name} has revisions under another rule; compact it first")
             revision = {"folders": written.added, "key_bytes": written.key_bytes, "rule": change.rule}
             return {"folders": folders, "revisions": [*revisions, revision] if written.added else revisions}
         if isinstance(change, Replace) and change.years is not None and revisions:
             raise StoreError(f"{change.table.name} has revisions that may cross years; compact it first")
+        if not set(written.retired) <= set(folders) or revisions[: len(written.folded)] != list(written.folded):
+            raise StoreError(f"Another job changed {change.table.name} meanwhile; run this one again")
         folders = sorted({*folders, *written.added} - set(written.retired))
-        return {"folders": folders, "revisions": revisions if isinstance(change, Append) else []}
+        return {
+            "folders": folders,
+            "revisions": [] if isinstance(change, Replace) else revisions[len(written.folded) :],
+        }
 
     def _publish(self, contents: Mapping[Table, dict]) -> None:
         changed = {table.name: {"columns": dict(table.columns), **held} for table, held in contents.items()}
@@ -288,4 +307,4 @@ def _folders_of(revisions: list[dict]) -> list[str]:
 
 def _depends_on_stored_rows(change: Change) -> bool:
     is_blind_upsert = isinstance(change, Upsert) and change.table.grows and change.withdrawn is None
-    return not (isinstance(change, Append) or is_blind_upsert)
+    return not (isinstance(change, Append | Compact) or is_blind_upsert)

@@ -63,6 +63,7 @@ def empty_folder(tmp_path_factory) -> str:
     "query",
     [
         ledger.ledger_load,
+        ledger.ledger_trial_balance,
         uploads.budget_file_audit,
         currencies.fx_cross_conversion,
         currencies.fx_fact_revaluation,
@@ -71,6 +72,8 @@ def empty_folder(tmp_path_factory) -> str:
         indicators.centre_indicators,
         reports.revenue_hierarchy,
         quality.value_domain_check,
+        quality.account_category_load,
+        quality.period_close_check,
     ],
 )
 def test_gaps_and_stray_text_give_the_stated_result(spark, spoiled_folder, query):
@@ -86,6 +89,8 @@ def test_gaps_and_stray_text_give_the_stated_result(spark, spoiled_folder, query
         views.view_analytics_run,
         reports.result_trend,
         models.posting_anomaly_scores,
+        ledger.ledger_reject_replay,
+        quality.quality_issue_log,
     ],
 )
 def test_an_empty_delivery_gives_no_rows(spark, empty_folder, query):

@@ -62,10 +62,12 @@ def test_questions_about_centres_push_the_fact_type_to_the_scan(tables, plan_of,
 
 def test_codes_are_derived_once_per_different_text_and_not_per_fact(tables, plan_of, monkeypatch):
     rows, current = tables["view_rows"], labels.current_labels(tables["label_mappings"])
-    assert "translate(" not in plan_of(labels.with_codes(rows, current))
+    assert "translate(" not in plan_of(labels.with_codes(rows, current), "formatted")
     monkeypatch.setattr(labels, "broadcast_if_small", lambda frame: frame)
-    plan = plan_of(labels.with_codes(rows, current))
-    assert plan.index("translate(") < plan.index("HashAggregate")
+    folding = [
+        line for line in plan_of(labels.with_codes(rows, current), "formatted").split("\n") if "translate(" in line
+    ]
+    assert folding and all(line.startswith("Results [4]: [kind") for line in folding)
 
 
 @pytest.mark.parametrize(

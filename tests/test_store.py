@@ -11,7 +11,7 @@ from costloom.errors import SPARK_ERRORS, StoreError
 from costloom.operators import joins
 from costloom.operators.frames import small_table
 from costloom.plans.maintenance import compact
-from costloom.sources.store import Append, Fold, Replace, Store, Upsert
+from costloom.sources.store import Append, Compact, Replace, Store, Upsert
 from costloom.sources.table import Table
 from tests.support import rows_of
 
@@ -47,7 +47,7 @@ def test_an_upsert_honours_fixed_columns_and_versions_and_rewrites_nothing(store
     assert store.folders(SALES) == untouched
 
 
-def test_an_upsert_writes_what_arrives_and_a_fold_only_the_years_it_touched(spark, store):
+def test_an_upsert_writes_what_arrives_and_compaction_only_the_years_it_touched(spark, store):
     def sales(count: int, amount: int):
         return spark.range(count).selectExpr(
             "int(id)", "int(2020 + id DIV 3000) AS sold_in", f"{amount} AS amount", "1 AS version"
@@ -64,7 +64,7 @@ def test_an_upsert_writes_what_arrives_and_a_fold_only_the_years_it_touched(spar
     assert rows_of(Store(spark, store.root).read(SALES).groupBy("amount").count()) == expected
     with pytest.raises(StoreError, match="compact"):
         store.commit(Replace(SALES, years=[2021]))
-    assert store.commit(Fold(SALES)) == {"sales": 3000} and store.revisions(SALES) == []
+    assert store.commit(Compact(SALES, years=[])) == {"sales": 3000} and store.revisions(SALES) == []
     assert rows_of(store.read(SALES).groupBy("amount").count()) == expected
 
 
@@ -126,6 +126,17 @@ def test_compaction_keeps_the_rows_and_leaves_one_folder_for_its_year(store, tab
     assert rows_of(store.read(table)) == before
 
 
+def test_compaction_keeps_what_another_job_upserts_meanwhile_but_not_what_it_replaced(store):
+    for amount in (1, 2):
+        store.commit(Upsert(SALES, rows(store, SALES, (1, 2024, amount, 1), (2, 2024, amount, 1))))
+    compacting, too_late = Store(store.spark, store.root), Store(store.spark, store.root)
+    store.commit(Upsert(SALES, rows(store, SALES, (2, 2025, 3, 1))))
+    compact(compacting, SALES)
+    assert rows_of(compacting.read(SALES), "id", "amount") == [(1, 2), (2, 3)] and len(compacting.revisions(SALES)) == 1
+    with pytest.raises(StoreError, match="Another job"):
+        compact(too_late, SALES)
+
+
 def test_appends_of_two_jobs_add_up_but_a_stale_upsert_is_refused(store):
     other = Store(store.spark, store.root)
     store.commit(Append(NOTES, rows(store, NOTES, (1, "first"))))
