@@ -31,6 +31,7 @@ from costloom.llm.arrays import offsets_of
 MAGIC = b"TOKDAC01"
 HEADER_BYTES = 256
 
+_COUNTED_AT_ONCE = 1 << 19
 _CHUNK_BITS = 8
 _BLOCK_WORDS = 8
 _BLOCK_BITS = 64 * _BLOCK_WORDS
@@ -66,9 +67,12 @@ def _split_into_levels(ranks: np.ndarray) -> Iterator[_Level]:
 
 def shard_bytes(doc_ids: pa.Array, doc_offsets: np.ndarray, ids: np.ndarray, part: int, before: int) -> bytes:
     """The file for some documents, null ids first. It follows ``before`` tokens in the writer's ``part``."""
-    frequency = np.bincount(ids)
+    width = int(ids.max()) + 1
+    frequency = sum(
+        np.bincount(some, minlength=width) for some in np.array_split(ids, len(ids) // _COUNTED_AT_ONCE + 1)
+    )
     vocabulary = np.argsort(-frequency, kind="stable")[: np.count_nonzero(frequency)]
-    rank_of = np.zeros(len(frequency), np.uint32)
+    rank_of = np.zeros(width, np.min_scalar_type(max(len(vocabulary), 1 << _CHUNK_BITS)))
     rank_of[vocabulary] = np.arange(len(vocabulary))
     levels = list(_split_into_levels(rank_of[ids]))
     header = {

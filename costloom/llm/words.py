@@ -43,7 +43,7 @@ def letters_and_digits(data: np.ndarray) -> np.ndarray:
     return flags
 
 
-def _span_hashes(data: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> np.ndarray:
+def span_hashes(data: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> np.ndarray:
     """Hash byte ranges, eight bytes at a time."""
     blocks, lengths = eight_bytes_at(data, "<u8"), ends - starts
     hashes = (blocks[starts] & _LOW_BYTES[np.minimum(lengths, 8)]) + lengths.view(np.uint64) * _GOLDEN
@@ -62,7 +62,7 @@ def word_hashes(
     """The hashes of all words in order, and each text's offset in them. ``in_word`` flags the bytes of words."""
     data, offsets = bytes_of(pc.utf8_lower(texts))
     starts, ends = true_runs(in_word(data), offsets)
-    return _span_hashes(data, starts, ends), np.searchsorted(starts, offsets)
+    return span_hashes(data, starts, ends), np.searchsorted(starts, offsets)
 
 
 def gram_hashes(words: np.ndarray, offsets: np.ndarray, size: int) -> tuple[np.ndarray, np.ndarray]:
