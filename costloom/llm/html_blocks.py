@@ -111,6 +111,7 @@ _WORD_LIMITS = (3, 8, 20, 50)
 _IN_LINK, _HIDDEN, _HEADER, _IN_PAGE_TITLE = (1 << len(FEATURES) + number for number in range(4))
 _ALL_FEATURES, _ANY_TAG = bits(*FEATURES), bits(*TAG_FEATURES)
 _IN_TEXT_ELEMENT = bits("in_paragraph", "in_heading", "in_list", "in_quote")
+_WRAPPERS = bits("in_form", "in_named_furniture")
 _DECLARED_CONTENT = bits("in_article", "in_main", "in_named_content")
 
 
@@ -166,8 +167,9 @@ def _attribute_state(attributes: list[tuple[str, str | None]]) -> int:
 class _BlockReader(HTMLParser):
     """Keeps the open elements on a stack, each with the state that it and its ancestors pass on."""
 
-    def __init__(self) -> None:
+    def __init__(self, cleared_by_content: int):
         super().__init__()
+        self._cleared_by_content = cleared_by_content
         self.blocks: list[Block] = []
         self.containers = [_Container(0)]
         self._open_containers = self.containers.copy()
@@ -192,9 +194,8 @@ class _BlockReader(HTMLParser):
             own |= _attribute_state(attrs)
         if own & BIT["in_main"]:
             inherited &= ~FURNITURE
-        elif own & BIT["in_article"]:
-            # Some sites wrap the whole page in one form.
-            inherited &= ~BIT["in_form"]
+        elif own & _DECLARED_CONTENT and not inherited & _DECLARED_CONTENT:
+            inherited &= ~self._cleared_by_content
         if own & _HEADER:
             own |= BIT["in_article_header" if inherited & _DECLARED_CONTENT else "in_furniture"]
         self._tags.append(tag)
@@ -280,21 +281,38 @@ def leaf_blocks(html: str) -> list[Block]:
     Character references are decoded, white space and ``<br>`` become one space, and blocks without
     text are left out. Markup may be broken in any way.
     """
-    reader = _BlockReader()
+    reader = _read(html)
+    if not _narrowest_content(reader.blocks) and any(map(_is_wrapped_title, reader.blocks)):
+        reader = _read(html, cleared_by_content=_WRAPPERS)
+    return list(_in_context(reader.blocks, max(reader.containers, key=lambda container: container.prose)))
+
+
+def _read(html: str, cleared_by_content: int = 0) -> _BlockReader:
+    reader = _BlockReader(cleared_by_content)
     # The parser refuses marked sections that it does not know; browsers read them as comments.
     reader.feed(html.replace("<![", "<! ["))
     reader.close()
     reader.end_block()
-    return list(_in_context(reader.blocks, max(reader.containers, key=lambda container: container.prose)))
+    return reader
 
 
-def _in_context(blocks: list[Block], densest: _Container) -> Iterator[Block]:
-    """Add the features that depend on the rest of the page."""
+def _is_wrapped_title(block: Block) -> bool:
+    """Some sites put the whole page into one form, or into an element with a name like "sidebar-left"."""
+    return all(block.features & wanted for wanted in (BIT["in_title"], _DECLARED_CONTENT, _WRAPPERS))
+
+
+def _narrowest_content(blocks: list[Block]) -> int:
+    """The bit of the first kind of content container that has a block outside all furniture, or 0."""
     declared = 0
     for block in blocks:
         if not block.features & FURNITURE:
             declared |= block.features & _DECLARED_CONTENT
-    narrowest = declared & -declared
+    return declared & -declared
+
+
+def _in_context(blocks: list[Block], densest: _Container) -> Iterator[Block]:
+    """Add the features that depend on the rest of the page."""
+    narrowest = _narrowest_content(blocks)
     for number, (text, features) in enumerate(blocks):
         if not features & narrowest:
             features |= BIT["outside_content"] if narrowest else 0

@@ -38,6 +38,9 @@ _UNKNOWN_PENALTY = 10.0
 
 _CODE_POINT_BITS = 21
 
+# Longer prefixes are scored like any other, but hardly ever recur, so no edge to them is kept.
+_SHARED_DEPTH = 64
+
 
 @dataclass(frozen=True)
 class UnigramModel:
@@ -93,7 +96,9 @@ class PrefixTrie:
             edge = node << _CODE_POINT_BITS | ord(character)
             node = children.get(edge)
             if node is None:
-                node = children[edge] = len(self.counts)
+                node = len(self.counts)
+                if len(path) <= _SHARED_DEPTH:
+                    children[edge] = node
                 self._score_next(pretoken, path)
             path.append(node)
         return node

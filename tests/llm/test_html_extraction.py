@@ -32,6 +32,8 @@ LAYOUTS = [
     <div class=k5><div><b>Ann</b><p>{x}</p></div><div><b>Bo</b><p>{x}</p></div></div></div><div>Imprint</div>""",
     """<table><tr><td><a href=/>Home</a><br><a href=/a>News</a><td><h1>{0}</h1><p>{1}<p>{2}<p>{3}
     <td><h3>Elsewhere</h3><p>{x}</table>""",
+    """<form><div class="layout sidebar-left"><div class=menu>{x}</div><article><h1>{0}</h1><p>{1}<p>{2}<p>{3}
+    <div class=comments><div class=content><p>{x}</div></div></article></div></form>""",
 ]
 
 
