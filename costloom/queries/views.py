@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from costloom.operators import labels, view_indicators
 from costloom.operators.frames import with_doubles
@@ -107,7 +108,7 @@ def view_partial_reload(spark: SparkSession, folder: str) -> DataFrame:
     for rows, scope in (history, new_year, corrected_centre_costs):
         with logging_refusals():
             views.reload_views(store, rows, tables["label_mappings"], *scope)
-    facts = store.read(outputs.VIEW_FACTS).withColumnRenamed("batch_no", "load_no")
+    facts = store.read(outputs.VIEW_FACTS).withColumn("load_no", F.col("batch_no").cast("int"))
     values = "centre_code", "service_code", "amount_source", "amount_base", "load_no"
     return with_doubles(facts.select(*VIEW_FACT_KEY, *values))
 
