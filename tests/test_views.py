@@ -161,7 +161,7 @@ def test_a_run_can_be_narrowed_to_one_measure_and_says_when_it_loaded_nothing(sp
         load_views(store, rows, no_labels, measure="DISTRIBUTED_COST")
     with pytest.raises(EmptyLoadError):
         run_view_analytics(store, rows, no_labels, 2020, 2021)
-    assert store.is_empty(outputs.CENTRE_INDICATORS)
+    assert store.read(outputs.VIEW_FACTS).count() == store.read(outputs.CENTRE_INDICATORS).count() == 1
 
 
 def test_every_missing_rate_is_an_issue_of_its_own(spark, store):
