@@ -40,9 +40,9 @@ def with_group_totals(rows: DataFrame, key: str, having: Column, **totals: Colum
     return rows.join(per_salt(groups.where(having)), [key, "salt"]).drop("salt")
 
 
-def with_lookup(rows: DataFrame, lookup: DataFrame, key: str) -> DataFrame:
+def with_lookup(rows: DataFrame, lookup: DataFrame, key: str, how: str = "inner") -> DataFrame:
     """Join ``salted`` rows to a much smaller table: broadcast if its measured size allows, else once per salt."""
     lookup, measured = stored_and_measured(lookup, size=size_in_bytes())
     if fits_broadcast(measured["size"]):
-        return rows.drop("salt").join(F.broadcast(lookup), key)
-    return rows.join(per_salt(lookup.withColumn("salts", F.lit(-1).cast("long"))), [key, "salt"]).drop("salt")
+        return rows.drop("salt").join(F.broadcast(lookup), key, how)
+    return rows.join(per_salt(lookup.withColumn("salts", F.lit(-1).cast("long"))), [key, "salt"], how).drop("salt")

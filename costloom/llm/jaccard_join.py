@@ -7,6 +7,7 @@ partners there. Only the sets that have one are compared exactly, on their shing
 A pair may meet in many buckets but is compared once: every set belongs to one block, and goes to
 one tile for each block that holds a likely partner. A tile sums up its links on the spot, as a
 count and a spanning edge per set, so pairs never become rows and a huge group is spread over many tasks.
+Within the core of such a group no pairs are compared at all; ``crowds`` proves their links.
 """
 
 from __future__ import annotations
@@ -23,10 +24,13 @@ from pyspark.sql import functions as F
 from costloom.llm import arrays, shingles
 from costloom.llm.chosen_path import JoinSettings, leaf_buckets
 from costloom.llm.components import connected_components, least_connected
+from costloom.llm.crowds import CORE_COLUMNS, crowd_cores, crowd_members
 from costloom.llm.documents import KEY, doc_id, key_columns, keyed_rows, whole_text
-from costloom.llm.hot_keys import per_salt, salted, salts_seen, with_group_totals
+from costloom.llm.hot_keys import per_salt, salted, salts_seen, with_group_totals, with_lookup
 from costloom.llm.runtime import Batches, map_batches, stored, stored_and_measured
+from costloom.operators.frames import small_table
 
+_IDENTITY_COLUMNS = ("node", "first_id", "fingerprint", "copies")
 _SKETCH_COLUMNS = ("size", "tokens", "sketch", "signs")
 
 
@@ -41,12 +45,12 @@ def jaccard_join(docs: DataFrame, settings: JoinSettings = JoinSettings()) -> Da
     null class. Repeated rows are linked to each other, and different texts under one id may share
     a class.
     """
-    return _classified(docs, settings).select("doc_id", "class_id", "n_links")
+    return _classified(docs, settings, counted=True).select("doc_id", "class_id", "n_links")
 
 
 def drop_near_duplicates(docs: DataFrame, settings: JoinSettings = JoinSettings()) -> DataFrame:
     """Keep the document with the least id of each ``jaccard_join`` class, once, and all rows with a null id."""
-    verdicts = _classified(docs, settings).where(F.isnotnull("doc_id")).groupBy(KEY)
+    verdicts = _classified(docs, settings, counted=False).where(F.isnotnull("doc_id")).groupBy(KEY)
     verdicts = verdicts.agg(F.bool_and(F.col("doc_id") == F.col("class_id")).alias("leads"), F.count("*").alias("rows"))
     affected, measured = stored_and_measured(
         verdicts.where(~F.col("leads") | (F.col("rows") > 1)), repeated_leaders=F.count_if("leads")
@@ -58,7 +62,8 @@ def drop_near_duplicates(docs: DataFrame, settings: JoinSettings = JoinSettings(
     return kept.select("row.*")
 
 
-def _classified(docs: DataFrame, settings: JoinSettings) -> DataFrame:
+def _classified(docs: DataFrame, settings: JoinSettings, counted: bool) -> DataFrame:
+    """Each row's ``KEY``, id and class. Unless they are ``counted``, ``n_links`` only tells whether it has links."""
     sketched = map_batches(
         docs.select(*key_columns(), doc_id(), whole_text()),
         partial(_sketch, words=settings.shingle_words),
@@ -74,8 +79,7 @@ def _classified(docs: DataFrame, settings: JoinSettings) -> DataFrame:
     )
     sets = stored(sets.withColumn("node", F.monotonically_increasing_id()))
 
-    leaves = leaf_buckets(sets.select("node", "tokens", "signs"), settings)
-    links = _exact_links(docs, sets, _likely_partners(leaves, sets, settings), settings)
+    links = _links(docs, sets, settings, counted)
     edges = links.where(F.col("first_id") != F.col("parent")).select(F.col("first_id").alias("node"), "parent")
     classes = connected_components(edges).withColumnRenamed("node", "first_id")
     partners = links.groupBy("node").agg(F.sum("partners").alias("partners"))
@@ -93,25 +97,42 @@ def _classified(docs: DataFrame, settings: JoinSettings) -> DataFrame:
     )
 
 
-def _likely_partners(leaves: DataFrame, sets: DataFrame, settings: JoinSettings) -> DataFrame:
+def _links(docs: DataFrame, sets: DataFrame, settings: JoinSettings, counted: bool) -> DataFrame:
+    """Rows of ``(node, first_id, partners, parent)`` that connect all linked sets and, if ``counted``, add up."""
+    leaves = leaf_buckets(sets.select("node", "tokens", "signs"), settings)
+    places = leaves.groupBy("node").agg(F.collect_set(F.struct("sets", "leaf")).alias("places"))
+    largest = F.array_max("places")
+    members, measured = stored_and_measured(
+        places.join(sets.select("node", "size", "sketch"), "node").withColumn("home", largest["leaf"]),
+        crowded=F.count_if(largest["sets"] > settings.bucket_sets),
+    )
+    cores = small_table(docs.sparkSession, CORE_COLUMNS)
+    if measured["crowded"]:
+        crowds = stored(crowd_members(members, settings.bucket_sets))
+        wanted = sets.select(*_IDENTITY_COLUMNS).join(crowds, "node")
+        cores = stored(crowd_cores(stored(_with_shingles(docs, wanted, settings)), settings.threshold, counted))
+        members = members.join(crowds, "node", "left").withColumn("home", F.coalesce("crowd", "home"))
+    members = members.join(cores.select("node", "core"), "node", "left")
+    return _exact_links(docs, sets, _likely_partners(members, settings), settings).unionByName(cores.drop("core"))
+
+
+def _likely_partners(members: DataFrame, settings: JoinSettings) -> DataFrame:
     """Each set whose sketch is close to another's in some leaf, with its ``block`` and the ``others`` that hold those.
 
-    Blocks are cut from the sets that have the same largest leaf, so similar sets fill few of them.
+    Blocks are cut from the sets that have the same ``home``, so similar sets fill few of them. Two
+    sets of one ``core`` are no partners here, and a core has blocks of its own, so they never meet again.
     """
-    places = leaves.groupBy("node").agg(F.collect_set(F.struct("sets", "leaf")).alias("places"))
-    members = places.join(sets.select("node", "size", "sketch"), "node")
-    members = members.withColumn("home", F.array_max("places")["leaf"])
+    members = salted(members.withColumn("home", F.xxhash64("home", "core")), "node")
     fill = F.greatest(F.count("*") / settings.block_sets, F.sum("size") / settings.block_shingles)
-    members = with_group_totals(salted(stored(members), "node"), "home", having=F.lit(True), blocks=F.ceil(fill))
+    blocked = with_group_totals(members, "home", having=F.lit(True), blocks=F.ceil(fill))
     block = F.xxhash64("home", F.pmod(F.xxhash64("node"), "blocks"))
-    members = members.select("node", "sketch", block.alias("block"), F.inline("places"))
+    kin = F.coalesce("core", "node")
+    placed = blocked.select("node", "sketch", block.alias("block"), kin.alias("kin"), F.inline("places"))
 
-    # A leaf that was too dense to split is compared two parts at a time.
-    parts = F.ceil(F.col("sets") / settings.bucket_sets)
-    members = members.withColumn("other", F.explode(F.sequence(F.lit(0), parts - 1)))
-    own, other = F.xxhash64("leaf", F.pmod(F.xxhash64("node"), parts)), F.xxhash64("leaf", "other")
+    in_cores = members.where(F.isnotnull("core")).select("core", F.inline("places")).groupBy("leaf", "core").count()
+    main_cores = in_cores.groupBy("leaf").agg(F.max(F.struct("count", "core")).alias("main"))
     found = map_batches(
-        _in_tiles(members, own, other, "node", "block", "sketch"),
+        _leaf_tiles(with_lookup(salted(placed, "node"), main_cores, "leaf", "left"), settings.bucket_sets),
         partial(_screen, least_agreement=settings.least_agreement),
         "node long, block long, others array<long>",
     )
@@ -119,19 +140,36 @@ def _likely_partners(leaves: DataFrame, sets: DataFrame, settings: JoinSettings)
     return stored(found.groupBy("node", "block").agg(others.alias("others")))
 
 
+def _leaf_tiles(placed: DataFrame, bucket_sets: int) -> DataFrame:
+    """Cut each leaf into parts and let every two meet, unless both belong to the leaf's ``main`` core."""
+    in_core, core_sets = F.col("kin") == F.col("main.core"), F.zeroifnull("main.count")
+    core_parts, open_parts = F.ceil(core_sets / bucket_sets), F.ceil((F.col("sets") - core_sets) / bucket_sets)
+    draw = F.xxhash64("node")
+    own = F.when(in_core, open_parts + F.pmod(draw, core_parts)).otherwise(F.pmod(draw, open_parts))
+    met = F.when(in_core, open_parts).otherwise(open_parts + core_parts)
+    visits = placed.where(open_parts > 0).withColumn("other", F.explode(F.sequence(F.lit(0), met - 1)))
+    return _in_tiles(visits, F.xxhash64("leaf", own), F.xxhash64("leaf", "other"), "node", "block", "kin", "sketch")
+
+
 def _exact_links(docs: DataFrame, sets: DataFrame, likely: DataFrame, settings: JoinSettings) -> DataFrame:
     """Per tile and linked set: how many documents it is linked to, and the least id that it is connected with."""
-    needed = sets.select("node", "first_id", "fingerprint", "copies").join(likely, "node", "left_semi")
-    texts = docs.select(doc_id().alias("first_id"), whole_text()).join(needed, "first_id")
-    contents = map_batches(
-        texts, partial(_shingle, words=settings.shingle_words), "node long, first_id long, copies long, shingles binary"
-    )
-    members = likely.join(contents.dropDuplicates(["node"]), "node").withColumn("other", F.explode("others"))
+    wanted = sets.select(*_IDENTITY_COLUMNS).join(likely, "node", "left_semi")
+    contents = _with_shingles(docs, wanted, settings, packed=True)
+    members = likely.join(contents, "node").withColumn("other", F.explode("others"))
     tiled = _in_tiles(members, F.col("block"), F.col("other"), *contents.columns)
     verify = partial(_verify, threshold=settings.threshold)
     return stored(map_batches(tiled, verify, "node long, first_id long, partners long, parent long"))
 
 
+def _with_shingles(docs: DataFrame, wanted: DataFrame, settings: JoinSettings, packed: bool = False) -> DataFrame:
+    """The ``wanted`` sets with ``shingles`` in place of their ``fingerprint``: an array, or ``packed`` its bytes."""
+    texts = docs.select(doc_id().alias("first_id"), whole_text()).join(wanted, "first_id")
+    carried = wanted.drop("fingerprint").schema
+    shingle = partial(_shingle, words=settings.shingle_words, carried=carried.names, packed=packed)
+    columns = f"{carried.toDDL()}, shingles {'binary' if packed else 'array<long>'}"
+    return map_batches(texts, shingle, columns).dropDuplicates(["node"])
+
+
 def _in_tiles(members: DataFrame, own: Column, other: Column, *columns: str) -> DataFrame:
     """Bring the rows of two groups together. ``side`` is 1 or -1 for the two, and 0 where a group meets itself."""
     tile = F.xxhash64(F.least(own, other), F.greatest(own, other))
@@ -160,13 +198,14 @@ def _sketch(batches: Batches, words: int) -> Batches:
         )
 
 
-def _shingle(batches: Batches, words: int) -> Batches:
+def _shingle(batches: Batches, words: int, carried: list[str], packed: bool) -> Batches:
+    as_column = arrays.binary_column if packed else arrays.list_column
     for batch in arrays.in_slices(batches, "text"):
         sets = shingles.shingle_sets(batch["text"], words)
-        content = arrays.binary_column(np.concatenate(sets), arrays.offsets_of([len(row) for row in sets]))
+        content = as_column(np.concatenate(sets).view(np.int64), arrays.offsets_of([len(row) for row in sets]))
         # Another text may have come under the same id.
         meant = [found == wanted for found, wanted in zip(shingles.fingerprints(sets), batch["fingerprint"])]
-        yield batch.select(["node", "first_id", "copies"]).append_column("shingles", content).filter(meant)
+        yield batch.select(carried).append_column("shingles", content).filter(meant)
 
 
 def _tiles(batch: pa.RecordBatch) -> Iterator[tuple[slice, np.ndarray, np.ndarray, np.ndarray | bool]]:
@@ -182,10 +221,10 @@ def _screen(batches: Batches, least_agreement: int) -> Batches:
         sketches = arrays.bytes_of(batch["sketch"])[0].view(np.uint64).reshape(len(batch), -1)
         blocks, block = np.unique(batch["block"].to_numpy(), return_inverse=True)
         _, first_rows, node = np.unique(batch["node"].to_numpy(), return_index=True, return_inverse=True)
-        visits = []
+        kin, visits = batch["kin"].to_numpy(), []
         for rows, left, right, own in _tiles(batch):
             close = own & (shingles.agreeing_tokens(sketches[rows][left], sketches[rows][right]) >= least_agreement)
-            from_left, to_right = np.nonzero(close)
+            from_left, to_right = np.nonzero(close & (kin[rows][left, None] != kin[rows][right]))
             ends = rows.start + np.array([left[from_left], right[to_right]])
             visits.append(np.unique(node[ends] * len(blocks) + block[ends[::-1]]))
         visitor, visited = np.divmod(np.unique(np.concatenate(visits)), len(blocks))

@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from costloom.errors import ConfigurationError
 from costloom.llm import chosen_path
+from costloom.llm import jaccard_join as join_steps
 from costloom.llm.chosen_path import JoinSettings
 from costloom.llm.jaccard_join import drop_near_duplicates, jaccard_join
 from tests.llm.support import documents, edited, in_order, odd_rows, prose
@@ -54,6 +55,37 @@ def test_split_buckets_and_tiles_lose_no_link_and_count_none_twice(spark):
     assert in_order(found.collect()) == brute_force(rows)
 
 
+def two_crowds():
+    """Two groups whose copies are edited little, much or too much; some come twice, and one shares its id."""
+    draw, texts = random.Random(8), []
+    for original in prose(7, 150), prose(8, 260):
+        edits = [draw.choice([0, 1, 1, 1, 2, 2, 3, 4, 7]) for _ in range(90)]
+        texts += [edited(original, draw.sample(range(150), count), number) for number, count in enumerate(edits)]
+    return [*enumerate([*texts, *texts[::9]]), (5, texts[5]), (6, texts[100]), (None, texts[0])]
+
+
+def test_links_in_and_around_the_cores_of_crowds_equal_brute_force(spark):
+    rows = two_crowds()
+    found = jaccard_join(documents(spark, rows), JoinSettings(bucket_sets=24, block_sets=16))
+    assert in_order(found.collect()) == brute_force(rows)
+
+
+def test_dropping_from_crowds_keeps_the_leaders_of_the_brute_force_classes(spark):
+    rows = list(enumerate(text for _, text in two_crowds()))
+    kept = drop_near_duplicates(documents(spark, rows), JoinSettings(bucket_sets=24, block_sets=16))
+    leaders = sorted({class_id for _, class_id, _ in brute_force(rows)})
+    assert len(leaders) > 2 and sorted(row.doc_id for row in kept.collect()) == leaders
+
+
+def test_a_crowd_of_slightly_edited_copies_is_counted_without_comparing_any_pair(spark, monkeypatch):
+    original, size, tiled, in_tiles = prose(9, 200), 3000, [], join_steps._in_tiles
+    monkeypatch.setattr(join_steps, "_in_tiles", lambda *given: tiled.append(in_tiles(*given)) or tiled[-1])
+    rows = [(number, edited(original, [number % 200], number)) for number in range(size)]
+    found = jaccard_join(documents(spark, rows))
+    assert in_order(found.collect()) == in_order((number, 0, size - 1) for number in range(size))
+    assert [members.count() for members in tiled] == [0, 0]
+
+
 def test_pairs_exactly_at_the_threshold_are_found_at_the_target_recall_and_lower_ones_never(spark):
     rows = []
     for number in range(400):
