@@ -29,6 +29,7 @@ from costloom.llm.documents import KEY, doc_id, key_columns, keyed_rows, whole_t
 from costloom.llm.hot_keys import per_salt, salted, salts_seen, with_group_totals, with_lookup
 from costloom.llm.runtime import Batches, map_batches, stored, stored_and_measured
 from costloom.operators.frames import small_table
+from costloom.operators.joins import broadcast_within_limit, size_in_bytes
 
 _IDENTITY_COLUMNS = ("node", "first_id", "fingerprint", "copies")
 _SKETCH_COLUMNS = ("size", "tokens", "sketch", "signs")
@@ -162,8 +163,13 @@ def _exact_links(docs: DataFrame, sets: DataFrame, likely: DataFrame, settings:
 
 
 def _with_shingles(docs: DataFrame, wanted: DataFrame, settings: JoinSettings, packed: bool = False) -> DataFrame:
-    """The ``wanted`` sets with ``shingles`` in place of their ``fingerprint``: an array, or ``packed`` its bytes."""
-    texts = docs.select(doc_id().alias("first_id"), whole_text()).join(wanted, "first_id")
+    """The ``wanted`` sets with ``shingles`` in place of their ``fingerprint``: an array, or ``packed`` its bytes.
+
+    While the list of those sets is small enough to broadcast, no text is shuffled.
+    """
+    wanted, measured = stored_and_measured(wanted, size=size_in_bytes())
+    texts = docs.select(doc_id().alias("first_id"), whole_text())
+    texts = texts.join(broadcast_within_limit(wanted, measured["size"]), "first_id")
     carried = wanted.drop("fingerprint").schema
     shingle = partial(_shingle, words=settings.shingle_words, carried=carried.names, packed=packed)
     columns = f"{carried.toDDL()}, shingles {'binary' if packed else 'array<long>'}"
