@@ -63,7 +63,8 @@ _BLOCK_TAGS = frozenset(
 _CONTAINER_TAGS = frozenset("article center div main section td".split())
 _VOID_TAGS = frozenset("area base br col embed hr img input link meta param source track wbr".split())
 _TEXTLESS_TAGS = frozenset(
-    "audio button canvas iframe noscript object script select style svg template textarea title video".split()
+    """audio button canvas datalist iframe noembed noframes noscript object script select style svg template textarea
+    title video""".split()
 )
 
 # Elements whose end tag may be left out: the open siblings that a new one ends, and where the search stops.
@@ -108,7 +109,7 @@ _INVISIBLE_STYLE = re.compile(r"display\s*:\s*none|visibility\s*:\s*hidden", re.
 _WORD_LIMITS = (3, 8, 20, 50)
 
 # States of an open element that are no features.
-_IN_LINK, _HIDDEN, _HEADER, _IN_PAGE_TITLE = (1 << len(FEATURES) + number for number in range(4))
+_IN_LINK, _HIDDEN, _TEXTLESS, _HEADER, _IN_PAGE_TITLE = (1 << len(FEATURES) + number for number in range(5))
 _ALL_FEATURES, _ANY_TAG = bits(*FEATURES), bits(*TAG_FEATURES)
 _IN_TEXT_ELEMENT = bits("in_paragraph", "in_heading", "in_list", "in_quote")
 _WRAPPERS = bits("in_form", "in_named_furniture")
@@ -133,7 +134,7 @@ class _Container:
 def _element_state(tag: str) -> int:
     state = bits(*(feature for feature, tags in _ELEMENTS_BY_FEATURE.items() if tag in tags.split()))
     state |= {"a": _IN_LINK, "header": _HEADER, "title": _IN_PAGE_TITLE}.get(tag, 0)
-    return state | _HIDDEN if tag in _TEXTLESS_TAGS else state
+    return state | _HIDDEN | _TEXTLESS if tag in _TEXTLESS_TAGS else state
 
 
 @lru_cache(maxsize=4096)
@@ -181,13 +182,9 @@ class _BlockReader(HTMLParser):
         self._block_state = -1
 
     def handle_starttag(self, tag: str, attrs: list[tuple[str, str | None]]) -> None:
-        if tag in _BLOCK_TAGS:
-            self.end_block()
-            self._close("p")
-        if tag in _IMPLIED_ENDS:
-            self._close_sibling(*_IMPLIED_ENDS[tag])
+        if not self._states[-1] & _TEXTLESS:
+            self._end_what_precedes(tag)
         if tag in _VOID_TAGS:
-            self._parts.append(" " if tag == "br" else "")
             return
         inherited, own = self._states[-1], _element_state(tag)
         if attrs and tag not in ("html", "body"):
@@ -206,9 +203,10 @@ class _BlockReader(HTMLParser):
             self._open_containers.append(self.containers[-1])
 
     def handle_endtag(self, tag: str) -> None:
-        if tag in _BLOCK_TAGS:
-            self.end_block()
+        self._break_at(tag)
         self._close(tag)
+        # The tag may also have ended a textless element that was left open.
+        self._break_at(tag)
 
     def handle_data(self, data: str) -> None:
         state = self._states[-1]
@@ -223,6 +221,20 @@ class _BlockReader(HTMLParser):
             if state & _IN_LINK:
                 self._link_chars += len(data)
 
+    def _break_at(self, tag: str) -> None:
+        """Markup inside a textless element, such as the fallback of a video, leaves the block around it whole."""
+        if tag in _BLOCK_TAGS and not self._states[-1] & _TEXTLESS:
+            self.end_block()
+
+    def _end_what_precedes(self, tag: str) -> None:
+        if tag in _BLOCK_TAGS:
+            self.end_block()
+            self._close("p")
+        elif tag == "br":
+            self._parts.append(" ")
+        if tag in _IMPLIED_ENDS:
+            self._close_sibling(*_IMPLIED_ENDS[tag])
+
     def _close(self, tag: str) -> None:
         """End the innermost open element of this name, if there is one, and all that is open inside it."""
         closed = None if self._open.get(tag) else tag

@@ -69,6 +69,21 @@ def test_blocks_are_decoded_trimmed_and_free_of_markup():
     assert [block.text for block in leaf_blocks(html)] == ["a&b <i> é😀 bold next", "open", "tail"]
 
 
+@pytest.mark.parametrize(
+    ("html", "expected"),
+    [
+        ("<p>one <noscript><p>Turn on scripts</p></noscript>two</p>", ["one two"]),
+        ("<p>one <button><div>Share</div></button>two<p>three", ["one two", "three"]),
+        ("<p>wo<video><p>No video<br><p>at all</video>rd", ["word"]),
+        ("<ul><li>one <template><li>row</li></template>two<li>three</ul>", ["one two", "three"]),
+        ("<div>one<button>left open</div>two", ["one", "two"]),
+        ("<noframes>No frames</noframes><datalist><option>a</datalist>one", ["one"]),
+    ],
+)
+def test_markup_inside_a_textless_element_stays_hidden_and_splits_no_block(html, expected):
+    assert [block.text for block in leaf_blocks(html)] == expected
+
+
 @settings(deadline=None, database=None)
 @given(
     st.lists(st.sampled_from([*"<>/&#;!-[ '\"=x9", "<p>", "</p>", "<li>", "<a", " class", " role", "<script>", "<!"]))
