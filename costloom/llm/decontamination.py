@@ -2,7 +2,8 @@
 
 One pass notes where documents hold an n-gram of the benchmark, which also counts those n-grams
 over the whole corpus. The rare ones are seeds. They join a passage to an item and say how the two
-line up, and Smith-Waterman alignment then scores the item against that passage.
+line up, and Smith-Waterman alignment then scores the item against that passage. Items with the same
+words are merged first, so a group of them is aligned once with each passage.
 """
 
 from __future__ import annotations
@@ -36,6 +37,8 @@ _CELLS_AT_ONCE = 1 << 16
 # there is room for one length of inserted words on either side.
 _PASSAGE_LENGTHS = 4
 
+_ITEM_COLUMNS = ("item", "item_id", "n_items", "words")
+
 
 @dataclass(frozen=True)
 class MatchSettings:
@@ -76,8 +79,8 @@ def with_benchmark_matches(
     row of ``docs`` is judged by its own text, whether its id is null or repeated.
     """
     match = F.struct((-F.col("similarity")).alias("distance"), "item_id", "start_word", "end_word")
-    per_item = _copies(docs, benchmark, settings).groupBy(*KEY, "item").agg(F.min(match).alias("best"))
-    per_document = per_item.groupBy(KEY).agg(F.count("*").alias("n_items"), F.min("best").alias("best"))
+    per_item = _copies(docs, benchmark, settings).groupBy(*KEY, "item", "n_items").agg(F.min(match).alias("best"))
+    per_document = per_item.groupBy(KEY).agg(F.sum("n_items").alias("n_items"), F.min("best").alias("best"))
     similarity = (-F.col("best.distance")).alias("similarity")
     findings = per_document.select(*KEY, "n_items", "best.item_id", similarity, "best.start_word", "best.end_word")
     verdict = {"contaminated": F.isnotnull("n_items"), "n_items": F.zeroifnull("n_items")}
@@ -91,27 +94,36 @@ def drop_contaminated(docs: DataFrame, benchmark: DataFrame, settings: MatchSett
 
 def _copies(docs: DataFrame, benchmark: DataFrame, settings: MatchSettings) -> DataFrame:
     """Every alignment of an item with a passage that scores enough."""
-    items = map_batches(
-        benchmark.select(F.col("item_id").cast("long").alias("item_id"), whole_text()).distinct(),
-        partial(_split_items, size=settings.seed_words),
-        "item_id long, words array<long>, grams array<long>",
-    )
     items, measured = stored_and_measured(
-        items.withColumn("item", F.monotonically_increasing_id()), words=F.zeroifnull(F.sum(F.size("words")))
+        _different_items(benchmark, settings), words=F.zeroifnull(F.sum(F.size("words")))
     )
     texts = docs.select(*key_columns(), whole_text())
     passages = _seeded_passages(texts, items, _sieve(items, measured["words"]), settings)
-    pairs = with_lookup(salted(passages, *KEY), items.select("item", "item_id", "words"), "item")
+    pairs = with_lookup(salted(passages, *KEY), items.select(*_ITEM_COLUMNS), "item")
     share = F.pmod(F.xxhash64("item"), measured["words"] // _SHARE_WORDS + 1)
-    work = pairs.groupBy(*KEY, share).agg(F.collect_list(F.struct("item", "item_id", "words", "cell")).alias("pairs"))
+    work = pairs.groupBy(*KEY, share).agg(F.collect_list(F.struct(*_ITEM_COLUMNS, "cell")).alias("pairs"))
     copies = map_batches(
         texts.join(work.select(*KEY, "pairs"), KEY),
         partial(_align, settings=settings),
-        "doc long, version long, item long, item_id long, similarity double, start_word long, end_word long",
+        "doc long, version long, item long, item_id long, n_items long, "
+        "similarity double, start_word long, end_word long",
     )
     return stored(copies)
 
 
+def _different_items(benchmark: DataFrame, settings: MatchSettings) -> DataFrame:
+    """One numbered ``item`` per sequence of words, with the ``n_items`` that have it and their lowest ``item_id``."""
+    items = map_batches(
+        benchmark.select(F.col("item_id").cast("long").alias("item_id"), whole_text()).distinct(),
+        partial(_split_items, size=settings.seed_words),
+        "item_id long, words array<long>, grams array<long>",
+    )
+    # In a struct, a null id is the lowest instead of being skipped.
+    lowest_id = F.min(F.struct("item_id"))["item_id"].alias("item_id")
+    merged = items.groupBy("words", "grams").agg(lowest_id, F.count("*").alias("n_items"))
+    return merged.withColumn("item", F.monotonically_increasing_id())
+
+
 def _sieve(items: DataFrame, words: int) -> Broadcast[np.ndarray]:
     """A bitmap with a bit set for the leading bits of every n-gram. What it lets through wrongly, the join drops."""
     bits = min(words.bit_length() + 13, _MOST_SIEVE_BITS)
@@ -180,7 +192,7 @@ def _align(batches: Batches, settings: MatchSettings) -> Batches:
     for batch in arrays.in_slices(batches, "text", 4 * arrays.SLICE_BYTES):
         words, word_offsets = word_hashes(batch["text"], letters_and_digits)
         row = arrays.owners_of(batch["pairs"].offsets.to_numpy())
-        item, item_id, listed_words, cell = batch["pairs"].flatten().flatten()
+        item, item_id, n_items, listed_words, cell = batch["pairs"].flatten().flatten()
         item_words, item_offsets = arrays.values_of(listed_words)
         lengths = np.diff(item_offsets)
         firsts = (cell.to_numpy() - 1) * lengths
@@ -200,6 +212,7 @@ def _align(batches: Batches, settings: MatchSettings) -> Batches:
             **{name: batch[name].take(row) for name in KEY},
             "item": item,
             "item_id": item_id,
+            "n_items": n_items,
             "similarity": score / (MATCH * lengths),
             "start_word": firsts + start,
             "end_word": firsts + end,

@@ -7,7 +7,7 @@ from hypothesis import strategies as st
 
 from costloom.llm import decontamination
 from costloom.llm.alignment import GAP, MATCH, MISMATCH, local_alignments
-from costloom.llm.decontamination import drop_contaminated, with_benchmark_matches
+from costloom.llm.decontamination import MatchSettings, drop_contaminated, with_benchmark_matches
 from costloom.operators.frames import small_table
 from tests.llm.support import documents, edited, in_order, odd_rows, prose
 
@@ -85,6 +85,15 @@ def test_an_item_that_leaked_into_a_third_of_the_corpus_is_still_dropped(spark):
     assert in_order(kept.collect()) == in_order(docs.where("doc_id % 3 > 0").collect())
 
 
+def test_items_with_the_same_words_are_aligned_once_and_all_counted(spark):
+    alike = [(number, ITEMS[1].upper() if number % 2 else f"{ITEMS[1]}?") for number in range(10, 210)]
+    items = benchmark(spark, [*alike, alike[0], (300, ITEMS[2])])
+    docs = documents(spark, [(1, ITEMS[1]), (2, f"{ITEMS[1]} {ITEMS[2]}"), (3, prose(60, 50))])
+    found = with_benchmark_matches(docs, items).select("doc_id", "n_items", "item_id")
+    assert in_order(found.collect()) == [(1, 200, 10), (2, 201, 10), (3, 0, None)]
+    assert decontamination._copies(docs, items, MatchSettings()).count() == 3
+
+
 def test_nothing_matches_without_items_or_without_documents(spark):
     assert drop_contaminated(documents(spark, [(1, ITEMS[1])]), benchmark(spark, [])).count() == 1
     assert with_benchmark_matches(documents(spark, []), benchmark(spark)).count() == 0
