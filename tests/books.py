@@ -66,7 +66,7 @@ def entries(spark: SparkSession, *rows: dict) -> DataFrame:
     return table_of(spark, inputs.LEDGER_ENTRIES, rows, **shared)
 
 
-def load_small_lookups(store: Store) -> None:
+def small_lookups(spark: SparkSession) -> dict[str, DataFrame]:
     """Account 600 is wages and 700 revenue of P1; units U1 and U2 are centres C1 and C2; a euro is 0.8, then 0.9."""
     account = {"mapping_kind": "ACCOUNT", "category_type": "DIRECT_COST"}
     lines = [
@@ -77,6 +77,12 @@ def load_small_lookups(store: Store) -> None:
         {"mapping_kind": "CENTRE", "business_unit": "U2", "target_code": "C2"},
         {"mapping_kind": "SERVICE", "object_account": "700", "target_code": "P1"},
     ]
-    mappings = table_of(store.spark, inputs.LEDGER_MAPPINGS, lines, source_system="ERP", company_code="*")
-    euro = quotes(store.spark, ("2024-01-01", "EUR", 0.8), ("2024-06-01", "EUR", 0.9))
+    return {
+        "ledger_mappings": table_of(spark, inputs.LEDGER_MAPPINGS, lines, source_system="ERP", company_code="*"),
+        "fx_quotes": quotes(spark, ("2024-01-01", "EUR", 0.8), ("2024-06-01", "EUR", 0.9)),
+    }
+
+
+def load_small_lookups(store: Store) -> None:
+    mappings, euro = small_lookups(store.spark).values()
     side_by_side(store.spark, lambda: load_mappings(store, mappings), lambda: load_rates(store, euro))

@@ -12,9 +12,10 @@ from costloom.plans.issues import open_issues
 from costloom.plans.lookups import stored_lookups, stored_mappings
 from costloom.reports import loads
 from costloom.settings import Settings
+from costloom.sources.inputs import Delivery
 from costloom.sources.outputs import LEDGER_BATCHES, LEDGER_STAGING
 from costloom.sources.store import Store
-from tests.books import entries, entry, load_small_lookups
+from tests.books import entries, entry, load_small_lookups, small_lookups
 from tests.support import assert_same_rows, rows_of
 
 DELIVERED = (
@@ -179,3 +180,15 @@ def test_a_mapping_counts_only_the_lines_it_decides(spark, store):
     staged = LedgerExtract(entries(spark, *DELIVERED)).staged()
     usage = loads.mapping_usage(staged, stored_mappings(store))
     assert rows_of(usage, "line_no", "lines_decided") == [(1, 4), (2, 1), (3, 0), (4, 3), (5, 1), (6, 1)]
+
+
+@pytest.mark.parametrize("waiting", [(), DELIVERED[:3]], ids=["nothing staged", "a batch staged"])
+def test_a_delivery_is_booked_under_the_mappings_and_rates_that_it_brings(spark, store, tmp_path, waiting):
+    delivery = Delivery(spark, str(tmp_path / "delivery"))
+    for name, rows in {"ledger_entries": entries(spark, *DELIVERED), **small_lookups(spark)}.items():
+        rows.write.parquet(delivery.path(name))
+    if waiting:
+        ledger.stage_batches(store, LedgerExtract(entries(spark, *waiting)))
+    ledger.load_delivered_ledger(store, delivery)
+    assert rows_of(ledger.stored_ledger_facts(store), *FACT_COLUMNS) == FACTS
+    assert rows_of(store.read(LEDGER_BATCHES), *BATCH_COLUMNS) == BATCHES
