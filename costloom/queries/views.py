@@ -157,8 +157,7 @@ def view_analytics_run(spark: SparkSession, folder: str) -> DataFrame:
     """The alerts after the whole pre-allocated run; none if the load fails."""
     tables, store = Delivery(spark, folder), Store.scratch(spark)
     with logging_refusals():
-        views.load_view_batch(store, _batch(tables), tables["label_mappings"])
-        views.store_view_results(store)
+        views.analyse_view_batch(store, _batch(tables), tables["label_mappings"])
     return store.read(outputs.ALERTS).drop("description")
 
 

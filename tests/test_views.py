@@ -10,7 +10,7 @@ from costloom.operators import labels
 from costloom.operators.views import extract_view, normalise
 from costloom.plans.lookups import load_rates
 from costloom.plans.serving import Selection, serve
-from costloom.plans.views import load_views, reload_views, run_view_analytics
+from costloom.plans.views import load_views, reload_views, run_view_analytics, store_view_results
 from costloom.settings import Settings
 from costloom.sources import outputs
 from costloom.sources.inputs import COST_CENTRES, LABEL_MAPPINGS, SERVICE_LINES, VIEW_ROWS
@@ -164,6 +164,22 @@ def test_a_run_can_be_narrowed_to_one_measure_and_says_when_it_loaded_nothing(sp
     assert store.read(outputs.VIEW_FACTS).count() == store.read(outputs.CENTRE_INDICATORS).count() == 1
 
 
+def test_a_run_that_stops_at_its_results_leaves_the_earlier_facts_and_results(spark, store, monkeypatch):
+    def write_all_but_alerts(change):
+        if change.table is outputs.ALERTS and change.rows is not None:
+            raise OSError("No space left")
+        return Store.write(store, change)
+
+    load_views(store, view_rows(spark, COST), label_lines(spark))
+    store_view_results(store)
+    monkeypatch.setattr(store, "write", write_all_but_alerts)
+    with pytest.raises(OSError):
+        run_view_analytics(store, view_rows(spark, REVENUE), label_lines(spark))
+    reopened = Store(spark, store.root)
+    assert rows_of(reopened.read(outputs.VIEW_FACTS), "measure_type") == [("COST_CENTRE_COST",)]
+    assert reopened.read(outputs.CENTRE_INDICATORS).count() == 1
+
+
 def test_every_missing_rate_is_an_issue_of_its_own(spark, store):
     rows = view_rows(spark, *({**COST, "source_currency": f"C{number:02d}"} for number in range(60)))
     with pytest.raises(MissingRateError, match=": 60, the first for C00 2024"):
