@@ -11,6 +11,18 @@ MATCH, MISMATCH, GAP = 2, -1, -1
 _ORIGIN_BITS = 32
 
 
+def score_bounds(items: np.ndarray, passages: np.ndarray) -> np.ndarray:
+    """For each pair of rows, a score that ``local_alignments`` cannot exceed, at a fraction of its cost.
+
+    It is that of the passage's best stretch if every word that the item has anywhere were a match.
+    """
+    shared = np.zeros(passages.shape, bool)
+    for words in items.T:
+        shared |= passages == words[:, None]
+    totals = np.cumsum(np.where(shared, MATCH, max(MISMATCH, GAP)), axis=1)
+    return (totals - np.minimum.accumulate(np.minimum(totals, 0), axis=1)).max(axis=1)
+
+
 def local_alignments(items: np.ndarray, passages: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     """The best score of each row of ``items`` against the same row of ``passages``, and its start and end there.
 

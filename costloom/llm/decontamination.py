@@ -1,8 +1,9 @@
 """Finding benchmark items in training documents, even where they were edited: seed, then align.
 
-One pass notes where documents hold an n-gram of the benchmark, which also counts those n-grams
-over the whole corpus. The rare ones are seeds. They join a passage to an item and say how the two
-line up, and Smith-Waterman alignment then scores the item against that passage. Items with the same
+One pass notes where documents hold an n-gram of the benchmark. These seeds join a passage to an item
+and say how the two line up, and Smith-Waterman alignment then scores the item against that passage.
+Every n-gram is a seed, because a common one may be all that is left of a widespread leak. Chance
+overlaps are ruled out before the alignment, by an upper bound of their score. Items with the same
 words are merged first, so a group of them is aligned once with each passage.
 """
 
@@ -14,12 +15,12 @@ from functools import partial
 import numpy as np
 import pyarrow as pa
 from pyspark import Broadcast
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from costloom.errors import ConfigurationError
 from costloom.llm import arrays
-from costloom.llm.alignment import MATCH, local_alignments
+from costloom.llm.alignment import MATCH, local_alignments, score_bounds
 from costloom.llm.documents import KEY, key_columns, keyed_rows, whole_text, with_findings
 from costloom.llm.hot_keys import per_salt, salted, salts_seen, with_lookup
 from costloom.llm.runtime import Batches, map_batches, stored, stored_and_measured
@@ -42,14 +43,9 @@ _ITEM_COLUMNS = ("item", "item_id", "n_items", "words")
 
 @dataclass(frozen=True)
 class MatchSettings:
-    """Which n-grams are seeds, and how well a passage must align to count as a copy."""
+    """How long a seed is, and how well a passage must align to count as a copy."""
 
     seed_words: int = 3
-    # An n-gram is common if the corpus holds it more often than this per million words, and more than twice.
-    common_per_million: float = 0.1
-    # An item gives up at most this share of its n-grams, the commonest first. So a copy that keeps
-    # more than this share intact is always aligned, even if the item has leaked all over the corpus.
-    common_share: float = 0.25
     # A copy scores as much as this share of the item's words would, but at least ``least_words``
     # (all words of a shorter item). The score of ``enough_words`` suffices for any item.
     least_share: float = 0.5
@@ -57,7 +53,7 @@ class MatchSettings:
     enough_words: int = 13
 
     def __post_init__(self) -> None:
-        if self.seed_words < 1 or not 0 <= self.common_share < 1 or not 0 < self.least_share <= 1:
+        if self.seed_words < 1 or not 0 < self.least_share <= 1:
             raise ConfigurationError("Seeds need a word at least, and shares must lie between 0 and 1")
 
     def least_score(self, item_words: int) -> float:
@@ -101,7 +97,7 @@ def _copies(docs: DataFrame, benchmark: DataFrame, settings: MatchSettings) -> D
     passages = _seeded_passages(texts, items, _sieve(items, measured["words"]), settings)
     pairs = with_lookup(salted(passages, *KEY), items.select(*_ITEM_COLUMNS), "item")
     share = F.pmod(F.xxhash64("item"), measured["words"] // _SHARE_WORDS + 1)
-    work = pairs.groupBy(*KEY, share).agg(F.collect_list(F.struct(*_ITEM_COLUMNS, "cell")).alias("pairs"))
+    work = pairs.groupBy(*KEY, share).agg(F.collect_list(F.struct(*_ITEM_COLUMNS, "cells")).alias("pairs"))
     copies = map_batches(
         texts.join(work.select(*KEY, "pairs"), KEY),
         partial(_align, settings=settings),
@@ -136,24 +132,17 @@ def _sieve(items: DataFrame, words: int) -> Broadcast[np.ndarray]:
 
 
 def _seeded_passages(texts: DataFrame, items: DataFrame, sieve: Broadcast, settings: MatchSettings) -> DataFrame:
-    """Per document and item, the cells in which a copy would start. A cell is as many words as the item has."""
+    """Per document and item, the ``cells`` in which a copy would start. A cell is as long as the item."""
     sifted = map_batches(
         texts,
         partial(_sift, sieve=sieve, size=settings.seed_words),
-        "doc long, version long, words long, gram array<long>, position array<long>",
+        "doc long, version long, gram array<long>, position array<long>",
     )
-    sifted, corpus = stored_and_measured(sifted, words=F.zeroifnull(F.sum("words")))
-    hits = salted(sifted.select(*KEY, F.inline(F.arrays_zip("gram", "position"))), *KEY, "position")
-    frequencies = hits.groupBy("gram").agg(F.count("*").alias("frequency"), salts_seen())
-
-    sizes = F.size("words").alias("item_words"), F.size("grams").alias("item_grams")
-    grams = items.select("item", *sizes, F.posexplode("grams").alias("offset", "gram")).join(frequencies, "gram")
-    commonness = F.row_number().over(Window.partitionBy("item").orderBy(F.desc("frequency"), "offset"))
-    is_rare = F.col("frequency") <= max(2.0, settings.common_per_million * corpus["words"] / 1e6)
-    seeds = grams.withColumn("is_seed", is_rare | (commonness > settings.common_share * F.col("item_grams")))
-    seeds = per_salt(seeds.where("is_seed").select("gram", "salts", "item", "item_words", "offset"))
+    hits = salted(stored(sifted).select(*KEY, F.inline(F.arrays_zip("gram", "position"))), *KEY, "position")
+    grams = items.select("item", F.size("words").alias("item_words"), F.posexplode("grams").alias("offset", "gram"))
+    seeds = per_salt(grams.join(hits.groupBy("gram").agg(salts_seen()), "gram"))
     cell = F.floor((F.col("position") - F.col("offset")) / F.col("item_words"))
-    return hits.join(seeds, ["gram", "salt"]).select(*KEY, "item", cell.alias("cell")).distinct()
+    return hits.join(seeds, ["gram", "salt"]).groupBy(*KEY, "item").agg(F.collect_set(cell).alias("cells"))
 
 
 def _split_items(batches: Batches, size: int) -> Batches:
@@ -181,7 +170,6 @@ def _sift(batches: Batches, sieve: Broadcast[np.ndarray], size: int) -> Batches:
         yield pa.record_batch(
             {
                 **{name: batch[name] for name in KEY},
-                "words": np.diff(word_offsets),
                 "gram": arrays.list_column(grams[hits].view(np.int64), offsets),
                 "position": arrays.list_column(hits - gram_offsets[arrays.owners_of(offsets)], offsets),
             }
@@ -191,28 +179,33 @@ def _sift(batches: Batches, sieve: Broadcast[np.ndarray], size: int) -> Batches:
 def _align(batches: Batches, settings: MatchSettings) -> Batches:
     for batch in arrays.in_slices(batches, "text", 4 * arrays.SLICE_BYTES):
         words, word_offsets = word_hashes(batch["text"], letters_and_digits)
-        row = arrays.owners_of(batch["pairs"].offsets.to_numpy())
-        item, item_id, n_items, listed_words, cell = batch["pairs"].flatten().flatten()
+        item, item_id, n_items, listed_words, listed_cells = batch["pairs"].flatten().flatten()
         item_words, item_offsets = arrays.values_of(listed_words)
-        lengths = np.diff(item_offsets)
-        firsts = (cell.to_numpy() - 1) * lengths
+        cells, cell_offsets = arrays.values_of(listed_cells)
+        owner = arrays.owners_of(cell_offsets)
+        row = arrays.owners_of(batch["pairs"].offsets.to_numpy())[owner]
+        lengths = np.diff(item_offsets)[owner]
+        firsts = (cells - 1) * lengths
         score, start, end = np.zeros((3, len(row)), np.int64)
         is_copy = np.zeros(len(row), bool)
         for length in np.unique(lengths).tolist():
             alike, width = np.flatnonzero(lengths == length), _PASSAGE_LENGTHS * length
+            least_score = settings.least_score(length)
             for pairs in np.array_split(alike, min(len(alike), len(alike) * width // _CELLS_AT_ONCE + 1)):
                 text_start, text_end = word_offsets[row[pairs], None], word_offsets[row[pairs] + 1, None]
                 places = text_start + firsts[pairs, None] + np.arange(width)
                 inside = (places >= text_start) & (places < text_end)
                 passages = np.where(inside, words.view(np.int64).take(places, mode="clip"), 0)
-                wanted = item_words[item_offsets[pairs, None] + np.arange(length)]
-                score[pairs], start[pairs], end[pairs] = local_alignments(wanted, passages)
-            is_copy[alike] = score[alike] >= settings.least_score(length)
+                wanted = item_words[item_offsets[owner[pairs], None] + np.arange(length)]
+                possible = score_bounds(wanted, passages) >= least_score
+                if len(left := pairs[possible]):
+                    score[left], start[left], end[left] = local_alignments(wanted[possible], passages[possible])
+            is_copy[alike] = score[alike] >= least_score
         columns = {
             **{name: batch[name].take(row) for name in KEY},
-            "item": item,
-            "item_id": item_id,
-            "n_items": n_items,
+            "item": item.take(owner),
+            "item_id": item_id.take(owner),
+            "n_items": n_items.take(owner),
             "similarity": score / (MATCH * lengths),
             "start_word": firsts + start,
             "end_word": firsts + end,

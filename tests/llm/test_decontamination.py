@@ -6,7 +6,7 @@ from hypothesis import given, settings
 from hypothesis import strategies as st
 
 from costloom.llm import decontamination
-from costloom.llm.alignment import GAP, MATCH, MISMATCH, local_alignments
+from costloom.llm.alignment import GAP, MATCH, MISMATCH, local_alignments, score_bounds
 from costloom.llm.decontamination import MatchSettings, drop_contaminated, with_benchmark_matches
 from costloom.operators.frames import small_table
 from tests.llm.support import documents, edited, in_order, odd_rows, prose
@@ -35,6 +35,12 @@ def test_alignment_equals_the_textbook_recurrence_and_lies_where_it_says(item, p
     assert score == textbook_score(item, passage) == textbook_score(item, passage[start:end])
 
 
+@settings(deadline=None, database=None)
+@given(st.lists(st.integers(1, 4), min_size=1, max_size=10), st.lists(st.integers(1, 8), min_size=1, max_size=20))
+def test_no_alignment_scores_above_its_bound(item, passage):
+    assert score_bounds(np.array([item]), np.array([passage]))[0] >= textbook_score(item, passage)
+
+
 @pytest.mark.usefixtures("scattered")
 def test_exact_and_edited_copies_are_found_and_chance_overlaps_are_not(spark, monkeypatch):
     monkeypatch.setattr(decontamination, "_SHARE_WORDS", 50)
@@ -85,6 +91,25 @@ def test_an_item_that_leaked_into_a_third_of_the_corpus_is_still_dropped(spark):
     assert in_order(kept.collect()) == in_order(docs.where("doc_id % 3 > 0").collect())
 
 
+@pytest.mark.parametrize("copies", [1, 3, 1000])
+def test_edited_and_partial_copies_are_found_however_often_the_corpus_holds_them(spark, copies):
+    # Made-up leaks that keep two, one and eleven of their item's 3-grams, and a chance overlap.
+    passages = {
+        edited(ITEMS[1], range(4, 40, 3)): (1, (2 * 28 - 12) / 80, 0, 40),
+        edited(ITEMS[2], range(3, 16, 3)): (2, (2 * 11 - 4) / 32, 0, 15),
+        " ".join(ITEMS[3].split()[20:33]): (3, 13 / 60, 0, 13),
+        "it is the": (None, None, None, None),
+    }
+    rows, expected = [], []
+    for passage, match in passages.items():
+        for text in [passage] * copies + [f"{passage} page{number}" for number in range(copies)]:
+            expected.append((len(rows), *match))
+            rows.append((len(rows), text))
+    found = with_benchmark_matches(documents(spark, rows), benchmark(spark))
+    found = found.select("doc_id", "item_id", "similarity", "start_word", "end_word")
+    assert in_order(found.collect()) == in_order(expected)
+
+
 def test_items_with_the_same_words_are_aligned_once_and_all_counted(spark):
     alike = [(number, ITEMS[1].upper() if number % 2 else f"{ITEMS[1]}?") for number in range(10, 210)]
     items = benchmark(spark, [*alike, alike[0], (300, ITEMS[2])])
