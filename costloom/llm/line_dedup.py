@@ -15,7 +15,7 @@ from functools import partial
 from itertools import pairwise
 
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from costloom.errors import ConfigurationError
@@ -31,16 +31,27 @@ _SEPARATORS = {"line": re.compile(rb"\n|\Z"), "paragraph": re.compile(rb"\n(?:[
 # A sentence of under 20 bytes counts as part of the one before it.
 _SENTENCE_END = re.compile(rb"[.!?]\s++(?=[^.!?]{20})")
 
+_WHITE_SPACE = re.compile(rb"\s*")
+
 _PUNCTUATION = string.punctuation.encode()
 
 
 def later_occurrences(
-    docs: DataFrame, unit: str = "line", least_bytes: int = 20, sentences: bool = True, rank: Column | None = None
+    docs: DataFrame,
+    unit: str = "line",
+    least_bytes: int = 20,
+    sentences: bool = True,
+    rank: Column | None = None,
+    least_documents: int = 3,
 ) -> DataFrame:
     """Every line or paragraph, and with ``sentences`` every sentence in one, that has an earlier equal.
 
     Units are equal if they agree after NFKC, case folding, dropping ASCII punctuation and joining
-    white space. Those left with fewer than ``least_bytes`` are equal by chance too often to count.
+    white space. A unit of nothing but punctuation is compared as it stands, and a blank one not at all.
+
+    Units left with fewer than ``least_bytes`` may be equal by chance. Such a one counts if
+    ``least_documents`` hold it, or if only white space parts it from another later occurrence.
+    With ``least_documents=1`` all count. A short sentence is compared with sentences only.
 
     The earliest has the lowest numeric ``rank`` (null last), then the lowest ``doc_id`` (null last),
     then the lowest offset; a hash of the text decides between texts that share an id.
@@ -58,19 +69,23 @@ def later_occurrences(
     )
     units = map_batches(
         ranked,
-        partial(_digest_units, separator=_SEPARATORS[unit], least_bytes=max(least_bytes, 1), sentences=sentences),
-        "rank double, unnamed boolean, doc long, version long, start long, end long, is_whole boolean, digest binary",
+        partial(_digest_units, separator=_SEPARATORS[unit], least_bytes=least_bytes, sentences=sentences),
+        "rank double, unnamed boolean, doc long, version long, "
+        "start long, end long, gap long, is_whole boolean, is_short boolean, digest binary",
     )
     # Most digests occur once. Counting them is a narrow hash aggregate; ranking would be a wide sort.
     repeated = with_group_totals(
         salted(stored(units), *KEY, "start"), "digest", having=F.col("occurrences") > 1, occurrences=F.count("*")
     )
     place = F.struct("rank", "unnamed", *KEY, "start")
+    holders = F.count_distinct(F.when(F.col("is_short"), F.struct(*KEY)))
     ordered = with_group_totals(
-        salted(stored(repeated), *KEY, "start"), "digest", having=F.lit(True), first=F.min(place)
+        salted(stored(repeated), *KEY, "start"), "digest", having=F.lit(True), first=F.min(place), holders=holders
     )
     first_doc_id = F.when(~F.col("first.unnamed"), F.col("first.doc")).alias("first_doc_id")
-    later = ordered.where(place != F.col("first"))
+    # A repeated row must not be its own neighbour.
+    later = ordered.where(place != F.col("first")).drop("digest", "rank").distinct().withColumn("in_run", _in_run())
+    later = later.where(~F.col("is_short") | (F.col("holders") >= least_documents) | F.col("in_run"))
     return later.select(*KEY, "start", "end", "is_whole", first_doc_id, F.col("first.start").alias("first_start"))
 
 
@@ -80,6 +95,7 @@ def remove_repeated_units(
     least_bytes: int = 20,
     passage_bytes: int | None = 50,
     rank: Column | None = None,
+    least_documents: int = 3,
 ) -> DataFrame:
     """Cut the ``later_occurrences`` out of ``text``, and add their offsets in the original as ``removed_spans``.
 
@@ -91,7 +107,7 @@ def remove_repeated_units(
     runs = merged_spans(F.collect_set(F.when(~is_whole, span)))
     passages = F.filter(runs, lambda run: run["end"] - run["start"] >= F.lit(passage_bytes))
     spans = merged_spans(F.concat(F.collect_set(F.when(is_whole, span)), passages))
-    later = later_occurrences(docs, unit, least_bytes, passage_bytes is not None, rank)
+    later = later_occurrences(docs, unit, least_bytes, passage_bytes is not None, rank, least_documents)
     found = with_findings(docs, stored(later.groupBy(KEY).agg(spans.alias("removed_spans"))))
     remainder = without_spans(F.col("text"), F.col("removed_spans"))
     return found.withColumns({"text": remainder, "removed_spans": F.coalesce("removed_spans", no_spans())})
@@ -103,6 +119,14 @@ def normalised(unit: bytes) -> bytes:
     return b" ".join(unit.lower().translate(None, _PUNCTUATION).split())
 
 
+def _in_run() -> Column:
+    """Whether a unit, with the ``gap`` of white space after it, touches another row of its document."""
+    in_text = Window.partitionBy(*KEY).orderBy("start", "end")
+    reach = F.col("end") + F.col("gap")
+    follows = F.max(reach).over(in_text.rowsBetween(Window.unboundedPreceding, -1)) >= F.col("start")
+    return follows | (F.lead("start").over(in_text) <= reach)
+
+
 def _unit_spans(text: bytes, separator: re.Pattern[bytes], sentences: bool) -> Iterator[tuple[int, int, bool]]:
     start = 0
     for ending in separator.finditer(text):
@@ -113,15 +137,24 @@ def _unit_spans(text: bytes, separator: re.Pattern[bytes], sentences: bool) -> I
         start = ending.end()
 
 
+def _digested(text: bytes, separator: re.Pattern[bytes], least_bytes: int, sentences: bool) -> Iterator[tuple]:
+    for start, end, is_whole in _unit_spans(text, separator, sentences):
+        if content := normalised(text[start:end]) or text[start:end].strip():
+            is_short = len(content) < least_bytes
+            kind = b"sentence" if is_short and not is_whole else b""
+            digest = hashlib.blake2b(content, digest_size=16, person=kind).digest()
+            yield start, end, _WHITE_SPACE.match(text, end).end() - end, is_whole, is_short, digest
+
+
 def _digest_units(batches: Batches, separator: re.Pattern[bytes], least_bytes: int, sentences: bool) -> Batches:
     for batch in in_slices(batches, "text"):
         units = [
-            (row, start, end, is_whole, hashlib.blake2b(content, digest_size=16).digest())
+            (row, *unit)
             for row, text in enumerate(batch["text"].fill_null(b"").to_pylist())
-            for start, end, is_whole in _unit_spans(text, separator, sentences)
-            if len(content := normalised(text[start:end])) >= least_bytes
+            for unit in _digested(text, separator, least_bytes, sentences)
         ]
         if units:
-            rows, starts, ends, are_whole, digests = map(pa.array, zip(*units))
+            rows, *columns = map(pa.array, zip(*units))
             owner = {name: batch[name].take(rows) for name in ("rank", "unnamed", *KEY)}
-            yield pa.record_batch({**owner, "start": starts, "end": ends, "is_whole": are_whole, "digest": digests})
+            names = "start", "end", "gap", "is_whole", "is_short", "digest"
+            yield pa.record_batch({**owner, **dict(zip(names, columns))})

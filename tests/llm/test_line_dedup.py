@@ -2,6 +2,7 @@ from __future__ import annotations
 
 import random
 import re
+from collections import defaultdict
 from itertools import groupby
 
 import pytest
@@ -11,26 +12,39 @@ from costloom.llm.line_dedup import later_occurrences, normalised, remove_repeat
 from tests.llm.support import documents, in_order, odd_rows, prose
 
 
-def brute_force(rows):
-    """``(doc_id, text)`` after reading the documents in the order of their different ids."""
-    seen = set()
+def units_of(text):
+    """``(start, end, is_whole, content)`` of the lines that are not blank, and of the sentences in them."""
+    for line in re.finditer(rb"[^\n]*\n?", text):
+        sentences = re.sub(rb"[.!?]\s++(?=[^.!?]{20})", rb"\g<0>\0", line[0].rstrip(b"\n")).split(b"\0")
+        start = line.start()
+        if line[0].strip():
+            yield start, line.end(), True, normalised(line[0]) or line[0].strip()
+        for sentence in sentences if len(sentences) > 1 else []:
+            yield start, start + len(sentence), False, normalised(sentence) or sentence.strip()
+            start += len(sentence)
 
-    def is_later(unit):
-        content = normalised(unit)
-        known = content in seen and len(content) >= 20
-        seen.add(content)
-        return known
 
-    def remainder(line):
-        sentences = re.sub(rb"[.!?]\s++(?=[^.!?]{20})", rb"\g<0>\0", line.rstrip(b"\n")).split(b"\0")
-        goes = is_later(line)
-        if len(sentences) > 1:
-            runs = [(later, b"".join(run)) for later, run in groupby(sentences, is_later)]
-            line = b"".join(run for later, run in runs if not later or len(run) < 50) + line[len(line.rstrip(b"\n")) :]
-        return b"" if goes else line
-
-    for doc_id, text in sorted(rows):
-        yield doc_id, b"".join(map(remainder, re.findall(rb"[^\n]*\n?", (text or "").encode()))).decode()
+def brute_force(rows):
+    """``(doc_id, text)`` after reading the documents in the order of their different ids."""
+    texts = {doc_id: (text or "").encode() for doc_id, text in sorted(rows)}
+    holders, later = defaultdict(set), defaultdict(list)
+    for doc_id, text in texts.items():
+        for start, end, is_whole, content in units_of(text):
+            held_by = holders[content, is_whole or len(content) >= 20]
+            if held_by:
+                later[doc_id].append((start, end, is_whole, content, held_by))
+            held_by.add(doc_id)
+
+    for doc_id, text in texts.items():
+        gone, in_sentences = set(), set()
+        for start, end, is_whole, content, held_by in later[doc_id]:
+            touched = (not text[min(end, last) : max(start, first)].strip() for first, last, *_ in later[doc_id])
+            if len(content) >= 20 or len(held_by) >= 3 or sum(touched) > 1:
+                (gone if is_whole else in_sentences).update(range(start, end))
+        for repeated, run in groupby(range(len(text)), in_sentences.__contains__):
+            if repeated and len(run := list(run)) >= 50:
+                gone.update(run)
+        yield doc_id, bytes(byte for place, byte in enumerate(text) if place not in gone).decode()
 
 
 @pytest.mark.usefixtures("scattered")
@@ -47,11 +61,36 @@ def test_variants_of_a_line_go_and_their_original_offsets_are_told(spark):
     line, variant = "All rights are reserved, finally.", " ＡＬＬ rights\tare reserved ﬁnally\r"
     rows = [(2, f"é\n{variant}\nYes.\n{line}"), (1, f"Yes.\n{line}\n"), (None, line)]
     found = {row.doc_id: row for row in remove_repeated_units(documents(spark, rows)).collect()}
-    assert [found[doc_id].text for doc_id in (1, 2, None)] == [rows[1][1], "é\nYes.\n", ""]
-    assert [rows[0][1].encode()[start:end].decode() for start, end in found[2].removed_spans] == [f"{variant}\n", line]
+    assert [found[doc_id].text for doc_id in (1, 2, None)] == [rows[1][1], "é\n", ""]
+    removed = [rows[0][1].encode()[start:end].decode() for start, end in found[2].removed_spans]
+    assert removed == [f"{variant}\nYes.\n{line}"]
     assert in_order(
         later_occurrences(documents(spark, rows)).select("first_doc_id", "first_start").collect()
-    ) == [(1, 5)] * 3
+    ) == [(1, 0)] + [(1, 5)] * 3
+
+
+def test_a_short_line_goes_when_many_documents_hold_it(spark):
+    lines = ["All rights reserved."] * 66 + ["Menu"] * 3 + ["* * *"] * 3 + ["---"]
+    rows = [(n, f"{prose(n, 9)}\n{line}\n{prose(100 + n, 9)}") for n, line in enumerate(lines)]
+    expected = [(n, text if n == lines.index(lines[n]) else text.replace(f"{lines[n]}\n", "")) for n, text in rows]
+    found = remove_repeated_units(documents(spark, rows)).select("doc_id", "text")
+    assert in_order(found.collect()) == in_order(expected)
+
+
+@pytest.mark.usefixtures("scattered")
+def test_short_lines_go_in_a_repeated_run_but_a_lone_chance_match_stays(spark):
+    poem = "".join(f"verse {n} ends\n" + "\n" * (n % 3) for n in range(20))
+    passage = f"{prose(1, 12)}.\nIndeed.\nSo. {prose(2, 12)}. "
+    rows = [
+        (1, f"{poem}Yes.\n{prose(3, 9)}. {passage}{prose(4, 9)}"),
+        (2, f"Top\n{poem}Bottom"),
+        (3, f"{prose(5, 9)}. {passage}{prose(6, 9)}"),
+        *[(4, "Well?\nYes.\nSo.")] * 3,
+    ]
+    found = remove_repeated_units(documents(spark, rows)).select("doc_id", "text")
+    blank_lines = "\n" * poem.splitlines().count("")
+    shortened = [(2, f"Top\n{blank_lines}Bottom"), (3, f"{prose(5, 9)}. \n{prose(6, 9)}")]
+    assert in_order(found.collect()) == [rows[0], *shortened, *rows[3:]]
 
 
 def test_a_passage_inside_a_line_goes_from_its_first_whole_sentence_on_but_a_stock_phrase_stays(spark):
