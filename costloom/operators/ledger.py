ledger_reject_replay: stop rereading stored rows

Symptom: Loading 1.6 M ledger entries and replaying their rejects read 16.7 M rows.
Evidence: Every read of a revised table scanned its files twice, also to find a few keys: 6.5 M rows for lines, facts and issues. The replay joined lines back to their own source, and each mapping table parsed the delivery anew.
Fix: Store.read takes the wanted keys and picks their versions in one pass, leaving out stored rows that a revision replaces whole. Lines carry their former issue and a mark instead of being joined back, and mappings are worked out once per load.
Effect: at 1 GB of input CPU 1372 -> 1046 s, shuffle 3.97 -> 2.70 GB, spill 0.00 -> 0.00 GB, read 4.09 -> 2.67 GB, longest task 14 -> 12 s, peak JVM execution memory of a task 438 -> 438 MB; at 6 GB of input CPU 6122 -> 4521 s, shuffle 55.93 -> 31.00 GB, spill 6.99 -> 6.99 GB, read 25.33 -> 16.54 GB, longest task 50 -> 48 s, peak JVM execution memory of a task 1344 -> 1344 MB; with hot keys, at 1 GB of input CPU 1156 -> 1044 s, shuffle 3.33 -> 2.26 GB, spill 0.00 -> 0.00 GB, read 3.54 -> 2.35 GB, longest task 12 -> 15 s, peak JVM execution memory of a task 438 -> 438 MB.

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+from collections.abc import Sequence
 from datetime import date
 
 from pyspark.sql import Column, DataFrame
@@ -148,11 +149,12 @@ class LedgerExtract:
         return in_kept_groups(self.lines(), checks, "batch_no", "rows_extracted", keep)
 
 
-def conform_lines(lines: DataFrame, mappings: MappingBook, rates: RateBook) -> DataFrame:
+def conform_lines(lines: DataFrame, mappings: MappingBook, rates: RateBook, carried: Sequence[str] = ()) -> DataFrame:
     """Canonical lines with the columns of a fact, and with ``amount_source`` as a magnitude.
 
     A line that cannot load gets its first ``issue_type`` and the ``lookup_key`` that found nothing.
-    Its ``outcome`` is REJECTED, and that of any other line is its nature.
+    Its ``outcome`` is REJECTED, and that of any other line is its nature. The ``carried`` columns
+    of ``lines`` are kept as well.
     """
     booked = book_lines(lines, mappings, rates, "transaction_date").withColumns(
         {
@@ -166,7 +168,7 @@ def conform_lines(lines: DataFrame, mappings: MappingBook, rates: RateBook) -> D
     keys = (F.when(issue_type == issue, F.concat_ws("/", *values)) for issue, values in _LOOKUP_KEYS.items())
     outcome = F.when(issue_type.isNull(), F.col("nature")).otherwise("REJECTED")
     verdict = issue_type, F.coalesce(*keys).alias("lookup_key"), outcome.alias("outcome")
-    return booked.select(*_FACT_COLUMNS, *_LOOKUP_COLUMNS, "arrival_no", *verdict)
+    return booked.select(*_FACT_COLUMNS, *_LOOKUP_COLUMNS, "arrival_no", *verdict, *carried)
 
 
 def as_staged(conformed: DataFrame) -> DataFrame:

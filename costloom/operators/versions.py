@@ -8,7 +8,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from costloom.operators.ranking import top_rows
@@ -39,17 +39,26 @@ def split_by_keys(rows: DataFrame, keys: DataFrame) -> tuple[DataFrame, DataFram
     return own.join(listed, same_key, "left_semi"), own.join(listed, same_key, "left_anti")
 
 
+def picked(rows: DataFrame, wanted: Column | DataFrame) -> DataFrame:
+    """The rows that meet a condition, or that equal some row of a frame in all its columns. A null equals nothing."""
+    if isinstance(wanted, Column):
+        return rows.where(wanted)
+    return rows.join(wanted, wanted.columns, "left_semi").select(rows.columns)
+
+
 def merged(
     stored: DataFrame,
     incoming: DataFrame,
     key: Sequence[str],
     fixed: Sequence[str] = (),
     version: str | None = None,
+    mark: str | None = None,
 ) -> DataFrame:
     """Upsert ``incoming`` into ``stored``; both have the same columns and one row per key.
 
     A stored row keeps its ``fixed`` columns. It takes the others from the incoming row, unless
-    that has a smaller ``version``. Null key parts are equal.
+    that has a smaller ``version``. Null key parts are equal. ``mark`` names a further column that
+    says whether the key was among the incoming ones.
     """
     row, old, new = F.struct(*stored.columns), F.col("old"), F.col("new")
     same_key = [old[name].eqNullSafe(new[name]) for name in key]
@@ -57,8 +66,9 @@ def merged(
     first, last = F.coalesce(old, new), F.coalesce(new, old)
     if version is not None:
         last = F.when(new[version] < old[version], old).otherwise(last)
-    ends = pairs.select(first.alias("first"), last.alias("last"))
-    return ends.select([f"first.{name}" if name in fixed else f"last.{name}" for name in stored.columns])
+    ends = pairs.select(first.alias("first"), last.alias("last"), new.isNotNull().alias("is_incoming"))
+    columns = [f"first.{name}" if name in fixed else f"last.{name}" for name in stored.columns]
+    return ends.select(columns if mark is None else [*columns, F.col("is_incoming").alias(mark)])
 
 
 def collapsed(
@@ -67,14 +77,17 @@ def collapsed(
     """What ``merged`` would leave after one ``_load`` of rows after the other.
 
     A load has one row per key, and perhaps one that is ``_withdrawn`` and ends all earlier versions.
+    Each column is chosen on its own, so that Spark neither reads nor shuffles those that go unused.
     """
     of_key = Window.partitionBy(*key)
     last_withdrawal = F.zeroifnull(F.max(F.when(F.col("_withdrawn"), F.col("_load"))).over(of_key))
     is_alive = F.isnull("_withdrawn") & (F.col("_load") >= last_withdrawal)
     alive = versions.withColumn("_alive", is_alive).where("_alive")
     columns = [name for name in versions.columns if name not in ("_load", "_withdrawn")]
-    ends = alive.groupBy(*key).agg(
-        F.min_by(F.struct(*fixed), "_load").alias("first"),
-        F.max_by(F.struct(*columns), F.struct(version, "_load") if version else "_load").alias("last"),
-    )
-    return ends.select([f"first.{name}" if name in fixed else f"last.{name}" for name in columns])
+    order = F.struct(version, "_load") if version else "_load"
+    ends = [
+        (F.min_by(name, "_load") if name in fixed else F.max_by(name, order)).alias(name)
+        for name in columns
+        if name not in key
+    ]
+    return alive.groupBy(*key).agg(*ends).select(columns) if ends else alive.select(columns).distinct()

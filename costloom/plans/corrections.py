@@ -5,9 +5,10 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from costloom.operators.joins import broadcast_if_small
+from costloom.functions.columns import holds
+from costloom.operators.joins import broadcast_if_small, broadcast_within_limit, fits_broadcast, size_in_bytes
 from costloom.operators.ledger import FACT_KEY, as_staged, conform_lines
-from costloom.operators.lineage import written_and_measured, written_out
+from costloom.operators.lineage import checkpointed_and_measured, written_and_measured, written_out
 from costloom.operators.mappings import MappingBook
 from costloom.operators.remapping import remap_journal
 from costloom.plans.issues import LEDGER
@@ -28,21 +29,31 @@ def replay_rejects(store: Store, settings: Settings = DEFAULTS) -> dict[str, int
     replay that changes nothing writes nothing.
     """
     lines = store.read(LEDGER_LINES).where(F.col("source_system") == settings.ledger_system)
-    rejected = lines.where("outcome = 'REJECTED'")
-    judged = conform_lines(as_staged(rejected), *stored_lookups(store, settings))
-    changed, measured = written_and_measured(
-        judged.join(rejected, [*LEDGER_LINES.key, "issue_type"], "left_anti"), lines=F.count("*")
-    )
+    rejected = lines.where("outcome = 'REJECTED'").withColumn("former_issue", F.col("issue_type"))
+    judged = conform_lines(as_staged(rejected), *stored_lookups(store, settings), carried=["former_issue"])
+    is_unchanged = holds(F.expr("issue_type = former_issue AND source_row_id IS NOT NULL AND batch_no IS NOT NULL"))
+    changed, measured = written_and_measured(judged.where(~is_unchanged).drop("former_issue"), lines=F.count("*"))
     if not measured["lines"]:
         return {}
     _, changes = rebooking(store, changed, settings)
     return store.commit(*changes)
 
 
+def _facts_of(store: Store, lines: DataFrame) -> DataFrame:
+    """Per loaded line, its ``batch_no`` and the stored fact under its key, whose last batch is ``fact_batch_no``."""
+    keys, sizes = checkpointed_and_measured(
+        lines.select("batch_no", "nature", *FACT_KEY), keys=size_in_bytes(), ids=size_in_bytes(["source_row_id"])
+    )
+    # Picking by ids that are too many to broadcast would add a shuffle join to the one below.
+    ids = F.broadcast(keys.select("source_row_id")) if fits_broadcast(sizes["ids"]) else None
+    facts = stored_ledger_facts(store, ids).withColumnRenamed("batch_no", "fact_batch_no").drop("category_type")
+    return facts.join(broadcast_within_limit(keys, sizes["keys"]), ["nature", *FACT_KEY])
+
+
 def reject_outcomes(store: Store) -> DataFrame:
     """Every line that was ever rejected: its first and its present reason, or the fact that it has joined."""
     line, is_open = list(LEDGER_LINES.key), F.col("status") == "OPEN"
-    issues = store.read(QUALITY_ISSUES).where(F.col("source") == LEDGER).where("item <> ''")
+    issues = store.read(QUALITY_ISSUES, wanted=(F.col("source") == LEDGER) & (F.col("item") != ""))
     issues = written_out(
         issues.select(
             "batch_no",
@@ -53,12 +64,11 @@ def reject_outcomes(store: Store) -> DataFrame:
             F.when(is_open, F.col("issue_type")).alias("open_issue"),
         )
     )
-    loaded = store.read(LEDGER_LINES).join(broadcast_if_small(issues.where(~is_open).select(line)), line, "left_semi")
-    facts = stored_ledger_facts(store).withColumnRenamed("batch_no", "fact_batch_no").drop("category_type")
-    joined = facts.join(broadcast_if_small(loaded.select("batch_no", "nature", *FACT_KEY)), ["nature", *FACT_KEY])
+    loaded = store.read(LEDGER_LINES, wanted=broadcast_if_small(issues.where(~is_open).select(line)))
+    joined = issues.join(_facts_of(store, loaded), line, "left")
     typed = joined.join(store.read(ACCOUNT_CATEGORIES), "category_code", "left")
     booking = "nature", "entity_code", "category_code", "category_type", "period_id", "amount_base", "fact_batch_no"
-    return issues.join(typed, line, "left").select(*issues.columns, *booking)
+    return typed.select(*issues.columns, *booking)
 
 
 def write_remap_journal(store: Store) -> dict[str, int]:

@@ -18,6 +18,9 @@ from costloom.sources.store import Store, Upsert
 LEDGER, BUDGET, ACTIVITY, VIEWS = "LEDGER", "BUDGET", "ACTIVITY", "VIEWS"
 RATES, BULLETINS, MAPPINGS, CATEGORIES = "RATES", "BULLETINS", "MAPPINGS", "CATEGORIES"
 
+# Their issues do not grow with the books, so they are cheaper to pick out than to find in the whole log.
+_LOOKUPS = (RATES, BULLETINS, MAPPINGS, CATEGORIES)
+
 
 def stamped(records: DataFrame, source: str) -> DataFrame:
     """Audit records with the name of the source they are about, and the time."""
@@ -55,7 +58,8 @@ def fault_issues(checked: DataFrame, source: str, consequence: str) -> DataFrame
 
 def open_issues(store: Store, source: str | None = None) -> DataFrame:
     """The stored issues that are still open, of one source or of all."""
-    issues = store.read(QUALITY_ISSUES).where("status IS DISTINCT FROM 'CLOSED'")
+    wanted = F.col("source") == source if source in _LOOKUPS else None
+    issues = store.read(QUALITY_ISSUES, wanted=wanted).where("status IS DISTINCT FROM 'CLOSED'")
     return issues if source is None else issues.where(F.col("source") == source)
 
 

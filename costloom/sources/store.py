@@ -18,13 +18,13 @@ from copy import copy
 from dataclasses import dataclass, replace
 from functools import partial
 
-from pyspark.sql import DataFrame, Observation, SparkSession
+from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from costloom.errors import StoreError
 from costloom.operators.frames import small_table, union_all
-from costloom.operators.joins import broadcast_within_limit, size_in_bytes
-from costloom.operators.versions import collapsed, merged, split_by_keys
+from costloom.operators.joins import broadcast_if_small, broadcast_within_limit, size_in_bytes
+from costloom.operators.versions import collapsed, merged, picked, split_by_keys
 from costloom.session import scratch_folder, side_by_side
 from costloom.sources.folder import Folder
 from costloom.sources.table import Table
@@ -139,17 +139,26 @@ class Store:
         """The table's upserts that are not folded in yet, oldest first."""
         return self._tables.get(table.name, {}).get("revisions", [])
 
-    def read(self, table: Table, years: Collection[int] | None = None) -> DataFrame:
+    def read(
+        self, table: Table, years: Collection[int] | None = None, wanted: Column | DataFrame | None = None
+    ) -> DataFrame:
         """The table, or some years of it. Columns that older files lack are null.
 
-        While the revised keys are few enough to broadcast, no other row is shuffled.
+        While the revised keys are few enough to broadcast, no other row is shuffled, at the price
+        of two passes over the files. A reader that needs only some keys names them as ``wanted``:
+        a condition on key columns, or a frame of such columns. Their rows are picked in one pass,
+        and only they are shuffled to apply revisions. The table must hold one row per key for that.
         """
         rows = self._scan(table.ddl, self.folders(table, years))
         if not (revisions := self.revisions(table)):
-            return rows
+            return rows if wanted is None else picked(rows, wanted)
+        current = collapsed(self._versions(table, revisions, wanted), table.key, **revisions[-1]["rule"])
+        if years is not None:
+            current = current.where(table.year().isin(list(years)))
+        if wanted is not None:
+            return current
         _, untouched = split_by_keys(rows, self._revised_keys(table, revisions))
-        current = collapsed(self._versions(table, revisions), table.key, **revisions[-1]["rule"])
-        return untouched.unionByName(current if years is None else current.where(table.year().isin(list(years))))
+        return untouched.unionByName(current)
 
     def rows_of(self, written: Written) -> DataFrame:
         """The rows of a change that is written but not yet committed."""
@@ -255,15 +264,28 @@ class Store:
         keys = self._scan(table.ddl, _folders_of(revisions)).select(*table.key)
         return broadcast_within_limit(keys, sum(revision["key_bytes"] for revision in revisions))
 
-    def _versions(self, table: Table, revisions: list[dict]) -> DataFrame:
-        """Every version of the revised keys, with the number of the ``_load`` that brought it."""
+    def _versions(self, table: Table, revisions: list[dict], wanted: Column | DataFrame | None = None) -> DataFrame:
+        """The versions of the ``wanted`` or else the revised keys, each with the number of its ``_load``."""
         numbers = [(revision["folders"][0].split("/")[1], number) for number, revision in enumerate(revisions, 1)]
         write = F.regexp_extract("_metadata.file_path", r"([0-9a-f]{32})(/\w+=[^/]*)?/[^/]+$", 1)
         later = self._scan(f"{table.ddl}, _withdrawn boolean", _folders_of(revisions)).withColumn("_write", write)
         later = later.join(F.broadcast(small_table(self.spark, "_write string, _load int", numbers)), "_write")
-        first, _ = split_by_keys(self._scan(table.ddl, self.folders(table)), self._revised_keys(table, revisions))
+        stored = self._scan(table.ddl, self.folders(table))
+        if wanted is None:
+            first, _ = split_by_keys(stored, self._revised_keys(table, revisions))
+        else:
+            first, later = picked(stored, self._not_replaced(table, revisions, wanted)), picked(later, wanted)
         return union_all([first.withColumn("_load", F.lit(0)), later.drop("_write")])
 
+    def _not_replaced(self, table: Table, revisions: list[dict], wanted: Column | DataFrame) -> Column | DataFrame:
+        """``wanted`` without keys whose rows a revision replaces whole. If none is left, Spark skips their scan."""
+        lists_whole_keys = isinstance(wanted, DataFrame) and set(wanted.columns) == set(table.key)
+        rule = revisions[-1]["rule"]
+        if not lists_whole_keys or rule["fixed"] or rule["version"]:
+            return wanted
+        _, unrevised = split_by_keys(wanted, self._revised_keys(table, revisions))
+        return broadcast_if_small(unrevised)
+
     def _revised_years(self, table: Table) -> list[int]:
         if not (revisions := self.revisions(table)):
             return []

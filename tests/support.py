@@ -2,9 +2,11 @@
 
 from __future__ import annotations
 
+import io
 import math
 import os
 from collections.abc import Iterable, Mapping, Sequence
+from contextlib import redirect_stdout
 from functools import cache
 from pathlib import Path
 
@@ -80,6 +82,13 @@ def assert_matches_sql(frame: DataFrame, sql: str, folder: str) -> None:
     assert_same_rows(frame.collect(), rows)
 
 
+def scans_of(frame: DataFrame, path: str) -> int:
+    """How many of the file scans in a frame's plan have ``path`` in their location."""
+    with redirect_stdout(io.StringIO()) as plan:
+        frame.explain("formatted")
+    return sum(line.startswith("Location:") and path in line for line in plan.getvalue().splitlines())
+
+
 def evaluate(spark: SparkSession, expression: Column, values: Sequence[object], kind: str = "string") -> list:
     """An expression over the column ``value``, for each of the values in order."""
     frame = small_table(spark, f"position int, value {kind}", enumerate(values))

@@ -8,16 +8,18 @@ import pytest
 
 from costloom.cli import main
 from costloom.errors import UnbalancedRulesError
+from costloom.operators import joins
+from costloom.operators.lineage import written_and_measured
 from costloom.plans import audit, corrections, indicators, ledger
-from costloom.plans.issues import open_issues
-from costloom.plans.lookups import load_rates
+from costloom.plans.issues import CATEGORIES, open_issues
+from costloom.plans.lookups import load_mappings, load_rates
 from costloom.queries import common_sql, ledger_sql, quality, uploads_sql, views_sql
 from costloom.sources.inputs import ALLOCATION_RULES, COST_CENTRES
-from costloom.sources.outputs import CENTRE_INDICATORS, REMAP_JOURNAL
+from costloom.sources.outputs import CENTRE_INDICATORS, LEDGER_LINES, REMAP_JOURNAL
 from costloom.sources.store import Replace
 from tests import books
 from tests.books import entries, entry
-from tests.support import assert_same_rows, rows_of, run_sql, write_text
+from tests.support import assert_same_rows, rows_of, run_sql, scans_of, write_text
 
 CENTRE_HEADER = "source_system,company_code,source_business_unit,target_code,valid_to\n"
 ACCOUNT_HEADER = "source_system,company_code,object_account,target_category,target_nature,sign_multiplier\n"
@@ -70,6 +72,56 @@ def test_a_replay_books_lines_under_their_own_batches_and_a_refresh_follows_it(s
         indicators.refresh_stored_indicators(store, last_run)
 
 
+def test_a_replay_and_its_outcomes_scan_stored_rows_and_revisions_once_per_step(spark, store, monkeypatch):
+    def judging(judged, **measures):
+        assert scans_of(judged, "/ledger_lines/") == 1
+        return written_and_measured(judged, **measures)
+
+    ledger.load_ledger(store, entries(spark, entry(1, 1, 10), entry(1, 2, 10, source_currency="USD")))
+    load_rates(store, books.quotes(spark, ("2024-01-01", "USD", 0.5)))
+    monkeypatch.setattr(corrections, "written_and_measured", judging)
+    assert corrections.replay_rejects(store)["ledger_lines"] == 1
+
+    assert scans_of(corrections.reject_outcomes(store), "/cost_facts/") == 2
+    assert scans_of(open_issues(store, CATEGORIES), "/quality_issues/") == 2
+    taken, _ = ledger.rebooking(store, store.read(LEDGER_LINES))
+    assert scans_of(taken, "/") == 1 and taken.count() == 2
+
+
+def test_the_tables_of_all_mapping_kinds_share_one_pass_over_the_delivered_lines(store, tables, monkeypatch):
+    monkeypatch.setattr(store, "commit", lambda *changes: changes)
+    *upserts, issues = load_mappings(store, tables["late_mappings"])
+    assert [scans_of(upsert.rows, "late_mappings") for upsert in upserts] == [0, 0, 0]
+    assert scans_of(issues.rows, "late_mappings") == 1
+
+
+def test_a_replay_copes_with_repeated_rows_null_codes_and_lines_without_a_batch(spark, store, monkeypatch):
+    assert corrections.replay_rejects(store) == {} and rows_of(corrections.reject_outcomes(store)) == []
+    repeated = entry(1, 1, 10, source_currency="USD", arrival_no=50)
+    delivered = entries(
+        spark,
+        *(repeated, repeated, entry(2, 1, 30, source_currency="USD")),
+        entry(1, 2, 1, object_account=None, business_unit=None),
+        entry(None, 3, 8, source_currency="USD"),
+        entry(None, 4, 1, object_account="999"),
+    )
+    ledger.load_ledger(store, delivered)
+    load_rates(store, books.quotes(spark, ("2024-01-01", "USD", 0.5)))
+    written = {"ledger_lines": 2, "cost_facts": 2, "revenue_facts": 0, "rebooked_periods": 1, "quality_issues": 2}
+    assert corrections.replay_rejects(store) == written
+    outcomes = [
+        (None, 3, "FX_RATE_MISSING", "OPEN", "FX_RATE_MISSING", *[None] * 7),
+        (None, 4, "UNMAPPED_ACCOUNT", "OPEN", "UNMAPPED_ACCOUNT", *[None] * 7),
+        (1, 1, "FX_RATE_MISSING", "CLOSED", None, "COST", "C1", "WAGES", None, "2024-03", 15.0, 2),
+        (1, 2, "UNMAPPED_ACCOUNT", "OPEN", "UNMAPPED_ACCOUNT", *[None] * 7),
+        (2, 1, "FX_RATE_MISSING", "CLOSED", None, "COST", "C1", "WAGES", None, "2024-03", 15.0, 2),
+    ]
+    assert rows_of(corrections.reject_outcomes(store).drop("source_system")) == outcomes
+    monkeypatch.setattr(joins, "BROADCAST_LIMIT_BYTES", -1)
+    assert corrections.replay_rejects(store)["ledger_lines"] == 0
+    assert rows_of(corrections.reject_outcomes(store).drop("source_system")) == outcomes
+
+
 def test_the_journal_reverses_each_moved_fact_and_rebooks_or_suspends_it(spark, store, tmp_path):
     delivered = entries(
         spark,

@@ -13,7 +13,7 @@ from costloom.operators.frames import small_table
 from costloom.plans.maintenance import compact
 from costloom.sources.store import Append, Compact, Replace, Store, Upsert
 from costloom.sources.table import Table
-from tests.support import rows_of
+from tests.support import rows_of, scans_of
 
 NOTES = Table("notes", "id int, text string", key=("id",))
 SALES = Table("sales", "id int, sold_in int, amount int, version int", key=("id",), year_from="sold_in", grows=True)
@@ -86,6 +86,44 @@ def test_any_series_of_upserts_and_withdrawals_equals_a_dictionary(store, table)
     assert rows_of(store.read(table)) == sorted(expected.values()) and not store.revisions(table)
 
 
+@pytest.mark.parametrize("broadcast_limit", [joins.BROADCAST_LIMIT_BYTES, -1], ids=["few keys", "many keys"])
+@pytest.mark.parametrize("rule", [((), None), (["sold_in"], "version")], ids=["whole rows", "fixed and versioned"])
+def test_wanted_rows_equal_those_of_the_whole_table_and_take_one_scan(store, monkeypatch, rule, broadcast_limit):
+    def ids(*values):
+        return small_table(store.spark, "id int", [[value] for value in values])
+
+    monkeypatch.setattr(joins, "BROADCAST_LIMIT_BYTES", broadcast_limit)
+    assert rows_of(store.read(SALES, wanted=ids(1))) == []
+    store.commit(Upsert(SALES, rows(store, SALES, *((key, 2024, 10, 5) for key in (None, 1, 2, 3, 4, 5, 6)))))
+    assert rows_of(store.read(SALES, wanted=ids(1, 1, None))) == [(1, 2024, 10, 5)]
+    revised = (None, 2025, 11, 6), (2, 2025, None, 6), (3, 2025, 11, None), (5, None, 11, 1), (7, 2025, 11, 1)
+    store.commit(Upsert(SALES, rows(store, SALES, *revised), *rule, withdrawn=ids(4, 5)))
+    store.commit(Upsert(SALES, rows(store, SALES, (5, 2023, 12, 1), (8, 2023, 12, 1)), *rule))
+
+    whole, keys = rows_of(store.read(SALES)), ids(None, 1, 2, 2, 3, 4, 5, 7, 9)
+    listed = [row for row in whole if row[0] in (1, 2, 3, 5, 7)]
+    found = store.read(SALES, wanted=keys)
+    assert scans_of(found, store.folders(SALES)[0]) == 1
+    assert rows_of(found) == listed and len(listed) == 5
+    assert rows_of(store.read(SALES, [2024], keys)) == [row for row in listed if row[1] == 2024]
+    assert rows_of(store.read(SALES, wanted=F.expr("id IS NULL OR id < 5"))) == whole[:4]
+    assert rows_of(store.read(SALES, wanted=ids())) == []
+
+
+def test_revisions_keep_nulls_in_fixed_and_other_columns_and_a_null_version_is_the_oldest(store):
+    store.commit(Upsert(SALES, rows(store, SALES, (1, None, 10, 5), (2, 2024, 20, 5), (3, 2024, 30, None))))
+    revised = rows(store, SALES, (1, 2025, None, 5), (2, 2025, 21, None), (3, 2025, 31, None))
+    store.commit(Upsert(SALES, revised, ["sold_in"], "version"))
+    assert rows_of(store.read(SALES)) == [(1, None, None, 5), (2, 2024, 20, 5), (3, 2024, 31, None)]
+
+
+def test_a_table_of_only_keys_takes_revisions(store):
+    seen = Table("seen", "id int", key=("id",), grows=True)
+    store.commit(Upsert(seen, rows(store, seen, (None,), (1,))))
+    store.commit(Upsert(seen, rows(store, seen, (None,), (2,))))
+    assert rows_of(store.read(seen)) == [(None,), (1,), (2,)]
+
+
 def test_new_keys_are_added_without_rewriting_a_stored_file(store):
     store.commit(Upsert(SALES, rows(store, SALES, (None, 2024, 10, 1))))
     store.commit(Upsert(SALES, rows(store, SALES, (2, 2024, 20, 1))))
