op6_seeded_decontamination: shuffle only suspect texts

Symptom: Decontaminating 0.51 GB of documents wrote and read 673 MB of shuffle.
Evidence: 565 MB was every text on its way to the alignment, and 75 MB the words of items paired with 90,227 documents, mostly by chance. The score bound ruled those out only after the shuffle.
Fix: The first pass applies the same exact bound, and only documents that may hold a copy go on to the joins and the alignment. For that the benchmark is broadcast while it measures under 64 MB; with a larger one, every text is shuffled as before.
Effect: at 0.6 GB of input CPU 202 -> 176 s, shuffle 0.76 -> 0.03 GB, spill 0.00 -> 0.00 GB, read 1.83 -> 1.23 GB, longest task 6 -> 7 s, peak JVM execution memory of a task 152 -> 34 MB; at 6 GB of input CPU 1035 -> 527 s, shuffle 7.87 -> 0.32 GB, spill 0.00 -> 0.00 GB, read 18.29 -> 12.32 GB, longest task 12 -> 13 s, peak JVM execution memory of a task 135 -> 102 MB; with hot keys, at 0.6 GB of input CPU 176 -> 129 s, shuffle 0.24 -> 0.00 GB, spill 0.00 -> 0.00 GB, read 0.55 -> 0.37 GB, longest task 5 -> 5 s, peak JVM execution memory of a task 110 -> 68 MB.

@@ -5,14 +5,19 @@ and say how the two line up, and Smith-Waterman alignment then scores the item a
 Every n-gram is a seed, because a common one may be all that is left of a widespread leak. Chance
 overlaps are ruled out before the alignment, by an upper bound of their score. Items with the same
 words are merged first, so a group of them is aligned once with each passage.
+
+If the benchmark is small enough to broadcast, the first pass applies that bound already, and only
+documents that may hold a copy are shuffled. Nothing that grows with the corpus is broadcast.
 """
 
 from __future__ import annotations
 
+from collections.abc import Iterator
 from dataclasses import dataclass
 from functools import partial
 
 import numpy as np
+import pandas as pd
 import pyarrow as pa
 from pyspark import Broadcast
 from pyspark.sql import DataFrame
@@ -25,6 +30,7 @@ from costloom.llm.documents import KEY, key_columns, keyed_rows, whole_text, wit
 from costloom.llm.hot_keys import per_salt, salted, salts_seen, with_lookup
 from costloom.llm.runtime import Batches, map_batches, stored, stored_and_measured
 from costloom.llm.words import gram_hashes, letters_and_digits, word_hashes
+from costloom.operators.joins import fits_broadcast, size_in_bytes
 
 # The sieve has at most 2^28 bits, 32 MB, however large the benchmark is.
 _MOST_SIEVE_BITS = 28
@@ -40,6 +46,9 @@ _PASSAGE_LENGTHS = 4
 
 _ITEM_COLUMNS = ("item", "item_id", "n_items", "words")
 
+# The word hashes of several texts, and each text's offset in them.
+_Words = tuple[np.ndarray, np.ndarray]
+
 
 @dataclass(frozen=True)
 class MatchSettings:
@@ -60,6 +69,16 @@ class MatchSettings:
         return MATCH * min(self.enough_words, max(self.least_share * item_words, min(self.least_words, item_words)))
 
 
+@dataclass(frozen=True)
+class _Screen:
+    """The ``words`` of all items, and their sorted ``grams``, each with its ``item`` and its ``offset`` there."""
+
+    words: _Words
+    grams: np.ndarray
+    item: np.ndarray
+    offset: np.ndarray
+
+
 def with_benchmark_matches(
     docs: DataFrame, benchmark: DataFrame, settings: MatchSettings = MatchSettings()
 ) -> DataFrame:
@@ -91,15 +110,17 @@ def drop_contaminated(docs: DataFrame, benchmark: DataFrame, settings: MatchSett
 def _copies(docs: DataFrame, benchmark: DataFrame, settings: MatchSettings) -> DataFrame:
     """Every alignment of an item with a passage that scores enough."""
     items, measured = stored_and_measured(
-        _different_items(benchmark, settings), words=F.zeroifnull(F.sum(F.size("words")))
+        _different_items(benchmark, settings), words=F.zeroifnull(F.sum(F.size("words"))), size=size_in_bytes()
     )
     texts = docs.select(*key_columns(), whole_text())
-    passages = _seeded_passages(texts, items, _sieve(items, measured["words"]), settings)
-    pairs = with_lookup(salted(passages, *KEY), items.select(*_ITEM_COLUMNS), "item")
+    screen = _screen(items) if fits_broadcast(measured["size"]) else None
+    sifted = _sifted(texts, _sieve(items, measured["words"]), screen, settings)
+    suspects = texts if screen is None else sifted.select(*KEY, "text")
+    pairs = with_lookup(salted(_seeded_passages(sifted, items), *KEY), items.select(*_ITEM_COLUMNS), "item")
     share = F.pmod(F.xxhash64("item"), measured["words"] // _SHARE_WORDS + 1)
     work = pairs.groupBy(*KEY, share).agg(F.collect_list(F.struct(*_ITEM_COLUMNS, "cells")).alias("pairs"))
     copies = map_batches(
-        texts.join(work.select(*KEY, "pairs"), KEY),
+        suspects.join(work.select(*KEY, "pairs"), KEY),
         partial(_align, settings=settings),
         "doc long, version long, item long, item_id long, n_items long, "
         "similarity double, start_word long, end_word long",
@@ -131,14 +152,29 @@ def _sieve(items: DataFrame, words: int) -> Broadcast[np.ndarray]:
     return items.sparkSession.sparkContext.broadcast(bitmap.view(np.uint8))
 
 
-def _seeded_passages(texts: DataFrame, items: DataFrame, sieve: Broadcast, settings: MatchSettings) -> DataFrame:
-    """Per document and item, the ``cells`` in which a copy would start. A cell is as long as the item."""
+def _screen(items: DataFrame) -> Broadcast[_Screen]:
+    """Send the items to every task; their size must have been measured."""
+    table = items.select("words", "grams").toArrow()
+    grams, offsets = arrays.values_of(table["grams"].combine_chunks())
+    order = np.argsort(grams)
+    item = arrays.owners_of(offsets)[order]
+    screen = _Screen(arrays.values_of(table["words"].combine_chunks()), grams[order], item, order - offsets[item])
+    return items.sparkSession.sparkContext.broadcast(screen)
+
+
+def _sifted(texts: DataFrame, sieve: Broadcast, screen: Broadcast | None, settings: MatchSettings) -> DataFrame:
+    """The documents with seeds, and each seed's ``gram`` and ``position``. Screened ones keep their ``text``."""
     sifted = map_batches(
         texts,
-        partial(_sift, sieve=sieve, size=settings.seed_words),
-        "doc long, version long, gram array<long>, position array<long>",
+        partial(_sift, sieve=sieve, screen=screen, settings=settings),
+        "doc long, version long, text string, gram array<long>, position array<long>",
     )
-    hits = salted(stored(sifted).select(*KEY, F.inline(F.arrays_zip("gram", "position"))), *KEY, "position")
+    return stored(sifted)
+
+
+def _seeded_passages(sifted: DataFrame, items: DataFrame) -> DataFrame:
+    """Per document and item, the ``cells`` in which a copy would start. A cell is as long as the item."""
+    hits = salted(sifted.select(*KEY, F.inline(F.arrays_zip("gram", "position"))), *KEY, "position")
     grams = items.select("item", F.size("words").alias("item_words"), F.posexplode("grams").alias("offset", "gram"))
     seeds = per_salt(grams.join(hits.groupBy("gram").agg(salts_seen()), "gram"))
     cell = F.floor((F.col("position") - F.col("offset")) / F.col("item_words"))
@@ -158,27 +194,77 @@ def _split_items(batches: Batches, size: int) -> Batches:
         )
 
 
-def _sift(batches: Batches, sieve: Broadcast[np.ndarray], size: int) -> Batches:
+def _sift(
+    batches: Batches, sieve: Broadcast[np.ndarray], screen: Broadcast[_Screen] | None, settings: MatchSettings
+) -> Batches:
     bitmap = sieve.value
     bits = (8 * len(bitmap)).bit_length() - 1
     for batch in arrays.in_slices(batches, "text"):
         words, word_offsets = word_hashes(batch["text"], letters_and_digits)
-        grams, gram_offsets = gram_hashes(words, word_offsets, size)
+        grams, gram_offsets = gram_hashes(words, word_offsets, settings.seed_words)
         slots = (grams >> 64 - bits).view(np.int64)
         hits = np.flatnonzero(bitmap.take(slots >> 3) >> (slots.astype(np.uint8) & 7) & 1)
+        gram, row = grams[hits].view(np.int64), arrays.owners_of(np.searchsorted(hits, gram_offsets))
+        position = hits - gram_offsets[row]
+        if screen is not None:
+            kept = _promising_hits((words, word_offsets), row, gram, position, screen.value, settings)
+            hits, gram, position = hits[kept], gram[kept], position[kept]
         offsets = np.searchsorted(hits, gram_offsets)
         yield pa.record_batch(
             {
                 **{name: batch[name] for name in KEY},
-                "gram": arrays.list_column(grams[hits].view(np.int64), offsets),
-                "position": arrays.list_column(hits - gram_offsets[arrays.owners_of(offsets)], offsets),
+                "text": pa.nulls(len(batch), batch["text"].type) if screen is None else batch["text"],
+                "gram": arrays.list_column(gram, offsets),
+                "position": arrays.list_column(position, offsets),
             }
-        )
+        ).filter(np.diff(offsets) > 0)
+
+
+def _promising_hits(
+    texts: _Words, row: np.ndarray, gram: np.ndarray, position: np.ndarray, screen: _Screen, settings: MatchSettings
+) -> np.ndarray:
+    """Flag a hit for every item and cell that may hold a copy. Further hits there would only seed it again."""
+    first = np.searchsorted(screen.grams, gram)
+    counts = np.searchsorted(screen.grams, gram, "right") - first
+    _, item_offsets = screen.words
+    kept = np.zeros(len(gram), bool)
+    for start, end in arrays.slice_bounds(arrays.offsets_of(counts), _CELLS_AT_ONCE):
+        hit = np.repeat(np.arange(start, end), counts[start:end])
+        seed = arrays.ranges(first[start:end], counts[start:end])
+        item = screen.item[seed]
+        cell = (position[hit] - screen.offset[seed]) // (item_offsets[item + 1] - item_offsets[item])
+        different = ~pd.DataFrame({"row": row[hit], "item": item, "cell": cell}).duplicated().to_numpy()
+        hit, item, cell = hit[different], item[different], cell[different]
+        for pairs, _, _ in _possible_copies(texts, screen.words, row[hit], item, cell, settings):
+            kept[hit[pairs]] = True
+    return kept
+
+
+def _possible_copies(
+    texts: _Words, items: _Words, row: np.ndarray, item: np.ndarray, cell: np.ndarray, settings: MatchSettings
+) -> Iterator[tuple[np.ndarray, np.ndarray, np.ndarray]]:
+    """Of pairs of an ``item`` and a ``cell`` in the text of a ``row``, those whose score bound allows a copy.
+
+    They come in groups of one item length, as the pairs' numbers, their items' words and their passages' words.
+    """
+    (words, word_offsets), (item_words, item_offsets) = texts, items
+    lengths = item_offsets[item + 1] - item_offsets[item]
+    for length in np.unique(lengths).tolist():
+        alike, width = np.flatnonzero(lengths == length), _PASSAGE_LENGTHS * length
+        for pairs in np.array_split(alike, min(len(alike), len(alike) * width // _CELLS_AT_ONCE + 1)):
+            text_start, text_end = word_offsets[row[pairs], None], word_offsets[row[pairs] + 1, None]
+            places = text_start + (cell[pairs, None] - 1) * length + np.arange(width)
+            inside = (places >= text_start) & (places < text_end)
+            passages = np.where(inside, words.view(np.int64).take(places, mode="clip"), 0)
+            wanted = item_words[item_offsets[item[pairs], None] + np.arange(length)]
+            possible = score_bounds(wanted, passages) >= settings.least_score(length)
+            if possible.any():
+                yield pairs[possible], wanted[possible], passages[possible]
 
 
 def _align(batches: Batches, settings: MatchSettings) -> Batches:
     for batch in arrays.in_slices(batches, "text", 4 * arrays.SLICE_BYTES):
-        words, word_offsets = word_hashes(batch["text"], letters_and_digits)
+        texts = word_hashes(batch["text"], letters_and_digits)
         item, item_id, n_items, listed_words, listed_cells = batch["pairs"].flatten().flatten()
         item_words, item_offsets = arrays.values_of(listed_words)
         cells, cell_offsets = arrays.values_of(listed_cells)
@@ -188,19 +274,9 @@ def _align(batches: Batches, settings: MatchSettings) -> Batches:
         firsts = (cells - 1) * lengths
         score, start, end = np.zeros((3, len(row)), np.int64)
         is_copy = np.zeros(len(row), bool)
-        for length in np.unique(lengths).tolist():
-            alike, width = np.flatnonzero(lengths == length), _PASSAGE_LENGTHS * length
-            least_score = settings.least_score(length)
-            for pairs in np.array_split(alike, min(len(alike), len(alike) * width // _CELLS_AT_ONCE + 1)):
-                text_start, text_end = word_offsets[row[pairs], None], word_offsets[row[pairs] + 1, None]
-                places = text_start + firsts[pairs, None] + np.arange(width)
-                inside = (places >= text_start) & (places < text_end)
-                passages = np.where(inside, words.view(np.int64).take(places, mode="clip"), 0)
-                wanted = item_words[item_offsets[owner[pairs], None] + np.arange(length)]
-                possible = score_bounds(wanted, passages) >= least_score
-                if len(left := pairs[possible]):
-                    score[left], start[left], end[left] = local_alignments(wanted[possible], passages[possible])
-            is_copy[alike] = score[alike] >= least_score
+        for pairs, wanted, passages in _possible_copies(texts, (item_words, item_offsets), row, owner, cells, settings):
+            score[pairs], start[pairs], end[pairs] = local_alignments(wanted, passages)
+            is_copy[pairs] = score[pairs] >= settings.least_score(wanted.shape[1])
         columns = {
             **{name: batch[name].take(row) for name in KEY},
             "item": item.take(owner),

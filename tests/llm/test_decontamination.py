@@ -1,5 +1,7 @@
 from __future__ import annotations
 
+import random
+
 import numpy as np
 import pytest
 from hypothesis import given, settings
@@ -8,8 +10,11 @@ from hypothesis import strategies as st
 from costloom.llm import decontamination
 from costloom.llm.alignment import GAP, MATCH, MISMATCH, local_alignments, score_bounds
 from costloom.llm.decontamination import MatchSettings, drop_contaminated, with_benchmark_matches
+from costloom.llm.runtime import map_batches
+from costloom.operators import joins
 from costloom.operators.frames import small_table
 from tests.llm.support import documents, edited, in_order, odd_rows, prose
+from tests.support import scans_of
 
 # Made-up benchmark items.
 ITEMS = {1: prose(1, 40), 2: prose(2, 16), 3: prose(3, 60), 4: f"it is the {prose(4, 21)}"}
@@ -119,6 +124,35 @@ def test_items_with_the_same_words_are_aligned_once_and_all_counted(spark):
     assert decontamination._copies(docs, items, MatchSettings()).count() == 3
 
 
+def test_only_documents_that_may_hold_a_copy_enter_the_joins(spark, tmp_path, monkeypatch):
+    def recording(frame, transform, columns):
+        steps[transform.func] = map_batches(frame, transform, columns)
+        return steps[transform.func]
+
+    rows = [(number, f"{prose(400 + number, 30)} it is the end") for number in range(50)]
+    documents(spark, [*rows, (50, ITEMS[4])]).write.parquet(corpus := str(tmp_path / "corpus"))
+    steps = {}
+    monkeypatch.setattr(decontamination, "map_batches", recording)
+    assert drop_contaminated(spark.read.parquet(corpus), benchmark(spark)).count() == 50
+    assert scans_of(steps[decontamination._align], corpus) == 0
+    assert [(row.doc, len(row.gram)) for row in steps[decontamination._sift].collect()] == [(50, 1)]
+
+
+@pytest.mark.usefixtures("scattered")
+def test_matches_are_the_same_when_the_benchmark_is_too_large_to_broadcast(spark, monkeypatch):
+    # Made-up texts of so few different words that items share n-grams and many scores lie near the limit.
+    def text(most_words):
+        return " ".join(draw.choices("abcdefghij", k=draw.randint(0, most_words)))
+
+    draw = random.Random(3)
+    items = benchmark(spark, [*((number, text(30)) for number in range(30)), (None, prose(9002, 70)), (30, None)])
+    docs = documents(spark, [*((draw.choice([None, 1, number]), text(80)) for number in range(300)), *odd_rows()])
+    screened = with_benchmark_matches(docs, items).collect()
+    assert len(screened) == 312 and 10 < sum(row.contaminated for row in screened) < 290
+    monkeypatch.setattr(joins, "BROADCAST_LIMIT_BYTES", -1)
+    assert in_order(with_benchmark_matches(docs, items).collect()) == in_order(screened)
+
+
 def test_nothing_matches_without_items_or_without_documents(spark):
     assert drop_contaminated(documents(spark, [(1, ITEMS[1])]), benchmark(spark, [])).count() == 1
     assert with_benchmark_matches(documents(spark, []), benchmark(spark)).count() == 0
